@@ -1,0 +1,45 @@
+"""Many-to-many joins whose result is far larger than their inputs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonecover.session import spread
+
+BLOCK_ROWS = 256
+
+
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_id: str,
+    right_id: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Inner join on ``on``, with a hot key salted on both sides.
+
+    When thousands of maps share one national layer, the join's input is too small for adaptive
+    execution to notice, yet one key yields most of the output. Each side of a key is therefore
+    hashed, by its identifier, into blocks of about ``block_rows``, and every pair of blocks is
+    joined on its own. A key that fits one block is not copied at all.
+    """
+
+    def block_counts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias(f"_n{side}"))
+
+    grid = block_counts(left, "_left").join(block_counts(right, "_right"), list(on))
+    cell = [*on, "_left", "_right"]
+
+    def salted(rows: DataFrame, identifier: str, own: str, other: str) -> DataFrame:
+        copies = rows.join(grid, list(on)).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(identifier), F.col(f"_n{own}")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)).alias(other),
+        )
+        return spread(copies, *cell)
+
+    # Size estimates do not see the copies, so a broadcast chosen from them would not be safe.
+    right_cells = salted(right, right_id, "_right", "_left").hint("merge")
+    return salted(left, left_id, "_left", "_right").join(right_cells, cell).drop("_left", "_right")
