@@ -90,6 +90,19 @@ def shape(*rings: list[dict]) -> dict:
     return {"kind": "Polygon", "rings": list(rings)}
 
 
+def put_files(folder: Path, files: Mapping[str, bytes]) -> Path:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return folder
+
+
+def file_stamps(folder: Path | str, pattern: str = "*") -> dict[str, int]:
+    """When each file was last written, to show that it was left alone."""
+    names = files_below(folder, pattern)
+    return {name: (local(folder) / name).stat().st_mtime_ns for name in names}
+
+
 def files_below(folder: Path | str, pattern: str = "*") -> list[str]:
     root = local(folder)
     return sorted(str(path.relative_to(root)) for path in root.rglob(pattern) if path.is_file())

@@ -1,11 +1,15 @@
-"""NumPy helpers for the steps that work on whole Arrow batches inside a task."""
+"""Helpers for the steps that work on whole Arrow batches inside a task."""
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_BATCH_ROWS = 1000
+_BATCH_BYTES = 4 << 20
+
 
 class Shapes(NamedTuple):
     """Many shapes as flat arrays: all their points in a row, and how they divide up."""
@@ -48,5 +52,19 @@ def dense_ranks(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return distinct, pc.index_in(values, distinct).to_numpy().astype(np.int64)
 
 
+def in_batches(
+    rows: Iterable[dict], schema: pa.Schema, n_bytes: Callable[[dict], int]
+) -> Iterator[pa.RecordBatch]:
+    """Gather rows of very different sizes into batches of a moderate one."""
+    waiting, total = [], 0
+    for row in rows:
+        waiting.append(row)
+        total += n_bytes(row)
+        if total >= _BATCH_BYTES or len(waiting) == _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, total = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
 def _lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

@@ -14,7 +14,7 @@ BOUNDS = ["xmin", "ymin", "xmax", "ymax"]
 
 def polygon(rings: Column) -> Column:
     """A geometry value made of these rings; null if they are null."""
-    return F.when(rings.isNotNull(), F.struct(F.lit("Polygon").alias("kind"), rings.alias("rings")))
+    return F.when(rings.isNotNull(), F.struct(F.lit("Polygon"), rings)).cast(GEOMETRY_TYPE)
 
 
 def ring_count(rings: Column) -> Column:

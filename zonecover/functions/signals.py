@@ -46,6 +46,11 @@ def has_position() -> Column:
     return is_plausible("lat") & is_plausible("lon") & ~no_fix
 
 
+def whole_position() -> Column:
+    """``struct(lat, lon)``, or null if either is, so that the two are never mixed across rows."""
+    return F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
+
+
 def is_moving() -> Column:
     """Whether the speed is believable and above zero; null if it is absent."""
     return is_plausible("speed_kmh") & (F.col("speed_kmh") > 0)
@@ -58,3 +63,8 @@ def stamped(value: Column, *order: str) -> Column:
     need no sorted input, so partial results can be combined in any order.
     """
     return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
+
+
+def last_known(value: Column, *order: str) -> Column:
+    """Aggregate to the value of the last row, by ``order``, in which it is not null."""
+    return F.max(stamped(value, *order))["value"]

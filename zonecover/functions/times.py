@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Earlier than any clock reading, so that whole-number division always rounds down.
+# Earlier than any clock reading, so that dropping a fraction always moves back in time.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.functions.times import midnight
+from zonecover.operators.joins import lookup
 from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.ordering import first_rows
 from zonecover.storage.folder import Folder, Location
@@ -38,14 +39,14 @@ def compact_daily(
     run_date: date,
     delete: Delete | None = None,
 ) -> DataFrame:
-    """The midnight job: merge the day before ``run_date`` into the history. No other day is read.
+    """The midnight job: merge the day before ``run_date`` into the history, and no other.
 
     Running it again adds only what has landed since. Returns the released files.
     """
-    area, day = Landing(spark, landing), run_date - _ONE_DAY
-    lines = area.lines(day).where(F.col("line") != "")
+    area = Landing(spark, landing)
+    lines = area.lines(run_date - _ONE_DAY).where(F.col("line") != "")
     is_due = F.col("sound") & previous_utc_day(run_date)
-    History(spark, history).merge(_readings(lines.where(is_due)), day)
+    History(spark, history).merge(_readings(lines.where(is_due)))
 
     whole = lines.groupBy("file_path").agg(F.bool_and(is_due).alias("whole")).where("whole")
     released = materialize(area.with_uri(whole.select("file_path")))
@@ -75,7 +76,8 @@ def run_nights(
     received = F.col("received_at")
 
     def land_since_last_night(rows: DataFrame) -> None:
-        area.land_by_vehicle(rows.where(received >= midnight(last_finished)), f"since{last_finished}")
+        waiting = rows.where(received >= midnight(last_finished))
+        area.land_by_vehicle(waiting, f"since{last_finished}")
 
     while (night := max(first_run, last_finished + _ONE_DAY)) <= last_run:
         land_since_last_night(deliveries.where(received < midnight(night)))
@@ -124,7 +126,7 @@ def compacted_landing_files(
     checked = (
         area.lines()
         .withColumn("has_text", F.col("line") != "")
-        .join(stored, READING_KEY, "left")
+        .transform(lookup, stored, READING_KEY, "left")
         .groupBy("file_path")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from zonecover.functions.codes import POSTAL
 from zonecover.functions.labels import LIST_SEPARATOR, map_file_name
 from zonecover.operators.coverage import coverage_summary, match_summary, with_coverage
-from zonecover.operators.layer_keys import key_uploaded_features, with_key_attribute, with_key_counts
+from zonecover.operators.layer_keys import (
+    key_uploaded_features,
+    with_key_attribute,
+    with_key_counts,
+)
 from zonecover.operators.matching import (
     distinct_codes,
     drop_null_codes,
@@ -65,7 +69,8 @@ class MapSettings:
         """The maps with all per-map settings filled in."""
         for name in ("map_mode", "csv_column", "color_active", "color_inactive"):
             default = F.lit(getattr(self, name)).cast("string")
-            maps = maps.withColumn(name, F.coalesce(name, default) if name in maps.columns else default)
+            own = [name] if name in maps.columns else []
+            maps = maps.withColumn(name, F.coalesce(*own, default))
         return maps
 
 
@@ -84,11 +89,11 @@ class DrawnMaps(NamedTuple):
 
     def with_unknown_codes(self) -> DataFrame:
         """The summary with each map's ``unknown_codes`` as one text, in order of request."""
+        summary, codes = self.tables["summary"], self.tables["codes"]
         listed = F.expr(f"listagg(code, '{LIST_SEPARATOR}') WITHIN GROUP (ORDER BY first_place)")
-        unknown = self.tables["codes"].where(~F.col("found")).groupBy("map_id").agg(listed.alias("all"))
-        text = F.when(F.col("n_requested").isNotNull(), F.coalesce("all", F.lit("")))
-        summary = self.tables["summary"]
-        return summary.join(unknown, "map_id", "left").select(*summary.columns, text.alias("unknown_codes"))
+        unknown = codes.where(~F.col("found")).groupBy("map_id").agg(listed.alias("unknown_codes"))
+        text = F.when(F.col("n_requested").isNotNull(), F.coalesce("unknown_codes", F.lit("")))
+        return summary.join(unknown, "map_id", "left").withColumn("unknown_codes", text)
 
 
 def draw_from_lists(
@@ -175,8 +180,8 @@ def draw_from_uploads(
     keyed = materialize(key_uploaded_features(checked, features))
     domain = zone_domain(keyed)
 
-    upload_id = F.col("upload_id")
-    maps = checked.withColumns({"map_id": upload_id, "layer_id": upload_id, "search_text": F.lit("")})
+    own_id = F.col("upload_id")
+    maps = checked.withColumns({"map_id": own_id, "layer_id": own_id, "search_text": F.lit("")})
     listed = matched_codes(distinct_codes(maps, explode_zone_list(maps)), domain)
     unlisted = default_selection(maps.where(F.col("zone_list").isNull()), domain)
     selection = materialize(listed.select(*SELECTION).union(unlisted))
@@ -184,7 +189,8 @@ def draw_from_uploads(
     is_broken, lacks_key = F.col("problem").isNotNull(), ~F.col("found")
     no_column = F.format_string("no column '%s'; available: %s", "key_column", "available")
     counts = ["n_features", "n_zones", "n_selected", "n_present_features", "coverage_pct"]
-    summary = with_key_counts(coverage_summary(maps, selection, domain).drop("n_zones"), keyed).select(
+    covered = coverage_summary(maps, selection, domain).drop("n_zones")
+    summary = with_key_counts(covered, keyed).select(
         "upload_id",
         F.when(is_broken, "bad_layer")
         .when(lacks_key, "no_column")

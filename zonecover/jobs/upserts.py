@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.operators.editions import EDITION, zone_validity
+from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.listings import as_listings, combine_listings
 from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.series import VEHICLE_DAY, daily_figures, with_distances
@@ -15,6 +16,7 @@ from zonecover.operators.zones import postal_features, zone_domain
 from zonecover.storage.folder import Location
 from zonecover.storage.history import READING_KEY
 from zonecover.storage.output import Output
+from zonecover.storage.scratch import materialize
 
 _READING = ["vin", "event_id", "ts", "soc", "odometer_km"]
 _SIGHTING_KEY = ["listing_id", "scraped_at"]
@@ -29,7 +31,9 @@ def build_vehicle_results(history: DataFrame, output: Location) -> DataFrame:
     return results
 
 
-def upsert_vehicle_results(history: DataFrame, deliveries: DataFrame, output: Location) -> DataFrame:
+def upsert_vehicle_results(
+    history: DataFrame, deliveries: DataFrame, output: Location
+) -> DataFrame:
     """Apply messages to the table that ``build_vehicle_results`` wrote from ``history``.
 
     Only the vehicle-days that gain a reading are computed again from their readings. The odometer
@@ -42,11 +46,11 @@ def upsert_vehicle_results(history: DataFrame, deliveries: DataFrame, output: Lo
 
     load = stored.begin()
     fresh = load.write("applied", messages.join(known, READING_KEY, "left_anti"))
-    touched = fresh.select("vin", F.to_date("ts").alias("day")).distinct()
+    touched = materialize(fresh.select("vin", F.to_date("ts").alias("day")).distinct())
     readings = known.unionByName(fresh).withColumn("day", F.to_date("ts"))
-    redone = daily_figures(readings.join(touched, VEHICLE_DAY, "left_semi"))
+    redone = daily_figures(lookup(readings, touched, VEHICLE_DAY))
 
-    before = stored.current("results", VEHICLE_DAY).join(touched, "vin", "left_semi")
+    before = restrict(stored.current("results", VEHICLE_DAY), touched, "vin")
     other_days = before.join(touched, VEHICLE_DAY, "left_anti").select(*redone.columns)
     load.write("results", with_distances(redone.union(other_days)).exceptAll(before))
     load.commit(full=False)
@@ -63,10 +67,8 @@ def upsert_listings(sightings: DataFrame, output: Location) -> DataFrame:
     load = stored.begin()
     listings = as_listings(load.write("sightings", fresh))
     if stored.loads():
-        touched = listings.select("listing_id").distinct()
-        listings = listings.unionByName(
-            stored.current("listings", ["listing_id"]).join(touched, "listing_id")
-        )
+        before = stored.current("listings", ["listing_id"])
+        listings = listings.unionByName(restrict(before, listings, "listing_id"))
     load.write("listings", combine_listings(listings))
     load.commit(full=False)
     return stored.current("listings", ["listing_id"])
@@ -81,16 +83,13 @@ def merge_editions(layers: DataFrame, features: DataFrame, output: Location) ->
     stored = Output(layers.sparkSession, output)
     load = stored.begin()
     editions = load.write("editions", layers.select(*EDITION))
-    own_features = postal_features(features.join(editions, "layer_id", "left_semi"))
+    own_features = postal_features(restrict(features, editions, "layer_id"))
     zones = load.write("zones", zone_domain(own_features).select("layer_id", "code"))
     if stored.loads():
-        siblings = (
-            stored.current("editions", ["layer_id"])
-            .join(editions.select("territory_id").distinct(), "territory_id")
-            .join(editions, "layer_id", "left_anti")
-        )
+        earlier = stored.current("editions", ["layer_id"]).join(editions, "layer_id", "left_anti")
+        siblings = restrict(earlier, editions, "territory_id")
         stored_zones = stored.current("zones", ["layer_id"], "editions")
-        zones = zones.unionByName(stored_zones.join(siblings, "layer_id", "left_semi"))
+        zones = zones.unionByName(restrict(stored_zones, siblings, "layer_id"))
         editions = editions.unionByName(siblings)
     load.write("validity", zone_validity(editions, zones))
     load.commit(full=False)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.signals import is_plausible
+from zonecover.operators.joins import lookup
 from zonecover.operators.series import latest_readings
 
 # Below this speed, energy per distance says more about the heating than about driving.
@@ -27,7 +28,7 @@ def consumption_model(history: DataFrame, vehicles: DataFrame) -> DataFrame:
     moments = (
         latest_readings(history)
         .where(driving & is_plausible("temp_c"))
-        .join(vehicles.select("vin", *model).dropna(), "vin")
+        .transform(lookup, vehicles.select("vin", *model).dropna(), "vin")
         .withColumns({"s": speed, "t": F.col("temp_c"), "c": -100 * power / speed})
         .groupBy(*model)
         .agg(

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecover.operators.joins import lookup
 from zonecover.operators.listings import stated_health, with_plain_names
 from zonecover.operators.ordering import first_rows
 from zonecover.storage.scratch import materialize
@@ -42,7 +43,7 @@ def predict_health(sightings: DataFrame) -> DataFrame:
         correction = F.sum(F.col("stated_soh") - F.col("estimate")) / (F.count("*") + _SHRINKAGE)
         corrections = predicted.where(is_training).groupBy(*group).agg(correction.alias("shift"))
         predicted = (
-            predicted.join(corrections, group, "left")
+            lookup(predicted, corrections, group, "left")
             .withColumn("estimate", F.col("estimate") + F.coalesce("shift", F.lit(0.0)))
             .drop("shift")
         )
@@ -78,6 +79,6 @@ def _wear_plane(training: DataFrame) -> Column:
     for n_inputs in range(len(_INPUTS), 0, -1):
         for used in combinations(range(len(_INPUTS)), n_inputs):
             slopes = np.linalg.lstsq(covariance[np.ix_(used, used)], covariance[used, -1])[0]
-            terms = ((F.col(names[i]) - means[i]) * slope for i, slope in zip(used, slopes.tolist()))
+            terms = ((F.col(names[i]) - means[i]) * float(slope) for i, slope in zip(used, slopes))
             planes.append(sum(terms, F.lit(means[-1])))
     return F.coalesce(*planes, F.lit(overall))

@@ -55,7 +55,8 @@ def charging_sessions(history: DataFrame) -> DataFrame:
     return (
         runs(latest_readings(history), F.col("charging"), MAX_PHASE_GAP, measures, power)
         .where("state")
-        .select(*_RUN, _soc_gain().alias("soc_gain"), "peak_kw", F.col("integral").alias("energy_kwh"))
+        .select(*_RUN, _soc_gain().alias("soc_gain"), "peak_kw", "integral")
+        .withColumnRenamed("integral", "energy_kwh")
     )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.geometry import BOUNDS, bounds, point_count
+from zonecover.operators.joins import lookup
 from zonecover.operators.shapes import distinct_shapes, ring_edges
+from zonecover.storage.scratch import materialize
 
 
 def locate_points(points: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -17,18 +19,17 @@ def locate_points(points: DataFrame, keyed: DataFrame) -> DataFrame:
     A grid finds the shapes whose box holds the point. Each shape is also cut into horizontal
     bands, so the point then meets only the edges at about its own height.
     """
-    shapes = (
+    shapes = materialize(
         distinct_shapes(keyed.where(F.col("code").isNotNull()), ["layer_id", "code"])
         .withColumns(bounds(F.col("rings")))
-        .where((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
         .withColumn("n_bands", F.floor(F.sqrt(point_count(F.col("rings")))))
-    )
+    ).where((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
     x, y, south, north = F.col("x"), F.col("y"), F.col("south"), F.col("north")
     edge_x = (north["x"] - south["x"]) * (y - south["y"]) / (north["y"] - south["y"]) + south["x"]
     return (
         _in_boxes(points, shapes.drop("rings"))
         .select(*points.columns, "code", "feature_id", _band(y).alias("band"))
-        .join(_banded_edges(shapes), ["feature_id", "band"])
+        .transform(lookup, _banded_edges(shapes), ["feature_id", "band"])
         .where((south["y"] <= y) & (y < north["y"]) & (x < edge_x))
         .groupBy(*points.columns, "code", "feature_id")
         .agg(F.count("*").alias("n_crossings"))
@@ -50,14 +51,13 @@ def _in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     def cell(coordinate: str) -> Column:
         return F.floor(F.col(coordinate) / F.col("cell_size"))
 
-    cells = sized.withColumn("column", F.explode(F.sequence(cell("xmin"), cell("xmax")))).withColumn(
-        "row", F.explode(F.sequence(cell("ymin"), cell("ymax")))
-    )
+    columns, rows = F.sequence(cell("xmin"), cell("xmax")), F.sequence(cell("ymin"), cell("ymax"))
+    cells = sized.withColumn("column", F.explode(columns)).withColumn("row", F.explode(rows))
     xmin, ymin, xmax, ymax = map(F.col, BOUNDS)
     return (
-        points.join(sized.select("layer_id", "cell_size").distinct(), "layer_id")
+        lookup(points, sized.select("layer_id", "cell_size").distinct(), "layer_id")
         .withColumns({"column": cell("x"), "row": cell("y")})
-        .join(cells, ["layer_id", "cell_size", "column", "row"])
+        .transform(lookup, cells, ["layer_id", "cell_size", "column", "row"])
         .where(F.col("x").between(xmin, xmax) & F.col("y").between(ymin, ymax))
     )
 
@@ -79,4 +79,5 @@ def _banded_edges(shapes: DataFrame) -> DataFrame:
 
 
 def _band(y: Column) -> Column:
-    return F.floor(F.try_divide(y - F.col("ymin"), F.col("ymax") - F.col("ymin")) * F.col("n_bands"))
+    height = F.try_divide(y - F.col("ymin"), F.col("ymax") - F.col("ymin"))
+    return F.floor(height * F.col("n_bands"))

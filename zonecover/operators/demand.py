@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonecover.functions.codes import POSTAL, pad_postal_code, unless_missing, zone_code
 from zonecover.functions.sketches import distinct_estimate
 from zonecover.operators.coverage import with_coverage
+from zonecover.operators.joins import lookup
 from zonecover.operators.matching import match_codes
 from zonecover.operators.ordering import first_rows, number_rows, successions
 from zonecover.operators.zones import LAYER, ZONE
@@ -15,7 +16,7 @@ from zonecover.storage.scratch import materialize
 def top_requested_zones(maps: DataFrame, selection: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` zones of each layer and mode that most accounts, then most rows, ask for."""
     demand = (
-        selection.join(maps.select("map_id", "account_id"), "map_id")
+        lookup(selection, maps.select("map_id", "account_id"), "map_id")
         .groupBy(*ZONE)
         .agg(
             F.count_distinct("account_id").alias("n_accounts"),
@@ -31,7 +32,7 @@ def estimate_demand(maps: DataFrame, cells: DataFrame) -> DataFrame:
     return (
         cells.groupBy("map_id", "cell")
         .agg(F.count("*").alias("n_rows"))
-        .join(maps, "map_id")
+        .transform(lookup, maps, "map_id")
         .groupBy(*LAYER)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -50,7 +51,7 @@ def selection_changes(maps: DataFrame, selection: DataFrame) -> DataFrame:
     now = selection.select("map_id", "code", F.lit(1).alias("change"))
     before = (
         selection.select(F.col("map_id").alias("previous_map_id"), "code")
-        .join(steps, "previous_map_id")
+        .transform(lookup, steps, "previous_map_id")
         .select("map_id", "code", F.lit(-1).alias("change"))
     )
     net_changes = {"n_added": 1, "n_removed": -1, "n_kept": 0}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.codes import DEPT, other_mode, zone_code
+from zonecover.operators.joins import lookup
 from zonecover.operators.matching import unmatched_codes
 from zonecover.operators.zones import LAYER, ZONE
 from zonecover.storage.scratch import materialize
@@ -41,7 +42,7 @@ def diagnose_unmatched(cells: DataFrame, domain: DataFrame) -> DataFrame:
     return (
         unmatched_codes(cells, domain)
         .select("map_id", "cell", "n_rows", "layer_id", F.inline(F.array(*tries)))
-        .join(domain, ZONE, "left")
+        .transform(lookup, domain, ZONE, "left")
         .groupBy("map_id", "cell", "n_rows")
         .agg(cause.alias("cause"), F.min_by("code", successful).alias("code"))
         .withColumn("repaired_code", F.when(F.col("cause") != "wrong_mode", F.col("code")))
@@ -67,7 +68,7 @@ def suggest_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
     unknown = (
         known.where(F.col("n_features").isNull())
         .withColumn("length", length)
-        .join(near_lengths, [*LAYER, "length"])
+        .transform(lookup, near_lengths, [*LAYER, "length"])
     )
 
     replaced = F.transform(F.sequence(F.lit(1), length), lambda at: _slip(at, _without(code, at)))
@@ -83,7 +84,7 @@ def suggest_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
         F.inline(F.array_append(replaced, _slip(F.lit(0), code))),
     )
     return (
-        typed.join(meant, [*LAYER, "at", "rest"])
+        lookup(typed, meant, [*LAYER, "at", "rest"])
         .select(*ZONE, "n_rows", "zone", "rank")
         .distinct()
         .groupBy(*ZONE, "n_rows")

@@ -31,7 +31,7 @@ def dissolve(features: DataFrame, region: str) -> DataFrame:
         F.sum(F.abs("signed_area")).alias("area"),
     )
 
-    # A shape that was stored the wrong way round has its edges turned back.
+    # A shape that was stored in reverse has its edges turned back.
     heading = F.when(F.col("forward") == (F.col("signed_area") <= 0), 1).otherwise(-1)
     directed = F.when(F.col("heading") > 0, F.array(*EDGE)).otherwise(F.array(*EDGE[2:], *EDGE[:2]))
     outlines = (

@@ -6,6 +6,7 @@ Editions are layers with the same ``territory_id``, ordered by ``published_on``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecover.operators.joins import lookup
 from zonecover.operators.ordering import number_rows, successions
 from zonecover.operators.zones import ZONE
 from zonecover.storage.scratch import materialize
@@ -25,12 +26,12 @@ def edition_differences(layers: DataFrame, keyed: DataFrame) -> DataFrame:
     """
     steps = materialize(successions(number_editions(layers), ["territory_id"], "layer_id"))
     names = keyed.where(F.col("code").isNotNull()).groupBy("layer_id", "code", "nom").count()
-    zero = F.lit(0).cast("long")
-    after = names.join(steps, "layer_id").withColumns({"n_before": zero, "n_after": F.col("count")})
+    zero, count = F.lit(0).cast("long"), F.col("count")
+    after = lookup(names, steps, "layer_id").withColumns({"n_before": zero, "n_after": count})
     before = (
         names.withColumnRenamed("layer_id", "previous_layer_id")
-        .join(steps, "previous_layer_id")
-        .withColumns({"n_before": F.col("count"), "n_after": zero})
+        .transform(lookup, steps, "previous_layer_id")
+        .withColumns({"n_before": count, "n_after": zero})
     )
     zone = ["layer_id", "code", "previous_layer_id"]
     counts = [F.sum(name).alias(name) for name in ("n_before", "n_after")]
@@ -61,7 +62,7 @@ def zone_validity(layers: DataFrame, zones: DataFrame) -> DataFrame:
     zone = ["territory_id", "code"]
     position = F.col("position")
     ends = (
-        zones.join(editions, "layer_id")
+        lookup(zones, editions, "layer_id")
         .select(*zone, F.explode(F.array(position, position + 1)).alias("position"))
         .groupBy(*zone, "position")
         .count()
@@ -83,8 +84,8 @@ def zone_validity(layers: DataFrame, zones: DataFrame) -> DataFrame:
     )
     n_editions = (F.col("closes") - F.col("opens")).alias("n_editions")
     return (
-        runs.join(first, ["territory_id", "opens"])
-        .join(following, ["territory_id", "closes"], "left")
+        lookup(runs, first, ["territory_id", "opens"])
+        .transform(lookup, following, ["territory_id", "closes"], "left")
         .select(*zone, "first_layer_id", "valid_from", "valid_to", n_editions)
     )
 
@@ -95,7 +96,7 @@ def outdated_layers(layers: DataFrame) -> DataFrame:
         F.max(F.struct("published_on", "layer_id"))["layer_id"].alias("newest_layer_id")
     )
     return (
-        layers.join(newest, "territory_id")
+        lookup(layers, newest, "territory_id")
         .where(F.col("layer_id") != F.col("newest_layer_id"))
         .select("layer_id", "newest_layer_id")
     )
@@ -106,9 +107,9 @@ def rematch_on_newest(codes: DataFrame, layers: DataFrame, domain: DataFrame) ->
     own = domain.select(*ZONE, F.lit(True).alias("in_own"))
     newest = own.withColumnsRenamed({"layer_id": "newest_layer_id", "in_own": "in_newest"})
     return (
-        codes.join(outdated_layers(layers), "layer_id")
-        .join(own, ZONE, "left")
-        .join(newest, ["newest_layer_id", "map_mode", "code"], "left")
+        lookup(codes, outdated_layers(layers), "layer_id")
+        .transform(lookup, own, ZONE, "left")
+        .transform(lookup, newest, ["newest_layer_id", "map_mode", "code"], "left")
         .where(F.col("in_own").isNull() != F.col("in_newest").isNull())
         .withColumn("effect", F.when(F.col("in_own"), "lost").otherwise("gained"))
         .select("map_id", "code", "newest_layer_id", "effect")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.arrays import dense_ranks, expand_ranges
+from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.ordering import number_rows
 from zonecover.session import spread
 from zonecover.storage.scratch import materialize
@@ -33,14 +34,14 @@ def connected_components(links: DataFrame, piece_size: int = LINKS_PER_PIECE) ->
     both_ways = links.select("graph", "a", "b").union(links.select("graph", "b", "a"))
     schema = both_ways.toDF("graph", "node", "root").schema
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_local_roots, _pieces(batches, piece_size))
 
     ordered = both_ways.repartitionByRange("graph", "a", "b").sortWithinPartitions("graph", "a")
-    rooted = materialize(ordered.mapInArrow(contract, schema))
+    rooted = materialize(ordered.mapInArrow(shrink, schema))
     labels = rooted.groupBy("graph", "node").agg(F.min("root").alias("component"))
     bridges = materialize(
-        rooted.join(labels, ["graph", "node"])
+        lookup(rooted, labels, ["graph", "node"])
         .where(F.col("root") != F.col("component"))
         .select("graph", F.col("root").alias("a"), F.col("component").alias("b"))
         .distinct()
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame, piece_size: int = LINKS_PER_PIECE) ->
         return labels
     merged = connected_components(bridges, piece_size).toDF("graph", "component", "merged")
     return materialize(
-        labels.join(merged, ["graph", "component"], "left").select(
+        lookup(labels, merged, ["graph", "component"], "left").select(
             "graph", "node", F.coalesce("merged", "component").alias("component")
         )
     )
@@ -77,11 +78,11 @@ def nearest_sources(
     pieces = materialize(
         number_rows(links, graph, ["a", "b"])
         .withColumn("piece", F.ceil(F.col("position") / piece_size))
-        .join(lanes, list(graph))
+        .transform(lookup, lanes, graph)
     )
     members = pieces.select(*piece, F.explode(F.array("a", "b")).alias("node")).distinct()
     gates = materialize(members.groupBy(*node).count().where(F.col("count") > 1).drop("count"))
-    labels = sources.join(lanes, list(graph)).select(
+    labels = lookup(sources, lanes, graph).select(
         *graph,
         F.pmod(F.xxhash64("search"), "n_lanes").alias("lane"),
         "search",
@@ -92,7 +93,7 @@ def nearest_sources(
 
     def spread_within_pieces(offers: DataFrame, through: DataFrame) -> DataFrame:
         task = [*piece, "lane"]
-        placed = offers.join(members, node)
+        placed = lookup(offers, members, node)
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
         copies = through.select(*piece, every_lane, *_LINK).toDF(*task, *_LINK)
         return (
@@ -108,12 +109,11 @@ def nearest_sources(
         return offers.groupBy(*target).agg(winner).select(*target, "best.*")
 
     if not gates.isEmpty():
-        split_graphs = gates.select(*graph).distinct()
-        split_pieces = materialize(pieces.join(split_graphs, list(graph), "left_semi"))
-        news = labels.join(split_graphs, list(graph), "left_semi")
-        settled = news
+        members = materialize(members)
+        split_pieces = materialize(restrict(pieces, gates, graph))
+        settled = news = restrict(labels, gates, graph)
         while not news.isEmpty():
-            offers = spread_within_pieces(news, split_pieces).join(gates, node, "left_semi")
+            offers = lookup(spread_within_pieces(news, split_pieces), gates, node)
             contest = settled.withColumn("new", F.lit(False)).unionByName(
                 offers.withColumn("new", F.lit(True))
             )

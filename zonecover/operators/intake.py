@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.sketches import distinct_sketch, merged_estimate
 from zonecover.functions.times import seconds_between, slot_number, slot_start
+from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.messages import accepted, distinct_messages
 from zonecover.operators.ordering import number_rows
 from zonecover.operators.strict_json import explode_members
@@ -40,7 +41,7 @@ def buffer_by_vehicle(
 
     whole = batches(messages.withColumn("batch_no", F.lit(0).cast("long")))
     overflows = F.col("n_messages") > size
-    bursts = messages.join(whole.where(overflows), buffer, "left_semi")
+    bursts = restrict(messages, whole.where(overflows), buffer)
     cut = number_rows(bursts, buffer, order).withColumn(
         "batch_no", F.floor((F.col("position") - 1) / size)
     )
@@ -89,7 +90,7 @@ def activation_audit(deliveries: DataFrame, vehicles: DataFrame) -> DataFrame:
     active = (received >= F.col("activated_at")) & ~switched_off
     traffic = (
         distinct_messages(deliveries, "vin", "received_at")
-        .join(vehicles, "vin", "left")
+        .transform(lookup, vehicles, "vin", "left")
         .groupBy("vin")
         .agg(
             F.count("*").alias("n_messages"),
@@ -155,4 +156,4 @@ def heavy_senders(deliveries: DataFrame, min_percent: int = 1) -> DataFrame:
     )
     totals = senders.groupBy("day").agg(F.sum("n_deliveries").alias("n_total"))
     is_heavy = F.col("n_deliveries") * 100 >= F.col("n_total") * min_percent
-    return senders.join(totals, "day").where(is_heavy)
+    return lookup(senders, totals, "day").where(is_heavy)

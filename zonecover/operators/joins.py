@@ -1,4 +1,4 @@
-"""Many-to-many joins whose result is far larger than their inputs."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,26 @@ from zonecover.session import spread
 BLOCK_ROWS = 256
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``table`` with one or a few rows per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    turns to a broadcast only if no later step counts on the join's partitioning. A plain join with
+    totals per key meets neither condition. Joining on the key's hash as well meets both.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def restrict(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. A key may be hot on either side."""
+    return lookup(rows, others.select(on).distinct(), on, "left_semi")
+
+
 def fan_out(
     left: DataFrame,
     right: DataFrame,
@@ -33,7 +53,7 @@ def fan_out(
     cell = [*on, "_left", "_right"]
 
     def salted(rows: DataFrame, identifier: str, own: str, other: str) -> DataFrame:
-        copies = rows.join(grid, list(on)).select(
+        copies = lookup(rows, grid, on).select(
             *rows.columns,
             F.pmod(F.xxhash64(identifier), F.col(f"_n{own}")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)).alias(other),

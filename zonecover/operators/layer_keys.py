@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.codes import DEPT, POSTAL, zone_code
 from zonecover.functions.labels import join_names
+from zonecover.operators.joins import lookup
 
 # The attribute that holds the key, by mode, unless an upload names another.
 DEFAULT_KEY_ATTRIBUTES = {POSTAL: "ID", DEPT: "DEP"}
@@ -19,7 +20,7 @@ def with_key_attribute(uploads: DataFrame, layers: DataFrame) -> DataFrame:
     default = F.when(F.col("map_mode") == POSTAL, DEFAULT_KEY_ATTRIBUTES[POSTAL]).otherwise(
         DEFAULT_KEY_ATTRIBUTES[DEPT]
     )
-    problem = F.when(F.col("source").isNull(), "no shapefile was uploaded").otherwise(F.col("problem"))
+    problem = F.coalesce("problem", F.when(F.col("source").isNull(), "no shapefile was uploaded"))
     return (
         uploads.join(layers, "upload_id", "left")
         .withColumns({"key_column": F.coalesce("key_column", default), "problem": problem})
@@ -33,7 +34,7 @@ def key_uploaded_features(checked: DataFrame, features: DataFrame) -> DataFrame:
     """The features of uploads whose key was found, keyed, with the upload's id as ``layer_id``."""
     key = F.try_element_at("attributes", F.col("key_column"))
     settings = checked.where("found").select("upload_id", "map_mode", "key_column")
-    return features.join(settings, "upload_id").select(
+    return lookup(features, settings, "upload_id").select(
         F.col("upload_id").alias("layer_id"),
         "map_mode",
         zone_code(key, F.col("map_mode")).alias("code"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.functions.signals import stamped
+from zonecover.functions.signals import last_known
 
 LATEST_FIELDS = ["site_name", "make", "model_name", "odometer_km", "price_eur"]
 
@@ -41,6 +41,6 @@ def combine_listings(listings: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
         F.sum("n_sightings").alias("n_sightings"),
         *(latest[name].alias(name) for name in LATEST_FIELDS),
-        F.max(stamped(F.col("soh_pct"), "soh_seen"))["value"].alias("soh_pct"),
+        last_known(F.col("soh_pct"), "soh_seen").alias("soh_pct"),
         F.max("soh_seen").alias("soh_seen"),
     )

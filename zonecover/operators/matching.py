@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.codes import unless_missing, zone_code
-from zonecover.operators.fanout import fan_out
+from zonecover.operators.joins import fan_out, lookup
 from zonecover.operators.zones import LAYER, MAP, ZONE
 
 
@@ -42,7 +42,7 @@ def distinct_cells(maps: DataFrame, cells: DataFrame) -> DataFrame:
     return (
         cells.groupBy("map_id", "cell")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("n_rows"))
-        .join(maps.select(*MAP), "map_id")
+        .transform(lookup, maps.select(*MAP), "map_id")
         .withColumn("code", zone_code(F.col("cell"), F.col("map_mode")))
     )
 
@@ -61,17 +61,18 @@ def distinct_codes(maps: DataFrame, cells: DataFrame) -> DataFrame:
 
 def match_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
     """Every code with the columns of its zone, and whether one was ``found``."""
-    return codes.join(domain, ZONE, "left").withColumn("found", F.col("n_features").isNotNull())
+    found = F.col("n_features").isNotNull()
+    return lookup(codes, domain, ZONE, "left").withColumn("found", found)
 
 
 def matched_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
     """The codes that are zones of their map's layer, with the zone's columns: a *selection*."""
-    return codes.join(domain, ZONE)
+    return lookup(codes, domain, ZONE)
 
 
 def unmatched_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
     """The codes that their map's layer does not know."""
-    return codes.join(domain, ZONE, "left_anti")
+    return lookup(codes, domain, ZONE, "left_anti")
 
 
 def maps_with(maps: DataFrame, rows: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def flag_presence(maps: DataFrame, keyed: DataFrame, codes: DataFrame) -> DataFr
     wanted = codes.select("map_id", "code", F.lit(True).alias("present"))
     return (
         fan_out(maps, features, LAYER, "map_id", "feature_id")
-        .join(wanted, ["map_id", "code"], "left")
+        .transform(lookup, wanted, ["map_id", "code"], "left")
         .withColumn("present", F.col("present").isNotNull())
     )
 

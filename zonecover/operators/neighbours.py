@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.operators.fanout import fan_out
 from zonecover.operators.graphs import connected_components, nearest_sources
+from zonecover.operators.joins import fan_out, lookup, restrict
 from zonecover.operators.selection import select_all
 from zonecover.operators.shapes import EDGE, drawable, edge_length, ring_edges
 from zonecover.operators.zones import LAYER, MAP, ZONE, zone_domain
@@ -54,11 +54,11 @@ def zone_adjacency(keyed: DataFrame) -> DataFrame:
 def service_areas(selection: DataFrame, keyed: DataFrame) -> DataFrame:
     """Each selected zone with the first code and the size of its connected selected area."""
     selected = materialize(selection.select(*MAP, "code", _zone_node("code").alias("node")))
-    links = materialize(_links(_on_layers_of(keyed, selected)))
+    links = materialize(_links(restrict(keyed, selected, LAYER)))
     far_end = selected.select("map_id", F.col("node").alias("b"), F.lit(True).alias("selected"))
     open_links = (
         fan_out(selected.withColumnRenamed("node", "a"), links, [*LAYER, "a"], "map_id", "b")
-        .join(far_end, ["map_id", "b"], "left")
+        .transform(lookup, far_end, ["map_id", "b"], "left")
         .where(F.col("selected") | F.col("b").startswith(_BORDER_PREFIX))
         .select(F.col("map_id").alias("graph"), "a", "b")
     )
@@ -67,7 +67,7 @@ def service_areas(selection: DataFrame, keyed: DataFrame) -> DataFrame:
         "map_id", "code", _code_of(F.coalesce("component", "node")).alias("area_code")
     )
     sizes = members.groupBy("map_id", "area_code").agg(F.count("*").alias("n_zones"))
-    return members.join(sizes, ["map_id", "area_code"]).select(*members.columns, "n_zones")
+    return lookup(members, sizes, ["map_id", "area_code"]).select(*members.columns, "n_zones")
 
 
 def hops_to_coverage(selection: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def hops_to_coverage(selection: DataFrame, keyed: DataFrame) -> DataFrame:
     ``hops`` counts the borders to cross. It and ``nearest_code`` are null if there is no way.
     """
     selected = materialize(selection.select(*MAP, _zone_node("code").alias("node")))
-    keyed = _on_layers_of(keyed, selected)
+    keyed = restrict(keyed, selected, LAYER)
     nearest = nearest_sources(_links(keyed), selected.withColumnRenamed("map_id", "search"), LAYER)
     reached = nearest.select(
         F.col("search").alias("map_id"),
@@ -108,18 +108,17 @@ def _borders(keyed: DataFrame) -> _Borders:
     is_pair = F.col("crowded_edge").isNull()
 
     crowded = shared.where(~is_pair).select(*LAYER, "crowded_edge.*")
-    tenants = materialize(sides.join(crowded, edge, "left_semi").select(*edge, "code").distinct())
+    tenants = materialize(lookup(sides, crowded, edge).select(*edge, "code").distinct())
     # Edges with the same zones form one border, named by a 128-bit digest of their codes.
     digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "code")) for seed in (1, 2)))
-    stacked = (
+    borders = (
         tenants.groupBy(*edge)
         .agg(digest.alias("border"))
         .groupBy(*LAYER, "border")
         .agg(F.min(F.struct(*EDGE)).alias("sample"), *size)
         .select("*", "sample.*")
-        .join(tenants, edge)
-        .select(*ZONE, "border", "n_edges", "border_length")
     )
+    stacked = lookup(tenants, borders, edge).select(*ZONE, "border", "n_edges", "border_length")
     return _Borders(shared.where(is_pair).drop("crowded_edge"), materialize(stacked))
 
 
@@ -132,10 +131,6 @@ def _links(keyed: DataFrame) -> DataFrame:
     return direct.union(halves).toDF(*LAYER, "a", "b", "cost")
 
 
-def _on_layers_of(keyed: DataFrame, maps: DataFrame) -> DataFrame:
-    return keyed.join(maps.select(*LAYER).distinct(), LAYER, "left_semi")
-
-
 def _zone_node(code: str) -> Column:
     return F.concat(F.lit(_ZONE_PREFIX), code)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonecover.functions.signals import has_position
 from zonecover.operators.containment import locate_points
 from zonecover.operators.graphs import connected_components
+from zonecover.operators.joins import lookup, restrict
 from zonecover.storage.scratch import materialize
 
 CELLS_PER_DEGREE = 1000
@@ -22,10 +23,10 @@ def vehicle_zone_presence(history: DataFrame, vehicles: DataFrame, keyed: DataFr
         history.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("vin", F.col("lon").alias("x"), F.col("lat").alias("y"))
         .agg(F.count("*").alias("n_points"), F.max("ts").alias("last_ts"))
-        .join(vehicles.select("vin", "fleet_id", "layer_id"), "vin")
+        .transform(lookup, vehicles.select("vin", "fleet_id", "layer_id"), "vin")
     )
     return (
-        locate_points(points, keyed)
+        locate_points(points, restrict(keyed, vehicles, "layer_id"))
         .groupBy("fleet_id", "layer_id", "code")
         .agg(
             F.sum("n_points").alias("n_points"),
@@ -51,7 +52,7 @@ def charging_sites(history: DataFrame) -> DataFrame:
         F.lit(0).alias("graph"), F.col("node").alias("a"), F.explode(around).alias("b")
     ).join(occupied.toDF("b"), "b")
     return (
-        visits.join(connected_components(materialize(links)), "node", "left")
+        lookup(visits, connected_components(materialize(links)), "node", "left")
         .groupBy(F.coalesce("component", "node"))
         .agg(
             *(F.min_by(axis, "node").alias(axis) for axis in cell),

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.functions.signals import SIGNAL_TYPES, SIGNALS, stamped
+from zonecover.functions.signals import SIGNAL_TYPES, SIGNALS, last_known, whole_position
+from zonecover.operators.joins import lookup
 from zonecover.operators.messages import SIGNAL_PATHS, distinct_messages
 from zonecover.operators.strict_json import Member, read_members
 
@@ -62,20 +63,16 @@ def unify_feeds(
         provider = F.when(F.col("make").isin(*candidate.makes), candidate.name).otherwise(provider)
     messages = (
         distinct_messages(deliveries, "vin", "ts", "payload")
-        .join(vehicles.select("vin", "make"), "vin", "left")
+        .transform(lookup, vehicles.select("vin", "make"), "vin", "left")
         .withColumn("provider", provider)
     )
 
     scalars = [name for name in SIGNALS if name not in _POSITION]
-    position = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct(*_POSITION))
-    latest = (
-        F.max(stamped(F.col(name), "event_id"))["value"].alias(name)
-        for name in [*scalars, "position"]
-    )
+    latest = (last_known(F.col(name), "event_id").alias(name) for name in [*scalars, "position"])
     instant = ["vin", "ts", "make", "provider"]
     return (
         _with_common_signals(messages, [*providers, fallback])
-        .withColumn("position", position)
+        .withColumn("position", whole_position())
         .dropna(how="all", subset=[*scalars, "position"])
         .groupBy(*instant)
         .agg(F.max("event_id").alias("event_id"), F.count("*").alias("n_messages"), *latest)

@@ -6,7 +6,7 @@ A selection has one row per map and selected zone, with the zone's ``n_features`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.operators.fanout import fan_out
+from zonecover.operators.joins import fan_out, lookup
 from zonecover.operators.matching import matched_codes, unmatched_codes
 from zonecover.operators.ordering import first_rows, number_rows
 from zonecover.operators.zones import LAYER, MAP
@@ -36,7 +36,7 @@ def default_selection(
     """The first ``n`` zones, in text order, that each map's search finds."""
     searches = maps.select(*MAP, _needle())
     first = first_rows(_search_hits(searches, domain), _SEARCH, ["code"], n)
-    return searches.join(first, _SEARCH).select(*SELECTION)
+    return lookup(searches, first, _SEARCH).select(*SELECTION)
 
 
 def manual_picks(maps: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def resolve_selection(maps: DataFrame, imported: DataFrame, domain: DataFrame) -
     zone, and last the default. The search then narrows the winner, possibly to nothing.
     """
     untouched = maps.where(F.col("manual_picks").isNull())
-    manual = picked_zones(maps, domain).join(maps.select("map_id", _needle()), "map_id")
-    adopted = imported.join(untouched.select("map_id", _needle()), "map_id")
+    manual = lookup(picked_zones(maps, domain), maps.select("map_id", _needle()), "map_id")
+    adopted = lookup(imported, untouched.select("map_id", _needle()), "map_id")
     undecided = untouched.join(imported.select("map_id").distinct(), "map_id", "left_anti")
     is_hit = F.lower("code").contains(F.col("needle"))
 
@@ -88,7 +88,7 @@ def select_all(maps: DataFrame, domain: DataFrame) -> DataFrame:
 
 def select_none(maps: DataFrame, selection: DataFrame) -> DataFrame:
     """The selection with these maps cleared."""
-    return selection.join(maps.select("map_id"), "map_id", "left_anti").select(*SELECTION)
+    return lookup(selection, maps.select("map_id"), "map_id", "left_anti").select(*SELECTION)
 
 
 def invert_selection(maps: DataFrame, selection: DataFrame, domain: DataFrame) -> DataFrame:
@@ -124,8 +124,8 @@ def _search_hits(searches: DataFrame, domain: DataFrame) -> DataFrame:
     pieces = F.array_distinct(F.transform(starts, lambda start: text.substr(start, length)))
     return (
         domain.withColumn("text", F.lower("code"))
-        .join(lengths, LAYER)
+        .transform(lookup, lengths, LAYER)
         .where(length <= F.length(text))
         .select(*domain.columns, F.explode(pieces).alias("needle"))
-        .join(needles, _SEARCH)
+        .transform(lookup, needles, _SEARCH)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.operators.fanout import fan_out
+from zonecover.operators.joins import fan_out, lookup
 from zonecover.operators.zones import LAYER, MAP
 from zonecover.storage.scratch import materialize
 
@@ -26,16 +26,16 @@ def similar_maps(selection: DataFrame) -> DataFrame:
     zones = materialize(selection.select(*MAP, "code"))
     members = materialize(_group_equal_selections(zones))
     models = members.where(F.col("map_id") == F.col("model"))
-    model_zones = zones.join(models, "map_id")
+    model_zones = lookup(zones, models, "map_id")
 
     alike = _verify(_candidates(model_zones), zones)
     equal = models.select("model", "model", "n_zones", F.lit(1.0))
-    model_pairs = materialize(alike.union(equal))
+    model_pairs = alike.union(equal)
 
     def side(name: str) -> DataFrame:
         return members.select(F.col("model").alias(f"model_{name}"), F.col("map_id").alias(name))
 
-    half = model_pairs.join(side("a"), "model_a")
+    half = materialize(model_pairs.join(side("a"), "model_a"))
     return (
         fan_out(half, side("b"), ["model_b"], "a", "b")
         .where((F.col("model_a") != F.col("model_b")) | (F.col("a") < F.col("b")))
@@ -58,7 +58,7 @@ def _group_equal_selections(zones: DataFrame) -> DataFrame:
     )
     content = [*LAYER, "n_zones", "digest"]
     models = digests.groupBy(*content).agg(F.min("map_id").alias("model"))
-    return digests.join(models, content).select("map_id", "model", "n_zones")
+    return lookup(digests, models, content).select("map_id", "model", "n_zones")
 
 
 def _candidates(model_zones: DataFrame) -> DataFrame:

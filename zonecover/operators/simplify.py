@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.arrays import Shapes, expand_ranges, nest
+from zonecover.arrays import Shapes, nest
+from zonecover.operators.joins import lookup
 from zonecover.operators.shapes import MIN_RING_POINTS, layer_extent
 
 
@@ -23,7 +24,7 @@ def simplify_outlines(features: DataFrame, pixels: int) -> DataFrame:
         return F.transform(kept, lambda position: F.element_at(ring, position))
 
     return (
-        features.join(errors, "layer_id")
+        lookup(features, errors, "layer_id")
         .withColumn("n_points", F.transform(rings, F.size))
         .withColumn("kept", F.arrow_udf(_kept_positions, "array<array<int>>")(rings, "max_error"))
         .withColumn("geom", F.col("geom").withField("rings", F.zip_with(rings, "kept", thinned)))
@@ -33,12 +34,12 @@ def simplify_outlines(features: DataFrame, pixels: int) -> DataFrame:
 def _kept_positions(rings: pa.Array, max_error: pa.Array) -> pa.Array:
     shapes = Shapes.from_arrow(rings)
     sizes, starts = shapes.points_per_ring, shapes.ring_starts
-    ring, _ = expand_ranges(starts, sizes)
+    ring = np.repeat(np.arange(len(sizes)), sizes)
     limit = np.repeat(max_error.to_numpy(zero_copy_only=False), shapes.rings_per_shape)[ring]
     points = shapes.x + 1j * shapes.y
 
-    kept = sizes[ring] <= MIN_RING_POINTS
-    kept[starts] = kept[starts + sizes - 1] = True
+    position = np.arange(len(ring)) - starts[ring] + 1
+    kept = (position == 1) | (position == sizes[ring]) | (sizes[ring] <= MIN_RING_POINTS)
     unsettled = np.flatnonzero(~kept)
     while len(unsettled):
         _split_until_close(points, limit, kept, unsettled)
@@ -49,9 +50,8 @@ def _kept_positions(rings: pa.Array, max_error: pa.Array) -> pa.Array:
         kept[spare[_first_largest(ring[spare], -distance)]] = True
         unsettled = spare[~kept[spare]]
 
-    positions = pa.array(np.flatnonzero(kept) - starts[ring[kept]] + 1, pa.int32())
     per_ring = np.bincount(ring[kept], minlength=len(sizes))
-    return nest(nest(positions, per_ring), shapes.rings_per_shape)
+    return nest(nest(pa.array(position[kept], pa.int32()), per_ring), shapes.rings_per_shape)
 
 
 def _split_until_close(

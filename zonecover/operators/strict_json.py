@@ -1,29 +1,33 @@
 """Reading JSON objects strictly, with Spark's own parser.
 
-On its own, ``from_json`` ignores whatever follows the first value, gives a quoted number and a
-number the same text, and keeps an earlier value when a repeated field has the wrong type. Two
-changes to the text before it is parsed close these gaps:
-
-* A space goes after every quotation mark. Valid JSON stays valid and invalid JSON invalid, but
-  now strings, and only strings, start with a space. Every member can then be read as text, which
-  never fails, and its first character tells its JSON type.
-* The text goes into an array, followed by an end marker that depends on it. The marker comes out
-  as the second and last element only if the text was exactly one value.
+On its own, ``from_json`` takes any value for a string. So a space is put after every quotation
+mark first. Valid JSON stays valid and invalid JSON invalid, but now strings, and only strings,
+start with a space, and a value read as text shows its JSON type in its first character.
+
+It also ignores whatever follows the first value, which has to be ruled out separately.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from functools import reduce
+from operator import getitem
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 # JSON types by the first character of a value; any other character starts a number.
 _TYPES = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_ORDINARY_DEPTH = 4
+
+_Path = tuple[str, ...]
+
 
 class Member(NamedTuple):
     """A value to read: its dotted path, and ``double``, ``long``, ``boolean`` or ``string``."""
@@ -39,43 +43,57 @@ def read_members(
 
     A member is null unless the text is a valid object that holds it with the matching JSON type.
     Of a repeated field the last counts. Column ``valid``, if named, tells whether it is an object.
-    """
-    paths = {name: tuple(member.path.split(".")) for name, member in members.items()}
-    objects = sorted({path[:depth] for path in paths.values() for depth in range(len(path))})
-    holders = {parent: f"_object{number}" for number, parent in enumerate(objects)}
-
-    def schema_of(parent: tuple[str, ...]) -> StructType:
-        depth = len(parent)
-        return _text_fields(
-            path[depth] for path in paths.values() if path[:depth] == parent and len(path) > depth
-        )
 
-    def text_at(path: tuple[str, ...]) -> Column:
-        return F.col(holders[path[:-1]])[f" {path[-1]}"]
-
-    rows = _with_object(rows, holders[()], text, schema_of(()).add(_END, StringType()))
-    for parent in objects[1:]:
-        nested = F.when(text_at(parent).startswith("{"), text_at(parent))
-        rows = rows.withColumn(holders[parent], F.from_json(nested, schema_of(parent), _OPTIONS))
-
-    columns = {valid: F.col(holders[()]).isNotNull()} if valid else {}
-    columns |= {name: _typed(text_at(path), members[name].kind) for name, path in paths.items()}
-    return rows.withColumns(columns).drop(*holders.values())
+    Texts are parsed with the declared types. The few that do not fit them are parsed again with
+    every member as text, so that one odd value spoils no other.
+    """
+    paths = {name: tuple(f" {key}" for key in m.path.split(".")) for name, m in members.items()}
+    kinds = dict.fromkeys(paths.values(), "string")
+    kinds |= {paths[name]: m.kind for name, m in members.items() if m.kind != "string"}
+    rows = _with_ordinary_object(rows, "_typed", F.col(text), _struct_type(kinds, "fault"))
+
+    parents = sorted({path[:depth] for path in kinds for depth in range(len(path))})
+    holders = {parent: f"_texts{number}" for number, parent in enumerate(parents)}
+
+    def text_at(path: _Path) -> Column:
+        return F.col(holders[path[:-1]])[path[-1]]
+
+    for parent, holder in holders.items():
+        as_text = _struct_type({path[:1]: "string" for path in _below(kinds, parent)}, "marker")
+        if parent:
+            nested = F.when(text_at(parent).startswith("{"), text_at(parent))
+            rows = rows.withColumn(holder, F.from_json(nested, as_text, _OPTIONS))
+        else:
+            misfit = F.when(F.col("_typed").isNull(), F.col(text))
+            rows = _with_any_object(rows, holder, misfit, as_text)
+
+    def value(path: _Path, kind: str) -> Column:
+        typed, reread = reduce(getitem, path, F.col("_typed")), text_at(path)
+        if kind != kinds[path]:
+            return _from_text(reread, kind)
+        if kind == "string":
+            return _from_text(F.coalesce(typed, reread), kind)
+        return F.coalesce(typed, _from_text(reread, kind))
+
+    columns = {name: value(path, members[name].kind) for name, path in paths.items()}
+    if valid:
+        columns[valid] = F.col("_typed").isNotNull() | F.col(holders[()]).isNotNull()
+    return rows.withColumns(columns).drop("_typed", *holders.values())
 
 
 def explode_members(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level field of each valid object, with ``field_name`` and ``json_type``."""
-    names, values = F.col("_names"), F.col("_values")
-    value = F.element_at(values, F.array_position(names, F.col("_name")).cast("int"))
-    json_type = F.when(value.isNull(), "null")
-    for first, name in _TYPES.items():
-        json_type = json_type.when(F.col("_first") == first, name)
+    names, first = F.col("_names"), F.col("_first")
+    last_value = F.element_at("_values", F.array_position(names, F.col("_name")).cast("int"))
+    json_type = F.when(first.isNull(), "null")
+    for character, name in _TYPES.items():
+        json_type = json_type.when(first == character, name)
     return (
-        _with_object(rows, "_object", text, MapType(StringType(), StringType()))
+        _with_any_object(rows, "_object", F.col(text), "map<string,string>")
         .withColumn("_names", F.reverse(F.map_keys("_object")))
         .withColumn("_values", F.reverse(F.map_values("_object")))
         .withColumn("_name", F.explode(F.array_distinct(names)))
-        .withColumn("_first", F.left(value, F.lit(1)))
+        .withColumn("_first", F.left(last_value, F.lit(1)))
         .select(
             *rows.columns,
             _unmarked(F.col("_name")).alias("field_name"),
@@ -84,19 +102,50 @@ def explode_members(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _with_object(rows: DataFrame, name: str, text: str, schema: DataType) -> DataFrame:
-    """Add the marked text parsed by ``schema``; null unless it is one valid object."""
+def _with_ordinary_object(rows: DataFrame, name: str, text: Column, struct_type: str) -> DataFrame:
+    """Add the text as parsed, if it is one valid object that fits the type and is not deep."""
+    token = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+    braced = "(?!)"
+    for _ in range(_ORDINARY_DEPTH):
+        braced = rf"\{{(?:{token}|{braced})*+\}}"
+    ordinary = F.when(text.rlike(rf"\A{braced}\z"), _marked(text))
+    fits = F.col(name)["fault"].isNull()
+    return _parsed(rows, name, ordinary, struct_type).withColumn(name, F.when(fits, F.col(name)))
+
+
+def _with_any_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+    """Add the text as parsed, if it is one valid object.
+
+    It is parsed in an array between two markers that depend on it. The array comes out with
+    exactly those three elements only if the text was exactly one value.
+    """
     marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), _marked(F.col(text)), F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
-    values = F.col(name)
-    is_whole = (F.size(values) == 2) & (F.get(values, 1)[_END] == marker)
+    guard = F.concat(F.lit('{"marker":"'), marker, F.lit('"}'))
+    framed = F.concat(
+        F.lit('{"values":['), guard, F.lit(","), _marked(text), F.lit(","), guard, F.lit("]}")
+    )
+    values = F.col(name)["values"]
+    before, value, after = (F.get(values, index) for index in range(3))
+    is_whole = (F.size(values) == 3) & (before["marker"] == marker) & (after["marker"] == marker)
+    parsed = _parsed(rows, name, framed, f"struct<values:array<{object_type}>,fault:string>")
+    return parsed.withColumn(name, F.when(F.col(name)["fault"].isNull() & is_whole, value))
+
+
+def _parsed(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     # Filters cannot pass a generator, so later ones do not each get their own copy of the parser.
-    parsed = F.explode(F.array(F.from_json(framed, ArrayType(schema), _OPTIONS)))
-    return rows.withColumn(name, parsed).withColumn(name, F.when(is_whole, F.get(values, 0)))
+    return rows.withColumn(name, F.explode(F.array(F.from_json(text, schema, _OPTIONS))))
+
+
+def _below(kinds: Mapping[_Path, str], parent: _Path) -> dict[_Path, str]:
+    depth = len(parent)
+    return {p[depth:]: kind for p, kind in kinds.items() if p[:depth] == parent and p[depth:]}
 
 
-def _text_fields(names: Iterable[str]) -> StructType:
-    return StructType([StructField(f" {name}", StringType()) for name in dict.fromkeys(names)])
+def _struct_type(kinds: Mapping[_Path, str], *extra_texts: str) -> str:
+    fields = {key: kinds.get((key,)) or _struct_type(_below(kinds, (key,))) for key, *_ in kinds}
+    fields |= dict.fromkeys(extra_texts, "string")
+    declared = (f"`{key.replace('`', '``')}`:{kind}" for key, kind in fields.items())
+    return f"struct<{','.join(declared)}>"
 
 
 def _marked(text: Column) -> Column:
@@ -110,7 +159,7 @@ def _unmarked(string: Column) -> Column:
     return F.replace(F.substr(string, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
-def _typed(value: Column, kind: str) -> Column:
+def _from_text(value: Column, kind: str) -> Column:
     if kind == "string":
         return F.when(value.startswith(" "), _unmarked(value))
     if kind == "boolean":

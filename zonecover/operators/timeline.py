@@ -62,13 +62,14 @@ def runs(
     def merge(pieces: DataFrame, may_continue: Column) -> DataFrame:
         """Join consecutive pieces of the same vehicle and ``_slice`` that belong to one run."""
         in_order = Window.partitionBy("vin", "_slice").orderBy("started_at")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         continues = (
             may_continue
             & (F.col("state") == F.lag("state").over(in_order))
             & (F.col("started_at") <= F.lag("ended_at").over(in_order) + interval(max_gap))
         )
         pieces = pieces.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        pieces = pieces.withColumn("_run", F.sum("_opens").over(in_order))
+        pieces = pieces.withColumn("_run", F.sum("_opens").over(so_far))
         if integrand is not None:
             pieces = _bridge_integral(pieces)
         totals = (combine(name).alias(name) for name, (combine, _) in measures.items())

@@ -49,7 +49,7 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late messages arrive each day, to judge whether compacting at midnight is safe."""
+    """How late messages arrive each day, to see whether compacting at midnight is safe."""
     return intake.estimate_delays(Tables(spark, data_dir)["telemetry_messages"])
 
 

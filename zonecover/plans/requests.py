@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.codes import POSTAL
 from zonecover.operators import demand, diagnostics, editions, matching, selection, similarity
+from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.ordering import number_rows
 from zonecover.operators.zones import LAYER, ZONE, zone_domain
 from zonecover.plans.inputs import MapTables
@@ -80,7 +81,7 @@ def quick_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     maps = tables.maps.where(F.col("quick_action").isin(*selection.QUICK_ACTIONS))
     picked = selection.picked_zones(maps, tables.domain)
     selected = selection.apply_quick_action(maps, picked, tables.domain)
-    return selected.join(maps, "map_id").select("map_id", "code", "quick_action")
+    return lookup(selected, maps, "map_id").select("map_id", "code", "quick_action")
 
 
 def top_requested_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def never_requested_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         zone_domain(tables.keyed, F.sum("population").alias("population"))
         .join(asked.distinct(), ZONE, "left_anti")
-        .join(tables.maps.select(*LAYER).distinct(), LAYER)
+        .transform(restrict, tables.maps, LAYER)
     )
 
 

@@ -1,5 +1,7 @@
 WITH RECURSIVE
-own AS (SELECT DISTINCT map_id, code, a, b FROM flagged JOIN edges USING (feature_id) WHERE present),
+own AS (
+    SELECT DISTINCT map_id, code, a, b FROM flagged JOIN edges USING (feature_id) WHERE present
+),
 links AS (
     SELECT DISTINCT map_id, one.code, other.code AS neighbour
     FROM own one JOIN own other USING (map_id, a, b)

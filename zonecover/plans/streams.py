@@ -14,8 +14,8 @@ def telemetry_land_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Land the raw messages as JSON in one folder per vehicle, and read them back."""
-    landing = output_or_scratch(spark, output, "landing")
-    return telemetry.land_messages(_messages(spark, data_dir), landing, flush_interval=None).finish()
+    folder = output_or_scratch(spark, output, "landing")
+    return telemetry.land_messages(_messages(spark, data_dir), folder, flush_interval=None).finish()
 
 
 def parse_telemetry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

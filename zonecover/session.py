@@ -15,6 +15,7 @@ _RUNTIME_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTUP_DEFAULTS = {
@@ -22,6 +23,9 @@ _STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the many short stages of a job, and the batches of a stream, share generated code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -38,7 +42,10 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings, except those the session has set itself."""
-    for key, value in _RUNTIME_DEFAULTS.items():
+    # Listing a landing area would otherwise take one task for each vehicle's folder.
+    listing_tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for key, value in (_RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from zonecover.arrays import in_batches
 from zonecover.functions.codes import unless_missing
 from zonecover.functions.paths import folder_number, percent_decoded
+from zonecover.operators.joins import lookup
 from zonecover.operators.ordering import first_rows
 from zonecover.session import spread
 from zonecover.sources.blobs import BlobOpener, stored_blob
@@ -59,8 +61,8 @@ def csv_files_in_folder(
 
     ``columns`` names the code column: for all maps, or per map as ``(map_id, csv_column)``.
     """
-    name = F.substring_index("path", "/", -1)
-    listed = list_files(spark, location).withColumn("map_id", folder_number(F.col("path"), "map_id"))
+    map_id, name = folder_number(F.col("path"), "map_id"), F.substring_index("path", "/", -1)
+    listed = list_files(spark, location).withColumn("map_id", map_id)
     requests = listed.where(F.col("map_id").isNotNull() & ~name.startswith("."))
     files = first_rows(requests, ["map_id"], [F.desc("modified_ns"), "path"], 1).select(
         "map_id",
@@ -89,17 +91,18 @@ def scan_codes_csv(files: DataFrame) -> ReadRequests:
     column, has invalid UTF-8, leaves a quote open or has a record longer than the header.
     """
     chunks = materialize(
-        spread(files, "map_id")
+        spread(files, "map_id", "file_name")
         .select("map_id", "file_name", "csv_column", "file")
-        .mapInArrow(_read_chunks, from_arrow_schema(_CHUNKS))
+        .mapInArrow(_read_files, from_arrow_schema(_CHUNKS))
         .repartition("map_id", "n_before")
     )
     sound = F.col("problem").isNull()
+    n_rows = F.when(sound, F.col("n_before")).alias("n_rows")
     verdicts = chunks.where(F.col("cells").isNull()).select(
-        "map_id", "file_name", "code_column", F.when(sound, F.col("n_before")).alias("n_rows"), "problem"
+        "map_id", "file_name", "code_column", n_rows, "problem"
     )
     rows = (
-        chunks.join(verdicts.where(~sound).select("map_id"), "map_id", "left_anti")
+        lookup(chunks, verdicts.where(~sound).select("map_id"), "map_id", "left_anti")
         .select("map_id", "n_before", "code_column", F.posexplode("cells").alias("index", "cell"))
         .select(
             "map_id",
@@ -120,26 +123,35 @@ def select_code_column(header: list[str], named: str | None) -> str:
     return named
 
 
-def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per file, its cells in chunks and then a closing row without cells."""
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     opener = BlobOpener()
-    for request in (row for batch in batches for row in batch.to_pylist()):
-        row = {"map_id": request["map_id"], "file_name": request["file_name"], "n_before": 0}
-        try:
-            records = _records(opener.open(request["file"])[0])
-            header = next(records)
-            row["code_column"] = select_code_column(header, request["csv_column"])
-            index = header.index(row["code_column"])
-            cells = (record[index] if index < len(record) else None for record in records)
-            while chunk := list(islice(cells, _CHUNK_RECORDS)):
-                yield pa.RecordBatch.from_pylist([{**row, "cells": chunk}], _CHUNKS)
-                row["n_before"] += len(chunk)
-        except UnicodeDecodeError:
-            row["problem"] = "not valid UTF-8"
-        except (ValueError, csv.Error) as error:
-            row["problem"] = str(error)
-        yield pa.RecordBatch.from_pylist([row], _CHUNKS)
+    chunks = (
+        {"map_id": request["map_id"], "file_name": request["file_name"], **chunk}
+        for batch in batches
+        for request in batch.to_pylist()
+        for chunk in _chunks(opener.open(request["file"])[0], request["csv_column"])
+    )
+    return in_batches(chunks, _CHUNKS, lambda chunk: sum(map(sys.getsizeof, chunk["cells"] or ())))
+
+
+def _chunks(file: BinaryIO, named_column: str | None) -> Iterator[dict]:
+    """A file's cells in chunks, and then a closing row without cells."""
+    state = {"n_before": 0, "cells": None}
+    try:
+        records = _records(file)
+        header = next(records)
+        state["code_column"] = select_code_column(header, named_column)
+        index = header.index(state["code_column"])
+        cells = (record[index] if index < len(record) else None for record in records)
+        while chunk := list(islice(cells, _CHUNK_RECORDS)):
+            yield {**state, "cells": chunk}
+            state["n_before"] += len(chunk)
+    except UnicodeDecodeError:
+        state["problem"] = "not valid UTF-8"
+    except (ValueError, csv.Error) as error:
+        state["problem"] = str(error)
+    yield state
 
 
 def _records(file: BinaryIO) -> Iterator[list[str]]:

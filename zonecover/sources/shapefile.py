@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonecover.arrays import in_batches
 from zonecover.functions.geometry import RINGS_TYPE, has_rings, polygon
+from zonecover.operators.joins import lookup
 from zonecover.session import spread
 from zonecover.sources.blobs import BlobOpener, stored_blob
 from zonecover.sources.shapefile_format import (
@@ -77,11 +79,12 @@ def scan_shapefile(bundles: DataFrame) -> LoadedBundles:
         .groupBy("origin")
         .agg(*(F.min(name).alias(name) for name in notes))
     )
+    sound = layers.where(F.col("problem").isNull()).select("origin", "prj")
     geometry = polygon(F.when(has_rings(F.col("rings")), F.col("rings")))
     features = (
         decoded.where(is_record)
         .drop("prj")
-        .join(layers.where(F.col("problem").isNull()).select("origin", "prj"), "origin")
+        .transform(lookup, sound, "origin")
         .select("origin.*", "record_no", "attributes", geometry.alias("geom"), "prj")
     )
     return LoadedBundles(layers.select("origin.*", *notes), features)
@@ -138,10 +141,17 @@ def _is_component_of(name: str, stem: str) -> bool:
 
 def _cut_bundles(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     opener = BlobOpener()
-    for batch in batches:
-        for bundle in batch.to_pylist():
-            for row in _cut_or_explain(bundle, opener):
-                yield pa.RecordBatch.from_pylist([{"origin": bundle["origin"], **row}], schema)
+    rows = (
+        {"origin": bundle["origin"], **row}
+        for batch in batches
+        for bundle in batch.to_pylist()
+        for row in _cut_or_explain(bundle, opener)
+    )
+
+    def n_bytes(row: dict) -> int:
+        return len(row["slice"]["shapes"]) + len(row["slice"]["records"]) if "slice" in row else 0
+
+    return in_batches(rows, schema, n_bytes)
 
 
 def _cut_or_explain(bundle: dict, opener: BlobOpener) -> Iterator[dict]:
@@ -190,7 +200,9 @@ def _text(part: Part | None) -> str | None:
     return file.read().decode("utf-8-sig", "replace")
 
 
-def _decode_slices(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _decode_slices(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         notes = []
         for origin, row in zip(batch["origin"], batch.to_pylist()):

@@ -49,8 +49,8 @@ def read_layout(dbf: Part, encoding: str) -> dict:
     descriptors, fields, start = _take(file, header_bytes - 32, ".dbf"), [], 1
     while len(descriptors) >= 32 and not descriptors.startswith(b"\r"):
         name, kind, width, decimals = struct.unpack_from("<11sc4xBB", descriptors)
-        name = name.partition(b"\0")[0].decode(encoding).rstrip(" ")
-        fields.append(dict(name=name, kind=kind.decode(), start=start, width=width, decimals=decimals))
+        name, kind = name.partition(b"\0")[0].decode(encoding).rstrip(" "), kind.decode()
+        fields.append(dict(name=name, kind=kind, start=start, width=width, decimals=decimals))
         descriptors, start = descriptors[32:], start + width
     if start > record_bytes:
         raise ValueError("the .dbf fields are wider than its records")

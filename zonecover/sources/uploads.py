@@ -69,7 +69,7 @@ def files_in_table(table: DataFrame) -> DataFrame:
 
 
 def loose_components(files: DataFrame) -> DataFrame:
-    """The files that are shapefile components, with ``stem`` and ``component``. Works on streams."""
+    """The files that are part of a shapefile, with ``stem`` and ``component``."""
     path = F.col("file_path")
     named = files.withColumns({"stem": file_stem(path), "component": _component_of(path)})
     return named.where(F.col("component").isin(COMPONENTS))
@@ -117,7 +117,10 @@ def scan_zip_bundles(files: DataFrame) -> DataFrame:
         .when(F.col("shp").isNull(), "no .shp file in the archive")
         .otherwise(_incomplete(F.col("missing")))
     )
-    members = (F.when(F.col(c).isNotNull(), stored_blob(None, F.col(c))).alias(c) for c in COMPONENTS)
+    members = [
+        F.when(F.col(name).isNotNull(), stored_blob(None, F.col(name))).alias(name)
+        for name in COMPONENTS
+    ]
     return _with_first_layer(newest).select(
         "upload_id",
         F.col("file_path").alias("source"),
@@ -134,7 +137,10 @@ def scan_loose_bundles(files: DataFrame) -> DataFrame:
     """One bundle per upload and stem. Of each component the first path counts, as last sent."""
     file = F.struct("file_id", "file_path", "file")
     preference = F.struct("file_path", F.bitwise_not("file_id"))
-    chosen = (F.min_by(file, F.when(F.col("component") == c, preference)).alias(c) for c in COMPONENTS)
+    chosen = [
+        F.min_by(file, F.when(F.col("component") == name, preference)).alias(name)
+        for name in COMPONENTS
+    ]
     file_ids = [F.col(f"{name}.file_id") for name in COMPONENTS]
     missing = _missing({name: F.col(name).isNotNull() for name in REQUIRED})
     return (

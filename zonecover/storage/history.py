@@ -1,8 +1,12 @@
 """The compacted history: ``year=2025/month=03/day=29/<vin>.parquet``, one file per vehicle-day.
 
 Files hold the signals as columns and the raw payload too, so that compaction loses nothing.
+
+``_event_ids.json`` notes each day's lowest and highest event id. Ids grow with time, so a merge
+need look for repeats in a few days only. Without the file it is rebuilt from the data.
 """
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -10,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.functions.signals import SIGNALS
+from zonecover.operators.joins import lookup
 from zonecover.operators.messages import VIN_PATTERN
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.folder import Folder, Location
@@ -20,6 +25,9 @@ READING_KEY = ["vin", "event_id"]
 
 _COLUMNS = ["event_id", "vin", "ts", *SIGNALS, "payload"]
 _SCHEMA = f"{SCHEMAS['telemetry_history']}, payload string"
+_SPANS_FILE = "_event_ids.json"
+
+_Spans = dict[date, list[int]]
 
 
 class History:
@@ -40,29 +48,45 @@ class History:
         """The stored readings of the vehicle-days that ``readings`` fall in."""
         touched = materialize(readings.select("vin", F.to_date("ts").alias("day")).distinct())
         days = [row.day for row in touched.select("day").distinct().collect()]
-        return self.read(days).join(touched, ["vin", "day"], "left_semi")
+        return lookup(self.read(days), touched, ["vin", "day"], "left_semi")
 
-    def merge(self, readings: DataFrame, day: date | None = None) -> DataFrame:
+    def merge(self, readings: DataFrame) -> DataFrame:
         """Add the readings whose ``vin`` and ``event_id`` are not stored yet, and return those.
 
-        ``readings`` must be unique by that key. If they all lie in one ``day``, naming it limits
-        the search for stored keys to that day.
-
-        Only vehicle-days that gain a row are rewritten, each by swapping in one file that holds
-        its old rows and the new. A stop therefore loses nothing, and running the merge again adds
-        just what is still missing.
+        ``readings`` must be unique by that key. Only vehicle-days that gain a row are rewritten,
+        each by swapping in one file that holds its old rows and the new. A stop therefore loses
+        nothing, and running the merge again adds just what is still missing.
         """
         if "payload" not in readings.columns:
             readings = readings.withColumn("payload", F.lit(None).cast("string"))
-        added = rows = readings.select(*_COLUMNS)
-        days = day and [day]
-        if self._folders(days):
-            # Both are cut from their lineage, as it leads back to the files about to be replaced.
-            added = materialize(added.join(self.read(days), READING_KEY, "left_anti"))
-            rows = materialize(self.read_around(added).select(*_COLUMNS)).unionByName(added)
-        write_parquet_files(rows.withColumn("path", _file_path()), self._folder.uri, ["ts", "event_id"])
+        added = materialize(readings.select(*_COLUMNS))
+        arriving, stored = _id_spans(added), self._stored_spans()
+
+        # What comes from stored files is cut from its lineage, as they are about to be replaced.
+        if suspects := [day for day, span in stored.items() if _meets(span, arriving.values())]:
+            known = self.read(suspects).select(*READING_KEY).join(added, READING_KEY, "left_semi")
+            added = added.join(materialize(known), READING_KEY, "left_anti").select(*_COLUMNS)
+        rows = added
+        if self._folders(arriving):
+            rows = added.union(materialize(self.read_around(added).select(*_COLUMNS)))
+
+        # Widening the spans first means that a stop can leave them too wide, but never too narrow.
+        self._save_spans(stored, arriving)
+        files = rows.withColumn("path", _file_path())
+        write_parquet_files(files, self._folder.uri, ["ts", "event_id"])
         return added
 
+    def _stored_spans(self) -> _Spans:
+        if not self._folder.exists(_SPANS_FILE):
+            return _id_spans(self.read()) if self._folders(None) else {}
+        saved = json.loads(self._folder.read(_SPANS_FILE))
+        return {date.fromisoformat(day): span for day, span in saved.items()}
+
+    def _save_spans(self, stored: _Spans, arriving: _Spans) -> None:
+        ends = {day: stored.get(day, []) + arriving.get(day, []) for day in stored | arriving}
+        spans = {day.isoformat(): [min(ids), max(ids)] for day, ids in ends.items()}
+        self._folder.write(_SPANS_FILE, json.dumps(spans, sort_keys=True).encode())
+
     def _folders(self, days: Iterable[date] | None) -> list[str]:
         if days is None:
             names = [name for name in self._folder.names() if name.startswith("year=")]
@@ -72,6 +96,15 @@ class History:
         return [self._folder.uri_of(name) for name in names]
 
 
+def _id_spans(readings: DataFrame) -> _Spans:
+    span = F.array(F.min("event_id"), F.max("event_id"))
+    return dict(readings.groupBy(F.to_date("ts")).agg(span).collect())
+
+
+def _meets(span: list[int], others: Iterable[list[int]]) -> bool:
+    return any(lowest <= span[1] and span[0] <= highest for lowest, highest in others)
+
+
 def _file_path() -> Column:
     day = F.to_date("ts").cast("string")
     folder = F.regexp_replace(day, r"(.+)-(\d\d)-(\d\d)", "year=$1/month=$2/day=$3/")

@@ -72,7 +72,7 @@ class Landing:
             .withColumn("lane", lane)
             .withColumn("path", F.concat("folder", F.lit("/"), name, F.lit(".json")))
         )
-        write_files(files, self._folder.uri, ["event_id"])
+        write_files(files, self._folder.uri, ["event_id"], by=["folder", "day", "lane"])
 
     def lines(self, day: date | None = None) -> DataFrame:
         """Every line of the accepted files, or of those named for one day, parsed.
@@ -96,7 +96,8 @@ class Landing:
         members = {name: Member(name, kind) for name, kind in _LINE_SCHEMA.items()}
         ts = F.when(F.col("ts").rlike(_TIME_PATTERN), F.col("ts").try_cast("timestamp_ntz"))
         sound = F.col("event_id").isNotNull() & F.col("vin").isNotNull() & F.col("ts").isNotNull()
-        return read_members(located, "line", members).withColumn("ts", ts).withColumn("sound", sound)
+        parsed = read_members(located, "line", members)
+        return parsed.withColumn("ts", ts).withColumn("sound", sound)
 
     def files(self) -> DataFrame:
         """The accepted files, empty ones included, as ``file_path`` and ``n_bytes``."""

@@ -22,22 +22,22 @@ ROW_GROUP_BYTES = 64 << 20
 _Encoder = Callable[[Iterator[pa.RecordBatch], pa.NativeFile], None]
 
 
-def write_files(parts: DataFrame, folder: Location, order: Sequence[str] = ()) -> int:
+def write_files(
+    parts: DataFrame, folder: Location, order: Sequence[str] = (), by: Sequence[str] = ("path",)
+) -> int:
     """Write each ``path`` as its ``content`` values, text or binary, joined in ``order``.
 
-    Returns the number of files.
+    ``by`` may name other columns that are constant within a file, to save a shuffle when the parts
+    are partitioned by them already. Returns the number of files.
     """
-    parts = _by_file(parts, order).select("path", F.col("content").cast("binary"))
-    return _write(parts, folder, _concatenate)
+    arranged = parts.repartition(*by).sortWithinPartitions("path", *order)
+    return _write(arranged.select("path", F.col("content").cast("binary")), folder, _concatenate)
 
 
 def write_parquet_files(rows: DataFrame, folder: Location, order: Sequence[str] = ()) -> int:
     """Write the rows of each ``path`` as one Parquet file. Returns the number of files."""
-    return _write(_by_file(rows, order), folder, _encode_parquet)
-
-
-def _by_file(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.repartition("path").sortWithinPartitions("path", *order)
+    arranged = rows.repartition("path").sortWithinPartitions("path", *order)
+    return _write(arranged, folder, _encode_parquet)
 
 
 def _write(rows: DataFrame, location: Location, encode: _Encoder) -> int:

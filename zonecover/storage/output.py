@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonecover.operators.joins import lookup
 from zonecover.storage.folder import Folder, Location
 
 _STARTED, _FULL, _PARTIAL = "started", "full", "partial"
@@ -110,7 +111,7 @@ class Output:
         rows = self._read_with_load(name)
         listed = self._read_with_load(listed_in) if listed_in else rows
         newest = listed.groupBy(*key).agg(F.max("load").alias("load"))
-        return rows.join(newest, [*key, "load"], "left_semi").select(*rows.columns).drop("load")
+        return lookup(rows, newest, [*key, "load"]).select(*rows.columns).drop("load")
 
     def _read_with_load(self, name: str) -> DataFrame:
         loads = self.loads()

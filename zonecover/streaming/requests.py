@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.codes import unless_missing, zone_code
 from zonecover.operators.coverage import with_coverage
-from zonecover.operators.matching import maps_with, match_codes
+from zonecover.operators.joins import lookup, restrict
+from zonecover.operators.matching import match_codes
 from zonecover.operators.zones import MAP, select_zone_key, zone_domain
 from zonecover.session import tune
 from zonecover.sources.uploads import REQUIRED, loose_components
@@ -37,7 +38,7 @@ def track_coverage(
     def figures(cells: DataFrame) -> DataFrame:
         code = zone_code(unless_missing(F.col("cell")), F.col("map_mode"))
         codes = (
-            cells.join(maps.select(*MAP), "map_id")
+            lookup(cells, maps.select(*MAP), "map_id")
             .groupBy(*MAP, code.alias("code"))
             .agg(F.sum("n_rows").alias("n_rows"), F.min("first_asked").alias("first_asked"))
         )
@@ -54,7 +55,7 @@ def track_coverage(
 
     def update(changed: DataFrame, _: int) -> None:
         changed = asked.upsert(changed)
-        coverage.upsert(figures(maps_with(asked.read(), changed)))
+        coverage.upsert(figures(restrict(asked.read(), changed, "map_id")))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(update)
     return Running(start(writer, folder, interval), coverage.read)

@@ -77,5 +77,5 @@ def upsert_to_table(
     """Keep a table equal to a streaming aggregation, writing only the groups that change."""
     tune(totals.sparkSession)
     table = KeyedTable(totals, folder, key)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return Running(start(writer, folder, interval), table.read)
+    writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
+    return Running(start(writer.outputMode("update"), folder, interval), table.read)

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecover.functions.signals import SIGNALS, stamped
+from zonecover.functions.signals import SIGNALS, last_known, whole_position
 from zonecover.functions.times import interval as time_span
 from zonecover.operators.intake import BUFFER_SIZE, FLUSH_INTERVAL
 from zonecover.operators.messages import accepted, distinct_messages, with_signals
@@ -38,7 +38,8 @@ def land_messages(
         day = F.to_date("ts").alias("day")
         return area.lines().where("sound").select("event_id", "vin", day, "ts", "payload")
 
-    return Running(start(deliveries.writeStream.foreachBatch(flush), landing, flush_interval), landed)
+    writer = deliveries.writeStream.foreachBatch(flush)
+    return Running(start(writer, landing, flush_interval), landed)
 
 
 def parse_messages(
@@ -91,16 +92,15 @@ def track_latest_state(
 
     A repeat cannot change a maximum, so the state is one row per vehicle and nothing per message.
     """
-    position = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
     values = {
         "last_ts": F.col("ts"),
         "last_event_id": F.col("event_id"),
         **{name: F.col(name) for name in ("soc", "odometer_km", "charging")},
-        "position": position,
+        "position": whole_position(),
     }
-    latest = (F.max(stamped(v, "ts", "event_id"))["value"].alias(name) for name, v in values.items())
-    state = with_signals(accepted(deliveries)).groupBy("vin").agg(*latest)
-    return upsert_to_table(state.select("*", "position.*").drop("position"), ["vin"], folder, interval)
+    latest = (last_known(value, "ts", "event_id").alias(name) for name, value in values.items())
+    state = with_signals(accepted(deliveries)).groupBy("vin").agg(*latest).select("*", "position.*")
+    return upsert_to_table(state.drop("position"), ["vin"], folder, interval)
 
 
 def track_activity_sessions(
