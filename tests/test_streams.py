@@ -8,12 +8,13 @@ import pytest
 
 from tests.messages import A, B, march, message
 from tests.support import arrow_table, assert_same_rows, read_table, run_sql, values
+from zonecover.operators.messages import with_redelivery_horizon
 from zonecover.plans import catalog, sql
 from zonecover.sources.broker import ingest_telemetry, read_message_files
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.output import Output
 from zonecover.streaming import sinks
-from zonecover.streaming.telemetry import land_messages
+from zonecover.streaming.telemetry import land_messages, parse_messages
 
 STREAMED_TABLES = {
     "telemetry_land_stream": "telemetry_messages",
@@ -62,6 +63,19 @@ def test_a_running_stream_flushes_at_its_interval(spark, tmp_path):
     assert len(list(tmp_path.glob(f"landing/temp/{A}/*.json"))) == 2
 
 
+def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    deliveries = with_redelivery_horizon(read_message_files(spark, tmp_path / "in"), timedelta(2))
+    for day in (10, 20, 30):
+        backlog = [message(day, A, "01 12:00", received=f"{day} 12:00")] * 2
+        pq.write_table(arrow_table("telemetry_messages", backlog), tmp_path / f"in/{day}.parquet")
+        running = parse_messages(deliveries, tmp_path / "out")
+        running.finish()
+    assert values(running.table(), "event_id") == [10, 20, 30]
+    state = spark.read.load(str(tmp_path / "out/_checkpoint"), "statestore")
+    assert values(state, "key.event_id") == [30]
+
+
 def test_a_keyed_table_is_folded_without_changing_its_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "LOADS_PER_FOLD", 2)
     batches = [spark.createDataFrame([(0, n), (n, n)], ["key", "value"]) for n in range(1, 6)]

@@ -1,5 +1,7 @@
 """Parts of slash-separated file paths."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ _LAST_SUFFIX = r"\.[^./]+\z"
 
 def file_extension(path: Column) -> Column:
     """The last suffix of the file name, lower-cased and with its dot; empty if it has none."""
-    return F.lower(F.regexp_extract(path, _LAST_SUFFIX, 0))
+    return F.translate(F.regexp_extract(path, _LAST_SUFFIX, 0), ascii_uppercase, ascii_lowercase)
 
 
 def file_stem(path: Column) -> Column:

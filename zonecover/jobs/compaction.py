@@ -44,7 +44,8 @@ def compact_daily(
     Running it again adds only what has landed since. Returns the released files.
     """
     area = Landing(spark, landing)
-    lines = area.lines(run_date - _ONE_DAY).where(F.col("line") != "")
+    parsed = area.lines(run_date - _ONE_DAY).where(F.col("line") != "")
+    lines = materialize(parsed.drop("line"))
     is_due = F.col("sound") & previous_utc_day(run_date)
     History(spark, history).merge(_readings(lines.where(is_due)))
 

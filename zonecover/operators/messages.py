@@ -4,6 +4,8 @@ A message is ``(event_id, vin, ts, received_at, payload)``. ``ts`` is the vehicl
 ``received_at`` the broker's. Rows with one ``event_id`` are identical deliveries of one message.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ VIN_PATTERN = r"\A[A-Z0-9]{17}\z"
 # Where each signal lies in a payload.
 SIGNAL_PATHS = {name: name for name in SIGNAL_TYPES} | {"lat": "gps.lat", "lon": "gps.lon"}
 
+_ARRIVAL = "_arrival"
+
 
 def filing_fault() -> Column:
     """Why a message cannot be filed by vehicle and day; null if it can."""
@@ -33,9 +37,21 @@ def accepted(deliveries: DataFrame) -> DataFrame:
 
 def distinct_messages(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Each accepted message once, with ``event_id`` and the given columns."""
-    messages = accepted(deliveries).select("event_id", *columns)
-    # A stream remembers just the id. A batch groups by all columns, which needs no sort.
-    return messages.dropDuplicates(["event_id"]) if messages.isStreaming else messages.distinct()
+    if not deliveries.isStreaming:
+        return accepted(deliveries).select("event_id", *columns).distinct()
+    key = [name for name in ("event_id", _ARRIVAL) if name in deliveries.columns]
+    return accepted(deliveries).select(*key, *columns).dropDuplicates(key).drop(_ARRIVAL)
+
+
+def with_redelivery_horizon(deliveries: DataFrame, horizon: timedelta) -> DataFrame:
+    """Let a stream forget the event ids of messages that were received more than ``horizon`` ago.
+
+    This bounds its state. It goes by the broker's clock, so backlogs and wrong vehicle clocks do
+    no harm, but the source must never fall that far out of order or such rows are skipped.
+    """
+    arrival = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp_ltz")
+    delay = f"{horizon.total_seconds()} seconds"
+    return deliveries.withColumn(_ARRIVAL, arrival).withWatermark(_ARRIVAL, delay)
 
 
 def with_signals(messages: DataFrame) -> DataFrame:

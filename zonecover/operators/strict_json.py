@@ -19,6 +19,7 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
 }
 
 # JSON types by the first character of a value; any other character starts a number.

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.functions.codes import DEPT, MODES, POSTAL, code_to_string, zone_code
+from zonecover.functions.codes import DEPT, MODES, POSTAL, code_to_string, pad_postal_code
 from zonecover.operators.ordering import number_rows
 
 LAYER = ["layer_id", "map_mode"]
@@ -32,9 +32,8 @@ def select_zone_key(features: DataFrame, columns: Mapping[str, str] = KEY_COLUMN
         if name not in features.columns:
             raise ValueError(f"No column {name!r}; available: {', '.join(features.columns)}")
         text = code_to_string(F.col(name), features.schema[name].dataType)
-        keys.append(
-            F.struct(F.lit(mode).alias("map_mode"), zone_code(text, F.lit(mode)).alias("code"))
-        )
+        code = pad_postal_code(text) if mode == POSTAL else text
+        keys.append(F.struct(F.lit(mode).alias("map_mode"), code.alias("code")))
     kept = [name for name in features.columns if name.lower() not in ("map_mode", "code")]
     return features.select(*kept, F.inline(F.array(*keys)))
 

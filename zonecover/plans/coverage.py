@@ -34,6 +34,11 @@ def flag_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("map_id", "feature_id", "code", "present")
 
 
+def present_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that each map shows as present."""
+    return matching.present_zones(flag_presence(spark, data_dir))
+
+
 def present_feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features each map marks, beside the number of zones that they form."""
     return coverage.present_feature_count(flag_presence(spark, data_dir))

@@ -68,6 +68,19 @@ def search_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("map_id", "code", "position", is_default.alias("is_default"))
 
 
+def default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five zones that each map's picker starts with, given its search."""
+    tables = MapTables(spark, data_dir)
+    return selection.default_selection(tables.maps, tables.domain).drop(*LAYER)
+
+
+def invert_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that each map's imported codes leave uncovered."""
+    tables = MapTables(spark, data_dir)
+    uncovered = selection.invert_selection(tables.maps_with_rows, tables.codes, tables.domain)
+    return uncovered.drop(*LAYER)
+
+
 def resolve_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map's selected zones: manual picks first, then imported codes, then the default."""
     tables = MapTables(spark, data_dir)

@@ -29,6 +29,8 @@ _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_MIN_TASKS = 16
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,8 +45,7 @@ def build_session(
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings, except those the session has set itself."""
     # Listing a landing area would otherwise take one task for each vehicle's folder.
-    listing_tasks = spark.conf.get("spark.sql.shuffle.partitions")
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _task_count(spark)}
     for key, value in (_RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -52,9 +53,15 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition over all shuffle partitions, however few bytes there are.
+    """Hash-partition over the whole cluster, however few bytes there are.
 
     Adaptive execution merges small partitions, which is wrong when a small row stands for much
     work, such as the name of a file to decode.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
+
+
+def _task_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions if the session has chosen one, or else of its cores."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or max(spark.sparkContext.defaultParallelism, _MIN_TASKS))

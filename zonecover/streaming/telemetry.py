@@ -1,7 +1,8 @@
 """Streams over raw vehicle messages.
 
 Vehicle clocks can be years off and backlogs arrive days late, so a watermark would drop real
-messages. None is used; state is kept small per message and lives in RocksDB.
+messages. None is used; state is kept small per message and lives in RocksDB. To bound it, pass
+the deliveries through ``operators.messages.with_redelivery_horizon`` first.
 """
 
 from datetime import timedelta
