@@ -38,6 +38,12 @@ def test_an_unknown_key_column_lists_the_available_ones(run, tmp_path):
         run("draw --shapefile ~/towns.shp --zones 59 --key-column dep --output ~/out")
 
 
+def test_codes_without_a_match_end_in_an_error(run, tmp_path):
+    put_files(tmp_path, named("towns", LAYER))
+    with pytest.raises(SystemExit, match="No map was drawn"):
+        run("draw --shapefile ~/towns.shp --mode dept --zones 1 --output ~/out")
+
+
 def test_folders_of_uploads_and_requests(run, tmp_path):
     put_files(tmp_path / "in", named("a", LAYER) | {"b.zip": b""})
     put_files(tmp_path / "csv", {"map_id=1/a.csv": b"CP\n59", "map_id=2/b.csv": b""})

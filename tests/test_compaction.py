@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.messages import A, B, message
 from tests.support import file_stamps, files_below, local, put_files, table, values
@@ -64,6 +65,13 @@ def test_a_full_buffer_starts_a_new_file_and_a_replay_adds_none(archive):
     assert sorted(len(file.read_text().splitlines()) for file in files) == [1, 1000, 1000]
 
 
+def test_other_rows_under_the_same_batch_name_replace_nothing(archive):
+    first = message(1, A, "15 12:00")
+    archive.land("one", first, message(2, A, "15 12:00"))
+    archive.land("one", first, message(3, A, "15 12:00"))
+    assert archive.landed() == [1, 1, 2, 3]
+
+
 def test_a_flooding_vehicle_is_landed_in_several_lanes(archive, monkeypatch):
     monkeypatch.setattr(landing_module, "LANE_ROWS", 100)
     archive.land("one", *(message(number, A, "15 12:00") for number in range(500)))
@@ -129,6 +137,22 @@ def test_a_message_stored_under_another_day_is_not_added_again(archive, index_is
     assert archive.stored() == [5, 6]
 
 
+def test_a_merge_does_not_open_days_that_cannot_hold_its_messages(spark, archive):
+    compaction.merge_messages(archive.log(message(1, A, "10 12:00")), archive.history)
+    (old_file,) = local(archive.history).rglob("*.parquet")
+    old_file.write_bytes(b"made unreadable for this test")
+    compaction.merge_messages(archive.log(message(2, A, "15 12:00")), archive.history)
+    assert values(History(spark, archive.history).read([date(2025, 3, 15)]), "soc") == [2]
+
+
+def test_a_clock_thousands_of_years_ahead_stops_nothing(spark, archive, tmp_path):
+    far_off = F.expr("TIMESTAMP_NTZ '+55000-01-01 00:00:00'")
+    log = archive.log(message(1, A, "15 12:00")).withColumn("ts", far_off)
+    Landing(spark, archive.landing).land_by_vehicle(log, "one")
+    compaction.resume_compaction(spark, archive.landing, archive.history, tmp_path)
+    assert archive.stored() == [1]
+
+
 def test_nights_go_on_with_the_first_unfinished_one(archive):
     on_time = [message(day, A, f"{day} 12:00") for day in (14, 15, 16, 17)]
     log = archive.log(*on_time, message(1, A, "14 13:00", received="15 00:00"))

@@ -66,10 +66,14 @@ def test_nearest_sources_with_ties_and_unreachable_nodes(spark, piece_size):
         for node, label in nearest_by_dijkstra(graphs[graph], sources).items()
     ]
 
-    links = [(graph, *link) for graph, own in enumerate(graphs) for link in own]
+    links = [
+        (graph, a, b, cost, *divmod(int(a), 10))
+        for graph, own in enumerate(graphs)
+        for a, b, cost in own
+    ]
     sources = [(graph, search, node) for graph, search, nodes in searches for node in nodes]
     found = nearest_sources(
-        spark.createDataFrame(links, ["graph", "a", "b", "cost"]),
+        spark.createDataFrame(links, ["graph", "a", "b", "cost", "x", "y"]),
         spark.createDataFrame(sources, ["graph", "search", "node"]),
         ["graph"],
         piece_size,

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
-from zonecover.operators.joins import fan_out, lookup
+from zonecover.operators.joins import broadcast_if_small, fan_out, lookup
 from zonecover.operators.ordering import first_rows, number_rows
 from zonecover.plans import catalog
+from zonecover.sources.listing import list_files
 
 # Makes a few thousand rows behave as billions would.
 AS_IF_LARGE = {
@@ -67,6 +68,14 @@ def test_a_join_with_totals_splits_the_hot_key(large, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("n_rows", "width", "small"), [(10, 10, True), (10, 4 << 20, False)])
+def test_only_a_table_measured_as_small_is_broadcast(large, plan_of, n_rows, width, small):
+    table = large.range(n_rows).withColumn("text", F.lpad(F.col("id").cast("string"), width, "0"))
+    joined = lookup(large.range(100), broadcast_if_small(table), "id")
+    assert ("Broadcast" in plan_of(joined)) == small
+    assert joined.count() == n_rows
+
+
 def test_lookup_matches_keys_of_different_widths(spark):
     table = spark.createDataFrame([(1, "one")], "id int, name string")
     assert values(lookup(spark.range(3), table, "id"), "name") == ["one"]
@@ -94,5 +103,10 @@ def test_coverage_reads_no_geometry_and_stays_in_the_jvm(spark, sample_tables, p
         assert unwanted not in plan
 
 
+def test_a_listing_is_not_broadcast_on_a_guess(spark, tmp_path, plan_of):
+    files = list_files(spark, tmp_path)
+    assert "Broadcast" not in plan_of(files.join(files, "path"))
+
+
 def test_bundle_validation_reads_no_file_content(spark, sample_tables, plan_of):
     assert "file_bytes" not in plan_of(catalog()["validate_bundles"](spark, str(sample_tables)))

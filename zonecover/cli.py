@@ -70,8 +70,13 @@ def _draw(spark: SparkSession, options: Namespace) -> None:
         run = presence.draw_from_csv(boundaries, maps, file, options.output, settings)
     else:
         run = presence.draw_from_lists(boundaries, maps, options.output, settings)
-    run.with_unknown_codes().drop("map_id", "layer_id").show(truncate=False, vertical=True)
-    print(f"Maps are in {run.folder}")
+    report = run.with_unknown_codes().drop("map_id", "layer_id").first()
+    for name, value in report.asDict().items():
+        if value is not None:
+            print(f"{name:20} {value}")
+    if report.status != presence.DRAWN:
+        raise SystemExit("No map was drawn")
+    print(f"The map is in {run.folder}/0")
 
 
 def _draw_requests(spark: SparkSession, options: Namespace) -> None:

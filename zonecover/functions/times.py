@@ -36,7 +36,7 @@ def slot_start(number: Column, width: timedelta) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with the fraction."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return (end - start).cast("decimal(20,6)").cast("double")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -47,6 +47,8 @@ from zonecover.storage.folder import Location
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize
 
+DRAWN = "drawn"
+
 _MATCH_COUNTS = ["n_requested", "n_matched", "n_unmatched", "n_present_features"]
 
 
@@ -231,7 +233,7 @@ def _match_and_draw(
 
 
 def _status(n_selected: str) -> Column:
-    return F.when(F.col(n_selected) > 0, "drawn").otherwise("no_match")
+    return F.when(F.col(n_selected) > 0, DRAWN).otherwise("no_match")
 
 
 def _publish(

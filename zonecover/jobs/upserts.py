@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.operators.editions import EDITION, zone_validity
-from zonecover.operators.joins import lookup, restrict
+from zonecover.operators.joins import broadcast_if_small, lookup, restrict
 from zonecover.operators.listings import as_listings, combine_listings
 from zonecover.operators.messages import distinct_messages, with_signals
-from zonecover.operators.series import VEHICLE_DAY, daily_figures, with_distances
+from zonecover.operators.series import VEHICLE_DAY, daily_figures, vehicle_days, with_distances
 from zonecover.operators.zones import postal_features, zone_domain
 from zonecover.storage.folder import Location
 from zonecover.storage.history import READING_KEY
 from zonecover.storage.output import Output
-from zonecover.storage.scratch import materialize
 
 _READING = ["vin", "event_id", "ts", "soc", "odometer_km"]
 _SIGHTING_KEY = ["listing_id", "scraped_at"]
@@ -46,7 +45,7 @@ def upsert_vehicle_results(
 
     load = stored.begin()
     fresh = load.write("applied", messages.join(known, READING_KEY, "left_anti"))
-    touched = materialize(fresh.select("vin", F.to_date("ts").alias("day")).distinct())
+    touched = broadcast_if_small(vehicle_days(fresh))
     readings = known.unionByName(fresh).withColumn("day", F.to_date("ts"))
     redone = daily_figures(lookup(readings, touched, VEHICLE_DAY))
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecover.arrays import dense_ranks, expand_ranges
@@ -38,22 +38,20 @@ def connected_components(links: DataFrame, piece_size: int = LINKS_PER_PIECE) ->
         return map(_local_roots, _pieces(batches, piece_size))
 
     ordered = both_ways.repartitionByRange("graph", "a", "b").sortWithinPartitions("graph", "a")
-    rooted = materialize(ordered.mapInArrow(shrink, schema))
-    labels = rooted.groupBy("graph", "node").agg(F.min("root").alias("component"))
-    bridges = materialize(
-        lookup(rooted, labels, ["graph", "node"])
-        .where(F.col("root") != F.col("component"))
-        .select("graph", F.col("root").alias("a"), F.col("component").alias("b"))
-        .distinct()
-    )
+    # A node has one row for each piece that it is in, however many links it has.
+    least_root = F.min("root").over(Window.partitionBy("graph", "node"))
+    rooted = materialize(ordered.mapInArrow(shrink, schema).withColumn("component", least_root))
+    is_least = F.col("root") == F.col("component")
+    labels = rooted.where(is_least).select("graph", "node", "component").distinct()
+    bridges = rooted.where(~is_least).select("graph", "root", "component").toDF("graph", "a", "b")
     if bridges.isEmpty():
         return labels
-    merged = connected_components(bridges, piece_size).toDF("graph", "component", "merged")
-    return materialize(
-        lookup(labels, merged, ["graph", "component"], "left").select(
-            "graph", "node", F.coalesce("merged", "component").alias("component")
-        )
+    merged = connected_components(bridges.distinct(), piece_size)
+    relabelled = lookup(
+        labels, merged.toDF("graph", "component", "merged"), ["graph", "component"], "left"
     )
+    component = F.coalesce("merged", "component").alias("component")
+    return materialize(relabelled.select("graph", "node", component))
 
 
 def nearest_sources(
@@ -61,8 +59,9 @@ def nearest_sources(
 ) -> DataFrame:
     """For each search and every node it reaches: ``(search, node, distance, source)``.
 
-    ``links`` has the ``graph`` columns, ``a``, ``b`` and a positive whole ``cost``. ``sources`` has
-    the ``graph`` columns, ``search`` and ``node``. Of equally near sources the least counts.
+    ``links`` has the ``graph`` columns, ``a``, ``b``, a positive whole ``cost``, and a rough place
+    ``x``, ``y`` by which links that are close are kept together. ``sources`` has the ``graph``
+    columns, ``search`` and ``node``. Of equally near sources the least counts.
 
     A *label* offers a node a source at some distance. Labels spread through a piece within one
     task; those that improve a *gate*, a node in several pieces, are passed on until none does. A
@@ -75,11 +74,7 @@ def nearest_sources(
     lanes = sources.groupBy(*graph).agg(
         F.ceil(F.count_distinct("search") / SEARCHES_PER_TASK).alias("n_lanes")
     )
-    pieces = materialize(
-        number_rows(links, graph, ["a", "b"])
-        .withColumn("piece", F.ceil(F.col("position") / piece_size))
-        .transform(lookup, lanes, graph)
-    )
+    pieces = materialize(lookup(_tiled(links, graph, piece_size), lanes, graph))
     members = pieces.select(*piece, F.explode(F.array("a", "b")).alias("node")).distinct()
     gates = materialize(members.groupBy(*node).count().where(F.col("count") > 1).drop("count"))
     labels = lookup(sources, lanes, graph).select(
@@ -125,6 +120,26 @@ def nearest_sources(
     return best(reached).select("search", "node", "distance", "source")
 
 
+def _tiled(links: DataFrame, graph: Sequence[str], size: int) -> DataFrame:
+    """Add each link's ``piece``.
+
+    A graph too large for one is cut into slabs from west to east, and each slab from south to
+    north, so that a path across it passes few pieces.
+    """
+    counts = links.groupBy(*graph).count()
+    oversized = materialize(counts.where(F.col("count") > size))
+    whole = links.withColumn("piece", F.lit(0).cast("long"))
+    if oversized.isEmpty():
+        return whole
+    per_slab = size * F.ceil(F.sqrt(F.col("count") / size))
+    eastward = number_rows(lookup(links, oversized, graph), graph, ["x", "a", "b"], "rank")
+    slabs = eastward.withColumn("slab", F.ceil(F.col("rank") / per_slab))
+    tiles = number_rows(slabs, graph, ["slab", "y", "a", "b"]).select(
+        *links.columns, F.ceil(F.col("position") / size).alias("piece")
+    )
+    return lookup(whole, oversized, graph, "left_anti").unionByName(tiles)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroup batches into tables of at most ``size`` rows."""
     waiting: list[pa.RecordBatch] = []

@@ -6,8 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.session import spread
+from zonecover.storage.scratch import materialize
 
 BLOCK_ROWS = 256
+MAX_BROADCAST_BYTES = 32 << 20
+
+# What a row takes in a hash table beyond its values.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table and measure it. If it is small, joins with it will use a broadcast.
+
+    Adaptive execution would get there too, but only after writing the other side to a shuffle,
+    which is worth avoiding when that side carries shapes or payloads.
+    """
+    table = materialize(table)
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    n_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
 
 
 def lookup(
@@ -26,8 +43,8 @@ def lookup(
 
 
 def restrict(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. A key may be hot on either side."""
-    return lookup(rows, others.select(on).distinct(), on, "left_semi")
+    """The rows whose key occurs in ``others``, whose distinct keys are computed right away."""
+    return lookup(rows, broadcast_if_small(others.select(on).distinct()), on, "left_semi")
 
 
 def fan_out(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.operators.graphs import connected_components, nearest_sources
-from zonecover.operators.joins import fan_out, lookup, restrict
+from zonecover.operators.joins import broadcast_if_small, fan_out, lookup, restrict
 from zonecover.operators.selection import select_all
 from zonecover.operators.shapes import EDGE, drawable, edge_length, ring_edges
 from zonecover.operators.zones import LAYER, MAP, ZONE, zone_domain
@@ -22,7 +22,7 @@ _HOP_COST = 2
 
 
 class _Borders(NamedTuple):
-    """A layer's borders, each with ``n_edges`` and ``border_length``.
+    """A layer's borders, each with ``n_edges``, ``border_length`` and a rough place ``x``, ``y``.
 
     Nearly all lie between two zones and are ``pairs`` of ``code_a`` and ``code_b``. Where copies
     of a shape are ``stacked``, any number of zones share a border; it is then listed once per
@@ -91,7 +91,12 @@ def hops_to_coverage(selection: DataFrame, keyed: DataFrame) -> DataFrame:
 def _borders(keyed: DataFrame) -> _Borders:
     edge = [*LAYER, *EDGE]
     sides = ring_edges(drawable(keyed.where(F.col("code").isNotNull())), ZONE)
-    size = [F.count("*").alias("n_edges"), F.sum(edge_length()).alias("border_length")]
+    measures = [
+        F.count("*").alias("n_edges"),
+        F.sum(edge_length()).alias("border_length"),
+        F.min("x1").alias("x"),
+        F.min("y1").alias("y"),
+    ]
 
     crowded_edge = F.when(F.col("n_sides") > 2, F.struct(*EDGE)).alias("crowded_edge")
     shared = materialize(
@@ -103,11 +108,11 @@ def _borders(keyed: DataFrame) -> _Borders:
         )
         .where(F.col("code_a") != F.col("code_b"))
         .groupBy(*LAYER, "code_a", "code_b", crowded_edge)
-        .agg(*size)
+        .agg(*measures)
     )
     is_pair = F.col("crowded_edge").isNull()
 
-    crowded = shared.where(~is_pair).select(*LAYER, "crowded_edge.*")
+    crowded = broadcast_if_small(shared.where(~is_pair).select(*LAYER, "crowded_edge.*"))
     tenants = materialize(lookup(sides, crowded, edge).select(*edge, "code").distinct())
     # Edges with the same zones form one border, named by a 128-bit digest of their codes.
     digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "code")) for seed in (1, 2)))
@@ -115,10 +120,10 @@ def _borders(keyed: DataFrame) -> _Borders:
         tenants.groupBy(*edge)
         .agg(digest.alias("border"))
         .groupBy(*LAYER, "border")
-        .agg(F.min(F.struct(*EDGE)).alias("sample"), *size)
+        .agg(F.min(F.struct(*EDGE)).alias("sample"), *measures)
         .select("*", "sample.*")
     )
-    stacked = lookup(tenants, borders, edge).select(*ZONE, "border", "n_edges", "border_length")
+    stacked = lookup(tenants, borders, edge).drop("sample", *EDGE)
     return _Borders(shared.where(is_pair).drop("crowded_edge"), materialize(stacked))
 
 
@@ -126,9 +131,10 @@ def _links(keyed: DataFrame) -> DataFrame:
     """The neighbour graph. A stacked border is a node half a hop from each of its zones."""
     pairs, stacked = _borders(keyed)
     border_node = F.concat(F.lit(_BORDER_PREFIX), "border")
-    direct = pairs.select(*LAYER, _zone_node("code_a"), _zone_node("code_b"), F.lit(_HOP_COST))
-    halves = stacked.select(*LAYER, _zone_node("code"), border_node, F.lit(_HOP_COST // 2))
-    return direct.union(halves).toDF(*LAYER, "a", "b", "cost")
+    place = [*LAYER, "x", "y"]
+    direct = pairs.select(*place, _zone_node("code_a"), _zone_node("code_b"), F.lit(_HOP_COST))
+    halves = stacked.select(*place, _zone_node("code"), border_node, F.lit(_HOP_COST // 2))
+    return direct.union(halves).toDF(*place, "a", "b", "cost")
 
 
 def _zone_node(code: str) -> Column:

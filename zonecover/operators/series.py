@@ -18,6 +18,11 @@ VEHICLE_DAY = ["vin", "day"]
 _HOUR = timedelta(hours=1)
 
 
+def vehicle_days(readings: DataFrame) -> DataFrame:
+    """The distinct pairs of ``vin`` and UTC ``day`` that the rows fall in."""
+    return readings.select("vin", F.to_date("ts").alias("day")).distinct()
+
+
 def latest_readings(history: DataFrame) -> DataFrame:
     """One row per ``vin`` and ``ts``. A reading that was sent again replaces the earlier one."""
     return first_rows(history, ["vin", "ts"], [F.desc("event_id")], 1).drop("position")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.arrays import Shapes, nest
-from zonecover.operators.joins import lookup
+from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.operators.shapes import MIN_RING_POINTS, layer_extent
 
 
@@ -24,7 +24,7 @@ def simplify_outlines(features: DataFrame, pixels: int) -> DataFrame:
         return F.transform(kept, lambda position: F.element_at(ring, position))
 
     return (
-        lookup(features, errors, "layer_id")
+        lookup(features, broadcast_if_small(errors), "layer_id")
         .withColumn("n_points", F.transform(rings, F.size))
         .withColumn("kept", F.arrow_udf(_kept_positions, "array<array<int>>")(rings, "max_error"))
         .withColumn("geom", F.col("geom").withField("rings", F.zip_with(rings, "kept", thinned)))

@@ -31,10 +31,10 @@ def select_zone_key(features: DataFrame, columns: Mapping[str, str] = KEY_COLUMN
             raise ValueError(f"Unknown mode {mode!r}; use one of: {', '.join(MODES)}")
         if name not in features.columns:
             raise ValueError(f"No column {name!r}; available: {', '.join(features.columns)}")
-        text = code_to_string(F.col(name), features.schema[name].dataType)
+        text = code_to_string(F.col(f"`{name}`"), features.schema[name].dataType)
         code = pad_postal_code(text) if mode == POSTAL else text
         keys.append(F.struct(F.lit(mode).alias("map_mode"), code.alias("code")))
-    kept = [name for name in features.columns if name.lower() not in ("map_mode", "code")]
+    kept = [f"`{name}`" for name in features.columns if name.lower() not in ("map_mode", "code")]
     return features.select(*kept, F.inline(F.array(*keys)))
 
 

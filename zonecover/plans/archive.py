@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecover.jobs import compaction
 from zonecover.operators.messages import accepted
+from zonecover.operators.series import vehicle_days
 from zonecover.sources.tables import Tables
 from zonecover.storage.history import History
 from zonecover.storage.landing import Landing
@@ -69,9 +70,7 @@ def telemetry_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
     after = history.read_around(accepted(deliveries)).groupBy(*_DAY).agg(*_contents("n_after"))
     n_before = (F.col("n_after") - F.col("n_added")).alias("n_before")
     return (
-        accepted(deliveries)
-        .select(F.to_date("ts").alias("day"), "vin")
-        .distinct()
+        vehicle_days(accepted(deliveries))
         .join(added, _DAY, "left")
         .join(after, _DAY, "left")
         .fillna(0, ["n_added", "n_after", "n_soc"])

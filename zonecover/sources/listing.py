@@ -41,7 +41,10 @@ def list_files(spark: SparkSession, location: Location) -> DataFrame:
                         }
                     )
 
-    entries = spread(spark.range(1, numPartitions=1).mapInArrow(top_entries, "name string"), "name")
+    # Spark takes this one row to be of unknown size. From ``range(1)`` it would infer that all that
+    # is ever read from the files is tiny too, and broadcast it.
+    seed = spark.createDataFrame(spark.sparkContext.parallelize([(0,)], 1), "id long")
+    entries = spread(seed.mapInArrow(top_entries, "name string"), "name")
     return materialize(entries.mapInArrow(walk, "path string, n_bytes long, modified_ns long"))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.functions.signals import SIGNALS
-from zonecover.operators.joins import lookup
+from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.operators.messages import VIN_PATTERN
+from zonecover.operators.series import VEHICLE_DAY, vehicle_days
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.folder import Folder, Location
 from zonecover.storage.named_files import write_parquet_files
@@ -27,7 +28,8 @@ _COLUMNS = ["event_id", "vin", "ts", *SIGNALS, "payload"]
 _SCHEMA = f"{SCHEMAS['telemetry_history']}, payload string"
 _SPANS_FILE = "_event_ids.json"
 
-_Spans = dict[date, list[int]]
+# Lowest and highest event id, by the folder of a day.
+_Spans = dict[str, list[int]]
 
 
 class History:
@@ -39,16 +41,16 @@ class History:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All readings, or those of some days, with their ``day`` and ``file``."""
-        reader = self._spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*self._folders(days)).withColumns(
-            {"day": F.to_date("ts"), "file": F.col("_metadata.file_path")}
-        )
+        if days is None:
+            return self._read_folders(self._years())
+        return self._read_folders(f"year={d.year:04}/month={d:%m}/day={d:%d}" for d in days)
 
     def read_around(self, readings: DataFrame) -> DataFrame:
         """The stored readings of the vehicle-days that ``readings`` fall in."""
-        touched = materialize(readings.select("vin", F.to_date("ts").alias("day")).distinct())
-        days = [row.day for row in touched.select("day").distinct().collect()]
-        return lookup(self.read(days), touched, ["vin", "day"], "left_semi")
+        touched = broadcast_if_small(vehicle_days(readings))
+        folders = touched.select(_day_folder("day")).distinct().collect()
+        stored = self._read_folders(name for (name,) in folders)
+        return lookup(stored, touched, VEHICLE_DAY, "left_semi")
 
     def merge(self, readings: DataFrame) -> DataFrame:
         """Add the readings whose ``vin`` and ``event_id`` are not stored yet, and return those.
@@ -64,10 +66,11 @@ class History:
 
         # What comes from stored files is cut from its lineage, as they are about to be replaced.
         if suspects := [day for day, span in stored.items() if _meets(span, arriving.values())]:
-            known = self.read(suspects).select(*READING_KEY).join(added, READING_KEY, "left_semi")
-            added = added.join(materialize(known), READING_KEY, "left_anti").select(*_COLUMNS)
+            keys = self._read_folders(suspects).select(*READING_KEY)
+            known = broadcast_if_small(keys.join(added, READING_KEY, "left_semi").hint("rebalance"))
+            added = added.join(known, READING_KEY, "left_anti").select(*_COLUMNS)
         rows = added
-        if self._folders(arriving):
+        if arriving.keys() & stored.keys():
             rows = added.union(materialize(self.read_around(added).select(*_COLUMNS)))
 
         # Widening the spans first means that a stop can leave them too wide, but never too narrow.
@@ -77,37 +80,42 @@ class History:
         return added
 
     def _stored_spans(self) -> _Spans:
-        if not self._folder.exists(_SPANS_FILE):
-            return _id_spans(self.read()) if self._folders(None) else {}
-        saved = json.loads(self._folder.read(_SPANS_FILE))
-        return {date.fromisoformat(day): span for day, span in saved.items()}
+        if self._folder.exists(_SPANS_FILE):
+            return json.loads(self._folder.read(_SPANS_FILE))
+        return _id_spans(self.read()) if self._years() else {}
 
     def _save_spans(self, stored: _Spans, arriving: _Spans) -> None:
         ends = {day: stored.get(day, []) + arriving.get(day, []) for day in stored | arriving}
-        spans = {day.isoformat(): [min(ids), max(ids)] for day, ids in ends.items()}
+        spans = {day: [min(ids), max(ids)] for day, ids in ends.items()}
         self._folder.write(_SPANS_FILE, json.dumps(spans, sort_keys=True).encode())
 
-    def _folders(self, days: Iterable[date] | None) -> list[str]:
-        if days is None:
-            names = [name for name in self._folder.names() if name.startswith("year=")]
-        else:
-            wanted = (f"year={day.year:04}/month={day:%m}/day={day:%d}" for day in days)
-            names = filter(self._folder.exists, wanted)
-        return [self._folder.uri_of(name) for name in names]
+    def _years(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith("year=")]
+
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+        existing = [self._folder.uri_of(name) for name in names if self._folder.exists(name)]
+        reader = self._spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*existing).withColumns(
+            {"day": F.to_date("ts"), "file": F.col("_metadata.file_path")}
+        )
 
 
 def _id_spans(readings: DataFrame) -> _Spans:
-    span = F.array(F.min("event_id"), F.max("event_id"))
-    return dict(readings.groupBy(F.to_date("ts")).agg(span).collect())
+    span = F.array(F.min("event_id"), F.max("event_id")).alias("span")
+    days = readings.groupBy(F.to_date("ts").alias("day")).agg(span)
+    return dict(days.select(_day_folder("day"), "span").collect())
 
 
 def _meets(span: list[int], others: Iterable[list[int]]) -> bool:
     return any(lowest <= span[1] and span[0] <= highest for lowest, highest in others)
 
 
+def _day_folder(time: str) -> Column:
+    day = F.to_date(time).cast("string")
+    return F.regexp_replace(day, r"(.+)-(\d\d)-(\d\d)", "year=$1/month=$2/day=$3")
+
+
 def _file_path() -> Column:
-    day = F.to_date("ts").cast("string")
-    folder = F.regexp_replace(day, r"(.+)-(\d\d)-(\d\d)", "year=$1/month=$2/day=$3/")
     # Anything but a well-formed VIN may not be usable as a file name.
     name = F.when(F.col("vin").rlike(VIN_PATTERN), F.col("vin")).otherwise(F.sha2("vin", 256))
-    return F.concat(folder, name, F.lit(".parquet"))
+    return F.concat(_day_folder("ts"), F.lit("/"), name, F.lit(".parquet"))

@@ -25,8 +25,9 @@ ACCEPTED, REJECTED = "temp", "rejected"
 # A vehicle with more messages than this in one batch is spread over several tasks.
 LANE_ROWS = 100_000
 
+_LANE = ["folder", "day", "lane"]
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-_TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
+_TIME_PATTERN = r"\A(\d{4}|\+\d{5,6})-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
 _LINE_SCHEMA = {"event_id": "long", "vin": "string", "ts": "string", "payload": "string"}
 
 
@@ -43,7 +44,7 @@ class Landing:
         """Write every delivery, repeats included, in files of at most ``buffer_size`` lines.
 
         File names follow from ``batch`` and the rows alone, so landing the same batch again after
-        a stop writes the same files and doubles nothing.
+        a stop writes the same files and doubles nothing, while other rows never take their place.
         """
         fault = filing_fault()
         fields = F.struct(*_LINE_SCHEMA, "received_at")
@@ -64,15 +65,18 @@ class Landing:
             .where(F.col("n_lanes") > 1)
         )
         lane = F.pmod(F.xxhash64("event_id"), F.coalesce("n_lanes", F.lit(1)))
-        in_lane = Window.partitionBy("folder", "day", "lane").orderBy("event_id")
-        part = F.floor((F.row_number().over(in_lane) - 1) / buffer_size)
-        name = F.concat_ws("_", "day", F.lit(batch), F.first("event_id").over(in_lane), part)
+        in_lane = Window.partitionBy(*_LANE)
+        line_no = F.row_number().over(in_lane.orderBy("event_id")) - 1
+        digest = F.hex(F.bit_xor(F.xxhash64("event_id", "line_no")).over(in_lane))
+        part = F.floor(F.col("line_no") / buffer_size)
+        name = F.concat_ws("_", "day", F.lit(batch), digest, part)
         files = (
             lines.join(F.broadcast(crowded), ["folder", "day"], "left")
             .withColumn("lane", lane)
+            .withColumn("line_no", line_no)
             .withColumn("path", F.concat("folder", F.lit("/"), name, F.lit(".json")))
         )
-        write_files(files, self._folder.uri, ["event_id"], by=["folder", "day", "lane"])
+        write_files(files, self._folder.uri, ["line_no"], by=_LANE)
 
     def lines(self, day: date | None = None) -> DataFrame:
         """Every line of the accepted files, or of those named for one day, parsed.
