@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.messages import A, B, message
 from tests.support import file_stamps, files_below, local, put_files, table, values
 from zonecover.jobs import compaction
+from zonecover.plans.vehicles import clean_vehicle_series
 from zonecover.storage import history as history_module
 from zonecover.storage import landing as landing_module
 from zonecover.storage.history import History
@@ -153,6 +154,13 @@ def test_a_clock_thousands_of_years_ahead_stops_nothing(spark, archive, tmp_path
     assert archive.stored() == [1]
 
 
+def test_a_history_folder_serves_as_a_table(spark, archive, tmp_path):
+    log = archive.log(message(1, A, "15 12:00"), message(255, B, "16 12:00"))
+    compaction.merge_messages(log, tmp_path / "telemetry_history.parquet")
+    cleaned = clean_vehicle_series(spark, str(tmp_path))
+    assert values(cleaned, "vin", "soc", "n_removed") == [(A, 1, 0), (B, None, 1)]
+
+
 def test_nights_go_on_with_the_first_unfinished_one(archive):
     on_time = [message(day, A, f"{day} 12:00") for day in (14, 15, 16, 17)]
     log = archive.log(*on_time, message(1, A, "14 13:00", received="15 00:00"))

@@ -10,7 +10,6 @@ from tests.support import read_table, records, ring, shape, square, table, value
 from zonecover.functions.geometry import signed_area
 from zonecover.operators.containment import locate_points
 from zonecover.operators.dissolve import dissolve
-from zonecover.operators.zones import postal_features
 from zonecover.plans.layers import dissolve_departments, simplify_outlines
 from zonecover.storage.output import Output
 
@@ -124,8 +123,10 @@ def zone_at(spark):
     ]
     grid = [(1, x / 2, y / 2) for x, y in product(range(-1, 18), repeat=2)]
     points = spark.createDataFrame(grid, ["layer_id", "x", "y"])
-    located = locate_points(points, postal_features(table(spark, "zone_features", features)))
-    return values(located, "x", "y", "code")
+    outlines = table(spark, "zone_features", features).selectExpr(
+        "layer_id", "code_post AS shape_id", "geom.rings"
+    )
+    return values(locate_points(points, outlines), "x", "y", "shape_id")
 
 
 @pytest.mark.parametrize(

@@ -1,21 +1,39 @@
 """Every plan that plain SQL can describe gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, records, run_sql
 from zonecover.plans import catalog, sql
 
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the selected plans a few at a time, since one alone leaves most cores idle."""
+
+    def run(name, folder):
+        return records(catalog()[name](spark, str(folder)))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_agrees_with_plain_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+def test_plan_agrees_with_plain_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
     assert expected
-    assert_same_rows(catalog()[name](spark, str(data_dir)), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("name", catalog())
-def test_plan_runs_on_empty_tables(spark, empty_tables, name):
+def test_plan_runs_on_empty_tables(results, empty_tables, name, tables):
     expected = run_sql(empty_tables, STATEMENTS[name]) if name in STATEMENTS else []
-    assert_same_rows(catalog()[name](spark, str(empty_tables)), expected)
+    assert_same_rows(results[name, tables].result(), expected)

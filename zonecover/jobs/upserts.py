@@ -49,7 +49,7 @@ def upsert_vehicle_results(
     readings = known.unionByName(fresh).withColumn("day", F.to_date("ts"))
     redone = daily_figures(lookup(readings, touched, VEHICLE_DAY))
 
-    before = restrict(stored.current("results", VEHICLE_DAY), touched, "vin")
+    before = restrict(stored.current("results", VEHICLE_DAY), fresh, "vin")
     other_days = before.join(touched, VEHICLE_DAY, "left_anti").select(*redone.columns)
     load.write("results", with_distances(redone.union(other_days)).exceptAll(before))
     load.commit(full=False)

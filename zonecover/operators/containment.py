@@ -1,26 +1,27 @@
-"""Joining points to the zones they lie in, with equality joins only."""
+"""Joining points to the shapes they lie in, with equality joins only."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.geometry import BOUNDS, bounds, point_count
-from zonecover.operators.joins import lookup
-from zonecover.operators.shapes import distinct_shapes, ring_edges
+from zonecover.operators.joins import broadcast_if_small, lookup
+from zonecover.operators.shapes import ring_edges
 from zonecover.storage.scratch import materialize
 
 
-def locate_points(points: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Each point once per zone of its layer that contains it, with that zone's ``code``.
+def locate_points(points: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each point once per shape of its layer that contains it, with that ``shape_id``.
 
-    ``points`` has distinct rows with ``layer_id``, ``x`` and ``y``; ``keyed`` has one mode. A point
-    is inside a shape if a ray going east from it crosses an odd number of edges. One exactly on a
-    border counts as lying just east of it, or just north of a level one.
+    ``points`` has distinct rows with ``layer_id``, ``x`` and ``y``. ``shapes`` has ``layer_id``,
+    ``rings`` and a unique ``shape_id``. A point is inside a shape if a ray going east from it
+    crosses an odd number of edges. One exactly on a border counts as lying just east of it, or
+    just north of a level one.
 
     A grid finds the shapes whose box holds the point. Each shape is also cut into horizontal
     bands, so the point then meets only the edges at about its own height.
     """
     shapes = materialize(
-        distinct_shapes(keyed.where(F.col("code").isNotNull()), ["layer_id", "code"])
+        shapes.select("layer_id", "shape_id", "rings")
         .withColumns(bounds(F.col("rings")))
         .withColumn("n_bands", F.floor(F.sqrt(point_count(F.col("rings")))))
     ).where((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
@@ -28,14 +29,13 @@ def locate_points(points: DataFrame, keyed: DataFrame) -> DataFrame:
     edge_x = (north["x"] - south["x"]) * (y - south["y"]) / (north["y"] - south["y"]) + south["x"]
     return (
         _in_boxes(points, shapes.drop("rings"))
-        .select(*points.columns, "code", "feature_id", _band(y).alias("band"))
-        .transform(lookup, _banded_edges(shapes), ["feature_id", "band"])
+        .select(*points.columns, "shape_id", _band(y).alias("band"))
+        .transform(lookup, broadcast_if_small(_banded_edges(shapes)), ["shape_id", "band"])
         .where((south["y"] <= y) & (y < north["y"]) & (x < edge_x))
-        .groupBy(*points.columns, "code", "feature_id")
+        .groupBy(*points.columns, "shape_id")
         .agg(F.count("*").alias("n_crossings"))
         .where(F.col("n_crossings").bitwiseAND(1) == 1)
-        .select(*points.columns, "code")
-        .distinct()
+        .drop("n_crossings")
     )
 
 
@@ -57,7 +57,7 @@ def _in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     return (
         lookup(points, sized.select("layer_id", "cell_size").distinct(), "layer_id")
         .withColumns({"column": cell("x"), "row": cell("y")})
-        .transform(lookup, cells, ["layer_id", "cell_size", "column", "row"])
+        .transform(lookup, broadcast_if_small(cells), ["layer_id", "cell_size", "column", "row"])
         .where(F.col("x").between(xmin, xmax) & F.col("y").between(ymin, ymax))
     )
 
@@ -67,10 +67,10 @@ def _banded_edges(shapes: DataFrame) -> DataFrame:
     ends = [F.struct(F.col(f"y{n}").alias("y"), F.col(f"x{n}").alias("x")) for n in (1, 2)]
     bands = F.sequence(_band(F.least("y1", "y2")), _band(F.greatest("y1", "y2")))
     return (
-        ring_edges(shapes, ["feature_id", "ymin", "ymax", "n_bands"])
+        ring_edges(shapes, ["shape_id", "ymin", "ymax", "n_bands"])
         .where(F.col("y1") != F.col("y2"))
         .select(
-            "feature_id",
+            "shape_id",
             F.least(*ends).alias("south"),
             F.greatest(*ends).alias("north"),
             F.explode(bands).alias("band"),

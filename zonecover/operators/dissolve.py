@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.geometry import RINGS_TYPE, polygon, signed_area
-from zonecover.operators.shapes import EDGE, distinct_shapes, edge_length, ring_edges
+from zonecover.operators.shapes import EDGE, drawable, edge_length, ring_edges
+from zonecover.storage.scratch import materialize
 
 _Point = tuple[float, float]
 
@@ -22,8 +23,11 @@ def dissolve(features: DataFrame, region: str) -> DataFrame:
     shapes count once. Also gives ``n_shapes``, ``area``, ``n_edges`` and ``perimeter``.
     """
     key = ["layer_id", region]
-    shapes = distinct_shapes(features.where(F.col(region).isNotNull()), key).withColumn(
-        "signed_area", signed_area(F.col("rings"))
+    shapes = materialize(
+        drawable(features.where(F.col(region).isNotNull()))
+        .groupBy(*key, "rings")
+        .agg(F.min("feature_id").alias("feature_id"))
+        .withColumn("signed_area", signed_area(F.col("rings")))
     )
     totals = shapes.groupBy(*key).agg(
         F.min("feature_id").alias("feature_id"),

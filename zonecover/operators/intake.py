@@ -41,7 +41,7 @@ def buffer_by_vehicle(
 
     whole = batches(messages.withColumn("batch_no", F.lit(0).cast("long")))
     overflows = F.col("n_messages") > size
-    bursts = restrict(messages, whole.where(overflows), buffer)
+    bursts = restrict(messages, whole.where(overflows), buffer, bulky=True)
     cut = number_rows(bursts, buffer, order).withColumn(
         "batch_no", F.floor((F.col("position") - 1) / size)
     )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from zonecover.session import spread
 from zonecover.storage.scratch import materialize
@@ -16,15 +17,21 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table and measure it. If it is small, joins with it will use a broadcast.
+    """Compute a table and measure it. Joins will broadcast it if it is small, and only then.
 
-    Adaptive execution would get there too, but only after writing the other side to a shuffle,
-    which is worth avoiding when that side carries shapes or payloads.
+    Spark's own estimate can be far too low for decoded or exploded rows. Adaptive execution does
+    measure, but only after writing the other side to a shuffle, which is worth avoiding when that
+    side carries shapes or payloads.
     """
     table = materialize(table)
-    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    sizes = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = sum(sizes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
     n_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
+    return table.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
 def lookup(
@@ -42,9 +49,16 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def restrict(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``, whose distinct keys are computed right away."""
-    return lookup(rows, broadcast_if_small(others.select(on).distinct()), on, "left_semi")
+def restrict(
+    rows: DataFrame, others: DataFrame, on: str | Sequence[str], *, bulky: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in ``others``. A key may be hot on either side.
+
+    For ``bulky`` rows the keys are computed and measured first, which usually spares the rows a
+    shuffle.
+    """
+    keys = others.select(on).distinct()
+    return lookup(rows, broadcast_if_small(keys) if bulky else keys, on, "left_semi")
 
 
 def fan_out(

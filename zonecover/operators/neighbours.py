@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecover.functions.digests import set_digest
 from zonecover.operators.graphs import connected_components, nearest_sources
 from zonecover.operators.joins import broadcast_if_small, fan_out, lookup, restrict
 from zonecover.operators.selection import select_all
@@ -54,7 +55,7 @@ def zone_adjacency(keyed: DataFrame) -> DataFrame:
 def service_areas(selection: DataFrame, keyed: DataFrame) -> DataFrame:
     """Each selected zone with the first code and the size of its connected selected area."""
     selected = materialize(selection.select(*MAP, "code", _zone_node("code").alias("node")))
-    links = materialize(_links(restrict(keyed, selected, LAYER)))
+    links = materialize(_links(restrict(keyed, selected, LAYER, bulky=True)))
     far_end = selected.select("map_id", F.col("node").alias("b"), F.lit(True).alias("selected"))
     open_links = (
         fan_out(selected.withColumnRenamed("node", "a"), links, [*LAYER, "a"], "map_id", "b")
@@ -76,7 +77,7 @@ def hops_to_coverage(selection: DataFrame, keyed: DataFrame) -> DataFrame:
     ``hops`` counts the borders to cross. It and ``nearest_code`` are null if there is no way.
     """
     selected = materialize(selection.select(*MAP, _zone_node("code").alias("node")))
-    keyed = restrict(keyed, selected, LAYER)
+    keyed = restrict(keyed, selected, LAYER, bulky=True)
     nearest = nearest_sources(_links(keyed), selected.withColumnRenamed("map_id", "search"), LAYER)
     reached = nearest.select(
         F.col("search").alias("map_id"),
@@ -114,11 +115,10 @@ def _borders(keyed: DataFrame) -> _Borders:
 
     crowded = broadcast_if_small(shared.where(~is_pair).select(*LAYER, "crowded_edge.*"))
     tenants = materialize(lookup(sides, crowded, edge).select(*edge, "code").distinct())
-    # Edges with the same zones form one border, named by a 128-bit digest of their codes.
-    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "code")) for seed in (1, 2)))
+    # Edges with the same zones form one border, named by a digest of their codes.
     borders = (
         tenants.groupBy(*edge)
-        .agg(digest.alias("border"))
+        .agg(set_digest("code").alias("border"))
         .groupBy(*LAYER, "border")
         .agg(F.min(F.struct(*EDGE)).alias("sample"), *measures)
         .select("*", "sample.*")

@@ -1,12 +1,14 @@
 """Where vehicles have been, from the positions in their history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonecover.functions.digests import set_digest, value_digest
 from zonecover.functions.signals import has_position
 from zonecover.operators.containment import locate_points
 from zonecover.operators.graphs import connected_components
 from zonecover.operators.joins import lookup, restrict
+from zonecover.operators.shapes import drawable
 from zonecover.storage.scratch import materialize
 
 CELLS_PER_DEGREE = 1000
@@ -25,8 +27,23 @@ def vehicle_zone_presence(history: DataFrame, vehicles: DataFrame, keyed: DataFr
         .agg(F.count("*").alias("n_points"), F.max("ts").alias("last_ts"))
         .transform(lookup, vehicles.select("vin", "fleet_id", "layer_id"), "vin")
     )
+    # Likewise each shape is tested once, however many features and codes repeat it.
+    rings = F.col("rings")
+    shape_id = value_digest(F.col("layer_id"), F.transform(rings, F.size), rings)
+    in_use = restrict(keyed.where(F.col("code").isNotNull()), vehicles, "layer_id", bulky=True)
+    features = drawable(in_use).withColumn("shape_id", shape_id)
+
+    # A vehicle's points that lie in the same set of shapes, a patch, are counted together. Each
+    # patch then counts once per zone, even if several of the zone's shapes overlap there.
+    visit = ["fleet_id", "layer_id", "vin", "patch"]
     return (
-        locate_points(points, restrict(keyed, vehicles, "layer_id"))
+        locate_points(points, features.dropDuplicates(["shape_id"]))
+        .withColumn("patch", set_digest("shape_id", Window.partitionBy("vin", "x", "y")))
+        .groupBy(*visit, "shape_id")
+        .agg(F.sum("n_points").alias("n_points"), F.max("last_ts").alias("last_ts"))
+        .transform(lookup, features.select("shape_id", "code").distinct(), "shape_id")
+        .select(*visit, "code", "n_points", "last_ts")
+        .distinct()
         .groupBy("fleet_id", "layer_id", "code")
         .agg(
             F.sum("n_points").alias("n_points"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecover.functions.digests import set_digest
 from zonecover.operators.joins import fan_out, lookup
 from zonecover.operators.zones import LAYER, MAP
 from zonecover.storage.scratch import materialize
@@ -49,11 +50,10 @@ def similar_maps(selection: DataFrame) -> DataFrame:
 
 
 def _group_equal_selections(zones: DataFrame) -> DataFrame:
-    """``(map_id, model, n_zones)``, telling selections apart by size and a 128-bit digest."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "code")) for seed in (-1, -2)]
+    """``(map_id, model, n_zones)``, telling selections apart by their size and digest."""
     digests = (
         zones.groupBy(*MAP)
-        .agg(F.count("*").alias("n_zones"), F.array(*halves).alias("digest"))
+        .agg(F.count("*").alias("n_zones"), set_digest("code").alias("digest"))
         .where(F.col("n_zones") >= MIN_ZONES)
     )
     content = [*LAYER, "n_zones", "digest"]

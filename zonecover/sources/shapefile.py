@@ -56,8 +56,11 @@ class LoadedBundles(NamedTuple):
     features: DataFrame
 
 
-def scan_shapefile(bundles: DataFrame) -> LoadedBundles:
-    """Decode every bundle. One that is broken anywhere gives no features and stops no other."""
+def scan_shapefile(bundles: DataFrame, keep_shapes: bool = True) -> LoadedBundles:
+    """Decode every bundle. One that is broken anywhere gives no features and stops no other.
+
+    Without ``keep_shapes`` they are still checked, but ``geom`` is null.
+    """
     cut_schema, decoded_schema = (to_arrow_schema(StructType.fromDDL(s)) for s in (_CUT, _DECODED))
     origin = F.struct(*BUNDLE_KEY, "file_id", "version", "shp_path").alias("origin")
     slices = (
@@ -66,9 +69,9 @@ def scan_shapefile(bundles: DataFrame) -> LoadedBundles:
         .mapInArrow(lambda batches: _cut_bundles(batches, cut_schema), _CUT)
     )
     decoded = materialize(
-        spread(slices, "origin", "slice.first_record_no").mapInArrow(
-            lambda batches: _decode_slices(batches, decoded_schema), _DECODED
-        )
+        spread(slices, "origin", "slice.first_record_no")
+        .mapInArrow(lambda batches: _decode_slices(batches, decoded_schema), _DECODED)
+        .withColumn("rings", F.when(has_rings(F.col("rings")) & keep_shapes, F.col("rings")))
     )
 
     is_record = F.col("record_no").isNotNull()
@@ -80,12 +83,11 @@ def scan_shapefile(bundles: DataFrame) -> LoadedBundles:
         .agg(*(F.min(name).alias(name) for name in notes))
     )
     sound = layers.where(F.col("problem").isNull()).select("origin", "prj")
-    geometry = polygon(F.when(has_rings(F.col("rings")), F.col("rings")))
     features = (
         decoded.where(is_record)
         .drop("prj")
         .transform(lookup, sound, "origin")
-        .select("origin.*", "record_no", "attributes", geometry.alias("geom"), "prj")
+        .select("origin.*", "record_no", "attributes", polygon(F.col("rings")).alias("geom"), "prj")
     )
     return LoadedBundles(layers.select("origin.*", *notes), features)
 

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from zonecover.functions.geometry import GEOMETRY_TYPE
 from zonecover.functions.signals import SIGNAL_TYPES
@@ -51,7 +52,9 @@ class Tables:
         self._folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        schema = StructType.fromDDL(SCHEMAS[name])
+        table = self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+        return table.select(*schema.names)
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table as a stream of its files, including those added later."""

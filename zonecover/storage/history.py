@@ -47,10 +47,10 @@ class History:
 
     def read_around(self, readings: DataFrame) -> DataFrame:
         """The stored readings of the vehicle-days that ``readings`` fall in."""
-        touched = broadcast_if_small(vehicle_days(readings))
+        touched = materialize(vehicle_days(readings))
         folders = touched.select(_day_folder("day")).distinct().collect()
         stored = self._read_folders(name for (name,) in folders)
-        return lookup(stored, touched, VEHICLE_DAY, "left_semi")
+        return lookup(stored, broadcast_if_small(touched), VEHICLE_DAY, "left_semi")
 
     def merge(self, readings: DataFrame) -> DataFrame:
         """Add the readings whose ``vin`` and ``event_id`` are not stored yet, and return those.

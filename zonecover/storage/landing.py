@@ -2,8 +2,8 @@
 
 ::
 
-    temp/<vin>/<day>_<batch>_<part>.json        accepted messages, one UTC day per file
-    rejected/<reason>/<day>_<batch>_<part>.json  messages without a usable VIN or time
+    temp/<vin>/<day>_<batch>_....json          accepted messages, one UTC day per file
+    rejected/<reason>/<day>_<batch>_....json   messages without a usable VIN or time
 """
 
 from datetime import date
