@@ -5,11 +5,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import assert_same_rows, run_sql, values
+from zonecover.operators import timeline
 from zonecover.operators.joins import broadcast_if_small, fan_out, lookup
 from zonecover.operators.ordering import first_rows, number_rows
-from zonecover.plans import catalog
+from zonecover.plans import catalog, sql
 from zonecover.sources.listing import list_files
+from zonecover.storage.scratch import materialize
 
 # Makes a few thousand rows behave as billions would.
 AS_IF_LARGE = {
@@ -103,6 +105,31 @@ def test_coverage_reads_no_geometry_and_stays_in_the_jvm(spark, sample_tables, p
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["clean_vehicle_series", "segment_vehicle_phases", "vehicle_trips", "charging_sessions"]
+)
+def test_cutting_crowded_days_changes_no_result(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 2)
+    expected = run_sql(awkward_tables, sql.statements()[name])
+    assert_same_rows(catalog()[name](spark, str(awkward_tables)), expected)
+
+
+def test_a_crowded_day_is_cut_into_even_slices(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 450)
+    ts = "TIMESTAMP_NTZ '2025-03-30 00:00:00' + INTERVAL 24 SECOND * id AS ts"
+    readings = timeline.latest_readings(spark.range(3600).selectExpr("id event_id", "'V' vin", ts))
+    assert values(readings.groupBy("slice").count(), "count") == [450] * 8
+
+
+def test_a_stuck_clock_loses_its_repeats_before_the_shuffle(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 100)
+    ts = "TIMESTAMP_NTZ '2010-01-01 00:00:00' AS ts"
+    history = materialize(spark.range(1000).selectExpr("id event_id", "'V' vin", ts))
+    readings = timeline.latest_readings(history)
+    assert "Partial" in plan_of(readings)
+    assert values(readings, "event_id") == [999]
+
+
 def test_a_listing_is_not_broadcast_on_a_guess(spark, tmp_path, plan_of):
     files = list_files(spark, tmp_path)
     assert "Broadcast" not in plan_of(files.join(files, "path"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.signals import is_plausible
 from zonecover.operators.joins import lookup
-from zonecover.operators.series import latest_readings
+from zonecover.operators.timeline import latest_readings
 
 # Below this speed, energy per distance says more about the heating than about driving.
 MIN_SPEED_KMH = 10

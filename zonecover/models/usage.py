@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.signals import is_moving, plausible
-from zonecover.operators.series import latest_readings
+from zonecover.operators.timeline import latest_readings
 from zonecover.storage.scratch import materialize
 
 FIGURES = ["driving_share", "charging_share", "soc_level"]

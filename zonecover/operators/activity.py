@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from zonecover.functions.labels import percentage
 from zonecover.functions.signals import is_moving, is_plausible, plausible, stamped
 from zonecover.operators.ordering import number_rows
-from zonecover.operators.series import latest_readings, with_sound_odometer
-from zonecover.operators.timeline import Measure, runs
+from zonecover.operators.series import with_sound_odometer
+from zonecover.operators.timeline import Measure, latest_readings, runs
 
 MAX_PHASE_GAP = timedelta(minutes=30)
 MAX_TRIP_STOP = timedelta(minutes=15)

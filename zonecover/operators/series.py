@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.signals import SIGNALS, has_position, plausible, positive_odometer, stamped
 from zonecover.functions.times import hours_between, interval, slot_number, slot_start
-from zonecover.operators.ordering import first_rows
-from zonecover.operators.timeline import activity_slots, with_earlier_max
+from zonecover.operators.timeline import activity_slots, latest_readings, with_earlier_max
 
 MAX_SILENCE = timedelta(hours=12)
 CARRY_HOURS = 6
@@ -23,11 +22,6 @@ def vehicle_days(readings: DataFrame) -> DataFrame:
     return readings.select("vin", F.to_date("ts").alias("day")).distinct()
 
 
-def latest_readings(history: DataFrame) -> DataFrame:
-    """One row per ``vin`` and ``ts``. A reading that was sent again replaces the earlier one."""
-    return first_rows(history, ["vin", "ts"], [F.desc("event_id")], 1).drop("position")
-
-
 def with_sound_odometer(readings: DataFrame) -> DataFrame:
     """Add ``sound_odometer_km``: the odometer, unless it is not positive or has fallen back."""
     odometer = positive_odometer()
@@ -81,6 +75,8 @@ def resample_hourly(history: DataFrame, carry_hours: int = CARRY_HOURS) -> DataF
         latest_readings(history)
         .groupBy("vin", next_full_hour.alias("hour"))
         .agg(*(F.max(stamped(value, "ts")).alias(name) for name, value in usable.items()))
+        # With one row per hour a vehicle is small, and its rows can be copied after the shuffle.
+        .repartition("vin")
         .withColumn("hour", F.explode(hours_served))
         .groupBy("vin", "hour")
         .agg(*(F.max(name)["value"].alias(name) for name in usable))

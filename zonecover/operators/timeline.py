@@ -1,8 +1,8 @@
 """Ordered passes over each vehicle's readings that never put a whole vehicle in one task.
 
-A window over ``vin`` would: a test bench can send a third of all rows. Time is therefore cut into
-slices. Each slice of a vehicle is handled on its own, and at most two rows per slice then meet to
-carry results across. Rows must be unique by ``vin`` and ``ts``.
+A window over ``vin`` would: a test bench can send a third of all rows. ``latest_readings``
+therefore cuts each vehicle's time into slices. The passes handle each slice on its own, and at
+most two rows per slice then meet to carry results across.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,23 +13,54 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.signals import stamped
 from zonecover.functions.times import hours_between, interval, slot_number
+from zonecover.operators.joins import broadcast_if_small, lookup
+from zonecover.operators.ordering import first_rows
+from zonecover.storage.scratch import materialize
 
-SLICE = timedelta(hours=1)
+# A slice is one day, or an equal part of a day that has more rows than this.
+SLICE_ROWS = 20_000
+
+_DAY_SECONDS = 24 * 3600
 
 # An aggregate that gives the same when applied in stages (sum, min or max), and what it takes.
 Measure = tuple[Callable[[str], Column], Column]
 
 
+def latest_readings(history: DataFrame) -> DataFrame:
+    """One row per ``vin`` and ``ts``: a reading that was sent again replaces the earlier one.
+
+    Adds ``slice``, a number that grows with time. The rows come out partitioned by vehicle and
+    slice, so the passes below need no further shuffle of them.
+    """
+    ts = F.col("ts")
+    second = slot_number(ts, timedelta(seconds=1))
+    rows = history.withColumn("_second", second).withColumn("slice", _slice_start(_DAY_SECONDS))
+    crowded = materialize(_slices_above(rows, SLICE_ROWS))
+    if not crowded.isEmpty():
+        width = F.coalesce(F.ceil(_DAY_SECONDS * SLICE_ROWS / F.col("count")), F.lit(_DAY_SECONDS))
+        rows = lookup(rows, broadcast_if_small(crowded), ["vin", "slice"], "left")
+        rows = rows.select(*history.columns, _slice_start(width).alias("slice"))
+        # A stuck clock crowds a single instant. Only dropping repeats before the shuffle helps.
+        if not _slices_above(rows, 4 * SLICE_ROWS).isEmpty():
+            rows = first_rows(rows, ["vin", "ts"], [F.desc("event_id")], 1)
+
+    in_order = Window.partitionBy("vin", "slice").orderBy("ts", "event_id")
+    return (
+        rows.withColumn("_next_ts", F.lead(ts).over(in_order))
+        .where(~ts.eqNullSafe(F.col("_next_ts")))
+        .select(*history.columns, "slice")
+    )
+
+
 def with_earlier_max(readings: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the highest value of ``column`` among the vehicle's earlier readings."""
-    sliced = readings.withColumn("_slice", slot_number(F.col("ts"), SLICE))
+    """Add the highest value of ``column`` among the vehicle's earlier ``latest_readings``."""
     carried = (
-        sliced.groupBy("vin", "_slice")
+        readings.groupBy("vin", "slice")
         .agg(F.max(column).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(_earlier(["vin"], "_slice")))
+        .withColumn("_carried", F.max("_carried").over(_earlier(["vin"], "slice")))
     )
-    in_slice = F.max(column).over(_earlier(["vin", "_slice"], "ts"))
-    return sliced.join(carried, ["vin", "_slice"]).select(
+    in_slice = F.max(column).over(_earlier(["vin", "slice"], "ts"))
+    return readings.join(carried, ["vin", "slice"]).select(
         *readings.columns, F.greatest(in_slice, "_carried").alias(name)
     )
 
@@ -43,9 +74,9 @@ def runs(
 ) -> DataFrame:
     """One row per longest run of readings that share a ``state`` and are at most ``max_gap`` apart.
 
-    Readings whose state is null are left out. The result has ``vin``, ``state``, ``started_at``,
-    ``ended_at``, ``n_readings`` and the measures. With an ``integrand``, ``integral`` is the area
-    under its known values, in units times hours; it is null with fewer than two.
+    Takes ``latest_readings`` and leaves out those whose state is null. The result has ``vin``,
+    ``state``, ``started_at``, ``ended_at``, ``n_readings`` and the measures. With an ``integrand``,
+    ``integral`` is the area under its known values, in units times hours; null with fewer than two.
     """
     ts = F.col("ts")
     measures = {
@@ -60,8 +91,8 @@ def runs(
         measures["integral"] = (F.sum, F.lit(None).cast("double"))
 
     def merge(pieces: DataFrame, may_continue: Column) -> DataFrame:
-        """Join consecutive pieces of the same vehicle and ``_slice`` that belong to one run."""
-        in_order = Window.partitionBy("vin", "_slice").orderBy("started_at")
+        """Join consecutive pieces of the same vehicle and ``slice`` that belong to one run."""
+        in_order = Window.partitionBy("vin", "slice").orderBy("started_at")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         continues = (
             may_continue
@@ -73,11 +104,11 @@ def runs(
         if integrand is not None:
             pieces = _bridge_integral(pieces)
         totals = (combine(name).alias(name) for name, (combine, _) in measures.items())
-        return pieces.groupBy("vin", "_slice", "_run", "state").agg(*totals)
+        return pieces.groupBy("vin", "slice", "_run", "state").agg(*totals)
 
     single_readings = readings.select(
         "vin",
-        slot_number(ts, SLICE).alias("_slice"),
+        "slice",
         state.alias("state"),
         *(value.alias(name) for name, (_, value) in measures.items()),
     ).where(F.col("state").isNotNull())
@@ -86,9 +117,9 @@ def runs(
     # Only a slice's first and last piece can reach beyond it. They leave their slice and meet
     # under a null one, while the pieces between them stay spread out.
     is_first = F.col("_run") == 1
-    is_last = F.col("_run") == F.max("_run").over(Window.partitionBy("vin", "_slice"))
-    pieces = pieces.withColumn("_slice", F.when(~is_first & ~is_last, F.col("_slice")))
-    return merge(pieces, is_first).drop("_slice", "_run", "_head", "_tail")
+    is_last = F.col("_run") == F.max("_run").over(Window.partitionBy("vin", "slice"))
+    pieces = pieces.withColumn("slice", F.when(~is_first & ~is_last, F.col("slice")))
+    return merge(pieces, is_first).drop("slice", "_run", "_head", "_tail")
 
 
 def activity_slots(rows: DataFrame, width: timedelta) -> DataFrame:
@@ -102,10 +133,19 @@ def activity_slots(rows: DataFrame, width: timedelta) -> DataFrame:
     )
 
 
+def _slice_start(width: Column | int) -> Column:
+    """The first second of a row's slice, when its day is cut into slices of this many seconds."""
+    return F.col("_second") - F.pmod("_second", _DAY_SECONDS) % width
+
+
+def _slices_above(rows: DataFrame, n_rows: int) -> DataFrame:
+    return rows.groupBy("vin", "slice").count().where(F.col("count") > n_rows)
+
+
 def _bridge_integral(pieces: DataFrame) -> DataFrame:
     """Add to each piece the trapezoid from its run's previous known value to its own first."""
     pieces = pieces.withColumn(
-        "_before", F.max("_tail").over(_earlier(["vin", "_slice", "_run"], "started_at"))
+        "_before", F.max("_tail").over(_earlier(["vin", "slice", "_run"], "started_at"))
     )
     before, head, own = F.col("_before"), F.col("_head"), F.col("integral")
     bridge = (before["value"] + head["value"]) / 2 * hours_between(before["ts"], head["ts"])
