@@ -1,21 +1,18 @@
 """Approximate reports against exact counts."""
 
 from collections import defaultdict
-from datetime import timedelta
 from itertools import combinations
 from math import ceil, floor
 from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, read_table, records, run_sql
+from tests.support import assert_same_rows, records, run_sql
 from zonecover.operators.intake import estimate_active_vehicles
 from zonecover.operators.similarity import similar_maps
 from zonecover.plans import intake, requests, sql
 
-MESSAGES = """
-    SELECT DISTINCT * FROM telemetry_messages
-    WHERE ts IS NOT NULL AND regexp_full_match(vin, '[A-Z0-9]{17}')"""
+EXACT = sql.exact_parts()
 
 
 def all_similar_pairs(selection: list[tuple]) -> list[dict]:
@@ -30,14 +27,8 @@ def all_similar_pairs(selection: list[tuple]) -> list[dict]:
 
 
 def test_active_vehicles(spark, data_dir):
-    active = defaultdict(set)
-    for row in read_table(data_dir, "telemetry_history") + run_sql(data_dir, MESSAGES):
-        active[row["ts"].date()].add(row["vin"])
-    estimates = records(intake.approx_active_vehicles(spark, str(data_dir)))
-    assert sorted(row["day"] for row in estimates) == sorted(active)
-    for row in estimates:
-        week = set().union(*(active[row["day"] - timedelta(age)] for age in range(7)))
-        assert (row["n_day"], row["n_week"]) == (len(active[row["day"]]), len(week))
+    estimates = intake.approx_active_vehicles(spark, str(data_dir))
+    assert_same_rows(estimates, run_sql(data_dir, EXACT["active_vehicle_counts"]))
 
 
 def test_active_vehicles_of_a_large_fleet(spark):
@@ -51,13 +42,11 @@ def test_active_vehicles_of_a_large_fleet(spark):
 
 
 def test_delay_quantiles(spark, data_dir):
-    delays = defaultdict(list)
-    for row in run_sql(data_dir, MESSAGES):
-        delays[row["received_at"].date()].append((row["received_at"] - row["ts"]).total_seconds())
+    delays = {row["day"]: row["delays"] for row in run_sql(data_dir, EXACT["sorted_delays"])}
     estimates = records(intake.approx_delay_quantiles(spark, str(data_dir)))
     assert sorted(row["day"] for row in estimates) == sorted(delays)
     for row in estimates:
-        exact = sorted(delays[row["day"]])
+        exact = delays[row["day"]]
         assert row["n_messages"] == len(exact)
         for name, q in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items():
             low, high = max(floor((q - 0.005) * len(exact)), 1), ceil((q + 0.005) * len(exact))
@@ -65,19 +54,12 @@ def test_delay_quantiles(spark, data_dir):
 
 
 def test_requested_codes(spark, data_dir):
-    exact = f"""
-        SELECT layer_id, map_mode, sum(n_rows)::BIGINT AS n_rows, count(DISTINCT code) AS n_codes,
-               count(DISTINCT account_id) AS n_accounts
-        FROM ({sql.statements()["distinct_codes"]}) JOIN map_requests USING (map_id) GROUP BY ALL"""
     estimates = requests.approx_requested_codes(spark, str(data_dir))
-    assert_same_rows(estimates, run_sql(data_dir, exact))
+    assert_same_rows(estimates, run_sql(data_dir, EXACT["requested_code_counts"]))
 
 
 def test_similar_maps(spark, data_dir):
-    selection = f"""
-        SELECT map_id, layer_id, map_mode, code
-        FROM ({sql.statements()["matched_codes"]}) JOIN map_requests USING (map_id)"""
-    expected = all_similar_pairs([tuple(row.values()) for row in run_sql(data_dir, selection)])
+    expected = run_sql(data_dir, EXACT["all_similar_maps"])
     assert_same_rows(requests.similar_maps(spark, str(data_dir)), expected)
 
 

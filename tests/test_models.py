@@ -1,4 +1,3 @@
-from collections import defaultdict
 from datetime import timedelta
 from itertools import product
 
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from tests.messages import march
 from tests.support import assert_same_rows, records, run_sql, table, values
 from zonecover.models import consumption, health, usage
-from zonecover.plans import vehicles
+from zonecover.plans import sql, vehicles
 from zonecover.sources.tables import Tables
 from zonecover.storage.output import Output
 
-READINGS = "(FROM telemetry_history QUALIFY event_id = max(event_id) OVER (PARTITION BY vin, ts))"
+EXACT = sql.exact_parts()
 
 
 def root_mean_square(errors) -> float:
@@ -26,15 +25,8 @@ def spread_within_groups(points: np.ndarray, groups: np.ndarray) -> float:
 
 
 def test_consumption_equals_least_squares(spark, data_dir):
-    used = f"""
-        SELECT make, model_name, speed_kmh, temp_c, -100 * power_kw / speed_kmh AS use
-        FROM {READINGS} JOIN vehicles USING (vin)
-        WHERE speed_kmh BETWEEN 10 AND 300 AND power_kw < 0 AND temp_c BETWEEN -60 AND 70
-          AND make IS NOT NULL AND model_name IS NOT NULL"""
-    samples, expected = defaultdict(list), []
-    for make, model_name, *numbers in (row.values() for row in run_sql(data_dir, used)):
-        samples[make, model_name].append([1, *numbers])
-    for (make, model_name), rows in samples.items():
+    expected = []
+    for make, model_name, rows in map(dict.values, run_sql(data_dir, EXACT["consumption_samples"])):
         inputs, use = np.array(rows)[:, :3], np.array(rows)[:, 3]
         plane = np.linalg.lstsq(inputs, use)[0]
         fit = [*plane.tolist(), root_mean_square(inputs @ plane - use)]
@@ -63,11 +55,8 @@ def test_consumption_is_null_when_the_fit_is_not_unique(spark):
 
 
 def test_health_model_beats_a_plane_on_held_out_listings(spark, sample_tables, tmp_path):
-    complete = """
-        SELECT listing_id, 1, scraped_at::DATE - registered_on AS age, odometer_km, soh_pct
-        FROM (SELECT DISTINCT ON (listing_id) * FROM battery_listings ORDER BY scraped_at DESC)
-        WHERE soh_pct > 0 AND soh_pct <= 100 AND age IS NOT NULL AND odometer_km IS NOT NULL"""
-    rows = np.array([list(row.values()) for row in run_sql(sample_tables, complete)])
+    complete = run_sql(sample_tables, EXACT["complete_listings"])
+    rows = np.insert([list(row.values()) for row in complete], 1, values=1, axis=1)
     training, held_out = rows[rows[:, 0] % 5 != 0], rows[rows[:, 0] % 5 == 0]
     plane = np.linalg.lstsq(training[:, 1:4], training[:, 4])[0]
 
@@ -97,14 +86,8 @@ def test_health_without_any_label_is_as_new(spark):
 
 
 def test_usage_figures(spark, data_dir):
-    figures = f"""
-        SELECT vin, ts::DATE AS day,
-               count(*) FILTER (speed_kmh > 0 AND speed_kmh <= 300) / count(*) AS driving_share,
-               count(*) FILTER (charging) / count(*) AS charging_share,
-               avg(soc) FILTER (soc BETWEEN 0 AND 100) / 100 AS soc_level
-        FROM {READINGS} GROUP BY ALL HAVING soc_level IS NOT NULL"""
     segmented = vehicles.usage_segments(spark, str(data_dir))
-    assert_same_rows(segmented.drop("segment"), run_sql(data_dir, figures))
+    assert_same_rows(segmented.drop("segment"), run_sql(data_dir, EXACT["usage_figures"]))
     assert set(values(segmented, "segment")) == {0, 1, 2, 3}
 
 

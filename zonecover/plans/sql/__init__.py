@@ -4,16 +4,25 @@ The statements ignore scale and share no code with the plans, so the tests compa
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_DEFINITIONS = "definitions"
+_DEFINITIONS = "definitions.sql"
 
 
 def statements() -> dict[str, str]:
     """A complete statement for every plan that SQL can describe, by the plan's name."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
+    return _statements_in(files(__name__))
+
+
+def exact_parts() -> dict[str, str]:
+    """The exact figures that the estimates and models are measured against, by what they are."""
+    return _statements_in(files(__name__) / "exact_parts")
+
+
+def _statements_in(folder: Traversable) -> dict[str, str]:
+    shared = (files(__name__) / _DEFINITIONS).read_text("utf-8")
+    return {
+        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
+        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql") and file.name != _DEFINITIONS
     }
-    definitions = texts.pop(_DEFINITIONS)
-    return {name: f"{definitions}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
