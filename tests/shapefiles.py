@@ -54,10 +54,15 @@ def _shape(rings: list[list[dict]] | None, shape_type: int) -> bytes:
     if rings is None:
         return struct.pack("<i", 0)
     points = [point for ring in rings for point in ring]
+    coordinates = b"".join(struct.pack("<dd", point["x"], point["y"]) for point in points)
+    if shape_type == 1:
+        return struct.pack("<i", shape_type) + coordinates
+    if shape_type == 8:
+        return struct.pack("<i32xi", shape_type, len(points)) + coordinates
     starts = list(accumulate(map(len, rings), initial=0))[:-1]
     heights = bytes(16 + 8 * len(points)) if shape_type == 15 else b""
     header = struct.pack(f"<i32xii{len(rings)}i", shape_type, len(rings), len(points), *starts)
-    return header + b"".join(struct.pack("<dd", p["x"], p["y"]) for p in points) + heights
+    return header + coordinates + heights
 
 
 def _with_header(body: bytes, shape_type: int) -> bytes:

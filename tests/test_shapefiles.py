@@ -73,6 +73,20 @@ def test_holes_parts_null_shapes_and_deleted_records(spark, shape_type):
     assert dict(last["attributes"]) == {"DEP": None, "ID": "1.50", "NOM": None}
 
 
+def test_points_load_and_lines_are_set_aside(spark):
+    places = [ring((1, 2)), ring((3, 4))]
+    uploads = [shapefile([(places, "", "", "")], shape_type=kind) for kind in (8, 3)]
+    uploads.append(shapefile([(None, "", "", "")], deleted=(1,)))
+    files = uploaded(spark, *(named("a", components) for components in uploads))
+    layers, features = scan_shapefile(upload_layers(files))
+    assert [row["geom"] for row in records(features)] == [{"kind": "Point", "rings": places}]
+    assert values(layers, "upload_id", "problem") == [
+        (0, None),
+        (1, "unreadable: shape type 3 is neither a polygon nor a point"),
+        (2, None),
+    ]
+
+
 def test_text_is_decoded_as_the_code_page_says(spark):
     cases = [(b"UTF-8\n", "utf-8", "Œé"), (b"1252", "cp1252", "Œé"), (b"", "latin-1", "é")]
     uploads = [

@@ -7,6 +7,9 @@ and holes the other way. A ring whose last point differs from its first is read
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The kinds of geometry. Each place of a point geometry is a ring of one point.
+POLYGON, POINT = "Polygon", "Point"
+
 RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
 GEOMETRY_TYPE = f"struct<kind:string,rings:{RINGS_TYPE}>"
 BOUNDS = ["xmin", "ymin", "xmax", "ymax"]
@@ -14,7 +17,7 @@ BOUNDS = ["xmin", "ymin", "xmax", "ymax"]
 
 def polygon(rings: Column) -> Column:
     """A geometry value made of these rings; null if they are null."""
-    return F.when(rings.isNotNull(), F.struct(F.lit("Polygon"), rings)).cast(GEOMETRY_TYPE)
+    return F.when(rings.isNotNull(), F.struct(F.lit(POLYGON), rings)).cast(GEOMETRY_TYPE)
 
 
 def ring_count(rings: Column) -> Column:

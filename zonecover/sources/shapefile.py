@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonecover.arrays import in_batches
-from zonecover.functions.geometry import RINGS_TYPE, has_rings, polygon
+from zonecover.functions.geometry import GEOMETRY_TYPE
 from zonecover.operators.joins import lookup
 from zonecover.session import spread
 from zonecover.sources.blobs import BlobOpener, stored_blob
@@ -38,7 +38,7 @@ _LAYOUT = f"struct<fields:array<{_FIELD}>,n_records:long,record_bytes:int,encodi
 _SLICE = "struct<first_record_no:long,shape_bytes:array<long>,shapes:binary,records:binary>"
 _NOTES = f"origin {_ORIGIN}, layout {_LAYOUT}, prj string, problem string"
 _CUT = f"{_NOTES}, slice {_SLICE}"
-_DECODED = f"{_NOTES}, record_no long, attributes map<string,string>, rings {RINGS_TYPE}"
+_DECODED = f"{_NOTES}, record_no long, attributes map<string,string>, geom {GEOMETRY_TYPE}"
 
 # A .prj or .cpg file is one line of text; anything beyond this size is not one.
 _MAX_TEXT_BYTES = 1 << 20
@@ -71,7 +71,7 @@ def scan_shapefile(bundles: DataFrame, keep_shapes: bool = True) -> LoadedBundle
     decoded = materialize(
         spread(slices, "origin", "slice.first_record_no")
         .mapInArrow(lambda batches: _decode_slices(batches, decoded_schema), _DECODED)
-        .withColumn("rings", F.when(has_rings(F.col("rings")) & keep_shapes, F.col("rings")))
+        .withColumn("geom", F.when(F.lit(keep_shapes), F.col("geom")))
     )
 
     is_record = F.col("record_no").isNotNull()
@@ -87,7 +87,7 @@ def scan_shapefile(bundles: DataFrame, keep_shapes: bool = True) -> LoadedBundle
         decoded.where(is_record)
         .drop("prj")
         .transform(lookup, sound, "origin")
-        .select("origin.*", "record_no", "attributes", polygon(F.col("rings")).alias("geom"), "prj")
+        .select("origin.*", "record_no", "attributes", "geom", "prj")
     )
     return LoadedBundles(layers.select("origin.*", *notes), features)
 

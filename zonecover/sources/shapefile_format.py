@@ -1,4 +1,4 @@
-"""The byte layout of polygon shapefiles, after the ESRI Shapefile Technical Description (1998).
+"""The byte layout of shapefiles, after the ESRI Shapefile Technical Description (1998).
 
 Anything that does not follow it raises ``ValueError`` or ``struct.error``.
 """
@@ -7,12 +7,14 @@ import codecs
 import struct
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 
 from zonecover.arrays import Shapes
+from zonecover.functions.geometry import POINT, POLYGON
 
 SLICE_RECORDS = 8192
 SLICE_BYTES = 4 << 20
@@ -21,8 +23,10 @@ _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _RECORD_HEADER_BYTES = 8
 _NULL_SHAPE = 0
-# Polygon, PolygonZ and PolygonM. Heights and measures follow the points and are not read.
+# Shape types: plain, with heights and with measures. Those follow the points and are not read.
+_POINT_SHAPES = (1, 11, 21)
 _POLYGON_SHAPES = (5, 15, 25)
+_MULTIPOINT_SHAPES = (8, 18, 28)
 _DELETED = ord("*")
 _DEFAULT_ENCODING = "latin-1"
 
@@ -81,7 +85,7 @@ def cut_slices(shp: Part, shx: Part, dbf: Part, layout: dict) -> Iterator[dict]:
 
 
 def decode_slice(piece: dict, layout: dict) -> dict[str, pa.Array]:
-    """The undeleted records of a slice, as ``record_no``, ``attributes`` and ``rings``."""
+    """The undeleted records of a slice, as ``record_no``, ``attributes`` and ``geom``."""
     width, ends = layout["record_bytes"], np.cumsum([0, *piece["shape_bytes"]]).tolist()
     live = [i for i, flag in enumerate(piece["records"][::width]) if flag != _DELETED]
     records = [piece["records"][i * width : (i + 1) * width] for i in live]
@@ -91,7 +95,7 @@ def decode_slice(piece: dict, layout: dict) -> dict[str, pa.Array]:
         attributes=pa.array(
             [_attributes(record, layout) for record in records], pa.map_(pa.string(), pa.string())
         ),
-        rings=_polygons(shapes).to_arrow(),
+        geom=_geometries(shapes),
     )
 
 
@@ -115,29 +119,42 @@ def _without_idle_decimals(text: str) -> str:
     return str(int(number)) if is_whole else text
 
 
-def _polygons(shapes: list[bytes]) -> Shapes:
-    coordinates, points_per_ring, rings_per_shape = [], [], []
-    for shape in shapes:
-        (kind,) = struct.unpack_from("<i", shape)
-        if kind == _NULL_SHAPE:
-            rings_per_shape.append(0)
-            continue
-        if kind not in _POLYGON_SHAPES:
-            raise ValueError(f"shape type {kind} is not a polygon")
-        n_rings, n_points = struct.unpack_from("<II", shape, 36)
-        first_point = 44 + 4 * n_rings
-        if len(shape) < first_point + 16 * n_points:
-            raise ValueError("a shape has fewer points than it declares")
-        limits = [*struct.unpack_from(f"<{n_rings}I", shape, 44), n_points]
-        if limits[0] != 0 or limits != sorted(limits):
-            raise ValueError("a shape's rings are out of order")
-        coordinates.append(shape[first_point : first_point + 16 * n_points])
-        points_per_ring += [end - start for start, end in zip(limits, limits[1:])]
-        rings_per_shape.append(n_rings)
-    points = np.frombuffer(b"".join(coordinates), "<f8").reshape(-1, 2)
+def _geometries(shapes: list[bytes]) -> pa.StructArray:
+    parts = [_shape_parts(shape) for shape in shapes]
+    points = np.frombuffer(b"".join(xy for _, _, xy in parts), "<f8").reshape(-1, 2)
     if not np.isfinite(points).all():
         raise ValueError("a shape has a coordinate that is not a number")
-    return Shapes(*points.T, np.array(points_per_ring), np.array(rings_per_shape))
+    points_per_ring = np.array([size for _, sizes, _ in parts for size in sizes])
+    rings_per_shape = np.array([len(sizes) for _, sizes, _ in parts])
+    kinds = pa.array([kind for kind, _, _ in parts], pa.string())
+    rings = Shapes(*points.T, points_per_ring, rings_per_shape).to_arrow()
+    return pa.StructArray.from_arrays([kinds, rings], ["kind", "rings"], mask=kinds.is_null())
+
+
+def _shape_parts(shape: bytes) -> tuple[str | None, list[int], bytes]:
+    """A shape's kind, the sizes of its rings and its coordinates. A lone point is a ring of one."""
+
+    def coordinates(start: int, n_points: int) -> bytes:
+        if len(shape) < start + 16 * n_points:
+            raise ValueError("a shape has fewer points than it declares")
+        return shape[start : start + 16 * n_points]
+
+    (shape_type,) = struct.unpack_from("<i", shape)
+    if shape_type == _NULL_SHAPE:
+        return None, [], b""
+    if shape_type in _POINT_SHAPES:
+        return POINT, [1], coordinates(4, 1)
+    if shape_type in _MULTIPOINT_SHAPES:
+        xy = coordinates(40, *struct.unpack_from("<I", shape, 36))
+        return POINT, [1] * (len(xy) // 16), xy
+    if shape_type not in _POLYGON_SHAPES:
+        raise ValueError(f"shape type {shape_type} is neither a polygon nor a point")
+    n_rings, n_points = struct.unpack_from("<II", shape, 36)
+    xy = coordinates(44 + 4 * n_rings, n_points)
+    limits = [*struct.unpack_from(f"<{n_rings}I", shape, 44), n_points]
+    if limits[0] != 0 or limits != sorted(limits):
+        raise ValueError("a shape's rings are out of order")
+    return POLYGON, [end - start for start, end in pairwise(limits)], xy
 
 
 def _declared_bytes(part: Part, name: str) -> int:

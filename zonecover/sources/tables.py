@@ -12,31 +12,43 @@ _SIGNAL_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in SIGNAL_TYPES.item
 
 # Timestamps are UTC and carry no zone.
 SCHEMAS = {
+    # A shapefile upload and the map wanted from it.
     "layer_uploads": "upload_id long, map_mode string, key_column string, zone_list string",
+    # An uploaded ZIP archive or loose shapefile component. A higher file_id is newer.
     "bundle_files": """
         file_id long, upload_id long, file_path string, uploaded_at timestamp_ntz,
         file_bytes binary""",
+    # An edition of a territory's boundaries.
     "zone_layers": """
         layer_id long, territory_id long, layer_name string, crs string, published_on date""",
+    # A shape of a layer, with its department code, postal code and place name.
     "zone_features": f"""
         feature_id long, layer_id long, dep string, code_post string, nom string,
         population long, geom {GEOMETRY_TYPE}""",
+    # A map to draw on a stored layer. manual_picks is null if the picker was left alone.
     "map_requests": """
         map_id long, account_id long, layer_id long, map_mode string, zone_list string,
         search_text string, manual_picks array<string>, quick_action string,
         color_active string, color_inactive string, requested_at timestamp_ntz""",
+    # A row of a map's imported CSV. cp is the requested code, and row_id gives the order.
     "request_rows": """
         row_id long, map_id long, ville string, cp string, region_name string,
         imported_at timestamp_ntz""",
+    # A map's raw CSV file.
     "request_files": "map_id long, file_name string, csv_column string, file_bytes binary",
+    # A registered vehicle. layer_id is the layer, in degrees, that its fleet maps on.
     "vehicles": """
         vin string, fleet_id long, layer_id long, make string, model_name string,
         battery_kwh double, registered_on date, home_cp string, activated_at timestamp_ntz,
         deactivated_at timestamp_ntz""",
+    # A delivery from the message broker. Rows with one event_id are identical.
     "telemetry_messages": """
         event_id long, vin string, ts timestamp_ntz, received_at timestamp_ntz, payload string""",
+    # A compacted reading. soc is the charge in percent; positive power goes into the battery.
     "telemetry_history": f"event_id long, vin string, ts timestamp_ntz, {_SIGNAL_COLUMNS}",
+    # A JSON file that a stop left in the landing area.
     "landing_files": "file_path string, written_at timestamp_ntz, file_text string",
+    # A sighting of a used-vehicle advert. soh_pct is the battery health that it states.
     "battery_listings": """
         listing_id long, site_name string, scraped_at timestamp_ntz, make string,
         model_name string, registered_on date, odometer_km double, price_eur double,

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecover.session import spread
 from zonecover.storage.folder import Folder, Location
 
+_log = logging.getLogger(__name__)
+
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
@@ -63,4 +66,7 @@ class Scratch:
 
 def output_or_scratch(spark: SparkSession, output: Location | None, purpose: str) -> str:
     """The given output folder, or else a new one under the shared folder."""
-    return str(output) if output else Scratch(spark, purpose) / "output"
+    if not output:
+        output = Scratch(spark, purpose) / "output"
+        _log.info("No output folder was given; writing to %s", output)
+    return str(output)
