@@ -15,8 +15,10 @@ from tests.support import ring, shape, square, write_tables
 
 POSTAL_CODES = ["1000", "01000", "59000", "59001", "59100", "5900", "123456", "-12", "+1", "2A", ""]
 POSTAL_CODES += [" 5900", "５９０００", "NA", "😀", "\uffff", "62000", "62100", "62200", "75001", None]
+POSTAL_CODES += ["é😀" * 16, "é😀" * 16 + "7"]
 DEPARTMENTS = ["01", "1", "2A", "2a", "59", "10", "2", "NA", "", "a_", "62", "75", None]
 SLIPS = ["59000.0", "59 000", "59000\t", " 59000", "590000", "59002", "0", "59.0", "x" * 300]
+SLIPS += ["7" + "é😀" * 16, "é😀" * 15 + "é7", "é😀" * 8 + "7" + "é😀" * 8 + "7", "😀é" * 16]
 CELLS = POSTAL_CODES + DEPARTMENTS + SLIPS + ["NULL", "nan", "-0012", "00000"]
 VINS = [f"TESTVEHICLE{number:06}" for number in range(5)]
 BAD_VINS = [None, "", "short", VINS[0].lower(), f"{VINS[0]}\n", f" {VINS[0]}"]

@@ -98,16 +98,20 @@ def test_department_rings_are_closed_and_consist_of_the_outline(spark, data_dir,
         assert edges_of(rings) == Counter(edge for edge, count in counts.items() if count % 2)
 
 
-def test_a_dissolved_hole_runs_against_its_outer_ring(spark):
-    cells = [cell for cell in product(range(3), repeat=2) if cell != (1, 1)]
+@pytest.mark.parametrize(
+    ("max_edges", "expected"), [(100, [(3, -9)]), (10, [(1, -1), (2, -8)])], ids=["whole", "parted"]
+)
+def test_a_dissolved_hole_stays_with_its_outer_ring_and_runs_against_it(spark, max_edges, expected):
+    cells = [cell for cell in product(range(3), repeat=2) if cell != (1, 1)] + [(9, 9)]
     rings = [square(*cells[0])[::-1]] + [square(*cell) for cell in cells[1:]]
     features = [
         {"feature_id": n, "layer_id": 1, "dep": "59", "geom": shape(own)}
         for n, own in enumerate(rings)
     ]
-    merged = dissolve(table(spark, "zone_features", features), "dep")
+    sizes, merged = dissolve(table(spark, "zone_features", features), "dep", max_edges)
     own = F.col("geom.rings")
-    assert tuple(merged.select(F.size(own), signed_area(own), "perimeter").first()) == (2, -8, 16)
+    assert values(merged, F.size(own), signed_area(own)) == expected
+    assert values(sizes, "area", "perimeter") == [(9, 20)]
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,9 @@ from zonecover.storage.scratch import materialize
 
 _WHITE_SPACE = " \t\N{NO-BREAK SPACE}"
 
+# Listing every slip of a code takes the square of its length, so it is done up to this one.
+_SHORT_CODE = 32
+
 
 def diagnose_unmatched(cells: DataFrame, domain: DataFrame) -> DataFrame:
     """For each unmatched row of ``distinct_cells``, the first single repair that makes it match.
@@ -53,39 +56,16 @@ def diagnose_unmatched(cells: DataFrame, domain: DataFrame) -> DataFrame:
 def suggest_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
     """For each unknown code of a layer, the most requested zone that is one typing slip away.
 
-    A slip inserts, deletes or replaces one character. Codes meet only on what is left of them
-    around the slip, so every joined pair is a true candidate.
+    A slip inserts, deletes or replaces one character.
     """
     demand = codes.groupBy(*ZONE).agg(F.sum("n_rows").alias("n_rows"))
     known = materialize(demand.join(domain, ZONE, "full").fillna(0, ["n_rows"]))
-    code, length = F.col("code"), F.length("code")
-
-    zones = known.where(F.col("n_features").isNotNull())
-    # Dropping codes of a hopeless length first keeps a pasted paragraph from being taken apart.
-    near_lengths = zones.select(
-        *LAYER, F.explode(F.sequence(length - 1, length + 1)).alias("length")
-    ).distinct()
-    unknown = (
-        known.where(F.col("n_features").isNull())
-        .withColumn("length", length)
-        .transform(lookup, near_lengths, [*LAYER, "length"])
-    )
-
-    replaced = F.transform(F.sequence(F.lit(1), length), lambda at: _slip(at, _without(code, at)))
-    left_out = F.transform(F.sequence(F.lit(1), length + 1), lambda at: _slip(at, code))
-    added = F.transform(replaced, lambda slip: _slip(F.lit(0), slip["rest"]))
-    typed = unknown.select(
-        *ZONE, "n_rows", F.inline(F.array_distinct(F.concat(replaced, left_out, added)))
-    )
-    meant = zones.select(
-        *LAYER,
-        code.alias("zone"),
-        (-F.col("n_rows")).alias("rank"),
-        F.inline(F.array_append(replaced, _slip(F.lit(0), code))),
-    )
+    is_zone = F.col("n_features").isNotNull()
+    unknown = known.where(~is_zone).select(*ZONE, "n_rows")
+    zones = known.where(is_zone).select(*ZONE, -F.col("n_rows")).toDF(*LAYER, "zone", "rank")
     return (
-        lookup(typed, meant, [*LAYER, "at", "rest"])
-        .select(*ZONE, "n_rows", "zone", "rank")
+        _short_candidates(unknown, zones)
+        .unionByName(_long_candidates(unknown, zones))
         .distinct()
         .groupBy(*ZONE, "n_rows")
         .agg(
@@ -95,10 +75,59 @@ def suggest_codes(codes: DataFrame, domain: DataFrame) -> DataFrame:
     )
 
 
+def _short_candidates(unknown: DataFrame, zones: DataFrame) -> DataFrame:
+    """Join on what is left of a code around each possible slip, so every pair is a candidate."""
+
+    def replacements(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text))
+        return F.transform(places, lambda at: _slip(at, F.overlay(text, F.lit(""), at, 1)))
+
+    code, zone = F.col("code"), F.col("zone")
+    left_out = F.transform(F.sequence(F.lit(1), F.length(code) + 1), lambda at: _slip(at, code))
+    added = F.transform(replacements(code), lambda slip: _slip(F.lit(0), slip["rest"]))
+    typed = unknown.where(F.length(code) <= _SHORT_CODE + 1).select(
+        "*", F.inline(F.array_distinct(F.concat(replacements(code), left_out, added)))
+    )
+    meant = zones.where(F.length(zone) <= _SHORT_CODE).select(
+        "*", F.inline(F.array_append(replacements(zone), _slip(F.lit(0), zone)))
+    )
+    return lookup(typed, meant, [*LAYER, "at", "rest"]).drop("at", "rest")
+
+
+def _long_candidates(unknown: DataFrame, zones: DataFrame) -> DataFrame:
+    """Join on a zone's first or last half, one of which a single slip leaves intact."""
+
+    def with_halves(rows: DataFrame, text: str) -> DataFrame:
+        size = F.floor(F.col("length") / 2).cast("int")
+        return rows.withColumn("half", F.explode(F.array(F.left(text, size), F.right(text, size))))
+
+    near_lengths = F.explode(F.sequence(F.length("code") - 1, F.length("code") + 1))
+    typed = unknown.where(F.length("code") >= _SHORT_CODE).withColumn("length", near_lengths)
+    meant = zones.withColumn("length", F.length("zone")).where(F.col("length") > _SHORT_CODE)
+    return (
+        lookup(with_halves(typed, "code"), with_halves(meant, "zone"), [*LAYER, "length", "half"])
+        .where(_one_slip_apart(F.col("code"), F.col("zone")))
+        .drop("length", "half")
+    )
+
+
+def _one_slip_apart(a: Column, b: Column) -> Column:
+    """Whether two different texts, at most one apart in length, agree after their first mismatch.
+
+    The mismatch is found by bisection, where ``levenshtein`` would take the square of the length.
+    """
+
+    def extend(agreed: Column, step: Column) -> Column:
+        longer = agreed + step
+        return F.when(F.left(a, longer) == F.left(b, longer), longer).otherwise(agreed)
+
+    def rest(text: Column, other: Column) -> Column:
+        return F.substr(text, agreed + 1 + (F.length(text) >= F.length(other)).cast("int"))
+
+    agreed = F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), extend)
+    return rest(a, b) == rest(b, a)
+
+
 def _slip(at: Column, rest: Column) -> Column:
     """Stands for the zones that read ``rest`` without their character ``at``; 0 removes none."""
     return F.struct(at.alias("at"), rest.alias("rest"))
-
-
-def _without(text: Column, position: Column) -> Column:
-    return F.overlay(text, F.lit(""), position, 1)

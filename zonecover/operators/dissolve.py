@@ -2,25 +2,41 @@
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.geometry import RINGS_TYPE, polygon, signed_area
+from zonecover.operators.graphs import connected_components
+from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.shapes import EDGE, drawable, edge_length, ring_edges
 from zonecover.storage.scratch import materialize
 
+# A region with a longer outline becomes one feature per connected polygon.
+MAX_FEATURE_EDGES = 100_000
+
 _Point = tuple[float, float]
 
 
-def dissolve(features: DataFrame, region: str) -> DataFrame:
-    """One row per layer and non-null value of the column ``region``, with its outline as ``geom``.
+class Dissolved(NamedTuple):
+    """The merged regions.
+
+    ``sizes`` has one row for each, with ``n_shapes``, ``area``, ``n_edges`` and ``perimeter``.
+    ``features`` is a layer to draw them from.
+    """
+
+    sizes: DataFrame
+    features: DataFrame
+
+
+def dissolve(features: DataFrame, region: str, max_edges: int = MAX_FEATURE_EDGES) -> Dissolved:
+    """Merge each layer's features by the non-null values of the column ``region``.
 
     An edge inside a region is stored by the shapes on both sides of it, so the outline is made of
-    the edges that occur an odd number of times. Counting them is a plain aggregation; only the
-    edges that survive, which are the result's own points, come together in one row. Repeated
-    shapes count once. Also gives ``n_shapes``, ``area``, ``n_edges`` and ``perimeter``.
+    the edges that occur an odd number of times. Counting them is a plain aggregation, and only
+    those that survive are chained into rings. Repeated shapes count once.
     """
     key = ["layer_id", region]
     shapes = materialize(
@@ -29,30 +45,48 @@ def dissolve(features: DataFrame, region: str) -> DataFrame:
         .agg(F.min("feature_id").alias("feature_id"))
         .withColumn("signed_area", signed_area(F.col("rings")))
     )
-    totals = shapes.groupBy(*key).agg(
-        F.min("feature_id").alias("feature_id"),
-        F.count("*").alias("n_shapes"),
-        F.sum(F.abs("signed_area")).alias("area"),
-    )
-
+    edges = ring_edges(shapes, [*key, "feature_id", "signed_area"])
     # A shape that was stored in reverse has its edges turned back.
     heading = F.when(F.col("forward") == (F.col("signed_area") <= 0), 1).otherwise(-1)
-    directed = F.when(F.col("heading") > 0, F.array(*EDGE)).otherwise(F.array(*EDGE[2:], *EDGE[:2]))
-    outlines = (
-        ring_edges(shapes, [*key, "signed_area"])
-        .groupBy(*key, *EDGE)
-        .agg(F.sum(heading).alias("heading"))
+    outline = materialize(
+        edges.groupBy(*key, *EDGE)
+        .agg(F.sum(heading).alias("heading"), F.min("feature_id").alias("feature_id"))
         .where(F.col("heading").bitwiseAND(1) == 1)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_edges"),
-            F.sum(edge_length()).alias("perimeter"),
-            F.collect_list(directed).alias("edges"),
-        )
+    )
+
+    lengths = outline.groupBy(*key).agg(
+        F.count("*").alias("n_edges"), F.sum(edge_length()).alias("perimeter")
+    )
+    sizes = (
+        shapes.groupBy(*key)
+        .agg(F.count("*").alias("n_shapes"), F.sum(F.abs("signed_area")).alias("area"))
+        .join(lengths, key, "left")
+        .fillna(0, ["n_edges", "perimeter"])
+    )
+    oversized = lengths.where(F.col("n_edges") > max_edges)
+    if oversized.isEmpty():
+        return Dissolved(sizes, _as_features(outline, key))
+    polygons = _connected_shapes(restrict(edges, oversized, key, bulky=True), key)
+    parted = lookup(outline, polygons, "feature_id", "left")
+    return Dissolved(sizes, _as_features(parted, [*key, "component"]).drop("component"))
+
+
+def _connected_shapes(edges: DataFrame, key: list[str]) -> DataFrame:
+    """Each ``feature_id`` with its ``component`` among the shapes of a region that share edges."""
+    owners = edges.groupBy(*key, *EDGE).agg(F.min("feature_id").alias("b"))
+    links = lookup(edges, owners, [*key, *EDGE]).select("layer_id", "feature_id", "b").distinct()
+    components = connected_components(links.toDF("graph", "a", "b"))
+    return components.select(F.col("node").alias("feature_id"), "component")
+
+
+def _as_features(outline: DataFrame, by: list[str]) -> DataFrame:
+    directed = F.when(F.col("heading") > 0, F.array(*EDGE)).otherwise(F.array(*EDGE[2:], *EDGE[:2]))
+    return (
+        outline.groupBy(*by)
+        .agg(F.min("feature_id").alias("feature_id"), F.collect_list(directed).alias("edges"))
         .withColumn("geom", polygon(F.arrow_udf(_trace_rings, RINGS_TYPE)("edges")))
         .drop("edges")
     )
-    return totals.join(outlines, key, "left").fillna(0, ["n_edges", "perimeter"])
 
 
 def _trace_rings(outlines: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ QUICK_ACTIONS = (SELECT_ALL, SELECT_NONE, INVERT)
 
 SELECTION = [*MAP, "code", "n_features"]
 _SEARCH = [*LAYER, "needle"]
+_SHORT_CODE = 32
 
 
 def search_zones(maps: DataFrame, domain: DataFrame) -> DataFrame:
@@ -115,17 +116,21 @@ def _search_hits(searches: DataFrame, domain: DataFrame) -> DataFrame:
     """The zones found by each distinct search.
 
     Rather than try every text on every zone, it cuts each code into its pieces of the lengths
-    searched for on that layer and joins on equality.
+    searched for on that layer and joins on equality. The odd very long code is tried directly.
     """
     needles = searches.select(*_SEARCH).distinct()
-    lengths = needles.select(*LAYER, F.length("needle").alias("length")).distinct()
     text, length = F.col("text"), F.col("length")
+    zones = domain.withColumn("text", F.lower("code"))
+    is_short = F.length("code") <= _SHORT_CODE
+
+    lengths = needles.select(*LAYER, F.length("needle").alias("length")).distinct()
     starts = F.sequence(F.lit(1), F.length(text) - length + 1)
     pieces = F.array_distinct(F.transform(starts, lambda start: text.substr(start, length)))
-    return (
-        domain.withColumn("text", F.lower("code"))
-        .transform(lookup, lengths, LAYER)
+    short_hits = (
+        lookup(zones.where(is_short), lengths, LAYER)
         .where(length <= F.length(text))
-        .select(*domain.columns, F.explode(pieces).alias("needle"))
+        .select(*zones.columns, F.explode(pieces).alias("needle"))
         .transform(lookup, needles, _SEARCH)
     )
+    long_hits = lookup(needles, zones.where(~is_short), LAYER).where(text.contains(F.col("needle")))
+    return short_hits.unionByName(long_hits).drop("text")

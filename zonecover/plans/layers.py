@@ -41,9 +41,9 @@ def dissolve_departments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a layer with one outline per department, and give each one's size."""
-    departments = dissolve(Tables(spark, data_dir)["zone_features"], "dep")
-    stored = Output(spark, output_or_scratch(spark, output, "departments"))
-    return stored.replace("departments", departments).drop("feature_id", "geom")
+    sizes, features = dissolve(Tables(spark, data_dir)["zone_features"], "dep")
+    Output(spark, output_or_scratch(spark, output, "departments")).replace("departments", features)
+    return sizes
 
 
 def simplify_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
