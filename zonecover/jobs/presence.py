@@ -153,7 +153,7 @@ def draw_from_sessions(
     maps = settings.applied_to(maps)
     keyed = select_zone_key(boundaries.features, settings.key_columns)
     domain = materialize(zone_domain(keyed))
-    imported = materialize(matched_codes(distinct_codes(maps, request_cells(rows)), domain))
+    imported = matched_codes(distinct_codes(maps, request_cells(rows)), domain)
     chosen = materialize(resolve_selection(maps, imported, domain))
     selection = materialize(apply_quick_action(maps, chosen, domain))
 

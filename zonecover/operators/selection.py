@@ -10,6 +10,7 @@ from zonecover.operators.joins import fan_out, lookup
 from zonecover.operators.matching import matched_codes, unmatched_codes
 from zonecover.operators.ordering import first_rows, number_rows
 from zonecover.operators.zones import LAYER, MAP
+from zonecover.storage.scratch import materialize
 
 DEFAULT_SELECTION_SIZE = 5
 SELECT_ALL, SELECT_NONE, INVERT = "all", "none", "invert"
@@ -66,10 +67,13 @@ def resolve_selection(maps: DataFrame, imported: DataFrame, domain: DataFrame) -
     A pick list wins even when it is empty. Next comes the ``imported`` selection, if it has any
     zone, and last the default. The search then narrows the winner, possibly to nothing.
     """
-    untouched = maps.where(F.col("manual_picks").isNull())
+    untouched = maps.where(F.col("manual_picks").isNull()).select(*MAP, "search_text")
     manual = lookup(picked_zones(maps, domain), maps.select("map_id", _needle()), "map_id")
-    adopted = lookup(imported, untouched.select("map_id", _needle()), "map_id")
-    undecided = untouched.join(imported.select("map_id").distinct(), "map_id", "left_anti")
+    adopted = materialize(
+        lookup(imported.select(*SELECTION), untouched.select("map_id", _needle()), "map_id")
+    )
+    decided = adopted.select("map_id").distinct()
+    undecided = materialize(untouched.join(decided, "map_id", "left_anti"))
     is_hit = F.lower("code").contains(F.col("needle"))
 
     def tagged(selection: DataFrame, origin: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 _RUNTIME_DEFAULTS = {
     # Split an oversized join partition even when the step after the join then needs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM's own case mapping will do, and ICU's stalls every new executor for many seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Streams keep state for rows of any age, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
