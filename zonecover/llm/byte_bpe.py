@@ -74,7 +74,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts that are not null. A word that was seen lately is not merged again."""
-        words, first_words = _cut_before_words(texts)
+        words, first_words = _cut_into_words(texts)
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
         n_known = len(self._words)
@@ -166,17 +166,20 @@ def _convert(
     return rows.select(value.alias(name), *quoted).mapInArrow(run, schema)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts in pieces, and the index of each text's first piece followed by their number.
 
-    A cut lies before every space that is followed by something other than white space. The split
-    pattern always starts a match there, so the pieces can be encoded independently.
+    Cuts lie before a space that is followed by something other than white space, and between an
+    ASCII letter and any other ASCII character. The split pattern always starts a match at such a
+    place, so the pieces can be encoded independently.
     """
     _, offsets, data = texts.cast(pa.large_string()).take(np.arange(len(texts))).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
     content = np.frombuffer(data, np.uint8, bounds[-1])
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[:-2] = (content[:-1] == 0x20) & ~_MAY_START_SPACE[content[1:]]
+    is_letter = (content | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)

@@ -11,7 +11,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecover.llm import byte_bpe, language, mixing, sharding, url_filter
+from zonecover.llm import byte_bpe, language, mixing, secrets, sharding, url_filter
+from zonecover.llm.html_text import extract_text
+from zonecover.llm.near_duplicates import duplicate_groups
+from zonecover.llm.nearest_neighbours import build_index, nearest_neighbours
+from zonecover.llm.starter_findings import starter_findings
 from zonecover.llm.url_filter import ALLOW, BLOCK, UrlRule
 from zonecover.operators.ordering import number_rows
 from zonecover.storage.scratch import output_or_scratch
@@ -36,11 +40,16 @@ UNWANTED_URLS = (
     UrlRule("programs", ("*/**.exe", "*/**.apk", "*/**.dmg"), BLOCK),
 )
 
+GROUP_SHINGLE_WORDS = 4
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
+QUERY_STRIDE = 50
+N_NEIGHBOURS = 5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -78,6 +87,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: 4-word shingles that are at least 80% alike."""
+    return duplicate_groups(read_table(spark, data_dir, "documents"), GROUP_SHINGLE_WORDS)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
@@ -116,6 +130,31 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other vectors, for each vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(build_index(vectors, queries, N_NEIGHBOURS), queries)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold secrets. A document's source stands for its path."""
+    documents = read_table(spark, data_dir, "documents")
+    return secrets.find_secrets(documents, secret_model(documents))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's title and visible text."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "title", "text")
+
+
+def secret_model(documents: DataFrame) -> secrets.SecretModel:
+    """A forest from the starter findings, whose dictionary has the commonest words of the corpus."""
+    dictionary = [*secrets.CODE_WORDS, *secrets.frequent_words(documents)]
+    findings = starter_findings(documents.sparkSession, dictionary)
+    return secrets.train_secret_model(findings, dictionary)
+
+
 def standard_mix(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
     """The mixing plan in which the sources, by name and with null last, take weights in turn."""
     sources = sizes.select("source", F.col("source").isNull().alias("unnamed")).distinct()
