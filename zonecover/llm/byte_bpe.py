@@ -162,8 +162,9 @@ def _convert(
             for columns in convert(batch):
                 yield pa.record_batch(columns, names=schema.names)
 
-    quoted = ("`" + other.replace("`", "``") + "`" for other in others.names)
-    return rows.select(value.alias(name), *quoted).mapInArrow(run, schema)
+    # mapInArrow cannot take a column with a dot in its name, so they go in by number.
+    ordered = rows.select(value, *("`" + other.replace("`", "``") + "`" for other in others.names))
+    return ordered.toDF(*map(str, range(len(others) + 1))).mapInArrow(run, schema)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -43,7 +43,8 @@ class CrossPolytopeHash:
             rotated = units.T
             for signs in flips:
                 rotated = hadamard(rotated * signs)
-            vertices, closeness = _largest(np.vstack([rotated[:n_axes], -rotated[:n_axes]]).T, n_probes)
+            along_axes = rotated[:n_axes].T
+            vertices, closeness = _largest(np.hstack([along_axes, -along_axes]), n_probes)
             combined = buckets[:, :, None] * 2 * n_axes + vertices[:, None, :]
             summed = nearness[:, :, None] + closeness[:, None, :]
             best, nearness = _largest(summed.reshape(len(units), -1), n_probes)
@@ -52,7 +53,7 @@ class CrossPolytopeHash:
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal fast Walsh-Hadamard transform of each column, whose length is a power of 2."""
+    """The orthonormal fast Walsh-Hadamard transform of columns whose length is a power of 2."""
     length, n_columns = columns.shape
     for level in range(length.bit_length() - 1):
         pairs = columns.reshape(1 << level, 2, -1)
@@ -62,5 +63,5 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 def _largest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and values of each row's ``n`` largest entries, in descending order."""
-    places = np.argsort(-values, axis=1, kind="stable")[:, :n] if n > 1 else values.argmax(1)[:, None]
+    places = np.argsort(-values, kind="stable")[:, :n] if n > 1 else values.argmax(1)[:, None]
     return places, np.take_along_axis(values, places, axis=1)

@@ -214,7 +214,7 @@ class _Page:
         """Write one element, yielding the same kind of generator for each element in it."""
         tag, style = element.tag, _inline_style(element)
         if tag == "title" and self.title is None:
-            self.title = " ".join("".join(c for c in element.children if isinstance(c, str)).split())
+            self.title = " ".join("".join(element.children).split())
         if _is_hidden(element, style):
             return
         gap = _gap_around(element, style, outer)
@@ -226,13 +226,13 @@ class _Page:
             outer.table.add_row()
 
         inner = _context_within(element, style, outer)
-        for child in element.children:
+        for number, child in enumerate(element.children):
             if isinstance(child, Element):
                 yield self.lay_out(child, inner)
             elif not inner.visible:
                 inner.box.write(" ")
             elif inner.white_space.startswith("pre"):
-                text = child.removeprefix("\n") if tag == "pre" and child is element.children[0] else child
+                text = child.removeprefix("\n") if (tag, number) == ("pre", 0) else child
                 inner.box.write_lines(text.split("\n"), collapse=inner.white_space == "pre-line")
             else:
                 inner.box.write(child)
@@ -278,7 +278,7 @@ def _context_within(element: Element, style: dict[str, str], context: _Context)
         return context._replace(items=_List(level, first))
     if tag == "table":
         return context._replace(table=_Table() if has_room else None)
-    indented = tag in ("blockquote", "dd", "li") and not style.get("display", "").startswith("inline")
+    indented = tag in ("blockquote", "dd", "li") and "inline" not in style.get("display", "")
     if (indented and has_room) or (tag in CELLS and context.table):
         return context._replace(box=_Box(), depth=context.depth + 1, table=None)
     return context

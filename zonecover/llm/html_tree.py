@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -39,6 +39,25 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, _TABLE_SCOPES)),
 }
 
+# Elements whose content is text up to their end tag, without and with character references.
+_RAW = frozenset("iframe noembed noframes noscript plaintext script style xmp".split())
+_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE)
+    for tag in _RAW | {"textarea", "title"}
+}
+
+# A tag, a comment or a declaration. One that is cut off takes the rest of the page.
+_MARKUP = re.compile(
+    r"""
+    < (?P<closing> /? ) (?P<tag> [A-Za-z][^\s/>]*+ )
+      (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+ ) >?
+    | <!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < [!?/] [^>]*+ >?
+    """,
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_SELF_CLOSING = re.compile(r"""(\A|[\s"'])/\Z""")
 # A decimal character reference with too many digits for Python to convert.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -51,23 +70,44 @@ class Element(NamedTuple):
 
 def build_tree(html: str) -> Element:
     """The tree of any text. Whatever is still open at its end is closed there."""
-    builder = _TreeBuilder()
-    text = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder.feed(_LONG_REFERENCE.sub(r"&#\1", text))
-    builder.close()
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(_unescaped(html[position : markup.start()]))
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if markup["closing"]:
+            builder.end_element(tag)
+        elif tag:
+            builder.start_element(tag, _attributes(markup["attributes"]))
+            if tag not in _VOID and _SELF_CLOSING.search(markup["attributes"][-2:]):
+                builder.end_element(tag)
+            elif tag in _TEXT_ENDS:
+                text = html[position : _TEXT_ENDS[tag].search(html, position).start()]
+                builder.add_text(text if tag in _RAW else _unescaped(text))
+                position += len(text)
+    builder.add_text(_unescaped(html[position:]))
     return builder.root
 
 
-class _TreeBuilder(HTMLParser):
+def _attributes(text: str) -> dict[str, str]:
+    """Of a repeated attribute the first counts."""
+    found = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower(): _unescaped("".join(value)) for name, *value in found}
+
+
+def _unescaped(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.root = Element("", {}, [])
         self._open = [self.root]
         # Where the open elements are in that list, so that deep nesting does not slow a lookup.
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
 
-    def handle_starttag(self, tag, attrs):
+    def start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("colgroup", "head") or (tag in _TABLE_PARTS and not self._depths["table"]):
             return
         if tag in _IMPLIED_ENDS:
@@ -81,14 +121,9 @@ class _TreeBuilder(HTMLParser):
             self._close_from(self._innermost(ROW_GROUPS | _TABLE_SCOPES | {"tr"}) + 1)
             if tag in CELLS and self._open[-1].tag != "tr":
                 self._add("tr", {})
-        self._add(tag, {name: value or "" for name, value in reversed(attrs)})
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
+        self._add(tag, attributes)
 
-    def handle_endtag(self, tag):
+    def end_element(self, tag: str) -> None:
         if tag == "br":
             self._add(tag, {})
         elif tag == "p":
@@ -102,8 +137,9 @@ class _TreeBuilder(HTMLParser):
         elif tag not in ("body", "html") and self._innermost({tag}) > self._block_depths[-1]:
             self._close({tag}, ())
 
-    def handle_data(self, data):
-        self._open[-1].children.append(data)
+    def add_text(self, text: str) -> None:
+        if text:
+            self._open[-1].children.append(text)
 
     def _add(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes, [])

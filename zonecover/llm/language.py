@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonecover.arrays import in_batches
 from zonecover.llm.columns import pack, unpack, whole_text
@@ -64,7 +65,6 @@ _EXAMPLES = pa.schema(
         "value": pa.list_(pa.float32()),
     }
 )
-_EXAMPLES_DDL = "contests array<int>, lang string, serial long, index array<int>, value array<float>"
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,7 @@ def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> l
 def _fit_contests(
     sample: DataFrame, contests: list[tuple[Sequence[str], Sequence[str]]]
 ) -> np.ndarray:
-    """A column of weights for each contest, given as its positive languages and all its entrants."""
+    """A column of weights for each contest: its positive languages, and all that take part."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -191,10 +191,10 @@ def _fit_contests(
         order = np.lexsort([langs, rows["serial"].to_numpy()])
         vectors = [(rows["index"][n].values, rows["value"][n].values) for n in order]
         signs = [1 if langs[n] in contests[contest][0] else -1 for n in order]
-        weights = _fit_svm([(index.to_numpy(), value.to_numpy()) for index, value in vectors], signs)
+        weights = _fit_svm([tuple(map(np.asarray, vector)) for vector in vectors], signs)
         return pa.table({"contest": [contest], "weights": [weights.tobytes()]})
 
-    entries = sample.mapInArrow(featurize, _EXAMPLES_DDL).select(
+    entries = sample.mapInArrow(featurize, from_arrow_schema(_EXAMPLES)).select(
         F.explode("contests").alias("contest"), "lang", "serial", "index", "value"
     )
     by_contest = spread(entries, "contest").groupBy("contest")

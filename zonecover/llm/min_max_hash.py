@@ -58,7 +58,7 @@ class MinMaxHash:
         # No band holds both ends of one permutation, so the values within it are independent.
         self.band_rows = max(selective_enough)
         random = np.random.default_rng(seed)
-        self._factors, self._shifts = random.integers(1 << 32, size=(2, permutations, 1), dtype="u4")
+        self._factors, self._shifts = random.integers(0, 1 << 32, (2, permutations, 1), "u4")
         self._factors |= 1
         self._place_values = random.integers(1 << 64, size=2 * permutations, dtype="u8") | 1
 

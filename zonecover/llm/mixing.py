@@ -94,7 +94,8 @@ def _water_fill(sources: DataFrame, volume: float, max_epochs: float) -> DataFra
     while True:
         clamped = F.col("weight") * level >= cap
         left = F.sum("source_size") * float(volume) - F.sum(F.when(clamped, cap).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~clamped, F.col("weight"))))).first()[0]
+        free_weight = F.sum(F.when(~clamped, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, free_weight)).first()[0]
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(F.col("weight") * level, cap))
         level = raised

@@ -90,7 +90,8 @@ def nearest_neighbours(
 
     def search(probing: DataFrame, bucket: Column) -> DataFrame:
         found = _search(placed(probing, bucket), placed(index.entries, bucket), index.k, block_rows)
-        return _ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), index.k)
+        pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return _ranked(pairs, index.k)
 
     probing = _with_buckets(_usable(queries), index.hasher, index.n_probes)
     answers = materialize(search(probing, F.explode("buckets")))

@@ -92,7 +92,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(read_table(spark, data_dir, "documents"), GROUP_SHINGLE_WORDS)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -149,7 +151,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_model(documents: DataFrame) -> secrets.SecretModel:
-    """A forest from the starter findings, whose dictionary has the commonest words of the corpus."""
+    """A forest from the starter findings, with the corpus's commonest words as dictionary."""
     dictionary = [*secrets.CODE_WORDS, *secrets.frequent_words(documents)]
     findings = starter_findings(documents.sparkSession, dictionary)
     return secrets.train_secret_model(findings, dictionary)

@@ -57,9 +57,13 @@ _CONTEXT_CHARACTERS = 48
 _FRAGMENT_LETTERS = 4
 
 # How the credentials of well-known issuers begin.
-_ISSUER_PREFIX = r"^(A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abpr]-|-----BEGIN)"
+_ISSUER_PREFIX = (
+    r"^(A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abpr]-|-----BEGIN)"
+)
 # Names that introduce a credential, and names that introduce other random-looking values.
-_SECRET_NAME = r"auth|authorization|basic|bearer|credentials?|key|pass|passphrase|passwd|password|pwd|secret|token"
+_SECRET_NAME = (
+    r"auth|authorization|basic|bearer|credentials?|key|pass(?:phrase|wd|word)?|pwd|secret|token"
+)
 _PLAIN_NAME = r"checksum|commit|digest|etag|hash|id|integrity|md5|revision|sha-?\d*|version"
 _SAMPLE_WORD = r"(?i)demo|dummy|example|fake|fixture|mock|placeholder|sample|test"
 _CONFIG_PATH = r"(?i)\.env|\.ini$|\.key$|\.pem$|\.properties$|config|credential|secret|settings"
@@ -69,7 +73,7 @@ _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The letter groups that count as dictionary, and the forest as SQL over a feature array ``f``."""
+    """The letter groups of the dictionary, and the forest as SQL over a feature array ``f``."""
 
     fragments: tuple[str, ...]
     forest_sql: str
@@ -93,7 +97,8 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         text.alias("text"),
     ).select("*", F.posexplode(_candidates_in(F.col("text"))).alias("number", "found"))
     row = ["doc_id", "path", "text_hash"]
-    end = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy(*row).orderBy("number"))
+    in_order = Window.partitionBy(*row).orderBy("number")
+    end = F.sum(F.col("gap") + F.length("candidate")).over(in_order)
     return (
         found.select(*row, "number", "found.*")
         .distinct()
@@ -189,7 +194,7 @@ def redact_secrets(
     text = whole_text("row.text")
     features = F.transform("found", lambda found: _features(found, F.col("path"), model.fragments))
     replacements = F.zip_with(
-        "found", "verdicts", lambda found, secret: F.when(secret, REDACTED).otherwise(found.candidate)
+        "found.candidate", "verdicts", lambda value, hit: F.when(hit, REDACTED).otherwise(value)
     )
     pieces = F.zip_with(
         F.split(text, _CANDIDATE), replacements, lambda gap, value: F.concat_ws("", gap, value)
