@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.llm import byte_bpe, language, mixing, near_duplicates, plans, secrets
-from zonecover.llm.columns import pack, unpack
+from zonecover.llm.columns import pack, unpack, whole_text
 from zonecover.session import build_session
 from zonecover.storage.scratch import output_or_scratch
 
@@ -23,9 +23,11 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, and those that resemble no language labelled in ``lang``.
 
-    If no document is labelled, no language is known and none stays.
+    If no document is labelled, only those without a letter go.
     """
     model = language.train_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_language(_packed(docs, "text"), model)
     return unpack(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
@@ -40,7 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     scanned = secrets.redact_secrets(_packed(docs, "text", "source"), plans.secret_model(docs))
     redacted = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        redacted = redacted.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        redacted = redacted.withField("n_chars", n_chars)
     row = F.when(F.col("n_secrets") > 0, redacted).otherwise(F.col("row"))
     return unpack(scanned.withColumn("row", row))
 
@@ -52,9 +55,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its token ``ids`` and their number."""
-    encoded = byte_bpe.encode_texts(docs, plans.standard_vocabulary(), offsets=False)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each row's text with its ``token_ids``, and tell if they decode to it again."""
+    vocabulary, text = plans.standard_vocabulary(), whole_text("text")
+    rows = pack(docs, text=text, digest=F.sha2(text, 256))
+    rows = rows.withColumn("row", F.col("row").dropFields("text"))
+    encoded = byte_bpe.encode_texts(rows, vocabulary, offsets=False)
+    decoded = byte_bpe.decode_ids(encoded.withColumn("token_ids", F.col("ids")), vocabulary)
+    figures = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.sha2("bytes", 256) == F.col("digest"),
+    }
+    return unpack(decoded.withColumns(figures), "token_ids", *figures)
 
 
 STAGES = [
