@@ -77,6 +77,13 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     assert len(actual) == len(expected)
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """All that the tasks of this local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def ring(*points: tuple[float, float]) -> list[dict]:
     return [{"x": float(x), "y": float(y)} for x, y in points]
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messages import A, B, message
-from tests.support import file_stamps, files_below, local, put_files, table, values
+from tests.support import bytes_shuffled, file_stamps, files_below, local, put_files, table, values
 from zonecover.jobs import compaction
 from zonecover.plans.vehicles import clean_vehicle_series
+from zonecover.sources import listing
 from zonecover.storage import history as history_module
 from zonecover.storage import landing as landing_module
 from zonecover.storage.history import History
@@ -62,7 +63,7 @@ def test_a_full_buffer_starts_a_new_file_and_a_replay_adds_none(archive):
     messages = [message(number, A, "15 12:00") for number in range(2001)]
     archive.land("one", *messages)
     archive.land("one", *reversed(messages))
-    files = local(archive.landing).glob(f"temp/{A}/*.json")
+    files = local(archive.landing).glob(f"temp/{A}/day=2025-03-15/*.json")
     assert sorted(len(file.read_text().splitlines()) for file in files) == [1, 1000, 1000]
 
 
@@ -102,6 +103,46 @@ def test_only_the_previous_day_is_compacted_and_released(archive):
     assert files_below(archive.history, "*.parquet") == [f"{day}/{A}.parquet", f"{day}/{B}.parquet"]
 
 
+def test_the_time_decides_what_is_compacted_whatever_the_file_is_called(archive):
+    other_day = line(3, ts="2025-03-14T06:00:00.000000Z")
+    files = {"data.json": line(1), "2025-03-14_x.json": line(2) + other_day, "x/a.json": line(4)}
+    put_files(local(archive.landing) / "temp" / A, files)
+    archive.compact(16)
+    assert (archive.stored(), archive.landed()) == ([1, 2, 4], [2, 3])
+
+
+def test_the_folders_of_other_days_are_not_listed(archive):
+    archive.land("one", message(1, A, "14 12:00"), message(2, A, "15 12:00"))
+    # A link to an impossible name makes the listing of its folder fail.
+    (local(archive.landing) / f"temp/{A}/day=2025-03-14/trap").symlink_to("x" * 300)
+    archive.compact(16)
+    assert archive.stored() == [2]
+    with pytest.raises(Exception, match="trap"):
+        archive.compact(15)
+
+
+def test_a_batch_is_read_once(spark, archive):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    log = archive.log(*(message(number, A, "15 12:00") for number in range(10)))
+    Landing(spark, archive.landing).land_by_vehicle(log.mapInArrow(counted, log.schema), "one")
+    assert n_read.value == len(archive.landed()) == 10
+
+
+@pytest.mark.parametrize("split_bytes", [7, len(line(1))])
+def test_a_long_file_is_split_without_losing_a_line(spark, archive, monkeypatch, split_bytes):
+    monkeypatch.setattr(listing, "SPLIT_BYTES", split_bytes)
+    text = line(1) + line(2) + b"\n\n" + line(3, payload="x" * 300) + line(4).rstrip()
+    put_files(local(archive.landing), {f"temp/{A}/data.json": text})
+    lines = values(Landing(spark, archive.landing).lines(), "place", "event_id")
+    assert [event_id for _, event_id in lines] == [1, 2, 3, 4]
+
+
 def test_a_rerun_changes_nothing_and_a_late_row_erases_nothing(archive):
     archive.land("one", message(1, A, "15 12:00"), message(2, B, "15 12:00"))
     assert archive.compact(16, delete=False).count() == 2
@@ -180,6 +221,31 @@ def test_nights_go_on_with_the_first_unfinished_one(archive):
     assert (archive.stored(), archive.landed()) == ([14, 15, 16], [1, 17])
 
 
+@pytest.mark.parametrize("calls", [[(2, 3)], [(2, 2), (3, 3)], [(2, 2), (2, 3), (3, 3)]])
+def test_any_split_of_the_nights_gives_the_same_archive(archive, calls):
+    log = archive.log(
+        message(1, A, "01 10:00"),
+        message(2, A, "02 10:00"),
+        message(3, A, "02 11:00", received="03 00:00"),
+        message(4, A, "01 11:00", received="02 09:00"),
+        message(5, A, "03 10:00"),
+    )
+    for first, last in calls:
+        nights = date(2025, 3, first), date(2025, 3, last)
+        folders = archive.landing, archive.history
+        compaction.run_nights(log, *folders, *nights, archive.scratch.delete)
+    assert (archive.stored(), archive.landed()) == ([1, 2], [3, 4, 5])
+
+
+def test_only_nights_with_landed_messages_are_run(archive, monkeypatch):
+    nights = []
+    monkeypatch.setattr(compaction, "compact_daily", lambda *given, **_: nights.append(given[3]))
+    put_files(local(archive.landing), {f"temp/{B}/data.json": line(2, B)})
+    log, years = archive.log(message(1, A, "01 10:00")), (date(1970, 1, 1), date(2030, 1, 1))
+    compaction.run_nights(log, archive.landing, archive.history, *years)
+    assert nights == [date(2025, 3, 2), date(2025, 3, 16)]
+
+
 @pytest.fixture
 def leftovers(archive):
     """Files left by a stop. Their broken lines are made up for the tests."""
@@ -208,7 +274,7 @@ def test_exactly_the_compacted_files_are_deleted_and_only_on_request(spark, left
         "new 1+%.json": (3, 0, 2, False),
         "other.json": (2, 0, 2, False),
         "torn.json": (7, 6, 6, False),
-        "_hidden.json": (0, 0, 0, False),
+        "_hidden.json": (1, 0, 1, False),
     }
     going = {"done.json": (2, 0, 0, True), "empty.json": (0, 0, 0, True)}
     going["blank.json"] = going["empty.json"]
@@ -217,12 +283,21 @@ def test_exactly_the_compacted_files_are_deleted_and_only_on_request(spark, left
     assert files_below(f"{leftovers.landing}/temp/{A}") == sorted(staying)
 
 
+def test_the_cleanup_shuffles_only_the_readings_that_are_landed(spark, leftovers):
+    readings = spark.range(300_000).selectExpr("'V' || id % 1000 vin", "id DIV 1000 event_id")
+    put_files(local(leftovers.landing), {f"temp/{A}/new.json": line(299)})
+    before = bytes_shuffled(spark)
+    compaction.compacted_landing_files(leftovers.landing, readings)
+    assert 0 < bytes_shuffled(spark) - before < 100_000
+
+
 def test_leftovers_are_merged_once_and_unsound_lines_set_aside(spark, leftovers, tmp_path):
     folders = leftovers.landing, leftovers.history, tmp_path
     added = compaction.resume_compaction(spark, *folders)
-    assert values(added, "vin", "event_id", "soc") == [("../odd", 1, None), (A, 2, 20)]
+    expected = [("../odd", 1, None), (A, 2, 20), (A, 4, None)]
+    assert values(added, "vin", "event_id", "soc") == expected
     assert compaction.resume_compaction(spark, *folders).isEmpty()
-    assert leftovers.stored() == [1, 1, 2]
+    assert leftovers.stored() == [1, 1, 2, 4]
     assert len(files_below(leftovers.history, "*.parquet")) == 2
     quarantined = Output(spark, tmp_path).read("unsound_lines")
     assert values(quarantined, "file_path") == [f"temp/{A}/torn.json"] * 6

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import files_below, local, put_files, values
 from zonecover.sources.listing import list_files, with_content
+from zonecover.sources.tables import Tables
 from zonecover.storage.folder import Folder
 from zonecover.storage.named_files import write_files
 from zonecover.storage.output import Output
@@ -65,3 +66,23 @@ def test_a_load_counts_only_once_it_is_committed(spark, tmp_path):
     assert values(output.read("numbers"), "id") == [0, 1, 2]
     output.replace("numbers", spark.range(7, 8))
     assert values(output.read("numbers"), "id") == [7]
+
+
+def test_with_a_delete_function_a_plain_reader_finds_one_copy(spark):
+    scratch = Scratch(spark, "test")
+    output = Output(spark, scratch / "out", scratch.delete)
+    put_files(local(scratch / "out"), {"notes.txt": b""})
+    output.replace("numbers", spark.range(2))
+    output.begin().write("numbers", spark.range(10, 12))
+    output.replace("numbers", spark.range(7, 9))
+    for path in (scratch / "out/numbers", *output.locations("numbers")):
+        assert values(spark.read.parquet(path), "id") == [7, 8]
+    assert files_below(scratch / "out/_loads") == ["3.full", "3.started"]
+    assert local(scratch / "out/notes.txt").exists()
+
+
+def test_opening_tables_leaves_the_session_as_it_is(spark, empty_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Tables(session, empty_tables)["vehicles"].count()
+    assert session.conf.getAll == before

@@ -5,24 +5,21 @@ files by itself. Each returns the released files and, if given a ``delete`` func
 to it as a DataFrame with a column ``uri``, always after the history has been written.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.functions.times import midnight
-from zonecover.operators.joins import lookup
+from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.ordering import first_rows
-from zonecover.storage.folder import Folder, Location
+from zonecover.storage.folder import Delete, Folder, Location
 from zonecover.storage.history import READING_KEY, History
 from zonecover.storage.landing import Landing
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize
 
-Delete = Callable[[DataFrame], None]
-
 _ONE_DAY = timedelta(days=1)
 _FINISHED_NIGHTS = "_nights"
 
@@ -38,15 +35,19 @@ def compact_daily(
     history: Location,
     run_date: date,
     delete: Delete | None = None,
+    *,
+    as_at_midnight: bool = False,
 ) -> DataFrame:
     """The midnight job: merge the day before ``run_date`` into the history, and no other.
 
-    Running it again adds only what has landed since. Returns the released files.
+    Running it again adds only what has landed since. With ``as_at_midnight``, messages that were
+    received after that day stay landed. Returns the released files.
     """
     area = Landing(spark, landing)
-    parsed = area.lines(run_date - _ONE_DAY).where(F.col("line") != "")
-    lines = materialize(parsed.drop("line"))
+    lines = materialize(area.lines(run_date - _ONE_DAY).drop("line"))
     is_due = F.col("sound") & previous_utc_day(run_date)
+    if as_at_midnight:
+        is_due &= F.coalesce("received_at", "ts") < midnight(run_date)
     History(spark, history).merge(_readings(lines.where(is_due)))
 
     whole = lines.groupBy("file_path").agg(F.bool_and(is_due).alias("whole")).where("whole")
@@ -66,26 +67,28 @@ def run_nights(
 ) -> None:
     """Catch up on a log of deliveries, with one run at the midnight that starts each date.
 
-    A night lands what was received before it and then compacts the day that has ended. Late
-    messages stay landed, as do those received after the last run. Finished nights are recorded in
-    the history folder, so after a stop the work goes on with the first unfinished one.
+    A night compacts what was received before it of the day that has ended. Late messages stay
+    landed, as do those received after the last run. Finished nights are recorded in the history
+    folder, so after a stop the work goes on with the first unfinished one, and a range of nights
+    may be split over any number of calls. Nights without landed messages cost nothing.
     """
     spark = deliveries.sparkSession
     area, records = Landing(spark, landing), Folder.at(spark, history)
     finished = Folder(records.uri_of(_FINISHED_NIGHTS)).names()
     last_finished = max(map(date.fromisoformat, finished), default=date.min)
-    received = F.col("received_at")
 
-    def land_since_last_night(rows: DataFrame) -> None:
-        waiting = rows.where(received >= midnight(last_finished))
-        area.land_by_vehicle(waiting, f"since{last_finished}")
+    # With one batch per day of receipt, every call gives a message the same file.
+    received = F.col("received_at")
+    batch = F.concat_ws("-", F.lit("received"), F.to_date(received))
+    area.land_by_vehicle(deliveries.where(received >= midnight(last_finished)), batch)
 
-    while (night := max(first_run, last_finished + _ONE_DAY)) <= last_run:
-        land_since_last_night(deliveries.where(received < midnight(night)))
-        compact_daily(spark, landing, history, night, delete)
-        records.write(f"{_FINISHED_NIGHTS}/{night}", b"")
-        last_finished = night
-    land_since_last_night(deliveries)
+    first_run = max(first_run, last_finished + _ONE_DAY)
+    if first_run > last_run:
+        return
+    for day in area.days(first_run - _ONE_DAY, last_run - _ONE_DAY):
+        compact_daily(spark, landing, history, day + _ONE_DAY, delete, as_at_midnight=True)
+        records.write(f"{_FINISHED_NIGHTS}/{day + _ONE_DAY}", b"")
+    records.write(f"{_FINISHED_NIGHTS}/{last_run}", b"")
 
 
 def merge_messages(deliveries: DataFrame, history: Location) -> DataFrame:
@@ -102,7 +105,8 @@ def resume_compaction(
     Lines that cannot be read, such as one torn by a stop, replace the table ``unsound_lines`` of
     the output folder ``quarantine``.
     """
-    lines = Landing(spark, landing).lines().where(F.col("line") != "")
+    lines = Landing(spark, landing).lines()
+    lines = materialize(lines.withColumn("line", F.when(~F.col("sound"), F.col("line"))))
     unsound = lines.where(~F.col("sound")).select("file_path", "line")
     Output(spark, quarantine).replace("unsound_lines", unsound)
     return History(spark, history).merge(_readings(lines.where("sound")))
@@ -117,27 +121,28 @@ def compacted_landing_files(
     they cannot be read. A file is ``deletable``, and so released, when none is missing.
     """
     area = Landing(readings.sparkSession, landing)
-    stored = readings.select(*READING_KEY, F.lit(True).alias("stored")).distinct()
-    has_text, sound = F.col("has_text"), F.col("sound")
+    files, sound = area.files(), F.col("sound")
+    lines = materialize(area.lines_of(files).select("file_path", "sound", *READING_KEY))
+
+    # The range of ids reaches the history's scan, and the landed keys filter it before any shuffle.
+    ids = lines.agg(F.min("event_id"), F.max("event_id")).first()
+    near = readings.select(*READING_KEY).where(F.col("event_id").between(*ids))
+    stored = restrict(near, lines.where(sound), READING_KEY, bulky=True).distinct()
     counts = {
-        "n_rows": has_text,
-        "n_unsound": has_text & ~sound,
-        "n_missing": has_text & ~(sound & F.col("stored").isNotNull()),
+        "n_rows": F.count("*"),
+        "n_unsound": F.count_if(~sound),
+        "n_missing": F.count_if(~sound | F.col("stored").isNull()),
     }
     checked = (
-        area.lines()
-        .withColumn("has_text", F.col("line") != "")
-        .transform(lookup, stored, READING_KEY, "left")
+        lookup(lines, stored.withColumn("stored", F.lit(True)), READING_KEY, "left")
         .groupBy("file_path")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    # A file with content that yielded no line arrived after the scan, or has a hidden name.
-    deletable = F.coalesce(F.col("n_missing") == 0, F.col("n_bytes") == 0)
     report = materialize(
-        area.files()
+        files.select("file_path")
         .join(checked, "file_path", "left")
-        .select("file_path", *counts, deletable.alias("deletable"))
         .fillna(0, list(counts))
+        .withColumn("deletable", F.col("n_missing") == 0)
     )
     if delete:
         delete(area.with_uri(report.where("deletable")))

@@ -4,24 +4,38 @@ Spark's file sources pass over empty files and names that start with a dot or an
 hold their whole index in one process. Jobs that must account for every file list it from here.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonecover.arrays import in_batches
 from zonecover.session import spread
 from zonecover.storage.folder import Folder, Location
 from zonecover.storage.scratch import materialize
 
+# A longer text file is read by several tasks.
+SPLIT_BYTES = 16 << 20
+
 _BATCH_BYTES = 8 << 20
+_LOOKAHEAD_BYTES = 64 << 10
+_FILES = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ns": pa.int64()})
+_SPLITS = pa.schema({"path": pa.string(), "start": pa.int64(), "text": pa.binary()})
 
 
-def list_files(spark: SparkSession, location: Location) -> DataFrame:
+def list_files(
+    spark: SparkSession, location: Location, enter: Callable[[str], bool] | None = None
+) -> DataFrame:
     """Every file below a folder: ``path`` within it, ``n_bytes`` and ``modified_ns``.
 
-    Subfolders are walked in parallel. The listing is taken once, so all its users see the same
-    files even while others arrive. An absent folder has no files.
+    Subfolders are walked in parallel, except those whose path ``enter`` turns down. The listing is
+    taken once, so all its users see the same files even while others arrive. An absent folder has
+    no files.
     """
     folder = Folder.at(spark, location)
 
@@ -30,22 +44,45 @@ def list_files(spark: SparkSession, location: Location) -> DataFrame:
             yield pa.record_batch({"name": pa.array(folder.names(), pa.string())})
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                if files := folder.files_under(name):
-                    yield pa.record_batch(
-                        {
-                            "path": list(files),
-                            "n_bytes": [file.size for file in files.values()],
-                            "modified_ns": [file.mtime_ns for file in files.values()],
-                        }
-                    )
+        files = (
+            {"path": path, "n_bytes": file.size, "modified_ns": file.mtime_ns}
+            for batch in batches
+            for name in batch["name"].to_pylist()
+            for path, file in folder.files_under(name, enter)
+        )
+        return in_batches(files, _FILES, lambda file: len(file["path"]))
 
     # Spark takes this one row to be of unknown size. From ``range(1)`` it would infer that all that
     # is ever read from the files is tiny too, and broadcast it.
     seed = spark.createDataFrame(spark.sparkContext.parallelize([(0,)], 1), "id long")
     entries = spread(seed.mapInArrow(top_entries, "name string"), "name")
-    return materialize(entries.mapInArrow(walk, "path string, n_bytes long, modified_ns long"))
+    return materialize(entries.mapInArrow(walk, from_arrow_schema(_FILES)))
+
+
+def read_lines(files: DataFrame, location: Location) -> DataFrame:
+    """The non-empty lines of listed files: ``path``, ``line`` and a ``place`` that gives the order.
+
+    Lines end at LF or at the end of their file.
+    """
+    folder, split_bytes = Folder.at(files.sparkSession, location), SPLIT_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splits = (
+            {**split, "text": _whole_lines(folder, split["path"], split["start"], split_bytes)}
+            for batch in batches
+            for split in batch.to_pylist()
+        )
+        for batch in in_batches(splits, _SPLITS, lambda split: len(split["text"])):
+            lines = pc.split_pattern(batch["text"], "\n")
+            owners = batch.drop_columns("text").take(pc.list_parent_indices(lines))
+            first = lines.offsets.take(pc.list_parent_indices(lines)).to_numpy()
+            place = owners["start"].to_numpy() + np.arange(len(owners)) - first
+            yield pa.record_batch({"path": owners["path"], "place": place, "line": lines.flatten()})
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes)))
+    splits = files.where(F.col("n_bytes") > 0).select("path", starts.alias("start"))
+    lines = spread(splits, "path", "start").mapInArrow(read, "path string, place long, line binary")
+    return lines.withColumn("line", F.col("line").cast("string")).where(F.col("line") != "")
 
 
 def with_content(files: DataFrame, location: Location) -> DataFrame:
@@ -65,3 +102,14 @@ def with_content(files: DataFrame, location: Location) -> DataFrame:
 
     schema = StructType(list(files.schema)).add("content", "binary")
     return spread(files, "path").mapInArrow(read, schema)
+
+
+def _whole_lines(folder: Folder, path: str, start: int, n_bytes: int) -> bytes:
+    """The lines that begin within a range of a file, to their ends."""
+    with folder.open(path) as file:
+        file.seek(max(start - 1, 0))
+        text = file.read(min(start + n_bytes, file.size()) - file.tell())
+        pieces = [text.partition(b"\n")[2] if start else text]
+        while pieces[-1] and not pieces[-1].endswith(b"\n"):
+            pieces.append(b"".join(file.read(_LOOKAHEAD_BYTES).partition(b"\n")[:2]))
+    return b"".join(pieces)

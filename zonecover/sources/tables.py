@@ -5,7 +5,6 @@ from pyspark.sql.types import StructType
 
 from zonecover.functions.geometry import GEOMETRY_TYPE
 from zonecover.functions.signals import SIGNAL_TYPES
-from zonecover.session import tune
 from zonecover.storage.folder import Location
 
 _SIGNAL_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in SIGNAL_TYPES.items())
@@ -53,6 +52,11 @@ SCHEMAS = {
         listing_id long, site_name string, scraped_at timestamp_ntz, make string,
         model_name string, registered_on date, odometer_km double, price_eur double,
         soh_pct double""",
+    # A raw response of a vehicle data provider. Rows with one response_id are identical.
+    "provider_responses": """
+        response_id long, provider string, received_at timestamp_ntz, body string""",
+    # The PNG or JPEG logo of a map.
+    "map_logos": "map_id long, file_name string, file_bytes binary",
 }
 
 
@@ -60,7 +64,7 @@ class Tables:
     """Opens tables by name with their declared schemas: ``Tables(spark, folder)["vehicles"]``."""
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self._spark = tune(spark)
+        self._spark = spark
         self._folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Single files on shared storage, for the cases that Spark's readers and writers do not cover."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike
@@ -10,10 +10,13 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | PathLike
 
+# The library deletes nothing of yours. Jobs hand files that may go to such a function, in ``uri``.
+Delete = Callable[[DataFrame], None]
+
 # Files being written wait here. Spark's readers skip folders that start with an underscore.
 UNFINISHED = "_unfinished"
 
@@ -53,17 +56,22 @@ class Folder:
         entries = self.file_system.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries if entry.base_name != UNFINISHED)
 
-    def files_under(self, name: str) -> dict[str, fs.FileInfo]:
-        """The file ``name``, or all files at any depth below it, by path within this folder."""
-        entry = self.info(name)
-        if entry.is_file:
-            return {name: entry}
-        below = fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
-        return {
-            file.path.removeprefix(f"{self.path}/"): file
-            for file in self.file_system.get_file_info(below)
-            if file.is_file
-        }
+    def files_under(
+        self, name: str, enter: Callable[[str], bool] | None = None
+    ) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The file ``name``, or all files at any depth below it, with their paths in this folder.
+
+        A folder whose path ``enter`` turns down is not even listed.
+        """
+        waiting = [self.info(name)]
+        while waiting:
+            entry = waiting.pop()
+            path = entry.path.removeprefix(f"{self.path}/")
+            if entry.is_file:
+                yield path, entry
+            elif enter is None or enter(path):
+                inside = fs.FileSelector(entry.path, allow_not_found=True)
+                waiting += self.file_system.get_file_info(inside)
 
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any position."""

@@ -2,20 +2,24 @@
 
 ::
 
-    temp/<vin>/<day>_<batch>_....json          accepted messages, one UTC day per file
-    rejected/<reason>/<day>_<batch>_....json   messages without a usable VIN or time
+    temp/<vin>/day=<day>/<batch>_....json          accepted messages, by the UTC day of their time
+    rejected/<reason>/day=<day>/<batch>_....json   messages without a usable VIN or time
+
+Other programs may put JSON files of any name and any days into a vehicle's folder. Only a day's
+folder promises what it holds, so only the folders of other days are ever passed over.
 """
 
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonecover.functions.paths import percent_decoded
 from zonecover.operators.intake import BUFFER_SIZE
+from zonecover.operators.joins import broadcast_if_small
 from zonecover.operators.messages import filing_fault
 from zonecover.operators.strict_json import Member, read_members
-from zonecover.sources.listing import list_files
+from zonecover.sources.listing import list_files, read_lines
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.folder import Folder, Location
 from zonecover.storage.named_files import write_files
@@ -25,10 +29,15 @@ ACCEPTED, REJECTED = "temp", "rejected"
 # A vehicle with more messages than this in one batch is spread over several tasks.
 LANE_ROWS = 100_000
 
-_LANE = ["folder", "day", "lane"]
+_BUFFER = ["folder", "day", "batch"]
+_LANE = [*_BUFFER, "lane"]
+_DAY_FOLDER = r"\A[^/]+/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _TIME_PATTERN = r"\A(\d{4}|\+\d{5,6})-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
-_LINE_SCHEMA = {"event_id": "long", "vin": "string", "ts": "string", "payload": "string"}
+_LINE_SCHEMA = {
+    "event_id": "long",
+    **dict.fromkeys(["vin", "ts", "payload", "received_at"], "string"),
+}
 
 
 class Landing:
@@ -39,78 +48,74 @@ class Landing:
         self._folder = Folder.at(spark, location)
 
     def land_by_vehicle(
-        self, deliveries: DataFrame, batch: str, buffer_size: int = BUFFER_SIZE
+        self, deliveries: DataFrame, batch: Column | str, buffer_size: int = BUFFER_SIZE
     ) -> None:
         """Write every delivery, repeats included, in files of at most ``buffer_size`` lines.
 
-        File names follow from ``batch`` and the rows alone, so landing the same batch again after
-        a stop writes the same files and doubles nothing, while other rows never take their place.
+        ``batch`` names the rows' batch, or each row's own. File names follow from a batch's name
+        and rows alone, so landing it again after a stop writes the same files and doubles nothing,
+        while other rows never take their place. The deliveries are read once.
         """
         fault = filing_fault()
-        fields = F.struct(*_LINE_SCHEMA, "received_at")
-        line = F.to_json(fields, {"timestampNTZFormat": _TIME_FORMAT})
-        lines = deliveries.select(
+        filed = deliveries.select(
             F.when(fault.isNull(), F.concat(F.lit(f"{ACCEPTED}/"), "vin"))
             .otherwise(F.concat(F.lit(f"{REJECTED}/"), fault))
             .alias("folder"),
             F.to_date(F.coalesce("ts", "received_at")).alias("day"),
-            "event_id",
-            F.concat(line, F.lit("\n")).alias("content"),
-        )
-
-        # Has at most one row per LANE_ROWS messages of the batch, so it is safe to broadcast.
-        crowded = (
-            lines.groupBy("folder", "day")
-            .agg(F.ceil(F.count("*") / LANE_ROWS).alias("n_lanes"))
-            .where(F.col("n_lanes") > 1)
-        )
-        lane = F.pmod(F.xxhash64("event_id"), F.coalesce("n_lanes", F.lit(1)))
-        in_lane = Window.partitionBy(*_LANE)
-        line_no = F.row_number().over(in_lane.orderBy("event_id")) - 1
-        digest = F.hex(F.bit_xor(F.xxhash64("event_id", "line_no")).over(in_lane))
-        part = F.floor(F.col("line_no") / buffer_size)
-        name = F.concat_ws("_", "day", F.lit(batch), digest, part)
-        files = (
-            lines.join(F.broadcast(crowded), ["folder", "day"], "left")
-            .withColumn("lane", lane)
-            .withColumn("line_no", line_no)
-            .withColumn("path", F.concat("folder", F.lit("/"), name, F.lit(".json")))
-        )
-        write_files(files, self._folder.uri, ["line_no"], by=_LANE)
+            F.lit(batch).alias("batch"),
+            *_LINE_SCHEMA,
+        ).persist()
+        try:
+            write_files(_as_files(filed, buffer_size), self._folder.uri, ["line_no"], by=_LANE)
+        finally:
+            filed.unpersist()
 
     def lines(self, day: date | None = None) -> DataFrame:
-        """Every line of the accepted files, or of those named for one day, parsed.
+        """Every non-empty line of the accepted files, or of those that may hold one day, parsed.
 
         A line is ``sound`` if it is a JSON object with an integer ``event_id``, a string ``vin``
         and a well-formed ``ts``. ``file_path`` and ``place`` tell where it stands.
         """
-        text = self._spark.read.text(
-            self._existing(ACCEPTED),
-            lineSep="\n",
-            pathGlobFilter=f"{day}_*.json" if day else "*.json",
-            recursiveFileLookup=True,
-        )
-        root = self._folder.uri.partition(":")[2].lstrip("/")
-        whole_path = percent_decoded(F.regexp_replace("_metadata.file_path", r"\A[^:]+:/*", ""))
-        located = text.select(
-            F.substr(whole_path, F.lit(len(root) + 2)).alias("file_path"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.col("value").alias("line"),
-        )
+        return self.lines_of(self.files(day, day) if day else self.files())
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The ``lines`` of some of the ``files``."""
+        text = read_lines(files.withColumnRenamed("file_path", "path"), self._folder.uri)
         members = {name: Member(name, kind) for name, kind in _LINE_SCHEMA.items()}
-        ts = F.when(F.col("ts").rlike(_TIME_PATTERN), F.col("ts").try_cast("timestamp_ntz"))
+        times = {
+            name: F.when(F.col(name).rlike(_TIME_PATTERN), F.col(name).try_cast("timestamp_ntz"))
+            for name in ("ts", "received_at")
+        }
         sound = F.col("event_id").isNotNull() & F.col("vin").isNotNull() & F.col("ts").isNotNull()
-        parsed = read_members(located, "line", members)
-        return parsed.withColumn("ts", ts).withColumn("sound", sound)
-
-    def files(self) -> DataFrame:
-        """The accepted files, empty ones included, as ``file_path`` and ``n_bytes``."""
-        return (
-            list_files(self._spark, self._folder.uri_of(ACCEPTED))
-            .where(F.col("path").endswith(".json"))
-            .select(F.concat(F.lit(f"{ACCEPTED}/"), "path").alias("file_path"), "n_bytes")
+        parsed = read_members(text.withColumnRenamed("path", "file_path"), "line", members)
+        return parsed.withColumns(times).withColumn("sound", sound)
+
+    def files(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The accepted files that may hold these days, empty ones included.
+
+        They have ``file_path``, ``n_bytes`` and, if they lie in a day's folder, that ``day``.
+        """
+
+        def may_hold_the_days(folder: str) -> bool:
+            named = re.match(_DAY_FOLDER, f"{folder}/")
+            return not named or str(first_day) <= named[1] <= str(last_day)
+
+        everything = (first_day, last_day) == (date.min, date.max)
+        enter = None if everything else may_hold_the_days
+        listed = list_files(self._spark, self._folder.uri_of(ACCEPTED), enter)
+        return listed.where(F.col("path").endswith(".json")).select(
+            F.concat(F.lit(f"{ACCEPTED}/"), "path").alias("file_path"),
+            "n_bytes",
+            F.regexp_extract("path", _DAY_FOLDER, 1).try_cast("date").alias("day"),
         )
 
+    def days(self, first_day: date, last_day: date) -> list[date]:
+        """The days of a range that have landed messages, in order."""
+        files, day = self.files(first_day, last_day), F.col("day")
+        undated = self.lines_of(files.where(day.isNull())).where("sound").select(F.to_date("ts"))
+        found = files.select(day).union(undated).where(day.between(first_day, last_day))
+        return sorted(row.day for row in found.distinct().collect())
+
     def with_uri(self, files: DataFrame) -> DataFrame:
         """Add the full ``uri`` of each ``file_path``."""
         return files.withColumn("uri", F.concat(F.lit(f"{self._folder.uri}/"), "file_path"))
@@ -119,7 +124,28 @@ class Landing:
         """The quarantined deliveries, with their ``reason``."""
         reader = self._spark.read.schema(SCHEMAS["telemetry_messages"])
         reader = reader.options(timestampNTZFormat=_TIME_FORMAT, recursiveFileLookup=True)
-        return reader.json(self._existing(REJECTED)).withColumn("reason", filing_fault())
-
-    def _existing(self, name: str) -> list[str]:
-        return [self._folder.uri_of(name)] if self._folder.exists(name) else []
+        folders = [self._folder.uri_of(REJECTED)] if self._folder.exists(REJECTED) else []
+        return reader.json(folders).withColumn("reason", filing_fault())
+
+
+def _as_files(filed: DataFrame, buffer_size: int) -> DataFrame:
+    """Add each delivery's ``path``, its ``line_no`` and its line of JSON as ``content``."""
+    crowded = (
+        filed.groupBy(*_BUFFER)
+        .agg(F.ceil(F.count("*") / LANE_ROWS).alias("n_lanes"))
+        .where(F.col("n_lanes") > 1)
+    )
+    lane = F.pmod(F.xxhash64("event_id"), F.coalesce("n_lanes", F.lit(1)))
+    in_lane = Window.partitionBy(*_LANE)
+    line_no = F.row_number().over(in_lane.orderBy("event_id")) - 1
+    digest = F.hex(F.bit_xor(F.xxhash64("event_id", "line_no")).over(in_lane))
+    name = F.concat_ws("_", "batch", digest, F.floor(F.col("line_no") / buffer_size))
+    day_folder = F.concat("folder", F.lit("/day="), "day", F.lit("/"))
+    line = F.to_json(F.struct(*_LINE_SCHEMA), {"timestampNTZFormat": _TIME_FORMAT})
+    return (
+        filed.join(broadcast_if_small(crowded), _BUFFER, "left")
+        .withColumn("lane", lane)
+        .withColumn("line_no", line_no)
+        .withColumn("path", F.concat(day_folder, name, F.lit(".json")))
+        .withColumn("content", F.concat(line, F.lit("\n")))
+    )

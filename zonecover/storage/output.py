@@ -9,9 +9,13 @@
 A load counts only once its last marker exists, so all its tables appear together and a stop
 leaves the earlier state readable. A full load replaces everything before it; a partial one adds
 to it. Only one job at a time may write to a folder.
+
+Replaced loads stay on disk unless the caller gives a ``delete`` function. Once that has removed
+them, any Parquet reader finds exactly one copy of the table under ``<folder>/<table>``.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecover.operators.joins import lookup
-from zonecover.storage.folder import Folder, Location
+from zonecover.sources.listing import list_files
+from zonecover.storage.folder import Delete, Folder, Location
+
+_log = logging.getLogger(__name__)
 
 _STARTED, _FULL, _PARTIAL = "started", "full", "partial"
 
@@ -27,8 +34,8 @@ _STARTED, _FULL, _PARTIAL = "started", "full", "partial"
 class Load:
     """Tables and files that become visible together."""
 
-    def __init__(self, folder: Folder, number: int):
-        self._folder = folder
+    def __init__(self, output: "Output", number: int):
+        self._output, self._folder = output, output.folder
         self._schemas: dict[str, StructType] = {}
         self.number = number
 
@@ -56,27 +63,31 @@ class Load:
         schemas = {name: schema.jsonValue() for name, schema in self._schemas.items()}
         marker = f"_loads/{self.number}.{_FULL if full else _PARTIAL}"
         self._folder.write(marker, json.dumps(schemas).encode())
+        if full:
+            self._output.release_loads_before(self.number)
+            for name in schemas:
+                _log.info("The current %s table is %s", name, self.location(name))
 
 
 class Output:
     """Reads and extends an output folder."""
 
-    def __init__(self, spark: SparkSession, folder: Location):
-        self._spark = spark
-        self._folder = Folder.at(spark, folder)
-        self._markers = Folder(self._folder.uri_of("_loads"))
+    def __init__(self, spark: SparkSession, folder: Location, delete: Delete | None = None):
+        self._spark, self._delete = spark, delete
+        self.folder = Folder.at(spark, folder)
+        self._markers = Folder(self.folder.uri_of("_loads"))
 
     def begin(self, note: str = "") -> Load:
         """Start the next load. ``note`` lets a later run recognise it, should this one stop."""
         number = max(self._states(), default=0) + 1
-        self._folder.write(f"_loads/{number}.{_STARTED}", note.encode())
-        return Load(self._folder, number)
+        self.folder.write(f"_loads/{number}.{_STARTED}", note.encode())
+        return Load(self, number)
 
     def unfinished(self, note: str) -> Load | None:
         """The newest load, if it was started with this note but never committed."""
         number, state = max(self._states().items(), default=(0, None))
         if state == _STARTED and self._markers.read(f"{number}.{state}") == note.encode():
-            return Load(self._folder, number)
+            return Load(self, number)
         return None
 
     def loads(self) -> list[Load]:
@@ -84,7 +95,7 @@ class Output:
         states = self._states()
         base = max((number for number, state in states.items() if state == _FULL), default=0)
         return [
-            Load(self._folder, number)
+            Load(self, number)
             for number, state in sorted(states.items())
             if number >= base and state != _STARTED
         ]
@@ -96,6 +107,20 @@ class Output:
         load.commit(full=True)
         return written
 
+    def locations(self, name: str) -> list[str]:
+        """The folders that hold a table, or files of one kind, in the loads that count."""
+        return [load.location(name) for load in self.loads()]
+
+    def release_loads_before(self, number: int) -> None:
+        """Hand the files and markers of all earlier loads to ``delete``, if there is one."""
+        if self._delete is None or number == 1:
+            return
+        in_table = F.regexp_extract("path", r"\A[^/]+/load=(\d+)/", 1)
+        as_marker = F.regexp_extract("path", r"\A_loads/(\d+)\.", 1)
+        is_earlier = F.concat(in_table, as_marker).try_cast("long") < number
+        uri = F.concat(F.lit(f"{self.folder.uri}/"), "path").alias("uri")
+        self._delete(list_files(self._spark, self.folder.uri).where(is_earlier).select(uri))
+
     def read(self, name: str) -> DataFrame:
         """All rows of a table in the loads that count."""
         return self._read_with_load(name).drop("load")
@@ -116,11 +141,11 @@ class Output:
     def _read_with_load(self, name: str) -> DataFrame:
         loads = self.loads()
         if not loads:
-            raise FileNotFoundError(f"Nothing has been written to {self._folder.uri} yet")
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.uri} yet")
         newest = loads[-1].number
         schemas = json.loads(self._markers.read(f"{newest}.{self._states()[newest]}"))
         schema = StructType.fromJson(schemas[name]).add("load", "long")
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.uri_of(name))
+        reader = self._spark.read.schema(schema).option("basePath", self.folder.uri_of(name))
         return reader.parquet(*(load.location(name) for load in loads)).select(*schema.names)
 
     def _states(self) -> dict[int, str]:
