@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messages import A, B, march, message
-from tests.support import arrow_table, assert_same_rows, read_table, run_sql, values
+from tests.support import arrow_table, assert_same_rows, read_table, run_sql, values, write_tables
 from zonecover.operators.messages import with_redelivery_horizon
 from zonecover.plans import catalog, sql
 from zonecover.sources.broker import ingest_telemetry, read_message_files
 from zonecover.sources.tables import SCHEMAS
-from zonecover.storage.output import Output
-from zonecover.streaming import sinks
+from zonecover.storage import keyed_table
+from zonecover.storage.scratch import Scratch
 from zonecover.streaming.telemetry import land_messages, parse_messages
 
 STREAMED_TABLES = {
@@ -60,7 +60,7 @@ def test_a_running_stream_flushes_at_its_interval(spark, tmp_path):
     finally:
         running.query.stop()
     assert values(running.table(), "event_id") == [0, 1, 2]
-    assert len(list(tmp_path.glob(f"landing/temp/{A}/*.json"))) == 2
+    assert len(list(tmp_path.glob(f"landing/temp/{A}/*/*.json"))) == 2
 
 
 def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
@@ -76,14 +76,39 @@ def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
     assert values(state, "key.event_id") == [30]
 
 
-def test_a_keyed_table_is_folded_without_changing_its_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "LOADS_PER_FOLD", 2)
+def test_a_busy_bucket_is_folded_and_a_quiet_one_is_left_alone(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "LOADS_PER_FOLD", 2)
     batches = [spark.createDataFrame([(0, n), (n, n)], ["key", "value"]) for n in range(1, 6)]
-    table = sinks.KeyedTable(batches[0], tmp_path, ["key"])
+    scratch = Scratch(spark, "test")
+    table = keyed_table.KeyedTable(batches[0], scratch / "t", ["key"], 1, 1000, scratch.delete)
     for batch in batches:
         table.upsert(batch)
     assert values(table.read(), "key", "value") == [(0, 5), *((n, n) for n in range(1, 6))]
-    assert len(Output(spark, tmp_path).loads()) == 2
+    on_disk = spark.read.parquet(scratch / "t")
+    assert values(on_disk, "key") == [0, 0, 1, 2, 3, 4, 5]
+    assert values(on_disk.where("key = 1"), "load") == [1]
+
+
+def test_a_batch_reads_only_the_buckets_of_its_maps(spark, tmp_path):
+    write_tables(
+        tmp_path,
+        map_requests=[{"map_id": n, "layer_id": 1, "map_mode": "dept"} for n in (1, 2)],
+        zone_features=[{"feature_id": n, "layer_id": 1, "dep": str(n)} for n in (1, 2)],
+    )
+    inbox, output = tmp_path / "request_rows.parquet", tmp_path / "out"
+    inbox.unlink()
+    inbox.mkdir()
+
+    def send(name, *requests):
+        rows = [{"map_id": map_id, "cp": code} for map_id, code in requests]
+        pq.write_table(arrow_table("request_rows", rows), inbox / f"{name}.parquet")
+        return catalog()["stream_coverage"](spark, str(tmp_path), str(output))
+
+    send("first", (1, "1"), (2, "1"))
+    stored = output.glob("asked/*/*/*.parquet")
+    (of_other_map,) = (file for file in stored if pq.read_table(file)["map_id"].to_pylist() == [2])
+    of_other_map.write_bytes(b"made unreadable for this test")
+    assert values(send("second", (1, "2")), "map_id", "coverage_pct") == [(1, 100), (2, 50)]
 
 
 def test_kafka_records_become_messages(spark):

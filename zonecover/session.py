@@ -12,7 +12,10 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own case mapping will do, and ICU's stalls every new executor for many seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Streams keep state for rows of any age, so it belongs on disk rather than on the heap.
+}
+
+# Streams keep state for rows of any age, so it belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,12 +51,15 @@ def tune(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings, except those the session has set itself."""
     # Listing a landing area would otherwise take one task for each vehicle's folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _task_count(spark)}
-    for key, value in (_RUNTIME_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_unless_chosen(spark, _RUNTIME_DEFAULTS | _STATE_DEFAULTS | listing)
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let new streams keep their state in RocksDB, unless the session has chosen otherwise."""
+    _set_unless_chosen(spark, _STATE_DEFAULTS)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition over the whole cluster, however few bytes there are.
 
@@ -63,6 +69,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_task_count(rows.sparkSession), *keys)
 
 
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def _task_count(spark: SparkSession) -> int:
     """The number of shuffle partitions if the session has chosen one, or else of its cores."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)

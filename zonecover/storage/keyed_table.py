@@ -1,0 +1,119 @@
+"""A table that a stream keeps current, at a cost that follows each batch and not the whole table.
+
+::
+
+    <folder>/load=7/bucket=3/...    what load 7 wrote for the keys of bucket 3
+    <folder>/_buckets.json          the loads that make up each bucket, replaced last
+
+Only one job at a time may write to a folder.
+"""
+
+import json
+from collections.abc import Container, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from zonecover.operators.ordering import first_rows
+from zonecover.sources.listing import list_files
+from zonecover.storage.folder import Delete, Folder, Location
+
+N_BUCKETS = 16
+
+# A bucket with this many loads of changes is written out whole, so that reading it stays cheap.
+LOADS_PER_FOLD = 32
+
+_INDEX = "_buckets.json"
+
+
+@dataclass
+class _Index:
+    last_load: int
+    loads: list[list[int]]
+
+    def parts(self) -> list[tuple[int, int]]:
+        return [(load, bucket) for bucket, loads in enumerate(self.loads) for load in loads]
+
+
+class KeyedTable:
+    """A stored table with the columns of ``like``, whose rows are replaced by ``key``.
+
+    Rows are bucketed by the first ``bucket_by`` key columns, by default all. A table keeps the
+    number of buckets that it was started with. A batch that is replayed after a stop brings the
+    same rows again and so changes nothing. Files that a fold replaces are handed to ``delete``.
+    """
+
+    def __init__(
+        self,
+        like: DataFrame,
+        folder: Location,
+        key: Sequence[str],
+        bucket_by: int | None = None,
+        n_buckets: int = N_BUCKETS,
+        delete: Delete | None = None,
+    ):
+        self._spark, self._schema = like.sparkSession, like.schema
+        self._folder, self._key, self._delete = Folder.at(self._spark, folder), key, delete
+        self._n_buckets = n_buckets
+        self._bucket = F.pmod(F.xxhash64(*key[:bucket_by]), F.lit(len(self._index().loads)))
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store rows that are unique by key, and return them as read back."""
+        by_bucket = enumerate(self._index().loads)
+        if full := [bucket for bucket, loads in by_bucket if len(loads) >= LOADS_PER_FOLD]:
+            self._add_load(self.read(full), replacing=True)
+            self._release_replaced_files()
+        return self._add_load(rows, replacing=False)
+
+    def read(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The current row of every key, or of those in some buckets."""
+        parts = [part for part in self._index().parts() if buckets is None or part[1] in buckets]
+        rows = self._parts(parts)
+        if len(parts) > len({bucket for _, bucket in parts}):
+            rows = first_rows(rows, self._key, [F.desc("load")], 1)
+        return rows.select(*self._schema.names)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets that ``rows`` fall in. No other bucket is opened."""
+        return self.read({bucket for (bucket,) in rows.select(self._bucket).distinct().collect()})
+
+    def _add_load(self, rows: DataFrame, *, replacing: bool) -> DataFrame:
+        # The number is recorded first, so that a load which stops half way is not written to again.
+        index = self._index()
+        index.last_load += 1
+        self._save(index)
+        location = self._folder.uri_of(f"load={index.last_load}")
+        bucketed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        bucketed.write.parquet(location, partitionBy="bucket")
+        names = (name.partition("bucket=") for name in Folder(location).names())
+        buckets = [int(number) for _, _, number in names if number]
+        for bucket in buckets:
+            index.loads[bucket] = [*([] if replacing else index.loads[bucket]), index.last_load]
+        self._save(index)
+        return self._parts([(index.last_load, bucket) for bucket in buckets]).drop("load")
+
+    def _parts(self, parts: list[tuple[int, int]]) -> DataFrame:
+        schema = StructType(list(self._schema)).add("load", "long")
+        if not parts:
+            return self._spark.createDataFrame([], schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
+        folders = (self._folder.uri_of(f"load={load}/bucket={bucket}") for load, bucket in parts)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _release_replaced_files(self) -> None:
+        if self._delete is None:
+            return
+        live = {f"load={load}/bucket={bucket}" for load, bucket in self._index().parts()}
+        others = list_files(self._spark, self._folder.uri, lambda folder: folder not in live)
+        uri = F.concat(F.lit(f"{self._folder.uri}/"), "path").alias("uri")
+        self._delete(others.where(F.col("path").rlike(r"\Aload=\d+/")).select(uri))
+
+    def _index(self) -> _Index:
+        if self._folder.exists(_INDEX):
+            return _Index(**json.loads(self._folder.read(_INDEX)))
+        return _Index(0, [[] for _ in range(self._n_buckets)])
+
+    def _save(self, index: _Index) -> None:
+        self._folder.write(_INDEX, json.dumps(asdict(index)).encode())

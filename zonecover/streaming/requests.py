@@ -10,11 +10,12 @@ from zonecover.operators.coverage import with_coverage
 from zonecover.operators.joins import lookup, restrict
 from zonecover.operators.matching import match_codes
 from zonecover.operators.zones import MAP, select_zone_key, zone_domain
-from zonecover.session import tune
+from zonecover.session import keep_state_on_disk
 from zonecover.sources.uploads import REQUIRED, loose_components
-from zonecover.storage.folder import Location
+from zonecover.storage.folder import Delete, Location
+from zonecover.storage.keyed_table import N_BUCKETS, KeyedTable
 from zonecover.storage.scratch import materialize
-from zonecover.streaming.sinks import KeyedTable, Running, start, upsert_to_table
+from zonecover.streaming.sinks import Running, start, upsert_to_table
 
 
 def track_coverage(
@@ -23,13 +24,16 @@ def track_coverage(
     features: DataFrame,
     folder: Location,
     interval: timedelta | None = None,
+    delete: Delete | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> Running:
     """Keep each map's coverage, and when it last grew, current while its request ``rows`` arrive.
 
     The stream counts rows per map and spelling. After each batch, the figures of just the maps
-    that got a row are worked out from those counts. Zones are read once, when the stream starts.
+    that got a row are worked out from the counts in their buckets, so choose more ``n_buckets``
+    than a batch has maps. Zones are read once, when the stream starts.
     """
-    tune(rows.sparkSession)
+    keep_state_on_disk(rows.sparkSession)
     domain = materialize(zone_domain(select_zone_key(features)))
     counts = rows.groupBy("map_id", F.coalesce("cp", F.lit("")).alias("cell")).agg(
         F.count("*").alias("n_rows"), F.min("imported_at").alias("first_asked")
@@ -50,19 +54,22 @@ def track_coverage(
         covered = with_coverage(totals, domain)
         return covered.select("map_id", "n_rows", "n_selected", "coverage_pct", "grown_at")
 
-    asked = KeyedTable(counts, f"{folder}/asked", ["map_id", "cell"])
-    coverage = KeyedTable(figures(asked.read()), f"{folder}/coverage", ["map_id"])
+    asked = KeyedTable(counts, f"{folder}/asked", ["map_id", "cell"], 1, n_buckets, delete)
+    coverage = KeyedTable(figures(asked.read([])), f"{folder}/coverage", ["map_id"], delete=delete)
 
     def update(changed: DataFrame, _: int) -> None:
         changed = asked.upsert(changed)
-        coverage.upsert(figures(restrict(asked.read(), changed, "map_id")))
+        coverage.upsert(figures(restrict(asked.read_around(changed), changed, "map_id")))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(update)
     return Running(start(writer, folder, interval), coverage.read)
 
 
 def track_bundle_completion(
-    files: DataFrame, folder: Location, interval: timedelta | None = None
+    files: DataFrame,
+    folder: Location,
+    interval: timedelta | None = None,
+    delete: Delete | None = None,
 ) -> Running:
     """Per bundle of loose files, when its first and when its last required component came."""
     component, uploaded = F.col("component"), F.col("uploaded_at")
@@ -78,4 +85,4 @@ def track_bundle_completion(
             F.when(all_arrived, F.array_max(arrivals)).alias("completed_at"),
         )
     )
-    return upsert_to_table(bundles, ["upload_id", "stem"], folder, interval)
+    return upsert_to_table(bundles, ["upload_id", "stem"], folder, interval, delete)

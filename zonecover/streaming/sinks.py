@@ -1,7 +1,8 @@
 """Starting streams and storing what they emit.
 
 A stream keeps its checkpoint and its output side by side in one folder. With an ``interval`` it
-runs until stopped; without one it works through what is there and ends.
+runs until stopped; without one it works through what is there and ends. A stream that replaces rows
+hands the files that it no longer needs to ``delete``.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from zonecover.session import tune
-from zonecover.storage.folder import Location
-from zonecover.storage.output import Output
-
-# After this many loads of changes, a table is written out whole so that reading it stays cheap.
-LOADS_PER_FOLD = 32
+from zonecover.session import keep_state_on_disk
+from zonecover.storage.folder import Delete, Location
+from zonecover.storage.keyed_table import KeyedTable
 
 
 class Running(NamedTuple):
@@ -31,30 +29,6 @@ class Running(NamedTuple):
         return self.table()
 
 
-class KeyedTable:
-    """A stored table with the columns of ``like``, whose rows are replaced by non-null ``key``.
-
-    A batch that is replayed after a stop brings the same rows again and so changes nothing.
-    """
-
-    def __init__(self, like: DataFrame, folder: Location, key: Sequence[str]):
-        self._output = Output(like.sparkSession, folder)
-        self._empty = like.sparkSession.createDataFrame([], like.schema)
-        self._key = key
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store rows that are unique by key, and return them as read back."""
-        if len(self._output.loads()) >= LOADS_PER_FOLD:
-            self._output.replace("rows", self.read())
-        load = self._output.begin()
-        written = load.write("rows", rows)
-        load.commit(full=False)
-        return written
-
-    def read(self) -> DataFrame:
-        return self._output.current("rows", self._key) if self._output.loads() else self._empty
-
-
 def start(writer: DataStreamWriter, folder: Location, interval: timedelta | None) -> StreamingQuery:
     """Start a stream, resuming from the checkpoint in ``folder`` if there is one."""
     if interval is None:
@@ -66,16 +40,21 @@ def start(writer: DataStreamWriter, folder: Location, interval: timedelta | None
 
 def append_to_table(rows: DataFrame, folder: Location, interval: timedelta | None) -> Running:
     """Append each row of a stream exactly once to a Parquet table."""
-    spark, path = tune(rows.sparkSession), f"{folder}/rows"
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    keep_state_on_disk(spark)
     query = start(rows.writeStream.format("parquet").option("path", path), folder, interval)
     return Running(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upsert_to_table(
-    totals: DataFrame, key: Sequence[str], folder: Location, interval: timedelta | None
+    totals: DataFrame,
+    key: Sequence[str],
+    folder: Location,
+    interval: timedelta | None,
+    delete: Delete | None = None,
 ) -> Running:
     """Keep a table equal to a streaming aggregation, writing only the groups that change."""
-    tune(totals.sparkSession)
-    table = KeyedTable(totals, folder, key)
+    keep_state_on_disk(totals.sparkSession)
+    table = KeyedTable(totals, f"{folder}/rows", key, delete=delete)
     writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
     return Running(start(writer.outputMode("update"), folder, interval), table.read)

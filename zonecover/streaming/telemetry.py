@@ -15,7 +15,7 @@ from zonecover.functions.times import interval as time_span
 from zonecover.operators.intake import BUFFER_SIZE, FLUSH_INTERVAL
 from zonecover.operators.messages import accepted, distinct_messages, with_signals
 from zonecover.operators.timeline import activity_slots
-from zonecover.storage.folder import Location
+from zonecover.storage.folder import Delete, Location
 from zonecover.storage.landing import Landing
 from zonecover.streaming.sinks import Running, append_to_table, start, upsert_to_table
 
@@ -47,8 +47,8 @@ def parse_messages(
     deliveries: DataFrame, folder: Location, interval: timedelta | None = None
 ) -> Running:
     """Store each accepted message once, with its signals as typed columns."""
-    parsed = with_signals(distinct_messages(deliveries, "vin", "ts", "payload"))
-    rows = parsed.select("event_id", "vin", "ts", "payload_ok", *SIGNALS)
+    # Parsing first keeps the raw payloads out of the shuffle.
+    rows = distinct_messages(with_signals(deliveries), "vin", "ts", "payload_ok", *SIGNALS)
     return append_to_table(rows, folder, interval)
 
 
@@ -65,7 +65,10 @@ def deduplicate_messages(
 
 
 def count_daily_intake(
-    deliveries: DataFrame, folder: Location, interval: timedelta | None = None
+    deliveries: DataFrame,
+    folder: Location,
+    interval: timedelta | None = None,
+    delete: Delete | None = None,
 ) -> Running:
     """Per day and vehicle: deliveries, messages, and messages too late for the midnight job."""
     columns = ["vin", "ts", "received_at"]
@@ -83,11 +86,14 @@ def count_daily_intake(
             F.max("received_at").alias("last_received"),
         )
     )
-    return upsert_to_table(counts, ["day", "vin"], folder, interval)
+    return upsert_to_table(counts, ["day", "vin"], folder, interval, delete)
 
 
 def track_latest_state(
-    deliveries: DataFrame, folder: Location, interval: timedelta | None = None
+    deliveries: DataFrame,
+    folder: Location,
+    interval: timedelta | None = None,
+    delete: Delete | None = None,
 ) -> Running:
     """Each vehicle's last known charge, odometer and position, by its own clock.
 
@@ -101,11 +107,14 @@ def track_latest_state(
     }
     latest = (last_known(value, "ts", "event_id").alias(name) for name, value in values.items())
     state = with_signals(accepted(deliveries)).groupBy("vin").agg(*latest).select("*", "position.*")
-    return upsert_to_table(state.drop("position"), ["vin"], folder, interval)
+    return upsert_to_table(state.drop("position"), ["vin"], folder, interval, delete)
 
 
 def track_activity_sessions(
-    deliveries: DataFrame, folder: Location, interval: timedelta | None = None
+    deliveries: DataFrame,
+    folder: Location,
+    interval: timedelta | None = None,
+    delete: Delete | None = None,
 ) -> Running:
     """The periods in which each vehicle sent messages less than ``SESSION_PAUSE`` apart.
 
@@ -113,7 +122,7 @@ def track_activity_sessions(
     the table is read. A late message that bridges two sessions thus changes a single row.
     """
     slots = activity_slots(distinct_messages(deliveries, "vin", "ts"), SESSION_PAUSE)
-    query, stored_slots = upsert_to_table(slots, ["vin", "slot"], folder, interval)
+    query, stored_slots = upsert_to_table(slots, ["vin", "slot"], folder, interval, delete)
     return Running(query, lambda: _sessions(stored_slots()))
 
 
