@@ -2,7 +2,10 @@
 
 from random import Random
 
-from tests.support import assert_same_rows, read_table, run_sql, table
+import pytest
+
+from tests.messages import A, message
+from tests.support import assert_same_rows, read_table, records, run_sql, table
 from zonecover.jobs import upserts
 from zonecover.plans import sql
 from zonecover.sources.tables import Tables
@@ -37,6 +40,23 @@ def test_vehicle_results(spark, awkward_tables, tmp_path):
     assert rows_in_last_load(spark, tmp_path, "results") == 0
 
 
+@pytest.mark.parametrize("also_sent", [True, False])
+def test_vehicle_results_take_in_what_was_compacted_meanwhile(spark, tmp_path, also_sent):
+    messages = [message(1, A, "01 12:00"), message(2, A, "02 12:00"), message(3, A, "02 13:00")]
+    readings = [row | {"soc": row["event_id"]} for row in messages]
+    old, grown = (table(spark, "telemetry_history", readings[:count]) for count in (1, 3))
+    upserts.build_vehicle_results(old, tmp_path / "kept")
+    early = table(spark, "telemetry_messages", messages[2:])
+    upserts.upsert_vehicle_results(old, early, tmp_path / "kept")
+
+    expected = records(upserts.build_vehicle_results(grown, tmp_path / "anew"))
+    deliveries = table(spark, "telemetry_messages", messages[1:2] if also_sent else [])
+    for _ in range(2):
+        results = upserts.upsert_vehicle_results(grown, deliveries, tmp_path / "kept")
+        assert_same_rows(results, expected)
+    assert rows_in_last_load(spark, tmp_path / "kept", "results") == 0
+
+
 def test_zone_validity(spark, awkward_tables, tmp_path):
     features = Tables(spark, awkward_tables)["zone_features"]
     for layers in loads_with_a_repeat(spark, awkward_tables, "zone_layers"):

@@ -26,6 +26,7 @@ def build_vehicle_results(history: DataFrame, output: Location) -> DataFrame:
     load = Output(history.sparkSession, output).begin()
     results = load.write("results", with_distances(daily_figures(history)))
     load.write("applied", history.select(*_READING).where(F.lit(False)))
+    load.write("history_rows", _rows_per_day(history))
     load.commit(full=True)
     return results
 
@@ -33,23 +34,28 @@ def build_vehicle_results(history: DataFrame, output: Location) -> DataFrame:
 def upsert_vehicle_results(
     history: DataFrame, deliveries: DataFrame, output: Location
 ) -> DataFrame:
-    """Apply messages to the table that ``build_vehicle_results`` wrote from ``history``.
+    """Bring the table of ``build_vehicle_results`` up to date with ``history`` and new messages.
 
-    Only the vehicle-days that gain a reading are computed again from their readings. The odometer
-    carries over, so a late message can change the vehicle's later rows too. The messages are kept
-    in the table ``applied`` for the loads to come. Returns the whole table.
+    Only the vehicle-days that have gained a reading are computed again from their readings, be it
+    one of these messages or one that was compacted since the last load. The odometer carries over,
+    so a late message can change the vehicle's later rows too. The messages are kept in the table
+    ``applied`` for the loads to come. Returns the whole table.
     """
     stored = Output(history.sparkSession, output)
     known = history.select(*_READING).unionByName(stored.read("applied"))
     messages = with_signals(distinct_messages(deliveries, "vin", "ts", "payload")).select(*_READING)
+    repeats = restrict(known.select(*READING_KEY), deliveries, READING_KEY, bulky=True)
 
     load = stored.begin()
-    fresh = load.write("applied", messages.join(known, READING_KEY, "left_anti"))
-    touched = broadcast_if_small(vehicle_days(fresh))
+    fresh = load.write("applied", messages.join(repeats, READING_KEY, "left_anti"))
+    # Stored readings never change, so a day that has as many as before has the same ones.
+    counted = stored.current("history_rows", VEHICLE_DAY)
+    grown = load.write("history_rows", _rows_per_day(history).subtract(counted))
+    touched = broadcast_if_small(vehicle_days(fresh).union(grown.select(*VEHICLE_DAY)).distinct())
     readings = known.unionByName(fresh).withColumn("day", F.to_date("ts"))
     redone = daily_figures(lookup(readings, touched, VEHICLE_DAY))
 
-    before = restrict(stored.current("results", VEHICLE_DAY), fresh, "vin")
+    before = restrict(stored.current("results", VEHICLE_DAY), touched, "vin")
     other_days = before.join(touched, VEHICLE_DAY, "left_anti").select(*redone.columns)
     load.write("results", with_distances(redone.union(other_days)).exceptAll(before))
     load.commit(full=False)
@@ -93,3 +99,7 @@ def merge_editions(layers: DataFrame, features: DataFrame, output: Location) ->
     load.write("validity", zone_validity(editions, zones))
     load.commit(full=False)
     return stored.current("validity", ["territory_id"], "editions")
+
+
+def _rows_per_day(history: DataFrame) -> DataFrame:
+    return history.groupBy("vin", F.to_date("ts").alias("day")).count()
