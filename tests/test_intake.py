@@ -1,24 +1,8 @@
 from datetime import timedelta
 
-import pytest
-
 from tests.messages import A, B, march, message
-from tests.support import records, run_sql, table, values
+from tests.support import table, values
 from zonecover.operators.intake import buffer_by_vehicle
-from zonecover.operators.providers import Field, Provider, unify_feeds
-from zonecover.plans import intake, sql
-
-# A provider made up for these tests, which reports in miles and degrees Fahrenheit.
-IMPERIAL = Provider(
-    "imperial",
-    {
-        "soc": Field("battery.level", scale=100),
-        "charging": Field("battery.state", true_words=("Charging",), false_words=("Idle",)),
-        "odometer_km": Field("miles", scale=1.609344),
-        "temp_c": Field("climate.outside.value", scale=5 / 9, offset=-160 / 9),
-    },
-    makes=("Far West",),
-)
 
 
 def test_a_burst_fills_buffers_in_order_of_arrival(spark):
@@ -33,37 +17,3 @@ def test_a_burst_fills_buffers_in_order_of_arrival(spark):
         (A, march("15 12:00:30"), 0, 1, 7, 7, False),
         (B, march("15 12:00"), 0, 1, 8, 8, False),
     ]
-
-
-def test_each_make_is_read_in_its_providers_format(spark):
-    payloads = [
-        (A, '{"battery":{"level":0.25,"state":"CHARGING"},"soc":1}'),
-        (A, '{"battery":{"level":"0.5"},"miles":100}'),
-        (A, '{"climate":{"outside":{"value":50}},"miles":"unavailable"}'),
-        (B, '{"soc":"54.5","charging":false,"gps":{"lat":1,"lon":2},"miles":7}'),
-        (B, '{"gps":{"lat":9}}'),
-    ]
-    log = [message(n, vin, "15 12:00") | {"payload": p} for n, (vin, p) in enumerate(payloads)]
-    fleet = table(spark, "vehicles", [{"vin": A, "make": "Far West"}])
-    series = unify_feeds(table(spark, "telemetry_messages", log + log), fleet, [IMPERIAL])
-    columns = ["provider", "n_messages", "soc", "charging", "odometer_km", "temp_c", "lat"]
-    assert values(series, *columns) == [
-        ("imperial", 3, 50, True, pytest.approx(160.9344), pytest.approx(10), None),
-        ("standard", 1, 54.5, False, None, None, 1),
-    ]
-
-
-def test_a_provider_cannot_invent_signals():
-    with pytest.raises(ValueError, match="unknown signals: range_km"):
-        Provider("odd", {"range_km": Field("range")})
-
-
-def test_the_common_series_has_each_instants_last_speed(spark, sample_tables):
-    parsed = run_sql(sample_tables, sql.statements()["parse_telemetry"] + " ORDER BY event_id")
-    series = records(intake.unify_provider_feeds(spark, str(sample_tables)))
-
-    def speeds(rows):
-        return {(r["vin"], r["ts"]): r["speed_kmh"] for r in rows if r["speed_kmh"] is not None}
-
-    assert len({(row["vin"], row["ts"]) for row in series}) == len(series)
-    assert speeds(series) == speeds(parsed)

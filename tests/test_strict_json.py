@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, values
 from zonecover.operators.strict_json import Member, explode_members, read_members
 
 MEMBERS = {
@@ -82,3 +82,26 @@ def test_fields_are_listed_with_the_type_of_their_last_value(spark, texts):
         for name, value in (parse(text) or {}).items()
     ]
     assert_same_rows(explode_members(rows, "a"), expected)
+
+
+def test_no_size_of_an_unknown_field_spoils_the_others(spark):
+    sizeable = ["9" * 1100, "[" * 1100 + "]" * 1100, '{"a":' * 1100 + "1" + "}" * 1100]
+    fields = [f'"x":{value}' for value in sizeable]
+    fields += [f'"{character * 60_000}" :1' for character in ("x", "😀", r"\"")]
+    texts = [f'{{{field},"n":5,{other}"s":":"}}' for field in fields for other in ("", '"b":0,')]
+    broken = ['{"' + "x" * 60_000 + r'\x":1,"n":5}', '{"n":5,"' + "x" * 60_000]
+    rows = spark.createDataFrame([(text,) for text in texts + broken], "a string")
+    read = values(read_members(rows, "a", MEMBERS, valid="ok"), "ok", "number", "word")
+    assert read == [(False, None, None)] * len(broken) + [(True, 5, ":")] * len(texts)
+    shallow = spark.createDataFrame([(text,) for text in texts[:2] + texts[6:]], "a string")
+    assert explode_members(shallow, "a").where("field_name = 'n'").count() == shallow.count()
+
+
+def test_arrays_give_the_json_of_their_elements(spark):
+    texts = [r'{"v":[{"s":"a\" b"},1.5,"1.5",null,[2]]}', '{"v":"[1]"}', '{"v":{}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "n long, a string")
+    assert values(read_members(rows, "a", {"v": Member("v", "array")}), "n", "v") == [
+        (0, [r'{"s":"a\" b"}', "1.5", None, None, "[2]"]),
+        (1, None),
+        (2, None),
+    ]

@@ -1,105 +1,82 @@
-"""One common time series from data providers that each have their own payload format."""
+"""One common time series from the message broker and from providers with formats of their own."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.functions.signals import SIGNAL_TYPES, SIGNALS, last_known, whole_position
-from zonecover.operators.joins import lookup
-from zonecover.operators.messages import SIGNAL_PATHS, distinct_messages
-from zonecover.operators.strict_json import Member, read_members
+from zonecover.functions.labels import join_names
+from zonecover.functions.signals import SIGNALS, last_known, whole_position
+from zonecover.operators.messages import VIN_PATTERN, with_signals
+from zonecover.sources.provider_formats import FORMATS, Format
+from zonecover.storage.scratch import materialize
 
-_DECIMAL_NUMBER = r"\A[+-]?\d+(\.\d+)?\z"
-_POSITION = ("lat", "lon")
+BROKER = "broker"
 
+_SCALARS = [name for name in SIGNALS if name not in ("lat", "lon")]
+_RESPONSE = ["provider", "response_id", "received_at"]
+# In the order of how far the reading of a response got.
+_FAULTS = ["unknown_provider", "bad_body", "no_signal", "bad_vin", "bad_time"]
 
-@dataclass(frozen=True)
-class Field:
-    """Where a provider puts a signal, and how its value becomes the common one.
 
-    A number becomes ``value * scale + offset``, also when it is sent in quotes. A flag may be sent
-    as one of the words in ``true_words`` or ``false_words``, in any case.
-    """
-
-    path: str
-    scale: float = 1.0
-    offset: float = 0.0
-    true_words: tuple[str, ...] = ("true",)
-    false_words: tuple[str, ...] = ("false",)
-
-
-@dataclass(frozen=True)
-class Provider:
-    """A payload format, given as a field per signal, and the makes that report in it."""
-
-    name: str
-    fields: Mapping[str, Field]
-    makes: tuple[str, ...] = ()
-
-    def __post_init__(self):
-        if unknown := sorted(set(self.fields) - set(SIGNALS)):
-            raise ValueError(f"Provider {self.name!r} names unknown signals: {', '.join(unknown)}")
+class UnifiedFeeds(NamedTuple):
+    """What ``unify_feeds`` makes of its input.
 
+    ``series`` has one row per ``vin`` and ``ts`` with a measured signal, and names the
+    ``providers`` that reported it. ``rejects`` has every response or message that gave no
+    measurement, with the ``reason``.
+    """
 
-STANDARD = Provider("standard", {name: Field(path) for name, path in SIGNAL_PATHS.items()})
+    series: DataFrame
+    rejects: DataFrame
 
 
 def unify_feeds(
-    deliveries: DataFrame,
-    vehicles: DataFrame,
-    providers: Sequence[Provider] = (),
-    fallback: Provider = STANDARD,
-) -> DataFrame:
-    """One row per vehicle and instant at which it reported a signal, in common units.
+    responses: DataFrame, deliveries: DataFrame, formats: Mapping[str, Format] = FORMATS
+) -> UnifiedFeeds:
+    """Read each response in the format of its ``provider``, and each delivery as the broker's.
 
-    A vehicle's make decides which provider's format its payloads are read in; other makes and
-    unlisted vehicles use ``fallback``. Providers that push each signal on its own send several
-    messages for one instant. These are combined, and where they disagree the later one wins.
+    All that is reported for one vehicle and instant is combined. Where reports disagree on a
+    signal, the one received last wins, and within a body the later entry. Values are converted
+    but not judged.
     """
-    provider = F.lit(fallback.name)
-    for candidate in reversed(providers):
-        provider = F.when(F.col("make").isin(*candidate.makes), candidate.name).otherwise(provider)
-    messages = (
-        distinct_messages(deliveries, "vin", "ts", "payload")
-        .transform(lookup, vehicles.select("vin", "make"), "vin", "left")
-        .withColumn("provider", provider)
+    provider = F.col("provider")
+    messages = with_signals(deliveries).withColumns(
+        {
+            "provider": F.lit(BROKER),
+            "response_id": F.col("event_id"),
+            "is_object": F.col("payload_ok"),
+            "place": F.array(F.lit(0)),
+        }
     )
-
-    scalars = [name for name in SIGNALS if name not in _POSITION]
-    latest = (last_known(F.col(name), "event_id").alias(name) for name in [*scalars, "position"])
-    instant = ["vin", "ts", "make", "provider"]
-    return (
-        _with_common_signals(messages, [*providers, fallback])
-        .withColumn("position", whole_position())
-        .dropna(how="all", subset=[*scalars, "position"])
-        .groupBy(*instant)
-        .agg(F.max("event_id").alias("event_id"), F.count("*").alias("n_messages"), *latest)
-        .select(*instant, "event_id", "n_messages", *scalars, "position.*")
+    read = [messages, *(read(responses.where(provider == name)) for name, read in formats.items())]
+    columns = [*_RESPONSE, "is_object", "place", "vin", "ts", *_SCALARS]
+    entries = (rows.select(*columns, whole_position().alias("position")) for rows in read)
+    unknown = responses.where(provider.isNull() | ~provider.isin(*formats)).select(*_RESPONSE)
+
+    passed = F.array(
+        F.col("is_object").isNotNull(),
+        F.col("is_object"),
+        F.greatest(*(F.col(name).isNotNull() for name in [*_SCALARS, "position"])),
+        F.coalesce("vin", F.lit("")).rlike(VIN_PATTERN),
+        F.col("ts").isNotNull(),
+        F.lit(False),
+    )
+    judged = materialize(
+        reduce(DataFrame.union, entries)
+        .unionByName(unknown, allowMissingColumns=True)
+        .withColumn("n_passed", (F.array_position(passed, False) - 1).cast("int"))
     )
 
-
-def _with_common_signals(messages: DataFrame, providers: Sequence[Provider]) -> DataFrame:
-    """Parse each payload once for all providers' fields, then take those of its own provider."""
-    columns: dict[Member, str] = {}
-
-    def sent(field: Field, kind: str) -> Column:
-        return F.col(columns.setdefault(Member(field.path, kind), f"_sent{len(columns)}"))
-
-    def converted(signal: str, field: Field) -> Column:
-        text = F.lower(F.trim(sent(field, "string")))
-        if SIGNAL_TYPES[signal] == "boolean":
-            is_true = text.isin(*map(str.lower, field.true_words))
-            is_false = text.isin(*map(str.lower, field.false_words))
-            return F.coalesce(sent(field, "boolean"), F.when(is_true | is_false, is_true))
-        quoted = F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))
-        return F.coalesce(sent(field, "double"), quoted) * field.scale + field.offset
-
-    signals = {name: F.lit(None).cast(kind) for name, kind in SIGNAL_TYPES.items()}
-    for provider in providers:
-        for name, field in provider.fields.items():
-            own = F.when(F.col("provider") == provider.name, converted(name, field))
-            signals[name] = own.otherwise(signals[name])
-    members = {name: member for member, name in columns.items()}
-    return read_members(messages, "payload", members).withColumns(signals).drop(*members)
+    order = ["received_at", "response_id", "provider", "place"]
+    latest = (last_known(F.col(name), *order).alias(name) for name in [*_SCALARS, "position"])
+    series = (
+        judged.where(F.col("n_passed") == len(_FAULTS))
+        .groupBy("vin", "ts")
+        .agg(join_names(F.sort_array(F.collect_set(provider))).alias("providers"), *latest)
+        .select("vin", "ts", "providers", *_SCALARS, "position.*")
+    )
+    reason = F.get(F.lit(_FAULTS), F.max("n_passed")).alias("reason")
+    return UnifiedFeeds(series, judged.groupBy(*_RESPONSE).agg(reason).dropna(subset="reason"))

@@ -19,19 +19,32 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
+# Spark has no option to lift the parser's limit of 50,000 on the length of a field name. Names that
+# could exceed it are cut to this many characters, so that they spoil no other field.
+_LONGEST_NAME = 12_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME_OR_ANY_STRING = (
+    rf'("{_CHARACTER}{{{_LONGEST_NAME}}}+){_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
+)
+_ESCAPED_QUOTE = r"(?<!\\)(?:\\\\)*+\\u0022"
+
 # JSON types by the first character of a value; any other character starts a number.
 _TYPES = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_READ_AS_TEXT = ("array", "string")
 _ORDINARY_DEPTH = 4
 
 _Path = tuple[str, ...]
 
 
 class Member(NamedTuple):
-    """A value to read: its dotted path, and ``double``, ``long``, ``boolean`` or ``string``."""
+    """A value to read: its dotted path, and ``double``, ``long``, ``boolean`` or ``string``.
+
+    The kind ``array`` gives the JSON text of each element, or null for a string or a null.
+    """
 
     path: str
     kind: str
@@ -50,7 +63,7 @@ def read_members(
     """
     paths = {name: tuple(f" {key}" for key in m.path.split(".")) for name, m in members.items()}
     kinds = dict.fromkeys(paths.values(), "string")
-    kinds |= {paths[name]: m.kind for name, m in members.items() if m.kind != "string"}
+    kinds |= {paths[name]: m.kind for name, m in members.items() if m.kind not in _READ_AS_TEXT}
     rows = _with_ordinary_object(rows, "_typed", F.col(text), _struct_type(kinds, "fault"))
 
     parents = sorted({path[:depth] for path in kinds for depth in range(len(path))})
@@ -70,10 +83,10 @@ def read_members(
 
     def value(path: _Path, kind: str) -> Column:
         typed, reread = reduce(getitem, path, F.col("_typed")), text_at(path)
+        if kinds[path] == "string":
+            return _from_text(F.coalesce(typed, reread), kind)
         if kind != kinds[path]:
             return _from_text(reread, kind)
-        if kind == "string":
-            return _from_text(F.coalesce(typed, reread), kind)
         return F.coalesce(typed, _from_text(reread, kind))
 
     columns = {name: value(path, members[name].kind) for name, path in paths.items()}
@@ -83,7 +96,10 @@ def read_members(
 
 
 def explode_members(rows: DataFrame, text: str) -> DataFrame:
-    """One row per top-level field of each valid object, with ``field_name`` and ``json_type``."""
+    """One row per top-level field of each valid object, with ``field_name`` and ``json_type``.
+
+    Spark cannot read a value as text if it is nested about 1,000 deep; such an object gives no row.
+    """
     names, first = F.col("_names"), F.col("_first")
     last_value = F.element_at("_values", F.array_position(names, F.col("_name")).cast("int"))
     json_type = F.when(first.isNull(), "null")
@@ -150,19 +166,29 @@ def _struct_type(kinds: Mapping[_Path, str], *extra_texts: str) -> str:
 
 
 def _marked(text: Column) -> Column:
-    spaced = F.replace(text, F.lit('"'), F.lit('" '))
-    escaped_quote = r"(?<!\\)(?:\\\\)*+\\u0022"
-    with_escapes = F.regexp_replace(spaced, escaped_quote, "$0 ")
-    return F.when(text.contains("u0022"), with_escapes).otherwise(spaced)
+    def spaced(text: Column) -> Column:
+        return F.replace(text, F.lit('"'), F.lit('" '))
+
+    shortened = F.regexp_replace(text, _LONG_NAME_OR_ANY_STRING, "$1$2$3")
+    with_care = F.regexp_replace(spaced(shortened), _ESCAPED_QUOTE, "$0 ")
+    needs_care = (F.octet_length(text) > _LONGEST_NAME) | text.contains("u0022")
+    return F.when(needs_care, with_care).otherwise(spaced(text))
+
+
+def _unspaced(text: Column) -> Column:
+    return F.replace(text, F.lit('" '), F.lit('"'))
 
 
 def _unmarked(string: Column) -> Column:
-    return F.replace(F.substr(string, F.lit(2)), F.lit('" '), F.lit('"'))
+    return _unspaced(F.substr(string, F.lit(2)))
 
 
 def _from_text(value: Column, kind: str) -> Column:
     if kind == "string":
         return F.when(value.startswith(" "), _unmarked(value))
+    if kind == "array":
+        elements = F.from_json(F.when(value.startswith("["), value), "array<string>", _OPTIONS)
+        return F.transform(elements, lambda text: F.when(~text.startswith(" "), _unspaced(text)))
     if kind == "boolean":
         return F.when(value == "true", True).when(value == "false", False)
     return F.when(~value.startswith(" "), value.try_cast(kind))

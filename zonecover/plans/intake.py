@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.operators import intake
+from zonecover.operators.joins import lookup
 from zonecover.operators.messages import accepted, rejected_messages
 from zonecover.operators.providers import unify_feeds
 from zonecover.sources.tables import Tables
+from zonecover.storage.folder import Delete
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import output_or_scratch
 
@@ -17,10 +19,21 @@ def telemetry_rejects(spark: SparkSession, data_dir: str, output: str | None = N
     return Output(spark, output_or_scratch(spark, output, "rejects")).replace("rejects", rejects)
 
 
-def unify_provider_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All providers' messages as one time series with common signals and units."""
+def unify_provider_feeds(
+    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
+) -> DataFrame:
+    """Write all providers' responses and the broker's messages as one series in common units.
+
+    What gave no measurement is listed in the table ``rejects``, each with its reason.
+    """
     tables = Tables(spark, data_dir)
-    return unify_feeds(tables["telemetry_messages"], tables["vehicles"])
+    series, rejects = unify_feeds(tables["provider_responses"], tables["telemetry_messages"])
+    with_makes = lookup(series, tables["vehicles"].select("vin", "make"), "vin", "left")
+    load = Output(spark, output_or_scratch(spark, output, "feeds"), delete).begin()
+    written = load.write("series", with_makes)
+    load.write("rejects", rejects)
+    load.commit(full=True)
+    return written
 
 
 def buffer_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
