@@ -90,27 +90,31 @@ def test_department_rings_are_closed_and_consist_of_the_outline(spark, data_dir,
     for feature in read_table(data_dir, "zone_features"):
         shapes[feature["layer_id"], feature["dep"]].add(rings_of(feature))
 
+    outlines = {
+        key: Counter(edge for edge, n in sum(map(edges_of, own), Counter()).items() if n % 2)
+        for key, own in shapes.items()
+        if key[1] is not None
+    }
+
     dissolve_departments(spark, str(data_dir), tmp_path)
-    for department in records(Output(spark, tmp_path).read("departments")):
-        counts = sum(map(edges_of, shapes[department["layer_id"], department["dep"]]), Counter())
-        rings = rings_of(department)
+    written = defaultdict(Counter)
+    for polygon in records(Output(spark, tmp_path).read("departments")):
+        rings = rings_of(polygon)
         assert all(points[0] == points[-1] and len(points) >= 4 for points in rings)
-        assert edges_of(rings) == Counter(edge for edge, count in counts.items() if count % 2)
+        written[polygon["layer_id"], polygon["dep"]] += edges_of(rings)
+    assert written and written == {key: edges for key, edges in outlines.items() if edges}
 
 
-@pytest.mark.parametrize(
-    ("max_edges", "expected"), [(100, [(3, -9)]), (10, [(1, -1), (2, -8)])], ids=["whole", "parted"]
-)
-def test_a_dissolved_hole_stays_with_its_outer_ring_and_runs_against_it(spark, max_edges, expected):
+def test_a_dissolved_hole_stays_with_its_outer_ring_and_runs_against_it(spark):
     cells = [cell for cell in product(range(3), repeat=2) if cell != (1, 1)] + [(9, 9)]
     rings = [square(*cells[0])[::-1]] + [square(*cell) for cell in cells[1:]]
     features = [
         {"feature_id": n, "layer_id": 1, "dep": "59", "geom": shape(own)}
         for n, own in enumerate(rings)
     ]
-    sizes, merged = dissolve(table(spark, "zone_features", features), "dep", max_edges)
+    sizes, merged = dissolve(table(spark, "zone_features", features), "dep")
     own = F.col("geom.rings")
-    assert values(merged, F.size(own), signed_area(own)) == expected
+    assert values(merged, F.size(own), signed_area(own)) == [(1, -1), (2, -8)]
     assert values(sizes, "area", "perimeter") == [(9, 20)]
 
 

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.geometry import RINGS_TYPE, polygon, signed_area
 from zonecover.operators.graphs import connected_components
-from zonecover.operators.joins import lookup, restrict
+from zonecover.operators.joins import lookup
 from zonecover.operators.shapes import EDGE, drawable, edge_length, ring_edges
 from zonecover.storage.scratch import materialize
 
-# A region with a longer outline becomes one feature per connected polygon.
-MAX_FEATURE_EDGES = 100_000
-
 _Point = tuple[float, float]
 
 
@@ -24,14 +21,15 @@ class Dissolved(NamedTuple):
     """The merged regions.
 
     ``sizes`` has one row for each, with ``n_shapes``, ``area``, ``n_edges`` and ``perimeter``.
-    ``features`` is a layer to draw them from.
+    ``features`` is a layer to draw them from. It has one feature for each polygon of a region, that
+    is, for each set of its shapes that hang together along edges.
     """
 
     sizes: DataFrame
     features: DataFrame
 
 
-def dissolve(features: DataFrame, region: str, max_edges: int = MAX_FEATURE_EDGES) -> Dissolved:
+def dissolve(features: DataFrame, region: str) -> Dissolved:
     """Merge each layer's features by the non-null values of the column ``region``.
 
     An edge inside a region is stored by the shapes on both sides of it, so the outline is made of
@@ -63,19 +61,17 @@ def dissolve(features: DataFrame, region: str, max_edges: int = MAX_FEATURE_EDGE
         .join(lengths, key, "left")
         .fillna(0, ["n_edges", "perimeter"])
     )
-    oversized = lengths.where(F.col("n_edges") > max_edges)
-    if oversized.isEmpty():
-        return Dissolved(sizes, _as_features(outline, key))
-    polygons = _connected_shapes(restrict(edges, oversized, key, bulky=True), key)
-    parted = lookup(outline, polygons, "feature_id", "left")
+    parted = lookup(outline, _connected_shapes(edges, key), "feature_id", "left")
+    parted = parted.withColumn("component", F.coalesce("component", "feature_id"))
     return Dissolved(sizes, _as_features(parted, [*key, "component"]).drop("component"))
 
 
 def _connected_shapes(edges: DataFrame, key: list[str]) -> DataFrame:
-    """Each ``feature_id`` with its ``component`` among the shapes of a region that share edges."""
+    """Each ``feature_id`` that shares an edge within its region, with its ``component``."""
     owners = edges.groupBy(*key, *EDGE).agg(F.min("feature_id").alias("b"))
-    links = lookup(edges, owners, [*key, *EDGE]).select("layer_id", "feature_id", "b").distinct()
-    components = connected_components(links.toDF("graph", "a", "b"))
+    links = lookup(edges, owners, [*key, *EDGE]).select("layer_id", "feature_id", "b")
+    links = links.toDF("graph", "a", "b").where(F.col("a") != F.col("b")).distinct()
+    components = connected_components(materialize(links))
     return components.select(F.col("node").alias("feature_id"), "component")
 
 

@@ -3,7 +3,7 @@
 Editions are layers with the same ``territory_id``, ordered by ``published_on`` and ``layer_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecover.operators.joins import lookup
@@ -16,7 +16,8 @@ EDITION = ["layer_id", "territory_id", "published_on"]
 
 def number_editions(layers: DataFrame) -> DataFrame:
     """Each layer with its ``position`` among the editions of its territory."""
-    return number_rows(layers.select(*EDITION), ["territory_id"], ["published_on", "layer_id"])
+    in_order = Window.partitionBy("territory_id").orderBy("published_on", "layer_id")
+    return layers.select(*EDITION, F.row_number().over(in_order).cast("long").alias("position"))
 
 
 def edition_differences(layers: DataFrame, keyed: DataFrame) -> DataFrame:
