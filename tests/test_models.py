@@ -111,6 +111,22 @@ def test_usage_segments_of_many_days_do_not_depend_on_partitioning(spark):
         assert segmented.where("segment <> profile").isEmpty()
 
 
+def test_usage_segments_tell_close_profiles_apart_however_many_days_there_are(spark):
+    random = np.random.default_rng(0)
+    profile = random.choice(4, 20_000)
+    points = 0.5 + 1e-6 * profile[:, None] + random.normal(0, 5e-8, (len(profile), 3))
+    days = spark.createDataFrame(np.column_stack([points, profile]), [*usage.FIGURES, "profile"])
+    assert usage.usage_segments(days).where("segment <> profile").isEmpty()
+
+
+def test_evenly_spread_days_end_up_nearest_to_their_own_segments_mean(spark):
+    points = np.random.default_rng(0).random((20_000, 3))
+    rows = usage.usage_segments(spark.createDataFrame(points, usage.FIGURES)).toPandas()
+    means = rows.groupby("segment").mean().to_numpy()
+    distances = np.square(rows[usage.FIGURES].to_numpy()[:, None] - means).sum(axis=2)
+    assert (distances.argmin(axis=1) == rows["segment"]).mean() > 0.995
+
+
 def test_fewer_different_days_than_segments(spark):
     days = spark.createDataFrame([(0.0, 0.0, 0.5)] * 3 + [(1.0, 0.0, 0.5)], usage.FIGURES)
     assert values(usage.usage_segments(days), "segment") == [0, 0, 0, 1]

@@ -1,6 +1,9 @@
 """Grouping vehicle-days into usage profiles with k-means."""
 
-import numpy as np
+import json
+from collections import defaultdict
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,17 @@ from zonecover.storage.scratch import materialize
 FIGURES = ["driving_share", "charging_share", "soc_level"]
 N_SEGMENTS = 4
 
-# Grids to summarise the figures on, as cells per axis. The coarsest always fits the limit.
-_RESOLUTIONS = [2**bits for bits in (4, 5, 7, 10, 14, 20, 30)]
-_MAX_CELLS = 8192
-_STARTS = 24
-_MAX_STEPS = 50
+N_STARTS = 24
+# A start has converged once a step lowers its cost by less than this share.
+TOLERANCE = 1e-4
+
+# Sums are taken in whole multiples of 2^-53, so they do not depend on the order of the rows. High
+# and low bits are added up apart, which leaves room for 30 billion rows.
+_UNITS = 2**53
+_LOW_BITS = 27
+
+# The centres of each start.
+_Centres = dict[int, list[list[float]]]
 
 
 def usage_figures(history: DataFrame) -> DataFrame:
@@ -37,60 +46,74 @@ def usage_figures(history: DataFrame) -> DataFrame:
 def usage_segments(days: DataFrame, k: int = N_SEGMENTS) -> DataFrame:
     """Add to ``usage_figures`` a ``segment`` from 0, numbered from least to most driving.
 
-    Every row is counted into a grid with a bounded number of occupied cells, and the centres are
-    the best of many k-means runs on those weighted cells. That takes two passes however many rows
-    there are and, unlike a start sampled from the rows, gives the same result on any cluster.
+    The centres are those of the best of several k-means runs over all rows. The runs advance
+    together, one aggregation per step, until each has converged. Their starts are drawn by hashing
+    the figures, so the result is the same on any cluster.
     """
     days = materialize(days)
-    cells, weights = _summarise(days)
-    centres = _best_centres(cells, weights, k) if len(cells) else [[0.0] * len(FIGURES)]
+    points = materialize(days.groupBy(*FIGURES).agg(F.count("*").alias("weight")))
+    centres = sorted(_best_run(points, _starts(points, k), k))
+    placed = _for_each_start(days, {0: centres}).withColumn("distances", _distances(k))
+    return placed.select(*days.columns, _nearest().alias("segment"))
 
-    def squared_distance(centre: list[float]) -> Column:
-        return sum((F.col(name) - value) ** 2 for name, value in zip(FIGURES, centre))
 
-    distances = F.array(*map(squared_distance, centres))
-    segment = F.array_position(distances, F.array_min(distances)) - 1
-    return days.withColumn("segment", segment.cast("int"))
+def _starts(points: DataFrame, k: int) -> _Centres:
+    """Draw centres in proportion to squared distance (Arthur and Vassilvitskii, 2007).
 
+    Every point draws an exponential waiting time at that rate, and the shortest wins.
+    """
+    centres: _Centres = {start: [] for start in range(N_STARTS)}
+    odds = F.col("weight") * F.coalesce(F.array_min(_distances(k)), F.lit(1.0))
+    draw = (F.pmod(F.xxhash64("start", F.size("centres"), *FIGURES), _UNITS) + 1) / _UNITS
+    winner = F.min(F.struct(-F.log(draw) / F.col("odds"), *FIGURES))
+    for _ in range(k):
+        running = _for_each_start(points, centres).withColumn("odds", odds).where("odds > 0")
+        for start, (_, *point) in running.groupBy("start").agg(winner).collect():
+            centres[start].append(point)
+    return centres
 
-def _summarise(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied cells and their counts, on the finest grid that has at most ``_MAX_CELLS``."""
-    cell = F.array(*(F.rint(F.col(name) * F.col("grid")) / F.col("grid") for name in FIGURES))
 
-    def on_grids(resolutions: list[int]) -> DataFrame:
-        return days.withColumn("grid", F.explode(F.lit(resolutions))).withColumn("cell", cell)
+def _best_run(points: DataFrame, running: _Centres, k: int) -> list[list[float]]:
+    """Take Lloyd steps from all starts, and return the centres with the least final cost."""
 
-    sizes = on_grids(_RESOLUTIONS).groupBy("grid").agg(F.count_distinct("cell").alias("n_cells"))
-    finest = sizes.where(F.col("n_cells") <= _MAX_CELLS).agg(F.max("grid")).first()[0]
-    counts = sorted(on_grids([finest or _RESOLUTIONS[0]]).groupBy("cell").count().collect())
-    return np.array([cell for cell, _ in counts]), np.array([n for _, n in counts], float)
+    def total(value: Column) -> Column:
+        units, weight = (value * _UNITS).cast("long"), F.col("weight")
+        high = F.sum(F.shiftright(units, _LOW_BITS) * weight).cast("decimal(20,0)")
+        return high * 2**_LOW_BITS + F.sum(units.bitwiseAND(2**_LOW_BITS - 1) * weight)
 
+    totals = [F.sum("weight"), total(F.array_min("distances")), *map(total, map(F.col, FIGURES))]
+    distances, nearest = _distances(k), _nearest()
+    results = dict.fromkeys(running, (inf, []))
+    while running:
+        assigned = _for_each_start(points, running).withColumn("distances", distances)
+        moved, costs = defaultdict(list), defaultdict(int)
+        for group in sorted(assigned.groupBy("start", nearest).agg(*totals).collect()):
+            start, _, weight, cost, *sums = map(int, group)
+            moved[start].append([value / (weight * _UNITS) for value in sums])
+            costs[start] += cost
+        improved = [start for start in moved if costs[start] < (1 - TOLERANCE) * results[start][0]]
+        running = {start: moved[start] for start in improved}
+        results |= {start: (costs[start], moved[start]) for start in moved}
+    return min(results.values())[1]
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> list[list[float]]:
-    if len(points) <= k:
-        return points.tolist()
-    random = np.random.default_rng(0)
-    return min(_k_means(points, weights, k, random) for _ in range(_STARTS))[1]
 
+def _for_each_start(rows: DataFrame, centres: _Centres) -> DataFrame:
+    """Repeat the rows with each ``start`` and its ``centres``, taken from one literal."""
+    listed = json.dumps([{"start": start, "centres": own} for start, own in centres.items()])
+    starts = F.from_json(F.lit(listed), "array<struct<start:int,centres:array<array<double>>>>")
+    return rows.select("*", F.inline(starts))
 
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """Cost and sorted centres of one weighted run, seeded as in Arthur and Vassilvitskii 2007."""
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.array([np.einsum("ij,ij->i", points - c, points - c) for c in centres])
+def _distances(k: int) -> Column:
+    """The squared distance to each of the ``centres``; null where there are fewer than ``k``."""
 
-    centres, odds = points[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squared_distances(centres).min(axis=0)
-
-    for _ in range(_MAX_STEPS):
-        nearest = squared_distances(centres).argmin(axis=0)
-        mass = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in points.T])
-        previous, centres = centres, np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(previous, centres):
-            break
-    return float((weights * squared_distances(centres).min(axis=0)).sum()), sorted(centres.tolist())
+    def to_centre(number: int) -> Column:
+        centre = F.get("centres", number)
+        gaps = (F.col(name) - centre[axis] for axis, name in enumerate(FIGURES))
+        return sum(gap * gap for gap in gaps)
+
+    return F.array(*map(to_centre, range(k)))
+
+
+def _nearest() -> Column:
+    return (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
