@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.signals import last_known
+from zonecover.operators.joins import lookup
+from zonecover.operators.ordering import first_rows, medians
+from zonecover.storage.scratch import materialize
+
+MILEAGE_BAND_KM = 20_000
 
 LATEST_FIELDS = ["site_name", "make", "model_name", "odometer_km", "price_eur"]
 
@@ -44,3 +49,36 @@ def combine_listings(listings: DataFrame) -> DataFrame:
         last_known(F.col("soh_pct"), "soh_seen").alias("soh_pct"),
         F.max("soh_seen").alias("soh_seen"),
     )
+
+
+def with_market_figures(vehicles: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add ``n_adverts`` and their median health and price, ``market_soh`` and ``market_price``.
+
+    An advert counts if its latest sighting states a possible health and has the vehicle's make,
+    model and band of ``odometer_km``. Names are compared in plain form, and nulls match nothing.
+    """
+    market = ["make", "model_name", "band"]
+
+    def in_market(rows: DataFrame) -> DataFrame:
+        band = F.floor(F.col("odometer_km") / MILEAGE_BAND_KM)
+        return with_plain_names(rows).withColumn("band", band)
+
+    def of(figure: str, column: str) -> Column:
+        return F.max(F.when(F.col("figure") == figure, F.col(column)))
+
+    latest = first_rows(sightings, ["listing_id"], [F.desc("scraped_at")], 1)
+    stated = (
+        in_market(latest.where(stated_health().isNotNull()))
+        .unpivot([*market, "listing_id"], ["soh_pct", "price_eur"], "figure", "value")
+        .dropna()
+    )
+    figures = (
+        medians(materialize(stated), [*market, "figure"], "value", "listing_id")
+        .groupBy(*market)
+        .agg(
+            of("soh_pct", "count").alias("n_adverts"),
+            of("soh_pct", "median").alias("market_soh"),
+            of("price_eur", "median").alias("market_price"),
+        )
+    )
+    return lookup(in_market(vehicles), figures, market, "left").fillna(0, "n_adverts").drop("band")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonecover.operators.joins import lookup
 from zonecover.storage.scratch import materialize
 
 
@@ -31,6 +32,18 @@ def number_rows(
     return placed.join(shifts, [*by, "_part"]).select(*rows.columns, position)
 
 
+def medians(rows: DataFrame, by: Sequence[str], value: str, identifier: str) -> DataFrame:
+    """Each group's ``count`` and exact ``median``. No column may be null.
+
+    Spark's own ``median`` holds a whole group in memory. The ``identifier`` lets even a run of
+    equal values be spread over several tasks.
+    """
+    numbered = number_rows(rows, by, [value, identifier])
+    is_middle = F.abs(2 * F.col("position") - F.col("count") - 1) <= 1
+    middles = lookup(numbered, rows.groupBy(*by).count(), by).where(is_middle)
+    return middles.groupBy(*by, "count").agg(F.avg(value).alias("median"))
+
+
 def first_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:

@@ -22,6 +22,12 @@ def vehicle_days(readings: DataFrame) -> DataFrame:
     return readings.select("vin", F.to_date("ts").alias("day")).distinct()
 
 
+def mileages(history: DataFrame) -> DataFrame:
+    """Each vehicle's highest positive ``odometer_km``; null if it has read none."""
+    readings = latest_readings(history.select("event_id", "vin", "ts", "odometer_km"))
+    return readings.groupBy("vin").agg(F.max(positive_odometer()).alias("odometer_km"))
+
+
 def with_sound_odometer(readings: DataFrame) -> DataFrame:
     """Add ``sound_odometer_km``: the odometer, unless it is not positive or has fallen back."""
     odometer = positive_odometer()

@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 
 from zonecover.jobs import upserts
 from zonecover.models import consumption, health, usage
-from zonecover.operators import activity, places, series
+from zonecover.operators import activity, listings, places, series
 from zonecover.operators.zones import postal_features
 from zonecover.sources.tables import Tables
+from zonecover.storage.folder import Delete
 from zonecover.storage.output import Output
-from zonecover.storage.scratch import output_or_scratch
+from zonecover.storage.scratch import materialize, output_or_scratch
 
 _log = logging.getLogger(__name__)
 
 
 def clean_vehicle_series(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
 ) -> DataFrame:
     """Write one plausible time series per vehicle, as a table by day."""
     cleaned = series.clean_series(_history(spark, data_dir)).withColumn("day", F.to_date("ts"))
-    stored = Output(spark, output_or_scratch(spark, output, "series"))
+    stored = Output(spark, output_or_scratch(spark, output, "series"), delete)
     return stored.replace("series", cleaned.hint("rebalance", "day"), ["day"]).drop("day")
 
 
 def segment_vehicle_phases(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
 ) -> DataFrame:
     """Write each vehicle's charging, driving and parked phases."""
     phases = activity.vehicle_phases(_history(spark, data_dir))
-    return Output(spark, output_or_scratch(spark, output, "phases")).replace("phases", phases)
+    stored = Output(spark, output_or_scratch(spark, output, "phases"), delete)
+    return stored.replace("phases", phases)
 
 
 def vehicle_results_upsert(
@@ -59,6 +61,27 @@ def battery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.battery_health(_history(spark, data_dir), Tables(spark, data_dir)["vehicles"])
 
 
+def vehicle_battery_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
+) -> DataFrame:
+    """Write each vehicle's measured battery health beside that of adverts for its like.
+
+    The reports are stored in order of fleet, so a filter on ``fleet_id`` skips the other files.
+    """
+    tables = Tables(spark, data_dir)
+    history, vehicles = tables["telemetry_history"], tables["vehicles"]
+    measured = (
+        vehicles.select("vin", "fleet_id", "make", "model_name")
+        .join(activity.battery_health(history, vehicles).select("vin", "soh_pct"), "vin")
+        .join(series.mileages(history), "vin", "left")
+    )
+    reports = listings.with_market_figures(measured, tables["battery_listings"]).select(
+        "vin", "fleet_id", "odometer_km", "soh_pct", "n_adverts", "market_soh", "market_price"
+    )
+    stored = Output(spark, output_or_scratch(spark, output, "reports"), delete)
+    return stored.replace("reports", materialize(reports).orderBy("fleet_id", "vin"))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a vehicle sent nothing for more than twelve hours."""
     return series.reporting_gaps(_history(spark, data_dir))
