@@ -5,17 +5,29 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shapefiles import archive, named, shapefile
-from tests.support import put_files, records, ring, shape, square, table, values, write_tables
+from tests.support import (
+    bytes_shuffled,
+    put_files,
+    records,
+    ring,
+    shape,
+    square,
+    table,
+    values,
+    write_tables,
+)
 from zonecover.jobs.imports import ingest_archives, ingest_loose_files
-from zonecover.plans.uploads import check_layer_keys
+from zonecover.plans.uploads import audit_zip_archives, check_layer_keys
 from zonecover.sources.shapefile import read_shapefile, scan_shapefile
 from zonecover.sources.uploads import (
     audit_archives,
     files_in_folder,
     files_in_table,
     scan_loose_bundles,
+    scan_zip_bundles,
     upload_layers,
 )
 from zonecover.storage.output import Output
@@ -73,20 +85,58 @@ def test_holes_parts_null_shapes_and_deleted_records(spark, shape_type):
     assert dict(last["attributes"]) == {"DEP": None, "ID": "1.50", "NOM": None}
 
 
-def test_points_load_and_lines_are_set_aside(spark):
+def test_points_and_lines_load_and_solids_are_set_aside(spark):
     places = [ring((1, 2)), ring((3, 4))]
-    uploads = [shapefile([(places, "", "", "")], shape_type=kind) for kind in (8, 3)]
+    uploads = [shapefile([(places, "", "", "")], shape_type=kind) for kind in (8, 3, 31)]
     uploads.append(shapefile([(None, "", "", "")], deleted=(1,)))
     files = uploaded(spark, *(named("a", components) for components in uploads))
     layers, features = scan_shapefile(upload_layers(files))
-    assert [row["geom"] for row in records(features)] == [{"kind": "Point", "rings": places}]
-    assert values(layers, "upload_id", "problem") == [
-        (0, None),
-        (1, "unreadable: shape type 3 is neither a polygon nor a point"),
-        (2, None),
+    assert [row["geom"] for row in records(features.orderBy("upload_id"))] == [
+        {"kind": kind, "rings": places} for kind in ("Point", "Line")
+    ]
+    assert values(layers.dropna(subset="problem"), "upload_id", "problem") == [
+        (2, "unreadable: shape type 31 is no polygon, line or point")
+    ]
+
+
+def test_no_size_of_a_sidecar_breaks_a_bundle(spark):
+    sidecars = {"prj": b"P" * (2 << 20), "cpg": b"C" * (2 << 20)}
+    files = uploaded(spark, named("a", layer("é", "b") | sidecars))
+    _, features = scan_shapefile(upload_layers(files))
+    assert values(features, "attributes.NOM", F.length("prj")) == [("b", 2 << 20), ("é", 2 << 20)]
+
+
+def test_columns_of_odd_cells(spark):
+    numbers = {"-12.000": "-12", "100": "100", "0.0": "0", "0.50": "0.50", "***": "***", "": None}
+    unusual = {"1.50e+003": "1500", "+7.": "7", "007": "7", "-0.00": "0", ".0": "0", "1e-1": "1e-1"}
+    fields = [("N", "N", 9, 2), ("C", "C", 5, 0), ("C", "C", 1, 0), ("NONE", "C", 0, 0)]
+    columns = [list(numbers), *([cell, "5.0"] for cell in unusual)]
+    text = "a\0b \0"
+    uploads = [shapefile([(None, cell, text, "x", "") for cell in own], fields) for own in columns]
+    _, features = scan_shapefile(upload_layers(uploaded(spark, *(named("a", u) for u in uploads))))
+    expected = numbers | unusual | {"5.0": "5"}
+    in_order = records(features.orderBy("upload_id", "record_no"))
+    assert [dict(row["attributes"]) for row in in_order] == [
+        {"N": expected[cell], "C": "a\0b", "NONE": None} for own in columns for cell in own
     ]
 
 
+def test_the_shadow_files_of_a_mac_archive_are_ignored(spark):
+    members = named("layer/a", layer("real")) | {"__MACOSX/layer/._a.shp": b"shadow"}
+    _, features = scan_shapefile(scan_zip_bundles(uploaded(spark, {"a.zip": archive(members)})))
+    assert values(features, "shp_path", "attributes.NOM") == [("layer/a.shp", "real")]
+
+
+@pytest.mark.parametrize("plan", [audit_zip_archives, check_layer_keys])
+def test_the_bytes_of_archives_are_not_shuffled(spark, tmp_path, plan):
+    padded = archive(named("a", layer("x")) | {"noise.bin": Random(0).randbytes(1 << 20)})
+    settings = [{"upload_id": 0, "map_mode": "dept"}]
+    write_tables(tmp_path, bundle_files=file_rows({"a.zip": padded}), layer_uploads=settings)
+    before = bytes_shuffled(spark)
+    assert len(plan(spark, str(tmp_path)).collect()) == 1
+    assert bytes_shuffled(spark) - before < len(padded) / 10
+
+
 def test_text_is_decoded_as_the_code_page_says(spark):
     cases = [(b"UTF-8\n", "utf-8", "Œé"), (b"1252", "cp1252", "Œé"), (b"", "latin-1", "é")]
     uploads = [

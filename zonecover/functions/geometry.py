@@ -7,8 +7,9 @@ and holes the other way. A ring whose last point differs from its first is read
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The kinds of geometry. Each place of a point geometry is a ring of one point.
-POLYGON, POINT = "Polygon", "Point"
+# The kinds of geometry. The parts of a line are stored as rings too, but stay open, and each place
+# of a point geometry is a ring of one point.
+POLYGON, LINE, POINT = "Polygon", "Line", "Point"
 
 RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
 GEOMETRY_TYPE = f"struct<kind:string,rings:{RINGS_TYPE}>"

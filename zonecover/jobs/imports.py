@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecover.session import spread
 from zonecover.sources.request_csv import csv_files_in_folder, scan_codes_csv
 from zonecover.sources.shapefile import scan_shapefile
 from zonecover.sources.uploads import (
@@ -25,14 +26,18 @@ class Imported(NamedTuple):
     quarantine: DataFrame
 
 
-def ingest_archives(spark: SparkSession, inbox: Location, output: Location) -> Imported:
+def ingest_archives(
+    spark: SparkSession, inbox: Location, output: Location, catalogue: DataFrame | None = None
+) -> Imported:
     """Load the shapefile of every ZIP archive under ``inbox`` into the table ``features``."""
-    return ingest_bundles(scan_zip_bundles(files_in_folder(spark, inbox)), output)
+    return ingest_bundles(scan_zip_bundles(files_in_folder(spark, inbox, catalogue)), output)
 
 
-def ingest_loose_files(spark: SparkSession, inbox: Location, output: Location) -> Imported:
+def ingest_loose_files(
+    spark: SparkSession, inbox: Location, output: Location, catalogue: DataFrame | None = None
+) -> Imported:
     """Load every bundle of loose components under ``inbox`` into the table ``features``."""
-    return ingest_bundles(scan_loose_bundles(files_in_folder(spark, inbox)), output)
+    return ingest_bundles(scan_loose_bundles(files_in_folder(spark, inbox, catalogue)), output)
 
 
 def ingest_bundles(bundles: DataFrame, output: Location) -> Imported:
@@ -44,7 +49,8 @@ def ingest_bundles(bundles: DataFrame, output: Location) -> Imported:
     is_first_load = not stored.loads()
     if not is_first_load:
         seen = stored.current("inputs", BUNDLE_KEY)
-        bundles = materialize(bundles.join(seen, [*BUNDLE_KEY, "version"], "left_anti"))
+        unseen = bundles.join(seen, [*BUNDLE_KEY, "version"], "left_anti")
+        bundles = materialize(spread(unseen, *BUNDLE_KEY))
     if is_first_load or not bundles.isEmpty():
         layers, features = scan_shapefile(bundles)
         _add_load(stored, layers, "features", features)

@@ -1,9 +1,14 @@
-"""Checks on uploaded shapefiles."""
+"""Checking uploaded shapefiles, and publishing them as layers."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecover.functions.geometry import POLYGON, area, point_count, ring_count
+from zonecover.jobs.publishing import DEGREES, publish_layers
 from zonecover.operators import coverage
+from zonecover.operators.joins import lookup
 from zonecover.operators.layer_keys import (
     key_uploaded_features,
     with_key_attribute,
@@ -12,6 +17,7 @@ from zonecover.operators.layer_keys import (
 from zonecover.sources import uploads
 from zonecover.sources.shapefile import scan_shapefile
 from zonecover.sources.tables import Tables
+from zonecover.storage.scratch import output_or_scratch
 
 
 def validate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +41,37 @@ def check_layer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_uploaded_layers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store each upload as a layer for the map jobs, and describe its features as read back.
+
+    The layers are dated on the day of the newest file.
+    """
+    tables, output = Tables(spark, data_dir), output_or_scratch(spark, output, "published")
+    files = uploads.files_in_table(tables["bundle_files"])
+    day = files.agg(F.max(F.to_date("uploaded_at"))).first()[0] or date(1970, 1, 1)
+    published = publish_layers(files, tables["layer_uploads"], output, day)
+
+    attributes, kind, rings = F.col("attributes"), F.col("geom.kind"), F.col("geom.rings")
+    typed = {
+        "alt_moy": F.coalesce(attributes["ALT_MOY"]["double"], attributes["ALT_MOY"]["integer"]),
+        "rural": attributes["RURAL"]["boolean"],
+        "maj": attributes["MAJ"]["date"],
+    }
+    measured = {
+        "kind": F.lower(kind),
+        "n_parts": ring_count(rings),
+        "n_points": point_count(rings),
+        "area": F.when(kind == POLYGON, area(rings)).otherwise(0.0),
+    }
+    in_degrees = F.when(F.col("prj").isNotNull(), F.col("crs").eqNullSafe(DEGREES))
+    units = published.layers.select("layer_id", in_degrees.alias("in_degrees"))
+    stored = ["upload_id", "record_no", "dep", "code_post", "nom", "population"]
+    described = lookup(published.features.withColumns(typed | measured), units, "layer_id")
+    return described.select(*stored, *typed, "in_degrees", *measured)
+
+
 def input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for a run: uploaded files, stored features and request rows."""
     tables = Tables(spark, data_dir)

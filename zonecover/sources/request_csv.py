@@ -60,6 +60,7 @@ def csv_files_in_folder(
     """Each map's newest file in a folder laid out as ``map_id=7/<name>``.
 
     ``columns`` names the code column: for all maps, or per map as ``(map_id, csv_column)``.
+    If that table has a ``file_name`` too, the file may be stored under any other.
     """
     map_id, name = folder_number(F.col("path"), "map_id"), F.substring_index("path", "/", -1)
     listed = list_files(spark, location).withColumn("map_id", map_id)
@@ -69,9 +70,12 @@ def csv_files_in_folder(
         percent_decoded(name).alias("file_name"),
         stored_blob(Folder.at(spark, location), F.col("path")).alias("file"),
     )
-    if isinstance(columns, DataFrame):
-        return files.join(columns.select("map_id", "csv_column"), "map_id", "left")
-    return files.withColumn("csv_column", F.lit(columns).cast("string"))
+    if not isinstance(columns, DataFrame):
+        return files.withColumn("csv_column", F.lit(columns).cast("string"))
+    sent_as = F.col("file_name") if "file_name" in columns.columns else F.lit(None)
+    known = columns.select("map_id", "csv_column", sent_as.alias("sent_as"))
+    named = files.join(known, "map_id", "left")
+    return named.withColumn("file_name", F.coalesce("sent_as", "file_name")).drop("sent_as")
 
 
 def single_csv_file(spark: SparkSession, path: Location, column: str | None = None) -> DataFrame:

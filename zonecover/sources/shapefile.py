@@ -1,11 +1,12 @@
 """Loading shapefile bundles into tables.
 
-One task streams a bundle and cuts it into slices of records without looking into them. The slices
-are then shuffled and decoded in parallel, so a national layer does not hold up a single task.
+One task streams a bundle and cuts it into slices of records. It decodes the first, which for most
+bundles is the only one. Further slices are shuffled and decoded in parallel, so a national layer
+does not hold up a single task.
 """
 
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonecover.arrays import in_batches
+from zonecover.functions.attributes import declared_type, typed_values
 from zonecover.functions.geometry import GEOMETRY_TYPE
-from zonecover.operators.joins import lookup
+from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.session import spread
 from zonecover.sources.blobs import BlobOpener, stored_blob
 from zonecover.sources.shapefile_format import (
@@ -37,11 +38,12 @@ _FIELD = "struct<name:string,kind:string,start:int,width:int,decimals:int>"
 _LAYOUT = f"struct<fields:array<{_FIELD}>,n_records:long,record_bytes:int,encoding:string>"
 _SLICE = "struct<first_record_no:long,shape_bytes:array<long>,shapes:binary,records:binary>"
 _NOTES = f"origin {_ORIGIN}, layout {_LAYOUT}, prj string, problem string"
-_CUT = f"{_NOTES}, slice {_SLICE}"
-_DECODED = f"{_NOTES}, record_no long, attributes map<string,string>, geom {GEOMETRY_TYPE}"
+_FEATURE = f"record_no long, attributes map<string,string>, geom {GEOMETRY_TYPE}"
+# A row is a note on a bundle, a slice that is still to be decoded, or a feature.
+_ROW = f"{_NOTES}, slice {_SLICE}, {_FEATURE}"
 
-# A .prj or .cpg file is one line of text; anything beyond this size is not one.
-_MAX_TEXT_BYTES = 1 << 20
+# A .prj text is copied into the features as they are decoded. A longer one is joined to them.
+_COPIED_PRJ_CHARACTERS = 2048
 
 
 class LoadedBundles(NamedTuple):
@@ -61,33 +63,40 @@ def scan_shapefile(bundles: DataFrame, keep_shapes: bool = True) -> LoadedBundle
 
     Without ``keep_shapes`` they are still checked, but ``geom`` is null.
     """
-    cut_schema, decoded_schema = (to_arrow_schema(StructType.fromDDL(s)) for s in (_CUT, _DECODED))
+    schema = to_arrow_schema(StructType.fromDDL(_ROW))
+
+    def decode(rows: DataFrame, source: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            given = (row for batch in batches for row in batch.to_pylist())
+            return _decode_slices(source(given), schema)
+
+        decoded = rows.mapInArrow(run, _ROW)
+        return materialize(decoded.withColumn("geom", F.when(F.lit(keep_shapes), F.col("geom"))))
+
     origin = F.struct(*BUNDLE_KEY, "file_id", "version", "shp_path").alias("origin")
-    slices = (
-        spread(bundles, *BUNDLE_KEY)
-        .select(origin, "problem", "archive", *COMPONENTS)
-        .mapInArrow(lambda batches: _cut_bundles(batches, cut_schema), _CUT)
-    )
-    decoded = materialize(
-        spread(slices, "origin", "slice.first_record_no")
-        .mapInArrow(lambda batches: _decode_slices(batches, decoded_schema), _DECODED)
-        .withColumn("geom", F.when(F.lit(keep_shapes), F.col("geom")))
-    )
+    decoded = decode(bundles.select(origin, "problem", "archive", *COMPONENTS), _cut_bundles)
+    postponed = decoded.where(F.col("slice").isNotNull())
+    if not postponed.isEmpty():
+        rest = decode(spread(postponed, "origin", "slice.first_record_no"), iter)
+        decoded = decoded.where(F.col("slice").isNull()).union(rest)
 
-    is_record = F.col("record_no").isNotNull()
+    is_record, is_broken = F.col("record_no").isNotNull(), F.col("problem").isNotNull()
     notes = ["fields", "prj", "problem"]
-    layers = (
+    layers = materialize(
         decoded.where(~is_record)
         .withColumn("fields", F.col("layout.fields"))
         .groupBy("origin")
         .agg(*(F.min(name).alias(name) for name in notes))
     )
-    sound = layers.where(F.col("problem").isNull()).select("origin", "prj")
+    unusual = layers.where(is_broken | (F.length("prj") > _COPIED_PRJ_CHARACTERS))
+    unusual = unusual.select("origin", "problem", F.col("prj").alias("long_prj"))
+    prj = F.coalesce("prj", "long_prj").alias("prj")
     features = (
         decoded.where(is_record)
-        .drop("prj")
-        .transform(lookup, sound, "origin")
-        .select("origin.*", "record_no", "attributes", "geom", "prj")
+        .drop("problem")
+        .transform(lookup, broadcast_if_small(unusual), "origin", "left")
+        .where(~is_broken)
+        .select("origin.*", "record_no", "attributes", "geom", prj)
     )
     return LoadedBundles(layers.select("origin.*", *notes), features)
 
@@ -121,18 +130,11 @@ def read_shapefile(spark: SparkSession, path: Location) -> DataFrame:
         "crs": F.col("prj"),
     }
     for field in layer.fields:
-        text = F.col("attributes")[field.name]
-        number = text.try_cast("double" if field.decimals or field.kind == "F" else "long")
-        typed = {
-            "N": number,
-            "F": number,
-            "L": text.try_cast("boolean"),
-            "D": F.try_to_date(text, "yyyyMMdd"),
-        }
         column_name = field.name
         while column_name.lower() in map(str.lower, columns):
             column_name += "_"
-        columns[column_name] = typed.get(field.kind, text)
+        text = F.col("attributes")[field.name]
+        columns[column_name] = typed_values(text)[declared_type(field.kind, field.decimals)]
     return features.select(*(column.alias(name) for name, column in columns.items()))
 
 
@@ -141,19 +143,11 @@ def _is_component_of(name: str, stem: str) -> bool:
     return own_stem == stem and extension.lower() in COMPONENTS
 
 
-def _cut_bundles(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _cut_bundles(bundles: Iterator[dict]) -> Iterator[dict]:
     opener = BlobOpener()
-    rows = (
-        {"origin": bundle["origin"], **row}
-        for batch in batches
-        for bundle in batch.to_pylist()
-        for row in _cut_or_explain(bundle, opener)
-    )
-
-    def n_bytes(row: dict) -> int:
-        return len(row["slice"]["shapes"]) + len(row["slice"]["records"]) if "slice" in row else 0
-
-    return in_batches(rows, schema, n_bytes)
+    for bundle in bundles:
+        for row in _cut_or_explain(bundle, opener):
+            yield {"origin": bundle["origin"], **row}
 
 
 def _cut_or_explain(bundle: dict, opener: BlobOpener) -> Iterator[dict]:
@@ -165,10 +159,12 @@ def _cut_or_explain(bundle: dict, opener: BlobOpener) -> Iterator[dict]:
         with ExitStack() as stack:
             parts = _open_parts(bundle, opener, stack)
             encoding = text_encoding(_text(parts.get("cpg")))
-            layout = read_layout(parts["dbf"], encoding)
-            yield {"layout": layout, "prj": _text(parts.get("prj"))}
+            layout, prj = read_layout(parts["dbf"], encoding), _text(parts.get("prj"))
+            yield {"layout": layout, "prj": prj}
+            copied = prj if len(prj or "") <= _COPIED_PRJ_CHARACTERS else None
             for piece in cut_slices(parts["shp"], parts["shx"], parts["dbf"], layout):
-                yield {"layout": layout, "slice": piece}
+                postpone = piece["first_record_no"] > 1
+                yield {"layout": layout, "prj": copied, "slice": piece, "postpone": postpone}
             # An archive member's checksum is only verified once it has been read to its end.
             for file, _ in parts.values():
                 while file.read(SLICE_BYTES):
@@ -194,32 +190,33 @@ def _open_parts(bundle: dict, opener: BlobOpener, stack: ExitStack) -> dict[str,
 
 
 def _text(part: Part | None) -> str | None:
-    if part is None:
-        return None
-    file, size = part
-    if size > _MAX_TEXT_BYTES:
-        raise ValueError("the .prj or .cpg file is too large to be one")
-    return file.read().decode("utf-8-sig", "replace")
-
-
-def _decode_slices(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        notes = []
-        for origin, row in zip(batch["origin"], batch.to_pylist()):
-            if row["slice"] is None:
-                notes.append(row)
-                continue
-            try:
-                columns = decode_slice(row["slice"], row["layout"])
-            except Exception as error:
-                if not is_damage(error):
-                    raise
-                notes.append({"origin": row["origin"], "problem": f"unreadable: {error}"})
-                continue
-            n_records = len(columns["record_no"])
-            absent = {field.name: pa.nulls(n_records, field.type) for field in schema}
-            columns["origin"] = pa.repeat(origin, n_records)
-            yield pa.RecordBatch.from_pydict(absent | columns, schema)
-        yield pa.RecordBatch.from_pylist(notes, schema)
+    return part and part[0].read().decode("utf-8-sig", "replace")
+
+
+def _decode_slices(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn the slices that are not postponed into features, and pass all other rows on."""
+    waiting, n_bytes = [], 0
+    for row in rows:
+        waiting.append(_decoded(row, schema))
+        n_bytes += waiting[-1].get_total_buffer_size()
+        if n_bytes >= SLICE_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _decoded(row: dict, schema: pa.Schema) -> pa.RecordBatch:
+    if not row.get("slice") or row.get("postpone"):
+        return pa.RecordBatch.from_pylist([row], schema)
+    try:
+        columns = decode_slice(row["slice"], row["layout"])
+    except Exception as error:
+        if not is_damage(error):
+            raise
+        return _decoded({"origin": row["origin"], "problem": f"unreadable: {error}"}, schema)
+    n_records = len(columns["record_no"])
+    for field in (field for field in schema if field.name not in columns):
+        value = row[field.name] if field.name in ("origin", "prj") else None
+        columns[field.name] = pa.repeat(pa.scalar(value, field.type), n_records)
+    return pa.RecordBatch.from_pydict(columns, schema)

@@ -4,6 +4,7 @@ Anything that does not follow it raises ``ValueError`` or ``struct.error``.
 """
 
 import codecs
+import re
 import struct
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
@@ -12,9 +13,10 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from zonecover.arrays import Shapes
-from zonecover.functions.geometry import POINT, POLYGON
+from zonecover.functions.geometry import LINE, POINT, POLYGON
 
 SLICE_RECORDS = 8192
 SLICE_BYTES = 4 << 20
@@ -25,10 +27,14 @@ _RECORD_HEADER_BYTES = 8
 _NULL_SHAPE = 0
 # Shape types: plain, with heights and with measures. Those follow the points and are not read.
 _POINT_SHAPES = (1, 11, 21)
+_LINE_SHAPES = (3, 13, 23)
 _POLYGON_SHAPES = (5, 15, 25)
 _MULTIPOINT_SHAPES = (8, 18, 28)
 _DELETED = ord("*")
 _DEFAULT_ENCODING = "latin-1"
+# A whole number as it is usually written, and the numbers that are written in some other way.
+_PLAIN_WHOLE_NUMBER = r"^(0|-?[1-9][0-9]*)\.0*$"
+_UNUSUAL_NUMBER = re.compile(r"[+eE]|(?:\A|\0)(?:-?0[0-9]|-?\.|-0\.?0*(?:\0|\Z))")
 
 Part = tuple[BinaryIO, int]
 
@@ -86,28 +92,47 @@ def cut_slices(shp: Part, shx: Part, dbf: Part, layout: dict) -> Iterator[dict]:
 
 def decode_slice(piece: dict, layout: dict) -> dict[str, pa.Array]:
     """The undeleted records of a slice, as ``record_no``, ``attributes`` and ``geom``."""
-    width, ends = layout["record_bytes"], np.cumsum([0, *piece["shape_bytes"]]).tolist()
-    live = [i for i, flag in enumerate(piece["records"][::width]) if flag != _DELETED]
-    records = [piece["records"][i * width : (i + 1) * width] for i in live]
-    shapes = [piece["shapes"][ends[i] + _RECORD_HEADER_BYTES : ends[i + 1]] for i in live]
+    records = np.frombuffer(piece["records"], np.uint8).reshape(-1, layout["record_bytes"])
+    live, ends = np.flatnonzero(records[:, 0] != _DELETED), np.cumsum([0, *piece["shape_bytes"]])
+    spans = zip((ends[live] + _RECORD_HEADER_BYTES).tolist(), ends[live + 1].tolist())
     return dict(
-        record_no=pa.array([piece["first_record_no"] + i for i in live], pa.int64()),
-        attributes=pa.array(
-            [_attributes(record, layout) for record in records], pa.map_(pa.string(), pa.string())
-        ),
-        geom=_geometries(shapes),
+        record_no=pa.array(piece["first_record_no"] + live),
+        attributes=_attributes(records[live], layout),
+        geom=_geometries([piece["shapes"][start:end] for start, end in spans]),
     )
 
 
-def _attributes(record: bytes, layout: dict) -> dict[str, str | None]:
-    values: dict[str, str | None] = {}
+def _attributes(records: np.ndarray, layout: dict) -> pa.MapArray:
+    """Each record's texts by field name, decoded by column. Of equal names the first counts."""
+    columns: dict[str, pa.Array] = {}
     for field in layout["fields"]:
-        raw = record[field["start"] : field["start"] + field["width"]]
-        text = raw.rstrip(b" \0").lstrip(b" ").decode(layout["encoding"])
-        if text and field["kind"] in "NF":
-            text = _without_idle_decimals(text)
-        values.setdefault(field["name"], text or None)
-    return values
+        cells = records[:, field["start"] : field["start"] + field["width"]]
+        texts = _column_texts(cells, layout["encoding"])
+        column = _plain_numbers(texts) if field["kind"] in "NF" else pa.array(texts, pa.string())
+        columns.setdefault(field["name"], column)
+    record, field = np.indices((len(records), len(columns))).reshape(2, -1)
+    values = pa.chunked_array(columns.values(), pa.string()).combine_chunks()
+    values = pc.if_else(pc.equal(values, ""), None, values).take(field * len(records) + record)
+    names = pa.array(columns.keys(), pa.string()).take(field)
+    return pa.MapArray.from_arrays(np.arange(len(records) + 1) * len(columns), names, values)
+
+
+def _column_texts(cells: np.ndarray, encoding: str) -> list[str]:
+    """The rows of a matrix of bytes as texts, without the spaces around them."""
+    if not cells.size:
+        return [""] * len(cells)
+    padded = np.frombuffer(cells.tobytes(), f"S{cells.shape[1]}")
+    raw = np.strings.lstrip(np.strings.rstrip(padded, b"\0 "), b" ").tolist()
+    texts = b"\0".join(raw).decode(encoding).split("\0")
+    # Only a cell that holds the separator itself has to be decoded on its own.
+    return texts if len(texts) == len(raw) else [cell.decode(encoding) for cell in raw]
+
+
+def _plain_numbers(texts: list[str]) -> pa.Array:
+    """The texts of a numeric field, with whole numbers in their shortest form."""
+    if _UNUSUAL_NUMBER.search("\0".join(texts)):
+        return pa.array(map(_without_idle_decimals, texts), pa.string())
+    return pc.replace_substring_regex(pa.array(texts, pa.string()), _PLAIN_WHOLE_NUMBER, r"\1")
 
 
 def _without_idle_decimals(text: str) -> str:
@@ -147,14 +172,15 @@ def _shape_parts(shape: bytes) -> tuple[str | None, list[int], bytes]:
     if shape_type in _MULTIPOINT_SHAPES:
         xy = coordinates(40, *struct.unpack_from("<I", shape, 36))
         return POINT, [1] * (len(xy) // 16), xy
-    if shape_type not in _POLYGON_SHAPES:
-        raise ValueError(f"shape type {shape_type} is neither a polygon nor a point")
+    if shape_type not in _POLYGON_SHAPES + _LINE_SHAPES:
+        raise ValueError(f"shape type {shape_type} is no polygon, line or point")
     n_rings, n_points = struct.unpack_from("<II", shape, 36)
     xy = coordinates(44 + 4 * n_rings, n_points)
     limits = [*struct.unpack_from(f"<{n_rings}I", shape, 44), n_points]
     if limits[0] != 0 or limits != sorted(limits):
         raise ValueError("a shape's rings are out of order")
-    return POLYGON, [end - start for start, end in pairwise(limits)], xy
+    kind = LINE if shape_type in _LINE_SHAPES else POLYGON
+    return kind, [end - start for start, end in pairwise(limits)], xy
 
 
 def _declared_bytes(part: Part, name: str) -> int:

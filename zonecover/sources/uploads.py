@@ -3,6 +3,8 @@
 *Files* are rows of ``(upload_id, file_id, file_path, file)``, where ``file`` is a blob and a higher
 ``file_id`` is newer. A *bundle* is the components of one shapefile: loose files with one stem, or
 such members of a ZIP archive. The case of an extension never matters.
+
+Bundles come out spread over the cluster, so they can be decoded where they are.
 """
 
 import lzma
@@ -12,11 +14,12 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecover.functions.labels import join_names
 from zonecover.functions.paths import file_extension, file_stem, folder_number, percent_decoded
+from zonecover.operators.joins import broadcast_if_small
 from zonecover.operators.ordering import first_rows
 from zonecover.session import spread
 from zonecover.sources.blobs import BLOB_TYPE, BlobOpener, inline_blob, stored_blob
@@ -29,6 +32,10 @@ REQUIRED = ["dbf", "shp", "shx"]
 # What identifies a bundle: the archive's path, or the loose files' stem with ".shp".
 BUNDLE_KEY = ["upload_id", "source"]
 
+_FILE = ["upload_id", "file_id", "file_path"]
+# macOS packs a shadow of every file into this folder.
+_MAC_METADATA = r"(\A|/)__MACOSX/"
+
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -47,20 +54,30 @@ def is_damage(error: Exception) -> bool:
     return is_bad_bzip2 or isinstance(error, _DAMAGE)
 
 
-def files_in_folder(spark: SparkSession, location: Location) -> DataFrame:
+def files_in_folder(
+    spark: SparkSession, location: Location, catalogue: DataFrame | None = None
+) -> DataFrame:
     """The files of a folder tree laid out as ``upload_id=7/file_id=42/<path>``.
 
     Both levels are optional. Without the first a file belongs to upload 0; without the second its
     modification time tells how new it is. ``%XX`` escapes in the path are undone.
+
+    Users' file names need not be fit for a file system. With a ``catalogue`` that gives the
+    ``file_path`` of each ``file_id``, files may be stored under any name.
     """
     path = F.col("path")
     own_path = F.regexp_replace(path, r"\A(upload_id=-?\d+/)?(file_id=-?\d+/)?", "")
-    return list_files(spark, location).select(
+    files = list_files(spark, location).select(
         F.coalesce(folder_number(path, "upload_id"), F.lit(0)).alias("upload_id"),
         F.coalesce(folder_number(path, "file_id"), "modified_ns").alias("file_id"),
         percent_decoded(own_path).alias("file_path"),
         stored_blob(Folder.at(spark, location), path).alias("file"),
     )
+    if catalogue is None:
+        return files
+    names = catalogue.select("file_id", F.col("file_path").alias("sent_as"))
+    named = files.join(names, "file_id", "left")
+    return named.withColumn("file_path", F.coalesce("sent_as", "file_path")).select(*files.columns)
 
 
 def files_in_table(table: DataFrame) -> DataFrame:
@@ -98,7 +115,7 @@ def audit_archives(files: DataFrame) -> DataFrame:
         .when(F.col("missing") != "", "incomplete")
         .otherwise("ok")
     )
-    return _with_first_layer(_archives(files)).select(
+    return _with_first_layer(_with_members(_archives(files))).select(
         "file_id",
         "upload_id",
         status.alias("status"),
@@ -110,27 +127,15 @@ def audit_archives(files: DataFrame) -> DataFrame:
 
 
 def scan_zip_bundles(files: DataFrame) -> DataFrame:
-    """One bundle per current archive: the one with the first ``.shp`` path, at any depth."""
-    newest = first_rows(_archives(files), ["upload_id", "file_path"], [F.desc("file_id")], 1)
-    problem = (
-        F.when(F.col("members").isNull(), "not a complete ZIP archive")
-        .when(F.col("shp").isNull(), "no .shp file in the archive")
-        .otherwise(_incomplete(F.col("missing")))
-    )
-    members = [
-        F.when(F.col(name).isNotNull(), stored_blob(None, F.col(name))).alias(name)
-        for name in COMPONENTS
-    ]
-    return _with_first_layer(newest).select(
-        "upload_id",
-        F.col("file_path").alias("source"),
-        "file_id",
-        F.col("file_id").alias("version"),
-        F.col("shp").alias("shp_path"),
-        problem.alias("problem"),
-        F.col("file").alias("archive"),
-        *members,
+    """One bundle per current archive: that of the first ``.shp`` path outside ``__MACOSX``."""
+    by_path = Window.partitionBy("upload_id", "file_path")
+    newest = (
+        spread(_archives(files), "upload_id", "file_path")
+        .withColumn("age", F.row_number().over(by_path.orderBy(F.desc("file_id"))))
+        .where(F.col("age") == 1)
     )
+    real_members = F.filter("members", lambda member: ~member.rlike(_MAC_METADATA))
+    return _zipped_bundles(_with_members(newest).withColumn("members", real_members))
 
 
 def scan_loose_bundles(files: DataFrame) -> DataFrame:
@@ -144,7 +149,7 @@ def scan_loose_bundles(files: DataFrame) -> DataFrame:
     file_ids = [F.col(f"{name}.file_id") for name in COMPONENTS]
     missing = _missing({name: F.col(name).isNotNull() for name in REQUIRED})
     return (
-        loose_components(files)
+        spread(loose_components(files), "upload_id", "stem")
         .groupBy("upload_id", "stem")
         .agg(*chosen)
         .select(
@@ -161,12 +166,49 @@ def scan_loose_bundles(files: DataFrame) -> DataFrame:
 
 
 def upload_layers(files: DataFrame) -> DataFrame:
-    """Each upload's one bundle: that of its newest archive, or else the first loose one."""
-    newest = first_rows(_archives(files), ["upload_id"], [F.desc("file_id"), "file_path"], 1)
-    zipped = _archives(files).select("upload_id").distinct()
-    loose = scan_loose_bundles(files.join(zipped, "upload_id", "left_anti"))
-    first_loose = first_rows(loose, ["upload_id"], [F.asc_nulls_last("shp_path"), "source"], 1)
-    return scan_zip_bundles(newest).unionByName(first_loose.drop("position"))
+    """Each upload's one bundle: that of its newest archive, or else the first loose one.
+
+    Files are chosen by name. The bytes of an archive then stay where they are, and those of loose
+    files move once, to meet the rest of their bundle.
+    """
+    names, is_shp = files.select(*_FILE), F.col("component") == "shp"
+    archives = _archives(names).select("upload_id", "file_id", F.col("file_path").alias("source"))
+    loose = loose_components(names).select(
+        "upload_id",
+        F.when(is_shp, F.col("file_path")).alias("shp_path"),
+        F.concat("stem", F.lit(".shp")).alias("source"),
+    )
+    preference = [F.desc_nulls_last("file_id"), F.asc_nulls_last("shp_path"), "source"]
+    offers = archives.unionByName(loose, allowMissingColumns=True)
+    chosen = broadcast_if_small(first_rows(offers, ["upload_id"], preference, 1))
+
+    own_archives = _archives(files).withColumn("source", F.col("file_path"))
+    own_archives = own_archives.join(chosen, [*BUNDLE_KEY, "file_id"], "left_semi")
+    own_loose = loose_components(files).withColumn("source", F.concat("stem", F.lit(".shp")))
+    own_loose = own_loose.join(chosen, BUNDLE_KEY, "left_semi")
+    return _zipped_bundles(_with_members(own_archives)).unionByName(scan_loose_bundles(own_loose))
+
+
+def _zipped_bundles(archives: DataFrame) -> DataFrame:
+    problem = (
+        F.when(F.col("members").isNull(), "not a complete ZIP archive")
+        .when(F.col("shp").isNull(), "no .shp file in the archive")
+        .otherwise(_incomplete(F.col("missing")))
+    )
+    members = [
+        F.when(F.col(name).isNotNull(), stored_blob(None, F.col(name))).alias(name)
+        for name in COMPONENTS
+    ]
+    return _with_first_layer(archives).select(
+        "upload_id",
+        F.col("file_path").alias("source"),
+        "file_id",
+        F.col("file_id").alias("version"),
+        F.col("shp").alias("shp_path"),
+        problem.alias("problem"),
+        F.col("file").alias("archive"),
+        *members,
+    )
 
 
 def _archives(files: DataFrame) -> DataFrame:
@@ -185,16 +227,19 @@ def _incomplete(missing: Column) -> Column:
     return F.when(missing != "", F.concat(F.lit("missing files: "), missing))
 
 
+def _with_members(archives: DataFrame) -> DataFrame:
+    """Add the paths of an archive's ``members``; null if it is not a complete one."""
+    return archives.withColumn("members", F.arrow_udf(_member_names, "array<string>")("file"))
+
+
 def _with_first_layer(archives: DataFrame) -> DataFrame:
-    """Add ``members``, the ``layers`` among them, and the first layer's member per component."""
+    """Add the ``layers`` among the ``members``, and the first layer's member per component."""
 
     def having(members: str, name: str) -> Column:
         return F.filter(members, lambda member: _component_of(member) == name)
 
     return (
-        spread(archives, "upload_id", "file_id", "file_path")
-        .withColumn("members", F.arrow_udf(_member_names, "array<string>")("file"))
-        .withColumn("layers", having("members", "shp"))
+        archives.withColumn("layers", having("members", "shp"))
         .withColumn("stem", file_stem(F.array_min("layers")))
         .withColumn("own", F.filter("members", lambda member: file_stem(member) == F.col("stem")))
         .withColumns({name: F.array_min(having("own", name)) for name in COMPONENTS})
