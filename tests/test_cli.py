@@ -1,10 +1,12 @@
 import pytest
 
+from tests.images import half_clear_red_logo, read_png
 from tests.messages import A, message
 from tests.shapefiles import named, shapefile
-from tests.support import files_below, put_files, shape, square, values, write_tables
+from tests.support import files_below, local, put_files, shape, square, values, write_tables
 from zonecover.cli import main
 from zonecover.storage.history import History
+from zonecover.storage.landing import Landing
 
 LAYER = shapefile([([square(0, 0)], "01", "1000", ""), ([square(1, 0)], "59", "59000", "")])
 
@@ -60,6 +62,29 @@ def test_folders_of_uploads_and_requests(run, tmp_path):
     assert "bad_layer" in run(f"draw-uploads --inbox ~/in {settings} --output ~/uploads")
 
 
+def test_uploads_are_drawn_as_bitmaps_with_colours_and_a_logo(run, tmp_path):
+    put_files(tmp_path, named("in/a", LAYER) | {"logo.png": half_clear_red_logo()})
+    write_tables(tmp_path, layer_uploads=[{"upload_id": 0, "map_mode": "dept"}])
+    look = "--formats png --dpi 20 --logo ~/logo.png --color-active #0000ff"
+    run(f"draw-uploads --inbox ~/in --uploads ~/layer_uploads.parquet {look} --output ~/out")
+    pixels, _ = read_png((tmp_path / "out/maps/load=1/0/carte_départements.png").read_bytes())
+    assert {(255, 0, 0), (0, 0, 255)} <= set(map(tuple, pixels.reshape(-1, 3).tolist()))
+
+
+def test_a_published_upload_serves_as_a_layer(run, tmp_path):
+    put_files(tmp_path / "in", named("a", LAYER))
+    write_tables(
+        tmp_path,
+        layer_uploads=[{"upload_id": 0, "map_mode": "dept"}],
+        map_requests=[{"map_id": 7, "layer_id": 1, "map_mode": "postal", "zone_list": "01000"}],
+    )
+    uploads = "--inbox ~/in --uploads ~/layer_uploads.parquet"
+    run(f"publish-layers {uploads} --date 2025-03-01 --output ~/data")
+    (tmp_path / "data/map_requests.parquet").symlink_to(tmp_path / "map_requests.parquet")
+    run("draw-requests --data ~/data --output ~/out")
+    assert files_below(tmp_path / "out/maps") == ["load=1/7/carte_codes_postaux.svg"]
+
+
 def test_a_message_goes_from_the_stream_to_the_history(spark, run, tmp_path):
     messages = [message(day, A, f"{day} 12:00") for day in (14, 15, 16)]
     write_tables(tmp_path, telemetry_messages=messages)
@@ -67,7 +92,9 @@ def test_a_message_goes_from_the_stream_to_the_history(spark, run, tmp_path):
     run("land --source ~/telemetry_m* --landing ~/landing --once")
     run(f"compact {folders} --run-date 2025-03-16 --released ~/released")
     (released,) = values(spark.read.text(str(tmp_path / "released")), "value")
-    assert f"{A}/2025-03-15" in released and len(files_below(tmp_path / "landing/temp")) == 3
+    assert f"{A}/day=2025-03-15/" in released and len(files_below(tmp_path / "landing/temp")) == 3
+    local(released).unlink()
+    assert values(Landing(spark, tmp_path / "landing").lines(), "event_id") == [14, 16]
 
     assert run(f"reconcile {folders}").count(A) == 2
     assert "2 readings added" in run(f"resume {folders} --quarantine ~/quarantine")

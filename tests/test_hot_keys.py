@@ -1,5 +1,6 @@
 """The building blocks spread a hot key over tasks and still give whole results."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, values
 from zonecover.operators import timeline
-from zonecover.operators.joins import broadcast_if_small, fan_out, lookup
-from zonecover.operators.ordering import first_rows, number_rows
+from zonecover.operators.joins import Marks, broadcast_if_small, fan_out, lookup
+from zonecover.operators.ordering import first_rows, medians, number_rows
 from zonecover.plans import catalog, sql
 from zonecover.sources.listing import list_files
+from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize
 
 # Makes a few thousand rows behave as billions would.
@@ -92,6 +94,39 @@ def test_fan_out_spreads_one_key_and_loses_no_pair(large):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_marks_reach_their_pairs_in_every_block(large):
+    left = hot_rows(large, 60).withColumnRenamed("id", "a")
+    right = hot_rows(large, 300).withColumnRenamed("id", "b").withColumn("tag", F.col("b") % 7)
+    marked = left.select("*", (F.col("a") % 9).alias("tag"), (-F.col("a")).alias("mark"))
+    joined = fan_out(left, right, ["key"], "a", "b", 16, Marks(marked, "tag", "mark"))
+    expected = left.join(right, "key").join(marked, ["key", "a", "tag"], "left")
+    assert values(joined, "a", "b", "mark") == values(expected, "a", "b", "mark")
+
+
+@pytest.mark.parametrize(
+    "name", ["flag_presence", "style_layer", "invert_selection", "coverage_by_department"]
+)
+def test_maps_times_features_is_never_shuffled(large, sample_tables, plan_of, monkeypatch, name):
+    monkeypatch.setattr(Output, "replace", lambda self, name, rows: rows)
+    plan = plan_of(catalog()[name](large, str(sample_tables)))
+    above, number = re.match(r"(?s)(.*?)SortMergeJoin \w+ \((\d+)\)", plan).groups()
+    assert "Exchange" not in above
+    assert re.search(rf"\({number}\) SortMergeJoin\nLeft keys .*_left#.*_right#", plan)
+
+
+@pytest.mark.parametrize("name", ["present_zones", "present_feature_count"])
+def test_counting_what_is_present_needs_no_fan_out(large, sample_tables, plan_of, name):
+    assert "_right#" not in plan_of(catalog()[name](large, str(sample_tables)))
+
+
+def test_medians_of_a_hot_group_with_ties(large):
+    rows = hot_rows(large, 3001).withColumn("value", F.col("id") % 37)
+    figures = F.count("*").alias("count"), F.median("value").alias("median")
+    expected = rows.groupBy("key").agg(*figures)
+    columns = expected.columns
+    assert values(medians(rows, ["key"], "value", "id"), *columns) == values(expected, *columns)
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, plan_of):
     assert "Partial" in plan_of(first_rows(hot_rows(spark, 10), ["key"], ["id"], 2))
 

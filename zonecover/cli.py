@@ -9,18 +9,19 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecover.functions.codes import MODES, POSTAL
-from zonecover.jobs import compaction, imports, presence
+from zonecover.jobs import compaction, imports, presence, publishing
 from zonecover.operators.intake import BUFFER_SIZE, FLUSH_INTERVAL
 from zonecover.operators.layer_keys import DEFAULT_KEY_ATTRIBUTES
 from zonecover.operators.zones import KEY_COLUMNS
 from zonecover.plans import catalog
 from zonecover.plans.inputs import MapTables
 from zonecover.rendering.export import FORMATS, SVG, Export
-from zonecover.rendering.style import COLOR_ACTIVE, COLOR_INACTIVE
+from zonecover.rendering.style import COLOR_ACTIVE, COLOR_INACTIVE, DOTS_PER_INCH
 from zonecover.session import build_session
 from zonecover.sources import broker, uploads
 from zonecover.sources.request_csv import single_csv_file
 from zonecover.sources.shapefile import read_shapefile
+from zonecover.storage.folder import Delete
 from zonecover.storage.history import History
 from zonecover.storage.landing import Landing
 from zonecover.streaming.telemetry import land_messages
@@ -47,8 +48,10 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made plan on a data folder."""
     plan = catalog()[options.plan]
     settings = {name: value for name in ("output", "logo") if (value := getattr(options, name))}
+    if options.released:
+        settings["delete"] = _release_list(options)
     if unknown := settings.keys() - signature(plan).parameters:
-        raise ValueError(f"{options.plan} takes no --{min(unknown)}")
+        raise ValueError(f"{options.plan} takes no --{min(unknown).replace('delete', 'released')}")
     result = plan(spark, options.data, **settings)
     if options.result:
         result.write.parquet(options.result)
@@ -93,8 +96,17 @@ def _draw_requests(spark: SparkSession, options: Namespace) -> None:
 
 def _draw_uploads(spark: SparkSession, options: Namespace) -> None:
     """Draw one map per upload in a folder. --uploads is the Parquet table of their settings."""
-    settings = spark.read.parquet(options.uploads)
-    _show_statuses(presence.draw_from_uploads(options.inbox, settings, options.output))
+    wanted, settings = spark.read.parquet(options.uploads), _map_settings(options, KEY_COLUMNS)
+    _show_statuses(presence.draw_from_uploads(options.inbox, wanted, options.output, settings))
+
+
+def _publish_layers(spark: SparkSession, options: Namespace) -> None:
+    """Store a folder's uploads as layers, making --output a data folder for the map commands."""
+    files = uploads.files_in_folder(spark, options.inbox)
+    wanted = spark.read.parquet(options.uploads)
+    published = publishing.publish_layers(files, wanted, options.output, options.date)
+    _show(published.quarantine)
+    _show(published.missing_keys)
 
 
 def _ingest_layers(spark: SparkSession, options: Namespace) -> None:
@@ -155,7 +167,7 @@ def _reconcile(spark: SparkSession, options: Namespace) -> None:
     _show(report.where("NOT deletable"))
 
 
-def _release_list(options: Namespace) -> compaction.Delete | None:
+def _release_list(options: Namespace) -> Delete | None:
     if not options.released:
         return None
     return lambda files: files.select("uri").write.mode("append").text(options.released)
@@ -168,7 +180,8 @@ def _map_settings(options: Namespace, key_columns: dict[str, str]) -> presence.M
         color_active=options.color_active,
         color_inactive=options.color_inactive,
         key_columns=key_columns,
-        export=Export(options.formats, options.logo),
+        export=Export(options.formats, options.logo, options.dpi),
+        delete=_release_list(options),
     )
 
 
@@ -207,14 +220,19 @@ def _parser() -> ArgumentParser:
     draw_requests = command("draw-requests", _draw_requests, "data", "output")
     draw_requests.add_argument("--inbox", help="folder of CSV files, as map_id=7/<name>")
     for own in (draw, draw_requests):
-        own.add_argument("--mode", choices=MODES, default=POSTAL)
         own.add_argument("--key-column", help="column of the layer that holds the zone key")
         own.add_argument("--csv-column", help="default: CP, or else the first column")
+    draw_uploads = command("draw-uploads", _draw_uploads, "inbox", "uploads", "output")
+    draw_uploads.set_defaults(csv_column=None)
+    for own in (draw, draw_requests, draw_uploads):
+        own.add_argument("--mode", choices=MODES, default=POSTAL)
         own.add_argument("--color-active", default=COLOR_ACTIVE)
         own.add_argument("--color-inactive", default=COLOR_INACTIVE)
         own.add_argument("--formats", nargs="+", choices=FORMATS, default=[SVG])
+        own.add_argument("--dpi", type=int, default=DOTS_PER_INCH, help="resolution of a PNG")
         own.add_argument("--logo", help="PNG or JPEG image for the upper right corner")
-    command("draw-uploads", _draw_uploads, "inbox", "uploads", "output")
+    publish = command("publish-layers", _publish_layers, "inbox", "uploads", "output")
+    publish.add_argument("--date", type=date.fromisoformat, required=True, help="of the editions")
     command("ingest-layers", _ingest_layers, "inbox", "output")
     command("import-csv", _import_csv, "inbox", "output").add_argument("--csv-column")
 
@@ -230,7 +248,7 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--first", type=date.fromisoformat, required=True, help="first run date")
     catch_up.add_argument("--last", type=date.fromisoformat, required=True, help="last run date")
     reconcile = command("reconcile", _reconcile, "landing", "history")
-    for own in (compact, catch_up, reconcile):
+    for own in (run, draw, draw_requests, draw_uploads, compact, catch_up, reconcile):
         own.add_argument("--released", help="folder to list the files in that may now be deleted")
     command("merge", _merge, "messages", "history")
     command("resume", _resume, "landing", "history", "quarantine")

@@ -6,16 +6,17 @@ picked up by the next with the same input, which draws only the maps that are st
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.functions.codes import POSTAL
+from zonecover.functions.codes import MODES, POSTAL
 from zonecover.functions.labels import LIST_SEPARATOR, map_file_name
 from zonecover.operators.coverage import coverage_summary, match_summary, with_coverage
+from zonecover.operators.joins import restrict
 from zonecover.operators.layer_keys import (
     key_uploaded_features,
     with_key_attribute,
@@ -37,13 +38,14 @@ from zonecover.operators.selection import (
     default_selection,
     resolve_selection,
 )
-from zonecover.operators.zones import KEY_COLUMNS, MAP, ZONE, select_zone_key, zone_domain
+from zonecover.operators.zones import KEY_COLUMNS, MAP, select_zone_key, zone_domain, zone_keys
 from zonecover.rendering.export import Export, export_maps
 from zonecover.rendering.style import COLOR_ACTIVE, COLOR_INACTIVE, style_layer
+from zonecover.session import spread
 from zonecover.sources.request_csv import csv_files_in_folder, scan_codes_csv
 from zonecover.sources.shapefile import scan_shapefile
 from zonecover.sources.uploads import files_in_folder, upload_layers
-from zonecover.storage.folder import Location
+from zonecover.storage.folder import Delete, Location
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize
 
@@ -58,6 +60,8 @@ class MapSettings:
 
     ``map_mode``, ``csv_column`` and the colours apply to every map that has no value of its own
     in a column of that name. ``key_columns`` names the feature column to match on, by mode.
+    ``logos`` gives maps a logo of their own, as ``(map_id, file_bytes)``. ``delete`` is handed the
+    files of the earlier runs that a run replaces.
     """
 
     map_mode: str = POSTAL
@@ -66,6 +70,8 @@ class MapSettings:
     color_inactive: str = COLOR_INACTIVE
     key_columns: Mapping[str, str] = field(default_factory=KEY_COLUMNS.copy)
     export: Export = Export()
+    logos: DataFrame | None = None
+    delete: Delete | None = None
 
     def applied_to(self, maps: DataFrame) -> DataFrame:
         """The maps with all per-map settings filled in."""
@@ -162,13 +168,15 @@ def draw_from_sessions(
         {"status": _status("n_selected"), "file_name": F.when(F.col("n_selected") > 0, file_name)}
     )
     reports = {"summary": materialize(summary), "selection": selection}
-    return _publish(
-        boundaries, keyed, maps, selection, reports, output, settings.export, keep_styled=True
-    )
+    return _publish(boundaries, maps, selection, reports, output, settings, keep_styled=True)
 
 
 def draw_from_uploads(
-    inbox: Location, uploads: DataFrame, output: Location, settings: MapSettings = MapSettings()
+    inbox: Location,
+    uploads: DataFrame,
+    output: Location,
+    settings: MapSettings = MapSettings(),
+    catalogue: DataFrame | None = None,
 ) -> DrawnMaps:
     """Load each upload's archive or loose files from ``inbox`` and draw its map.
 
@@ -177,7 +185,8 @@ def draw_from_uploads(
     and its ``problem`` names the absent files, the read error or the available columns.
     """
     uploads = settings.applied_to(uploads)
-    layers, features = scan_shapefile(upload_layers(files_in_folder(uploads.sparkSession, inbox)))
+    files = files_in_folder(uploads.sparkSession, inbox, catalogue)
+    layers, features = scan_shapefile(upload_layers(materialize(spread(files, "file_id"))))
     checked = materialize(with_key_attribute(uploads, layers))
     keyed = materialize(key_uploaded_features(checked, features))
     domain = zone_domain(keyed)
@@ -203,7 +212,8 @@ def draw_from_uploads(
     )
     boundaries = Boundaries(keyed, maps.select("layer_id", F.col("prj").alias("crs")))
     reports = {"summary": materialize(summary), "selection": selection}
-    return _publish(boundaries, keyed, maps, selection, reports, output, settings.export)
+    settings = replace(settings, key_columns=dict.fromkeys(MODES, "code"))
+    return _publish(boundaries, maps, selection, reports, output, settings)
 
 
 def _match_and_draw(
@@ -229,7 +239,7 @@ def _match_and_draw(
             .withColumn("status", F.when(is_read, F.col("status")).otherwise("csv_error"))
         )
     reports = {"summary": materialize(summary), "codes": codes}
-    return _publish(boundaries, keyed, maps, codes.where("found"), reports, output, settings.export)
+    return _publish(boundaries, maps, codes.where("found"), reports, output, settings)
 
 
 def _status(n_selected: str) -> Column:
@@ -238,22 +248,27 @@ def _status(n_selected: str) -> Column:
 
 def _publish(
     boundaries: Boundaries,
-    keyed: DataFrame,
     maps: DataFrame,
     selection: DataFrame,
     reports: dict[str, DataFrame],
     output: Location,
-    export: Export,
+    settings: MapSettings,
     keep_styled: bool = False,
 ) -> DrawnMaps:
     """Write the reports and draw the maps that have a selection, as one load."""
     drawn = materialize(maps_with(maps.select(*MAP, "color_active", "color_inactive"), selection))
-    styled = style_layer(flag_presence(drawn, keyed, selection))
-    tables = {**reports, "styled": styled} if keep_styled else reports
-
-    shapes = keyed.select(*ZONE, "feature_id", "geom")
-    note = f"{export} {_digest(drawn, shapes, boundaries.layers, *reports.values())}"
-    stored = Output(maps.sparkSession, output)
+    keys = zone_keys(boundaries.features, settings.key_columns).alias("keys")
+    shown = boundaries.features.select("layer_id", "feature_id", "geom", keys)
+    shown = restrict(shown, drawn, "layer_id", bulky=True)
+    logos = settings.logos and maps_with(settings.logos, drawn)
+    tables = dict(reports)
+    if keep_styled:
+        keyed = shown.select("*", F.inline("keys"))
+        tables["styled"] = style_layer(flag_presence(drawn, keyed, selection))
+
+    inputs = filter(None, [drawn, shown, boundaries.layers, logos, *reports.values()])
+    note = f"{settings.export} {_digest(*inputs)}"
+    stored = Output(maps.sparkSession, output, settings.delete)
     load = stored.unfinished(note)
     if load and all(map(load.has, tables)):
         written = {name: load.adopt(name, rows) for name, rows in tables.items()}
@@ -262,7 +277,7 @@ def _publish(
         written = {name: load.write(name, rows) for name, rows in tables.items()}
 
     folder = load.location("maps")
-    export_maps(drawn, written.get("styled", styled), *boundaries, folder, export)
+    export_maps(drawn, selection, shown, boundaries.layers, folder, settings.export, logos)
     load.commit(full=True)
     return DrawnMaps(written, folder)
 

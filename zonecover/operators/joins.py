@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ def restrict(
     return lookup(rows, broadcast_if_small(keys) if bulky else keys, on, "left_semi")
 
 
+class Marks(NamedTuple):
+    """A value for some pairs of a ``fan_out``.
+
+    ``rows`` has the join columns, the left side's identifier, the right side's column ``key`` and
+    the ``value``, and is unique by identifier and key.
+    """
+
+    rows: DataFrame
+    key: str
+    value: str
+
+
 def fan_out(
     left: DataFrame,
     right: DataFrame,
@@ -68,6 +81,7 @@ def fan_out(
     left_id: str,
     right_id: str,
     block_rows: int = BLOCK_ROWS,
+    marks: Marks | None = None,
 ) -> DataFrame:
     """Inner join on ``on``, with a hot key salted on both sides.
 
@@ -75,22 +89,39 @@ def fan_out(
     execution to notice, yet one key yields most of the output. Each side of a key is therefore
     hashed, by its identifier, into blocks of about ``block_rows``, and every pair of blocks is
     joined on its own. A key that fits one block is not copied at all.
+
+    ``marks`` adds their value column, null for the other pairs. Each copy of a left row takes along
+    the marks for the one block that it meets, so the product itself is never shuffled.
     """
 
     def block_counts(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias(f"_n{side}"))
 
     grid = block_counts(left, "_left").join(block_counts(right, "_right"), list(on))
+    if marks:
+        grid = materialize(grid)
     cell = [*on, "_left", "_right"]
 
-    def salted(rows: DataFrame, identifier: str, own: str, other: str) -> DataFrame:
-        copies = lookup(rows, grid, on).select(
-            *rows.columns,
-            F.pmod(F.xxhash64(identifier), F.col(f"_n{own}")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)).alias(other),
-        )
-        return spread(copies, *cell)
+    def in_blocks(rows: DataFrame, identifier: str, own: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(identifier), F.col(f"_n{own}"))
+        return lookup(rows, grid, on).withColumn(own, block)
+
+    def copied(blocks: DataFrame, other: str) -> DataFrame:
+        every_block = F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1))
+        return blocks.withColumn(other, every_block).drop("_n_left", "_n_right")
+
+    right_blocks = in_blocks(right, right_id, "_right")
+    left_copies = copied(in_blocks(left, left_id, "_left"), "_right")
+    if marks:
+        keys = right_blocks.select(*on, marks.key, "_right").distinct()
+        entries = F.map_from_entries(F.collect_list(F.struct(marks.key, marks.value)))
+        by_block = lookup(marks.rows, keys, [*on, marks.key]).groupBy(left_id, "_right")
+        own_marks = by_block.agg(entries.alias("_marks"))
+        left_copies = left_copies.join(own_marks, [left_id, "_right"], "left")
 
     # Size estimates do not see the copies, so a broadcast chosen from them would not be safe.
-    right_cells = salted(right, right_id, "_right", "_left").hint("merge")
-    return salted(left, left_id, "_left", "_right").join(right_cells, cell).drop("_left", "_right")
+    right_cells = spread(copied(right_blocks, "_left"), *cell).hint("merge")
+    pairs = spread(left_copies, *cell).join(right_cells, cell)
+    if marks:
+        pairs = pairs.withColumn(marks.value, F.try_element_at("_marks", F.col(marks.key)))
+    return pairs.drop("_left", "_right", "_marks")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.codes import unless_missing, zone_code
-from zonecover.operators.joins import fan_out, lookup
+from zonecover.operators.joins import Marks, fan_out, lookup
 from zonecover.operators.zones import LAYER, MAP, ZONE
 
 
@@ -80,20 +80,22 @@ def maps_with(maps: DataFrame, rows: DataFrame) -> DataFrame:
     return maps.join(rows.select("map_id").distinct(), "map_id")
 
 
-def flag_presence(maps: DataFrame, keyed: DataFrame, codes: DataFrame) -> DataFrame:
+def flag_presence(maps: DataFrame, keyed: DataFrame, codes: DataFrame, *carried: str) -> DataFrame:
     """Every feature of each map's layer exactly once, ``present`` if the map has its code.
 
-    ``codes`` must be distinct per map. The columns of ``maps`` are kept.
+    ``codes`` must be distinct per map. The columns of ``maps`` are kept, and so are the features'
+    ``carried`` ones.
     """
-    features = keyed.select(*ZONE, "feature_id")
-    wanted = codes.select("map_id", "code", F.lit(True).alias("present"))
-    return (
-        fan_out(maps, features, LAYER, "map_id", "feature_id")
-        .transform(lookup, wanted, ["map_id", "code"], "left")
-        .withColumn("present", F.col("present").isNotNull())
-    )
+    features = keyed.select(*ZONE, "feature_id", *carried)
+    flagged = fan_out(maps, features, LAYER, "map_id", "feature_id", marks=presence_marks(codes))
+    return flagged.withColumn("present", F.col("present").isNotNull())
+
+
+def presence_marks(codes: DataFrame) -> Marks:
+    """Marks ``present`` what has one of each map's distinct codes."""
+    return Marks(codes.select(*MAP, "code", F.lit(True).alias("present")), "code", "present")
 
 
-def present_zones(flagged: DataFrame) -> DataFrame:
-    """The distinct codes of each map's present features."""
-    return flagged.where("present").select("map_id", "code").distinct()
+def present_zones(codes: DataFrame, domain: DataFrame) -> DataFrame:
+    """The distinct codes of each map's present features: those of its codes that are zones."""
+    return matched_codes(codes, domain).select("map_id", "code")

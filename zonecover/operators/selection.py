@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.operators.joins import fan_out, lookup
-from zonecover.operators.matching import matched_codes, unmatched_codes
+from zonecover.operators.matching import matched_codes, presence_marks, unmatched_codes
 from zonecover.operators.ordering import first_rows, number_rows
 from zonecover.operators.zones import LAYER, MAP
 from zonecover.storage.scratch import materialize
@@ -98,8 +98,9 @@ def select_none(maps: DataFrame, selection: DataFrame) -> DataFrame:
 
 def invert_selection(maps: DataFrame, selection: DataFrame, domain: DataFrame) -> DataFrame:
     """The zones that each of these maps has not selected, whatever its search."""
-    others = select_all(maps, domain).join(selection, ["map_id", "code"], "left_anti")
-    return others.select(*SELECTION)
+    marks = presence_marks(selection)
+    zones = fan_out(maps.select(*MAP), domain, LAYER, "map_id", "code", marks=marks)
+    return zones.where(F.col(marks.value).isNull()).select(*SELECTION)
 
 
 def apply_quick_action(maps: DataFrame, selection: DataFrame, domain: DataFrame) -> DataFrame:

@@ -21,7 +21,13 @@ KEY_COLUMNS = {POSTAL: "code_post", DEPT: "dep"}
 
 
 def select_zone_key(features: DataFrame, columns: Mapping[str, str] = KEY_COLUMNS) -> DataFrame:
-    """One row per feature and mode in ``columns``, with ``map_mode`` and the key as ``code``.
+    """One row per feature and mode in ``columns``, with ``map_mode`` and the key as ``code``."""
+    kept = [f"`{name}`" for name in features.columns if name.lower() not in ("map_mode", "code")]
+    return features.select(*kept, F.inline(zone_keys(features, columns)))
+
+
+def zone_keys(features: DataFrame, columns: Mapping[str, str] = KEY_COLUMNS) -> Column:
+    """A feature's keys as an array of ``(map_mode, code)``.
 
     Column names must match exactly, although Spark itself ignores their case.
     """
@@ -34,8 +40,7 @@ def select_zone_key(features: DataFrame, columns: Mapping[str, str] = KEY_COLUMN
         text = code_to_string(F.col(f"`{name}`"), features.schema[name].dataType)
         code = pad_postal_code(text) if mode == POSTAL else text
         keys.append(F.struct(F.lit(mode).alias("map_mode"), code.alias("code")))
-    kept = [f"`{name}`" for name in features.columns if name.lower() not in ("map_mode", "code")]
-    return features.select(*kept, F.inline(F.array(*keys)))
+    return F.array(*keys)
 
 
 def postal_features(features: DataFrame) -> DataFrame:

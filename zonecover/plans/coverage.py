@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.labels import format_coverage
 from zonecover.operators import coverage, demand, matching, neighbours
+from zonecover.operators.joins import restrict
 from zonecover.operators.zones import postal_features, zone_domain
 from zonecover.plans.inputs import MapTables
 
@@ -36,12 +37,15 @@ def flag_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def present_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that each map shows as present."""
-    return matching.present_zones(flag_presence(spark, data_dir))
+    tables = MapTables(spark, data_dir)
+    return matching.present_zones(tables.codes, tables.domain)
 
 
 def present_feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features each map marks, beside the number of zones that they form."""
-    return coverage.present_feature_count(flag_presence(spark, data_dir))
+    tables = MapTables(spark, data_dir)
+    with_features = restrict(tables.maps_with_rows, tables["zone_features"], "layer_id")
+    return coverage.present_feature_count(with_features, tables.selection)
 
 
 def coverage_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
