@@ -4,9 +4,9 @@ Two documents are *linked* if the Jaccard similarity of their shingle sets reach
 and a group is everything that links connect. No step lists the pairs of a bucket:
 
 1. Documents with equal sets go on as one.
-2. Each band bucket picks its most typical member as the *anchor*. The members of all buckets of
-   an anchor form its *star*, and are compared with the anchor alone. This settles nearly all
-   groups, however large, with about one comparison per member.
+2. Each band bucket picks its most typical member as the *anchor*, and the members of all buckets of
+   an anchor form its *star*. Every document is compared with the most typical of its anchors. This
+   settles nearly all groups, however large, with one comparison per member.
 3. Where a star still spans several groups, its members may be linked to each other. Those with
    too few shingles in common with other groups are ruled out by counting. The rest are compared
    exactly, block against block, and each task reports only which groups it joins.
@@ -87,7 +87,7 @@ def duplicate_groups(
         "shingles array<long>",
         lambda sets: {"shingles": _as_lists(sets)},
     )
-    groups = _components(_confirmed(stars, sets, percent))
+    groups = _components(_confirmed(stars.where("best"), sets, percent))
 
     grouped = lookup(
         signatures.drop("buckets"), by_set.agg(F.min("doc_id").alias("original")), "digest", "left"
@@ -136,21 +136,29 @@ def _from_shingles(
 
 
 def _stars(signatures: DataFrame) -> DataFrame:
-    """Distinct ``(anchor, doc_id)``. The most typical member is that with the fullest buckets."""
+    """Distinct ``(anchor, doc_id)``, and whether that is the document's ``best`` anchor.
+
+    The fuller its buckets are, the more typical a document is.
+    """
     entries = signatures.select("doc_id", F.explode("buckets").alias("bucket"))
     shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
-    members = materialize(
-        lookup(entries, shared_buckets, "bucket").select("bucket", "doc_id", company)
+    by_document = Window.partitionBy("doc_id")
+    rank = F.struct(-F.sum("count").over(by_document), "doc_id").alias("rank")
+    members = materialize(lookup(entries, shared_buckets, "bucket").select("bucket", rank))
+    anchors = members.groupBy("bucket").agg(F.min("rank").alias("top"))
+    return materialize(
+        lookup(members, anchors, "bucket")
+        .where(F.col("rank") != F.col("top"))
+        .groupBy(F.col("rank.doc_id").alias("doc_id"))
+        .agg(F.sort_array(F.collect_set("top")).alias("tops"))
+        .select("doc_id", F.posexplode("tops.doc_id").alias("place", "anchor"))
+        .select("anchor", "doc_id", (F.col("place") == 0).alias("best"))
     )
-    anchor = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("anchor")
-    rays = lookup(members, members.groupBy("bucket").agg(anchor), "bucket")
-    return materialize(rays.select("anchor", "doc_id").where("anchor != doc_id").distinct())
 
 
-def _confirmed(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members that are linked to their anchor."""
-    with_own = lookup(stars, sets, "doc_id")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The documents that are linked to the anchor that they are paired with."""
+    with_own = lookup(pairs, sets, "doc_id")
     with_both = lookup(with_own, sets.toDF("anchor", "anchor_shingles"), "anchor")
     overlap = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("anchor_shingles")
@@ -164,7 +172,10 @@ def _suspects(stars: DataFrame, sets: DataFrame, groups: DataFrame, percent: int
         summary = members.groupBy("anchor").agg((F.min("group") < F.max("group")).alias("divided"))
         return materialize(lookup(members, summary.where("divided"), "anchor", "left_semi"))
 
-    members = stars.withColumns({"group": F.col("doc_id"), "anchor_group": F.col("anchor")})
+    # An anchor takes part unless it has been compared with its whole star.
+    unsettled = stars.where(~F.col("best")).select("anchor", "anchor").distinct()
+    members = stars.drop("best").union(unsettled)
+    members = members.withColumns({"group": F.col("doc_id"), "anchor_group": F.col("anchor")})
     members = _relabel(_relabel(members, "group", groups), "anchor_group", groups)
     members = in_divided_stars(materialize(members))
     if members.isEmpty():
