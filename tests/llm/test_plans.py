@@ -67,7 +67,7 @@ def test_every_text_is_decoded_to_itself(spark, sample_tables):
         ids = tokenizer.encode(row["text"]).ids
         texts = ",".join(map(str, ids)), row["text"]
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
-        expected.append((row["doc_id"], len(ids), *digests))
+        expected.append((row["doc_id"], len(ids), *digests, len(row["text"])))
     digested = plans.token_digests(spark, str(sample_tables))
     assert values(digested, *digested.columns) == sorted(expected)
 

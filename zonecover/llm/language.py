@@ -101,7 +101,7 @@ def train_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     sample_rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Every machine is fitted in a task of its own.
+    """Learn from ``text`` and ``lang``. The machines are fitted side by side on the executors.
 
     At most ``sample_rows`` rows are used, equally many of each language and one at least, chosen
     by the hash of ``doc_id``. Rows without a ``lang`` or without a letter teach nothing. The model
