@@ -51,6 +51,7 @@ from zonecover.storage.scratch import materialize
 
 DRAWN = "drawn"
 
+_COLOURS = ["color_active", "color_inactive"]
 _MATCH_COUNTS = ["n_requested", "n_matched", "n_unmatched", "n_present_features"]
 
 
@@ -164,11 +165,12 @@ def draw_from_sessions(
     selection = materialize(apply_quick_action(maps, chosen, domain))
 
     file_name = map_file_name(F.col("map_mode"), settings.export.formats[0])
-    summary = coverage_summary(maps.select(*MAP), selection, domain).withColumns(
+    summary = coverage_summary(maps.select(*MAP, *_COLOURS), selection, domain).withColumns(
         {"status": _status("n_selected"), "file_name": F.when(F.col("n_selected") > 0, file_name)}
     )
-    reports = {"summary": materialize(summary), "selection": selection}
-    return _publish(boundaries, maps, selection, reports, output, settings, keep_styled=True)
+    outcomes = materialize(summary)
+    reports = {"summary": outcomes.drop(*_COLOURS), "selection": selection}
+    return _publish(boundaries, outcomes, selection, reports, output, settings, keep_styled=True)
 
 
 def draw_from_uploads(
@@ -201,19 +203,19 @@ def draw_from_uploads(
     no_column = F.format_string("no column '%s'; available: %s", "key_column", "available")
     counts = ["n_features", "n_zones", "n_selected", "n_present_features", "coverage_pct"]
     covered = coverage_summary(maps, selection, domain).drop("n_zones")
-    summary = with_key_counts(covered, keyed).select(
+    failure = F.when(is_broken, "bad_layer").when(lacks_key, "no_column")
+    status = failure.otherwise(_status("n_selected"))
+    outcomes = materialize(with_key_counts(covered, keyed).withColumn("status", status))
+    summary = outcomes.select(
         "upload_id",
-        F.when(is_broken, "bad_layer")
-        .when(lacks_key, "no_column")
-        .otherwise(_status("n_selected"))
-        .alias("status"),
+        "status",
         *(F.when(~is_broken & ~lacks_key, F.col(name)).alias(name) for name in counts),
         F.coalesce("problem", F.when(lacks_key, no_column)).alias("problem"),
     )
     boundaries = Boundaries(keyed, maps.select("layer_id", F.col("prj").alias("crs")))
-    reports = {"summary": materialize(summary), "selection": selection}
+    reports = {"summary": summary, "selection": selection}
     settings = replace(settings, key_columns=dict.fromkeys(MODES, "code"))
-    return _publish(boundaries, maps, selection, reports, output, settings)
+    return _publish(boundaries, outcomes, selection, reports, output, settings)
 
 
 def _match_and_draw(
@@ -227,7 +229,7 @@ def _match_and_draw(
     keyed = select_zone_key(boundaries.features, settings.key_columns)
     domain = zone_domain(keyed)
     codes = materialize(match_codes(distinct_codes(maps, drop_null_codes(cells)), domain))
-    counted = maps.select(*MAP).join(match_summary(codes).drop("n_rows"), MAP, "left")
+    counted = maps.select(*MAP, *_COLOURS).join(match_summary(codes).drop("n_rows"), MAP, "left")
     summary = with_coverage(counted.fillna(0, _MATCH_COUNTS), domain, "n_matched").withColumn(
         "status", _status("n_matched")
     )
@@ -238,8 +240,9 @@ def _match_and_draw(
             .withColumns({name: F.when(is_read, F.col(name)) for name in _MATCH_COUNTS})
             .withColumn("status", F.when(is_read, F.col("status")).otherwise("csv_error"))
         )
-    reports = {"summary": materialize(summary), "codes": codes}
-    return _publish(boundaries, maps, codes.where("found"), reports, output, settings)
+    outcomes = materialize(summary)
+    reports = {"summary": outcomes.drop(*_COLOURS), "codes": codes}
+    return _publish(boundaries, outcomes, codes.where("found"), reports, output, settings)
 
 
 def _status(n_selected: str) -> Column:
@@ -248,15 +251,15 @@ def _status(n_selected: str) -> Column:
 
 def _publish(
     boundaries: Boundaries,
-    maps: DataFrame,
+    outcomes: DataFrame,
     selection: DataFrame,
     reports: dict[str, DataFrame],
     output: Location,
     settings: MapSettings,
     keep_styled: bool = False,
 ) -> DrawnMaps:
-    """Write the reports and draw the maps that have a selection, as one load."""
-    drawn = materialize(maps_with(maps.select(*MAP, "color_active", "color_inactive"), selection))
+    """Write the reports and draw the maps whose ``status`` says so, as one load."""
+    drawn = outcomes.where(F.col("status") == DRAWN).select(*MAP, *_COLOURS)
     keys = zone_keys(boundaries.features, settings.key_columns).alias("keys")
     shown = boundaries.features.select("layer_id", "feature_id", "geom", keys)
     shown = restrict(shown, drawn, "layer_id", bulky=True)
@@ -268,7 +271,7 @@ def _publish(
 
     inputs = filter(None, [drawn, shown, boundaries.layers, logos, *reports.values()])
     note = f"{settings.export} {_digest(*inputs)}"
-    stored = Output(maps.sparkSession, output, settings.delete)
+    stored = Output(drawn.sparkSession, output, settings.delete)
     load = stored.unfinished(note)
     if load and all(map(load.has, tables)):
         written = {name: load.adopt(name, rows) for name, rows in tables.items()}

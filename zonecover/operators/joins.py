@@ -99,29 +99,38 @@ def fan_out(
 
     grid = block_counts(left, "_left").join(block_counts(right, "_right"), list(on))
     if marks:
-        grid = materialize(grid)
+        grid = broadcast_if_small(grid)
     cell = [*on, "_left", "_right"]
 
     def in_blocks(rows: DataFrame, identifier: str, own: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(identifier), F.col(f"_n{own}"))
-        return lookup(rows, grid, on).withColumn(own, block)
+        return rows.withColumn(own, F.pmod(F.xxhash64(identifier), F.col(f"_n{own}")))
 
     def copied(blocks: DataFrame, other: str) -> DataFrame:
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1))
         return blocks.withColumn(other, every_block).drop("_n_left", "_n_right")
 
-    right_blocks = in_blocks(right, right_id, "_right")
-    left_copies = copied(in_blocks(left, left_id, "_left"), "_right")
-    if marks:
-        keys = right_blocks.select(*on, marks.key, "_right").distinct()
-        entries = F.map_from_entries(F.collect_list(F.struct(marks.key, marks.value)))
-        by_block = lookup(marks.rows, keys, [*on, marks.key]).groupBy(left_id, "_right")
-        own_marks = by_block.agg(entries.alias("_marks"))
-        left_copies = left_copies.join(own_marks, [left_id, "_right"], "left")
-
+    right_blocks = in_blocks(lookup(right, grid, on), right_id, "_right")
+    left_copies = copied(in_blocks(lookup(left, grid, on), left_id, "_left"), "_right")
     # Size estimates do not see the copies, so a broadcast chosen from them would not be safe.
     right_cells = spread(copied(right_blocks, "_left"), *cell).hint("merge")
-    pairs = spread(left_copies, *cell).join(right_cells, cell)
-    if marks:
-        pairs = pairs.withColumn(marks.value, F.try_element_at("_marks", F.col(marks.key)))
-    return pairs.drop("_left", "_right", "_marks")
+    if not marks:
+        return spread(left_copies, *cell).join(right_cells, cell).drop("_left", "_right")
+
+    keys = right_blocks.select(*on, marks.key, "_right", "_n_left").distinct()
+    mark = F.struct(marks.key, marks.value).alias("_mark")
+    placed_marks = in_blocks(lookup(marks.rows, keys, [*on, marks.key]), left_id, "_left")
+    arrivals = placed_marks.select(*cell, left_id, mark).unionByName(
+        left_copies.select(*cell, left_id, F.struct(*left.drop(*on).columns).alias("_row")),
+        allowMissingColumns=True,
+    )
+    marked_copies = (
+        spread(arrivals, *cell)
+        .groupBy(*cell, left_id)
+        .agg(F.collect_list("_row").alias("_rows"), F.collect_list("_mark").alias("_marks"))
+        .select(*cell, F.inline("_rows"), F.map_from_entries("_marks").alias("_marks"))
+    )
+    return (
+        marked_copies.join(right_cells, cell)
+        .withColumn(marks.value, F.try_element_at("_marks", F.col(marks.key)))
+        .drop("_left", "_right", "_marks")
+    )
