@@ -39,8 +39,8 @@ def expected_ids():
 def test_ids_offsets_and_bytes_of_awkward_texts(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(["skipped", *texts])[1:])
     assert ids.to_pylist() == list(map(expected_ids, texts))
-    assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
-    for text, spans in zip(texts, vocabulary.offsets(ids).to_pylist()):
+    assert vocabulary.table.decode(ids).to_pylist() == [text.encode() for text in texts]
+    for text, spans in zip(texts, vocabulary.table.offsets(ids).to_pylist()):
         assert [tuple(span.values()) for span in spans] == vocabulary.tokenizer.encode(text).offsets
 
 

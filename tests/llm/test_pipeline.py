@@ -68,8 +68,8 @@ def test_the_mix_repeats_documents_up_to_twice(stages):
 
 
 def test_the_ids_decode_to_the_mixed_texts(stages):
-    encoded = stages["byte_bpe"].where("round_trip AND n_tokens = size(token_ids)")
-    decoded = decode_ids(encoded.withColumnRenamed("token_ids", "ids"), standard_vocabulary())
+    encoded = stages["byte_bpe"].where("round_trip AND n_tokens = size(ids)")
+    decoded = decode_ids(encoded, standard_vocabulary())
     assert values(decoded, "doc_id", "text") == values(stages["source_mix"], "doc_id", "text")
 
 

@@ -20,8 +20,8 @@ from zonecover.arrays import nest
 from zonecover.llm.columns import whole_text
 from zonecover.llm.workers import offsets_of, share, slices
 
-_SLICE_BYTES = 2 << 20
-_SLICE_TOKENS = 1 << 20
+_SLICE_BYTES = 1 << 20
+_SLICE_TOKENS = 1 << 19
 _REMEMBERED_BYTES = 8 << 20
 _BYTES_PER_CALL = 32 << 10
 
@@ -37,6 +37,34 @@ _MAY_START_SPACE = np.isin(np.arange(0x100), [*range(0x09, 0x0E), 0x20, 0xC2, 0x
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
+class TokenTable:
+    """The bytes that each id stands for. Decoding needs nothing else of a vocabulary."""
+
+    def __init__(self, vocabulary: Mapping[str, int]):
+        tokens = [_UNKNOWN] * (max(vocabulary.values()) + 2)
+        for token, rank in vocabulary.items():
+            tokens[rank] = token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
+        self._tokens = pa.array(tokens, pa.binary())
+        begins = [[byte & 0xC0 != 0x80 for byte in token] for token in tokens]
+        self._characters_begun = np.array([sum(flags) for flags in begins], np.int32)
+        self._continues_character = np.array([flags[:1] == [False] for flags in begins])
+
+    def offsets(self, ids: pa.ListArray) -> pa.ListArray:
+        """The code points that each token touches, as ``start`` and exclusive ``end``."""
+        flat, lengths = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+        begun = offsets_of(self._characters_begun[flat])
+        origins = np.repeat(begun[offsets_of(lengths)[:-1]], lengths)
+        bounds = begun[:-1] - origins - self._continues_character[flat], begun[1:] - origins
+        spans = [pa.array(bound, pa.int32()) for bound in bounds]
+        return nest(pa.StructArray.from_arrays(spans, ["start", "end"]), lengths)
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        return pc.binary_join(nest(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
+
+
 class ByteBpe:
     """A byte-level vocabulary under the GPT-2 split pattern, without special tokens."""
 
@@ -56,14 +84,7 @@ class ByteBpe:
         ]
         self.tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-
-        tokens = [_UNKNOWN] * (max(ranks.values()) + 2)
-        for token, rank in vocabulary.items():
-            tokens[rank] = token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
-        self._tokens = pa.array(tokens, pa.binary())
-        begins = [[byte & 0xC0 != 0x80 for byte in token] for token in tokens]
-        self._characters_begun = np.array([sum(flags) for flags in begins], np.int32)
-        self._continues_character = np.array([flags[:1] == [False] for flags in begins])
+        self.table = TokenTable(vocabulary)
         self._forget_words()
 
     @classmethod
@@ -86,21 +107,6 @@ class ByteBpe:
         by_word = ids.take(numbered.indices[n_known:])
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
-    def offsets(self, ids: pa.ListArray) -> pa.ListArray:
-        """The code points that each token touches, as ``start`` and exclusive ``end``."""
-        flat, lengths = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-        begun = offsets_of(self._characters_begun[flat])
-        origins = np.repeat(begun[offsets_of(lengths)[:-1]], lengths)
-        bounds = begun[:-1] - origins - self._continues_character[flat], begun[1:] - origins
-        spans = [pa.array(bound, pa.int32()) for bound in bounds]
-        return nest(pa.StructArray.from_arrays(spans, ["start", "end"]), lengths)
-
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes that each list of ids stands for."""
-        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
-        tokens = self._tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        return pc.binary_join(nest(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
-
     def _merge(self, words: pa.Array) -> pa.ListArray:
         encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True)
         return nest(pa.array(encoding.ids, pa.int32()), np.bincount(encoding.word_ids))
@@ -110,22 +116,33 @@ class ByteBpe:
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
 
-def encode_texts(documents: DataFrame, vocabulary: ByteBpe, *, offsets: bool = True) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, vocabulary: ByteBpe, *, offsets: bool = True, verify: bool = False
+) -> DataFrame:
     """Replace ``text`` with its token ``ids`` and, unless turned off, their ``offsets``.
 
-    The tokens of a character that is split between them all cover that character. Null and empty
-    texts have no tokens, and long ones are encoded whole. Every row is encoded on its own, without
-    a shuffle, so repeated rows stay and an empty table gives an empty one.
+    The tokens of a character that is split between them all cover that character. With ``verify``,
+    the ids are decoded on the spot, and ``round_trip`` tells whether that gave the text again.
+
+    Null and empty texts have no tokens, and long ones are encoded whole. Every row is encoded on
+    its own, without a shuffle, so repeated rows stay and an empty table gives an empty one.
     """
     shared = share(documents.sparkSession, vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
         for rows in slices(batch, pc.binary_length(batch[0]), _SLICE_BYTES):
-            ids = shared.value.encode(rows[0])
-            yield [*rows.columns[1:], ids, *([shared.value.offsets(ids)] if offsets else [])]
+            texts, *columns = rows.columns
+            columns.append(ids := shared.value.encode(texts))
+            if offsets:
+                columns.append(shared.value.table.offsets(ids))
+            if verify:
+                columns.append(pc.equal(shared.value.table.decode(ids), texts.cast(pa.binary())))
+            yield columns
 
-    added = "ids array<int>" + (", offsets array<struct<start:int,end:int>>" if offsets else "")
-    return _convert(documents, "text", whole_text("text"), added, encode)
+    added = ["ids array<int>"]
+    added += ["offsets array<struct<start:int,end:int>>"] if offsets else []
+    added += ["round_trip boolean"] if verify else []
+    return _convert(documents, "text", whole_text("text"), ", ".join(added), encode)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -135,7 +152,7 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     whole. One that the sequence cuts off reads as U+FFFD, as does a null or unknown id. A null or
     empty list gives the empty text. Rows are treated as in ``encode_texts``.
     """
-    shared = share(encoded.sparkSession, vocabulary)
+    shared = share(encoded.sparkSession, vocabulary.table)
 
     def decode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
         for rows in slices(batch, batch[0].value_lengths(), _SLICE_TOKENS):

@@ -27,6 +27,8 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.Re
         end = max(start + 1, np.searchsorted(before, before[start] + limit, side="right") - 1)
         yield batch.slice(start, end - start)
         start = end
+    # A worker outlives its task, and Arrow would keep all that the slices ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
