@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.llm import byte_bpe, language, mixing, near_duplicates, plans, secrets
-from zonecover.llm.columns import pack, unpack, whole_text
+from zonecover.llm.columns import pack, unpack
 from zonecover.session import build_session
 from zonecover.storage.scratch import output_or_scratch
 
@@ -55,17 +55,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its ``token_ids``, and tell if they decode to it again."""
-    vocabulary, text = plans.standard_vocabulary(), whole_text("text")
-    rows = pack(docs, text=text, digest=F.sha2(text, 256))
-    rows = rows.withColumn("row", F.col("row").dropFields("text"))
-    encoded = byte_bpe.encode_texts(rows, vocabulary, offsets=False)
-    decoded = byte_bpe.decode_ids(encoded.withColumn("token_ids", F.col("ids")), vocabulary)
-    figures = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.sha2("bytes", 256) == F.col("digest"),
-    }
-    return unpack(decoded.withColumns(figures), "token_ids", *figures)
+    """Replace each row's text with its token ``ids``, and tell if they decode to it again."""
+    encoded = byte_bpe.encode_texts(docs, plans.standard_vocabulary(), offsets=False, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
