@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from zonecover.arrays import nest
 from zonecover.llm.columns import whole_text
-from zonecover.llm.workers import offsets_of, share, slices
+from zonecover.llm.workers import limit_batches, offsets_of, share, slices
 
 _SLICE_BYTES = 1 << 20
 _SLICE_TOKENS = 1 << 19
@@ -127,6 +127,7 @@ def encode_texts(
     Null and empty texts have no tokens, and long ones are encoded whole. Every row is encoded on
     its own, without a shuffle, so repeated rows stay and an empty table gives an empty one.
     """
+    limit_batches(documents.sparkSession)
     shared = share(documents.sparkSession, vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
@@ -152,6 +153,7 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     whole. One that the sequence cuts off reads as U+FFFD, as does a null or unknown id. A null or
     empty list gives the empty text. Rows are treated as in ``encode_texts``.
     """
+    limit_batches(encoded.sparkSession)
     shared = share(encoded.sparkSession, vocabulary.table)
 
     def decode(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:

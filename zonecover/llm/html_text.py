@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecover.llm.columns import pack, unpack, whole_text
 from zonecover.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, build_tree
+from zonecover.llm.workers import limit_batches
 
 _NEVER_SHOWN = frozenset(
     """
@@ -47,6 +48,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages give the empty text. Every row is treated on its own, without a shuffle, so repeated rows
     stay and an empty table gives an empty one.
     """
+    limit_batches(pages.sparkSession)
 
     @F.arrow_udf("title string, text string")
     def extract(documents: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonecover.arrays import in_batches
 from zonecover.llm.columns import pack, unpack, whole_text
-from zonecover.llm.workers import share
+from zonecover.llm.workers import limit_batches, share
 from zonecover.operators.ordering import first_rows
 from zonecover.session import spread
 
@@ -107,6 +107,7 @@ def train_language_model(
     by the hash of ``doc_id``. Rows without a ``lang`` or without a letter teach nothing. The model
     takes 256 KiB for each machine; more than ``MAX_LANGUAGES`` labels are an error.
     """
+    limit_batches(labelled.sparkSession)
     sample = _balanced_sample(labelled, sample_rows).persist()
     try:
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
@@ -128,6 +129,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0. Ties go to the language that sorts first. Every row is judged on its own,
     without a shuffle, so repeated rows stay and an empty table gives an empty one.
     """
+    limit_batches(documents.sparkSession)
     shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")

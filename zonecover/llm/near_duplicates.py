@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from zonecover.arrays import nest
 from zonecover.llm.columns import pack, unpack, whole_text
 from zonecover.llm.min_max_hash import PERMUTATIONS, MinMaxHash, shingle_sets
-from zonecover.llm.workers import slices
+from zonecover.llm.workers import limit_batches, slices
 from zonecover.operators.graphs import connected_components
 from zonecover.operators.joins import broadcast_if_small, lookup, restrict
 from zonecover.operators.ordering import first_rows
@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BLOCK_DOCUMENTS = 512
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # In a block, a document counts once more for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
 _MATRIX_CELLS = 1 << 22
@@ -132,6 +132,7 @@ def _from_shingles(
                 derived = derive(list(shingle_sets(rows["text"], shingle_words)))
                 yield pa.record_batch({"doc_id": rows["doc_id"], **derived})
 
+    limit_batches(texts.sparkSession)
     return materialize(texts.mapInArrow(run, f"doc_id long, {columns}"))
 
 

@@ -8,6 +8,20 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = "4m"
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of ``BATCH_BYTES``, unless the session has chosen.
+
+    Spark has no such option for a single step. With its default of 64 MiB, the copies of a batch
+    on both sides take several hundred megabytes per task, all of them outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model together with its class, which executors need not have installed."""
