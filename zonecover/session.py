@@ -32,6 +32,8 @@ _STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _MIN_TASKS = 16
