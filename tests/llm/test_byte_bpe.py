@@ -51,6 +51,19 @@ def test_forgetting_words_changes_nothing(vocabulary, expected_ids, monkeypatch)
         assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
+def test_every_token_merges_rightly_between_other_tokens(vocabulary, expected_ids):
+    random, n_tokens = Random(2), vocabulary.tokenizer.get_vocab_size()
+    ids = [[random.randrange(n_tokens), n, n, random.randrange(n_tokens)] for n in range(n_tokens)]
+    joined = vocabulary.table.decode(pa.array(ids)).to_pylist()
+    texts = [text.decode(errors="ignore").replace(" ", "") for text in joined]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_a_token_that_no_merge_reaches_stands_only_for_a_whole_word():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    assert ByteBpe(ranks).encode(pa.array(["abc", "abcd"])).to_pylist() == [[256], list(b"abcd")]
+
+
 def test_odd_long_and_repeated_texts_come_back_whole(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(Random(1), 300_000, "fr")]
     encoded = encode_texts(documents(spark, texts), vocabulary, offsets=False)

@@ -6,6 +6,7 @@ printable character to stand for it, and decoding reverses that table.
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -76,12 +77,7 @@ class ByteBpe:
             token.decode("latin-1").translate(_CHARACTER_OF_BYTE): rank
             for token, rank in sorted(ranks.items(), key=lambda entry: entry[1])
         }
-        merges = [
-            (token[:cut], token[cut:])
-            for token in vocabulary
-            for cut in range(1, len(token))
-            if token[:cut] in vocabulary and token[cut:] in vocabulary
-        ]
+        merges = [merge for token in vocabulary if (merge := _last_merge(token, vocabulary))]
         self.tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.table = TokenTable(vocabulary)
@@ -186,6 +182,23 @@ def _convert(
     return ordered.toDF(*map(str, range(len(others) + 1))).mapInArrow(run, schema)
 
 
+def _last_merge(token: str, vocabulary: Mapping[str, int]) -> tuple[str, str] | None:
+    """The two parts that merging makes a token from, if it ever arrives at that token.
+
+    Merges within a token's span come in the same order in every text, so no other two parts of it
+    can meet. Leaving those out halves the table that each worker holds.
+    """
+    parts = list(token)
+    while len(parts) > 2:
+        pairs = enumerate(map("".join, pairwise(parts)))
+        known = [(vocabulary[pair], place, pair) for place, pair in pairs if pair in vocabulary]
+        if not known:
+            return None
+        _, place, pair = min(known)
+        parts[place : place + 2] = [pair]
+    return (parts[0], parts[1]) if len(parts) == 2 else None
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts in pieces, and the index of each text's first piece followed by their number.
 
