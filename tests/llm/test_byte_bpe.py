@@ -75,6 +75,13 @@ def test_odd_long_and_repeated_texts_come_back_whole(spark, vocabulary, expected
     assert "Exchange" not in physical_plan(decoded)
 
 
+def test_decoding_on_the_spot_takes_one_worker(spark, vocabulary):
+    encoded = encode_texts(documents(spark, ODD_TEXTS), vocabulary, decode=True, verify=True)
+    expected = [(n, (text or "").encode(), True) for n, text in enumerate(ODD_TEXTS)]
+    assert physical_plan(encoded).count("MapInArrow") == 1
+    assert values(encoded, "doc_id", "bytes", "round_trip") == expected
+
+
 def test_a_split_character_is_covered_by_all_its_tokens(spark, vocabulary):
     (row,) = encode_texts(documents(spark, ["a𓀀b"]), vocabulary).collect()
     assert len(row.ids) > 3

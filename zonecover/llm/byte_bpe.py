@@ -113,12 +113,18 @@ class ByteBpe:
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: ByteBpe, *, offsets: bool = True, verify: bool = False
+    documents: DataFrame,
+    vocabulary: ByteBpe,
+    *,
+    offsets: bool = True,
+    decode: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Replace ``text`` with its token ``ids`` and, unless turned off, their ``offsets``.
 
-    The tokens of a character that is split between them all cover that character. With ``verify``,
-    the ids are decoded on the spot, and ``round_trip`` tells whether that gave the text again.
+    The tokens of a character that is split between them all cover that character. The ids can be
+    decoded on the spot, which spares each task the second worker that ``decode_ids`` would take:
+    ``decode`` adds their ``bytes``, and ``verify`` adds ``round_trip``, whether those are the text.
 
     Null and empty texts have no tokens, and long ones are encoded whole. Every row is encoded on
     its own, without a shuffle, so repeated rows stay and an empty table gives an empty one.
@@ -132,12 +138,15 @@ def encode_texts(
             columns.append(ids := shared.value.encode(texts))
             if offsets:
                 columns.append(shared.value.table.offsets(ids))
+            if decode:
+                columns.append(shared.value.table.decode(ids))
             if verify:
                 columns.append(pc.equal(shared.value.table.decode(ids), texts.cast(pa.binary())))
             yield columns
 
     added = ["ids array<int>"]
     added += ["offsets array<struct<start:int,end:int>>"] if offsets else []
+    added += ["bytes binary"] if decode else []
     added += ["round_trip boolean"] if verify else []
     return _convert(documents, "text", whole_text("text"), ", ".join(added), encode)
 

@@ -101,16 +101,13 @@ def token_digests(
     """
     vocabulary = standard_vocabulary(tokenizer_dir)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_texts(documents, vocabulary).select(
+    return byte_bpe.encode_texts(documents, vocabulary, decode=True).select(
         "doc_id",
-        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("offsets", F.lit(-1))["end"], F.lit(0)).alias("last_offset"),
     )
-    decoded = byte_bpe.decode_ids(encoded, vocabulary)
-    digest = F.sha2("bytes", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", digest, "last_offset")
 
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
