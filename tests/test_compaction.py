@@ -237,6 +237,16 @@ def test_any_split_of_the_nights_gives_the_same_archive(archive, calls):
     assert (archive.stored(), archive.landed()) == ([1, 2], [3, 4, 5])
 
 
+def test_a_log_that_grows_within_a_day_is_landed_once(spark, archive):
+    morning = [message(1, A, "01 10:00"), message(2, A, "02 09:00"), message(3, "bad", "02 09:00")]
+    evening = [message(4, A, "02 18:00"), message(5, "bad", "02 18:00")]
+    for messages in (morning, morning + evening):
+        night = archive.landing, archive.history, date(2025, 3, 2), date(2025, 3, 2)
+        compaction.run_nights(archive.log(*messages), *night, archive.scratch.delete)
+    assert (archive.stored(), archive.landed()) == ([1], [2, 4])
+    assert values(Landing(spark, archive.landing).rejected(), "event_id") == [3, 5]
+
+
 def test_only_nights_with_landed_messages_are_run(archive, monkeypatch):
     nights = []
     monkeypatch.setattr(compaction, "compact_daily", lambda *given, **_: nights.append(given[3]))

@@ -70,17 +70,19 @@ def run_nights(
     A night compacts what was received before it of the day that has ended. Late messages stay
     landed, as do those received after the last run. Finished nights are recorded in the history
     folder, so after a stop the work goes on with the first unfinished one, and a range of nights
-    may be split over any number of calls. Nights without landed messages cost nothing.
+    may be split over any number of calls, also while the log grows. Nights without landed messages
+    cost nothing.
     """
     spark = deliveries.sparkSession
     area, records = Landing(spark, landing), Folder.at(spark, history)
     finished = Folder(records.uri_of(_FINISHED_NIGHTS)).names()
     last_finished = max(map(date.fromisoformat, finished), default=date.min)
 
-    # With one batch per day of receipt, every call gives a message the same file.
+    # With one batch per day of receipt, only the files of unfinished days need to be looked into.
     received = F.col("received_at")
     batch = F.concat_ws("-", F.lit("received"), F.to_date(received))
-    area.land_by_vehicle(deliveries.where(received >= midnight(last_finished)), batch)
+    unfinished = deliveries.where(received >= midnight(last_finished))
+    area.land_by_vehicle(area.not_landed(unfinished, batch), batch)
 
     first_run = max(first_run, last_finished + _ONE_DAY)
     if first_run > last_run:

@@ -10,13 +10,15 @@ folder promises what it holds, so only the folders of other days are ever passed
 """
 
 import re
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecover.operators.intake import BUFFER_SIZE
-from zonecover.operators.joins import broadcast_if_small
+from zonecover.operators.joins import broadcast_if_small, lookup, restrict
 from zonecover.operators.messages import filing_fault
 from zonecover.operators.strict_json import Member, read_members
 from zonecover.sources.listing import list_files, read_lines
@@ -32,6 +34,7 @@ LANE_ROWS = 100_000
 _BUFFER = ["folder", "day", "batch"]
 _LANE = [*_BUFFER, "lane"]
 _DAY_FOLDER = r"\A[^/]+/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_BATCH_OF_FILE = r"/([^/]+)_[0-9A-F]+_[0-9]+\.json\z"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _TIME_PATTERN = r"\A(\d{4}|\+\d{5,6})-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
 _LINE_SCHEMA = {
@@ -70,6 +73,17 @@ class Landing:
         finally:
             filed.unpersist()
 
+    def not_landed(self, deliveries: DataFrame, batch: Column) -> DataFrame:
+        """The deliveries whose message is in no file of their batches, accepted or rejected."""
+        areas = [self._listing(area) for area in (ACCEPTED, REJECTED) if self._folder.exists(area)]
+        if not areas:
+            return deliveries
+        files = reduce(DataFrame.union, areas)
+        named = files.withColumn("batch", F.regexp_extract("file_path", _BATCH_OF_FILE, 1))
+        own = restrict(named, deliveries.select(batch.alias("batch")), "batch")
+        landed = broadcast_if_small(self.lines_of(own).select("event_id").distinct())
+        return lookup(deliveries, landed, "event_id", "left_anti")
+
     def lines(self, day: date | None = None) -> DataFrame:
         """Every non-empty line of the accepted files, or of those that may hold one day, parsed.
 
@@ -101,13 +115,7 @@ class Landing:
             return not named or str(first_day) <= named[1] <= str(last_day)
 
         everything = (first_day, last_day) == (date.min, date.max)
-        enter = None if everything else may_hold_the_days
-        listed = list_files(self._spark, self._folder.uri_of(ACCEPTED), enter)
-        return listed.where(F.col("path").endswith(".json")).select(
-            F.concat(F.lit(f"{ACCEPTED}/"), "path").alias("file_path"),
-            "n_bytes",
-            F.regexp_extract("path", _DAY_FOLDER, 1).try_cast("date").alias("day"),
-        )
+        return self._listing(ACCEPTED, None if everything else may_hold_the_days)
 
     def days(self, first_day: date, last_day: date) -> list[date]:
         """The days of a range that have landed messages, in order."""
@@ -127,6 +135,14 @@ class Landing:
         folders = [self._folder.uri_of(REJECTED)] if self._folder.exists(REJECTED) else []
         return reader.json(folders).withColumn("reason", filing_fault())
 
+    def _listing(self, area: str, enter: Callable[[str], bool] | None = None) -> DataFrame:
+        listed = list_files(self._spark, self._folder.uri_of(area), enter)
+        return listed.where(F.col("path").endswith(".json")).select(
+            F.concat(F.lit(f"{area}/"), "path").alias("file_path"),
+            "n_bytes",
+            F.regexp_extract("path", _DAY_FOLDER, 1).try_cast("date").alias("day"),
+        )
+
 
 def _as_files(filed: DataFrame, buffer_size: int) -> DataFrame:
     """Add each delivery's ``path``, its ``line_no`` and its line of JSON as ``content``."""
