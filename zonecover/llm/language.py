@@ -9,7 +9,7 @@ import math
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -150,15 +150,13 @@ def _balanced_sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     quota = max(1, sample_rows // max(1, len(counts)))
-    strides = labelled.sparkSession.createDataFrame(
-        [(lang, max(1, count // (2 * quota + 20))) for lang, count in counts],
-        "lang string, stride long",
-    )
+    # A literal: a table made from Python rows would start a second pool of workers everywhere.
+    strides = ((lang, max(1, count // (2 * quota + 20))) for lang, count in counts)
+    stride = F.create_map(*map(F.lit, chain.from_iterable(strides))).cast("map<string,long>")
     thinned = (
         usable.select("lang", whole_text("text").alias("text"), "doc_id")
         .withColumn("draw", F.xxhash64("doc_id", F.octet_length("text")))
-        .join(F.broadcast(strides), "lang")
-        .where(F.pmod("draw", "stride") == 0)
+        .where(F.pmod("draw", stride[F.col("lang")]) == 0)
     )
     chosen = first_rows(thinned, ["lang"], ["draw", "text"], quota)
     return spread(chosen.select("lang", "text", "position"), "position")
