@@ -110,3 +110,39 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark, model):
 def test_the_dictionary_has_the_commonest_whole_words(spark):
     rows = documents(spark, ["zebra zebra élan, apple the the the", None, "beef7 beef7 beef7"])
     assert secrets.frequent_words(rows, 2) == ["zebra", "apple"]
+
+
+def test_the_context_of_a_candidate_includes_its_neighbours(spark):
+    random = Random(4)
+    crowded = " ".join(f"é={noise(random, ALPHANUMERIC, 8)}" for _ in range(20))
+    texts = [crowded, f"😀 spring.datasource.password={noise(random, ALPHANUMERIC, 60)} {crowded}"]
+    found = find_candidates(documents(spark, texts)).collect()
+    assert len(found) == 42
+    for row in found:
+        text, end = texts[row.doc_id], row.start + len(row.candidate)
+        assert (row.before, row.after) == (text[: row.start][-48:], text[end:][:48])
+
+
+def test_a_long_name_tells_what_its_value_is_and_stays(spark, model):
+    random = Random(5)
+    names = {
+        "AWS_SECRET_ACCESS_KEY=": True,
+        "spring.datasource.password=": True,
+        "billing.gateway.refreshToken: ": True,
+        "NIGHTLY_ARTIFACT_CHECKSUM=": False,
+    }
+    lines = [(name, noise(random, ALPHANUMERIC, 40)) for name in [*names] * 10]
+    redacted = redact_secrets(documents(spark, [name + value for name, value in lines]), model)
+    assert [text for _, text in values(redacted, "doc_id", "text")] == [
+        name + (secrets.REDACTED if names[name] else value) for name, value in lines
+    ]
+
+
+def test_long_names_are_no_secrets_in_the_starter_findings(spark):
+    names = starter_findings(spark).where(F.col("candidate").startswith("AWS_SECRET_ACCESS_KEY"))
+    assert set(values(names, "is_secret")) == {False}
+
+
+def test_a_link_after_a_secret_is_not_a_comment_on_it(spark, model):
+    text = f'token = "{noise(Random(8), HEXADECIMAL, 40)}" https://www.example.org/docs/start'
+    assert values(find_secrets(documents(spark, [text]), model), "start", "length") == [(9, 40)]

@@ -54,6 +54,8 @@ _CANDIDATE = r"(?<!\w)(?:{})".format(
     )
 )
 _CONTEXT_CHARACTERS = 48
+# No candidate has fewer than 8 characters, so this many neighbours always fill the context.
+_CONTEXT_NEIGHBOURS = _CONTEXT_CHARACTERS // 8
 _FRAGMENT_LETTERS = 4
 
 # How the credentials of well-known issuers begin.
@@ -211,15 +213,34 @@ def redact_secrets(
 
 
 def _candidates_in(text: Column) -> Column:
-    """Each candidate with the text on both sides, and the length of the ``gap`` since the last."""
+    """Each candidate with the text on both sides, and the length of the ``gap`` since the last.
+
+    That text includes other candidates, as a long name is one itself. It is joined from the nearest
+    pieces, since a cut from the whole text would walk through it anew for every candidate.
+    """
+    width = F.lit(_CONTEXT_CHARACTERS)
 
     def describe(candidates: Column, gaps: Column) -> Column:
+        def before(n: Column) -> Column:
+            pieces = F.transform(
+                F.sequence(F.greatest(n - _CONTEXT_NEIGHBOURS + 1, F.lit(0)), n),
+                lambda k: F.right(F.concat_ws("", F.get(candidates, k - 1), gaps[k]), width),
+            )
+            return F.right(F.array_join(pieces, ""), width)
+
+        def after(n: Column) -> Column:
+            pieces = F.transform(
+                F.sequence(n + 1, F.least(n + _CONTEXT_NEIGHBOURS, F.size(candidates))),
+                lambda k: F.left(F.concat_ws("", gaps[k], F.get(candidates, k)), width),
+            )
+            return F.left(F.array_join(pieces, ""), width)
+
         return F.transform(
             candidates,
             lambda candidate, n: F.struct(
                 candidate.alias("candidate"),
-                F.right(gaps[n], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[n + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+                before(n).alias("before"),
+                after(n).alias("after"),
                 F.length(gaps[n]).alias("gap"),
             ),
         )
@@ -263,7 +284,7 @@ def _features(finding: Column, path: Column, fragments: Sequence[str]) -> Column
         named(_SECRET_NAME) | before.rlike(r"://[^\s/:]*:\z"),
         named(_PLAIN_NAME),
         before.rlike(r"""[=:][ \t]*["']?\z"""),
-        F.regexp_extract(after, r"^[^\n@]*", 0).rlike(rf"(?:#|//|\()[^\n]*(?:{_SAMPLE_WORD})"),
+        after.rlike(rf"^[^\n@]*(?:#|(?<!:)//|\()[^\n@]*(?:{_SAMPLE_WORD})"),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 

@@ -21,6 +21,9 @@ _SECRET_LINES = (
     "accessToken = '%s';",
     "Authorization: Bearer %s",
     "postgres://app:%s@db/main",
+    "AWS_SECRET_ACCESS_KEY=%s",
+    "spring.datasource.password=%s",
+    'serviceAccountClientSecret: "%s"',
 )
 _PLAIN_LINES = (
     "commit %s",
@@ -29,6 +32,8 @@ _PLAIN_LINES = (
     'checksum = "%s"',
     "ETag: '%s'",
     "version=%s",
+    "CONTAINER_IMAGE_DIGEST=%s",
+    "application.build.revision: %s",
 )
 _OTHER_LINES = ("%s", "(%s)", "%s.", 'title = "%s"', "see: %s")
 _SAMPLE_LINES = ('token = "%s"  # example only', "password: %s (fake)", "KEY=%s // for tests")
@@ -61,7 +66,7 @@ _ONE_LINE_OF_BASE64 = 114
 def starter_findings(
     spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, n_findings: int = N_FINDINGS
 ) -> DataFrame:
-    """About ``n_findings`` rows for ``train_secret_model``, with prose from the ``dictionary``."""
+    """Rows for ``train_secret_model`` from ``n_findings`` lines, with ``dictionary`` as prose."""
     vocabulary = F.split(F.lit(" ".join(dictionary)), " ")
     digest = F.left(F.sha2(F.col("doc_id").cast("string"), 512), F.lit(_ONE_LINE_OF_BASE64))
     seeds = spark.range(n_findings, numPartitions=1).toDF("doc_id")
@@ -75,14 +80,16 @@ def starter_findings(
     case = (F.col("doc_id") % len(_CASES)).cast("int")
     kinds, lines, paths, labels = zip(*_CASES)
     value = _nth(case, [_any_of("kind", list(map(F.col, names.split()))) for names in kinds])
-    line = F.printf(_nth(case, [_any_of("line", options) for options in lines]), value)
-    text = F.concat_ws(" ", F.col("words")[2], line, F.col("words")[3])
+    line = _nth(case, [_any_of("line", options) for options in lines])
+    text = F.concat_ws(" ", F.col("words")[2], F.printf(line, value), F.col("words")[3])
     files = seeds.withColumns(_values()).select(
         "doc_id",
         text.alias("text"),
         _nth(case, [_any_of("path", options) for options in paths]).alias("path"),
     )
-    return find_candidates(files, "path").withColumn("is_secret", _nth(case, labels))
+    # A long name is a candidate too, but only its value can be the secret.
+    is_name = F.contains(line, F.col("candidate"))
+    return find_candidates(files, "path").withColumn("is_secret", _nth(case, labels) & ~is_name)
 
 
 def _values() -> dict[str, Column]:
