@@ -146,3 +146,45 @@ def test_long_names_are_no_secrets_in_the_starter_findings(spark):
 def test_a_link_after_a_secret_is_not_a_comment_on_it(spark, model):
     text = f'token = "{noise(Random(8), HEXADECIMAL, 40)}" https://www.example.org/docs/start'
     assert values(find_secrets(documents(spark, [text]), model), "start", "length") == [(9, 40)]
+
+
+def test_a_bare_value_is_redacted_whole_whatever_signs_it_has(spark, model):
+    # These passwords are made up for the test.
+    passwords = ["Xk3@9fLq2Zr8", "@Xk39fLq2Zr8", *(f"Xk39fLq2{sign}Zr8tail" for sign in ",;&@<>")]
+    lines = ["password={}", "spring.datasource.password={} next", "mysql://root:{}@host/db"]
+    texts = [line.format(password) for line in lines for password in passwords]
+    redacted = values(redact_secrets(documents(spark, texts), model), "doc_id", "text")
+    assert [text for _, text in redacted] == [
+        line.format(secrets.REDACTED) for line in lines for _ in passwords
+    ]
+
+
+def test_a_bare_value_does_not_swallow_what_follows_it(spark, model):
+    random = Random(6)
+    lines = [
+        ("Server=localhost;Password={};Database=main", ""),
+        ("host=localhost,db_password={}, and so on", ""),
+        ("https://host/page?a=1&token={}&b=2", ""),
+        ("DATABASE_URL=postgres://app:{}@db/main", ""),
+        ("<code>token={}</code>", ""),
+        ("env: AWS_SECRET_ACCESS_KEY={}", "/"),
+        ("seen=yesterday,{}", "ghp_"),
+    ]
+    texts = [line.format(prefix + noise(random, ALPHANUMERIC, 36)) for line, prefix in lines]
+    # The address is made up for the test.
+    harmless = ["password=<your_password>", "contact: first.last@host.invalid", "home=/usr/local"]
+    redacted = values(redact_secrets(documents(spark, texts + harmless), model), "doc_id", "text")
+    expected = [line.format(secrets.REDACTED) for line, _ in lines]
+    assert [text for _, text in redacted] == expected + harmless
+
+
+def test_a_key_block_with_headers_is_redacted_up_to_its_end(spark, model):
+    # The key is made up for the test.
+    random = Random(7)
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,{noise(random, HEXADECIMAL, 16)}\n"
+    body = [noise(random, ALPHANUMERIC + "+/", 64) for _ in range(25)]
+    block, unclosed = "\n".join([begin, headers, *body, end]), f"{begin} {'a-b ' * 50_000}"
+    redacted = redact_secrets(documents(spark, [f"{unclosed}{block}\nand\n{block}"]), model)
+    assert values(redacted, "n_secrets") == [2]
+    assert values(redacted, "text") == [f"{unclosed}[REDACTED]\nand\n[REDACTED]"]

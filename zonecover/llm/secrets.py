@@ -40,19 +40,6 @@ CODE_WORDS = tuple(
     """.split()
 )
 
-_CANDIDATE = r"(?<!\w)(?:{})".format(
-    "|".join(
-        [
-            # A private key block.
-            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
-            # A value that is assigned to a name, in quotes or bare.
-            r"""(?<=["'])(?<=[=:][ \t]{0,3}["'])[^\s"']{8,}+""",
-            r"""(?=[^\s"'`,;&@<>=:/][^\s"'`,;&@<>]{7})(?<=[=:][ \t]{0,3})[^\s"'`,;&@<>]++""",
-            # A long token anywhere.
-            r"[A-Za-z0-9][\w+/.-]{18,}[\w+/-](?:={1,2}(?![\w\"']))?",
-        ]
-    )
-)
 _CONTEXT_CHARACTERS = 48
 # No candidate has fewer than 8 characters, so this many neighbours always fill the context.
 _CONTEXT_NEIGHBOURS = _CONTEXT_CHARACTERS // 8
@@ -60,7 +47,7 @@ _FRAGMENT_LETTERS = 4
 
 # How the credentials of well-known issuers begin.
 _ISSUER_PREFIX = (
-    r"^(A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abpr]-|-----BEGIN)"
+    r"(?:A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abpr]-|-----BEGIN)"
 )
 # Names that introduce a credential, and names that introduce other random-looking values.
 _SECRET_NAME = (
@@ -70,6 +57,51 @@ _PLAIN_NAME = r"checksum|commit|digest|etag|hash|id|integrity|md5|revision|sha-?
 _SAMPLE_WORD = r"(?i)demo|dummy|example|fake|fixture|mock|placeholder|sample|test"
 _CONFIG_PATH = r"(?i)\.env|\.ini$|\.key$|\.pem$|\.properties$|config|credential|secret|settings"
 
+# Quotes and white space end every value.
+_VALUE = r"""[^\s"'`]"""
+_VALUE_AHEAD = rf"(?![=:])(?={_VALUE}{{8}})(?<=[=:][ \t]{{0,3}})(?!(?<=:)//)"
+_SECRET_ASSIGNMENT = rf"[\w.-]++(?<=(?i:{_SECRET_NAME}))[=:]"
+# What follows a bare value: closing punctuation or markup, the next setting or another credential.
+_VALUE_END = "|".join(
+    [
+        rf"[,;](?!{_VALUE})|</[a-z]++>",
+        r"[,;&](?:[A-Za-z][a-z]{2}|[A-Z]{3})[\w.-]*+=",
+        rf"[,;&@<>?](?:{_SECRET_ASSIGNMENT}|(?={_ISSUER_PREFIX})[\w-]{{10}})",
+    ]
+)
+_AFTER_URL_USER = r"(?<=://[^\s/:]{0,256}:)"
+_AFTER_URL_PARAMETER = r"(?<=[?&][\w.-]{1,64}=)(?<=\?\S{1,2048})"
+_URL_PASSWORD = r"""[^\s"'`/]{8,}(?=@)"""
+_LEAD_IN = (
+    rf"[\w+.:-]{{1,32}}://[^\s/:]{{0,256}}:{_URL_PASSWORD}"
+    rf"|(?<=[ \t]){_SECRET_ASSIGNMENT}{_VALUE}{{8}}"
+)
+_BARE_VALUE = "|".join(
+    [
+        # In a URL, a password ends before the host, and a parameter before the next one.
+        rf"{_AFTER_URL_USER}(?:{_URL_PASSWORD}|(?:(?!@|{_VALUE_END}){_VALUE}){{8,}}+)",
+        rf"{_AFTER_URL_PARAMETER}(?:(?!&|{_VALUE_END}){_VALUE}){{8,}}+",
+        # Elsewhere those signs belong to the value, unless it only leads up to a credential.
+        rf"(?!{_AFTER_URL_USER}|{_AFTER_URL_PARAMETER}|{_LEAD_IN})"
+        rf"(?:(?!{_VALUE_END}){_VALUE}){{8,}}+",
+    ]
+)
+
+_CANDIDATE = r"(?<!\w)(?:{})".format(
+    "|".join(
+        [
+            # A private key block, with any headers.
+            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+            r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
+            # A value that is assigned to a name, in quotes or bare.
+            r"""(?<=["'])(?<=[=:][ \t]{0,3}["'])[^\s"']{8,}+""",
+            rf"{_VALUE_AHEAD}(?:{_BARE_VALUE})",
+            # A long token anywhere.
+            r"[A-Za-z0-9][\w+/.-]{18,}[\w+/-](?:={1,2}(?![\w\"']))?",
+        ]
+    )
+)
+
 _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -278,7 +310,7 @@ def _features(finding: Column, path: Column, fragments: Sequence[str]) -> Column
         rate_of(r"\d"),
         rate_of(r"[\W_]"),
         share(F.size(known)),
-        candidate.rlike(_ISSUER_PREFIX),
+        candidate.rlike(f"^{_ISSUER_PREFIX}"),
         path.rlike(_SAMPLE_WORD),
         path.rlike(_CONFIG_PATH),
         named(_SECRET_NAME) | before.rlike(r"://[^\s/:]*:\z"),

@@ -108,7 +108,9 @@ def _values() -> dict[str, Column]:
         cut(letters_and_digits, 20, 32, 48),
         F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
     ]
-    key_block = "-----BEGIN %1$sPRIVATE KEY-----\n%2$s\n%2$s\n-----END %1$sPRIVATE KEY-----"
+    key_block = "-----BEGIN %1$sPRIVATE KEY-----\n%3$s%2$s\n%2$s\n-----END %1$sPRIVATE KEY-----"
+    encrypted = F.format_string("Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,%s\n\n", random[1])
+    headers = _any_of("headers", ["", encrypted])
     issued = [
         F.concat(F.lit("AKIA"), F.upper(cut(letters_and_digits, 16))),
         F.concat(
@@ -116,14 +118,18 @@ def _values() -> dict[str, Column]:
             cut(letters_and_digits, 24, 36, 48),
         ),
         F.format_string("eyJ%1$.20s.eyJ%1$s.%2$.43s", letters_and_digits, F.reverse(base64)),
-        F.format_string(key_block, _any_of("algorithm", ["", "RSA ", "OPENSSH "]), base64),
+        F.format_string(key_block, _any_of("algorithm", ["", "RSA ", "OPENSSH "]), base64, headers),
     ]
     passwords = [
         cut(letters_and_digits, 10, 12, 16),
         F.format_string("%s%d!%.3s", F.initcap(first), _draw("number", 10_000), base64),
+        F.overlay(
+            cut(letters_and_digits, 10, 12, 16), _any_of("sign", ",;&@<>"), 1 + _draw("place", 9)
+        ),
     ]
     placeholders = [
         F.format_string("your_%s_%s_here", first, second),
+        F.format_string("<%s_%s>", first, second),
         F.upper(F.format_string("${%s_%s}", first, second)),
         F.format_string("%s.%s.%s()", first, second, third),
         F.repeat(_any_of("filler", "xX0*"), _any_of("length", [8, 20, 40])),
@@ -135,6 +141,7 @@ def _values() -> dict[str, Column]:
         F.reverse(F.concat(first, second, third, fourth)),
         F.upper(F.concat(first, F.reverse(second), third, fourth)),
         F.concat(*map(F.initcap, [first, second, third, fourth])),
+        F.format_string("%s.%s%s%s", first, second, _any_of("sign", ",;&@"), third),
         F.format_string("%s/%s-%s/%s_%d.html", first, second, third, fourth, _draw("number", 100)),
         F.format_string("%d-01-%02dT12:00:00", 1990 + _draw("number", 40), 1 + _draw("day", 28)),
         cut(F.translate(hexadecimal, "abcdef", ""), 8, 12, 24),
