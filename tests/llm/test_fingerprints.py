@@ -40,7 +40,7 @@ def test_a_sketch_is_exactly_the_hashes_below_the_threshold(spark):
 
 def test_texts_too_short_for_a_hash_are_alike_only_if_their_words_are_equal(spark):
     pairs = [(None, ""), ("a b", " a\tb\n"), ("a b", "b a"), ("a", "A"), ("", "a")]
-    assert compared(spark, pairs, fraction=1e-9) == [(1, 1), (1, 1), (0, 0), (0, 0), (0, 0)]
+    assert compared(spark, pairs, fraction=1e-9) == [(1, 1), (1, 1), *[(None, 0)] * 3]
 
 
 def test_merged_sketches_hold_what_their_members_hold(spark):
@@ -63,3 +63,10 @@ def test_odd_and_repeated_rows_with_a_clashing_column(spark):
     assert texts[:7] == texts[7:] and len(set(texts[:3])) == 1 and len(set(texts)) == 5
     assert not runs_python(printed) and "Exchange" not in physical_plan(printed)
     assert with_fingerprints(rows.limit(0)).isEmpty()
+
+
+def test_an_excerpt_is_never_said_to_lie_outside_its_book(spark):
+    book = prose(Random(3), 1000)
+    excerpts = [" ".join(book.split()[start : start + 10]) for start in range(0, 1000, 10)]
+    shares = [share for share, _ in compared(spark, [(excerpt, book) for excerpt in excerpts])]
+    assert set(shares) == {1, None}

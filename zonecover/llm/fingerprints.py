@@ -5,7 +5,7 @@ given shingle alike. It can therefore tell how much of a paragraph lies in a boo
 of a collection is simply the union of its members' sketches.
 
 A fingerprint is ``struct<digest: long, hashes: array<long>>``. The digest covers the whole word
-sequence and settles the cases where a text is too short to have kept any hash.
+sequence and recognises equal texts that are too short to have kept any hash.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -58,14 +58,15 @@ def with_fingerprints(
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of ``part``'s shingles that ``whole`` has too.
 
-    If ``part`` has kept no hash, it is 1 for equal word sequences and 0 otherwise.
+    If ``part`` has kept no hash, it is 1 for equal word sequences and otherwise unknown: null.
     """
     return _share(part, whole, F.size(part["hashes"]))
 
 
 def resemblance(one: Column, other: Column) -> Column:
     """The estimated Jaccard similarity; without any hash, 1 for equal word sequences, else 0."""
-    return _share(one, other, F.size(F.array_union(one["hashes"], other["hashes"])))
+    share = _share(one, other, F.size(F.array_union(one["hashes"], other["hashes"])))
+    return F.coalesce(share, F.lit(0.0))
 
 
 def as_text(value: Column) -> Column:
@@ -92,5 +93,5 @@ def containment_in_collection(fingerprinted: DataFrame, collection: DataFrame) -
 
 def _share(one: Column, other: Column, total: Column) -> Column:
     shared = F.size(F.array_intersect(one["hashes"], other["hashes"]))
-    same_words = (one["digest"] == other["digest"]).cast("double")
+    same_words = F.when(one["digest"] == other["digest"], 1.0)
     return F.coalesce(F.try_divide(shared, total), same_words)
