@@ -188,3 +188,12 @@ def test_a_key_block_with_headers_is_redacted_up_to_its_end(spark, model):
     redacted = redact_secrets(documents(spark, [f"{unclosed}{block}\nand\n{block}"]), model)
     assert values(redacted, "n_secrets") == [2]
     assert values(redacted, "text") == [f"{unclosed}[REDACTED]\nand\n[REDACTED]"]
+
+
+def test_secrets_that_resemble_names_or_numbers_are_found(spark, model):
+    random = Random(9)
+    keys = [f"AKIA{noise(random, string.ascii_uppercase, 16)}" for _ in range(20)]
+    digits = [noise(random, string.digits, 16) for _ in range(20)]
+    passwords = [f"password={d[:3]}e{d[3:9]}b{d[9:]}" for d in digits]
+    found = find_secrets(documents(spark, keys + passwords), model)
+    assert values(found, "doc_id") == list(range(40))

@@ -113,6 +113,8 @@ def _values() -> dict[str, Column]:
     headers = _any_of("headers", ["", encrypted])
     issued = [
         F.concat(F.lit("AKIA"), F.upper(cut(letters_and_digits, 16))),
+        # A key without any digit must not be mistaken for a long name in capitals.
+        F.concat(F.lit("AKIA"), F.upper(cut(F.regexp_replace(base64, "[^A-Za-z]", ""), 16))),
         F.concat(
             _any_of("issuer", ["ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza"]),
             cut(letters_and_digits, 24, 36, 48),
@@ -122,6 +124,8 @@ def _values() -> dict[str, Column]:
     ]
     passwords = [
         cut(letters_and_digits, 10, 12, 16),
+        cut(hexadecimal, 12, 16, 20),
+        cut(F.translate(hexadecimal, "abc", ""), 12, 16, 20),
         F.format_string("%s%d!%.3s", F.initcap(first), _draw("number", 10_000), base64),
         F.overlay(
             cut(letters_and_digits, 10, 12, 16), _any_of("sign", ",;&@<>"), 1 + _draw("place", 9)
