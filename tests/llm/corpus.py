@@ -20,7 +20,13 @@ SCHEMAS = {
         }
     ),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
+    "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
+    "conversations": pa.schema(
+        {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    ),
 }
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "12 + 30", "😀\u00a0é\0", "x" * 100_000]

@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder, with production settings.
 
 Each plan is a function of ``(spark, data_dir)``. The tables are ``documents`` (doc_id, text, lang,
-source, n_chars), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+source, n_chars), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding, label) and ``conversations`` (conv_id, turn, role, text).
 """
 
 import os
@@ -11,14 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecover.llm import byte_bpe, language, mixing, secrets, sharding, url_filter
+from zonecover.llm import byte_bpe, language, mixing, secrets, sharding, toxicity, url_filter
+from zonecover.llm.conversations import repair_conversations, repaired_turns
 from zonecover.llm.html_text import extract_text
 from zonecover.llm.near_duplicates import duplicate_groups
 from zonecover.llm.nearest_neighbours import build_index, nearest_neighbours
 from zonecover.llm.starter_findings import starter_findings
 from zonecover.llm.url_filter import ALLOW, BLOCK, UrlRule
+from zonecover.llm.vector_codes import encode_vectors, train_codebooks
+from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.operators.ordering import number_rows
-from zonecover.storage.scratch import output_or_scratch
+from zonecover.storage.scratch import materialize, output_or_scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
@@ -151,6 +155,37 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "title", "text")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code in hex and its error, beside the total error of its ``label``."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    # Inside a struct, null labels join each other.
+    label = F.struct("label").alias("label")
+    codes = materialize(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", label))
+    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(codes, broadcast_if_small(totals), "label").select(
+        "vec_id",
+        F.translate(F.hex("code"), "ABCDEF", "abcdef").alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A third are held out of training, to measure it."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(documents, labels))
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after the cheapest edits that make its roles alternate."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def secret_model(documents: DataFrame) -> secrets.SecretModel:
     """A forest from the starter findings, with the corpus's commonest words as dictionary."""
     dictionary = [*secrets.CODE_WORDS, *secrets.frequent_words(documents)]
