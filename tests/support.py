@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -79,9 +81,28 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
 
 def bytes_shuffled(spark: SparkSession) -> int:
     """All that the tasks of this local session have written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+    return _status(spark).executorList(True).head().totalShuffleWrite()
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that afterwards holds the metrics of the stages that ran meanwhile."""
+
+    def newest_first() -> Iterator:
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = _status(spark).stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before, ran = next((stage.stageId() for stage in newest_first()), -1), []
+    yield ran
+    ran += takewhile(lambda stage: stage.stageId() > last_before, newest_first())
+
+
+def remove_files(files: DataFrame) -> None:
+    """A ``delete`` function for files that a test has made."""
+    for uri in values(files, "uri"):
+        local(uri).unlink()
 
 
 def ring(*points: tuple[float, float]) -> list[dict]:
@@ -119,6 +140,12 @@ def local(uri: Path | str) -> Path:
     return Path(str(uri).removeprefix("file:"))
 
 
+def _status(spark: SparkSession):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore()
+
+
 def _approximately(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 

@@ -5,6 +5,8 @@ hold their whole index in one process. Jobs that must account for every file lis
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,17 @@ from pyspark.sql.types import StructType
 
 from zonecover.arrays import in_batches
 from zonecover.session import spread
-from zonecover.storage.folder import Folder, Location
-from zonecover.storage.scratch import materialize
+from zonecover.storage.folder import UNFINISHED, Entry, Folder, Location, in_hadoop
+from zonecover.storage.scratch import Scratch, materialize
 
 # A longer text file is read by several tasks.
 SPLIT_BYTES = 16 << 20
 
+# A walk enters so many subfolders itself, and hands any others to the next round of tasks.
+FOLDERS_PER_WALK = 256
+# The names at the top of a remote folder are fetched and passed on in pages of this many.
+PAGE_NAMES = 1000
+
 _BATCH_BYTES = 8 << 20
 _LOOKAHEAD_BYTES = 64 << 10
 _FILES = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ns": pa.int64()})
@@ -33,30 +40,41 @@ def list_files(
 ) -> DataFrame:
     """Every file below a folder: ``path`` within it, ``n_bytes`` and ``modified_ns``.
 
-    Subfolders are walked in parallel, except those whose path ``enter`` turns down. The listing is
-    taken once, so all its users see the same files even while others arrive. An absent folder has
-    no files.
+    Subfolders whose path ``enter`` turns down are not even listed. The listing is taken once, so
+    all its users see the same files even while others arrive. An absent folder has no files.
+
+    The names in the folder pass in pages, so no process holds them all.
     """
     folder = Folder.at(spark, location)
+    starts = _paths(spark, [""]) if folder.is_mounted else _top_level_in_pages(spark, folder, enter)
+    return list_below(starts, location, enter)
+
 
-    def top_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield pa.record_batch({"name": pa.array(folder.names(), pa.string())})
+def list_below(
+    starts: DataFrame, location: Location, enter: Callable[[str], bool] | None = None
+) -> DataFrame:
+    """As ``list_files``, for just the subfolders in column ``path``. Nothing else is listed.
+
+    A wide tree is walked in rounds: at whatever depth it fans out, its branches are spread anew.
+    """
+    folder, n_folders = Folder.at(starts.sparkSession, location), FOLDERS_PER_WALK
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (
-            {"path": path, "n_bytes": file.size, "modified_ns": file.mtime_ns}
+        entries = (
+            entry._asdict()
             for batch in batches
-            for name in batch["name"].to_pylist()
-            for path, file in folder.files_under(name, enter)
+            for start in batch["path"].to_pylist()
+            for entry in _walk(folder, start, enter, n_folders)
         )
-        return in_batches(files, _FILES, lambda file: len(file["path"]))
+        return in_batches(entries, _FILES, lambda entry: len(entry["path"]))
 
-    # Spark takes this one row to be of unknown size. From ``range(1)`` it would infer that all that
-    # is ever read from the files is tiny too, and broadcast it.
-    seed = spark.createDataFrame(spark.sparkContext.parallelize([(0,)], 1), "id long")
-    entries = spread(seed.mapInArrow(top_entries, "name string"), "name")
-    return materialize(entries.mapInArrow(walk, from_arrow_schema(_FILES)))
+    is_file, rounds = F.col("n_bytes").isNotNull(), []
+    while True:
+        rounds.append(materialize(starts.mapInArrow(walk, from_arrow_schema(_FILES))))
+        unvisited = rounds[-1].where(~is_file).select("path")
+        if not unvisited.count():
+            return reduce(DataFrame.union, rounds).where(is_file)
+        starts = spread(unvisited, "path")
 
 
 def read_lines(files: DataFrame, location: Location) -> DataFrame:
@@ -85,15 +103,16 @@ def read_lines(files: DataFrame, location: Location) -> DataFrame:
     return lines.withColumn("line", F.col("line").cast("string")).where(F.col("line") != "")
 
 
-def with_content(files: DataFrame, location: Location) -> DataFrame:
-    """Add the bytes of each row's ``path`` within a folder, as ``content``."""
+def with_content(files: DataFrame, location: Location, first_bytes: int | None = None) -> DataFrame:
+    """Add the bytes of each row's ``path`` within a folder, or just the first, as ``content``."""
     folder = Folder.at(files.sparkSession, location)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, n_bytes = [], 0
             for end, path in enumerate(batch["path"].to_pylist(), 1):
-                contents.append(folder.read(path))
+                with folder.open(path) as file:
+                    contents.append(file.read(first_bytes))
                 n_bytes += len(contents[-1])
                 if n_bytes >= _BATCH_BYTES or end == len(batch):
                     rows = batch[end - len(contents) : end]
@@ -104,6 +123,58 @@ def with_content(files: DataFrame, location: Location) -> DataFrame:
     return spread(files, "path").mapInArrow(read, schema)
 
 
+def _walk(
+    folder: Folder, start: str, enter: Callable[[str], bool] | None, n_folders: int
+) -> Iterator[Entry]:
+    """The files below ``start``, and the subfolders that are left after entering ``n_folders``."""
+    waiting = [start]
+    while waiting:
+        for entry in folder.entries(waiting.pop()):
+            if entry.n_bytes is not None:
+                yield entry
+            elif entry.path == UNFINISHED or (enter and not enter(entry.path)):
+                continue
+            elif n_folders:
+                n_folders -= 1
+                waiting.append(entry.path)
+            else:
+                yield entry
+
+
+def _top_level_in_pages(
+    spark: SparkSession, folder: Folder, enter: Callable[[str], bool] | None
+) -> DataFrame:
+    """The ``path`` of all that lies directly in a folder, of which one page is held at a time.
+
+    Arrow fetches a remote folder's names all at once. Hadoop asks the store page by page.
+    """
+    file_system, path = in_hadoop(spark, folder.uri)
+
+    def names() -> Iterator[str]:
+        remote = file_system.listStatusIterator(path)
+        while remote.hasNext():
+            status = remote.next()
+            name = status.getPath().getName()
+            if name != UNFINISHED and (enter is None or enter(name) or status.isFile()):
+                yield name
+
+    spool, n_pages = Folder(Scratch(spark, "listing") / "pages"), 0
+    remaining = names() if file_system.exists(path) else iter(())
+    while page := "/".join(islice(remaining, PAGE_NAMES)):
+        spool.write(str(n_pages), page.encode())
+        n_pages += 1
+    pages = with_content(_paths(spark, list(map(str, range(n_pages)))), spool.uri)
+    listed = F.explode(F.split(F.col("content").cast("string"), "/")).alias("path")
+    return spread(pages.select(listed), "path")
+
+
+def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # Spark takes these rows to be of unknown size. From a literal table it would infer that all
+    # that is ever read from the files is tiny too, and broadcast it.
+    rows = spark.sparkContext.parallelize([(path,) for path in paths], 1)
+    return spark.createDataFrame(rows, "path string")
+
+
 def _whole_lines(folder: Folder, path: str, start: int, n_bytes: int) -> bytes:
     """The lines that begin within a range of a file, to their ends."""
     with folder.open(path) as file:

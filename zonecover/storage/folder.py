@@ -1,18 +1,20 @@
 """Single files on shared storage, for the cases that Spark's readers and writers do not cover."""
 
+import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
-from os import PathLike
 from posixpath import dirname
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-Location = str | PathLike
+Location = str | os.PathLike
 
 # The library deletes nothing of yours. Jobs hand files that may go to such a function, in ``uri``.
 Delete = Callable[[DataFrame], None]
@@ -24,6 +26,20 @@ UNFINISHED = "_unfinished"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    """A file by its path within a folder or, without a size, a subfolder."""
+
+    path: str
+    n_bytes: int | None = None
+    modified_ns: int | None = None
+
+
+def in_hadoop(spark: SparkSession, location: Location) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path that Spark would take ``location`` to mean."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
     """A folder named by a full URI. It can be handed to tasks, which then use it directly."""
 
@@ -33,8 +49,7 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, location: Location) -> "Folder":
         """The folder that Spark would take ``location`` to mean, given its default file system."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        file_system, path = in_hadoop(spark, location)
         return cls(file_system.makeQualified(path).toString())
 
     def __reduce__(self):
@@ -56,22 +71,25 @@ class Folder:
         entries = self.file_system.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries if entry.base_name != UNFINISHED)
 
-    def files_under(
-        self, name: str, enter: Callable[[str], bool] | None = None
-    ) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The file ``name``, or all files at any depth below it, with their paths in this folder.
+    def entries(self, name: str) -> Iterator[Entry]:
+        """What lies directly in a subfolder, or in this one for ``""``. A file gives itself.
 
-        A folder whose path ``enter`` turns down is not even listed.
+        A mounted folder is read a few entries at a time, however many it has.
         """
-        waiting = [self.info(name)]
-        while waiting:
-            entry = waiting.pop()
-            path = entry.path.removeprefix(f"{self.path}/")
-            if entry.is_file:
-                yield path, entry
-            elif enter is None or enter(path):
-                inside = fs.FileSelector(entry.path, allow_not_found=True)
-                waiting += self.file_system.get_file_info(inside)
+        path, prefix = (self.path_of(name), f"{name}/") if name else (self.path, "")
+        own = self.file_system.get_file_info(path)
+        if own.is_file:
+            yield Entry(name, own.size, own.mtime_ns)
+        elif not self.is_mounted:
+            for info in self.file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                yield Entry(prefix + info.base_name, info.size, info.mtime_ns)
+        elif own.type != fs.FileType.NotFound:
+            with os.scandir(path) as found:
+                for entry in found:
+                    with suppress(FileNotFoundError):
+                        status = entry.stat()
+                        size = None if entry.is_dir() else status.st_size
+                        yield Entry(prefix + entry.name, size, status.st_mtime_ns)
 
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
@@ -108,6 +126,11 @@ class Folder:
         """The path of an entry as ``file_system`` spells it."""
         return f"{self.path}/{_inside(name)}"
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system reaches the folder, as on a local disk or a network drive."""
+        return self.uri.startswith("file:")
+
     @property
     def file_system(self) -> fs.FileSystem:
         return self._connection[0]

@@ -10,9 +10,7 @@ folder promises what it holds, so only the folders of other days are ever passed
 """
 
 import re
-from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,20 +19,22 @@ from zonecover.operators.intake import BUFFER_SIZE
 from zonecover.operators.joins import broadcast_if_small, lookup, restrict
 from zonecover.operators.messages import filing_fault
 from zonecover.operators.strict_json import Member, read_members
-from zonecover.sources.listing import list_files, read_lines
+from zonecover.session import spread
+from zonecover.sources.listing import list_below, list_files, read_lines
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.folder import Folder, Location
 from zonecover.storage.named_files import write_files
+from zonecover.storage.scratch import materialize
 
 ACCEPTED, REJECTED = "temp", "rejected"
 
 # A vehicle with more messages than this in one batch is spread over several tasks.
 LANE_ROWS = 100_000
 
-_BUFFER = ["folder", "day", "batch"]
+_BUFFER = ["folder", "batch"]
 _LANE = [*_BUFFER, "lane"]
 _DAY_FOLDER = r"\A[^/]+/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
-_BATCH_OF_FILE = r"/([^/]+)_[0-9A-F]+_[0-9]+\.json\z"
+_BUFFER_OF_FILE = r"\A(.+)/([^/]+)_[0-9A-F]+_[0-9]+\.json\z"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _TIME_PATTERN = r"\A(\d{4}|\+\d{5,6})-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
 _LINE_SCHEMA = {
@@ -59,28 +59,29 @@ class Landing:
         and rows alone, so landing it again after a stop writes the same files and doubles nothing,
         while other rows never take their place. The deliveries are read once.
         """
-        fault = filing_fault()
-        filed = deliveries.select(
-            F.when(fault.isNull(), F.concat(F.lit(f"{ACCEPTED}/"), "vin"))
-            .otherwise(F.concat(F.lit(f"{REJECTED}/"), fault))
-            .alias("folder"),
-            F.to_date(F.coalesce("ts", "received_at")).alias("day"),
-            F.lit(batch).alias("batch"),
-            *_LINE_SCHEMA,
-        ).persist()
+        filed = deliveries.select(_day_folder(), F.lit(batch).alias("batch"), *_LINE_SCHEMA)
+        filed = filed.persist()
         try:
             write_files(_as_files(filed, buffer_size), self._folder.uri, ["line_no"], by=_LANE)
         finally:
             filed.unpersist()
 
     def not_landed(self, deliveries: DataFrame, batch: Column) -> DataFrame:
-        """The deliveries whose message is in no file of their batches, accepted or rejected."""
-        areas = [self._listing(area) for area in (ACCEPTED, REJECTED) if self._folder.exists(area)]
-        if not areas:
+        """The deliveries whose message is in no file of their batches, accepted or rejected.
+
+        Only the folders that these deliveries belong in are listed.
+        """
+        if not any(map(self._folder.exists, (ACCEPTED, REJECTED))):
             return deliveries
-        files = reduce(DataFrame.union, areas)
-        named = files.withColumn("batch", F.regexp_extract("file_path", _BATCH_OF_FILE, 1))
-        own = restrict(named, deliveries.select(batch.alias("batch")), "batch")
+        buffers = materialize(deliveries.select(_day_folder(), batch.alias("batch")).distinct())
+        folders = spread(buffers.select(F.col("folder").alias("path")), "path").distinct()
+        named = list_below(folders, self._folder.uri).select(
+            F.col("path").alias("file_path"),
+            "n_bytes",
+            F.regexp_extract("path", _BUFFER_OF_FILE, 1).alias("folder"),
+            F.regexp_extract("path", _BUFFER_OF_FILE, 2).alias("batch"),
+        )
+        own = restrict(named, buffers, _BUFFER)
         landed = broadcast_if_small(self.lines_of(own).select("event_id").distinct())
         return lookup(deliveries, landed, "event_id", "left_anti")
 
@@ -114,8 +115,13 @@ class Landing:
             named = re.match(_DAY_FOLDER, f"{folder}/")
             return not named or str(first_day) <= named[1] <= str(last_day)
 
-        everything = (first_day, last_day) == (date.min, date.max)
-        return self._listing(ACCEPTED, None if everything else may_hold_the_days)
+        enter = None if (first_day, last_day) == (date.min, date.max) else may_hold_the_days
+        listed = list_files(self._spark, self._folder.uri_of(ACCEPTED), enter)
+        return listed.where(F.col("path").endswith(".json")).select(
+            F.concat(F.lit(f"{ACCEPTED}/"), "path").alias("file_path"),
+            "n_bytes",
+            F.regexp_extract("path", _DAY_FOLDER, 1).try_cast("date").alias("day"),
+        )
 
     def days(self, first_day: date, last_day: date) -> list[date]:
         """The days of a range that have landed messages, in order."""
@@ -135,13 +141,13 @@ class Landing:
         folders = [self._folder.uri_of(REJECTED)] if self._folder.exists(REJECTED) else []
         return reader.json(folders).withColumn("reason", filing_fault())
 
-    def _listing(self, area: str, enter: Callable[[str], bool] | None = None) -> DataFrame:
-        listed = list_files(self._spark, self._folder.uri_of(area), enter)
-        return listed.where(F.col("path").endswith(".json")).select(
-            F.concat(F.lit(f"{area}/"), "path").alias("file_path"),
-            "n_bytes",
-            F.regexp_extract("path", _DAY_FOLDER, 1).try_cast("date").alias("day"),
-        )
+
+def _day_folder() -> Column:
+    """The ``folder`` that a delivery belongs in."""
+    fault = filing_fault()
+    area = F.when(fault.isNull(), ACCEPTED).otherwise(REJECTED)
+    day = F.concat(F.lit("day="), F.to_date(F.coalesce("ts", "received_at")))
+    return F.concat_ws("/", area, F.coalesce(fault, "vin"), day).alias("folder")
 
 
 def _as_files(filed: DataFrame, buffer_size: int) -> DataFrame:
@@ -156,12 +162,11 @@ def _as_files(filed: DataFrame, buffer_size: int) -> DataFrame:
     line_no = F.row_number().over(in_lane.orderBy("event_id")) - 1
     digest = F.hex(F.bit_xor(F.xxhash64("event_id", "line_no")).over(in_lane))
     name = F.concat_ws("_", "batch", digest, F.floor(F.col("line_no") / buffer_size))
-    day_folder = F.concat("folder", F.lit("/day="), "day", F.lit("/"))
     line = F.to_json(F.struct(*_LINE_SCHEMA), {"timestampNTZFormat": _TIME_FORMAT})
     return (
         filed.join(broadcast_if_small(crowded), _BUFFER, "left")
         .withColumn("lane", lane)
         .withColumn("line_no", line_no)
-        .withColumn("path", F.concat(day_folder, name, F.lit(".json")))
+        .withColumn("path", F.concat("folder", F.lit("/"), name, F.lit(".json")))
         .withColumn("content", F.concat(line, F.lit("\n")))
     )

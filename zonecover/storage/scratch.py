@@ -37,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Parquet: compressed, and each step reads only its columns."""
+    location = Scratch(rows.sparkSession, "table") / "rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 class Scratch:
     """A new folder that belongs to this run, so files in it may be deleted."""
 
