@@ -7,13 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messages import A, B, march, message
-from tests.support import arrow_table, assert_same_rows, read_table, run_sql, values, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    read_table,
+    remove_files,
+    run_sql,
+    stages_run,
+    values,
+    write_tables,
+)
+from zonecover.jobs import folding
 from zonecover.operators.messages import with_redelivery_horizon
 from zonecover.plans import catalog, sql
 from zonecover.sources.broker import ingest_telemetry, read_message_files
 from zonecover.sources.tables import SCHEMAS
-from zonecover.storage import keyed_table
-from zonecover.storage.scratch import Scratch
 from zonecover.streaming.telemetry import land_messages, parse_messages
 
 STREAMED_TABLES = {
@@ -45,7 +53,16 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_tables, tmp
             # As if the stream had stopped after writing this batch, but before recording it.
             for record in ("1", ".1.crc"):
                 (output / "_checkpoint/commits" / record).unlink()
-    assert_same_rows(result, run_sql(awkward_tables, sql.statements()[name]))
+    expected = run_sql(awkward_tables, sql.statements()[name])
+    assert_same_rows(result, expected)
+
+    if name in folding.STREAMS:
+        folding.fold_stream(spark, name, output, remove_files)
+        assert {file.parent.name for file in output.glob("rows/*/*.parquet")} == {
+            "batches=0-1",
+            "batches=2-2",
+        }
+        assert_same_rows(catalog()[name](spark, str(tmp_path), str(output)), expected)
 
 
 def test_a_running_stream_flushes_at_its_interval(spark, tmp_path):
@@ -76,39 +93,25 @@ def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
     assert values(state, "key.event_id") == [30]
 
 
-def test_a_busy_bucket_is_folded_and_a_quiet_one_is_left_alone(spark, monkeypatch):
-    monkeypatch.setattr(keyed_table, "LOADS_PER_FOLD", 2)
-    batches = [spark.createDataFrame([(0, n), (n, n)], ["key", "value"]) for n in range(1, 6)]
-    scratch = Scratch(spark, "test")
-    table = keyed_table.KeyedTable(batches[0], scratch / "t", ["key"], 1, 1000, scratch.delete)
-    for batch in batches:
-        table.upsert(batch)
-    assert values(table.read(), "key", "value") == [(0, 5), *((n, n) for n in range(1, 6))]
-    on_disk = spark.read.parquet(scratch / "t")
-    assert values(on_disk, "key") == [0, 0, 1, 2, 3, 4, 5]
-    assert values(on_disk.where("key = 1"), "load") == [1]
-
-
-def test_a_batch_reads_only_the_buckets_of_its_maps(spark, tmp_path):
+def test_a_batch_reads_only_the_counts_near_its_maps(spark, tmp_path):
     write_tables(
         tmp_path,
-        map_requests=[{"map_id": n, "layer_id": 1, "map_mode": "dept"} for n in (1, 2)],
+        map_requests=[{"map_id": n, "layer_id": 1, "map_mode": "dept"} for n in (0, 1)],
         zone_features=[{"feature_id": n, "layer_id": 1, "dep": str(n)} for n in (1, 2)],
     )
     inbox, output = tmp_path / "request_rows.parquet", tmp_path / "out"
     inbox.unlink()
-    inbox.mkdir()
 
-    def send(name, *requests):
-        rows = [{"map_id": map_id, "cp": code} for map_id, code in requests]
-        pq.write_table(arrow_table("request_rows", rows), inbox / f"{name}.parquet")
+    def send(map_ids: range, code: str):
+        ids = spark.range(map_ids.start, map_ids.stop, map_ids.step)
+        ids.selectExpr("id AS map_id", f"'{code}' AS cp").write.parquet(str(inbox), "append")
         return catalog()["stream_coverage"](spark, str(tmp_path), str(output))
 
-    send("first", (1, "1"), (2, "1"))
-    stored = output.glob("asked/*/*/*.parquet")
-    (of_other_map,) = (file for file in stored if pq.read_table(file)["map_id"].to_pylist() == [2])
-    of_other_map.write_bytes(b"made unreadable for this test")
-    assert values(send("second", (1, "2")), "map_id", "coverage_pct") == [(1, 100), (2, 50)]
+    send(range(600_000), "1")
+    with stages_run(spark) as stages:
+        coverage = send(range(0, 600_000, 6000), "2")
+    assert 100 < sum(stage.inputRecords() for stage in stages) < 300_000
+    assert values(coverage, "map_id", "coverage_pct") == [(0, 100), (1, 50)]
 
 
 def test_kafka_records_become_messages(spark):
@@ -119,7 +122,7 @@ def test_kafka_records_become_messages(spark):
         "key binary, value binary, partition int, offset long, timestamp timestamp",
     )
     messages = ingest_telemetry(records)
-    assert len(set(values(messages, "event_id"))) == 3
+    assert values(messages, "event_id") == [(partition << 48) + 7 for partition in range(3)]
     assert set(values(messages, "received_at")) == {march("30 02:30")}
     assert values(messages, "vin", "ts", "payload") == [
         (A, march("30 02:10:00.5"), payloads[0]),

@@ -12,6 +12,7 @@ from zonecover.storage.scratch import materialize
 
 BLOCK_ROWS = 256
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_PUSHED_RANGES = 256
 
 # What a row takes in a hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 64
@@ -62,6 +63,27 @@ def restrict(
     return lookup(rows, broadcast_if_small(keys) if bulky else keys, on, "left_semi")
 
 
+def around(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """At least the rows whose integer ``on`` occurs in ``keys``, by a filter that reaches the scan.
+
+    A join would read every row first. Here the keys are covered by at most ``MAX_PUSHED_RANGES``
+    ranges, as narrow as that allows, so that stored statistics rule out files and pages.
+    """
+    for shift in range(0, 64, 4):
+        spans = keys.dropna(subset=on).groupBy(F.shiftright(F.col(on).cast("long"), shift))
+        ranges = spans.agg(F.min(on), F.max(on)).take(MAX_PUSHED_RANGES + 1)
+        if len(ranges) <= MAX_PUSHED_RANGES:
+            break
+    joined: list[list[int]] = []
+    for _, lowest, highest in sorted(ranges):
+        if joined and joined[-1][1] + 1 == lowest:
+            joined[-1][1] = highest
+        else:
+            joined.append([lowest, highest])
+    tests = (f"(`{on}` >= {lowest} AND `{on}` <= {highest})" for lowest, highest in joined)
+    return rows.where(" OR ".join(tests) or "false")
+
+
 class Marks(NamedTuple):
     """A value for some pairs of a ``fan_out``.
 

@@ -44,16 +44,20 @@ def distinct_messages(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_redelivery_horizon(deliveries: DataFrame, horizon: timedelta) -> DataFrame:
-    """Let a stream forget the event ids of messages that were received more than ``horizon`` ago.
+    """Let ``distinct_messages`` forget the messages that were received over ``horizon`` ago.
 
-    This bounds its state. It goes by the broker's clock, so backlogs and wrong vehicle clocks do
-    no harm, but the source must never fall that far out of order or such rows are skipped.
+    This bounds a stream's state. It goes by the broker's clock, so backlogs and wrong vehicle clocks
+    do no harm, but the source must never fall that far out of order or such rows are skipped.
     """
     arrival = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp_ltz")
     delay = f"{horizon.total_seconds()} seconds"
     return deliveries.withColumn(_ARRIVAL, arrival).withWatermark(_ARRIVAL, delay)
 
 
+def has_redelivery_horizon(deliveries: DataFrame) -> bool:
+    return _ARRIVAL in deliveries.columns
+
+
 def with_signals(messages: DataFrame) -> DataFrame:
     """Add ``payload_ok`` and one typed column per signal. Values are not checked or corrected."""
     members = {name: Member(SIGNAL_PATHS[name], kind) for name, kind in SIGNAL_TYPES.items()}

@@ -8,8 +8,9 @@ from zonecover.operators.strict_json import Member, read_members
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.folder import Location
 
-# An event id is the offset followed by this many bits for the partition.
-_PARTITION_BITS = 16
+# An event id is the partition followed by this many bits for the offset. The ids of a partition
+# are thus consecutive, which keeps sets of them small.
+_OFFSET_BITS = 48
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
@@ -40,8 +41,9 @@ def ingest_telemetry(records: DataFrame, vin_path: str = "vin", ts_path: str = "
     envelope = {"vin": Member(vin_path, "string"), "ts": Member(ts_path, "string")}
     instant = F.when(F.col("ts").rlike(_ZONED_TIME), F.col("ts").try_cast("timestamp_ltz"))
     with_payload = records.withColumn("payload", F.make_valid_utf8(F.col("value").cast("string")))
+    first_of_partition = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
     return read_members(with_payload, "payload", envelope).select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("event_id"),
+        (first_of_partition + F.col("offset")).alias("event_id"),
         F.coalesce("vin", F.make_valid_utf8(F.col("key").cast("string"))).alias("vin"),
         utc_clock(instant).alias("ts"),
         utc_clock(F.col("timestamp")).alias("received_at"),

@@ -2,20 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.functions.codes import unless_missing, zone_code
 from zonecover.operators.coverage import with_coverage
-from zonecover.operators.joins import lookup, restrict
+from zonecover.operators.joins import around, lookup, restrict
 from zonecover.operators.matching import match_codes
 from zonecover.operators.zones import MAP, select_zone_key, zone_domain
 from zonecover.session import keep_state_on_disk
 from zonecover.sources.uploads import REQUIRED, loose_components
-from zonecover.storage.folder import Delete, Location
-from zonecover.storage.keyed_table import N_BUCKETS, KeyedTable
+from zonecover.storage.batches import Batches, newest_by
+from zonecover.storage.folder import Location
 from zonecover.storage.scratch import materialize
-from zonecover.streaming.sinks import Running, start, upsert_to_table
+from zonecover.streaming.sinks import ROWS, Running, start, store_changes, upsert_to_table
+
+_ASKED = "map_id long, cell string, n_rows long, first_asked timestamp_ntz"
+
+newest_cells = newest_by("map_id", "cell")
+newest_coverage = newest_by("map_id")
+newest_bundles = newest_by("upload_id", "stem")
 
 
 def track_coverage(
@@ -24,14 +30,12 @@ def track_coverage(
     features: DataFrame,
     folder: Location,
     interval: timedelta | None = None,
-    delete: Delete | None = None,
-    n_buckets: int = N_BUCKETS,
 ) -> Running:
     """Keep each map's coverage, and when it last grew, current while its request ``rows`` arrive.
 
     The stream counts rows per map and spelling. After each batch, the figures of just the maps
-    that got a row are worked out from the counts in their buckets, so choose more ``n_buckets``
-    than a batch has maps. Zones are read once, when the stream starts.
+    that got a row are worked out from their counts, which are stored in order of map so that
+    those of other maps are skipped. Zones are read once, when the stream starts.
     """
     keep_state_on_disk(rows.sparkSession)
     domain = materialize(zone_domain(select_zone_key(features)))
@@ -54,22 +58,26 @@ def track_coverage(
         covered = with_coverage(totals, domain)
         return covered.select("map_id", "n_rows", "n_selected", "coverage_pct", "grown_at")
 
-    asked = KeyedTable(counts, f"{folder}/asked", ["map_id", "cell"], 1, n_buckets, delete)
-    coverage = KeyedTable(figures(asked.read([])), f"{folder}/coverage", ["map_id"], delete=delete)
+    asked = asked_cells(rows.sparkSession, folder)
+    coverage = Batches(rows.sparkSession, f"{folder}/{ROWS}", figures(counts).schema)
 
-    def update(changed: DataFrame, _: int) -> None:
-        changed = asked.upsert(changed)
-        coverage.upsert(figures(restrict(asked.read_around(changed), changed, "map_id")))
+    def update(changed: DataFrame, batch: int) -> None:
+        store_changes(asked, changed, batch)
+        changed = asked.read(batch)
+        own = restrict(around(asked.read(), changed, "map_id"), changed, "map_id")
+        coverage.write(figures(newest_cells(own)), batch)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(update)
-    return Running(start(writer, folder, interval), coverage.read)
+    return Running(start(writer, folder, interval), lambda: newest_coverage(coverage.read()))
+
+
+def asked_cells(spark: SparkSession, folder: Location) -> Batches:
+    """The counts by map and spelling that ``track_coverage`` keeps in its folder."""
+    return Batches(spark, f"{folder}/asked", _ASKED, sorted_by="map_id")
 
 
 def track_bundle_completion(
-    files: DataFrame,
-    folder: Location,
-    interval: timedelta | None = None,
-    delete: Delete | None = None,
+    files: DataFrame, folder: Location, interval: timedelta | None = None
 ) -> Running:
     """Per bundle of loose files, when its first and when its last required component came."""
     component, uploaded = F.col("component"), F.col("uploaded_at")
@@ -85,4 +93,4 @@ def track_bundle_completion(
             F.when(all_arrived, F.array_max(arrivals)).alias("completed_at"),
         )
     )
-    return upsert_to_table(bundles, ["upload_id", "stem"], folder, interval, delete)
+    return upsert_to_table(bundles, newest_bundles, folder, interval)

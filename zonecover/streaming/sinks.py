@@ -1,20 +1,25 @@
 """Starting streams and storing what they emit.
 
 A stream keeps its checkpoint and its output side by side in one folder. With an ``interval`` it
-runs until stopped; without one it works through what is there and ends. A stream that replaces rows
-hands the files that it no longer needs to ``delete``.
+runs until stopped; without one it works through what is there and ends. A batch writes only what it
+changes, and never reads the stored result. ``jobs.folding`` keeps that result quick to read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonecover.session import keep_state_on_disk
+from zonecover.storage.batches import Batches, Combine
 from zonecover.storage.folder import Delete, Location
-from zonecover.storage.keyed_table import KeyedTable
+from zonecover.streaming.seen_ids import SEEN_BEFORE, SeenIds
+
+ROWS = "rows"
 
 
 class Running(NamedTuple):
@@ -40,21 +45,48 @@ def start(writer: DataStreamWriter, folder: Location, interval: timedelta | None
 
 def append_to_table(rows: DataFrame, folder: Location, interval: timedelta | None) -> Running:
     """Append each row of a stream exactly once to a Parquet table."""
-    spark, path = rows.sparkSession, f"{folder}/rows"
+    spark, path = rows.sparkSession, f"{folder}/{ROWS}"
     keep_state_on_disk(spark)
     query = start(rows.writeStream.format("parquet").option("path", path), folder, interval)
     return Running(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upsert_to_table(
-    totals: DataFrame,
-    key: Sequence[str],
+    totals: DataFrame, newest: Combine, folder: Location, interval: timedelta | None
+) -> Running:
+    """Keep a table equal to a streaming aggregation. ``newest`` picks each group's current row."""
+    keep_state_on_disk(totals.sparkSession)
+    stored = Batches(totals.sparkSession, f"{folder}/{ROWS}", totals.schema)
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(store_changes, stored))
+    return Running(start(writer, folder, interval), lambda: newest(stored.read()))
+
+
+def store_changes(stored: Batches, changed: DataFrame, batch: int) -> None:
+    """Write what an aggregation emits. A repeated batch is still computed, to advance its state."""
+    if not stored.write(changed, batch):
+        changed.write.format("noop").mode("append").save()
+
+
+def once_per_message(
+    deliveries: DataFrame,
+    changes: Callable[[DataFrame], DataFrame],
+    combine: Combine,
     folder: Location,
     interval: timedelta | None,
     delete: Delete | None = None,
 ) -> Running:
-    """Keep a table equal to a streaming aggregation, writing only the groups that change."""
-    keep_state_on_disk(totals.sparkSession)
-    table = KeyedTable(totals, f"{folder}/rows", key, delete=delete)
-    writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
-    return Running(start(writer.outputMode("update"), folder, interval), table.read)
+    """Store the ``changes`` that each batch makes, given which deliveries were ``seen_before``.
+
+    The table is what ``combine`` makes of all changes. The ids are kept as bitmaps beside it, and
+    those of their files that are no longer needed are handed to ``delete``.
+    """
+    spark = deliveries.sparkSession
+    schema = changes(deliveries.withColumn(SEEN_BEFORE, F.lit(False))).schema
+    stored = Batches(spark, f"{folder}/{ROWS}", schema)
+    seen = SeenIds(spark, f"{folder}/seen_ids", delete)
+
+    def store(batch: DataFrame, number: int) -> None:
+        stored.write(changes(seen.mark(batch, number)), number)
+
+    query = start(deliveries.writeStream.foreachBatch(store), folder, interval)
+    return Running(query, lambda: combine(stored.read()))

@@ -1,8 +1,8 @@
 """Streams over raw vehicle messages.
 
 Vehicle clocks can be years off and backlogs arrive days late, so a watermark would drop real
-messages. None is used; state is kept small per message and lives in RocksDB. To bound it, pass
-the deliveries through ``operators.messages.with_redelivery_horizon`` first.
+messages. None is used. Redeliveries are recognised by bitmaps of all event ids seen so far, and the
+streams that keep such bitmaps hand the files that they no longer need to ``delete``.
 """
 
 from datetime import timedelta
@@ -13,15 +13,30 @@ from pyspark.sql import functions as F
 from zonecover.functions.signals import SIGNALS, last_known, whole_position
 from zonecover.functions.times import interval as time_span
 from zonecover.operators.intake import BUFFER_SIZE, FLUSH_INTERVAL
-from zonecover.operators.messages import accepted, distinct_messages, with_signals
+from zonecover.operators.messages import (
+    accepted,
+    distinct_messages,
+    has_redelivery_horizon,
+    with_signals,
+)
 from zonecover.operators.timeline import activity_slots
+from zonecover.storage.batches import as_appended, newest_by
 from zonecover.storage.folder import Delete, Location
 from zonecover.storage.landing import Landing
-from zonecover.streaming.sinks import Running, append_to_table, start, upsert_to_table
+from zonecover.streaming.seen_ids import SEEN_BEFORE
+from zonecover.streaming.sinks import (
+    Running,
+    append_to_table,
+    once_per_message,
+    start,
+    upsert_to_table,
+)
 
 # A pause of this length or more ends an activity session.
 SESSION_PAUSE = timedelta(minutes=30)
 
+newest_states = newest_by("vin")
+
 
 def land_messages(
     deliveries: DataFrame,
@@ -44,12 +59,27 @@ def land_messages(
 
 
 def parse_messages(
-    deliveries: DataFrame, folder: Location, interval: timedelta | None = None
+    deliveries: DataFrame,
+    folder: Location,
+    interval: timedelta | None = None,
+    delete: Delete | None = None,
 ) -> Running:
-    """Store each accepted message once, with its signals as typed columns."""
-    # Parsing first keeps the raw payloads out of the shuffle.
-    rows = distinct_messages(with_signals(deliveries), "vin", "ts", "payload_ok", *SIGNALS)
-    return append_to_table(rows, folder, interval)
+    """Store each accepted message once, with its signals as typed columns.
+
+    Bitmaps save nothing on ids that are drawn at random. Pass such deliveries through
+    ``with_redelivery_horizon``, and Spark's state store keeps just the recent ids instead.
+    """
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        # Parsing first keeps the raw payloads out of the shuffle.
+        return distinct_messages(with_signals(rows), "vin", "ts", "payload_ok", *SIGNALS)
+
+    if has_redelivery_horizon(deliveries):
+        return append_to_table(parsed(deliveries), folder, interval)
+    raw = accepted(deliveries).select("event_id", "vin", "ts", "payload")
+    return once_per_message(
+        raw, lambda batch: parsed(_unseen(batch)), as_appended, folder, interval, delete
+    )
 
 
 def deduplicate_messages(
@@ -71,29 +101,34 @@ def count_daily_intake(
     delete: Delete | None = None,
 ) -> Running:
     """Per day and vehicle: deliveries, messages, and messages too late for the midnight job."""
-    columns = ["vin", "ts", "received_at"]
-    # A stream cannot count distinct values, so each message enters a second time, marked as new.
-    every = accepted(deliveries).select(*columns, F.lit(False).alias("is_new"))
-    first = distinct_messages(deliveries, *columns).select(*columns, F.lit(True).alias("is_new"))
-    is_new, is_late = F.col("is_new"), F.to_date("received_at") > F.to_date("ts")
-    counts = (
-        every.union(first)
-        .groupBy(F.to_date("ts").alias("day"), "vin")
-        .agg(
-            F.count_if(~is_new).alias("n_deliveries"),
-            F.count_if(is_new).alias("n_messages"),
-            F.count_if(is_new & is_late).alias("n_late"),
-            F.max("received_at").alias("last_received"),
+    is_new, is_late = ~F.col(SEEN_BEFORE), F.to_date("received_at") > F.col("day")
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return (
+            batch.groupBy(*batch.columns)
+            .count()
+            .groupBy("day", "vin")
+            .agg(
+                F.sum("count").alias("n_deliveries"),
+                F.count_if(is_new).alias("n_messages"),
+                F.count_if(is_new & is_late).alias("n_late"),
+                F.max("received_at").alias("last_received"),
+            )
         )
-    )
-    return upsert_to_table(counts, ["day", "vin"], folder, interval, delete)
+
+    day = F.to_date("ts").alias("day")
+    receipts = accepted(deliveries).select("event_id", "vin", day, "received_at")
+    return once_per_message(receipts, counts, total_intake, folder, interval, delete)
+
+
+def total_intake(batches: DataFrame) -> DataFrame:
+    """Add up what the batches of ``count_daily_intake`` counted."""
+    sums = (F.sum(name).alias(name) for name in ("n_deliveries", "n_messages", "n_late"))
+    return batches.groupBy("day", "vin").agg(*sums, F.max("last_received").alias("last_received"))
 
 
 def track_latest_state(
-    deliveries: DataFrame,
-    folder: Location,
-    interval: timedelta | None = None,
-    delete: Delete | None = None,
+    deliveries: DataFrame, folder: Location, interval: timedelta | None = None
 ) -> Running:
     """Each vehicle's last known charge, odometer and position, by its own clock.
 
@@ -107,7 +142,7 @@ def track_latest_state(
     }
     latest = (last_known(value, "ts", "event_id").alias(name) for name, value in values.items())
     state = with_signals(accepted(deliveries)).groupBy("vin").agg(*latest).select("*", "position.*")
-    return upsert_to_table(state.drop("position"), ["vin"], folder, interval, delete)
+    return upsert_to_table(state.drop("position"), newest_states, folder, interval)
 
 
 def track_activity_sessions(
@@ -121,11 +156,28 @@ def track_activity_sessions(
     The stream stores one row per vehicle and slot of that length, and sessions are joined up when
     the table is read. A late message that bridges two sessions thus changes a single row.
     """
-    slots = activity_slots(distinct_messages(deliveries, "vin", "ts"), SESSION_PAUSE)
-    query, stored_slots = upsert_to_table(slots, ["vin", "slot"], folder, interval, delete)
+
+    def slots(batch: DataFrame) -> DataFrame:
+        return activity_slots(_unseen(batch).distinct(), SESSION_PAUSE)
+
+    times = accepted(deliveries).select("event_id", "vin", "ts")
+    query, stored_slots = once_per_message(times, slots, total_activity, folder, interval, delete)
     return Running(query, lambda: _sessions(stored_slots()))
 
 
+def total_activity(batches: DataFrame) -> DataFrame:
+    """Add up what the batches of ``track_activity_sessions`` saw in each slot."""
+    return batches.groupBy("vin", "slot").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
+def _unseen(batch: DataFrame) -> DataFrame:
+    return batch.where(~F.col(SEEN_BEFORE))
+
+
 def _sessions(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("vin").orderBy("slot")
     continues = F.col("first_ts") < F.lag("last_ts").over(in_order) + time_span(SESSION_PAUSE)
