@@ -7,6 +7,7 @@ from tests.support import files_below, local, put_files, shape, square, values,
 from zonecover.cli import main
 from zonecover.storage.history import History
 from zonecover.storage.landing import Landing
+from zonecover.storage.output import Output
 
 LAYER = shapefile([([square(0, 0)], "01", "1000", ""), ([square(1, 0)], "59", "59000", "")])
 
@@ -102,6 +103,8 @@ def test_a_message_goes_from_the_stream_to_the_history(spark, run, tmp_path):
     assert "0 readings added" in run(f"merge {log} --history ~/history")
     run(f"catch-up {log} {folders} --first 2025-03-15 --last 2025-03-15")
     assert values(History(spark, tmp_path / "history").read(), "soc") == [14, 15, 16]
+    run(f"update-results {log} --history ~/history --output ~/results")
+    assert values(Output(spark, tmp_path / "results").read("results"), "soc_max") == [14, 15, 16]
 
 
 def test_plans_are_listed_and_run(spark, run, tmp_path):

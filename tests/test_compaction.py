@@ -172,7 +172,8 @@ def test_a_failed_write_releases_nothing_and_loses_nothing(archive):
 def test_a_message_stored_under_another_day_is_not_added_again(archive, index_is_lost):
     compaction.merge_messages(archive.log(message(5, A, "10 12:00")), archive.history)
     if index_is_lost:
-        (local(archive.history) / "_event_ids.json").unlink()
+        for file in local(archive.history).glob("_event_ids/*"):
+            file.unlink()
     again = archive.log(message(5, A, "15 12:00"), message(6, A, "15 12:00"))
     assert values(compaction.merge_messages(again, archive.history), "event_id") == [6]
     assert compaction.merge_messages(again, archive.history).isEmpty()
@@ -187,6 +188,32 @@ def test_a_merge_does_not_open_days_that_cannot_hold_its_messages(spark, archive
     assert values(History(spark, archive.history).read([date(2025, 3, 15)]), "soc") == [2]
 
 
+def test_ids_of_uneven_partitions_open_only_the_files_that_hold_them(spark, archive):
+    def of_day(day: int, vin: str) -> list[dict]:
+        # One partition runs ahead and one lags, so the ids of all days are interleaved.
+        ids = [day * 1000, (1 << 48) + day * 2]
+        return [message(event_id + (vin == B), vin, f"{day} 12:00") for event_id in ids]
+
+    stored = [row for day in (10, 11, 12) for vin in (A, B) for row in of_day(day, vin)]
+    compaction.merge_messages(archive.log(*stored), archive.history)
+    for file in local(archive.history).rglob("*.parquet"):
+        if not file.match(f"day=11/{A}.parquet"):
+            file.write_bytes(b"made unreadable for this test")
+    between = message(10_500, B, "15 12:00")
+    replayed = of_day(11, A)[1] | {"ts": between["ts"]}
+    added = compaction.merge_messages(archive.log(between, replayed), archive.history)
+    assert values(added, "event_id") == [10_500]
+
+
+def test_a_catch_up_lists_only_the_folders_of_its_deliveries(archive):
+    archive.land("one", message(1, A, "01 12:00"), message(2, B, "20 12:00"))
+    # A link to an impossible name makes the listing of its folder fail.
+    (local(archive.landing) / f"temp/{B}/day=2025-03-20/trap").symlink_to("x" * 300)
+    night = archive.landing, archive.history, date(2025, 3, 2), date(2025, 3, 2)
+    compaction.run_nights(archive.log(message(3, A, "01 13:00")), *night)
+    assert archive.stored() == [1, 3]
+
+
 def test_a_clock_thousands_of_years_ahead_stops_nothing(spark, archive, tmp_path):
     far_off = F.expr("TIMESTAMP_NTZ '+55000-01-01 00:00:00'")
     log = archive.log(message(1, A, "15 12:00")).withColumn("ts", far_off)
@@ -274,9 +301,11 @@ def leftovers(archive):
     return archive
 
 
-def test_exactly_the_compacted_files_are_deleted_and_only_on_request(spark, leftovers):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_exactly_the_compacted_files_are_deleted_and_only_on_request(spark, leftovers, as_table):
     def check(delete):
-        readings = History(spark, leftovers.history).read()
+        history = History(spark, leftovers.history)
+        readings = history.read() if as_table else history
         report = compaction.compacted_landing_files(leftovers.landing, readings, delete)
         return {row.file_path.removeprefix(f"temp/{A}/"): row[1:] for row in report.collect()}
 
@@ -311,3 +340,11 @@ def test_leftovers_are_merged_once_and_unsound_lines_set_aside(spark, leftovers,
     assert len(files_below(leftovers.history, "*.parquet")) == 2
     quarantined = Output(spark, tmp_path).read("unsound_lines")
     assert values(quarantined, "file_path") == [f"temp/{A}/torn.json"] * 6
+
+
+def test_a_catalogue_decides_which_file_comes_first(spark, archive, tmp_path):
+    files = {f"temp/{A}/{soc}.json": line(1, payload=f'{{"soc":{soc}}}') for soc in (11, 22)}
+    put_files(local(archive.landing), files)
+    names = spark.createDataFrame(zip(files, ["b", "a" * 5000]), ["stored_as", "file_path"])
+    added = compaction.resume_compaction(spark, archive.landing, archive.history, tmp_path, names)
+    assert values(added, "soc") == [22]

@@ -4,11 +4,13 @@ from random import Random
 
 import pytest
 
-from tests.messages import A, message
-from tests.support import assert_same_rows, read_table, records, run_sql, table
+from tests.messages import A, B, message
+from tests.support import assert_same_rows, read_table, records, run_sql, table, values
 from zonecover.jobs import upserts
+from zonecover.jobs.compaction import merge_messages
 from zonecover.plans import sql
 from zonecover.sources.tables import Tables
+from zonecover.storage.history import History
 from zonecover.storage.output import Output
 
 
@@ -57,6 +59,30 @@ def test_vehicle_results_take_in_what_was_compacted_meanwhile(spark, tmp_path, a
     assert rows_in_last_load(spark, tmp_path / "kept", "results") == 0
 
 
+def test_an_upsert_opens_only_the_vehicle_days_that_it_needs(spark, tmp_path):
+    def log(*messages):
+        return table(spark, "telemetry_messages", messages)
+
+    folder, output = tmp_path / "history", tmp_path / "out"
+    early = [message(1, A, "01 12:00"), message(2, A, "02 12:00"), message(3, B, "02 12:00")]
+    merge_messages(log(*early), folder)
+    upserts.build_vehicle_results(History(spark, folder), output)
+    for file in folder.rglob("*.parquet"):
+        if not file.match(f"day=02/{A}.parquet"):
+            file.write_bytes(b"made unreadable for this test")
+
+    merge_messages(log(message(4, B, "03 12:00")), folder)
+    late = log(message(5, A, "02 13:00"), early[1])
+    results = upserts.upsert_vehicle_results(History(spark, folder), late, output)
+    assert values(results, "vin", "soc_min", "soc_max", "n_readings") == [
+        (A, 1, 1, 1),
+        (A, 2, 5, 2),
+        (B, 3, 3, 1),
+        (B, 4, 4, 1),
+    ]
+    assert rows_in_last_load(spark, output, "results") == 2
+
+
 def test_zone_validity(spark, awkward_tables, tmp_path):
     features = Tables(spark, awkward_tables)["zone_features"]
     for layers in loads_with_a_repeat(spark, awkward_tables, "zone_layers"):

@@ -9,7 +9,7 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecover.functions.codes import MODES, POSTAL
-from zonecover.jobs import compaction, imports, presence, publishing
+from zonecover.jobs import compaction, folding, imports, presence, publishing, upserts
 from zonecover.operators.intake import BUFFER_SIZE, FLUSH_INTERVAL
 from zonecover.operators.layer_keys import DEFAULT_KEY_ATTRIBUTES
 from zonecover.operators.zones import KEY_COLUMNS
@@ -23,7 +23,7 @@ from zonecover.sources.request_csv import single_csv_file
 from zonecover.sources.shapefile import read_shapefile
 from zonecover.storage.folder import Delete
 from zonecover.storage.history import History
-from zonecover.storage.landing import Landing
+from zonecover.storage.output import Output
 from zonecover.streaming.telemetry import land_messages
 
 _PREVIEW_ROWS = 40
@@ -161,12 +161,24 @@ def _resume(spark: SparkSession, options: Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: Namespace) -> None:
     """Check the landed files against the history, and show those that must stay."""
-    lines = Landing(spark, options.landing).lines().where("sound")
-    readings = History(spark, options.history).read_around(lines)
-    report = compaction.compacted_landing_files(options.landing, readings, _release_list(options))
+    history = History(spark, options.history)
+    report = compaction.compacted_landing_files(options.landing, history, _release_list(options))
     _show(report.where("NOT deletable"))
 
 
+def _update_results(spark: SparkSession, options: Namespace) -> None:
+    """Bring the daily figures per vehicle up to date with the history and a log of messages."""
+    history = History(spark, options.history)
+    if not Output(spark, options.output).loads():
+        upserts.build_vehicle_results(history, options.output)
+    upserts.upsert_vehicle_results(history, spark.read.parquet(options.messages), options.output)
+
+
+def _fold(spark: SparkSession, options: Namespace) -> None:
+    """Fold the batches that a stream plan has written to --output, also while it runs."""
+    folding.fold_stream(spark, options.plan, options.output, _release_list(options))
+
+
 def _release_list(options: Namespace) -> Delete | None:
     if not options.released:
         return None
@@ -248,8 +260,11 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--first", type=date.fromisoformat, required=True, help="first run date")
     catch_up.add_argument("--last", type=date.fromisoformat, required=True, help="last run date")
     reconcile = command("reconcile", _reconcile, "landing", "history")
-    for own in (run, draw, draw_requests, draw_uploads, compact, catch_up, reconcile):
+    fold = command("fold", _fold, "output")
+    fold.add_argument("plan", choices=folding.STREAMS)
+    for own in (run, draw, draw_requests, draw_uploads, compact, catch_up, reconcile, fold):
         own.add_argument("--released", help="folder to list the files in that may now be deleted")
     command("merge", _merge, "messages", "history")
     command("resume", _resume, "landing", "history", "quarantine")
+    command("update-results", _update_results, "messages", "history", "output")
     return parser

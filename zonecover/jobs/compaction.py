@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecover.functions.times import midnight
-from zonecover.operators.joins import lookup, restrict
+from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.ordering import first_rows
 from zonecover.storage.folder import Delete, Folder, Location
-from zonecover.storage.history import READING_KEY, History
+from zonecover.storage.history import READING_KEY, History, as_history
 from zonecover.storage.landing import Landing
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize
@@ -100,14 +100,23 @@ def merge_messages(deliveries: DataFrame, history: Location) -> DataFrame:
 
 
 def resume_compaction(
-    spark: SparkSession, landing: Location, history: Location, quarantine: Location
+    spark: SparkSession,
+    landing: Location,
+    history: Location,
+    quarantine: Location,
+    catalogue: DataFrame | None = None,
 ) -> DataFrame:
     """Merge whatever the landing area still holds, of any day. Returns the readings added.
 
     Lines that cannot be read, such as one torn by a stop, replace the table ``unsound_lines`` of
-    the output folder ``quarantine``.
+    the output folder ``quarantine``. Of a message's lines, the first by ``file_path`` counts. With
+    a ``catalogue`` of the ``file_path`` for each path ``stored_as``, files may lie under any name.
     """
     lines = Landing(spark, landing).lines()
+    if catalogue is not None:
+        names = broadcast_if_small(catalogue.select("stored_as", "file_path"))
+        lines = lookup(lines.withColumnRenamed("file_path", "stored_as"), names, "stored_as", "left")
+        lines = lines.withColumn("file_path", F.coalesce("file_path", "stored_as"))
     lines = materialize(lines.withColumn("line", F.when(~F.col("sound"), F.col("line"))))
     unsound = lines.where(~F.col("sound")).select("file_path", "line")
     Output(spark, quarantine).replace("unsound_lines", unsound)
@@ -115,21 +124,18 @@ def resume_compaction(
 
 
 def compacted_landing_files(
-    landing: Location, readings: DataFrame, delete: Delete | None = None
+    landing: Location, history: History | DataFrame, delete: Delete | None = None
 ) -> DataFrame:
-    """Check every landing file against the history's ``readings``, and report on each.
+    """Check every landing file against a history folder or table, and report on each.
 
     ``n_missing`` of its ``n_rows`` lines are not in the history, ``n_unsound`` of them because
     they cannot be read. A file is ``deletable``, and so released, when none is missing.
     """
-    area = Landing(readings.sparkSession, landing)
+    history = as_history(history)
+    area = Landing(history.spark, landing)
     files, sound = area.files(), F.col("sound")
     lines = materialize(area.lines_of(files).select("file_path", "sound", *READING_KEY))
-
-    # The range of ids reaches the history's scan, and the landed keys filter it before any shuffle.
-    ids = lines.agg(F.min("event_id"), F.max("event_id")).first()
-    near = readings.select(*READING_KEY).where(F.col("event_id").between(*ids))
-    stored = restrict(near, lines.where(sound), READING_KEY, bulky=True).distinct()
+    stored = history.stored_keys(lines.where(sound))
     counts = {
         "n_rows": F.count("*"),
         "n_unsound": F.count_if(~sound),

@@ -8,54 +8,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.operators.editions import EDITION, zone_validity
-from zonecover.operators.joins import broadcast_if_small, lookup, restrict
+from zonecover.operators.joins import restrict
 from zonecover.operators.listings import as_listings, combine_listings
 from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.series import VEHICLE_DAY, daily_figures, vehicle_days, with_distances
 from zonecover.operators.zones import postal_features, zone_domain
 from zonecover.storage.folder import Location
-from zonecover.storage.history import READING_KEY
+from zonecover.storage.history import READING_KEY, History, HistoryTable, as_history
 from zonecover.storage.output import Output
+from zonecover.storage.scratch import materialize
 
 _READING = ["vin", "event_id", "ts", "soc", "odometer_km"]
 _SIGHTING_KEY = ["listing_id", "scraped_at"]
 
 
-def build_vehicle_results(history: DataFrame, output: Location) -> DataFrame:
+def build_vehicle_results(history: History | DataFrame, output: Location) -> DataFrame:
     """Write the table ``results``, with daily figures per vehicle, from the history alone."""
-    load = Output(history.sparkSession, output).begin()
-    results = load.write("results", with_distances(daily_figures(history)))
-    load.write("applied", history.select(*_READING).where(F.lit(False)))
-    load.write("history_rows", _rows_per_day(history))
+    history = as_history(history)
+    load = Output(history.spark, output).begin()
+    load.write("revisions", history.revisions())
+    readings = history.read().select(*_READING)
+    results = load.write("results", with_distances(daily_figures(readings)))
+    load.write("applied", readings.where(F.lit(False)))
     load.commit(full=True)
     return results
 
 
 def upsert_vehicle_results(
-    history: DataFrame, deliveries: DataFrame, output: Location
+    history: History | DataFrame, deliveries: DataFrame, output: Location
 ) -> DataFrame:
     """Bring the table of ``build_vehicle_results`` up to date with ``history`` and new messages.
 
-    Only the vehicle-days that have gained a reading are computed again from their readings, be it
-    one of these messages or one that was compacted since the last load. The odometer carries over,
-    so a late message can change the vehicle's later rows too. The messages are kept in the table
-    ``applied`` for the loads to come. Returns the whole table.
+    Computed again are only the vehicle-days of new messages, and the days that were merged into
+    since the last load. Of a history folder no other file is opened; a plain table has to be
+    scanned to find them. The odometer carries over, so a late message can change the vehicle's
+    later rows too. The messages are kept in the table ``applied`` for the loads to come. Returns
+    the whole table.
     """
-    stored = Output(history.sparkSession, output)
-    known = history.select(*_READING).unionByName(stored.read("applied"))
-    messages = with_signals(distinct_messages(deliveries, "vin", "ts", "payload")).select(*_READING)
-    repeats = restrict(known.select(*READING_KEY), deliveries, READING_KEY, bulky=True)
+    history = as_history(history)
+    stored = Output(history.spark, output)
+    applied = HistoryTable(stored.read("applied"))
+    messages = with_signals(distinct_messages(deliveries, "vin", "ts", "payload"))
+    messages = fresh = materialize(messages.select(*_READING))
+    for known in (history, applied):
+        fresh = fresh.join(known.stored_keys(messages), READING_KEY, "left_anti")
 
     load = stored.begin()
-    fresh = load.write("applied", messages.join(repeats, READING_KEY, "left_anti"))
-    # Stored readings never change, so a day that has as many as before has the same ones.
-    counted = stored.current("history_rows", VEHICLE_DAY)
-    grown = load.write("history_rows", _rows_per_day(history).subtract(counted))
-    touched = broadcast_if_small(vehicle_days(fresh).union(grown.select(*VEHICLE_DAY)).distinct())
-    readings = known.unionByName(fresh).withColumn("day", F.to_date("ts"))
-    redone = daily_figures(lookup(readings, touched, VEHICLE_DAY))
-
-    before = restrict(stored.current("results", VEHICLE_DAY), touched, "vin")
+    fresh = load.write("applied", fresh.sortWithinPartitions("event_id"))
+    revised = history.revisions().subtract(stored.current("revisions", ["day"]))
+    revised = load.write("revisions", revised)
+    touched = materialize(vehicle_days(fresh).union(history.vehicles_on(revised)).distinct())
+    compacted, sent = (known.read_vehicle_days(touched, *_READING) for known in (history, applied))
+    redone = daily_figures(materialize(compacted.union(sent).unionByName(fresh)))
+
+    before = materialize(restrict(stored.current("results", VEHICLE_DAY), touched, "vin"))
     other_days = before.join(touched, VEHICLE_DAY, "left_anti").select(*redone.columns)
     load.write("results", with_distances(redone.union(other_days)).exceptAll(before))
     load.commit(full=False)
@@ -99,7 +105,3 @@ def merge_editions(layers: DataFrame, features: DataFrame, output: Location) ->
     load.write("validity", zone_validity(editions, zones))
     load.commit(full=False)
     return stored.current("validity", ["territory_id"], "editions")
-
-
-def _rows_per_day(history: DataFrame) -> DataFrame:
-    return history.groupBy("vin", F.to_date("ts").alias("day")).count()

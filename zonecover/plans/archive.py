@@ -67,7 +67,8 @@ def telemetry_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.to_date("ts").alias("day"), "vin")
         .agg(F.count("*").alias("n_added"))
     )
-    after = history.read_around(accepted(deliveries)).groupBy(*_DAY).agg(*_contents("n_after"))
+    merged = history.read_vehicle_days(vehicle_days(accepted(deliveries)), "vin", "ts", "soc")
+    after = merged.groupBy(F.to_date("ts").alias("day"), "vin").agg(*_contents("n_after"))
     n_before = (F.col("n_after") - F.col("n_added")).alias("n_before")
     return (
         vehicle_days(accepted(deliveries))

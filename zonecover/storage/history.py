@@ -2,55 +2,81 @@
 
 Files hold the signals as columns and the raw payload too, so that compaction loses nothing.
 
-``_event_ids.json`` notes each day's lowest and highest event id. Ids grow with time, so a merge
-need look for repeats in a few days only. Without the file it is rebuilt from the data.
+``_event_ids`` is an index of which ids each day holds, as bitmaps. It assumes no order of the ids,
+so looking for a message opens only files that can hold it, however unevenly the broker's partitions
+advance. It is kept in ORC, so that ``*.parquet`` matches readings only, and is rebuilt if absent.
 """
 
-import json
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonecover.functions.signals import SIGNALS
-from zonecover.operators.joins import broadcast_if_small, lookup
+from zonecover.operators import id_sets
+from zonecover.operators.joins import around, broadcast_if_small, lookup, restrict
 from zonecover.operators.messages import VIN_PATTERN
 from zonecover.operators.series import VEHICLE_DAY, vehicle_days
+from zonecover.session import spread
+from zonecover.sources.listing import list_below
 from zonecover.sources.tables import SCHEMAS
 from zonecover.storage.folder import Folder, Location
-from zonecover.storage.named_files import write_parquet_files
+from zonecover.storage.named_files import read_parquet_files, write_parquet_files
 from zonecover.storage.scratch import materialize
 
 READING_KEY = ["vin", "event_id"]
 
 _COLUMNS = ["event_id", "vin", "ts", *SIGNALS, "payload"]
 _SCHEMA = f"{SCHEMAS['telemetry_history']}, payload string"
-_SPANS_FILE = "_event_ids.json"
-
-# Lowest and highest event id, by the folder of a day.
-_Spans = dict[str, list[int]]
+_INDEX = "_event_ids"
+_INDEX_SCHEMA = f"day_number int, {id_sets.BLOCKS}"
 
 
 class History:
-    """Reads and extends a history folder. Only one job at a time may write to it."""
+    """Reads and extends a history folder. Only one job at a time may use it while it is written."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder.at(spark, location)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All readings, or those of some days, with their ``day`` and ``file``."""
-        if days is None:
-            return self._read_folders(self._years())
-        return self._read_folders(f"year={d.year:04}/month={d:%m}/day={d:%d}" for d in days)
+        folders = self._years() if days is None else map(_folder_of, days)
+        existing = [self._folder.uri_of(name) for name in folders if self._folder.exists(name)]
+        reader = self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*existing).withColumns(
+            {"day": F.to_date("ts"), "file": F.col("_metadata.file_path")}
+        )
 
-    def read_around(self, readings: DataFrame) -> DataFrame:
-        """The stored readings of the vehicle-days that ``readings`` fall in."""
-        touched = materialize(vehicle_days(readings))
-        folders = touched.select(_day_folder("day")).distinct().collect()
-        stored = self._read_folders(name for (name,) in folders)
-        return lookup(stored, broadcast_if_small(touched), VEHICLE_DAY, "left_semi")
+    def read_vehicle_days(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        """Some columns of the readings of each ``vin`` and ``day``. No folder is listed."""
+        stored = StructType.fromDDL(_SCHEMA)
+        paths = wanted.select(_file_path("day").alias("path"))
+        return read_parquet_files(paths, self._folder.uri, StructType([stored[c] for c in columns]))
+
+    def stored_keys(self, readings: DataFrame) -> DataFrame:
+        """Those ``vin`` and ``event_id`` of the readings that are stored, under whatever day."""
+        keys, by_day = readings.select(*READING_KEY), ["day_number"]
+        held = id_sets.common_words(self._index(), materialize(id_sets.id_words(keys)), by_day)
+        suspects = id_sets.with_membership(keys, held, "is_held").where("is_held")
+        places = suspects.select("vin", F.date_from_unix_date("day_number").alias("day")).distinct()
+        stored = self.read_vehicle_days(places, *READING_KEY)
+        return broadcast_if_small(stored.join(keys.hint("merge"), READING_KEY, "left_semi"))
+
+    def revisions(self) -> DataFrame:
+        """For each ``day``, a ``revision`` that changes whenever a merge adds to it."""
+        day = F.date_from_unix_date("day_number").alias("day")
+        mentions = self._index().select(day, "_metadata.file_name").distinct()
+        return mentions.groupBy("day").agg(F.bit_xor(F.xxhash64("file_name")).alias("revision"))
+
+    def vehicles_on(self, days: DataFrame) -> DataFrame:
+        """The ``vin`` and ``day`` of the readings of each ``day``. No other day is listed."""
+        folders = spread(days.select(_day_folder("day").alias("path")), "path")
+        files = list_below(folders, self._folder.uri).where(F.col("path").endswith(".parquet"))
+        columns = StructType.fromDDL("vin string, ts timestamp_ntz")
+        return vehicle_days(read_parquet_files(files, self._folder.uri, columns))
 
     def merge(self, readings: DataFrame) -> DataFrame:
         """Add the readings whose ``vin`` and ``event_id`` are not stored yet, and return those.
@@ -61,53 +87,64 @@ class History:
         """
         if "payload" not in readings.columns:
             readings = readings.withColumn("payload", F.lit(None).cast("string"))
-        added = materialize(readings.select(*_COLUMNS))
-        arriving, stored = _id_spans(added), self._stored_spans()
-
-        # What comes from stored files is cut from its lineage, as they are about to be replaced.
-        if suspects := [day for day, span in stored.items() if _meets(span, arriving.values())]:
-            keys = self._read_folders(suspects).select(*READING_KEY)
-            known = broadcast_if_small(keys.join(added, READING_KEY, "left_semi").hint("rebalance"))
-            added = added.join(known, READING_KEY, "left_anti").select(*_COLUMNS)
-        rows = added
-        if arriving.keys() & stored.keys():
-            rows = added.union(materialize(self.read_around(added).select(*_COLUMNS)))
-
-        # Widening the spans first means that a stop can leave them too wide, but never too narrow.
-        self._save_spans(stored, arriving)
-        files = rows.withColumn("path", _file_path())
+        rows = added = materialize(readings.select(*_COLUMNS))
+        if self._years():
+            # What comes from stored files is cut from its lineage, as they are about to be replaced.
+            known = self.stored_keys(added)
+            added = lookup(added, known, READING_KEY, "left_anti").select(*_COLUMNS)
+            rows = added.union(materialize(self.read_vehicle_days(vehicle_days(added), *_COLUMNS)))
+
+        # Extending the index first means that a stop can leave too much in it, but never too little.
+        self._extend_index(added)
+        files = rows.withColumn("path", _file_path("ts"))
         write_parquet_files(files, self._folder.uri, ["ts", "event_id"])
         return added
 
-    def _stored_spans(self) -> _Spans:
-        if self._folder.exists(_SPANS_FILE):
-            return json.loads(self._folder.read(_SPANS_FILE))
-        return _id_spans(self.read()) if self._years() else {}
+    def _index(self) -> DataFrame:
+        if not self._folder.exists(f"{_INDEX}/_SUCCESS"):
+            self._extend_index(self.read())
+        return self.spark.read.schema(_INDEX_SCHEMA).orc(self._folder.uri_of(_INDEX))
 
-    def _save_spans(self, stored: _Spans, arriving: _Spans) -> None:
-        ends = {day: stored.get(day, []) + arriving.get(day, []) for day in stored | arriving}
-        spans = {day: [min(ids), max(ids)] for day, ids in ends.items()}
-        self._folder.write(_SPANS_FILE, json.dumps(spans, sort_keys=True).encode())
+    def _extend_index(self, readings: DataFrame) -> None:
+        by_day = ["day_number"]
+        dated = readings.select(F.unix_date(F.to_date("ts")).alias(*by_day), "event_id")
+        blocks = id_sets.in_blocks(id_sets.id_words(dated, by_day), by_day)
+        blocks.write.orc(self._folder.uri_of(_INDEX), mode="append")
 
     def _years(self) -> list[str]:
         return [name for name in self._folder.names() if name.startswith("year=")]
 
-    def _read_folders(self, names: Iterable[str]) -> DataFrame:
-        existing = [self._folder.uri_of(name) for name in names if self._folder.exists(name)]
-        reader = self._spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*existing).withColumns(
-            {"day": F.to_date("ts"), "file": F.col("_metadata.file_path")}
-        )
+
+class HistoryTable:
+    """Readings in any table. It answers like a ``History``, but has to scan for the answers."""
+
+    def __init__(self, readings: DataFrame):
+        self.spark, self._readings = readings.sparkSession, readings
+
+    def read(self) -> DataFrame:
+        return self._readings.withColumn("day", F.to_date("ts"))
+
+    def read_vehicle_days(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        return restrict(self.read(), wanted, VEHICLE_DAY, bulky=True).select(*columns)
+
+    def stored_keys(self, readings: DataFrame) -> DataFrame:
+        near = around(self._readings.select(*READING_KEY), readings, "event_id")
+        return restrict(near, readings, READING_KEY, bulky=True).distinct()
+
+    def revisions(self) -> DataFrame:
+        # Stored readings never change, so a day that has as many as before has the same ones.
+        return self.read().groupBy("day").agg(F.count("*").alias("revision"))
+
+    def vehicles_on(self, days: DataFrame) -> DataFrame:
+        return vehicle_days(restrict(self.read(), days, "day", bulky=True))
 
 
-def _id_spans(readings: DataFrame) -> _Spans:
-    span = F.array(F.min("event_id"), F.max("event_id")).alias("span")
-    days = readings.groupBy(F.to_date("ts").alias("day")).agg(span)
-    return dict(days.select(_day_folder("day"), "span").collect())
+def as_history(history: History | DataFrame) -> History | HistoryTable:
+    return HistoryTable(history) if isinstance(history, DataFrame) else history
 
 
-def _meets(span: list[int], others: Iterable[list[int]]) -> bool:
-    return any(lowest <= span[1] and span[0] <= highest for lowest, highest in others)
+def _folder_of(day: date) -> str:
+    return f"year={day.year:04}/month={day:%m}/day={day:%d}"
 
 
 def _day_folder(time: str) -> Column:
@@ -115,7 +152,7 @@ def _day_folder(time: str) -> Column:
     return F.regexp_replace(day, r"(.+)-(\d\d)-(\d\d)", "year=$1/month=$2/day=$3")
 
 
-def _file_path() -> Column:
+def _file_path(time: str) -> Column:
     # Anything but a well-formed VIN may not be usable as a file name.
     name = F.when(F.col("vin").rlike(VIN_PATTERN), F.col("vin")).otherwise(F.sha2("vin", 256))
-    return F.concat(_day_folder("ts"), F.lit("/"), name, F.lit(".parquet"))
+    return F.concat(_day_folder(time), F.lit("/"), name, F.lit(".parquet"))

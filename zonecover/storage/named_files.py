@@ -1,4 +1,4 @@
-"""Sinks that let the data choose each file's name.
+"""Files whose names the data chooses.
 
 Spark's own writers pick the names themselves and replace whole folders. Here every file is
 published on its own and only when it is whole, so a retried task or a repeated run writes the same
@@ -14,11 +14,16 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from zonecover.session import spread
 from zonecover.storage.folder import Folder, Location
 
 ROW_GROUP_BYTES = 64 << 20
 
+_BATCH_ROWS = 4096
+
 _Encoder = Callable[[Iterator[pa.RecordBatch], pa.NativeFile], None]
 
 
@@ -40,6 +45,29 @@ def write_parquet_files(rows: DataFrame, folder: Location, order: Sequence[str]
     return _write(arranged, folder, _encode_parquet)
 
 
+def read_parquet_files(paths: DataFrame, location: Location, columns: StructType) -> DataFrame:
+    """Some columns of the files that column ``path`` names, each file once, if it exists.
+
+    Tasks open the files by name, so no folder is listed. A column that a file lacks is null.
+    """
+    folder, schema = Folder.at(paths.sparkSession, location), to_arrow_schema(columns)
+
+    def conformed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        present = dict(zip(rows.column_names, rows.columns))
+        filled = [present.get(name, pa.nulls(len(rows))) for name in schema.names]
+        return pa.record_batch(filled, schema.names).cast(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (path for batch in batches for path in batch["path"].to_pylist())
+        for path in filter(folder.exists, wanted):
+            with folder.open(path) as file:
+                stored = pq.ParquetFile(file)
+                pieces = stored.iter_batches(_BATCH_ROWS, columns=schema.names, use_threads=False)
+                yield from map(conformed, pieces)
+
+    return spread(paths.select("path"), "path").distinct().mapInArrow(read, columns)
+
+
 def _write(rows: DataFrame, location: Location, encode: _Encoder) -> int:
     folder = Folder.at(rows.sparkSession, location)
     folder.ensure()
