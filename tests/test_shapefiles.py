@@ -1,5 +1,7 @@
 """Reading uploads. The damaged files are made up for these tests."""
 
+import io
+import math
 import zipfile
 from datetime import date
 from random import Random
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.shapefiles import archive, named, shapefile
 from tests.support import (
     bytes_shuffled,
+    local,
     put_files,
     records,
     ring,
     shape,
     square,
+    stages_run,
     table,
     values,
     write_tables,
@@ -22,6 +26,7 @@ from tests.support import (
 from zonecover.jobs.imports import ingest_archives, ingest_loose_files
 from zonecover.plans.uploads import audit_zip_archives, check_layer_keys
 from zonecover.sources.shapefile import read_shapefile, scan_shapefile
+from zonecover.sources.shapefile_format import cut_slices, plan_splits, read_layout
 from zonecover.sources.uploads import (
     audit_archives,
     files_in_folder,
@@ -31,6 +36,7 @@ from zonecover.sources.uploads import (
     upload_layers,
 )
 from zonecover.storage.output import Output
+from zonecover.storage.scratch import shared_folder
 
 
 def layer(*names: str) -> dict[str, bytes]:
@@ -123,8 +129,11 @@ def test_columns_of_odd_cells(spark):
 
 def test_the_shadow_files_of_a_mac_archive_are_ignored(spark):
     members = named("layer/a", layer("real")) | {"__MACOSX/layer/._a.shp": b"shadow"}
-    _, features = scan_shapefile(scan_zip_bundles(uploaded(spark, {"a.zip": archive(members)})))
-    assert values(features, "shp_path", "attributes.NOM") == [("layer/a.shp", "real")]
+    files = uploaded(spark, {"a.zip": archive(members)})
+    for bundles in (scan_zip_bundles(files), upload_layers(files)):
+        _, features = scan_shapefile(bundles)
+        assert values(features, "shp_path", "attributes.NOM") == [("layer/a.shp", "real")]
+    assert values(audit_archives(files), "status", "n_members", "n_layers") == [("ok", 4, 1)]
 
 
 @pytest.mark.parametrize("plan", [audit_zip_archives, check_layer_keys])
@@ -175,6 +184,65 @@ def test_a_layer_of_many_slices_arrives_whole(spark, tmp_path, zipped):
     ]
 
 
+def jagged_records(n_records: int) -> list[tuple]:
+    random = Random(0)
+    rings = (ring(*((random.random(), n) for _ in range(3 + n % 90))) for n in range(n_records))
+    return [([points], "", str(number), "é") for number, points in enumerate(rings, 1)]
+
+
+def test_many_tasks_read_one_loose_bundle_and_none_of_its_bytes_move(spark, tmp_path):
+    def bytes_checkpointed() -> int:
+        return sum(file.stat().st_size for file in local(shared_folder(spark)).glob("rdd-*/*"))
+
+    rows = jagged_records(9000)
+    files = named("a", shapefile(rows, deleted=(1, 4000)) | {"prj": b"GEOGCS[]"})
+    bundles = scan_loose_bundles(files_in_folder(spark, put_files(tmp_path, files)))
+    before = bytes_checkpointed()
+    with stages_run(spark) as stages:
+        _, features = scan_shapefile(bundles, split_bytes=200_000)
+        found = records(features.withColumn("task", F.spark_partition_id()))
+    assert {row["record_no"]: (row["geom"], row["prj"]) for row in found} == {
+        number: (shape(*rings), "GEOGCS[]")
+        for number, (rings, *_) in enumerate(rows, 1)
+        if number not in (1, 4000)
+    }
+    assert len(found) == 8998 and len({row["task"] for row in found}) >= 6
+    assert all(dict(row["attributes"])["ID"] == str(row["record_no"]) for row in found)
+    n_moved = sum(stage.shuffleWriteBytes() for stage in stages) + bytes_checkpointed() - before
+    assert n_moved < len(files["a.shp"]) / 50
+
+
+def test_a_split_reads_only_its_own_range():
+    n_read = []
+
+    class Counting(io.BytesIO):
+        def read(self, size=-1):
+            n_read.append(size)
+            return super().read(size)
+
+    components = shapefile(jagged_records(2000))
+    parts = {name: (Counting(content), len(content)) for name, content in components.items()}
+    layout = read_layout(parts["dbf"], "latin-1")
+    splits = plan_splits(parts, layout, 100_000)
+    assert len(splits) > 10 and sum(n_read) < len(components["shx"]) + 1000
+    for split in splits:
+        n_read.clear()
+        list(cut_slices(parts["shp"], parts["shx"], parts["dbf"], layout, range(*split)))
+        assert sum(n_read) < 105_000
+
+
+def test_a_fault_in_one_split_breaks_the_whole_bundle(spark, tmp_path):
+    rows = jagged_records(300)
+    sound, endless = shapefile(rows), ([ring((math.inf, 0))], "", "", "")
+    files = named("sound", sound) | named("shape", shapefile([*rows, endless, *rows]))
+    files |= named("text", shapefile([(None, "", "", "a")] * 900 + rows[:1]) | {"cpg": b"UTF-8"})
+    files |= named("index", sound | {"shx": sound["shx"][:-8] + b"\x7f" * 8})
+    bundles = scan_loose_bundles(files_in_folder(spark, put_files(tmp_path, files)))
+    whole, split = scan_shapefile(bundles), scan_shapefile(bundles, split_bytes=10_000)
+    assert values(split.layers, "source", "problem") == values(whole.layers, "source", "problem")
+    assert values(split.features, "source") == ["sound.shp"] * 300
+
+
 def test_which_bundle_is_an_uploads_layer(spark):
     old, new = archive(named("a", layer("old"))), archive(named("a", layer("new")))
     files = uploaded(

@@ -34,7 +34,8 @@ def check_layer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload's layer has the chosen key column, and which columns it offers."""
     tables = Tables(spark, data_dir)
     files = uploads.files_in_table(tables["bundle_files"])
-    layers, features = scan_shapefile(uploads.upload_layers(files), keep_shapes=False)
+    bundles = uploads.upload_layers(files, every_member=True)
+    layers, features = scan_shapefile(bundles, keep_shapes=False)
     checked = with_key_attribute(tables["layer_uploads"], layers).where(F.col("problem").isNull())
     return with_key_counts(checked, key_uploaded_features(checked, features)).select(
         "upload_id", "key_column", "found", "available", "n_blank", "n_zones"

@@ -5,11 +5,16 @@ decodes the file streams it from storage.
 """
 
 import io
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from zonecover.arrays import in_batches
 from zonecover.storage.folder import Folder
 
 BLOB_TYPE = "struct<folder:string,path:string,content:binary>"
@@ -42,3 +47,19 @@ class BlobOpener:
             return file, file.size()
         with file:
             return io.BytesIO(file.read()), file.size()
+
+
+def for_each_row(
+    rows: DataFrame,
+    read: Callable[[dict, BlobOpener], Iterable[dict]],
+    columns: str,
+    n_bytes: Callable[[dict], int] = len,
+) -> DataFrame:
+    """The rows that ``read`` makes of each row and its blobs. ``n_bytes`` weighs large ones."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener, given = BlobOpener(), (row for batch in batches for row in batch.to_pylist())
+        return in_batches((made for row in given for made in read(row, opener)), schema, n_bytes)
+
+    return rows.mapInArrow(run, columns)

@@ -1,13 +1,18 @@
 """Loading shapefile bundles into tables.
 
-One task streams a bundle and cuts it into slices of records. It decodes the first, which for most
-bundles is the only one. Further slices are shuffled and decoded in parallel, so a national layer
-does not hold up a single task.
+A bundle that is broken anywhere must give no rows, so each is first *surveyed*: checked to its end,
+with only the verdict kept. Its features are then decoded straight into whatever the caller does
+with them. No file content and no shape passes through a checkpoint or a shuffle.
+
+A large bundle of loose files is divided into *splits*, ranges of records that are planned from the
+offsets in its ``.shx`` index. Each is checked and decoded by a task of its own, which reads just
+that range of the three files. An archive cannot be entered in the middle, so one task streams it.
 """
 
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,12 +25,14 @@ from zonecover.functions.attributes import declared_type, typed_values
 from zonecover.functions.geometry import GEOMETRY_TYPE
 from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.session import spread
-from zonecover.sources.blobs import BlobOpener, stored_blob
+from zonecover.sources.blobs import BLOB_TYPE, BlobOpener, for_each_row, stored_blob
 from zonecover.sources.shapefile_format import (
     SLICE_BYTES,
     Part,
+    check_slice,
     cut_slices,
     decode_slice,
+    plan_splits,
     read_layout,
     text_encoding,
 )
@@ -33,14 +40,20 @@ from zonecover.sources.uploads import BUNDLE_KEY, COMPONENTS, is_damage, upload_
 from zonecover.storage.folder import Folder, Location
 from zonecover.storage.scratch import materialize
 
+# A split has about this many bytes of shapes and attributes.
+SPLIT_BYTES = 16 << 20
+
+_BLOBS = ["archive", *COMPONENTS]
+_FILES = f"struct<{','.join(f'{name}:{BLOB_TYPE}' for name in _BLOBS)}>"
 _ORIGIN = "struct<upload_id:long,source:string,file_id:long,version:long,shp_path:string>"
 _FIELD = "struct<name:string,kind:string,start:int,width:int,decimals:int>"
-_LAYOUT = f"struct<fields:array<{_FIELD}>,n_records:long,record_bytes:int,encoding:string>"
-_SLICE = "struct<first_record_no:long,shape_bytes:array<long>,shapes:binary,records:binary>"
-_NOTES = f"origin {_ORIGIN}, layout {_LAYOUT}, prj string, problem string"
-_FEATURE = f"record_no long, attributes map<string,string>, geom {GEOMETRY_TYPE}"
-# A row is a note on a bundle, a slice that is still to be decoded, or a feature.
-_ROW = f"{_NOTES}, slice {_SLICE}, {_FEATURE}"
+# A split is the number of records before it and the number up to its end.
+_SPLIT = "array<long>"
+_SURVEY = f"""origin {_ORIGIN}, fields array<{_FIELD}>, prj string, problem string,
+    files {_FILES}, splits array<{_SPLIT}>"""
+_FAULT = f"origin {_ORIGIN}, split {_SPLIT}, fault string"
+_FEATURE = f"""origin {_ORIGIN}, record_no long, attributes map<string,string>,
+    geom {GEOMETRY_TYPE}, prj string"""
 
 # A .prj text is copied into the features as they are decoded. A longer one is joined to them.
 _COPIED_PRJ_CHARACTERS = 2048
@@ -51,54 +64,47 @@ class LoadedBundles(NamedTuple):
 
     ``layers`` has one row per bundle, with its ``fields``, the ``prj`` text and, if it is broken,
     the ``problem``. ``features`` has the undeleted records of sound bundles: ``record_no`` from 1,
-    all ``attributes`` as text, and ``geom``.
+    all ``attributes`` as text, and ``geom``. They are decoded anew whenever they are used.
     """
 
     layers: DataFrame
     features: DataFrame
 
 
-def scan_shapefile(bundles: DataFrame, keep_shapes: bool = True) -> LoadedBundles:
+def scan_shapefile(
+    bundles: DataFrame, keep_shapes: bool = True, split_bytes: int = SPLIT_BYTES
+) -> LoadedBundles:
     """Decode every bundle. One that is broken anywhere gives no features and stops no other.
 
     Without ``keep_shapes`` they are still checked, but ``geom`` is null.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_ROW))
-
-    def decode(rows: DataFrame, source: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            given = (row for batch in batches for row in batch.to_pylist())
-            return _decode_slices(source(given), schema)
-
-        decoded = rows.mapInArrow(run, _ROW)
-        return materialize(decoded.withColumn("geom", F.when(F.lit(keep_shapes), F.col("geom"))))
-
     origin = F.struct(*BUNDLE_KEY, "file_id", "version", "shp_path").alias("origin")
-    decoded = decode(bundles.select(origin, "problem", "archive", *COMPONENTS), _cut_bundles)
-    postponed = decoded.where(F.col("slice").isNotNull())
-    if not postponed.isEmpty():
-        rest = decode(spread(postponed, "origin", "slice.first_record_no"), iter)
-        decoded = decoded.where(F.col("slice").isNull()).union(rest)
-
-    is_record, is_broken = F.col("record_no").isNotNull(), F.col("problem").isNotNull()
-    notes = ["fields", "prj", "problem"]
-    layers = materialize(
-        decoded.where(~is_record)
-        .withColumn("fields", F.col("layout.fields"))
-        .groupBy("origin")
-        .agg(*(F.min(name).alias(name) for name in notes))
-    )
-    unusual = layers.where(is_broken | (F.length("prj") > _COPIED_PRJ_CHARACTERS))
-    unusual = unusual.select("origin", "problem", F.col("prj").alias("long_prj"))
-    prj = F.coalesce("prj", "long_prj").alias("prj")
-    features = (
-        decoded.where(is_record)
-        .drop("problem")
-        .transform(lookup, broadcast_if_small(unusual), "origin", "left")
-        .where(~is_broken)
-        .select("origin.*", "record_no", "attributes", "geom", prj)
+    sources = bundles.select(origin, "problem", F.struct(*_BLOBS).alias("files"))
+    surveyed = materialize(for_each_row(sources, partial(_survey, split_bytes), _SURVEY))
+
+    is_sound, is_split = F.col("problem").isNull(), F.array_size("splits") > 1
+    is_inline, has_long_prj = F.col("files").isNull(), F.length("prj") > _COPIED_PRJ_CHARACTERS
+    counts = (F.count_if(is_sound & kind) for kind in (is_split, is_inline, has_long_prj))
+    n_split, n_inline, n_long_prj = surveyed.agg(*counts).first()
+    if n_split:
+        surveyed = materialize(_with_faults_of(_splits(surveyed.where(is_split)), surveyed))
+
+    sound = surveyed.where(is_sound)
+    work = _splits(sound.where(~is_inline))
+    if n_inline:
+        # Bytes that are held in a table are fetched from there again, rather than stored twice.
+        wanted = sound.where(is_inline).select("origin", F.explode("splits").alias("split"))
+        inline = lookup(sources.drop("problem"), broadcast_if_small(wanted), "origin")
+        work = work.unionByName(inline)
+    features = _decoded(work, keep_shapes)
+    if n_long_prj:
+        texts = sound.where(has_long_prj).select("origin", F.col("prj").alias("long_prj"))
+        features = lookup(features, broadcast_if_small(texts), "origin", "left")
+        features = features.withColumn("prj", F.coalesce("prj", "long_prj"))
+    return LoadedBundles(
+        surveyed.select("origin.*", "fields", "prj", "problem"),
+        features.select("origin.*", "record_no", "attributes", "geom", "prj"),
     )
-    return LoadedBundles(layers.select("origin.*", *notes), features)
 
 
 def read_shapefile(spark: SparkSession, path: Location) -> DataFrame:
@@ -135,7 +141,7 @@ def read_shapefile(spark: SparkSession, path: Location) -> DataFrame:
             column_name += "_"
         text = F.col("attributes")[field.name]
         columns[column_name] = typed_values(text)[declared_type(field.kind, field.decimals)]
-    return features.select(*(column.alias(name) for name, column in columns.items()))
+    return materialize(features.select(*(column.alias(name) for name, column in columns.items())))
 
 
 def _is_component_of(name: str, stem: str) -> bool:
@@ -143,39 +149,64 @@ def _is_component_of(name: str, stem: str) -> bool:
     return own_stem == stem and extension.lower() in COMPONENTS
 
 
-def _cut_bundles(bundles: Iterator[dict]) -> Iterator[dict]:
-    opener = BlobOpener()
-    for bundle in bundles:
-        for row in _cut_or_explain(bundle, opener):
-            yield {"origin": bundle["origin"], **row}
+def _splits(surveyed: DataFrame) -> DataFrame:
+    splits = surveyed.select("origin", "files", F.explode("splits").alias("split"))
+    return spread(splits, "origin", "split")
+
+
+def _with_faults_of(splits: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """Check the splits, and make the first fault of each bundle its ``problem``."""
+    first = F.min_by("fault", "split").alias("fault")
+    faults = for_each_row(splits, _check_split, _FAULT).groupBy("origin").agg(first)
+    checked = surveyed.join(faults, "origin", "left")
+    return checked.withColumn("problem", F.coalesce("problem", "fault")).drop("fault")
+
+
+def _decoded(splits: DataFrame, keep_shapes: bool) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_FEATURE))
+
+    def features(row: dict, opener: BlobOpener) -> Iterator[pa.RecordBatch]:
+        with _opened(row["files"], opener) as bundle:
+            copied = bundle.prj if len(bundle.prj or "") <= _COPIED_PRJ_CHARACTERS else None
+            constants = {"origin": row["origin"], "prj": copied, "geom": None}
+            for piece in bundle.slices(*row["split"]):
+                columns = decode_slice(piece, bundle.layout, keep_shapes)
+                for name in constants.keys() - columns.keys():
+                    value = pa.scalar(constants[name], schema.field(name).type)
+                    columns[name] = pa.repeat(value, len(columns["record_no"]))
+                yield pa.RecordBatch.from_pydict(columns, schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener, waiting, n_bytes = BlobOpener(), [], 0
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for piece in (piece for row in rows for piece in features(row, opener)):
+            waiting.append(piece)
+            n_bytes += piece.get_total_buffer_size()
+            if n_bytes >= SLICE_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, n_bytes = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
 
+    return splits.mapInArrow(decode, _FEATURE)
 
-def _cut_or_explain(bundle: dict, opener: BlobOpener) -> Iterator[dict]:
-    """A row about the bundle, then its slices, and a row with the problem if one turns up."""
-    if bundle["problem"]:
-        yield {"problem": bundle["problem"]}
-        return
-    try:
-        with ExitStack() as stack:
-            parts = _open_parts(bundle, opener, stack)
-            encoding = text_encoding(_text(parts.get("cpg")))
-            layout, prj = read_layout(parts["dbf"], encoding), _text(parts.get("prj"))
-            yield {"layout": layout, "prj": prj}
-            copied = prj if len(prj or "") <= _COPIED_PRJ_CHARACTERS else None
-            for piece in cut_slices(parts["shp"], parts["shx"], parts["dbf"], layout):
-                postpone = piece["first_record_no"] > 1
-                yield {"layout": layout, "prj": copied, "slice": piece, "postpone": postpone}
-            # An archive member's checksum is only verified once it has been read to its end.
-            for file, _ in parts.values():
-                while file.read(SLICE_BYTES):
-                    pass
-    except Exception as error:
-        if not is_damage(error):
-            raise
-        yield {"problem": f"unreadable: {error}"}
 
+class _OpenBundle(NamedTuple):
+    parts: dict[str, Part]
+    layout: dict
+    prj: str | None
+
+    def slices(self, first: int, end: int) -> Iterator[dict]:
+        shp, shx, dbf = (self.parts[name] for name in ("shp", "shx", "dbf"))
+        return cut_slices(shp, shx, dbf, self.layout, range(first, end))
+
+    def check(self, first: int, end: int) -> None:
+        for piece in self.slices(first, end):
+            check_slice(piece, self.layout)
 
-def _open_parts(bundle: dict, opener: BlobOpener, stack: ExitStack) -> dict[str, Part]:
+
+@contextmanager
+def _opened(files: dict, opener: BlobOpener) -> Iterator[_OpenBundle]:
     def open_blob(blob: dict) -> Part:
         file, size = opener.open(blob)
         return stack.enter_context(file), size
@@ -184,39 +215,55 @@ def _open_parts(bundle: dict, opener: BlobOpener, stack: ExitStack) -> dict[str,
         member = archive.getinfo(blob["path"])
         return stack.enter_context(archive.open(member)), member.file_size
 
-    archive = bundle["archive"] and zipfile.ZipFile(open_blob(bundle["archive"])[0])
-    open_part = open_member if archive else open_blob
-    return {name: open_part(bundle[name]) for name in COMPONENTS if bundle[name]}
+    def text(name: str) -> str | None:
+        return parts[name][0].read().decode("utf-8-sig", "replace") if name in parts else None
+
+    with ExitStack() as stack:
+        archive = files["archive"] and zipfile.ZipFile(open_blob(files["archive"])[0])
+        open_part = open_member if archive else open_blob
+        parts = {name: open_part(files[name]) for name in COMPONENTS if files[name]}
+        yield _OpenBundle(parts, read_layout(parts["dbf"], text_encoding(text("cpg"))), text("prj"))
+
+
+def _survey(split_bytes: int, row: dict, opener: BlobOpener) -> Iterator[dict]:
+    """Describe a bundle and plan its splits. One that is not divided is checked on the spot."""
+    files = row["files"]
+    is_stored = all(blob["content"] is None for blob in files.values() if blob)
+    found = {"origin": row["origin"], "files": files if is_stored else None}
+
+    def inspect() -> None:
+        with _opened(files, opener) as bundle:
+            found.update(fields=bundle.layout["fields"], prj=bundle.prj)
+            splits = [(0, bundle.layout["n_records"])]
+            is_large = sum(size for _, size in bundle.parts.values()) > split_bytes
+            if is_large and is_stored and not files["archive"]:
+                splits = plan_splits(bundle.parts, bundle.layout, split_bytes)
+            if len(splits) == 1:
+                bundle.check(*splits[0])
+            # An archive member's checksum is only verified once it has been read to its end.
+            for file, _ in bundle.parts.values() if files["archive"] else ():
+                while file.read(SLICE_BYTES):
+                    pass
+            found["splits"] = splits
 
+    found["problem"] = row["problem"] or _damage_met_by(inspect)
+    yield found
 
-def _text(part: Part | None) -> str | None:
-    return part and part[0].read().decode("utf-8-sig", "replace")
 
+def _check_split(row: dict, opener: BlobOpener) -> Iterator[dict]:
+    def inspect() -> None:
+        with _opened(row["files"], opener) as bundle:
+            bundle.check(*row["split"])
 
-def _decode_slices(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Turn the slices that are not postponed into features, and pass all other rows on."""
-    waiting, n_bytes = [], 0
-    for row in rows:
-        waiting.append(_decoded(row, schema))
-        n_bytes += waiting[-1].get_total_buffer_size()
-        if n_bytes >= SLICE_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting, n_bytes = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+    if fault := _damage_met_by(inspect):
+        yield {"origin": row["origin"], "split": row["split"], "fault": fault}
 
 
-def _decoded(row: dict, schema: pa.Schema) -> pa.RecordBatch:
-    if not row.get("slice") or row.get("postpone"):
-        return pa.RecordBatch.from_pylist([row], schema)
+def _damage_met_by(action: Callable[[], None]) -> str | None:
     try:
-        columns = decode_slice(row["slice"], row["layout"])
+        action()
     except Exception as error:
         if not is_damage(error):
             raise
-        return _decoded({"origin": row["origin"], "problem": f"unreadable: {error}"}, schema)
-    n_records = len(columns["record_no"])
-    for field in (field for field in schema if field.name not in columns):
-        value = row[field.name] if field.name in ("origin", "prj") else None
-        columns[field.name] = pa.repeat(pa.scalar(value, field.type), n_records)
-    return pa.RecordBatch.from_pydict(columns, schema)
+        return f"unreadable: {error}"
+    return None

@@ -6,7 +6,7 @@ Anything that does not follow it raises ``ValueError`` or ``struct.error``.
 import codecs
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from decimal import Decimal, InvalidOperation
 from itertools import pairwise
 from typing import BinaryIO
@@ -24,6 +24,7 @@ SLICE_BYTES = 4 << 20
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _RECORD_HEADER_BYTES = 8
+_ENTRY_BYTES = 8
 _NULL_SHAPE = 0
 # Shape types: plain, with heights and with measures. Those follow the points and are not read.
 _POINT_SHAPES = (1, 11, 21)
@@ -51,7 +52,7 @@ def text_encoding(code_page: str | None) -> str:
 
 
 def read_layout(dbf: Part, encoding: str) -> dict:
-    """The attribute table's ``fields``, ``n_records`` and ``record_bytes``, read off its header."""
+    """The attribute table's ``fields``, ``n_records`` and sizes, read off its header."""
     file, size = dbf
     n_records, header_bytes, record_bytes = struct.unpack("<4xIHH20x", _take(file, 32, ".dbf"))
     if header_bytes <= 32 or size < header_bytes + n_records * record_bytes:
@@ -64,50 +65,81 @@ def read_layout(dbf: Part, encoding: str) -> dict:
         descriptors, start = descriptors[32:], start + width
     if start > record_bytes:
         raise ValueError("the .dbf fields are wider than its records")
-    return dict(fields=fields, n_records=n_records, record_bytes=record_bytes, encoding=encoding)
+    sizes = dict(header_bytes=header_bytes, record_bytes=record_bytes)
+    return dict(fields=fields, n_records=n_records, encoding=encoding, **sizes)
+
+
+def plan_splits(parts: Mapping[str, Part], layout: dict, split_bytes: int) -> list[tuple[int, int]]:
+    """Ranges of records of about ``split_bytes`` each, and at least one. Only the index is read."""
+    firsts, n_bytes, last_split = [0], 0, 0
+    every = range(layout["n_records"])
+    for first, starts, ends in _index_entries(parts["shp"], parts["shx"], layout, every):
+        sizes = ends - starts + layout["record_bytes"]
+        splits = (n_bytes + np.cumsum(sizes) - sizes) // split_bytes
+        firsts += (first + np.flatnonzero(np.diff(splits, prepend=last_split))).tolist()
+        n_bytes, last_split = n_bytes + sizes.sum(), splits[-1]
+    return list(pairwise([*firsts, len(every)]))
+
+
+def cut_slices(shp: Part, shx: Part, dbf: Part, layout: dict, records: range) -> Iterator[dict]:
+    """Read a range of records, counted from 0, as slices that can each be decoded on its own."""
+    dbf[0].seek(layout["header_bytes"] + records.start * layout["record_bytes"])
+    for first, starts, ends in _index_entries(shp, shx, layout, records):
+        full = np.flatnonzero(np.diff(np.cumsum(ends - starts) // SLICE_BYTES)) + 1
+        for own in np.split(np.arange(len(starts)), full):
+            yield dict(
+                first_record_no=first + own[0] + 1,
+                shape_bytes=(ends - starts)[own],
+                shapes=_take_ranges(shp[0], starts[own], ends[own]),
+                records=_take(dbf[0], len(own) * layout["record_bytes"], ".dbf"),
+            )
+
+
+def check_slice(piece: dict, layout: dict) -> None:
+    """Raise whatever ``decode_slice`` would, without building its columns."""
+    _, records, shapes = _undeleted(piece, layout)
+    for _, texts in _texts_by_field(records, layout):
+        "".join(texts).encode()
+    _parts_and_points(shapes)
+
 
+def decode_slice(piece: dict, layout: dict, keep_shapes: bool = True) -> dict[str, pa.Array]:
+    """The undeleted records of a slice, as ``record_no``, ``attributes`` and perhaps ``geom``."""
+    numbers, records, shapes = _undeleted(piece, layout)
+    columns = dict(record_no=pa.array(numbers), attributes=_attributes(records, layout))
+    return columns | dict(geom=_geometries(shapes)) if keep_shapes else columns
 
-def cut_slices(shp: Part, shx: Part, dbf: Part, layout: dict) -> Iterator[dict]:
-    """Stream a shapefile as slices of whole records, each of which can be decoded on its own."""
-    shp_bytes, n_records = _declared_bytes(shp, ".shp"), layout["n_records"]
-    if _declared_bytes(shx, ".shx") != _HEADER_BYTES + 8 * n_records:
+
+def _index_entries(
+    shp: Part, shx: Part, layout: dict, records: range
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Some records at a time: the first of them, and where their shapes start and end."""
+    shp_bytes = _declared_bytes(shp, ".shp")
+    if _declared_bytes(shx, ".shx") != _HEADER_BYTES + _ENTRY_BYTES * layout["n_records"]:
         raise ValueError("the .shx and .dbf files disagree on the number of records")
-    done = 0
-    while done < n_records:
-        entries = _take(shx[0], 8 * min(SLICE_RECORDS, n_records - done), ".shx")
+    shx[0].seek(_HEADER_BYTES + _ENTRY_BYTES * records.start)
+    for first in records[::SLICE_RECORDS]:
+        entries = _take(shx[0], _ENTRY_BYTES * min(SLICE_RECORDS, records.stop - first), ".shx")
         starts, sizes = 2 * np.frombuffer(entries, ">u4").astype(np.int64).reshape(-1, 2).T
         ends = starts + _RECORD_HEADER_BYTES + sizes
         if starts.min() < _HEADER_BYTES or ends.max() > shp_bytes:
             raise ValueError("the .shx file points outside the .shp file")
-        full = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
-        for records in np.split(np.arange(len(sizes)), full):
-            yield dict(
-                first_record_no=done + 1,
-                shape_bytes=(ends - starts)[records],
-                shapes=_take_ranges(shp[0], starts[records], ends[records]),
-                records=_take(dbf[0], len(records) * layout["record_bytes"], ".dbf"),
-            )
-            done += len(records)
+        yield first, starts, ends
 
 
-def decode_slice(piece: dict, layout: dict) -> dict[str, pa.Array]:
-    """The undeleted records of a slice, as ``record_no``, ``attributes`` and ``geom``."""
+def _undeleted(piece: dict, layout: dict) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The numbers, attribute bytes and shape bytes of a slice's live records."""
     records = np.frombuffer(piece["records"], np.uint8).reshape(-1, layout["record_bytes"])
     live, ends = np.flatnonzero(records[:, 0] != _DELETED), np.cumsum([0, *piece["shape_bytes"]])
     spans = zip((ends[live] + _RECORD_HEADER_BYTES).tolist(), ends[live + 1].tolist())
-    return dict(
-        record_no=pa.array(piece["first_record_no"] + live),
-        attributes=_attributes(records[live], layout),
-        geom=_geometries([piece["shapes"][start:end] for start, end in spans]),
-    )
+    shapes = [piece["shapes"][start:end] for start, end in spans]
+    return piece["first_record_no"] + live, records[live], shapes
 
 
 def _attributes(records: np.ndarray, layout: dict) -> pa.MapArray:
     """Each record's texts by field name, decoded by column. Of equal names the first counts."""
     columns: dict[str, pa.Array] = {}
-    for field in layout["fields"]:
-        cells = records[:, field["start"] : field["start"] + field["width"]]
-        texts = _column_texts(cells, layout["encoding"])
+    for field, texts in _texts_by_field(records, layout):
         column = _plain_numbers(texts) if field["kind"] in "NF" else pa.array(texts, pa.string())
         columns.setdefault(field["name"], column)
     record, field = np.indices((len(records), len(columns))).reshape(2, -1)
@@ -117,6 +149,16 @@ def _attributes(records: np.ndarray, layout: dict) -> pa.MapArray:
     return pa.MapArray.from_arrays(np.arange(len(records) + 1) * len(columns), names, values)
 
 
+def _texts_by_field(records: np.ndarray, layout: dict) -> Iterator[tuple[dict, list[str]]]:
+    for field in layout["fields"]:
+        cells = records[:, field["start"] : field["start"] + field["width"]]
+        try:
+            texts = _column_texts(cells, layout["encoding"])
+        except UnicodeDecodeError:
+            raise ValueError(f"the field {field['name']} is not in {layout['encoding']}") from None
+        yield field, texts
+
+
 def _column_texts(cells: np.ndarray, encoding: str) -> list[str]:
     """The rows of a matrix of bytes as texts, without the spaces around them."""
     if not cells.size:
@@ -144,11 +186,16 @@ def _without_idle_decimals(text: str) -> str:
     return str(int(number)) if is_whole else text
 
 
-def _geometries(shapes: list[bytes]) -> pa.StructArray:
+def _parts_and_points(shapes: list[bytes]) -> tuple[list[tuple], np.ndarray]:
     parts = [_shape_parts(shape) for shape in shapes]
     points = np.frombuffer(b"".join(xy for _, _, xy in parts), "<f8").reshape(-1, 2)
     if not np.isfinite(points).all():
         raise ValueError("a shape has a coordinate that is not a number")
+    return parts, points
+
+
+def _geometries(shapes: list[bytes]) -> pa.StructArray:
+    parts, points = _parts_and_points(shapes)
     points_per_ring = np.array([size for _, sizes, _ in parts for size in sizes])
     rings_per_shape = np.array([len(sizes) for _, sizes, _ in parts])
     kinds = pa.array([kind for kind, _, _ in parts], pa.string())
@@ -185,6 +232,7 @@ def _shape_parts(shape: bytes) -> tuple[str | None, list[int], bytes]:
 
 def _declared_bytes(part: Part, name: str) -> int:
     file, size = part
+    file.seek(0)
     file_code, n_words = struct.unpack_from(">i20xI", _take(file, _HEADER_BYTES, name))
     if file_code != _FILE_CODE:
         raise ValueError(f"the {name} file has no shapefile header")

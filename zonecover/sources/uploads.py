@@ -134,8 +134,7 @@ def scan_zip_bundles(files: DataFrame) -> DataFrame:
         .withColumn("age", F.row_number().over(by_path.orderBy(F.desc("file_id"))))
         .where(F.col("age") == 1)
     )
-    real_members = F.filter("members", lambda member: ~member.rlike(_MAC_METADATA))
-    return _zipped_bundles(_with_members(newest).withColumn("members", real_members))
+    return _zipped_bundles(_with_members(newest))
 
 
 def scan_loose_bundles(files: DataFrame) -> DataFrame:
@@ -165,11 +164,12 @@ def scan_loose_bundles(files: DataFrame) -> DataFrame:
     )
 
 
-def upload_layers(files: DataFrame) -> DataFrame:
+def upload_layers(files: DataFrame, *, every_member: bool = False) -> DataFrame:
     """Each upload's one bundle: that of its newest archive, or else the first loose one.
 
     Files are chosen by name. The bytes of an archive then stay where they are, and those of loose
-    files move once, to meet the rest of their bundle.
+    files move once, to meet the rest of their bundle. Members under ``__MACOSX`` are ignored,
+    unless ``every_member`` is to count.
     """
     names, is_shp = files.select(*_FILE), F.col("component") == "shp"
     archives = _archives(names).select("upload_id", "file_id", F.col("file_path").alias("source"))
@@ -186,10 +186,11 @@ def upload_layers(files: DataFrame) -> DataFrame:
     own_archives = own_archives.join(chosen, [*BUNDLE_KEY, "file_id"], "left_semi")
     own_loose = loose_components(files).withColumn("source", F.concat("stem", F.lit(".shp")))
     own_loose = own_loose.join(chosen, BUNDLE_KEY, "left_semi")
-    return _zipped_bundles(_with_members(own_archives)).unionByName(scan_loose_bundles(own_loose))
+    zipped = _zipped_bundles(_with_members(own_archives), every_member)
+    return zipped.unionByName(scan_loose_bundles(own_loose))
 
 
-def _zipped_bundles(archives: DataFrame) -> DataFrame:
+def _zipped_bundles(archives: DataFrame, every_member: bool = False) -> DataFrame:
     problem = (
         F.when(F.col("members").isNull(), "not a complete ZIP archive")
         .when(F.col("shp").isNull(), "no .shp file in the archive")
@@ -199,7 +200,7 @@ def _zipped_bundles(archives: DataFrame) -> DataFrame:
         F.when(F.col(name).isNotNull(), stored_blob(None, F.col(name))).alias(name)
         for name in COMPONENTS
     ]
-    return _with_first_layer(archives).select(
+    return _with_first_layer(archives, every_member).select(
         "upload_id",
         F.col("file_path").alias("source"),
         "file_id",
@@ -232,14 +233,17 @@ def _with_members(archives: DataFrame) -> DataFrame:
     return archives.withColumn("members", F.arrow_udf(_member_names, "array<string>")("file"))
 
 
-def _with_first_layer(archives: DataFrame) -> DataFrame:
+def _with_first_layer(archives: DataFrame, every_member: bool = False) -> DataFrame:
     """Add the ``layers`` among the ``members``, and the first layer's member per component."""
 
     def having(members: str, name: str) -> Column:
         return F.filter(members, lambda member: _component_of(member) == name)
 
+    layers = having("members", "shp")
+    if not every_member:
+        layers = F.filter(layers, lambda member: ~member.rlike(_MAC_METADATA))
     return (
-        archives.withColumn("layers", having("members", "shp"))
+        archives.withColumn("layers", layers)
         .withColumn("stem", file_stem(F.array_min("layers")))
         .withColumn("own", F.filter("members", lambda member: file_stem(member) == F.col("stem")))
         .withColumns({name: F.array_min(having("own", name)) for name in COMPONENTS})
