@@ -1,12 +1,16 @@
 """Reading users' CSV files. The malformed ones are made up for these tests."""
 
+import csv
+import io
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import put_files, values
 from zonecover.jobs.imports import import_requests
 from zonecover.sources.blobs import inline_blob
-from zonecover.sources.request_csv import scan_codes_csv
+from zonecover.sources.request_csv import csv_files_in_folder, scan_codes_csv
 
 # The content, the column that the user named, and the cells or the start of the problem.
 CASES = {
@@ -31,13 +35,25 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def outcomes(spark):
+def stored(spark, folder, contents: list[bytes], columns=None):
+    put_files(folder, {f"map_id={n}/{n}": content for n, content in enumerate(contents)})
+    return csv_files_in_folder(spark, folder, columns)
+
+
+@pytest.fixture(scope="module", params=[None, 1000])
+def outcomes(request, spark, tmp_path_factory):
     files = spark.createDataFrame(
         [(number, name, *CASES[name][:2]) for number, name in enumerate(CASES)],
         "map_id long, file_name string, content binary, csv_column string",
     )
-    verdicts, rows = scan_codes_csv(files.withColumn("file", inline_blob(F.col("content"))))
+    if request.param is None:
+        return by_file(*scan_codes_csv(files.withColumn("file", inline_blob(F.col("content")))))
+    contents = [content for content, *_ in CASES.values()]
+    in_folder = stored(spark, tmp_path_factory.mktemp("csv"), contents, files)
+    return by_file(*scan_codes_csv(in_folder, split_bytes=request.param))
+
+
+def by_file(verdicts, rows) -> dict[str, tuple]:
     cells = values(rows, "map_id", "record_no", "raw_code")
     return {
         file.file_name: (file.problem, file.n_rows, [c[1:] for c in cells if c[0] == file.map_id])
@@ -54,6 +70,45 @@ def test_file_is_read_whole_or_rejected_whole(outcomes, name):
         assert outcomes[name] == (None, len(expected), list(enumerate(expected, 1)))
 
 
+def read_in_one_go(content: bytes) -> tuple:
+    try:
+        lines = io.StringIO(content.decode("utf-8-sig"), newline="")
+    except UnicodeDecodeError:
+        return "not valid UTF-8", None, []
+    *closed, last = filter(None, csv.reader([*lines, "\n", "the end"]))
+    if any(len(record) > len(closed[0]) for record in closed):
+        return "a record has more cells than the header", None, []
+    if last != ["the end"]:
+        return "a quote is never closed", None, []
+    if not closed:
+        return "no header", None, []
+    return None, len(closed) - 1, [(n, own[0] or None) for n, own in enumerate(closed[1:], 1)]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 7, 1000])
+def test_a_cut_at_any_byte_changes_no_record_and_no_verdict(spark, tmp_path, split_bytes):
+    random = Random(0)
+    starts = [b"", b"\xef\xbb\xbf", b"a,b,c,d\n", b'\r\n"a\n",b,c,d\r']
+    pieces = [*[b'"', b'""', b",", b"\n", b"\r\n", b"\r", b"x", "é".encode(), b'"a\nb"'] * 30, b"\xe9"]
+    contents = [
+        random.choice(starts) + b"".join(random.choices(pieces, k=random.randint(0, 20)))
+        for _ in range(400)
+    ]
+    expected = {str(n): read_in_one_go(content) for n, content in enumerate(contents)}
+    assert len({problem for problem, *_ in expected.values()}) == 5
+    assert by_file(*scan_codes_csv(stored(spark, tmp_path, contents), split_bytes)) == expected
+
+
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, tmp_path):
+    cells = [f'{n}\n"x",\r\n' * (n % 4) + "é" for n in range(30_000)] + ["long\n" * 50_000, "last"]
+    text = io.StringIO()
+    csv.writer(text).writerows([("town", "CP"), *(("a,\nb", cell) for cell in cells)])
+    _, rows = scan_codes_csv(stored(spark, tmp_path, [text.getvalue().encode()]), 20_000)
+    found = values(rows, "record_no", "raw_code", F.spark_partition_id())
+    assert [row[:2] for row in found] == list(enumerate(cells, 1))
+    assert len({task for *_, task in found}) >= 6
+
+
 def test_importing_a_file_again_replaces_its_rows(spark, tmp_path):
     first = {f"map_id={number}/codes.csv": b"x,DEP\n,01\n,02\n" for number in (1, 2, 3, 4)}
     again = {"map_id=1/a.csv": b"CP\n59\n", "map_id=2/b.csv": b"CP\n", "map_id=3/c.csv": b""}

@@ -1,46 +1,44 @@
 """Reading the code column of users' CSV files.
 
-Spark's CSV source needs one header for all files and cannot reject a single file, so tasks stream
-each through Python's ``csv`` module. Cells stay text: read as numbers, ``01`` would lose its zero
-and ``59000`` could gain a decimal.
+Spark's CSV source needs one header for all files, cannot reject a single file, and cannot split one
+with quoted line breaks. Here a first pass outlines each file, a long one in many ranges side by
+side, and keeps only its verdict and where its records start. The second reads every range on its
+own, straight into whatever the caller does with the rows.
+
+Cells stay text: read as numbers, ``01`` would lose its zero and ``59000`` could gain a decimal.
 """
 
-import csv
-import io
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from zonecover.arrays import in_batches
 from zonecover.functions.codes import unless_missing
 from zonecover.functions.paths import folder_number, percent_decoded
-from zonecover.operators.joins import lookup
 from zonecover.operators.ordering import first_rows
 from zonecover.session import spread
-from zonecover.sources.blobs import BlobOpener, stored_blob
+from zonecover.sources import csv_ranges
+from zonecover.sources.blobs import BLOB_TYPE, BlobOpener, for_each_row, stored_blob
 from zonecover.sources.listing import list_files
 from zonecover.storage.folder import Folder, Location
 from zonecover.storage.scratch import materialize
 
 DEFAULT_CODE_COLUMN = "CP"
 
+# A longer stored file is read by several tasks.
+SPLIT_BYTES = 16 << 20
+
 _CHUNK_RECORDS = 10_000
-_CHUNKS = pa.schema(
-    {
-        "map_id": pa.int64(),
-        "file_name": pa.string(),
-        "code_column": pa.string(),
-        "problem": pa.string(),
-        "n_before": pa.int64(),
-        "cells": pa.list_(pa.string()),
-    }
-)
+_REQUEST = f"map_id long, file_name string, csv_column string, file {BLOB_TYPE}"
+_READING = "struct<n_parts:long,left_open:boolean,widths:array<long>>"
+_OUTLINE = f"{_REQUEST}, outline struct<start:long,begin:long,outside:{_READING},inside:{_READING}>"
+_VERDICT = f"""{_REQUEST}, unread_bytes long, code_column string, n_rows long, problem string,
+    cell_index int, ranges array<struct<begin:long,in_quotes:boolean,n_before:long,n_started:long>>"""
+_CHUNK = "map_id long, code_column string, first_record_no long, cells array<string>"
 
 
 class ReadRequests(NamedTuple):
@@ -48,6 +46,7 @@ class ReadRequests(NamedTuple):
 
     ``files`` has one row per file, with ``n_rows`` or the ``problem`` that rejects it. ``rows`` has
     every data record of the other files: ``record_no`` from 1, and ``raw_code``, null if missing.
+    They are read anew whenever they are used.
     """
 
     files: DataFrame
@@ -88,34 +87,42 @@ def single_csv_file(spark: SparkSession, path: Location, column: str | None = No
     ).withColumn("file", stored_blob(Folder(parent), F.col("file_name")))
 
 
-def scan_codes_csv(files: DataFrame) -> ReadRequests:
+def scan_codes_csv(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> ReadRequests:
     """Read rows of ``(map_id, file_name, csv_column, file)``, one per map.
 
-    A file is comma-separated UTF-8 with a header. It is rejected whole if it lacks the code
-    column, has invalid UTF-8, leaves a quote open or has a record longer than the header.
+    A file is comma-separated UTF-8 with a header. It is rejected whole, for the first reason that
+    applies, if it has invalid UTF-8, lacks the code column, has a record longer than the header or
+    leaves a quote open. No result depends on ``split_bytes``.
     """
-    chunks = materialize(
-        spread(files, "map_id", "file_name")
-        .select("map_id", "file_name", "csv_column", "file")
-        .mapInArrow(_read_files, from_arrow_schema(_CHUNKS))
-        .repartition("map_id", "n_before")
-    )
-    sound = F.col("problem").isNull()
-    n_rows = F.when(sound, F.col("n_before")).alias("n_rows")
-    verdicts = chunks.where(F.col("cells").isNull()).select(
-        "map_id", "file_name", "code_column", n_rows, "problem"
-    )
-    rows = (
-        lookup(chunks, verdicts.where(~sound).select("map_id"), "map_id", "left_anti")
-        .select("map_id", "n_before", "code_column", F.posexplode("cells").alias("index", "cell"))
-        .select(
-            "map_id",
-            (F.col("n_before") + F.col("index") + 1).alias("record_no"),
-            "code_column",
-            unless_missing(F.col("cell")).alias("raw_code"),
+    request = ["map_id", "file_name", "csv_column", "file"]
+    files = spread(files, "map_id", "file_name").select(*request)
+    verdicts = materialize(for_each_row(files, partial(_judge_if_short, split_bytes), _VERDICT))
+
+    is_long = F.col("unread_bytes").isNotNull()
+    if verdicts.where(is_long).count():
+        starts = F.explode(F.sequence(F.lit(0), F.col("unread_bytes") - 1, F.lit(split_bytes)))
+        end = F.least(F.col("start") + split_bytes, "unread_bytes").alias("end")
+        pieces = verdicts.where(is_long).withColumn("start", starts).select(*request, "start", end)
+        outlined = (
+            for_each_row(spread(pieces, "map_id", "start"), _outline, _OUTLINE)
+            .groupBy(*request)
+            .agg(F.sort_array(F.collect_list("outline")).alias("outlines"))
         )
+        judged = materialize(for_each_row(outlined, _judge, _VERDICT))
+        verdicts = verdicts.where(~is_long).union(judged)
+
+    column = ["map_id", "file", "code_column", "cell_index"]
+    ranges = spread(verdicts.select(*column, F.explode("ranges").alias("range")), "map_id", "range")
+    chunks = for_each_row(ranges, _chunks, _CHUNK, lambda row: sum(map(sys.getsizeof, row["cells"])))
+    rows = chunks.select("*", F.posexplode("cells").alias("index", "cell")).select(
+        "map_id",
+        (F.col("first_record_no") + F.col("index")).alias("record_no"),
+        "code_column",
+        unless_missing(F.col("cell")).alias("raw_code"),
+    )
+    return ReadRequests(
+        verdicts.select("map_id", "file_name", "code_column", "n_rows", "problem"), rows
     )
-    return ReadRequests(verdicts, rows)
 
 
 def select_code_column(header: list[str], named: str | None) -> str:
@@ -127,54 +134,51 @@ def select_code_column(header: list[str], named: str | None) -> str:
     return named
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
-    opener = BlobOpener()
-    chunks = (
-        {"map_id": request["map_id"], "file_name": request["file_name"], **chunk}
-        for batch in batches
-        for request in batch.to_pylist()
-        for chunk in _chunks(opener.open(request["file"])[0], request["csv_column"])
-    )
-    return in_batches(chunks, _CHUNKS, lambda chunk: sum(map(sys.getsizeof, chunk["cells"] or ())))
+def _judge_if_short(split_bytes: int, request: dict, opener: BlobOpener) -> Iterator[dict]:
+    """The verdict on a file of one range, or else its size in ``unread_bytes``."""
+    file, size = opener.open(request["file"])
+    with file:
+        if size > split_bytes and request["file"]["content"] is None:
+            yield request | {"unread_bytes": size}
+        else:
+            yield from _judge(request | {"outlines": [csv_ranges.outline(file, 0, size)]}, opener)
+
 
+def _outline(piece: dict, opener: BlobOpener) -> Iterator[dict]:
+    with opener.open(piece["file"])[0] as file:
+        outline = csv_ranges.outline(file, piece["start"], piece["end"])
+    yield piece | {"outline": outline | {"start": piece["start"]}}
 
-def _chunks(file: BinaryIO, named_column: str | None) -> Iterator[dict]:
-    """A file's cells in chunks, and then a closing row without cells."""
-    state = {"n_before": 0, "cells": None}
+
+def _judge(request: dict, opener: BlobOpener) -> Iterator[dict]:
+    """A file's verdict, from its ``outlines`` and its header."""
+    verdict = dict(request)
     try:
-        records = _records(file)
-        header = next(records)
-        state["code_column"] = select_code_column(header, named_column)
-        index = header.index(state["code_column"])
+        whole = csv_ranges.Chained(request["outlines"])
+        if not whole.n_records:
+            raise ValueError("no header")
+        if whole.n_records > whole.left_open:
+            with opener.open(request["file"])[0] as file:
+                header = next(csv_ranges.records(file, whole.ranges[0]))
+            verdict["code_column"] = select_code_column(header, request["csv_column"])
+            verdict["cell_index"] = header.index(verdict["code_column"])
+            if whole.widest > len(header):
+                raise ValueError("a record has more cells than the header")
+        if whole.left_open:
+            raise ValueError("a quote is never closed")
+        verdict.update(n_rows=whole.n_records - 1, ranges=whole.ranges)
+    except ValueError as error:
+        verdict["problem"] = str(error)
+    yield verdict
+
+
+def _chunks(piece: dict, opener: BlobOpener) -> Iterator[dict]:
+    """The cells of a range's data records, some at a time. The header is record 0."""
+    index, n_before = piece["cell_index"], piece["range"]["n_before"]
+    with opener.open(piece["file"])[0] as file:
+        records = islice(csv_ranges.records(file, piece["range"]), n_before == 0, None)
         cells = (record[index] if index < len(record) else None for record in records)
+        number = max(n_before, 1)
         while chunk := list(islice(cells, _CHUNK_RECORDS)):
-            yield {**state, "cells": chunk}
-            state["n_before"] += len(chunk)
-    except UnicodeDecodeError:
-        state["problem"] = "not valid UTF-8"
-    except (ValueError, csv.Error) as error:
-        state["problem"] = str(error)
-    yield state
-
-
-def _records(file: BinaryIO) -> Iterator[list[str]]:
-    """The header and then each data record, without empty lines. Closes the file."""
-    at_end, width = False, None
-
-    def lines() -> Iterator[str]:
-        nonlocal at_end
-        with io.TextIOWrapper(file, encoding="utf-8-sig", newline="") as text:
-            yield from text
-        at_end = True
-
-    for record in filter(None, csv.reader(lines())):
-        # The reader looks beyond the last line only while a quote is still open.
-        if at_end:
-            raise ValueError("a quote is never closed")
-        width = width or len(record)
-        if len(record) > width:
-            raise ValueError("a record has more cells than the header")
-        yield record
-    if width is None:
-        raise ValueError("no header")
+            yield piece | {"first_record_no": number, "cells": chunk}
+            number += len(chunk)
