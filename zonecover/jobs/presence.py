@@ -1,8 +1,9 @@
 """From requests to finished presence maps, with a report on each, for any number of maps at once.
 
 Every job writes one load of an output folder: a ``summary`` table, the tables named in its
-docstring, and the files under ``maps``. A new run replaces the last one. A run that was stopped is
-picked up by the next with the same input, which draws only the maps that are still missing.
+docstring, and the files under ``maps``. With logos or bitmaps, ``warnings`` tells which logos and
+colours could not be used. A new run replaces the last one. A run that was stopped is picked up by
+the next with the same input, which draws only the maps that are still missing.
 """
 
 from collections.abc import Mapping
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from zonecover.functions.codes import MODES, POSTAL
 from zonecover.functions.labels import LIST_SEPARATOR, map_file_name
 from zonecover.operators.coverage import coverage_summary, match_summary, with_coverage
-from zonecover.operators.joins import restrict
+from zonecover.operators.joins import around, restrict
 from zonecover.operators.layer_keys import (
     key_uploaded_features,
     with_key_attribute,
@@ -38,8 +39,10 @@ from zonecover.operators.selection import (
     default_selection,
     resolve_selection,
 )
+from zonecover.operators.shapes import with_measures
 from zonecover.operators.zones import KEY_COLUMNS, MAP, select_zone_key, zone_domain, zone_keys
-from zonecover.rendering.export import Export, export_maps
+from zonecover.rendering.export import Export, export_maps, export_warnings
+from zonecover.rendering.logo import decode_logos
 from zonecover.rendering.style import COLOR_ACTIVE, COLOR_INACTIVE, style_layer
 from zonecover.session import spread
 from zonecover.sources.request_csv import csv_files_in_folder, scan_codes_csv
@@ -47,7 +50,7 @@ from zonecover.sources.shapefile import scan_shapefile
 from zonecover.sources.uploads import files_in_folder, upload_layers
 from zonecover.storage.folder import Delete, Location
 from zonecover.storage.output import Output
-from zonecover.storage.scratch import materialize
+from zonecover.storage.scratch import materialize, store
 
 DRAWN = "drawn"
 
@@ -91,10 +94,14 @@ class Boundaries(NamedTuple):
 
 
 class DrawnMaps(NamedTuple):
-    """A finished run: its tables by name, and the folder with one subfolder per drawn map."""
+    """A finished run: its tables by name, and the folder with one subfolder per drawn map.
+
+    ``shapes`` are the features that the maps show, each with its ``keys`` in both modes.
+    """
 
     tables: dict[str, DataFrame]
     folder: str
+    shapes: DataFrame
 
     def with_unknown_codes(self) -> DataFrame:
         """The summary with each map's ``unknown_codes`` as one text, in order of request."""
@@ -188,7 +195,8 @@ def draw_from_uploads(
     """
     uploads = settings.applied_to(uploads)
     files = files_in_folder(uploads.sparkSession, inbox, catalogue)
-    layers, features = scan_shapefile(upload_layers(materialize(spread(files, "file_id"))))
+    bundles = upload_layers(materialize(spread(files, "file_id")), every_member=True)
+    layers, features = scan_shapefile(bundles)
     checked = materialize(with_key_attribute(uploads, layers))
     keyed = materialize(key_uploaded_features(checked, features))
     domain = zone_domain(keyed)
@@ -260,16 +268,16 @@ def _publish(
 ) -> DrawnMaps:
     """Write the reports and draw the maps whose ``status`` says so, as one load."""
     drawn = outcomes.where(F.col("status") == DRAWN).select(*MAP, *_COLOURS)
-    keys = zone_keys(boundaries.features, settings.key_columns).alias("keys")
-    shown = boundaries.features.select("layer_id", "feature_id", "geom", keys)
-    shown = restrict(shown, drawn, "layer_id", bulky=True)
-    logos = settings.logos and maps_with(settings.logos, drawn)
+    shown = _features_of(drawn, boundaries.features, settings.key_columns)
+    logos = settings.logos and decode_logos(maps_with(settings.logos, drawn), settings.export.dpi)
     tables = dict(reports)
+    if warnings := export_warnings(drawn, settings.export, logos):
+        tables["warnings"] = warnings
     if keep_styled:
         keyed = shown.select("*", F.inline("keys"))
         tables["styled"] = style_layer(flag_presence(drawn, keyed, selection))
 
-    inputs = filter(None, [drawn, shown, boundaries.layers, logos, *reports.values()])
+    inputs = filter(None, [drawn, shown.drop("geom"), boundaries.layers, logos, *reports.values()])
     note = f"{settings.export} {_digest(*inputs)}"
     stored = Output(drawn.sparkSession, output, settings.delete)
     load = stored.unfinished(note)
@@ -282,7 +290,17 @@ def _publish(
     folder = load.location("maps")
     export_maps(drawn, selection, shown, boundaries.layers, folder, settings.export, logos)
     load.commit(full=True)
-    return DrawnMaps(written, folder)
+    return DrawnMaps(written, folder, shown.where("has_rings"))
+
+
+def _features_of(maps: DataFrame, features: DataFrame, key_columns: Mapping[str, str]) -> DataFrame:
+    """The features of the maps' layers, measured in the one pass that reads their stored shapes.
+
+    Frames, counts and the digest then need only the measures.
+    """
+    keys = zone_keys(features, key_columns).alias("keys")
+    near = around(features, maps, "layer_id").select("layer_id", "feature_id", "geom", keys)
+    return store(with_measures(restrict(near, maps, "layer_id", bulky=True)))
 
 
 def _digest(*tables: DataFrame) -> str:
