@@ -5,12 +5,15 @@ import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
+import pytest
+
 from tests.messages import A, B, march, message
 from tests.support import assert_same_rows, read_table, run_sql, table, values
 from zonecover.functions.signals import SIGNALS
 from zonecover.operators.providers import unify_feeds
 from zonecover.plans import sql
 from zonecover.plans.intake import unify_provider_feeds
+from zonecover.plans.vehicles import fleet_usage_from_feeds
 from zonecover.storage.output import Output
 
 MILE, NUMBER = 1.609344, r"(-?[0-9]+(?:\.[0-9]+)?)"
@@ -96,7 +99,9 @@ def entries(response: dict) -> list[tuple]:
         return []
 
 
-def test_the_series_and_the_rejects_agree_with_reading_every_body(spark, sample_tables, tmp_path):
+@pytest.fixture(scope="module")
+def read_by_hand(sample_tables) -> tuple[list[dict], list[tuple]]:
+    """The common series in order, and the reports that add nothing to it."""
     messages = read_table(sample_tables, "telemetry_messages")
     received = {row["event_id"]: row["received_at"] for row in messages}
     reports = {(time, event_id, "broker"): [] for event_id, time in received.items()}
@@ -107,7 +112,7 @@ def test_the_series_and_the_rejects_agree_with_reading_every_body(spark, sample_
         reports[row["received_at"], row["response_id"], row["provider"] or ""] = entries(row)
 
     series, providers, used = defaultdict(dict), defaultdict(set), set()
-    for report in sorted(reports):
+    for report in sorted(reports, key=lambda own: (own[0], own[2] != "broker", own[1])):
         for vin, ts, signals in reports[report]:
             if None in (signals.get("lat"), signals.get("lon")):
                 signals = signals | {"lat": None, "lon": None}
@@ -122,15 +127,62 @@ def test_the_series_and_the_rejects_agree_with_reading_every_body(spark, sample_
         | signals
         for (vin, ts), signals in sorted(series.items())
     ]
+    assert {report[2] for report in used} == {"broker", "relais_a", "relais_b", "relais_c"}
+    return expected, sorted(reports.keys() - used)
+
 
+def test_the_series_and_the_rejects_agree_with_reading_every_body(
+    spark, sample_tables, tmp_path, read_by_hand
+):
+    expected, unused = read_by_hand
     unified = unify_provider_feeds(spark, str(sample_tables), tmp_path)
     assert_same_rows(unified.drop("make"), expected)
-    assert {report[2] for report in used} == {"broker", "relais_a", "relais_b", "relais_c"}
     rejects = Output(spark, tmp_path).read("rejects").fillna("")
-    unused = sorted(reports.keys() - used)
     assert values(rejects, "received_at", "response_id", "provider") == unused
 
 
+def phases_by_hand(series: list[dict]) -> list[dict]:
+    phases, highest = [], defaultdict(float)
+    for row in series:
+        vin, ts, odometer, speed = row["vin"], row["ts"], row["odometer_km"] or 0, row["speed_kmh"]
+        highest[vin] = max(highest[vin], odometer)
+        state = "driving" if 0 < (speed or 0) <= 300 else "parked" if speed == 0 else None
+        if state := "charging" if row["charging"] else state:
+            last = phases[-1] if phases else {}
+            if last.get("of") != (vin, state) or ts - last["times"][-1] > timedelta(minutes=30):
+                phases.append({"of": (vin, state), "times": [], "km": []})
+            phases[-1]["times"].append(ts)
+            phases[-1]["km"] += [odometer] * (0 < odometer == highest[vin])
+    return phases
+
+
+def test_fleet_usage_agrees_with_a_walk_through_the_series_and_a_rerun_adds_nothing(
+    spark, sample_tables, tmp_path, read_by_hand
+):
+    fleets = {row["vin"]: row["fleet_id"] for row in read_table(sample_tables, "vehicles")}
+    (series, unused), groups = read_by_hand, defaultdict(list)
+    phases = phases_by_hand(series)
+    for phase in (phase for phase in phases if phase["of"][0] in fleets):
+        groups[fleets[phase["of"][0]], phase["times"][0].date(), phase["of"][1]].append(phase)
+    expected = [
+        dict(zip(["fleet_id", "day", "state"], key))
+        | {
+            "n_phases": len(own),
+            "n_vehicles": len({phase["of"] for phase in own}),
+            "duration_s": sum((p["times"][-1] - p["times"][0]).total_seconds() for p in own),
+            "distance_km": round(sum((p["km"][-1] - p["km"][0] for p in own if p["km"]), 0.0), 3),
+        }
+        for key, own in groups.items()
+    ]
+
+    stored = Output(spark, tmp_path)
+    stored.replace("usage", spark.range(3))
+    assert_same_rows(fleet_usage_from_feeds(spark, str(sample_tables), tmp_path), expected)
+    tables = {"series": series, "cleaned": series, "phases": phases, "rejects": unused}
+    for name, rows in (tables | {"usage": expected}).items():
+        assert stored.read(name).count() == len(rows)
+
+
 def test_later_reports_win_and_each_reject_has_its_reason(spark):
     noon = int(march("15 12:00").replace(tzinfo=UTC).timestamp())
 
@@ -154,7 +206,7 @@ def test_later_reports_win_and_each_reject_has_its_reason(spark):
     ]
     series, rejects = unify_feeds(
         table(spark, "provider_responses", responses * 2),
-        table(spark, "telemetry_messages", [message(99, A, "15 12:00")]),
+        table(spark, "telemetry_messages", [message(99, A, "15 12:00", received="15 13:00")]),
     )
     assert values(series, "vin", "ts", "providers", "soc", "temp_c", "lat", "lon") == [
         (A, march("15 12:00"), "broker, relais_a, relais_c", 50, 2, 48, 2)

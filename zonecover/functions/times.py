@@ -36,7 +36,12 @@ def slot_start(number: Column, width: timedelta) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with the fraction."""
-    return (end - start).cast("decimal(20,6)").cast("double")
+    return exact_seconds_between(start, end).cast("double")
+
+
+def exact_seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` in seconds as a decimal, whose sums do not depend on their order."""
+    return (end - start).cast("decimal(20,6)")
 
 
 def hours_between(start: Column, end: Column) -> Column:

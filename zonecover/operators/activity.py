@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecover.functions.labels import percentage
 from zonecover.functions.signals import is_moving, is_plausible, plausible, stamped
+from zonecover.functions.times import exact_seconds_between
 from zonecover.operators.ordering import number_rows
 from zonecover.operators.series import with_sound_odometer
 from zonecover.operators.timeline import Measure, latest_readings, runs
@@ -22,12 +23,7 @@ _RUN = ["vin", "started_at", "ended_at", "n_readings"]
 
 def vehicle_phases(history: DataFrame) -> DataFrame:
     """Each vehicle's charging, driving and parked phases, numbered in time order."""
-    state = (
-        F.when(F.col("charging"), "charging")
-        .when(is_moving(), "driving")
-        .when(F.col("speed_kmh") == 0, "parked")
-    )
-    phases = runs(latest_readings(history), state, MAX_PHASE_GAP, _soc_ends()).withColumns(
+    phases = runs(latest_readings(history), _state(), MAX_PHASE_GAP, _soc_ends()).withColumns(
         {name: F.col(name)["value"] for name in _soc_ends()}
     )
     return number_rows(phases, ["vin"], ["started_at"], "phase_no").select(
@@ -35,6 +31,39 @@ def vehicle_phases(history: DataFrame) -> DataFrame:
     )
 
 
+def phase_distances(cleaned: DataFrame) -> DataFrame:
+    """The phases of a ``clean_series``, each with the ``distance_km`` that its odometer rose by."""
+    # A cleaned odometer never falls, so its least and greatest values are its first and last.
+    ends = {"from_km": (F.min, F.col("odometer_km")), "to_km": (F.max, F.col("odometer_km"))}
+    distance = F.coalesce(F.col("to_km") - F.col("from_km"), F.lit(0.0)).alias("distance_km")
+    phases = runs(latest_readings(cleaned), _state(), MAX_PHASE_GAP, ends)
+    return phases.select(*_RUN, "state", distance)
+
+
+def fleet_usage(phases: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The listed vehicles' ``phase_distances``, totalled by fleet, state and day of their start.
+
+    Each vehicle is totalled first, so neither a busy vehicle nor a large fleet crowds a task.
+    """
+    seconds = exact_seconds_between(F.col("started_at"), F.col("ended_at"))
+    return (
+        phases.groupBy("vin", F.to_date("started_at").alias("day"), "state")
+        .agg(
+            F.count("*").alias("n_phases"),
+            F.sum(seconds).alias("duration_s"),
+            F.sum("distance_km").alias("distance_km"),
+        )
+        .join(vehicles.select("vin", "fleet_id"), "vin")
+        .groupBy("fleet_id", "day", "state")
+        .agg(
+            F.sum("n_phases").alias("n_phases"),
+            F.count("*").alias("n_vehicles"),
+            F.sum("duration_s").cast("double").alias("duration_s"),
+            F.round(F.sum("distance_km"), 3).alias("distance_km"),
+        )
+    )
+
+
 def vehicle_trips(history: DataFrame) -> DataFrame:
     """Runs of moving readings with stops of at most ``MAX_TRIP_STOP``, with speed and distance."""
     measures = {
@@ -84,6 +113,14 @@ def battery_health(history: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+def _state() -> Column:
+    return (
+        F.when(F.col("charging"), "charging")
+        .when(is_moving(), "driving")
+        .when(F.col("speed_kmh") == 0, "parked")
+    )
+
+
 def _soc_ends() -> dict[str, Measure]:
     soc = stamped(plausible("soc"), "ts")
     return {"soc_start": (F.min, soc), "soc_end": (F.max, soc)}

@@ -39,8 +39,8 @@ def unify_feeds(
     """Read each response in the format of its ``provider``, and each delivery as the broker's.
 
     All that is reported for one vehicle and instant is combined. Where reports disagree on a
-    signal, the one received last wins, and within a body the later entry. Values are converted
-    but not judged.
+    signal, the one received last wins; then a response over a message, the higher id, and within
+    a body the later entry. Values are converted but not judged.
     """
     provider = F.col("provider")
     messages = with_signals(deliveries).withColumns(
@@ -70,10 +70,11 @@ def unify_feeds(
         .withColumn("n_passed", (F.array_position(passed, False) - 1).cast("int"))
     )
 
-    order = ["received_at", "response_id", "provider", "place"]
+    order = ["received_at", "is_response", "response_id", "place"]
     latest = (last_known(F.col(name), *order).alias(name) for name in [*_SCALARS, "position"])
     series = (
         judged.where(F.col("n_passed") == len(_FAULTS))
+        .withColumn("is_response", provider != BROKER)
         .groupBy("vin", "ts")
         .agg(join_names(F.sort_array(F.collect_set(provider))).alias("providers"), *latest)
         .select("vin", "ts", "providers", *_SCALARS, "position.*")

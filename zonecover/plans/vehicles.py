@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecover.jobs import upserts
+from zonecover.jobs import fleet_usage, upserts
 from zonecover.models import consumption, health, usage
 from zonecover.operators import activity, listings, places, series
 from zonecover.operators.zones import postal_features
@@ -46,6 +46,15 @@ def vehicle_results_upsert(
     return results.drop("day_odometer_km")
 
 
+def fleet_usage_from_feeds(
+    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
+) -> DataFrame:
+    """Go from the raw feeds to each fleet's daily driving, charging and parking."""
+    tables, output = Tables(spark, data_dir), output_or_scratch(spark, output, "usage")
+    feeds = tables["provider_responses"], tables["telemetry_messages"]
+    return fleet_usage.publish_fleet_usage(*feeds, tables["vehicles"], output, delete)
+
+
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips, bridging short stops, with distance and top speed."""
     return activity.vehicle_trips(_history(spark, data_dir))
