@@ -105,3 +105,13 @@ def test_arrays_give_the_json_of_their_elements(spark):
         (1, None),
         (2, None),
     ]
+
+
+def test_names_of_any_length_come_out_whole_and_never_merge(spark):
+    stems = ["0" * 11_998, "0" * 11_999, "x" * 12_000, "😀" * 30_000, '\\"\n' * 40_000]
+    fields = [(stem + end, value) for stem in stems for end, value in [("0", 1), ("1", "text")]]
+    text = json.dumps({"inner": dict(fields[:6])} | dict(fields))[:-1] + f',"{fields[4][0]}" :[]}}'
+    found = explode_members(spark.createDataFrame([(text,)], "a string"), "a")
+    assert values(found, "field_name", "json_type") == sorted(
+        (name, JSON_TYPES[type(value)]) for name, value in json.loads(text).items()
+    )

@@ -23,12 +23,14 @@ _OPTIONS = {
 }
 
 # Spark has no option to lift the parser's limit of 50,000 on the length of a field name. Names that
-# could exceed it are cut to this many characters, so that they spoil no other field.
+# could exceed it reach the parser with just this many characters, so that they spoil no other field.
 _LONGEST_NAME = 12_000
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _LONG_NAME_OR_ANY_STRING = (
     rf'("{_CHARACTER}{{{_LONGEST_NAME}}}+){_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
 )
+_LONG_NAME = rf'\A"{_CHARACTER}{{{_LONGEST_NAME},}}+"[ \t\n\r]*+:\z'
+_NAME_OR_OTHER_PIECE = r'"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'
 _ESCAPED_QUOTE = r"(?<!\\)(?:\\\\)*+\\u0022"
 
 # JSON types by the first character of a value; any other character starts a number.
@@ -98,24 +100,39 @@ def read_members(
 def explode_members(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level field of each valid object, with ``field_name`` and ``json_type``.
 
-    Spark cannot read a value as text if it is nested about 1,000 deep; such an object gives no row.
+    Names of any length come out whole. Spark cannot read a value as text if it is nested about
+    1,000 deep; such an object gives no row.
     """
-    names, first = F.col("_names"), F.col("_first")
-    last_value = F.element_at("_values", F.array_position(names, F.col("_name")).cast("int"))
-    json_type = F.when(first.isNull(), "null")
+    # A name that is too long for the parser is replaced by its number, and looked up afterwards.
+    is_long = F.octet_length(text) > _LONGEST_NAME
+    pieces = F.when(is_long, F.regexp_extract_all(text, F.lit(_NAME_OR_OTHER_PIECE), 0))
+
+    def numbered(piece: Column, number: Column) -> Column:
+        name = F.format_string(f'"%0{_LONGEST_NAME}d":', number)
+        return F.when(piece.rlike(_LONG_NAME), name).otherwise(piece)
+
+    def described(entry: Column, place: Column) -> Column:
+        name = _unmarked(entry["key"])
+        literal = F.rtrim(F.get("_pieces", F.right(name, F.lit(10)).cast("int")), F.lit(":"))
+        looked_up = F.from_json(F.format_string("[%s]", literal), "array<string>", _OPTIONS)[0]
+        whole = F.when(F.length(name) == _LONGEST_NAME, looked_up).otherwise(name)
+        first = F.left(entry["value"], F.lit(1))
+        return F.struct(whole.alias("field_name"), place.alias("_place"), first.alias("_first"))
+
+    def is_last_of_its_name(field: Column, place: Column) -> Column:
+        return ~field["field_name"].eqNullSafe(F.get("_fields", place + 1)["field_name"])
+
+    json_type = F.when(F.col("_first").isNull(), "null")
     for character, name in _TYPES.items():
-        json_type = json_type.when(first == character, name)
+        json_type = json_type.when(F.col("_first") == character, name)
+    parseable = F.coalesce(F.array_join(F.transform("_pieces", numbered), ""), text)
     return (
-        _with_any_object(rows, "_object", F.col(text), "map<string,string>")
-        .withColumn("_names", F.reverse(F.map_keys("_object")))
-        .withColumn("_values", F.reverse(F.map_values("_object")))
-        .withColumn("_name", F.explode(F.array_distinct(names)))
-        .withColumn("_first", F.left(last_value, F.lit(1)))
-        .select(
-            *rows.columns,
-            _unmarked(F.col("_name")).alias("field_name"),
-            json_type.otherwise("number").alias("json_type"),
-        )
+        rows.withColumn("_pieces", pieces)
+        .withColumn("_parseable", parseable)
+        .transform(_with_any_object, "_object", F.col("_parseable"), "map<string,string>")
+        .withColumn("_fields", F.sort_array(F.transform(F.map_entries("_object"), described)))
+        .select(*rows.columns, F.inline(F.filter("_fields", is_last_of_its_name)))
+        .select(*rows.columns, "field_name", json_type.otherwise("number").alias("json_type"))
     )
 
 
