@@ -12,7 +12,7 @@ from tests.support import arrow_table, bytes_shuffled, remove_files, stages_run,
 from zonecover.operators import id_sets
 from zonecover.operators.joins import around
 from zonecover.sources.broker import read_message_files
-from zonecover.storage import batches
+from zonecover.storage import named_files
 from zonecover.streaming import seen_ids, telemetry
 from zonecover.streaming.seen_ids import SEEN_BEFORE, SeenIds
 
@@ -62,7 +62,7 @@ def test_redeliveries_of_any_age_are_known_across_folds_and_replays(spark, tmp_p
 
 @pytest.mark.parametrize("unfinished", ["seen_ids", "rows"])
 def test_a_stop_in_the_middle_of_a_write_changes_no_count(spark, tmp_path, unfinished):
-    numbers, resolve = count(), batches.in_hadoop
+    numbers, resolve = count(), named_files.in_hadoop
     (tmp_path / "in").mkdir()
 
     def send(*ids: int):
@@ -78,7 +78,7 @@ def test_a_stop_in_the_middle_of_a_write_changes_no_count(spark, tmp_path, unfin
 
     send(1, 2)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(batches, "in_hadoop", stop_before_the_rename)
+        patch.setattr(named_files, "in_hadoop", stop_before_the_rename)
         send(2, 3, 3)
     assert list(tmp_path.glob(f"out/{unfinished}/_unfinished/*/*.parquet"))
     assert values(send(1, 3, 4), "n_deliveries", "n_messages") == [(8, 4)]

@@ -12,14 +12,14 @@ batch that has a folder is not written again. A stop thus neither loses nor doub
 import math
 import re
 from collections.abc import Callable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecover.sources.listing import list_files
-from zonecover.storage.folder import UNFINISHED, Delete, Folder, Location, in_hadoop
+from zonecover.storage.folder import Delete, Folder, Location
+from zonecover.storage.named_files import publish_table
 
 # Turns the rows of several batches into those of one that would have had the same effect.
 Combine = Callable[[DataFrame], DataFrame]
@@ -73,7 +73,8 @@ class Batches:
         reader = self._spark.read
         if self._schema is not None:
             reader = reader.schema(StructType(list(self._schema)).add("batch", "long"))
-        return reader.parquet(*(self._uri(*span) for span in self._spans(first, last)))
+        names = (_name(*span) for span in self._spans(first, last))
+        return reader.parquet(*map(self._folder.uri_of, names))
 
     def fold(self, combine: Combine, delete: Delete | None = None, first: int = 0) -> None:
         """Rewrite the batches from ``first`` on as one, and hand their files to ``delete``.
@@ -94,14 +95,11 @@ class Batches:
             delete(files.where(F.col("path").contains("/")).select(uri))
 
     def _publish(self, rows: DataFrame, first: int, last: int) -> None:
-        draft, options = self._folder.uri_of(f"{UNFINISHED}/{uuid4().hex}"), {}
+        rows, options = rows.withColumn("batch", F.lit(last).cast("long")), {}
         if self._sorted_by:
             rows = rows.sortWithinPartitions(self._sorted_by)
             options["parquet.page.row.count.limit"] = self.PAGE_ROWS
-        rows.withColumn("batch", F.lit(last).cast("long")).write.options(**options).parquet(draft)
-        file_system, source = in_hadoop(self._spark, draft)
-        if not file_system.rename(source, in_hadoop(self._spark, self._uri(first, last))[1]):
-            raise OSError(f"Could not rename {draft} to {self._uri(first, last)}")
+        publish_table(rows, self._folder, _name(first, last), **options)
 
     def _spans(self, first: int = 0, last: float = math.inf) -> list[tuple[int, int]]:
         """The first and last batch of each folder in a range that no wider one has replaced."""
@@ -115,9 +113,6 @@ class Batches:
         named = filter(None, map(_NAME.fullmatch, self._folder.names()))
         return [(int(name[1]), int(name[2])) for name in named]
 
-    def _uri(self, first: int, last: int) -> str:
-        return self._folder.uri_of(_name(first, last))
-
 
 def _name(first: int, last: int) -> str:
     return f"batches={first}-{last}"

@@ -8,6 +8,7 @@ name again instead of adding a copy. Rows stream through in batches; no file is
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonecover.session import spread
-from zonecover.storage.folder import Folder, Location
+from zonecover.storage.folder import UNFINISHED, Folder, Location, in_hadoop
 
 ROW_GROUP_BYTES = 64 << 20
 
@@ -45,6 +46,16 @@ def write_parquet_files(rows: DataFrame, folder: Location, order: Sequence[str]
     return _write(arranged, folder, _encode_parquet)
 
 
+def publish_table(rows: DataFrame, folder: Folder, name: str, **options: object) -> None:
+    """Write a Parquet table that gets its name in the folder, by a rename, only once it is whole."""
+    draft = folder.uri_of(f"{UNFINISHED}/{uuid4().hex}")
+    rows.write.options(**options).parquet(draft)
+    file_system, source = in_hadoop(rows.sparkSession, draft)
+    _, target = in_hadoop(rows.sparkSession, folder.uri_of(name))
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not rename {draft} to {name}")
+
+
 def read_parquet_files(paths: DataFrame, location: Location, columns: StructType) -> DataFrame:
     """Some columns of the files that column ``path`` names, each file once, if it exists.
 
