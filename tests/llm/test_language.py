@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from random import Random
 
@@ -71,14 +72,59 @@ def test_repeated_rows_stay_and_clashing_columns_are_replaced(spark, model):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_nothing_or_one_language_to_learn(spark, model):
+def test_nothing_to_learn_or_to_judge(spark, model):
     texts = documents(spark, [{"text": "some words", "lang": "en"}])
-    for training, expected in [(texts.limit(0), ("und", 0)), (texts, ("en", 1))]:
-        judged = identify_language(texts, train_language_model(training))
-        assert values(judged, "lang_pred", "score") == [expected]
+    judged = identify_language(texts, train_language_model(texts.limit(0)))
+    assert values(judged, "lang_pred", "score") == [("und", 0)]
     assert identify_language(texts.limit(0), model).isEmpty()
 
 
+@pytest.mark.parametrize("learned", [["en"], ["en", "el"]])
+def test_languages_without_relatives_still_reject_an_unknown_script(spark, learned):
+    rows = [row for row in labelled(7, 20, 40) if row["lang"] in learned]
+    own = train_language_model(documents(spark, rows))
+    predicted, score = own.predict(prose(Random(8), 30, "en"))
+    assert predicted == "en" and score > 0.9
+    assert own.predict("これは日本語の文です")[1] < 0.3
+
+
+def test_any_number_and_spelling_of_labels_is_learned(spark):
+    random, spelled = Random(9), {"deu": "de", "nld": "nl", "ES": "es", "fr-FR": "fr"}
+    rows = [{"text": prose(random, 200, lang), "lang": label} for label, lang in spelled.items()]
+    rows += [{"text": chr(0x4E00 + 37 * n) * 3, "lang": f"x{n}"} for n in range(501)]
+    own = train_language_model(documents(spark, rows))
+    assert own.families[:2] == [["ES", "fr-FR"], ["deu", "nld"]] and len(own.families) == 503
+    assert [weights.shape[1] for weights in own.duel_weights[:3]] == [1, 1, 0]
+    assert [own.predict(row["text"])[0] for row in rows] == [row["lang"] for row in rows]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    duels = list(map(np.zeros_like, model.duel_weights))
+    undecided = language.LanguageModel(model.families, np.zeros_like(model.family_weights), duels)
+    assert undecided.predict("word") == ("de", 0.25)
+
+
+def test_features_are_those_of_counting_every_n_gram():
+    text = "Où  est-il? 😀 OÙ est le 1er chat"
+    plain = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = [plain[at : at + n] for n in range(1, 5) for at in range(len(plain) - n + 1)]
+    slots = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 16 for gram in grams)
+    expected = {slot: (count / len(grams)) ** 0.5 for slot, count in slots.items()}
+    assert dict(zip(*(part.tolist() for part in language._features(text)))) == pytest.approx(expected)
+
+
+def test_a_machine_is_the_one_that_gradient_descent_finds(monkeypatch):
+    monkeypatch.setattr(language, "_EPOCHS", 200)
+    rows = [row for row in labelled(10, 15, 20) if row["lang"] in ("de", "nl")]
+    vectors = [language._features(row["text"]) for row in rows]
+    signs = [1 if row["lang"] == "de" else -1 for row in rows]
+    signed = np.array([sign * np.bincount(*own, 1 << 16) for own, sign in zip(vectors, signs)])
+    products, duals = signed @ signed.T, np.zeros(len(rows))
+    for _ in range(5000):
+        duals = (duals + (1 - products @ duals) / len(rows)).clip(0, language._PENALTY)
+    assert signed @ language._fit_svm(vectors, signs) == pytest.approx(products @ duals, abs=1e-3)
+
+
 def test_the_sample_is_bounded_and_balanced_whatever_the_partitioning(spark):
     flood = [{"text": f"the {number}", "lang": "en"} for number in range(3000)]
     rows = documents(spark, flood + labelled(6, 5, 3))

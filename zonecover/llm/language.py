@@ -6,8 +6,9 @@ every pair, and the language that wins most of its duels is chosen.
 """
 
 import math
+import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
 
@@ -25,19 +26,20 @@ from zonecover.session import spread
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 4000
-MAX_LANGUAGES = 500
 
-# ISO 639-1 codes of closely related languages. Any other language is a family of its own.
+# Closely related languages by their ISO 639 codes of two and of three letters. Any other language
+# is a family of its own, together with its regional variants.
 FAMILIES = {
-    "baltic": ("lt", "lv"),
-    "celtic": ("br", "cy", "ga", "gd"),
-    "finnic": ("et", "fi"),
-    "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
-    "indic": ("hi", "mr", "ne"),
-    "malayic": ("id", "ms"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "turkic": ("az", "kk", "tr", "uz"),
+    "baltic": "lt lit lv lav".split(),
+    "celtic": "br bre cy cym wel ga gle gd gla".split(),
+    "finnic": "et est fi fin".split(),
+    "germanic": "af afr da dan de deu ger en eng is isl ice nl nld dut no nor sv swe".split(),
+    "indic": "hi hin mr mar ne nep".split(),
+    "malayic": "id ind ms msa may".split(),
+    "romance": "ca cat es spa fr fra fre gl glg it ita pt por ro ron rum".split(),
+    "slavic": """be bel bg bul bs bos cs ces cze hr hrv mk mkd mac pl pol ru rus sk slk slo sl slv
+        sr srp uk ukr""".split(),
+    "turkic": "az aze kk kaz tr tur uz uzb".split(),
 }
 
 _FEATURE_BITS = 16
@@ -53,12 +55,14 @@ _BLANK_ASCII_SIGNS = bytes(
 _EXCERPT_WORDS = (2, 8)
 _PENALTY = 4.0
 _EPOCHS = 8
+# The machines are dealt to this many tasks, so an example is copied no more often than that.
+_FITTING_TASKS = 32
 # A text on a machine's margin counts as 98% certain.
 _SLOPE = 4.0
 
 _EXAMPLES = pa.schema(
     {
-        "contests": pa.list_(pa.int32()),
+        "tasks": pa.list_(pa.int32()),
         "lang": pa.string(),
         "serial": pa.int64(),
         "index": pa.list_(pa.int32()),
@@ -82,10 +86,11 @@ class LanguageModel:
         index, value = _features(text)
         margins = value @ self.family_weights.take(index, axis=0)
         family = int(margins.argmax())
-        score = _confidence(margins[family]) if len(self.families) > 1 else 1.0
+        # A lone family has met no other texts: its own lie at 1 and unrelated ones at 0, not at -1.
+        score = _confidence(margins[family] if len(self.families) > 1 else 2 * margins[0] - 1)
         members = self.families[family]
         if len(members) == 1:
-            return members[0], score
+            return members[0], score * score
 
         leads: dict[str, list[float]] = {lang: [] for lang in members}
         duels = value @ self.duel_weights[family].take(index, axis=0)
@@ -104,15 +109,17 @@ def train_language_model(
     """Learn from ``text`` and ``lang``. The machines are fitted side by side on the executors.
 
     At most ``sample_rows`` rows are used, equally many of each language and one at least, chosen
-    by the hash of ``doc_id``. Rows without a ``lang`` or without a letter teach nothing. The model
-    takes 256 KiB for each machine; more than ``MAX_LANGUAGES`` labels are an error.
+    by the hash of ``doc_id``. Rows without a ``lang`` or without a letter teach nothing. There may
+    be any number of labels, and the model takes 256 KiB for each machine. A label finds its family
+    by its first letters in any case, so ``deu``, ``ES`` and ``fr-FR`` all do.
     """
     limit_batches(labelled.sparkSession)
     sample = _balanced_sample(labelled, sample_rows).persist()
     try:
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         groups = _by_family(languages, families)
-        contests = [(members, languages) for members in groups]
+        everyone = frozenset(languages)
+        contests = [(members, everyone) for members in groups]
         contests += [(pair[:1], pair) for members in groups for pair in combinations(members, 2)]
         weights = _fit_contests(sample, contests)
     finally:
@@ -127,7 +134,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, a text without a letter, and any text under a model that has learned nothing give
     ``und`` with score 0. Ties go to the language that sorts first. Every row is judged on its own,
-    without a shuffle, so repeated rows stay and an empty table gives an empty one.
+    without a shuffle, so repeated rows stay and an empty table gives an empty one. Columns of those
+    two names are replaced. Texts go to Python in batches that ``workers.limit_batches`` sets for
+    the session.
     """
     limit_batches(documents.sparkSession)
     shared = share(documents.sparkSession, model)
@@ -146,17 +155,15 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _balanced_sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
     """``(lang, text, position)``. Thinning by each language's count keeps the shuffle small."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    counts = usable.groupBy("lang").count().collect()
     quota = max(1, sample_rows // max(1, len(counts)))
     # A literal: a table made from Python rows would start a second pool of workers everywhere.
-    strides = ((lang, max(1, count // (2 * quota + 20))) for lang, count in counts)
+    strides = ((lang, n) for lang, count in counts if (n := count // (2 * quota + 20)) > 1)
     stride = F.create_map(*map(F.lit, chain.from_iterable(strides))).cast("map<string,long>")
     thinned = (
         usable.select("lang", whole_text("text").alias("text"), "doc_id")
         .withColumn("draw", F.xxhash64("doc_id", F.octet_length("text")))
-        .where(F.pmod("draw", stride[F.col("lang")]) == 0)
+        .where(F.pmod("draw", F.coalesce(F.try_element_at(stride, "lang"), F.lit(1))) == 0)
     )
     chosen = first_rows(thinned, ["lang"], ["draw", "text"], quota)
     return spread(chosen.select("lang", "text", "position"), "position")
@@ -166,40 +173,47 @@ def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> l
     family_of = {lang: name for name, members in families.items() for lang in members}
     groups: dict[str | tuple[str], list[str]] = {}
     for lang in languages:
-        groups.setdefault(family_of.get(lang, (lang,)), []).append(lang)
+        code = re.split("[-_]", lang.lower())[0]
+        groups.setdefault(family_of.get(lang) or family_of.get(code, (code,)), []).append(lang)
     return list(groups.values())
 
 
 def _fit_contests(
-    sample: DataFrame, contests: list[tuple[Sequence[str], Sequence[str]]]
+    sample: DataFrame, contests: list[tuple[Collection[str], Collection[str]]]
 ) -> np.ndarray:
     """A column of weights for each contest: its positive languages, and all that take part."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            entered = [n for n, (_, entrants) in enumerate(contests) if row["lang"] in entrants]
+            entered = (n for n, (_, entrants) in enumerate(contests) if row["lang"] in entrants)
+            tasks = sorted({contest % _FITTING_TASKS for contest in entered})
             texts = _with_excerpts(row["text"])
             for serial, text in enumerate(texts, row["position"] * (len(_EXCERPT_WORDS) + 1)):
-                yield dict(zip(_EXAMPLES.names, (entered, row["lang"], serial, *_features(text))))
+                yield dict(zip(_EXAMPLES.names, (tasks, row["lang"], serial, *_features(text))))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches(examples(batches), _EXAMPLES, lambda row: 8 * len(row["index"]))
 
     def fit(rows: pa.Table) -> pa.Table:
-        contest = rows["contest"][0].as_py()
         langs = rows["lang"].to_pylist()
         order = np.lexsort([langs, rows["serial"].to_numpy()])
-        vectors = [(rows["index"][n].values, rows["value"][n].values) for n in order]
-        signs = [1 if langs[n] in contests[contest][0] else -1 for n in order]
-        weights = _fit_svm([tuple(map(np.asarray, vector)) for vector in vectors], signs)
-        return pa.table({"contest": [contest], "weights": [weights.tobytes()]})
+        pairs = zip(rows["index"], rows["value"])
+        vectors = [(np.asarray(index.values), np.asarray(value.values)) for index, value in pairs]
+
+        def machine(positive: Collection[str], entrants: Collection[str]) -> bytes:
+            entered = [n for n in order if langs[n] in entrants]
+            signs = [1 if langs[n] in positive else -1 for n in entered]
+            return _fit_svm([vectors[n] for n in entered], signs).tobytes()
+
+        own = range(rows["task"][0].as_py(), len(contests), _FITTING_TASKS)
+        return pa.table({"contest": own, "weights": [machine(*contests[n]) for n in own]})
 
     entries = sample.mapInArrow(featurize, from_arrow_schema(_EXAMPLES)).select(
-        F.explode("contests").alias("contest"), "lang", "serial", "index", "value"
+        F.explode("tasks").alias("task"), "lang", "serial", "index", "value"
     )
-    by_contest = spread(entries, "contest").groupBy("contest")
+    by_task = spread(entries, "task").groupBy("task")
     weights = np.zeros((_N_FEATURES, len(contests)), np.float32)
-    for machine in by_contest.applyInArrow(fit, "contest long, weights binary").collect():
+    for machine in by_task.applyInArrow(fit, "contest long, weights binary").collect():
         weights[:, machine.contest] = np.frombuffer(machine.weights, np.float32)
     return weights
 
