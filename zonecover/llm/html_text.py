@@ -22,22 +22,35 @@ _NEVER_SHOWN = frozenset(
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 # Blocks with an empty line above and below.
 _SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
-_ON_OWN_LINE = BLOCKS | {"caption", "option"}
+_ON_OWN_LINE = BLOCKS | {"caption", "option", "tr"}
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid table-caption".split())
+# Values of ``display`` that make any element behave like one of these.
+_TAG_BY_DISPLAY = {"list-item": "li", "table": "table", "table-cell": "td", "table-row": "tr"}
 
 _BULLETS = "*+-"
 _INDENT = "  "
 _COLUMN_GAP = 2
-# Bounds on padding, not on text: a wider cell pushes its neighbours aside, and boxes that are
-# nested deeper than this become plain blocks.
-_WIDEST_COLUMN = 120
-_WIDEST_PADDING = 1000
-_DEEPEST_BOX = 24
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
+_NO_OPACITY = re.compile(r"(?:-[0-9.]+|[0.]*0)%?")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+class Padding(NamedTuple):
+    """Bounds on added spaces, whose number could otherwise grow with the square of a page's size.
+
+    None of them touches a word, a list marker or a table row, and ``math.inf`` lifts each. A cell
+    beyond ``widest_column`` pushes its own neighbours aside instead of widening every row. No run of
+    spaces is longer than ``widest_gap``. Of very deeply nested lists and tables, the outermost and
+    the innermost ``levels`` are indented and aligned.
+    """
+
+    widest_column: float = 120
+    widest_gap: float = 1000
+    levels: float = 20
+
+
+def extract_text(pages: DataFrame, padding: Padding = Padding()) -> DataFrame:
     """Add the ``title`` of ``html``, null if it has none, and all its visible ``text``.
 
     Scripts, styles, comments, fallback content and whatever an attribute or an inline style hides
@@ -46,23 +59,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Broken, cut, very long and deeply nested pages give all the text that they hold. Null and empty
     pages give the empty text. Every row is treated on its own, without a shuffle, so repeated rows
-    stay and an empty table gives an empty one.
+    stay and an empty table gives an empty one. Columns of those two names are replaced. Pages go to
+    Python in batches that ``workers.limit_batches`` sets for the session.
     """
     limit_batches(pages.sparkSession)
 
     @F.arrow_udf("title string, text string")
     def extract(documents: pa.Array) -> pa.Array:
         result = pa.struct({"title": pa.string(), "text": pa.string()})
-        return pa.array([render(html.as_py()) for html in documents], result)
+        return pa.array([render(html.as_py(), padding) for html in documents], result)
 
     # Spark would otherwise render a second time for a filter on the text.
     page = extract.asNondeterministic()(whole_text("html"))
     return unpack(pack(pages, page=page).select("row", "page.*"), "title", "text")
 
 
-def render(html: str) -> tuple[str | None, str]:
+def render(html: str, padding: Padding = Padding()) -> tuple[str | None, str]:
     """The title and the text of one page."""
-    page = _Page()
+    page = _Page(padding)
     # Each element is a generator that yields its children's, so depth needs no recursion.
     walk = [page.lay_out(build_tree(html), _Context(page.box))]
     while walk:
@@ -74,20 +88,24 @@ def render(html: str) -> tuple[str | None, str]:
 
 
 class _Box:
-    """Lines being filled. Spaces and gaps are held back until text follows, so they collapse."""
+    """Lines being filled. Spaces, gaps and markers are held back until text follows."""
 
     def __init__(self):
         self._lines: list[str] = []
         self._line: list[str] = []
-        self._space = False
+        self._spaces = 0
         self._gap = 0
+        self.marker = ""
 
     def write(self, text: str) -> None:
         text = _COLLAPSIBLE.sub(" ", text)
-        self._space |= text.startswith(" ")
+        self.keep_apart(text.startswith(" "))
         if words := text.strip(" "):
             self._append(words)
-            self._space = text.endswith(" ")
+            self._spaces = text.endswith(" ")
+
+    def keep_apart(self, n_spaces: int) -> None:
+        self._spaces = max(self._spaces, n_spaces)
 
     def write_lines(self, lines: list[str], *, collapse: bool = False) -> None:
         for number, line in enumerate(lines):
@@ -119,10 +137,10 @@ class _Box:
         if not self._line:
             self._lines += [""] * self._gap
             self._gap = 0
-        elif self._space:
-            self._line.append(" ")
-        self._line.append(text)
-        self._space = False
+        elif self._spaces:
+            self._line.append(" " * self._spaces)
+        self._line.append(self.marker + text)
+        self._spaces, self.marker = 0, ""
 
 
 class _Cell(NamedTuple):
@@ -135,8 +153,9 @@ class _Cell(NamedTuple):
 class _Table:
     """Cells placed on a grid. ``start`` and ``end`` number the lines between columns."""
 
-    def __init__(self):
-        self._rows: list[list[_Cell]] = []
+    def __init__(self, padding: Padding):
+        self._padding = padding
+        self._rows: list[list[_Cell]] = [[]]
         self._hanging: dict[int, tuple[int, int]] = {}
 
     def add_row(self) -> None:
@@ -162,7 +181,7 @@ class _Table:
                     spare = max(room - _width(line), 0)
                     shift = {"right": spare, "center": spare // 2}.get(cell.alignment, 0)
                     left = max(edges[cell.start] + shift, used[number] + _COLUMN_GAP)
-                    padding = min(left - max(used[number], 0), _WIDEST_PADDING)
+                    padding = min(left - max(used[number], 0), self._padding.widest_gap)
                     pieces[number] += [" " * padding, line]
                     used[number] = left + _width(line)
             yield from ("".join(line).rstrip(" ") for line in pieces)
@@ -176,7 +195,7 @@ class _Table:
         edges, reached = {}, 0
         for edge in sorted(ending):
             for cell in (cell for cell in ending[edge] if cell.lines):
-                width = min(max(map(_width, cell.lines)), _WIDEST_COLUMN)
+                width = min(max(map(_width, cell.lines)), self._padding.widest_column)
                 reached = max(reached, edges[cell.start] + width + _COLUMN_GAP)
             edges[edge] = reached
         return edges
@@ -208,7 +227,8 @@ class _Context(NamedTuple):
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, padding: Padding):
+        self._padding = padding
         self.box = _Box()
         self.title: str | None = None
 
@@ -219,6 +239,9 @@ class _Page:
             self.title = " ".join("".join(element.children).split())
         if _is_hidden(element, style):
             return
+        if style.get("display") in _TAG_BY_DISPLAY:
+            tag = _TAG_BY_DISPLAY[style["display"]]
+            element = element._replace(tag=tag)
         gap = _gap_around(element, style, outer)
         if gap is not None:
             outer.box.end_line(gap)
@@ -227,7 +250,12 @@ class _Page:
         elif tag == "tr" and outer.table:
             outer.table.add_row()
 
-        inner = _context_within(element, style, outer)
+        inner = _context_within(element, style, outer, self._padding)
+        is_plain_item = tag == "li" and gap is not None and inner.box is outer.box
+        if is_plain_item:
+            outer.box.marker += _marker(element, outer)
+        elif tag in CELLS and inner.box is outer.box:
+            outer.box.keep_apart(_COLUMN_GAP)
         for number, child in enumerate(element.children):
             if isinstance(child, Element):
                 yield self.lay_out(child, inner)
@@ -239,7 +267,9 @@ class _Page:
             else:
                 inner.box.write(child)
 
-        if inner.box is not outer.box:
+        if is_plain_item:
+            outer.box.marker = ""
+        elif inner.box is not outer.box:
             _place_box(element, style, inner.box.finish(), outer)
         elif tag == "table" and inner.table:
             outer.box.end_line()
@@ -249,7 +279,8 @@ class _Page:
 
 
 def _is_hidden(element: Element, style: dict[str, str]) -> bool:
-    if element.tag in _NEVER_SHOWN or style.get("opacity") == "0":
+    is_clear = "opacity" in style and _NO_OPACITY.fullmatch(style["opacity"])
+    if is_clear or element.tag in _NEVER_SHOWN:
         return True
     if "display" in style:
         return style["display"] == "none"
@@ -264,12 +295,14 @@ def _gap_around(element: Element, style: dict[str, str], outer: _Context) -> int
         return None
     if tag in _SPACED or (tag in LISTS and not outer.items):
         return 1
-    own_line = tag in _ON_OWN_LINE or tag in CELLS or display in ("block", "flex", "grid")
-    return 0 if own_line else None
+    return 0 if tag in _ON_OWN_LINE or display in _BLOCK_DISPLAYS else None
 
 
-def _context_within(element: Element, style: dict[str, str], context: _Context) -> _Context:
-    tag, has_room = element.tag, context.depth < _DEEPEST_BOX
+def _context_within(
+    element: Element, style: dict[str, str], context: _Context, padding: Padding
+) -> _Context:
+    tag = element.tag
+    has_room = context.depth < padding.levels or _ends_within(element, padding.levels)
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(visible=style["visibility"] == "visible")
     if tag in _PREFORMATTED or "white-space" in style:
@@ -279,13 +312,25 @@ def _context_within(element: Element, style: dict[str, str], context: _Context)
         first = _integer(element, "start", 1) if tag == "ol" else None
         return context._replace(items=_List(level, first))
     if tag == "table":
-        return context._replace(table=_Table() if has_room else None)
+        return context._replace(table=_Table(padding) if has_room else None)
     indented = tag in ("blockquote", "dd", "li") and "inline" not in style.get("display", "")
     if (indented and has_room) or (tag in CELLS and context.table):
         return context._replace(box=_Box(), depth=context.depth + 1, table=None)
     return context
 
 
+def _ends_within(element: Element, n_levels: float) -> bool:
+    """Whether nothing is nested so many levels deep in the element."""
+    level = [element]
+    for _ in range(int(n_levels)):
+        level = [child for own in level for child in own.children if isinstance(child, Element)]
+    return not level
+
+
+def _marker(item: Element, outer: _Context) -> str:
+    return (outer.items or _List(0, None)).marker(item)
+
+
 def _place_box(element: Element, style: dict[str, str], lines: list[str], outer: _Context) -> None:
     """Put the finished lines of a cell into its table, or those of an item behind its marker."""
     if element.tag in CELLS:
@@ -293,7 +338,7 @@ def _place_box(element: Element, style: dict[str, str], lines: list[str], outer:
         spans = (_integer(element, name, 1) for name in ("colspan", "rowspan"))
         outer.table.add_cell(lines, *spans, alignment)
         return
-    marker = (outer.items or _List(0, None)).marker(element) if element.tag == "li" else _INDENT
+    marker = _marker(element, outer) if element.tag == "li" else _INDENT
     hanging = [" " * len(marker) + line if line else "" for line in lines[1:]]
     outer.box.write_lines([marker + line for line in lines[:1]] + hanging)
 

@@ -24,10 +24,18 @@ _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 # A tag inside one of these closes nothing outside it.
 _SCOPES = CELLS | {"caption", "object", "table", "template"}
 _TABLE_SCOPES = frozenset({"table", "template"})
+_PARAGRAPH_SCOPES = _SCOPES | {"button"}
+# Elements within a line whose end tag closes all that they hold, as that of a block does.
+_CONTAINERS = frozenset("applet button marquee math select svg".split())
+# Only in these does ``/>`` end an element.
+_FOREIGN = frozenset({"math", "svg"})
+# So many elements can outlast the end tag of one around them, as in browsers. More end with it.
+_MOST_ADOPTED = 8
 
 # What a start tag closes, unless one of the second set of elements was opened since.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _SCOPES | BLOCKS),
+    "button": ({"button"}, _SCOPES),
     "li": ({"li"}, _SCOPES | LISTS),
     "option": ({"option"}, _SCOPES),
     "optgroup": ({"optgroup", "option"}, _SCOPES),
@@ -79,7 +87,8 @@ def build_tree(html: str) -> Element:
             builder.end_element(tag)
         elif tag:
             builder.start_element(tag, _attributes(markup["attributes"]))
-            if tag not in _VOID and _SELF_CLOSING.search(markup["attributes"][-2:]):
+            ends_itself = tag not in _VOID and _SELF_CLOSING.search(markup["attributes"][-2:])
+            if ends_itself and builder.is_in_foreign_content():
                 builder.end_element(tag)
             elif tag in _TEXT_ENDS:
                 text = html[position : _TEXT_ENDS[tag].search(html, position).start()]
@@ -114,7 +123,7 @@ class _TreeBuilder:
             while self._close(*_IMPLIED_ENDS[tag]):
                 pass
         if tag in BLOCKS:
-            self._close({"p"}, _SCOPES)
+            self._close({"p"}, _PARAGRAPH_SCOPES)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close(HEADINGS, ())
         if tag in _TABLE_PARTS:
@@ -127,15 +136,22 @@ class _TreeBuilder:
         if tag == "br":
             self._add(tag, {})
         elif tag == "p":
-            if not self._close({tag}, _SCOPES):
+            if not self._close({tag}, _PARAGRAPH_SCOPES):
                 self._open[-1].children.append(Element(tag, {}, []))
         elif tag in _TABLE_PARTS or tag in _SCOPES:
             self._close({tag}, () if tag == "template" else _TABLE_SCOPES - {tag})
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or tag in _CONTAINERS:
             scopes = _SCOPES | LISTS if tag == "li" else _SCOPES
             self._close(HEADINGS if tag in HEADINGS else {tag}, scopes)
-        elif tag not in ("body", "html") and self._innermost({tag}) > self._block_depths[-1]:
-            self._close({tag}, ())
+        elif tag not in ("body", "html"):
+            depth = self._innermost({tag})
+            if depth > self._block_depths[-1]:
+                self._close_from(depth)
+            elif depth > self._innermost(_SCOPES):
+                self._end_around_open_blocks(depth)
+
+    def is_in_foreign_content(self) -> bool:
+        return self._innermost(_FOREIGN) > self._block_depths[-1]
 
     def add_text(self, text: str) -> None:
         if text:
@@ -145,10 +161,24 @@ class _TreeBuilder:
         element = Element(tag, attributes, [])
         self._open[-1].children.append(element)
         if tag not in _VOID:
-            self._depths[tag].append(len(self._open))
-            if tag in BLOCKS or tag in _SCOPES:
-                self._block_depths.append(len(self._open))
-            self._open.append(element)
+            self._keep_open(element)
+
+    def _keep_open(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        if element.tag in BLOCKS or element.tag in _SCOPES:
+            self._block_depths.append(len(self._open))
+        self._open.append(element)
+
+    def _end_around_open_blocks(self, depth: int) -> None:
+        """End a misnested element: ``<b><p>x</b>y`` becomes ``<b></b><p><b>x</b>y``."""
+        ended, *inside = self._open[depth:]
+        self._close_from(depth)
+        holder = ended
+        for element in inside if len(inside) <= _MOST_ADOPTED else ():
+            self._open[-1].children.append(holder.children.pop())
+            holder = ended._replace(children=element.children[:])
+            element.children[:] = [holder]
+            self._keep_open(element)
 
     def _close(self, tags: Iterable[str], scopes: Iterable[str]) -> bool:
         """Close the innermost of ``tags`` with all that it holds, if no scope lies in between."""
