@@ -11,7 +11,7 @@ sequence and recognises equal texts that are too short to have kept any hash.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecover.llm.columns import bind, words
+from zonecover.llm.columns import bind, whole_text
 from zonecover.operators.joins import lookup
 
 SHINGLE_WORDS = 5
@@ -19,14 +19,20 @@ FRACTION = 1 / 8
 
 _HASH_RANGE = 1 << 63
 
+# Scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Kana and Han.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+# The first choice within a word is only a short cut for the scripts that come before those.
+_WORD = rf"(?:[\x21-\u0DFF]++|[^\x20\x09-\x0D{_UNSPACED}])++|[{_UNSPACED}]"
+
 
 def fingerprint(
     text: Column | str, shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION
 ) -> Column:
     """The fingerprint of a whole text of any length. Case matters; the kind of spacing does not.
 
-    A text with fewer words than a shingle is one shingle. Null and empty texts have none, and the
-    same fingerprint. Only fingerprints made with the same settings can be compared.
+    In scripts without spaces, such as Chinese, every character is a word. A text with fewer words
+    than a shingle is one shingle. Null and empty texts have none, and the same fingerprint. Only
+    fingerprints made with the same settings can be compared.
     """
     if shingle_words < 1 or not 0 < fraction <= 1:
         raise ValueError("shingle_words must be positive, and fraction above 0 and at most 1")
@@ -45,13 +51,14 @@ def fingerprint(
             F.sort_array(F.array_distinct(kept)).alias("hashes"),
         )
 
-    return bind(F.transform(words(text), lambda word: F.xxhash64(word)), sketch)
+    words = F.regexp_extract_all(whole_text(text), F.lit(_WORD), 0)
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), sketch)
 
 
 def with_fingerprints(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION
 ) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``. Repeated rows stay; an empty table stays empty."""
+    """Add or replace the ``fingerprint`` of ``text``. Repeated rows stay, and none is added."""
     return documents.withColumn("fingerprint", fingerprint("text", shingle_words, fraction))
 
 
