@@ -1,4 +1,5 @@
-from itertools import combinations, product
+from collections import defaultdict
+from itertools import combinations, count, product
 from random import Random
 
 import numpy as np
@@ -119,6 +120,30 @@ def test_a_large_group_takes_one_comparison_per_member(spark, monkeypatch):
     assert compared == [2000]
 
 
+def test_templated_texts_move_only_a_few_sets_each(spark, monkeypatch):
+    random, moved, compare = Random(5), [], near_duplicates._links_between_groups
+
+    def counting(seats, *arguments):
+        moved.append(seats.agg(F.sum("n_met")).first()[0])
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_between_groups", counting)
+    shared, phrases = prose(random, 100), [prose(random, 10) for _ in range(40)]
+    texts = [" ".join([shared, *random.sample(phrases, 4)]) for _ in range(3000)]
+    found = values(duplicate_groups(documents(spark, texts), 4), "doc_id", "component_id")
+
+    numbers, sets = defaultdict(count().__next__), [shingles(text, 4) for text in texts]
+    columns = [[numbers[shingle] for shingle in own] for own in sets]
+    holds = np.array([np.bincount(own, minlength=len(numbers)) for own in columns], np.float32)
+    linked = 9 * (holds @ holds.T) >= 4 * np.add.outer(*[holds.sum(axis=1)] * 2)
+    groups = np.arange(len(texts))
+    while ((least := np.where(linked, groups, len(texts)).min(axis=1)) < groups).any():
+        groups = least
+    assert found == list(enumerate(groups.tolist()))
+    # Seven blocks of 512 places, and one for the largest group.
+    assert moved[0] <= 8 * len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "x"), (3, "y"), (4, None), (5, None)]
     rows += [(None, "a b"), (None, "a b")]

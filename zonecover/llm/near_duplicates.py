@@ -9,9 +9,10 @@ and a group is everything that links connect. No step lists the pairs of a bucke
    settles nearly all groups, however large, with one comparison per member.
 3. Where a star still spans several groups, its members may be linked to each other. Those with
    too few shingles in common with other groups are ruled out by counting. The rest are compared
-   exactly, block against block, and each task reports only which groups it joins.
+   exactly, block against block, and each task reports only which groups it joins. Stars that share
+   members, as those of templated texts do, are compared as one if that moves fewer sets.
 
-The groups are thus those that comparing all pairs of every bucket would give.
+No link is thus lost that comparing all pairs of every bucket would give.
 """
 
 from collections.abc import Callable, Iterator
@@ -95,7 +96,8 @@ def duplicate_groups(
     grouped = _relabel(grouped, "component_id", groups)
     suspects = _suspects(stars, sets, groups, percent)
     if not suspects.isEmpty():
-        merged = _components(_links_between_groups(suspects, sets, percent, block_documents))
+        seats = _cheaper_seats(suspects, block_documents)
+        merged = _components(_links_between_groups(seats, sets, percent))
         grouped = _relabel(grouped, "component_id", merged)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -199,10 +201,27 @@ def _suspects(stars: DataFrame, sets: DataFrame, groups: DataFrame, percent: int
     return in_divided_stars(lookup(bounded, smallest, "anchor").where(within_reach))
 
 
-def _links_between_groups(
-    suspects: DataFrame, sets: DataFrame, percent: int, block_documents: int
-) -> DataFrame:
-    """Pairs of groups that links within a star join.
+def _cheaper_seats(suspects: DataFrame, block_documents: int) -> DataFrame:
+    """The ``_seats`` of each cluster of overlapping stars, taken apart or as a single star."""
+    clusters = _components(suspects.select("anchor", "doc_id"))
+    apart = materialize(_relabel(suspects.withColumn("cluster", F.col("anchor")), "cluster", clusters))
+    members = apart.select("cluster", "doc_id", "group", "n").distinct()
+    largest = F.max_by("group", F.struct("count", "group")).alias("anchor_group")
+    cores = members.groupBy("cluster", "group").count().groupBy("cluster").agg(largest)
+    as_one = lookup(members, cores, "cluster").withColumn("anchor", F.col("cluster"))
+
+    options = materialize(
+        _seats(apart, block_documents)
+        .withColumn("as_one", F.lit(False))
+        .union(_seats(as_one, block_documents).withColumn("as_one", F.lit(True)))
+    )
+    extra_copies = F.sum(F.when(F.col("as_one"), 1).otherwise(-1) * F.col("n_met"))
+    choices = options.groupBy("cluster").agg((extra_copies < 0).alias("as_one"))
+    return lookup(options, choices, ["cluster", "as_one"], "left_semi").drop("cluster", "as_one")
+
+
+def _seats(suspects: DataFrame, block_documents: int) -> DataFrame:
+    """Each member's ``block`` in its star, and the number of blocks that it meets.
 
     Members outside the anchor's group fill a star's first blocks, and meet every block. The blocks
     of the anchor's own group, which is the one that may be huge, do not meet each other.
@@ -219,9 +238,13 @@ def _links_between_groups(
     draw, n_outer, n_inner = F.xxhash64("doc_id"), F.col("n_outer"), F.col("n_inner")
     block = F.when(outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     n_met = F.when(outside, n_outer + n_inner).otherwise(n_outer)
-    seats = lookup(suspects, layout, "anchor").select(
-        "doc_id", "anchor", "group", block.alias("block"), n_met.alias("n_met")
+    return lookup(suspects, layout, "anchor").select(
+        "cluster", "doc_id", "anchor", "group", block.alias("block"), n_met.alias("n_met")
     )
+
+
+def _links_between_groups(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups that links within a star join."""
     meetings = (
         sets.join(broadcast_if_small(seats), "doc_id")
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
