@@ -120,6 +120,9 @@ def test_pages_keep_all_their_visible_words_in_order(spark, sample_tables):
         plans.similar_vectors,
         plans.secret_findings,
         plans.page_texts,
+        plans.vector_codes,
+        plans.toxicity_scores,
+        plans.repaired_conversations,
     ],
 )
 def test_plan_runs_on_empty_tables(spark, tmp_path, plan):

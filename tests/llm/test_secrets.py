@@ -1,10 +1,12 @@
 """Every credential here is made up for the tests, from a seeded generator."""
 
 import hashlib
+import re
 import string
 from random import Random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, runs_python
@@ -17,8 +19,22 @@ HEXADECIMAL, ALPHANUMERIC = string.hexdigits[:16], string.ascii_letters + string
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return train_secret_model(starter_findings(spark))
+def trained(spark):
+    """The model, and the forest and the examples that it was written out from."""
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def noting(classifier, examples):
+        fitted.extend([fit(classifier, examples), examples.take(200)])
+        return fitted[0]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RandomForestClassifier, "fit", noting)
+        return train_secret_model(starter_findings(spark)), *fitted
+
+
+@pytest.fixture(scope="module")
+def model(trained):
+    return secrets.SecretModel.from_json(trained[0].to_json())
 
 
 def noise(random: Random, alphabet: str, length: int) -> str:
@@ -117,7 +133,7 @@ def test_the_context_of_a_candidate_includes_its_neighbours(spark):
     crowded = " ".join(f"é={noise(random, ALPHANUMERIC, 8)}" for _ in range(20))
     texts = [crowded, f"😀 spring.datasource.password={noise(random, ALPHANUMERIC, 60)} {crowded}"]
     found = find_candidates(documents(spark, texts)).collect()
-    assert len(found) == 42
+    assert len(found) == 41
     for row in found:
         text, end = texts[row.doc_id], row.start + len(row.candidate)
         assert (row.before, row.after) == (text[: row.start][-48:], text[end:][:48])
@@ -139,7 +155,7 @@ def test_a_long_name_tells_what_its_value_is_and_stays(spark, model):
 
 
 def test_long_names_are_no_secrets_in_the_starter_findings(spark):
-    names = starter_findings(spark).where(F.col("candidate").startswith("AWS_SECRET_ACCESS_KEY"))
+    names = starter_findings(spark).where(F.col("candidate").rlike("AWS_SECRET|IMAGE_DIGEST"))
     assert set(values(names, "is_secret")) == {False}
 
 
@@ -197,3 +213,91 @@ def test_secrets_that_resemble_names_or_numbers_are_found(spark, model):
     passwords = [f"password={d[:3]}e{d[3:9]}b{d[9:]}" for d in digits]
     found = find_secrets(documents(spark, keys + passwords), model)
     assert values(found, "doc_id") == list(range(40))
+
+
+def test_the_sql_forest_votes_as_the_fitted_trees_do(spark, trained):
+    model, forest, examples = trained
+    vectors, trees = [example.features for example in examples[:60]], forest.trees
+    rows = spark.createDataFrame([([vector.tolist() for vector in vectors],)], ["features"])
+    votes = [sum(tree.predict(vector) for tree in trees) / len(trees) for vector in vectors]
+    assert rows.select(model.scores("features")).first()[0] == pytest.approx(votes)
+
+
+def misjudged(spark, model, lines: str) -> list[str]:
+    """The lines that come out otherwise than with just their «secrets» redacted."""
+    random = Random(10)
+    marked = [
+        line.strip()
+        .replace("HEX", noise(random, HEXADECIMAL, 32))
+        .replace("MIXED", noise(random, ALPHANUMERIC, 28))
+        for line in lines.strip().splitlines()
+    ]
+    texts = documents(spark, [re.sub("[«»]", "", line) for line in marked])
+    redacted = values(redact_secrets(texts, model), "doc_id", "text")
+    return [marked[n] for n, text in redacted if text != re.sub("«.*?»", "[REDACTED]", marked[n])]
+
+
+def test_the_whole_name_counts_and_no_value_is_too_short_or_too_far(spark, model):
+    lines = f"""
+        SECRET_KEY_BASE=«HEX»
+        DB_PASSWORD_PROD=«Xk39fLq2Zr8t»
+        password = "«correct horse battery staple 9!»"
+        <password>«Xk39fLq2Zr8t»</password>
+        mysql --password «Xk39fLq2Zr8t»
+        cache_key = "HEX"
+        public_key = "HEX"
+        password=«Xk3f9Lq»
+        password=«hunter2»
+        https://host/page?{"a=b&" * 2000}token=«HEX»&x=1
+    """
+    assert misjudged(spark, model, lines) == []
+
+
+def test_recall_and_precision_on_forms_that_the_starter_findings_lack(spark, model):
+    leaks = """
+        ENV STRIPE_WEBHOOK_SECRET=«MIXED»
+        $config['smtp_pass'] = '«r4inb0w!x»';
+        :api_token => "«MIXED»"
+        dbPassword := "«Tr0ub4dor&3»"
+        curl -H "X-Api-Key: «HEX»" https://host/v1
+        redis://:«p4ssW0rd9»@cache:6379/0
+        url = "amqp://guest:«Zq81kkLm2»@broker/vhost"
+        connect(host, user="app", password="«s3cr3t99»")
+        //registry.host/:_authToken=«MIXED»
+        docker login --password=«Qm7!xTz2» registry
+        <apiKey scope="all">«HEX»</apiKey>
+        {'refresh_token':'«MIXED»','expires':3600}
+        PGPASSWORD=«mango42» psql -h db
+        wpa_passphrase="«purple monkey dishwasher 77»"
+        Uid=sa;Pwd=«N0rthw1nd»;Encrypt=yes
+        encryption.key.v2 = «HEX»
+        --client-secret '«MIXED»'
+        Proxy-Authorization: Basic «MIXED»
+        ldap.bind.credentials: «Hq72!mmZp0»
+        set TWILIO_AUTH_TOKEN_EU=«HEX»
+    """
+    harmless = """
+        max_tokens=4096
+        password_min_length: 12
+        token = request.headers.get("Authorization")
+        key = f"{prefix}:{user}"
+        password: ${{ secrets.DB_PASSWORD }}
+        primary_key=True
+        author: Mary Shelley
+        keywords = "maps, vehicles, batteries"
+        The key: patience and a good plan
+        "password": "Please choose a longer one"
+        <token>{token}</token>
+        ssh_key_fingerprint = "HEX"
+        AWS_SECRET_ACCESS_KEY_FILE=/run/secrets/aws
+        passenger_count: 143
+        for key, value in settings.items():
+        routingKey: "MIXED"
+        self.password = password
+        --token-ttl 86400
+        tokenizer = "byte-level-50k"
+        password = getpass()
+    """
+    assert len(missed := misjudged(spark, model, leaks)) <= 2, missed
+    assert len(damaged := misjudged(spark, model, harmless)) <= 2, damaged
+    print(missed, damaged)

@@ -144,10 +144,15 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(vectors, queries, N_NEIGHBOURS), queries)
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the documents hold secrets. A document's source stands for its path."""
+def secret_findings(
+    spark: SparkSession, data_dir: str, model: secrets.SecretModel | None = None
+) -> DataFrame:
+    """Where the documents hold secrets. A document's source stands for its path.
+
+    With a stored ``model`` no words are counted, and no document's findings depend on the others.
+    """
     documents = read_table(spark, data_dir, "documents")
-    return secrets.find_secrets(documents, secret_model(documents))
+    return secrets.find_secrets(documents, model or secret_model(documents))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Whole texts are scanned. Null and empty texts have no candidates, a null path sa
 one, and an empty table gives an empty one.
 """
 
+import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -41,65 +42,81 @@ CODE_WORDS = tuple(
 )
 
 _CONTEXT_CHARACTERS = 48
-# No candidate has fewer than 8 characters, so this many neighbours always fill the context.
-_CONTEXT_NEIGHBOURS = _CONTEXT_CHARACTERS // 8
+# A candidate and the text before it have three characters at least, so these fill the context.
+_CONTEXT_PIECES = 2 * _CONTEXT_CHARACTERS // 3
 _FRAGMENT_LETTERS = 4
 
 # How the credentials of well-known issuers begin.
 _ISSUER_PREFIX = (
     r"(?:A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abpr]-|-----BEGIN)"
 )
-# Names that introduce a credential, and names that introduce other random-looking values.
-_SECRET_NAME = (
-    r"auth|authorization|basic|bearer|credentials?|key|pass(?:phrase|wd|word)?|pwd|secret|token"
+# Words of the name before a value: those of passwords, of other credentials and of keys, those that
+# make a key or token harmless, and last words that tell of something else than the credential.
+_PASSWORD_WORD = r"\w*pass(?:code|phrase|wd|word)|(?:db)?pass|pwd?"
+_CREDENTIAL_WORD = r"auth|authorization|basic|bearer|cred(?:ential)?s?|\w*secret|\w*token"
+_KEY_WORD = r"(?:access|api|app|private|secret)?key"
+_HARMLESS_WORD = (
+    r"cache|continuation|foreign|idempotency|lookup|next|page|partition|primary|pub|public"
+    r"|publishable|routing|row|site|sort"
 )
-_PLAIN_NAME = r"checksum|commit|digest|etag|hash|id|integrity|md5|revision|sha-?\d*|version"
+_PLAIN_WORD = (
+    r"algorithm|checksum|commit|count|digest|dir|endpoint|etag|expiry|field|file|fingerprint|hash"
+    r"|header|hint|id|integrity|label|length|md|name|path|policy|prompt|revision|sha|size|timeout"
+    r"|ttl|type|ur[il]|version"
+)
+_PLACEHOLDER = r"(?i)change|enter|here|invalid|must|passw|please|redact|replace|secret|token|your"
+_REFERENCE = r"\A(?:\$[A-Za-z_]+|[$%#]?[<{(\[].*[>})\]]s?|[\w.]+[(\[].*|[~.]*/[a-z/._-]+)\z"
 _SAMPLE_WORD = r"(?i)demo|dummy|example|fake|fixture|mock|placeholder|sample|test"
 _CONFIG_PATH = r"(?i)\.env|\.ini$|\.key$|\.pem$|\.properties$|config|credential|secret|settings"
 
-# Quotes and white space end every value.
-_VALUE = r"""[^\s"'`]"""
-_VALUE_AHEAD = rf"(?![=:])(?={_VALUE}{{8}})(?<=[=:][ \t]{{0,3}})(?!(?<=:)//)"
-_SECRET_ASSIGNMENT = rf"[\w.-]++(?<=(?i:{_SECRET_NAME}))[=:]"
-# What follows a bare value: closing punctuation or markup, the next setting or another credential.
+_NAME = r"(?<![\w.-])[\w.-]++"
+# A name that may be that of a credential. Whatever is given to it is a candidate.
+_TELLING_NAME = rf"(?<![\w.-])(?=[\w.-]*?(?i:auth|cred|key|pass|pw|secret|token)){_NAME}"
+_ASSIGNS = r"""["']?+\]?+[ \t]*+(?::=|=>|=|:(?!//))(?![=:>])[ \t]*+"""
+_SCHEME = r"(?:(?i:basic|bearer|token)[ \t]++)?+"
+# Looking for the sign first spares nearly all words the search through their letters.
+_TELLING_ASSIGNMENT = rf"(?={_NAME}{_ASSIGNS}){_TELLING_NAME}{_ASSIGNS}"
+_URL_USER, _URL_PASSWORD = r"//[^\s/:]*+:", r"""[^\s"'`/]+(?=@)"""
+
+# Quotes and white space end every bare value.
+_BARE = r"""[^\s"'`]"""
+# So do closing punctuation or markup, the next setting and another credential.
 _VALUE_END = "|".join(
     [
-        rf"[,;](?!{_VALUE})|</[a-z]++>",
+        rf"[,;](?!{_BARE})|</[a-z]++>",
         r"[,;&](?:[A-Za-z][a-z]{2}|[A-Z]{3})[\w.-]*+=",
-        rf"[,;&@<>?](?:{_SECRET_ASSIGNMENT}|(?={_ISSUER_PREFIX})[\w-]{{10}})",
+        rf"[,;&@<>?](?:{_TELLING_NAME}[=:]|(?={_ISSUER_PREFIX})[\w-]{{10}})",
     ]
 )
-_AFTER_URL_USER = r"(?<=://[^\s/:]{0,256}:)"
-_AFTER_URL_PARAMETER = r"(?<=[?&][\w.-]{1,64}=)(?<=\?\S{1,2048})"
-_URL_PASSWORD = r"""[^\s"'`/]{8,}(?=@)"""
-_LEAD_IN = (
-    rf"[\w+.:-]{{1,32}}://[^\s/:]{{0,256}}:{_URL_PASSWORD}"
-    rf"|(?<=[ \t]){_SECRET_ASSIGNMENT}{_VALUE}{{8}}"
+_IN_VALUE = rf"(?:(?!{_VALUE_END}){_BARE})"
+_IN_PARAMETER = rf"(?:(?!&){_IN_VALUE})"
+_NO_LEAD_IN = rf"(?![\w+.:-]++{_URL_USER}{_URL_PASSWORD}|{_TELLING_NAME}[=:](?!=){_BARE})"
+
+# Each form of a candidate: what leads up to it, and the value itself.
+_FORMS = (
+    # A private key block, with any headers.
+    (
+        "",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+        r"-----END [A-Z ]*PRIVATE KEY-----",
+    ),
+    # A value of any length for a telling name: in an element, a URL, quotes, or bare.
+    (rf"(?<=<){_TELLING_NAME}(?: [^<>\n]*+)?+>\s*+", r"[^<\n]*[^<\s](?=\s*+</)"),
+    (rf"(?<=:){_URL_USER}", _URL_PASSWORD),
+    (rf"(?<=[?&]){_TELLING_NAME}=", rf"{_IN_PARAMETER}++"),
+    (
+        rf"""(?:{_TELLING_ASSIGNMENT}|(?=-){_TELLING_NAME}[ \t]++(?!-))["']?+{_SCHEME}""",
+        rf"""(?<=")(?:[^"\\\n]|\\.)++(?=")|(?<=')(?:[^'\\\n]|\\.)++(?=')"""
+        rf"|{_NO_LEAD_IN}{_IN_VALUE}++",
+    ),
+    # For any other name, a value that is long enough to stand out by itself.
+    (rf"(?<=[?&]){_NAME}=", rf"{_IN_PARAMETER}{{8,}}+"),
+    (rf"""(?:{_NAME})?+{_ASSIGNS}["']?+""", rf"{_NO_LEAD_IN}{_IN_VALUE}{{8,}}+"),
+    # A long token anywhere, unless it is a name.
+    ("", rf"""(?!{_NAME}=[\w"'])[A-Za-z0-9][\w+/.-]{{18,}}[\w+/-](?:==?+(?![\w"']))?"""),
 )
-_BARE_VALUE = "|".join(
-    [
-        # In a URL, a password ends before the host, and a parameter before the next one.
-        rf"{_AFTER_URL_USER}(?:{_URL_PASSWORD}|(?:(?!@|{_VALUE_END}){_VALUE}){{8,}}+)",
-        rf"{_AFTER_URL_PARAMETER}(?:(?!&|{_VALUE_END}){_VALUE}){{8,}}+",
-        # Elsewhere those signs belong to the value, unless it only leads up to a credential.
-        rf"(?!{_AFTER_URL_USER}|{_AFTER_URL_PARAMETER}|{_LEAD_IN})"
-        rf"(?:(?!{_VALUE_END}){_VALUE}){{8,}}+",
-    ]
-)
-
-_CANDIDATE = r"(?<!\w)(?:{})".format(
-    "|".join(
-        [
-            # A private key block, with any headers.
-            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
-            r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
-            # A value that is assigned to a name, in quotes or bare.
-            r"""(?<=["'])(?<=[=:][ \t]{0,3}["'])[^\s"']{8,}+""",
-            rf"{_VALUE_AHEAD}(?:{_BARE_VALUE})",
-            # A long token anywhere.
-            r"[A-Za-z0-9][\w+/.-]{18,}[\w+/-](?:={1,2}(?![\w\"']))?",
-        ]
-    )
+_CANDIDATE = r"(?<!\w)(?=[\w./:=-])(?:{})".format(
+    "|".join(f"({lead})({value})" for lead, value in _FORMS)
 )
 
 _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -116,6 +133,15 @@ class SecretModel:
         """For an array of feature arrays, the share of trees that take each for a secret."""
         return F.expr(f"transform({features}, f -> {self.forest_sql})")
 
+    def to_json(self) -> str:
+        """The model as text, so that later scans can judge as this one does without training."""
+        return json.dumps([self.fragments, self.forest_sql])
+
+    @classmethod
+    def from_json(cls, text: str) -> "SecretModel":
+        fragments, forest_sql = json.loads(text)
+        return cls(tuple(fragments), forest_sql)
+
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``(doc_id, path, start, candidate, before, after)``: all that might be a secret.
@@ -129,7 +155,7 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         F.col(path).cast("string").alias("path"),
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
-    ).select("*", F.posexplode(_candidates_in(F.col("text"))).alias("number", "found"))
+    ).select("*", F.posexplode(_candidates_in(_pieces(F.col("text")))).alias("number", "found"))
     row = ["doc_id", "path", "text_hash"]
     in_order = Window.partitionBy(*row).orderBy("number")
     end = F.sum(F.col("gap") + F.length("candidate")).over(in_order)
@@ -154,7 +180,7 @@ def train_secret_model(
     dictionary: Iterable[str] = CODE_WORDS,
     sample_rows: int = SAMPLE_ROWS,
     n_trees: int = 25,
-    max_depth: int = 10,
+    max_depth: int = 14,
     seed: int = 0,
 ) -> SecretModel:
     """Fit the forest on ``(candidate, before, after, path, is_secret)``.
@@ -184,7 +210,11 @@ def train_secret_model(
         if examples.isEmpty():
             raise ValueError("There are no labelled findings to learn from")
         forest = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=3, seed=seed
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=3,
+            featureSubsetStrategy="0.5",
+            seed=seed,
         ).fit(examples)
     finally:
         examples.unpersist()
@@ -223,65 +253,69 @@ def redact_secrets(
     """Replace what ``find_secrets`` finds in ``text`` with ``REDACTED``, and add ``n_secrets``.
 
     Texts without a secret, null ones included, stay exactly as they are. Every row is treated on
-    its own, without a shuffle, so repeated rows stay.
+    its own, without a shuffle, so repeated rows stay. A column named ``n_secrets`` is replaced.
     """
-    text = whole_text("row.text")
     features = F.transform("found", lambda found: _features(found, F.col("path"), model.fragments))
-    replacements = F.zip_with(
-        "found.candidate", "verdicts", lambda value, hit: F.when(hit, REDACTED).otherwise(value)
-    )
-    pieces = F.zip_with(
-        F.split(text, _CANDIDATE), replacements, lambda gap, value: F.concat_ws("", gap, value)
-    )
+
+    def unless_secret(piece: Column, at: Column) -> Column:
+        is_secret = (at % 2 == 1) & F.get("verdicts", F.shiftright(at, 1))
+        return F.when(is_secret, REDACTED).otherwise(piece)
+
     judged = (
         pack(documents, path=whole_text(F.col(path).cast("string")))
-        .withColumn("found", _candidates_in(text))
+        .withColumn("pieces", _pieces(whole_text("row.text")))
+        .withColumn("found", _candidates_in(F.col("pieces")))
         .withColumn("features", features)
         .withColumn("verdicts", F.transform(model.scores("features"), lambda s: s >= min_score))
         .withColumn("n_secrets", F.size(F.filter("verdicts", lambda secret: secret)))
     )
-    redacted = F.when(F.col("n_secrets") > 0, F.array_join(pieces, "")).otherwise(F.col("row.text"))
+    rejoined = F.array_join(F.transform("pieces", unless_secret), "")
+    redacted = F.when(F.col("n_secrets") > 0, rejoined).otherwise(F.col("row.text"))
     return unpack(judged.withColumn("row", F.col("row").withField("text", redacted)), "n_secrets")
 
 
-def _candidates_in(text: Column) -> Column:
+def _pieces(text: Column) -> Column:
+    """The text cut around its candidates, which are thus at the odd indexes."""
+    leads, values = ("".join(f"${2 * n + own}" for n in range(len(_FORMS))) for own in (1, 2))
+
+    def cut(mark: Column) -> Column:
+        marked = F.concat(F.lit(leads), mark, F.lit(values), mark)
+        return F.split(F.regexp_replace(text, F.lit(_CANDIDATE), marked), mark)
+
+    # No text holds its own digest.
+    return bind(F.concat(F.lit("~"), F.md5(text)), cut)
+
+
+def _candidates_in(pieces: Column) -> Column:
     """Each candidate with the text on both sides, and the length of the ``gap`` since the last.
 
-    That text includes other candidates, as a long name is one itself. It is joined from the nearest
-    pieces, since a cut from the whole text would walk through it anew for every candidate.
+    That text includes other candidates. It is joined from the nearest pieces, since a cut from the
+    whole text would walk through it anew for every candidate.
     """
     width = F.lit(_CONTEXT_CHARACTERS)
 
-    def describe(candidates: Column, gaps: Column) -> Column:
-        def before(n: Column) -> Column:
-            pieces = F.transform(
-                F.sequence(F.greatest(n - _CONTEXT_NEIGHBOURS + 1, F.lit(0)), n),
-                lambda k: F.right(F.concat_ws("", F.get(candidates, k - 1), gaps[k]), width),
-            )
-            return F.right(F.array_join(pieces, ""), width)
-
-        def after(n: Column) -> Column:
-            pieces = F.transform(
-                F.sequence(n + 1, F.least(n + _CONTEXT_NEIGHBOURS, F.size(candidates))),
-                lambda k: F.left(F.concat_ws("", gaps[k], F.get(candidates, k)), width),
-            )
-            return F.left(F.array_join(pieces, ""), width)
-
-        return F.transform(
-            candidates,
-            lambda candidate, n: F.struct(
-                candidate.alias("candidate"),
-                before(n).alias("before"),
-                after(n).alias("after"),
-                F.length(gaps[n]).alias("gap"),
-            ),
+    def ends(piece: Column) -> Column:
+        return F.struct(F.left(piece, width).alias("head"), F.right(piece, width).alias("tail"))
+
+    def describe(pieces: Column, ends: Column, at: Column) -> Column:
+        n_before = F.least(at, F.lit(_CONTEXT_PIECES))
+        before = F.slice(ends, at - n_before + 1, n_before)
+        after = F.slice(ends, at + 2, _CONTEXT_PIECES)
+        return F.struct(
+            pieces[at].alias("candidate"),
+            F.right(F.array_join(before["tail"], ""), width).alias("before"),
+            F.left(F.array_join(after["head"], ""), width).alias("after"),
+            F.length(pieces[at - 1]).alias("gap"),
         )
 
-    def with_gaps(candidates: Column) -> Column:
-        gaps = F.when(F.size(candidates) > 0, F.split(text, _CANDIDATE))
-        return bind(gaps, lambda gaps: describe(candidates, gaps))
+    def describe_all(pieces: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: at % 2 == 1)
+        return bind(
+            F.when(F.size(pieces) > 1, F.transform(pieces, ends)),
+            lambda ends: F.transform(places, lambda at: describe(pieces, ends, at)),
+        )
 
-    return bind(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), with_gaps)
+    return bind(pieces, describe_all)
 
 
 def _features(finding: Column, path: Column, fragments: Sequence[str]) -> Column:
@@ -294,9 +328,14 @@ def _features(finding: Column, path: Column, fragments: Sequence[str]) -> Column
     def rate_of(pattern: str) -> Column:
         return share(F.regexp_count(candidate, F.lit(pattern)))
 
-    def named(names: str) -> Column:
-        return before.rlike(rf"(?:(?<![A-Za-z])|(?=[A-Z])|(?<=api))(?i:{names})[^\w\n]{{1,6}}\z")
+    def kinds_of(words: Column) -> Column:
+        anywhere = [_PASSWORD_WORD, _CREDENTIAL_WORD, _KEY_WORD, _HARMLESS_WORD]
+        patterns = [*(rf"\b(?:{kind})\b" for kind in anywhere), rf"\b(?:{_PLAIN_WORD}) *\z"]
+        return F.array(*(words.rlike(pattern).cast("double") for pattern in patterns))
 
+    name = F.regexp_extract(before, r"(\w[\w.-]*+)(?: [^<>\n]*+>\s*+|[^\w\n]*+|>\s*+)\z", 1)
+    name = F.when(before.rlike(rf":{_URL_USER}\z"), "password").otherwise(name)
+    words = F.lower(F.regexp_replace(name, r"[\d_.-]+|(?<=[A-Za-z])(?=[A-Z][a-z])", " "))
     overlapping = F.lit(rf"(?=(\p{{L}}{{{_FRAGMENT_LETTERS}}}))")
     known = F.filter(
         F.regexp_extract_all(F.lower(candidate), overlapping, 1),
@@ -309,16 +348,19 @@ def _features(finding: Column, path: Column, fragments: Sequence[str]) -> Column
         rate_of(r"(.)(?=\1)"),
         rate_of(r"\d"),
         rate_of(r"[\W_]"),
+        rate_of(" "),
+        rate_of(r"[a-z](?=[A-Z])"),
         share(F.size(known)),
+        candidate.rlike(_PLACEHOLDER),
+        candidate.rlike(_REFERENCE),
         candidate.rlike(f"^{_ISSUER_PREFIX}"),
         path.rlike(_SAMPLE_WORD),
         path.rlike(_CONFIG_PATH),
-        named(_SECRET_NAME) | before.rlike(r"://[^\s/:]*:\z"),
-        named(_PLAIN_NAME),
-        before.rlike(r"""[=:][ \t]*["']?\z"""),
+        before.rlike(r"""(?:[=:>]|(?<!\S)-[\w-]+)\s*["']?\z"""),
+        before.rlike(r"""["'>]\z"""),
         after.rlike(rf"^[^\n@]*(?:#|(?<!:)//|\()[^\n@]*(?:{_SAMPLE_WORD})"),
     ]
-    return F.array(*(feature.cast("double") for feature in features))
+    return F.concat(F.array(*(own.cast("double") for own in features)), bind(words, kinds_of))
 
 
 def _is_among(fragment: Column, fragments: Sequence[str]) -> Column:

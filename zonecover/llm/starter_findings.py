@@ -11,32 +11,27 @@ from pyspark.sql import functions as F
 
 from zonecover.llm.secrets import CODE_WORDS, find_candidates
 
-N_FINDINGS = 8000
-
-_SECRET_LINES = (
-    'token = "%s"',
-    "API_KEY=%s",
-    '"client_secret": "%s",',
-    "password: %s",
-    "accessToken = '%s';",
-    "Authorization: Bearer %s",
-    "postgres://app:%s@db/main",
-    "AWS_SECRET_ACCESS_KEY=%s",
-    "spring.datasource.password=%s",
-    'serviceAccountClientSecret: "%s"',
+N_FINDINGS = 12_000
+
+# Ways to give a value to a name.
+_QUOTING_LINES = ('%s = "%s"', '"%s": "%s",', "%s = '%s';", "<%1$s>%2$s</%1$s>")
+_SETTING_LINES = (*_QUOTING_LINES, "%s=%s", "%s=%s", "%s: %s", "--%s %s")
+_SAMPLE_LINES = ('%s = "%s"  # example only', "%s: %s (fake)", "%s=%s // for tests")
+# Lines without such a name.
+_HEADER_LINES = ("Authorization: Bearer %2$s", "with Basic %2$s")
+_URL_LINES = ("postgres://app:%2$s@db/main",)
+_OTHER_LINES = ("%2$s", "(%2$s)", "%2$s.", 'title = "%2$s"', "see: %2$s")
+_COMMIT_LINES = ("commit %2$s",)
+
+_PASSWORD_NAMES = ("password", "MAIL_PASSWD", "spring.datasource.password", "adminPwd", "pass_live")
+_TOKEN_NAMES = ("token", "client_secret", "accessToken", "BOT_TOKEN_MAIN", "auth")
+_KEY_NAMES = ("API_KEY", "AWS_SECRET_ACCESS_KEY", "signingKey", "key", "app.key.current")
+_SECRET_NAMES = _PASSWORD_NAMES + _TOKEN_NAMES + _KEY_NAMES
+_PLAIN_NAMES = (
+    *("sha256", "request_id", "checksum", "ETag", "version", "CONTAINER_IMAGE_DIGEST"),
+    *("key_id", "password_hash", "passwordHint", "token_type", "secretName", "API_KEY_FILE"),
+    *("sort_key", "IdempotencyKey", "PARTITION_KEY", "host.pub.key", "next_page_token"),
 )
-_PLAIN_LINES = (
-    "commit %s",
-    "sha256: %s",
-    '"request_id": "%s",',
-    'checksum = "%s"',
-    "ETag: '%s'",
-    "version=%s",
-    "CONTAINER_IMAGE_DIGEST=%s",
-    "application.build.revision: %s",
-)
-_OTHER_LINES = ("%s", "(%s)", "%s.", 'title = "%s"', "see: %s")
-_SAMPLE_LINES = ('token = "%s"  # example only', "password: %s (fake)", "KEY=%s // for tests")
 
 _CONFIG_PATHS = ("deploy/.env", "config/production.yml", "home/credentials")
 _SAMPLE_PATHS = ("tests/test_login.py", "examples/client.js", "fixtures/users.json")
@@ -44,19 +39,25 @@ _OTHER_PATHS = ("", "web", "src/main.py", "notes.txt")
 _LIVE_PATHS = _CONFIG_PATHS + _OTHER_PATHS
 _ALL_PATHS = _LIVE_PATHS + _SAMPLE_PATHS
 
-# Kinds of value, the lines and files that they stand in, and whether that makes a secret.
+# Kinds of value, the names, lines and files that they stand in, and whether that makes a secret.
 _CASES = (
-    ("random", _SECRET_LINES, _ALL_PATHS, True),
-    ("random", _SECRET_LINES, _OTHER_PATHS, True),
-    ("random", _OTHER_LINES, _CONFIG_PATHS, True),
-    ("issued", _SECRET_LINES + _PLAIN_LINES + _OTHER_LINES, _ALL_PATHS, True),
-    ("password", _SECRET_LINES, _LIVE_PATHS, True),
-    ("password", _SECRET_LINES, _SAMPLE_PATHS, False),
-    ("random password", _SAMPLE_LINES, _ALL_PATHS, False),
-    ("random password", _PLAIN_LINES, _ALL_PATHS, False),
-    ("random password", _OTHER_LINES, _OTHER_PATHS + _SAMPLE_PATHS, False),
-    ("placeholder", _SECRET_LINES + _OTHER_LINES, _ALL_PATHS, False),
-    ("wording", _SECRET_LINES + _PLAIN_LINES + _OTHER_LINES, _ALL_PATHS, False),
+    ("random", _SECRET_NAMES, _SETTING_LINES + _HEADER_LINES + _URL_LINES, _ALL_PATHS, True),
+    ("random", _SECRET_NAMES, _SETTING_LINES + _HEADER_LINES, _OTHER_PATHS, True),
+    ("random", _SECRET_NAMES, _OTHER_LINES, _CONFIG_PATHS, True),
+    ("issued", _SECRET_NAMES + _PLAIN_NAMES, _SETTING_LINES + _OTHER_LINES, _ALL_PATHS, True),
+    ("password", _SECRET_NAMES, _SETTING_LINES + _URL_LINES, _LIVE_PATHS, True),
+    ("password weak weak", _PASSWORD_NAMES, _SETTING_LINES + _URL_LINES, _LIVE_PATHS, True),
+    ("phrase weak", _PASSWORD_NAMES, _QUOTING_LINES, _LIVE_PATHS, True),
+    ("password weak", _SECRET_NAMES, _SETTING_LINES + _URL_LINES, _SAMPLE_PATHS, False),
+    ("random password", _SECRET_NAMES, _SAMPLE_LINES, _ALL_PATHS, False),
+    ("random", _PLAIN_NAMES, _SETTING_LINES + _COMMIT_LINES, _ALL_PATHS, False),
+    ("random password weak phrase", _PLAIN_NAMES, _SETTING_LINES, _ALL_PATHS, False),
+    ("random password", _SECRET_NAMES, _OTHER_LINES, _OTHER_PATHS + _SAMPLE_PATHS, False),
+    ("placeholder", _SECRET_NAMES, _SETTING_LINES + _URL_LINES + _OTHER_LINES, _ALL_PATHS, False),
+    ("setting placeholder", _SECRET_NAMES, _SETTING_LINES + _URL_LINES, _ALL_PATHS, False),
+    ("setting message", _PASSWORD_NAMES, _SETTING_LINES, _ALL_PATHS, False),
+    ("setting message phrase", _TOKEN_NAMES + _KEY_NAMES, _SETTING_LINES, _ALL_PATHS, False),
+    ("wording", _SECRET_NAMES + _PLAIN_NAMES, _SETTING_LINES + _OTHER_LINES, _ALL_PATHS, False),
 )
 
 # The number of hexadecimal digits that Spark turns into Base64 without a line break.
@@ -78,17 +79,20 @@ def starter_findings(
         }
     )
     case = (F.col("doc_id") % len(_CASES)).cast("int")
-    kinds, lines, paths, labels = zip(*_CASES)
-    value = _nth(case, [_any_of("kind", list(map(F.col, names.split()))) for names in kinds])
-    line = _nth(case, [_any_of("line", options) for options in lines])
-    text = F.concat_ws(" ", F.col("words")[2], F.printf(line, value), F.col("words")[3])
+    kinds, names, lines, paths, labels = zip(*_CASES)
+
+    def drawn(purpose: str, options_by_case: Sequence[Sequence[str]]) -> Column:
+        options = F.split(_nth(case, list(map("\t".join, options_by_case))), "\t")
+        return options[_draw(purpose, F.size(options))]
+
+    value = _nth(case, [_any_of("kind", list(map(F.col, own.split()))) for own in kinds])
+    line = F.printf(drawn("line", lines), drawn("name", names), value)
+    text = F.concat_ws(" ", F.col("words")[2], line, F.col("words")[3])
     files = seeds.withColumns(_values()).select(
-        "doc_id",
-        text.alias("text"),
-        _nth(case, [_any_of("path", options) for options in paths]).alias("path"),
+        "doc_id", text.alias("text"), drawn("path", paths).alias("path")
     )
-    # A long name is a candidate too, but only its value can be the secret.
-    is_name = F.contains(line, F.col("candidate"))
+    # A long name can be a candidate too, but only its value can be the secret.
+    is_name = F.contains(drawn("name", names), F.col("candidate"))
     return find_candidates(files, "path").withColumn("is_secret", _nth(case, labels) & ~is_name)
 
 
@@ -131,12 +135,42 @@ def _values() -> dict[str, Column]:
             cut(letters_and_digits, 10, 12, 16), _any_of("sign", ",;&@<>"), 1 + _draw("place", 9)
         ),
     ]
+    weak = [
+        F.concat(cut(letters_and_digits, 3, 4, 5, 6, 7), _draw("number", 10)),
+        cut(F.regexp_replace(letters_and_digits, "^(..)[^0-9]*", "$1"), 5, 6, 7, 8),
+        F.concat(cut(F.reverse(first), 4, 6, 8), _draw("number", 100)),
+        F.concat(cut(F.reverse(first), 5, 6, 7), _draw("number", 10)),
+        F.format_string("%s%d!", F.initcap(F.reverse(second)), _draw("number", 3000)),
+    ]
+    unusual = [F.reverse(first), second, F.reverse(third), F.reverse(fourth)]
+    phrases = [
+        F.concat_ws(" ", *unusual),
+        F.concat_ws(" ", *unusual, F.concat(_draw("number", 100), _any_of("sign", "!?#"))),
+        F.initcap(F.concat_ws(" ", *unusual[1:], _draw("number", 3000))),
+    ]
+    messages = [
+        F.format_string("Enter your %s %s", first, second),
+        F.format_string("The password must have %d %s", _draw("number", 20), first),
+        F.format_string("Invalid %s, please %s %s.", first, second, third),
+    ]
+    settings = [
+        first,
+        F.initcap(second),
+        cut(F.reverse(third), 1, 2, 3, 4),
+        F.concat_ws("_", first, second),
+        F.concat(first, F.initcap(second)),
+        _draw("number", 1000).cast("string"),
+        _any_of("constant", ["null", "None", "true", "false", "yes", "{", "[]", "...", "|"]),
+        F.upper(F.format_string("$%s_%s", first, second)),
+        F.format_string("/%s/%s.pem", first, second),
+        F.format_string("%s.%s(", first, second),
+    ]
     placeholders = [
         F.format_string("your_%s_%s_here", first, second),
         F.format_string("<%s_%s>", first, second),
         F.upper(F.format_string("${%s_%s}", first, second)),
         F.format_string("%s.%s.%s()", first, second, third),
-        F.repeat(_any_of("filler", "xX0*"), _any_of("length", [8, 20, 40])),
+        F.repeat(_any_of("filler", "xX0*"), _any_of("length", [3, 8, 20, 40])),
         F.concat(_any_of("issuer", ["AKIA", "ghp_", "sk-"]), F.repeat(_any_of("filler", "xX"), 20)),
         _any_of("placeholder", ["changeme", "password", "undefined", "REPLACE_ME", "[REDACTED]"]),
     ]
@@ -154,13 +188,17 @@ def _values() -> dict[str, Column]:
         "random": random,
         "issued": issued,
         "password": passwords,
+        "weak": weak,
+        "phrase": phrases,
+        "message": messages,
+        "setting": settings,
         "placeholder": placeholders,
         "wording": wording,
     }
     return {kind: _any_of("value", options) for kind, options in kinds.items()}
 
 
-def _draw(purpose: str, n_outcomes: int) -> Column:
+def _draw(purpose: str, n_outcomes: Column | int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(purpose)), F.lit(n_outcomes)).cast("int")
 
 
