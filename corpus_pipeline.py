@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. It works
 on all that the stage before it kept, and all but the last return the columns that they were given.
 
+Every stage takes texts whole at any length, gives an empty table for an empty one, and leaves other
+columns as they are whatever their names, except those that the last stage adds.
+
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from zonecover.llm import byte_bpe, language, mixing, near_duplicates, plans, secrets
 from zonecover.llm.columns import pack, unpack
 from zonecover.session import build_session
+from zonecover.storage.folder import Folder, in_hadoop
+from zonecover.storage.named_files import publish_table
 from zonecover.storage.scratch import output_or_scratch
 
 # A text about which both steps of the model are undecided scores 0.25.
@@ -23,7 +28,7 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, and those that resemble no language labelled in ``lang``.
 
-    If no document is labelled, only those without a letter go.
+    If no document is labelled, only those without a letter go. Repeated rows share one fate.
     """
     model = language.train_language_model(docs)
     if not model.families:
@@ -33,12 +38,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates (5-word shingles, 80% alike), keep the least ``doc_id``."""
+    """Of each group of near duplicates (5-word shingles, 80% alike), keep the least ``doc_id``.
+
+    Rows that share an id are one document. Those without an id or without a word all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a marker, and bring ``n_chars`` up to date. All documents stay."""
+    """Replace every secret with a marker, and bring ``n_chars`` up to date. All documents stay.
+
+    A null or empty text has no secret, and repeated rows are treated alike.
+    """
     scanned = secrets.redact_secrets(_packed(docs, "text", "source"), plans.secret_model(docs))
     redacted = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -49,13 +60,19 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the standard mix takes copies of it: none, one or two."""
+    """Give each document as many rows as the standard mix takes copies of it: none, one or two.
+
+    A null text has size 0, the null source is a source, and each repeated row gets its copies.
+    """
     plan = plans.standard_mix(mixing.word_sizes(docs))
     return unpack(mixing.mix(_packed(docs, "doc_id", "source"), plan))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its token ``ids``, and tell if they decode to it again."""
+    """Replace each row's text with its token ``ids``, and tell if they decode to it again.
+
+    A null text has no tokens. Columns named ``ids``, ``round_trip`` or ``n_tokens`` are replaced.
+    """
     encoded = byte_bpe.encode_texts(docs, plans.standard_vocabulary(), offsets=False, verify=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -72,14 +89,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to ``<output>/<stage>``.
 
-    Without ``output``, a new folder under ``spark.checkpoint.dir`` is used.
+    A result appears there only once it is whole, and one that is there already is used as it is.
+    A run that was stopped thus goes on with its first unfinished stage, and another corpus needs
+    another folder. Without ``output``, a new one under ``spark.checkpoint.dir`` is used.
     """
-    folder = output_or_scratch(spark, output, "corpus")
+    folder = Folder.at(spark, output_or_scratch(spark, output, "corpus"))
     docs = plans.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        file_system, result = in_hadoop(spark, folder.uri_of(name))
+        if not file_system.exists(result):
+            publish_table(stage(spark, docs, sf_dir), folder, name)
+        docs = spark.read.parquet(folder.uri_of(name))
     return docs
 
 
@@ -91,6 +111,6 @@ def _packed(docs: DataFrame, *needed: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("output", help="the folder for the result of every stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.data, arguments.output)

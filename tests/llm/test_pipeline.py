@@ -78,5 +78,24 @@ def test_without_labels_only_texts_without_a_letter_go(spark):
     assert values(kept, "text") == ["word"]
 
 
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    calls, texts = [], [F.raise_error("stopped for this test").cast("string"), F.upper("text")]
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("text", texts.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folders = write_corpus(tmp_path, documents=[{"text": "a"}]), str(tmp_path / "out")
+    with pytest.raises(Exception, match="stopped for this test"):
+        corpus_pipeline.run(spark, *folders)
+    assert values(corpus_pipeline.run(spark, *folders), "text") == ["A"]
+    assert calls == ["first", "second", "second"]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
