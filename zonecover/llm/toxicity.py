@@ -26,7 +26,7 @@ from zonecover.arrays import in_batches
 from zonecover.llm.columns import pack, unpack, whole_text
 from zonecover.llm.workers import limit_batches, share
 from zonecover.operators.joins import broadcast_if_small, lookup
-from zonecover.storage.scratch import materialize
+from zonecover.storage.scratch import materialize, store
 
 GRAM_LENGTHS = range(3, 7)
 MAX_FEATURES = 20_000
@@ -216,7 +216,7 @@ def _fitted(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
         examples = (example(**row) for batch in batches for row in batch.to_pylist())
         return in_batches(examples, in_arrow, lambda row: row["features"]["values"].nbytes)
 
-    examples = materialize(sample.mapInArrow(featurize, schema))
+    examples = store(sample.mapInArrow(featurize, schema))
     n_rows, n_classes = examples.agg(F.count("*"), F.count_distinct("label")).first()
     if n_classes < 2:
         return model
