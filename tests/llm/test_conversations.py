@@ -81,7 +81,7 @@ def test_edits_and_repaired_turns(spark):
         (1, 4, "user", " "),
         (1, 5, "user", "What is"),
     ]
-    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS key", "2 AS edit", "3 AS count")
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 key", "2 edit", "3 count")
     edits = repair_conversations(turns, CHEAP_INSERTIONS._replace(rerole=9))
     assert [row[1:] for row in values(edits, "place", "turn", "fault", "gap", "edit", "cost")] == [
         (0, None, 0, "K", 0),

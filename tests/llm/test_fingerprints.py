@@ -76,5 +76,6 @@ def test_an_excerpt_is_never_said_to_lie_outside_its_book(spark):
 def test_a_text_without_spaces_resembles_a_copy_with_one_character_changed(spark, first_character):
     random, alphabet = Random(4), [chr(first_character + n) for n in range(45)]
     text, other = ("".join(random.choices(alphabet, k=5000)) for _ in range(2))
-    (_, to_copy), (_, to_other) = compared(spark, [(text, f"{text[:99]}x{text[100:]}"), (text, other)])
+    copy = f"{text[:99]}x{text[100:]}"
+    (_, to_copy), (_, to_other) = compared(spark, [(text, copy), (text, other)])
     assert to_copy > 0.98 and to_other < 0.01

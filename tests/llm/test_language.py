@@ -110,7 +110,7 @@ def test_features_are_those_of_counting_every_n_gram():
     grams = [plain[at : at + n] for n in range(1, 5) for at in range(len(plain) - n + 1)]
     slots = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 16 for gram in grams)
     expected = {slot: (count / len(grams)) ** 0.5 for slot, count in slots.items()}
-    assert dict(zip(*(part.tolist() for part in language._features(text)))) == pytest.approx(expected)
+    assert dict(zip(*language._features(text))) == pytest.approx(expected)
 
 
 def test_a_machine_is_the_one_that_gradient_descent_finds(monkeypatch):

@@ -1,6 +1,7 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -22,6 +23,32 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     assert values(plan, "source", "target") == [(None, 125), ("a", 20), ("b", 180), ("c", 125)]
 
 
+def test_targets_and_copies_are_those_of_a_plain_search(spark):
+    random = Random(1)
+    shares = {f"s{n}": random.randint(1, 9) for n in range(12)}
+    sources = random.choices(list(shares), range(1, 13), k=600)
+    sizes = spark.createDataFrame([(n, s, 1 + n % 50) for n, s in enumerate(sources)], SIZES)
+    plan = plan_mix(sizes, weights(spark, *shares.items()), volume=1.5, max_epochs=2)
+    draw = F.expr("shiftrightunsigned(xxhash64(0L, doc_id), 2)")
+    by_source = defaultdict(list)
+    for row in records(with_copies(sizes, plan).orderBy(draw)):
+        by_source[row["source"]].append(row)
+    totals = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
+
+    low, high = 0, 1e9
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(level * shares[source], 2 * n) for source, n in totals.items()}
+        is_short = sum(targets.values()) < 1.5 * sum(totals.values())
+        low, high = (level, high) if is_short else (low, level)
+    for source, own in by_source.items():
+        whole, rest = divmod(targets[source], totals[source])
+        misses = [abs(sum(row["size"] for row in own[:n]) - rest) for n in range(len(own) + 1)]
+        n_extra = misses.index(min(misses))
+        assert own[0]["target"] == pytest.approx(targets[source])
+        assert [row["copies"] for row in own] == [whole + (n < n_extra) for n in range(len(own))]
+
+
 def test_a_volume_out_of_reach_stops_at_the_limits(spark):
     sizes = spark.createDataFrame([(n, source, 10) for n, source in enumerate("abcd")], SIZES)
     plan = plan_mix(sizes, weights(spark, ("a", 1), ("a", 1), ("b", -1), ("c", None)), 9, 2.5)

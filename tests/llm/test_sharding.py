@@ -43,6 +43,26 @@ def test_shards_are_even_and_their_positions_gapless(spark):
     assert not runs_python(placed) and physical_plan(placed).count("Exchange") == 1
 
 
+def test_rows_are_placed_as_dealing_out_the_slots_by_hand_would(spark):
+    rows = spark.range(500).selectExpr("id", "1 + id * id % 97 size", "xxhash64(string(id)) hash")
+    slots, shards = defaultdict(list), [[] for _ in range(7)]
+    for key, size, hashed in values(rows, *rows.columns):
+        slots[hashed % 64].append((hashed % 64, key, size))
+
+    def load(members: list[tuple]) -> int:
+        return sum(size for *_, size in members)
+
+    for members in sorted(sorted(slots.values()), key=load, reverse=True):
+        min(shards, key=load).extend(members)
+    measured = slot_totals(rows, "id", F.col("size"), n_slots=64)
+    placed = sharding.place_rows(rows, "id", first_map(measured, 7), measured)
+    assert values(placed, "shard", "position", "id") == [
+        (shard, position, key)
+        for shard, members in enumerate(shards)
+        for position, (_, key, _) in enumerate(sorted(members))
+    ]
+
+
 @pytest.mark.parametrize(("n_shards", "least_share"), [(10, 0), (11, 1 / 11), (8, 2 / 10)])
 def test_resizing_moves_little_more_than_it_must(totals, n_shards, least_share):
     old = first_map(totals, 10)

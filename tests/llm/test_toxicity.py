@@ -62,7 +62,7 @@ def test_every_n_gram_has_one_slot_wherever_the_blocks_end(monkeypatch):
 def test_the_ratios_are_those_of_naive_bayes(model, examples):
     by_label = [[set(slots_of(text)) for text, label in examples if label == own] for own in (0, 1)]
     for slot, ratio in zip(model.slots.tolist(), model.ratios):
-        clean, toxic = ((sum(slot in s for s in texts) + 1) / (len(texts) + 2) for texts in by_label)
+        clean, toxic = ((sum(slot in s for s in own) + 1) / (len(own) + 2) for own in by_label)
         assert ratio == pytest.approx(math.log(toxic / clean))
 
 

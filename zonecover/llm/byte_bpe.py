@@ -128,6 +128,8 @@ def encode_texts(
 
     Null and empty texts have no tokens, and long ones are encoded whole. Every row is encoded on
     its own, without a shuffle, so repeated rows stay and an empty table gives an empty one.
+    Columns with the name of an added one are replaced. Texts go to Python in batches that
+    ``workers.limit_batches`` sets for the session.
     """
     limit_batches(documents.sparkSession)
     shared = share(documents.sparkSession, vocabulary)

@@ -40,9 +40,9 @@ class Padding(NamedTuple):
     """Bounds on added spaces, whose number could otherwise grow with the square of a page's size.
 
     None of them touches a word, a list marker or a table row, and ``math.inf`` lifts each. A cell
-    beyond ``widest_column`` pushes its own neighbours aside instead of widening every row. No run of
-    spaces is longer than ``widest_gap``. Of very deeply nested lists and tables, the outermost and
-    the innermost ``levels`` are indented and aligned.
+    beyond ``widest_column`` pushes its own neighbours aside instead of widening every row. No run
+    of spaces is longer than ``widest_gap``. Of very deeply nested lists and tables, the outermost
+    and the innermost ``levels`` are indented and aligned.
     """
 
     widest_column: float = 120

@@ -71,7 +71,8 @@ def plan_mix(
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add each row's ``copies`` and its source's ``source_size`` and ``target``.
 
-    A source that the plan does not know has no size or target, and its rows get no copies.
+    A source that the plan does not know has no size or target, and its rows get no copies. Columns
+    of those three names are replaced, here and in ``mix``, which also replaces ``epoch``.
     """
     by_source = broadcast_if_small(plan.withColumn("key", _source_key()))
     rows = pack(documents, key=_source_key(), doc_id=F.col("doc_id"))

@@ -58,7 +58,8 @@ def duplicate_groups(
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows that share a
     ``doc_id`` are one document, with the greatest of their texts; rows without one are left out.
-    Other columns are ignored, and an empty table gives an empty one.
+    Other columns are ignored, and an empty table gives an empty one. Texts go to Python in batches
+    that ``workers.limit_batches`` sets for the session.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent above 0 and at most 100")
@@ -204,7 +205,8 @@ def _suspects(stars: DataFrame, sets: DataFrame, groups: DataFrame, percent: int
 def _cheaper_seats(suspects: DataFrame, block_documents: int) -> DataFrame:
     """The ``_seats`` of each cluster of overlapping stars, taken apart or as a single star."""
     clusters = _components(suspects.select("anchor", "doc_id"))
-    apart = materialize(_relabel(suspects.withColumn("cluster", F.col("anchor")), "cluster", clusters))
+    apart = suspects.withColumn("cluster", F.col("anchor"))
+    apart = materialize(_relabel(apart, "cluster", clusters))
     members = apart.select("cluster", "doc_id", "group", "n").distinct()
     largest = F.max_by("group", F.struct("count", "group")).alias("anchor_group")
     cores = members.groupBy("cluster", "group").count().groupBy("cluster").agg(largest)

@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a data folder, with production settings.
 
 Each plan is a function of ``(spark, data_dir)``. The tables are ``documents`` (doc_id, text, lang,
-source, n_chars), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
-embedding, label) and ``conversations`` (conv_id, turn, role, text).
+source, n_chars), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html), ``embeddings``
+(vec_id, embedding, label) and ``conversations`` (conv_id, turn, role, text).
 """
 
 import os
@@ -117,7 +117,8 @@ def token_digests(
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every document's shard, balanced by bytes, and its ``slot``, the position in that shard.
 
-    The first version of the slot map is stored in ``output``.
+    The first version of the slot map is stored in ``output``. The ``doc_id`` decides the slot, so
+    even a huge group of equal texts is spread over the shards. A null text has no checksum.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     records = read_table(spark, data_dir, "documents").select(

@@ -5,7 +5,8 @@ rebalancing or resizing moves whole slots and leaves all other records where the
 the totals behind it have one entry per slot, however large the corpus is.
 
 A null key is hashed like any other. Rows with equal keys share a slot, so the key should be close
-to unique. A null size counts as 0, and an empty table gets an even map.
+to unique. A null size counts as 0, and an empty table gets an even map. Columns named
+``virtual_slot``, ``shard``, ``old_shard`` or ``position`` are replaced where those are added.
 """
 
 import heapq

@@ -52,6 +52,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW
     Where no rule fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without
     ``://``, has an empty host and path. URLs of any length are read whole. Every row is judged on
     its own, without a shuffle, so repeated rows stay and an empty table gives an empty one.
+    Columns of those four names are replaced.
     """
     automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
     outcomes = pa.array(
