@@ -146,9 +146,9 @@ def test_a_long_file_is_split_without_losing_a_line(spark, archive, monkeypatch,
 def test_a_rerun_changes_nothing_and_a_late_row_erases_nothing(archive):
     archive.land("one", message(1, A, "15 12:00"), message(2, B, "15 12:00"))
     assert archive.compact(16, delete=False).count() == 2
-    before = file_stamps(archive.history, "*.parquet")
+    before, with_index = file_stamps(archive.history, "*.parquet"), file_stamps(archive.history)
     archive.compact(16)
-    assert file_stamps(archive.history, "*.parquet") == before
+    assert file_stamps(archive.history) == with_index
 
     archive.land("two", message(3, A, "15 13:00"))
     archive.compact(16)

@@ -89,7 +89,8 @@ def read_in_one_go(content: bytes) -> tuple:
 def test_a_cut_at_any_byte_changes_no_record_and_no_verdict(spark, tmp_path, split_bytes):
     random = Random(0)
     starts = [b"", b"\xef\xbb\xbf", b"a,b,c,d\n", b'\r\n"a\n",b,c,d\r']
-    pieces = [*[b'"', b'""', b",", b"\n", b"\r\n", b"\r", b"x", "é".encode(), b'"a\nb"'] * 30, b"\xe9"]
+    pieces = [b'"', b'""', b",", b"\n", b"\r\n", b"\r", b"x", "é".encode(), b'"a\nb"'] * 30
+    pieces.append("é".encode("latin-1"))
     contents = [
         random.choice(starts) + b"".join(random.choices(pieces, k=random.randint(0, 20)))
         for _ in range(400)

@@ -40,7 +40,7 @@ def test_a_million_ids_take_a_few_hundred_rows_and_a_batch_reads_few_of_them(spa
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 125_000
 
     before = bytes_shuffled(spark)
-    bulky = spark.range(999_990, 1_050_000).selectExpr(by_partition, "sha2(string(id), 512) payload")
+    bulky = spark.range(999_990, 1_050_000).selectExpr(by_partition, "sha2(string(id), 512) body")
     marked = seen.mark(bulky, 1)
     assert len(marked.where(SEEN_BEFORE).collect()) == 10
     assert bytes_shuffled(spark) - before < 200_000

@@ -115,7 +115,8 @@ def resume_compaction(
     lines = Landing(spark, landing).lines()
     if catalogue is not None:
         names = broadcast_if_small(catalogue.select("stored_as", "file_path"))
-        lines = lookup(lines.withColumnRenamed("file_path", "stored_as"), names, "stored_as", "left")
+        lines = lines.withColumnRenamed("file_path", "stored_as")
+        lines = lookup(lines, names, "stored_as", "left")
         lines = lines.withColumn("file_path", F.coalesce("file_path", "stored_as"))
     lines = materialize(lines.withColumn("line", F.when(~F.col("sound"), F.col("line"))))
     unsound = lines.where(~F.col("sound")).select("file_path", "line")

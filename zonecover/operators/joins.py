@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from zonecover.session import spread
 from zonecover.storage.scratch import materialize
@@ -64,11 +64,13 @@ def restrict(
 
 
 def around(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """At least the rows whose integer ``on`` occurs in ``keys``, by a filter that reaches the scan.
+    """At least the rows whose ``on`` occurs in ``keys``, by a filter that reaches the scan.
 
-    A join would read every row first. Here the keys are covered by at most ``MAX_PUSHED_RANGES``
+    A join would read every row first. Whole numbers are covered by at most ``MAX_PUSHED_RANGES``
     ranges, as narrow as that allows, so that stored statistics rule out files and pages.
     """
+    if not isinstance(keys.schema[on].dataType, IntegralType):
+        return rows
     for shift in range(0, 64, 4):
         spans = keys.dropna(subset=on).groupBy(F.shiftright(F.col(on).cast("long"), shift))
         ranges = spans.agg(F.min(on), F.max(on)).take(MAX_PUSHED_RANGES + 1)

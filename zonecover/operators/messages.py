@@ -46,8 +46,8 @@ def distinct_messages(deliveries: DataFrame, *columns: str) -> DataFrame:
 def with_redelivery_horizon(deliveries: DataFrame, horizon: timedelta) -> DataFrame:
     """Let ``distinct_messages`` forget the messages that were received over ``horizon`` ago.
 
-    This bounds a stream's state. It goes by the broker's clock, so backlogs and wrong vehicle clocks
-    do no harm, but the source must never fall that far out of order or such rows are skipped.
+    This bounds a stream's state. It goes by the broker's clock, so backlogs and wrong vehicle
+    clocks do no harm, but the source must never fall that far out of order or rows are skipped.
     """
     arrival = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp_ltz")
     delay = f"{horizon.total_seconds()} seconds"

@@ -23,7 +23,7 @@ _OPTIONS = {
 }
 
 # Spark has no option to lift the parser's limit of 50,000 on the length of a field name. Names that
-# could exceed it reach the parser with just this many characters, so that they spoil no other field.
+# could exceed it reach the parser with just this many characters, and so spoil no other field.
 _LONGEST_NAME = 12_000
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _LONG_NAME_OR_ANY_STRING = (

@@ -19,7 +19,7 @@ _LOOKAHEAD_BYTES = 64 << 10
 
 
 def outline(file: BinaryIO, start: int, end: int) -> dict:
-    """Where a range's lines ``begin``, and how they read if that is ``outside`` or ``inside`` quotes.
+    """Where a range's lines ``begin``, and how they read from ``outside`` and ``inside`` quotes.
 
     Each reading tells the number of records or parts of records, whether the last is ``left_open``,
     and the ``widths`` of the first, the widest and the last. Without valid UTF-8 there is none.
@@ -34,9 +34,10 @@ def outline(file: BinaryIO, start: int, end: int) -> dict:
         return {"n_parts": len(widths), "left_open": last > 0, "widths": ends}
 
     try:
-        return {"begin": begin, "outside": reading(False), "inside": reading(True) if start else None}
+        outside, inside = reading(False), reading(True) if start else None
     except UnicodeDecodeError:
-        return {"begin": begin, "outside": None, "inside": None}
+        outside = inside = None
+    return {"begin": begin, "outside": outside, "inside": inside}
 
 
 class Chained:

@@ -36,8 +36,9 @@ _CHUNK_RECORDS = 10_000
 _REQUEST = f"map_id long, file_name string, csv_column string, file {BLOB_TYPE}"
 _READING = "struct<n_parts:long,left_open:boolean,widths:array<long>>"
 _OUTLINE = f"{_REQUEST}, outline struct<start:long,begin:long,outside:{_READING},inside:{_READING}>"
+_RANGE = "struct<begin:long,in_quotes:boolean,n_before:long,n_started:long>"
 _VERDICT = f"""{_REQUEST}, unread_bytes long, code_column string, n_rows long, problem string,
-    cell_index int, ranges array<struct<begin:long,in_quotes:boolean,n_before:long,n_started:long>>"""
+    cell_index int, ranges array<{_RANGE}>"""
 _CHUNK = "map_id long, code_column string, first_record_no long, cells array<string>"
 
 
@@ -113,7 +114,7 @@ def scan_codes_csv(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> ReadRequ
 
     column = ["map_id", "file", "code_column", "cell_index"]
     ranges = spread(verdicts.select(*column, F.explode("ranges").alias("range")), "map_id", "range")
-    chunks = for_each_row(ranges, _chunks, _CHUNK, lambda row: sum(map(sys.getsizeof, row["cells"])))
+    chunks = for_each_row(ranges, _chunks, _CHUNK, _chunk_bytes)
     rows = chunks.select("*", F.posexplode("cells").alias("index", "cell")).select(
         "map_id",
         (F.col("first_record_no") + F.col("index")).alias("record_no"),
@@ -182,3 +183,7 @@ def _chunks(piece: dict, opener: BlobOpener) -> Iterator[dict]:
         while chunk := list(islice(cells, _CHUNK_RECORDS)):
             yield piece | {"first_record_no": number, "cells": chunk}
             number += len(chunk)
+
+
+def _chunk_bytes(chunk: dict) -> int:
+    return sum(map(sys.getsizeof, chunk["cells"]))

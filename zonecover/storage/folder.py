@@ -128,7 +128,7 @@ class Folder:
 
     @property
     def is_mounted(self) -> bool:
-        """Whether the operating system reaches the folder, as on a local disk or a network drive."""
+        """Whether the operating system reaches the folder, as on a disk or a network drive."""
         return self.uri.startswith("file:")
 
     @property

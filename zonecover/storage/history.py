@@ -89,12 +89,14 @@ class History:
             readings = readings.withColumn("payload", F.lit(None).cast("string"))
         rows = added = materialize(readings.select(*_COLUMNS))
         if self._years():
-            # What comes from stored files is cut from its lineage, as they are about to be replaced.
+            # What comes from stored files is cut from its lineage, as they will be replaced.
             known = self.stored_keys(added)
             added = lookup(added, known, READING_KEY, "left_anti").select(*_COLUMNS)
+            if added.isEmpty():
+                return added
             rows = added.union(materialize(self.read_vehicle_days(vehicle_days(added), *_COLUMNS)))
 
-        # Extending the index first means that a stop can leave too much in it, but never too little.
+        # The index comes first, so a stop can leave too much in it, but never too little.
         self._extend_index(added)
         files = rows.withColumn("path", _file_path("ts"))
         write_parquet_files(files, self._folder.uri, ["ts", "event_id"])

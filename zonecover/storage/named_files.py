@@ -47,7 +47,7 @@ def write_parquet_files(rows: DataFrame, folder: Location, order: Sequence[str]
 
 
 def publish_table(rows: DataFrame, folder: Folder, name: str, **options: object) -> None:
-    """Write a Parquet table that gets its name in the folder, by a rename, only once it is whole."""
+    """Write a Parquet table that is renamed into its place in the folder once it is whole."""
     draft = folder.uri_of(f"{UNFINISHED}/{uuid4().hex}")
     rows.write.options(**options).parquet(draft)
     file_system, source = in_hadoop(rows.sparkSession, draft)
