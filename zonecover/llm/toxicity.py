@@ -46,7 +46,9 @@ _FEATURES_PER_TEXT = 4
 # Half the squared length of the weights counts this much against the sum of all losses.
 _PENALTY = 1.0
 _ITERATIONS = 60
-_ROWS_PER_TASK = 5000
+# Tasks for the steps whose input is bounded: the ranking of slots and the fit. With more of them,
+# MLlib would shuffle the gradients in every iteration.
+_FEW_TASKS = 5
 
 
 @dataclass(frozen=True)
@@ -196,7 +198,8 @@ def _telling_ratios(
 
     evidence = surprise(clean, toxic) + surprise(n_clean - clean, n_toxic - toxic)
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
-    ranked = counts.where(F.col("slot") != _EVERY_TEXT).orderBy(evidence.desc(), "slot")
+    grams = counts.where(F.col("slot") != _EVERY_TEXT).coalesce(_FEW_TASKS)
+    ranked = grams.orderBy(evidence.desc(), "slot")
     chosen = ranked.select("slot", ratio.alias("ratio")).take(n_features)
     return np.array([row.slot for row in chosen], np.intp), np.array([row.ratio for row in chosen])
 
@@ -224,5 +227,5 @@ def _fitted(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     regression = LogisticRegression(
         regParam=_PENALTY / n_rows, standardization=False, maxIter=_ITERATIONS
     )
-    fit = regression.fit(examples.coalesce(n_rows // _ROWS_PER_TASK + 1))
+    fit = regression.fit(examples.coalesce(_FEW_TASKS))
     return replace(model, weights=fit.coefficients.toArray(), bias=fit.intercept)
