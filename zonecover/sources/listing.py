@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,8 +46,9 @@ def list_files(
     The names in the folder pass in pages, so no process holds them all.
     """
     folder = Folder.at(spark, location)
-    starts = _paths(spark, [""]) if folder.is_mounted else _top_level_in_pages(spark, folder, enter)
-    return list_below(starts, location, enter)
+    if folder.is_mounted:
+        return list_below(_paths(spark, 1, F.lit("")), location, enter)
+    return list_below(_top_level_in_pages(spark, folder, enter), location, enter)
 
 
 def list_below(
@@ -163,16 +164,19 @@ def _top_level_in_pages(
     while page := "/".join(islice(remaining, PAGE_NAMES)):
         spool.write(str(n_pages), page.encode())
         n_pages += 1
-    pages = with_content(_paths(spark, list(map(str, range(n_pages)))), spool.uri)
+    pages = with_content(_paths(spark, n_pages, F.col("id")), spool.uri)
     listed = F.explode(F.split(F.col("content").cast("string"), "/")).alias("path")
     return spread(pages.select(listed), "path")
 
 
-def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Spark takes these rows to be of unknown size. From a literal table it would infer that all
-    # that is ever read from the files is tiny too, and broadcast it.
-    rows = spark.sparkContext.parallelize([(path,) for path in paths], 1)
-    return spark.createDataFrame(rows, "path string")
+def _paths(spark: SparkSession, n_paths: int, path: Column) -> DataFrame:
+    """So many rows with a ``path``, which may depend on their ``id``.
+
+    By way of the JVM's row collection, Spark takes them to be of unknown size. From a plain range
+    it would infer that all that is ever read from the files is tiny too, and broadcast it.
+    """
+    rows = spark.range(n_paths, numPartitions=1).select(path.cast("string").alias("path"))._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def _whole_lines(folder: Folder, path: str, start: int, n_bytes: int) -> bytes:
