@@ -5,6 +5,7 @@ from tests.messages import A, message
 from tests.shapefiles import named, shapefile
 from tests.support import files_below, local, put_files, shape, square, values, write_tables
 from zonecover.cli import main
+from zonecover.storage.batches import Batches
 from zonecover.storage.history import History
 from zonecover.storage.landing import Landing
 from zonecover.storage.output import Output
@@ -107,6 +108,17 @@ def test_a_message_goes_from_the_stream_to_the_history(spark, run, tmp_path):
     assert values(Output(spark, tmp_path / "results").read("results"), "soc_max") == [14, 15, 16]
 
 
+def test_a_fold_lists_the_files_that_it_replaces_and_deletes_none(spark, run, tmp_path):
+    stored = Batches(spark, tmp_path / "state/rows")
+    for batch in range(3):
+        stored.write(spark.createDataFrame([(A, batch)], ["vin", "soc"]), batch)
+    run("fold stream_latest_state --output ~/state --released ~/released")
+    released = list(map(local, values(spark.read.text(str(tmp_path / "released")), "value")))
+    assert {file.parent.name for file in released} == {"batches=0-0", "batches=1-1"}
+    assert all(file.exists() for file in released)
+    assert values(stored.read(), "soc") == [1, 2]
+
+
 def test_plans_are_listed_and_run(spark, run, tmp_path):
     write_tables(tmp_path)
     assert "coverage_summary" in run("plans")

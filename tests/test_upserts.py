@@ -9,8 +9,9 @@ from tests.support import assert_same_rows, read_table, records, run_sql, table,
 from zonecover.jobs import upserts
 from zonecover.jobs.compaction import merge_messages
 from zonecover.plans import sql
+from zonecover.plans.vehicles import vehicle_results_upsert
 from zonecover.sources.tables import Tables
-from zonecover.storage.history import History
+from zonecover.storage.history import History, HistoryTable
 from zonecover.storage.output import Output
 
 
@@ -83,6 +84,17 @@ def test_an_upsert_opens_only_the_vehicle_days_that_it_needs(spark, tmp_path):
     assert rows_in_last_load(spark, output, "results") == 2
 
 
+def test_a_compacted_folder_gives_the_same_results_without_a_scan(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    readings, log = Tables(spark, awkward_tables)["telemetry_history"], "telemetry_messages.parquet"
+    History(spark, tmp_path / "telemetry_history.parquet").merge(readings)
+    (tmp_path / log).symlink_to(awkward_tables / log)
+    monkeypatch.delattr(HistoryTable, "revisions")
+    expected = run_sql(awkward_tables, sql.statements()["vehicle_results_upsert"])
+    assert_same_rows(vehicle_results_upsert(spark, str(tmp_path)).drop("day_odometer_km"), expected)
+
+
 def test_zone_validity(spark, awkward_tables, tmp_path):
     features = Tables(spark, awkward_tables)["zone_features"]
     for layers in loads_with_a_repeat(spark, awkward_tables, "zone_layers"):

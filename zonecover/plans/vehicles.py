@@ -11,6 +11,7 @@ from zonecover.operators import activity, listings, places, series
 from zonecover.operators.zones import postal_features
 from zonecover.sources.tables import Tables
 from zonecover.storage.folder import Delete
+from zonecover.storage.history import History, is_history_folder
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize, output_or_scratch
 
@@ -38,9 +39,14 @@ def segment_vehicle_phases(
 def vehicle_results_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write daily figures per vehicle from the history, then apply the new and late messages."""
+    """Write daily figures per vehicle from the history, then apply the new and late messages.
+
+    If the history is a compacted folder, the second step opens only the files that it needs.
+    """
     tables, output = Tables(spark, data_dir), output_or_scratch(spark, output, "results")
-    history = tables["telemetry_history"]
+    folder = f"{data_dir}/telemetry_history.parquet"
+    is_compacted = is_history_folder(spark, folder)
+    history = History(spark, folder) if is_compacted else tables["telemetry_history"]
     upserts.build_vehicle_results(history, output)
     results = upserts.upsert_vehicle_results(history, tables["telemetry_messages"], output)
     return results.drop("day_odometer_km")

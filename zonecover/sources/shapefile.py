@@ -1,8 +1,8 @@
 """Loading shapefile bundles into tables.
 
-A bundle that is broken anywhere must give no rows, so each is first *surveyed*: checked to its end,
-with only the verdict kept. Its features are then decoded straight into whatever the caller does
-with them. No file content and no shape passes through a checkpoint or a shuffle.
+A bundle that is broken anywhere must give no rows, so each is first inspected to its end, and only
+the outcome is kept. Its features are then decoded straight into whatever the caller does with them.
+No file content and no shape passes through a checkpoint or a shuffle.
 
 A large bundle of loose files is divided into *splits*, ranges of records that are planned from the
 offsets in its ``.shx`` index. Each is checked and decoded by a task of its own, which reads just
@@ -49,7 +49,7 @@ _ORIGIN = "struct<upload_id:long,source:string,file_id:long,version:long,shp_pat
 _FIELD = "struct<name:string,kind:string,start:int,width:int,decimals:int>"
 # A split is the number of records before it and the number up to its end.
 _SPLIT = "array<long>"
-_SURVEY = f"""origin {_ORIGIN}, fields array<{_FIELD}>, prj string, problem string,
+_INSPECTION = f"""origin {_ORIGIN}, fields array<{_FIELD}>, prj string, problem string,
     files {_FILES}, splits array<{_SPLIT}>"""
 _FAULT = f"origin {_ORIGIN}, split {_SPLIT}, fault string"
 _FEATURE = f"""origin {_ORIGIN}, record_no long, attributes map<string,string>,
@@ -80,16 +80,16 @@ def scan_shapefile(
     """
     origin = F.struct(*BUNDLE_KEY, "file_id", "version", "shp_path").alias("origin")
     sources = bundles.select(origin, "problem", F.struct(*_BLOBS).alias("files"))
-    surveyed = materialize(for_each_row(sources, partial(_survey, split_bytes), _SURVEY))
+    inspected = materialize(for_each_row(sources, partial(_inspect, split_bytes), _INSPECTION))
 
     is_sound, is_split = F.col("problem").isNull(), F.array_size("splits") > 1
     is_inline, has_long_prj = F.col("files").isNull(), F.length("prj") > _COPIED_PRJ_CHARACTERS
     counts = (F.count_if(is_sound & kind) for kind in (is_split, is_inline, has_long_prj))
-    n_split, n_inline, n_long_prj = surveyed.agg(*counts).first()
+    n_split, n_inline, n_long_prj = inspected.agg(*counts).first()
     if n_split:
-        surveyed = materialize(_with_faults_of(_splits(surveyed.where(is_split)), surveyed))
+        inspected = materialize(_with_faults_of(_splits(inspected.where(is_split)), inspected))
 
-    sound = surveyed.where(is_sound)
+    sound = inspected.where(is_sound)
     work = _splits(sound.where(~is_inline))
     if n_inline:
         # Bytes that are held in a table are fetched from there again, rather than stored twice.
@@ -102,7 +102,7 @@ def scan_shapefile(
         features = lookup(features, broadcast_if_small(texts), "origin", "left")
         features = features.withColumn("prj", F.coalesce("prj", "long_prj"))
     return LoadedBundles(
-        surveyed.select("origin.*", "fields", "prj", "problem"),
+        inspected.select("origin.*", "fields", "prj", "problem"),
         features.select("origin.*", "record_no", "attributes", "geom", "prj"),
     )
 
@@ -149,16 +149,16 @@ def _is_component_of(name: str, stem: str) -> bool:
     return own_stem == stem and extension.lower() in COMPONENTS
 
 
-def _splits(surveyed: DataFrame) -> DataFrame:
-    splits = surveyed.select("origin", "files", F.explode("splits").alias("split"))
+def _splits(inspected: DataFrame) -> DataFrame:
+    splits = inspected.select("origin", "files", F.explode("splits").alias("split"))
     return spread(splits, "origin", "split")
 
 
-def _with_faults_of(splits: DataFrame, surveyed: DataFrame) -> DataFrame:
+def _with_faults_of(splits: DataFrame, inspected: DataFrame) -> DataFrame:
     """Check the splits, and make the first fault of each bundle its ``problem``."""
     first = F.min_by("fault", "split").alias("fault")
     faults = for_each_row(splits, _check_split, _FAULT).groupBy("origin").agg(first)
-    checked = surveyed.join(faults, "origin", "left")
+    checked = inspected.join(faults, "origin", "left")
     return checked.withColumn("problem", F.coalesce("problem", "fault")).drop("fault")
 
 
@@ -225,13 +225,13 @@ def _opened(files: dict, opener: BlobOpener) -> Iterator[_OpenBundle]:
         yield _OpenBundle(parts, read_layout(parts["dbf"], text_encoding(text("cpg"))), text("prj"))
 
 
-def _survey(split_bytes: int, row: dict, opener: BlobOpener) -> Iterator[dict]:
+def _inspect(split_bytes: int, row: dict, opener: BlobOpener) -> Iterator[dict]:
     """Describe a bundle and plan its splits. One that is not divided is checked on the spot."""
     files = row["files"]
     is_stored = all(blob["content"] is None for blob in files.values() if blob)
     found = {"origin": row["origin"], "files": files if is_stored else None}
 
-    def inspect() -> None:
+    def check() -> None:
         with _opened(files, opener) as bundle:
             found.update(fields=bundle.layout["fields"], prj=bundle.prj)
             splits = [(0, bundle.layout["n_records"])]
@@ -246,16 +246,16 @@ def _survey(split_bytes: int, row: dict, opener: BlobOpener) -> Iterator[dict]:
                     pass
             found["splits"] = splits
 
-    found["problem"] = row["problem"] or _damage_met_by(inspect)
+    found["problem"] = row["problem"] or _damage_met_by(check)
     yield found
 
 
 def _check_split(row: dict, opener: BlobOpener) -> Iterator[dict]:
-    def inspect() -> None:
+    def check() -> None:
         with _opened(row["files"], opener) as bundle:
             bundle.check(*row["split"])
 
-    if fault := _damage_met_by(inspect):
+    if fault := _damage_met_by(check):
         yield {"origin": row["origin"], "split": row["split"], "fault": fault}
 
 

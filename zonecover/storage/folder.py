@@ -82,7 +82,8 @@ class Folder:
             yield Entry(name, own.size, own.mtime_ns)
         elif not self.is_mounted:
             for info in self.file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-                yield Entry(prefix + info.base_name, info.size, info.mtime_ns)
+                size = info.size if info.is_file else None
+                yield Entry(prefix + info.base_name, size, info.mtime_ns)
         elif own.type != fs.FileType.NotFound:
             with os.scandir(path) as found:
                 for entry in found:

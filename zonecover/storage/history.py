@@ -22,7 +22,7 @@ from zonecover.operators.series import VEHICLE_DAY, vehicle_days
 from zonecover.session import spread
 from zonecover.sources.listing import list_below
 from zonecover.sources.tables import SCHEMAS
-from zonecover.storage.folder import Folder, Location
+from zonecover.storage.folder import Folder, Location, in_hadoop
 from zonecover.storage.named_files import read_parquet_files, write_parquet_files
 from zonecover.storage.scratch import materialize
 
@@ -141,6 +141,12 @@ class HistoryTable:
         return vehicle_days(restrict(self.read(), days, "day", bulky=True))
 
 
+def is_history_folder(spark: SparkSession, location: Location) -> bool:
+    """Whether a table was written by ``History.merge``, and can thus be opened as a ``History``."""
+    file_system, index = in_hadoop(spark, f"{location}/{_INDEX}")
+    return file_system.isDirectory(index.getParent()) and file_system.exists(index)
+
+
 def as_history(history: History | DataFrame) -> History | HistoryTable:
     return HistoryTable(history) if isinstance(history, DataFrame) else history
 
