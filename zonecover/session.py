@@ -71,6 +71,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_task_count(rows.sparkSession), *keys)
 
 
+def spread_if_narrow(rows: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` rows that have fewer partitions than there are cores, ahead of costly work.
+
+    A large input has enough of them already, and is left where it is.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = not rows.isStreaming and rows.rdd.getNumPartitions() < n_cores
+    return spread(rows, *keys) if is_narrow else rows
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

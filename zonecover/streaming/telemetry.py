@@ -20,6 +20,7 @@ from zonecover.operators.messages import (
     with_signals,
 )
 from zonecover.operators.timeline import activity_slots
+from zonecover.session import spread_if_narrow
 from zonecover.storage.batches import as_appended, newest_by
 from zonecover.storage.folder import Delete, Location
 from zonecover.storage.landing import Landing
@@ -71,8 +72,9 @@ def parse_messages(
     """
 
     def parsed(rows: DataFrame) -> DataFrame:
-        # Parsing first keeps the raw payloads out of the shuffle.
-        return distinct_messages(with_signals(rows), "vin", "ts", "payload_ok", *SIGNALS)
+        # Parsing first keeps the raw payloads out of the shuffle, unless that would idle cores.
+        typed = with_signals(spread_if_narrow(rows, "event_id"))
+        return distinct_messages(typed, "vin", "ts", "payload_ok", *SIGNALS)
 
     if has_redelivery_horizon(deliveries):
         return append_to_table(parsed(deliveries), folder, interval)
