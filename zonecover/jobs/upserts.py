@@ -14,7 +14,7 @@ from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.series import VEHICLE_DAY, daily_figures, vehicle_days, with_distances
 from zonecover.operators.zones import postal_features, zone_domain
 from zonecover.storage.folder import Location
-from zonecover.storage.history import READING_KEY, History, HistoryTable, as_history
+from zonecover.storage.history import READING_KEY, HistoryTable, Readings, as_history
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize
 
@@ -22,21 +22,19 @@ _READING = ["vin", "event_id", "ts", "soc", "odometer_km"]
 _SIGHTING_KEY = ["listing_id", "scraped_at"]
 
 
-def build_vehicle_results(history: History | DataFrame, output: Location) -> DataFrame:
+def build_vehicle_results(history: Readings, output: Location) -> DataFrame:
     """Write the table ``results``, with daily figures per vehicle, from the history alone."""
     history = as_history(history)
     load = Output(history.spark, output).begin()
     load.write("revisions", history.revisions())
-    readings = history.read().select(*_READING)
+    readings = history.scan(*_READING)
     results = load.write("results", with_distances(daily_figures(readings)))
     load.write("applied", readings.where(F.lit(False)))
     load.commit(full=True)
     return results
 
 
-def upsert_vehicle_results(
-    history: History | DataFrame, deliveries: DataFrame, output: Location
-) -> DataFrame:
+def upsert_vehicle_results(history: Readings, deliveries: DataFrame, output: Location) -> DataFrame:
     """Bring the table of ``build_vehicle_results`` up to date with ``history`` and new messages.
 
     Computed again are only the vehicle-days of new messages, and the days that were merged into

@@ -30,8 +30,7 @@ def telemetry_compact_daily(
 
     Landing(spark, landing).land_by_vehicle(deliveries, "log")
     compaction.compact_daily(spark, landing, history, run_date, scratch.delete)
-    n_files = F.count_distinct("file").alias("n_files")
-    return History(spark, history).read().groupBy(*_DAY).agg(*_contents("n_rows"), n_files)
+    return _stored_days(History(spark, history))
 
 
 def telemetry_nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +40,7 @@ def telemetry_nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = _dates_received(deliveries)
     compaction.run_nights(deliveries, landing, history, first + timedelta(1), last, scratch.delete)
 
-    compacted = (
-        History(spark, history)
-        .read()
-        .groupBy(*_DAY)
-        .agg(F.count("*").alias("n_compacted"), F.count_distinct("file").alias("n_files"))
-    )
+    compacted = _stored_days(History(spark, history)).withColumnRenamed("n_rows", "n_compacted")
     landed = (
         Landing(spark, landing)
         .lines()
@@ -79,6 +73,13 @@ def telemetry_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_days(history: History) -> DataFrame:
+    """What the files of each vehicle-day hold, and how many there are."""
+    readings = history.scan("vin", "ts", "soc", "file").withColumn("day", F.to_date("ts"))
+    n_files = F.count_distinct("file").alias("n_files")
+    return readings.groupBy(*_DAY).agg(*_contents("n_rows"), n_files)
+
+
 def _contents(count: str) -> list[Column]:
     return [
         F.count("*").alias(count),

@@ -9,6 +9,7 @@ from zonecover.operators.messages import accepted, rejected_messages
 from zonecover.operators.providers import unify_feeds
 from zonecover.sources.tables import Tables
 from zonecover.storage.folder import Delete
+from zonecover.storage.history import open_history
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import output_or_scratch
 
@@ -57,7 +58,7 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many vehicles report each day and each trailing week."""
     tables = Tables(spark, data_dir)
     recent = accepted(tables["telemetry_messages"]).select("vin", "ts")
-    stored = tables["telemetry_history"].select("vin", "ts")
+    stored = open_history(spark, data_dir).scan("vin", "ts")
     return intake.estimate_active_vehicles(stored.union(recent))
 
 

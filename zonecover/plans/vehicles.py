@@ -11,7 +11,7 @@ from zonecover.operators import activity, listings, places, series
 from zonecover.operators.zones import postal_features
 from zonecover.sources.tables import Tables
 from zonecover.storage.folder import Delete
-from zonecover.storage.history import History, is_history_folder
+from zonecover.storage.history import open_history
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize, output_or_scratch
 
@@ -44,9 +44,7 @@ def vehicle_results_upsert(
     If the history is a compacted folder, the second step opens only the files that it needs.
     """
     tables, output = Tables(spark, data_dir), output_or_scratch(spark, output, "results")
-    folder = f"{data_dir}/telemetry_history.parquet"
-    is_compacted = is_history_folder(spark, folder)
-    history = History(spark, folder) if is_compacted else tables["telemetry_history"]
+    history = open_history(spark, data_dir)
     upserts.build_vehicle_results(history, output)
     results = upserts.upsert_vehicle_results(history, tables["telemetry_messages"], output)
     return results.drop("day_odometer_km")
@@ -84,7 +82,7 @@ def vehicle_battery_reports(
     The reports are stored in order of fleet, so a filter on ``fleet_id`` skips the other files.
     """
     tables = Tables(spark, data_dir)
-    history, vehicles = tables["telemetry_history"], tables["vehicles"]
+    history, vehicles = _history(spark, data_dir), tables["vehicles"]
     measured = (
         vehicles.select("vin", "fleet_id", "make", "model_name")
         .join(activity.battery_health(history, vehicles).select("vin", "soh_pct"), "vin")
@@ -111,7 +109,7 @@ def vehicle_zone_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal zones in which each fleet's vehicles have reported positions."""
     tables = Tables(spark, data_dir)
     keyed = postal_features(tables["zone_features"])
-    return places.vehicle_zone_presence(tables["telemetry_history"], tables["vehicles"], keyed)
+    return places.vehicle_zone_presence(_history(spark, data_dir), tables["vehicles"], keyed)
 
 
 def charging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +120,7 @@ def charging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumption_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each vehicle model's energy use depends on speed and outside temperature."""
     tables = Tables(spark, data_dir)
-    return consumption.consumption_model(tables["telemetry_history"], tables["vehicles"])
+    return consumption.consumption_model(_history(spark, data_dir), tables["vehicles"])
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,4 +156,4 @@ def battery_health_model(
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["telemetry_history"]
+    return open_history(spark, data_dir).scan()

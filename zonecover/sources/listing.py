@@ -26,6 +26,8 @@ SPLIT_BYTES = 16 << 20
 
 # A walk enters so many subfolders itself, and hands any others to the next round of tasks.
 FOLDERS_PER_WALK = 256
+# It also hands them on once it has met so many files, as a few folders can hold most of a tree.
+FILES_PER_WALK = 50_000
 # The names at the top of a remote folder are fetched and passed on in pages of this many.
 PAGE_NAMES = 1000
 
@@ -58,14 +60,14 @@ def list_below(
 
     A wide tree is walked in rounds: at whatever depth it fans out, its branches are spread anew.
     """
-    folder, n_folders = Folder.at(starts.sparkSession, location), FOLDERS_PER_WALK
+    folder, shares = Folder.at(starts.sparkSession, location), (FOLDERS_PER_WALK, FILES_PER_WALK)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (
             entry._asdict()
             for batch in batches
             for start in batch["path"].to_pylist()
-            for entry in _walk(folder, start, enter, n_folders)
+            for entry in _walk(folder, start, enter, *shares)
         )
         return in_batches(entries, _FILES, lambda entry: len(entry["path"]))
 
@@ -125,13 +127,18 @@ def with_content(files: DataFrame, location: Location, first_bytes: int | None =
 
 
 def _walk(
-    folder: Folder, start: str, enter: Callable[[str], bool] | None, n_folders: int
+    folder: Folder,
+    start: str,
+    enter: Callable[[str], bool] | None,
+    n_folders: int,
+    n_files: int = FILES_PER_WALK,
 ) -> Iterator[Entry]:
-    """The files below ``start``, and the subfolders that are left after entering ``n_folders``."""
+    """The files below ``start``, and the subfolders left after ``n_folders`` or ``n_files``."""
     waiting = [start]
-    while waiting:
+    while waiting and n_files > 0:
         for entry in folder.entries(waiting.pop()):
             if entry.n_bytes is not None:
+                n_files -= 1
                 yield entry
             elif entry.path == UNFINISHED or (enter and not enter(entry.path)):
                 continue
@@ -140,6 +147,7 @@ def _walk(
                 waiting.append(entry.path)
             else:
                 yield entry
+    yield from map(Entry, waiting)
 
 
 def _top_level_in_pages(

@@ -20,16 +20,19 @@ from zonecover.operators.joins import around, broadcast_if_small, lookup, restri
 from zonecover.operators.messages import VIN_PATTERN
 from zonecover.operators.series import VEHICLE_DAY, vehicle_days
 from zonecover.session import spread
-from zonecover.sources.listing import list_below
-from zonecover.sources.tables import SCHEMAS
+from zonecover.sources.listing import list_below, list_files
+from zonecover.sources.tables import SCHEMAS, Tables
 from zonecover.storage.folder import Folder, Location, in_hadoop
 from zonecover.storage.named_files import read_parquet_files, write_parquet_files
 from zonecover.storage.scratch import materialize
 
 READING_KEY = ["vin", "event_id"]
 
-_COLUMNS = ["event_id", "vin", "ts", *SIGNALS, "payload"]
+_READING = ["event_id", "vin", "ts", *SIGNALS]
+_COLUMNS = [*_READING, "payload"]
 _SCHEMA = f"{SCHEMAS['telemetry_history']}, payload string"
+# As for Spark's own reader, names that start with a dot or an underscore are hidden.
+_DATA_FILE = r"\Ayear=[^/]*(/[^._/][^/]*)+\.parquet\z"
 _INDEX = "_event_ids"
 _INDEX_SCHEMA = f"day_number int, {id_sets.BLOCKS}"
 
@@ -42,7 +45,11 @@ class History:
         self._folder = Folder.at(spark, location)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All readings, or those of some days, with their ``day`` and ``file``."""
+        """All readings, or those of some days, with their ``day`` and ``file``.
+
+        Filters reach the files, but Spark's driver holds all their names. For many days of a large
+        fleet use ``scan``.
+        """
         folders = self._years() if days is None else map(_folder_of, days)
         existing = [self._folder.uri_of(name) for name in folders if self._folder.exists(name)]
         reader = self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
@@ -50,11 +57,18 @@ class History:
             {"day": F.to_date("ts"), "file": F.col("_metadata.file_path")}
         )
 
+    def scan(self, *columns: str) -> DataFrame:
+        """Some columns of all readings; by default all but ``payload`` and ``file``.
+
+        Tasks list the days and open the files, so there may be any number of both. The large file
+        of a busy vehicle is shared by several tasks.
+        """
+        files = list_files(self.spark, self._folder.uri, lambda path: path.startswith("year="))
+        return self._open(files.where(F.col("path").rlike(_DATA_FILE)), columns or _READING)
+
     def read_vehicle_days(self, wanted: DataFrame, *columns: str) -> DataFrame:
         """Some columns of the readings of each ``vin`` and ``day``. No folder is listed."""
-        stored = StructType.fromDDL(_SCHEMA)
-        paths = wanted.select(_file_path("day").alias("path"))
-        return read_parquet_files(paths, self._folder.uri, StructType([stored[c] for c in columns]))
+        return self._open(wanted.select(_file_path("day").alias("path")), columns)
 
     def stored_keys(self, readings: DataFrame) -> DataFrame:
         """Those ``vin`` and ``event_id`` of the readings that are stored, under whatever day."""
@@ -74,9 +88,8 @@ class History:
     def vehicles_on(self, days: DataFrame) -> DataFrame:
         """The ``vin`` and ``day`` of the readings of each ``day``. No other day is listed."""
         folders = spread(days.select(_day_folder("day").alias("path")), "path")
-        files = list_below(folders, self._folder.uri).where(F.col("path").endswith(".parquet"))
-        columns = StructType.fromDDL("vin string, ts timestamp_ntz")
-        return vehicle_days(read_parquet_files(files, self._folder.uri, columns))
+        files = list_below(folders, self._folder.uri).where(F.col("path").rlike(_DATA_FILE))
+        return vehicle_days(self._open(files, ["vin", "ts"]))
 
     def merge(self, readings: DataFrame) -> DataFrame:
         """Add the readings whose ``vin`` and ``event_id`` are not stored yet, and return those.
@@ -102,9 +115,13 @@ class History:
         write_parquet_files(files, self._folder.uri, ["ts", "event_id"])
         return added
 
+    def _open(self, files: DataFrame, columns: Iterable[str]) -> DataFrame:
+        known = StructType.fromDDL(f"{_SCHEMA}, file string")
+        return read_parquet_files(files, self._folder.uri, StructType([known[c] for c in columns]))
+
     def _index(self) -> DataFrame:
         if not self._folder.exists(f"{_INDEX}/_SUCCESS"):
-            self._extend_index(self.read())
+            self._extend_index(self.scan("ts", "event_id"))
         return self.spark.read.schema(_INDEX_SCHEMA).orc(self._folder.uri_of(_INDEX))
 
     def _extend_index(self, readings: DataFrame) -> None:
@@ -126,6 +143,9 @@ class HistoryTable:
     def read(self) -> DataFrame:
         return self._readings.withColumn("day", F.to_date("ts"))
 
+    def scan(self, *columns: str) -> DataFrame:
+        return self._readings.select(*(columns or _READING))
+
     def read_vehicle_days(self, wanted: DataFrame, *columns: str) -> DataFrame:
         return restrict(self.read(), wanted, VEHICLE_DAY, bulky=True).select(*columns)
 
@@ -141,13 +161,19 @@ class HistoryTable:
         return vehicle_days(restrict(self.read(), days, "day", bulky=True))
 
 
-def is_history_folder(spark: SparkSession, location: Location) -> bool:
-    """Whether a table was written by ``History.merge``, and can thus be opened as a ``History``."""
+Readings = History | HistoryTable | DataFrame
+
+
+def open_history(spark: SparkSession, data_dir: Location) -> History | HistoryTable:
+    """A data folder's ``telemetry_history``, be it a compacted folder or a plain table."""
+    location = f"{data_dir}/telemetry_history.parquet"
     file_system, index = in_hadoop(spark, f"{location}/{_INDEX}")
-    return file_system.isDirectory(index.getParent()) and file_system.exists(index)
+    if file_system.isDirectory(index.getParent()) and file_system.exists(index):
+        return History(spark, location)
+    return HistoryTable(Tables(spark, data_dir)["telemetry_history"])
 
 
-def as_history(history: History | DataFrame) -> History | HistoryTable:
+def as_history(history: Readings) -> History | HistoryTable:
     return HistoryTable(history) if isinstance(history, DataFrame) else history
 
 

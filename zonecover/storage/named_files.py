@@ -22,6 +22,8 @@ from zonecover.session import spread
 from zonecover.storage.folder import UNFINISHED, Folder, Location, in_hadoop
 
 ROW_GROUP_BYTES = 64 << 20
+# A longer Parquet file is read by several tasks.
+SPLIT_BYTES = 128 << 20
 
 _BATCH_ROWS = 4096
 
@@ -56,27 +58,34 @@ def publish_table(rows: DataFrame, folder: Folder, name: str, **options: object)
         raise OSError(f"Could not rename {draft} to {name}")
 
 
-def read_parquet_files(paths: DataFrame, location: Location, columns: StructType) -> DataFrame:
+def read_parquet_files(files: DataFrame, location: Location, columns: StructType) -> DataFrame:
     """Some columns of the files that column ``path`` names, each file once, if it exists.
 
-    Tasks open the files by name, so no folder is listed. A column that a file lacks is null.
+    Tasks open the files by name, so no folder is listed. Among the ``columns``, ``file`` is a row's
+    path, and any other that a file lacks is null. If ``n_bytes`` gives the sizes, as in a listing,
+    the row groups of a large file are dealt out to several tasks.
     """
-    folder, schema = Folder.at(paths.sparkSession, location), to_arrow_schema(columns)
-
-    def conformed(rows: pa.RecordBatch) -> pa.RecordBatch:
-        present = dict(zip(rows.column_names, rows.columns))
-        filled = [present.get(name, pa.nulls(len(rows))) for name in schema.names]
-        return pa.record_batch(filled, schema.names).cast(schema)
+    folder, schema = Folder.at(files.sparkSession, location), to_arrow_schema(columns)
+
+    def rows_of(path: str, split: int, n_splits: int) -> Iterator[pa.RecordBatch]:
+        with folder.open(path) as file:
+            stored = pq.ParquetFile(file)
+            groups = range(split, stored.num_row_groups, n_splits)
+            for rows in stored.iter_batches(_BATCH_ROWS, groups, schema.names, use_threads=False):
+                present = dict(zip(rows.column_names, rows.columns))
+                present["file"] = pa.repeat(path, len(rows))
+                filled = [present.get(name, pa.nulls(len(rows))) for name in schema.names]
+                yield pa.record_batch(filled, schema.names).cast(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = (path for batch in batches for path in batch["path"].to_pylist())
-        for path in filter(folder.exists, wanted):
-            with folder.open(path) as file:
-                stored = pq.ParquetFile(file)
-                pieces = stored.iter_batches(_BATCH_ROWS, columns=schema.names, use_threads=False)
-                yield from map(conformed, pieces)
-
-    return spread(paths.select("path"), "path").distinct().mapInArrow(read, columns)
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            if folder.exists(split["path"]):
+                yield from rows_of(**split)
+
+    n_bytes = F.col("n_bytes") if "n_bytes" in files.columns else F.lit(0)
+    sized = files.select("path", (F.floor(n_bytes / SPLIT_BYTES) + 1).alias("n_splits"))
+    splits = sized.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("n_splits") - 1)))
+    return spread(splits, "path", "split").distinct().mapInArrow(read, columns)
 
 
 def _write(rows: DataFrame, location: Location, encode: _Encoder) -> int:
