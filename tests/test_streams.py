@@ -22,7 +22,7 @@ from zonecover.operators.messages import with_redelivery_horizon
 from zonecover.plans import catalog, sql
 from zonecover.sources.broker import ingest_telemetry, read_message_files
 from zonecover.sources.tables import SCHEMAS
-from zonecover.streaming.telemetry import land_messages, parse_messages
+from zonecover.streaming.telemetry import deduplicate_messages, land_messages, parse_messages
 
 STREAMED_TABLES = {
     "telemetry_land_stream": "telemetry_messages",
@@ -93,6 +93,21 @@ def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
     assert values(state, "key.event_id") == [30]
 
 
+def test_a_horizon_drops_resends_within_it_and_forgets_older_contents(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    deliveries = with_redelivery_horizon(read_message_files(spark, tmp_path / "in"), timedelta(2))
+    first = message(1, A, "01 12:00", received="10 12:00")
+    resent = first | {"event_id": 2, "received_at": march("11 12:00")}
+    for number, row in enumerate([first, resent, message(3, B, "01 12:00", received="20 12:00")]):
+        batch = arrow_table("telemetry_messages", [row, row, row | {"payload": None}])
+        pq.write_table(batch, tmp_path / f"in/{number}.parquet")
+        stored = deduplicate_messages(deliveries, tmp_path / "out").finish()
+    expected = [(A, None), (A, '{"soc":1}'), (B, None), (B, '{"soc":3}')]
+    assert values(stored, "vin", "payload") == expected
+    state = spark.read.load(str(tmp_path / "out/_checkpoint"), "statestore")
+    assert values(state, "key.vin") == [B, B]
+
+
 def test_a_batch_reads_only_the_counts_near_its_maps(spark, tmp_path):
     write_tables(
         tmp_path,

@@ -43,8 +43,21 @@ def distinct_messages(deliveries: DataFrame, *columns: str) -> DataFrame:
     return accepted(deliveries).select(*key, *columns).dropDuplicates(key).drop(_ARRIVAL)
 
 
+def distinct_contents(deliveries: DataFrame) -> DataFrame:
+    """Each accepted ``vin``, ``ts`` and ``payload`` once, whatever its event ids.
+
+    A stream's state holds a digest, since a payload can be of any length. It keeps that for ever,
+    unless the deliveries come ``with_redelivery_horizon``: a resend beyond it may then count again.
+    """
+    content, key = ["vin", "ts", "payload"], ["vin", "ts", "digest"]
+    digested = accepted(deliveries).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    if deliveries.isStreaming and has_redelivery_horizon(deliveries):
+        return digested.dropDuplicatesWithinWatermark(key).select(*content)
+    return digested.select(*content, "digest").dropDuplicates(key).select(*content)
+
+
 def with_redelivery_horizon(deliveries: DataFrame, horizon: timedelta) -> DataFrame:
-    """Let ``distinct_messages`` forget the messages that were received over ``horizon`` ago.
+    """Let deduplication forget the messages that were received over ``horizon`` ago.
 
     This bounds a stream's state. It goes by the broker's clock, so backlogs and wrong vehicle
     clocks do no harm, but the source must never fall that far out of order or rows are skipped.

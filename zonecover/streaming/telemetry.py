@@ -15,6 +15,7 @@ from zonecover.functions.times import interval as time_span
 from zonecover.operators.intake import BUFFER_SIZE, FLUSH_INTERVAL
 from zonecover.operators.messages import (
     accepted,
+    distinct_contents,
     distinct_messages,
     has_redelivery_horizon,
     with_signals,
@@ -87,13 +88,12 @@ def parse_messages(
 def deduplicate_messages(
     deliveries: DataFrame, folder: Location, interval: timedelta | None = None
 ) -> Running:
-    """Store each distinct ``vin``, ``ts`` and ``payload`` once, whatever its event ids."""
-    # The state holds a digest, since a payload can be of any length.
-    digested = accepted(deliveries).select(
-        "vin", "ts", "payload", F.unhex(F.sha2("payload", 256)).alias("digest")
-    )
-    rows = digested.dropDuplicates(["vin", "ts", "digest"]).drop("digest")
-    return append_to_table(rows, folder, interval)
+    """Store each distinct ``vin``, ``ts`` and ``payload`` once, whatever its event ids.
+
+    A resend has a new id, so bitmaps cannot tell it, and the state has a row per message. To bound
+    that, pass the deliveries through ``with_redelivery_horizon``.
+    """
+    return append_to_table(distinct_contents(deliveries), folder, interval)
 
 
 def count_daily_intake(
