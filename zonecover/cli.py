@@ -175,8 +175,12 @@ def _update_results(spark: SparkSession, options: Namespace) -> None:
 
 
 def _fold(spark: SparkSession, options: Namespace) -> None:
-    """Fold the batches that a stream plan has written to --output, also while it runs."""
-    folding.fold_stream(spark, options.plan, options.output, _release_list(options))
+    """Fold what a plan has written to --output: a stream's batches, or an upsert's loads."""
+    target = spark, options.plan, options.output, _release_list(options)
+    if options.plan in folding.STREAMS:
+        folding.fold_stream(*target)
+    else:
+        folding.fold_upserts(*target, History(spark, options.history) if options.history else None)
 
 
 def _release_list(options: Namespace) -> Delete | None:
@@ -261,7 +265,8 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--last", type=date.fromisoformat, required=True, help="last run date")
     reconcile = command("reconcile", _reconcile, "landing", "history")
     fold = command("fold", _fold, "output")
-    fold.add_argument("plan", choices=folding.STREAMS)
+    fold.add_argument("plan", choices=[*folding.STREAMS, *folding.UPSERTS])
+    fold.add_argument("--history", help="lets the vehicle results forget the messages it holds")
     for own in (run, draw, draw_requests, draw_uploads, compact, catch_up, reconcile, fold):
         own.add_argument("--released", help="folder to list the files in that may now be deleted")
     command("merge", _merge, "messages", "history")

@@ -1,17 +1,28 @@
-"""Folding the many small batches of a stream's tables, which keeps them quick to read.
+"""Folding the many small batches or loads of a table, which keeps it quick to read and to extend.
 
-This is an ordinary job, to be run as often as suits, also while the stream is running.
+These are ordinary jobs, to be run as often as suits. Each hands the files that it replaces to
+``delete``, and can be run again after a stop.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from zonecover.storage.batches import Batches
+from zonecover.operators.series import VEHICLE_DAY
+from zonecover.storage.batches import Batches, as_appended
 from zonecover.storage.folder import Delete, Location
+from zonecover.storage.history import READING_KEY, Readings, as_history
+from zonecover.storage.output import Output
 from zonecover.streaming import requests, telemetry
 from zonecover.streaming.sinks import ROWS
 
+
+def by_vehicle(batches: DataFrame) -> DataFrame:
+    """All messages in order of vehicle and time, so that a filter on ``vin`` skips most files."""
+    return as_appended(batches).orderBy("vin", "ts", "event_id")
+
+
 # How the batches of each stream plan's result are combined.
 STREAMS = {
+    "parse_telemetry": by_vehicle,
     "stream_activity_sessions": telemetry.total_activity,
     "stream_bundle_completion": requests.newest_bundles,
     "stream_coverage": requests.newest_coverage,
@@ -19,10 +30,54 @@ STREAMS = {
     "stream_latest_state": telemetry.newest_states,
 }
 
+# The tables of each upsert plan: the key by which a load replaces rows, and the table that lists a
+# load's keys if that is another. A table without a key only gains rows.
+UPSERTS = {
+    "listings_upsert": {"sightings": (), "listings": (["listing_id"],)},
+    "vehicle_results_upsert": {"applied": (), "revisions": (["day"],), "results": (VEHICLE_DAY,)},
+    "zone_validity_merge": {
+        "editions": (["layer_id"],),
+        "zones": (["layer_id"], "editions"),
+        "validity": (["territory_id"], "editions"),
+    },
+}
+
 
 def fold_stream(
     spark: SparkSession, stream: str, folder: Location, delete: Delete | None = None
 ) -> None:
-    """Fold the output ``folder`` of one of the ``STREAMS``, and release the files it replaces."""
-    Batches(spark, f"{folder}/{ROWS}").fold(STREAMS[stream], delete)
+    """Fold the output ``folder`` of one of the ``STREAMS``, also while the stream is running.
+
+    Totals shrink when they are folded, so they become one batch. Messages do not, so only those
+    since the last fold are rewritten, and the cost follows the new data.
+    """
+    stored, combine = Batches(spark, f"{folder}/{ROWS}"), STREAMS[stream]
+    fold = stored.fold_recent if combine is by_vehicle else stored.fold
+    fold(combine, delete)
     requests.asked_cells(spark, folder).fold(requests.newest_cells, delete)
+
+
+def fold_upserts(
+    spark: SparkSession,
+    plan: str,
+    folder: Location,
+    delete: Delete | None = None,
+    history: Readings | None = None,
+) -> None:
+    """Rewrite the output ``folder`` of one of the ``UPSERTS`` as one load, between two upserts.
+
+    The vehicle results keep each message that reached them ahead of the history, and every upsert
+    scans those. Given the ``history``, a fold drops the ones that have been compacted since.
+    """
+    stored = Output(spark, folder, delete)
+    tables = {
+        name: stored.current(name, *key) if key else stored.read(name)
+        for name, key in UPSERTS[plan].items()
+    }
+    if history is not None and "applied" in tables:
+        compacted = as_history(history).stored_keys(tables["applied"])
+        tables["applied"] = tables["applied"].join(compacted, READING_KEY, "left_anti")
+    load = stored.begin()
+    for name, rows in tables.items():
+        load.write(name, rows)
+    load.commit(full=True)

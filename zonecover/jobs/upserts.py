@@ -40,8 +40,8 @@ def upsert_vehicle_results(history: Readings, deliveries: DataFrame, output: Loc
     Computed again are only the vehicle-days of new messages, and the days that were merged into
     since the last load. Of a history folder no other file is opened; a plain table has to be
     scanned to find them. The odometer carries over, so a late message can change the vehicle's
-    later rows too. The messages are kept in the table ``applied`` for the loads to come. Returns
-    the whole table.
+    later rows too. The messages are kept in the table ``applied`` for the loads to come, until
+    ``folding.fold_upserts`` finds them in the history. Returns the whole table.
     """
     history = as_history(history)
     stored = Output(history.spark, output)

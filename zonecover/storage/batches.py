@@ -11,7 +11,7 @@ batch that has a folder is not written again. A stop thus neither loses nor doub
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,20 @@ class Batches:
         if len(spans) > 1:
             self._publish(combine(self.read(first, last)), first, last)
         inside = (span for span in self._stored_spans() if first <= span[0] and span[1] <= last)
-        folded = {_name(*span) for span in inside} - {_name(first, last)}
+        self._release(inside, delete)
+
+    def fold_recent(self, combine: Combine, delete: Delete | None = None) -> None:
+        """As ``fold``, for just the batches since the last fold, so no row is rewritten twice.
+
+        Files that an earlier fold replaced but did not get to release go to ``delete`` too.
+        """
+        folded_up_to = (last for first, last in self._spans() if first < last)
+        self.fold(combine, first=max(folded_up_to, default=-1) + 1)
+        self._release(self._stored_spans(), delete)
+
+    def _release(self, spans: Iterable[tuple[int, int]], delete: Delete | None) -> None:
+        """Hand over the files of those ``spans`` that a wider one has replaced."""
+        folded = {_name(*span) for span in set(spans) - set(self._spans())}
         if delete and folded:
             uri = F.concat(F.lit(f"{self._folder.uri}/"), "path").alias("uri")
             files = list_files(self._spark, self._folder.uri, folded.__contains__)
