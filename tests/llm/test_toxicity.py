@@ -126,3 +126,10 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory, examples):
     held_out = {row["doc_id"] for row in plain if row["held_out"]}
     assert 20 < len(held_out) < 45
     assert_same_rows(scores(held_out), plain)
+
+
+def test_a_stored_model_scores_as_the_trained_one(spark, model):
+    texts = [text for text, _ in labelled_texts(20, seed=5)] + [""]
+    restored = toxicity.ToxicityModel.from_json(model.to_json())
+    scored = values(score_toxicity(documents(spark, texts), restored), "text", "score")
+    assert scored == sorted((text, model.score(text)) for text in texts)

@@ -8,6 +8,7 @@ N-grams are taken from the whole text in lower case, with every run of white spa
 punctuation as one space, and hashed into about a million slots.
 """
 
+import json
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -73,6 +74,16 @@ class ToxicityModel:
         index, value = self.features(text)
         return (1 + np.tanh((value @ self.weights[index] + self.bias) / 2)) / 2
 
+    def to_json(self) -> str:
+        """The model as text, so that later runs can score as this one does without any labels."""
+        arrays = (self.slots, self.ratios, self.weights)
+        return json.dumps([*(array.tolist() for array in arrays), self.bias])
+
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        slots, ratios, weights, bias = json.loads(text)
+        return cls(np.array(slots, np.intp), np.array(ratios), np.array(weights), bias)
+
     @cached_property
     def _feature_of(self) -> np.ndarray:
         features = np.full(_N_SLOTS, len(self.slots), np.int32)
