@@ -10,11 +10,19 @@ from hypothesis import strategies as st
 from tests.llm.corpus import physical_plan, write_corpus
 from tests.support import assert_same_rows, read_table, records, values
 from zonecover.llm import plans
-from zonecover.llm.orchard import OrchardSearch
+from zonecover.llm.orchard import AnySizeSearch, OrchardSearch
 from zonecover.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, train_codebooks
 
 VECTORS = "vec_id long, embedding array<double>"
 CROWDED_POINTS = st.lists(st.tuples(*[st.integers(-3, 3)] * 2), min_size=1, max_size=20)
+# Around the sizes at which the search changes its arithmetic, and far beyond them.
+ANY_SIZE = st.builds(
+    lambda size, factor, step: size * factor + step,
+    st.sampled_from([1, 63_270_843, 379_625_062, 2**31, 2**63, 10**40]),
+    st.integers(-2, 2),
+    st.integers(-1, 1),
+)
+SCATTERED_POINTS = st.lists(st.tuples(ANY_SIZE, ANY_SIZE), min_size=1, max_size=8)
 
 
 def squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
@@ -26,14 +34,14 @@ def codes_by_full_search(rows: list[dict]) -> list[dict]:
         return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
 
     rows = sorted((row for row in rows if is_sound(row["embedding"])), key=lambda r: r["vec_id"])
-    whole = np.array([[math.floor(4096 * x) for x in row["embedding"]] for row in rows])
+    whole = np.array([[math.floor(4096 * x) for x in row["embedding"]] for row in rows], object)
     codes, errors, components = [], 0, []
     for parts in np.hsplit(whole, 8):
         entries = parts[:16].copy()
         for _ in range(6):
             nearest = squared_distances(parts, entries).argmin(axis=1)
             for entry in set(nearest):
-                entries[entry] = parts[nearest == entry].sum(axis=0) // (nearest == entry).sum()
+                entries[entry] = parts[nearest == entry].sum(axis=0) // len(parts[nearest == entry])
         distances = squared_distances(parts, entries)
         codes.append(distances.argmin(axis=1).tolist())
         errors += distances.min(axis=1)
@@ -45,8 +53,8 @@ def codes_by_full_search(rows: list[dict]) -> list[dict]:
         {
             "vec_id": row["vec_id"],
             "code": bytes(code).hex(),
-            "error": error,
-            "label_error": by_label[row["label"]],
+            "error": error if error < 2**63 else None,
+            "label_error": by_label[row["label"]] if by_label[row["label"]] < 2**63 else None,
             "codebooks_sha256": hashlib.sha256(",".join(map(str, components)).encode()).hexdigest(),
         }
         for row, code, error in zip(rows, zip(*codes), errors.tolist())
@@ -62,6 +70,21 @@ def test_the_search_agrees_with_measuring_every_entry(entries, points):
     assert found.distance.tolist() == distances.min(axis=1).tolist()
 
 
+@settings(max_examples=500, deadline=None)
+@given(SCATTERED_POINTS, SCATTERED_POINTS)
+def test_the_search_is_exact_for_integers_of_any_size(entries, points):
+    entries, points = np.array(entries, object), np.array(points, object)
+    found, distances = AnySizeSearch(entries).nearest(points), squared_distances(points, entries)
+    assert found.entry.tolist() == distances.argmin(axis=1).tolist()
+    assert found.distance.tolist() == distances.min(axis=1).tolist()
+
+
+def test_a_huge_entry_leaves_ordinary_points_in_machine_integers():
+    entries = np.array([[10**40, 0], [5, 5], [-5, -5]], object)
+    found = AnySizeSearch(entries).nearest(np.array([[4, 4], [-9, 0]]))
+    assert (found.entry.tolist(), found.distance.dtype) == ([1, 2], np.int64)
+
+
 def test_the_search_measures_few_entries_of_a_codebook_that_fits():
     random = np.random.default_rng(0)
     entries = random.integers(-4096, 4096, (256, 3))
@@ -89,6 +112,29 @@ def test_odd_vectors_ties_and_repeats_agree_with_a_full_search(spark, tmp_path,
     assert_same_rows(plans.vector_codes(spark, folder), expected)
 
 
+def test_large_offsets_and_outliers_agree_with_a_full_search(spark, tmp_path):
+    vectors = np.random.default_rng(3).normal(size=(60, 16))
+    vectors[:, 0] += 1e6
+    vectors[[2, 5, 41, 44], 4:8] *= 1e37
+    rows = [
+        {"vec_id": number, "embedding": vector, "label": number % 3}
+        for number, vector in enumerate(vectors.tolist())
+    ]
+    folder = write_corpus(tmp_path, embeddings=rows)
+    expected = codes_by_full_search(read_table(tmp_path, "embeddings"))
+    assert {row["label_error"] is None for row in expected} == {True, False}
+    found = records(plans.vector_codes(spark, folder).orderBy("vec_id"))
+    assert found == expected
+
+
+@pytest.mark.parametrize("components", [[], [1, -2, 3, 4], [1, -(10**40), 2**63, 4]])
+def test_codebooks_come_back_from_their_text(components):
+    codebooks = Codebooks(np.array(components, object).reshape(2, -1, 2), scale=8)
+    restored = Codebooks.from_json(codebooks.to_json())
+    assert (restored.scale, restored.sha256()) == (8, codebooks.sha256())
+    assert restored.entries.shape == codebooks.entries.shape
+
+
 def test_the_error_is_the_distance_to_the_decoded_vector(spark):
     vectors = np.random.default_rng(2).normal(size=(200, 6))
     table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
@@ -100,7 +146,7 @@ def test_the_error_is_the_distance_to_the_decoded_vector(spark):
         assert (len(row["code"]), row["error"]) == (2, apart @ apart)
 
 
-def test_short_vectors_are_filled_up_and_huge_components_saturate(spark):
+def test_short_vectors_are_filled_up_and_huge_components_stay_exact(spark):
     rows = [(1, []), (2, [1.0]), (3, [1.0, 2.0, 3.0]), (None, [1e300, -1e300])]
     table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS row", "'mine' AS Code")
     codebooks = train_codebooks(table, n_parts=2, n_rounds=1)
@@ -108,7 +154,7 @@ def test_short_vectors_are_filled_up_and_huge_components_saturate(spark):
     assert decoded.columns == ["vec_id", "embedding", "row", "code", "error", "decoded"]
     (_, error, huge), *others = values(decoded, "vec_id", "error", "decoded")
     assert others == [(1, 0, [0, 0, 0, 0]), (2, 0, [1, 0, 0, 0]), (3, 0, [1, 2, 3, 0])]
-    assert error == 0 and 1e4 < huge[0] == -huge[1] < 1e6
+    assert (error, huge) == (0, [1e300, -1e300, 0, 0])
 
 
 def test_codebooks_refuse_what_they_were_not_made_for(spark):

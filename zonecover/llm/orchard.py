@@ -6,6 +6,8 @@ inequality, an entry more than twice as far from the best one as the point is ca
 the walk stops there. Entries are marked when visited, so none is measured twice.
 """
 
+import math
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,7 @@ class OrchardSearch:
         self.entries = entries
         apart = np.stack([_squared_lengths(entries - entry) for entry in entries])
         self._most_central = apart.max(axis=1).argmin()
-        np.fill_diagonal(apart, _END_OF_LIST)
+        np.fill_diagonal(apart, math.inf if apart.dtype == object else _END_OF_LIST)
         # All lists in a row. Each ends with its own entry, at a distance that stops every walk.
         self._listed = apart.argsort(axis=1, kind="stable").ravel()
         self._apart = np.sort(apart, axis=1).ravel()
@@ -58,5 +60,47 @@ class OrchardSearch:
         return Nearest(best, distance, int(visited.sum()))
 
 
+class AnySizeSearch:
+    """``OrchardSearch`` for entries and points whose squared distances may exceed 64 bits.
+
+    Such points are searched with Python's integers, which is slow. An ordinary point never is, as
+    long as one entry is ordinary too: that is nearer than any entry that could overflow. So an
+    outlier in a table, even one that has become an entry, does not slow down the other rows.
+    """
+
+    def __init__(self, entries: np.ndarray):
+        width, sizes = entries.shape[1], np.abs(entries).max(axis=1)
+        # With components up to this, four times a squared distance still fits.
+        safe = math.isqrt(2**58 // width)
+        ordinary = safe // (2 * math.isqrt(width) + 4)
+        self._entries, self._safe = entries, np.flatnonzero(sizes <= safe)
+        self._ordinary = ordinary if sizes.min() <= ordinary else -1
+
+    def nearest(self, points: np.ndarray) -> Nearest:
+        """As ``OrchardSearch.nearest``."""
+        is_ordinary = np.abs(points).max(axis=1) <= self._ordinary
+        entry, n_measured = np.zeros(len(points), np.intp), 0
+        distance = np.zeros(len(points), np.int64 if is_ordinary.all() else object)
+        if is_ordinary.any():
+            found = self._in_64_bits.nearest(points[is_ordinary].astype(np.int64, copy=False))
+            entry[is_ordinary], distance[is_ordinary] = self._safe[found.entry], found.distance
+            n_measured += found.n_measured
+        if not is_ordinary.all():
+            found = self._unbounded.nearest(points[~is_ordinary].astype(object))
+            entry[~is_ordinary], distance[~is_ordinary] = found.entry, found.distance
+            n_measured += found.n_measured
+        return Nearest(entry, distance, n_measured)
+
+    @cached_property
+    def _in_64_bits(self) -> OrchardSearch:
+        return OrchardSearch(self._entries[self._safe].astype(np.int64))
+
+    @cached_property
+    def _unbounded(self) -> OrchardSearch:
+        return OrchardSearch(self._entries.astype(object))
+
+
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    if vectors.dtype == object:
+        return (vectors * vectors).sum(axis=1)
     return np.einsum("ij,ij->i", vectors, vectors)

@@ -162,13 +162,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's code in hex and its error, beside the total error of its ``label``."""
+    """Every vector's code in hex and its error, beside the total error of its ``label``.
+
+    An error or a total that exceeds 64 bits is null.
+    """
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
     codebooks = train_codebooks(vectors)
     # Inside a struct, null labels join each other.
     label = F.struct("label").alias("label")
     codes = materialize(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", label))
-    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    total = F.when(F.count("error") == F.count("*"), F.sum(F.col("error").cast("decimal(28,0)")))
+    totals = codes.groupBy("label").agg(total.try_cast("long").alias("label_error"))
     return lookup(codes, broadcast_if_small(totals), "label").select(
         "vec_id",
         F.translate(F.hex("code"), "ABCDEF", "abcdef").alias("code"),

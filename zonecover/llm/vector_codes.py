@@ -7,23 +7,26 @@ All arithmetic is on integers, so no result depends on partitioning or on retrie
 Training reads every vector once a round and moves none: a task sends only its sums per entry.
 
 A vector that is null, or holds a null or non-finite component, takes no part. Shorter vectors,
-empty ones included, are filled up with zeros. A component saturates where a squared distance could
-overflow 64 bits: beyond about 23,000 with 64 components at the standard scale.
+empty ones included, are filled up with zeros. Codes and codebooks are exact for components of any
+finite size.
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonecover.arrays import nest
 from zonecover.llm.columns import pack, unpack
-from zonecover.llm.orchard import OrchardSearch
+from zonecover.llm.orchard import AnySizeSearch
 from zonecover.llm.workers import share
 
 N_PARTS = 8
@@ -32,6 +35,12 @@ N_ROUNDS = 6
 SCALE = 4096
 
 _NOT_FINITE = [math.nan, math.inf, -math.inf]
+_LARGEST_LONG = 2**63 - 1
+# Components below this are held in 64 bits, where a batch's sums have room. Others are Python's.
+_NARROW = 2**31
+# A task's sums travel as digits of this base, as they may exceed every numeric type of Spark.
+_DIGIT_BASE = 2**62
+_DIGITS = pa.schema({"cell": pa.int64(), "place": pa.int64(), "digit": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -45,16 +54,24 @@ class Codebooks:
         """Names this set of codebooks: the digest of all components, joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.flat)).encode()).hexdigest()
 
+    def to_json(self) -> str:
+        """The codebooks as text, to be kept beside the codes, which mean nothing without them."""
+        return json.dumps([self.scale, self.entries.shape, self.entries.ravel().tolist()])
+
+    @classmethod
+    def from_json(cls, text: str) -> "Codebooks":
+        scale, shape, components = json.loads(text)
+        return cls(_narrowed(np.array(components, object).reshape(shape)), scale)
+
     def cut(self, vectors: pa.Array) -> np.ndarray:
         """The vectors as integers, by part, vector and position."""
         n_parts, _, width = self.entries.shape
         lengths = vectors.value_lengths().to_numpy()
         if lengths.max(initial=0) > n_parts * width:
             raise ValueError(f"The codebooks are for vectors of up to {n_parts * width} components")
-        limit = math.isqrt(2**59 // (n_parts * width) - 1) / self.scale
-        components = vectors.flatten().to_numpy().astype(np.float64).clip(-limit, limit)
-        whole = np.zeros((len(vectors), n_parts * width), np.int64)
-        whole[np.arange(n_parts * width) < lengths[:, None]] = np.floor(components * self.scale)
+        components = _as_integers(vectors.flatten().to_numpy().astype(float), self.scale)
+        whole = np.zeros((len(vectors), n_parts * width), components.dtype)
+        whole[np.arange(n_parts * width) < lengths[:, None]] = components
         return np.ascontiguousarray(whole.reshape(-1, n_parts, width).swapaxes(0, 1))
 
 
@@ -90,9 +107,9 @@ def train_codebooks(
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add each ``embedding``'s ``code``, one byte per part, and its ``error``, without a shuffle.
 
-    The error is the squared distance between the integer vector and its entries. Rows whose vector
-    takes no part are dropped, repeated rows stay, and columns of those two names are replaced. A
-    vector that is longer than those the codebooks were made for is an error.
+    The error is the squared distance between the integer vector and its entries, or null if that
+    exceeds 64 bits. Rows whose vector takes no part are dropped, repeated rows stay, and columns of
+    those two names are replaced. A vector longer than the codebooks were made for is an error.
     """
     if not codebooks.entries.size and not _usable(vectors).isEmpty():
         raise ValueError("The codebooks are empty")
@@ -100,12 +117,13 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
     @F.arrow_udf("code binary, error long")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        searches = [OrchardSearch(entries) for entries in shared.value.entries if len(entries)]
+        searches = [AnySizeSearch(entries) for entries in shared.value.entries if len(entries)]
         for batch in batches:
-            found = list(map(OrchardSearch.nearest, searches, shared.value.cut(batch)))
+            found = list(map(AnySizeSearch.nearest, searches, shared.value.cut(batch)))
             indexes = np.stack([part.entry for part in found], axis=1).astype(np.uint8)
             codes = pa.array(map(bytes, indexes), pa.binary())
-            errors = pa.array(sum(part.distance for part in found))
+            errors = sum(part.distance.astype(object) for part in found)
+            errors = pa.array(np.where(errors <= _LARGEST_LONG, errors, None), pa.int64())
             yield pa.StructArray.from_arrays([codes, errors], ["code", "error"])
 
     encoded = pack(_usable(vectors), result=encode("embedding")).select("row", "result.*")
@@ -123,7 +141,7 @@ def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
         indexes = np.frombuffer(b"".join(batch.drop_null().to_pylist()), np.uint8)
         chosen = entries[np.arange(n_parts), indexes.reshape(-1, n_parts)]
         lengths = batch.is_valid().to_numpy(zero_copy_only=False) * n_parts * width
-        return nest(pa.array(chosen.ravel() / scale), lengths)
+        return nest(pa.array(chosen.ravel() / scale, pa.float64()), lengths)
 
     decoded = F.when(F.col("code").isNotNull(), decode("code"))
     return unpack(pack(codes, decoded=decoded), "decoded")
@@ -134,24 +152,57 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(~F.arrays_overlap("embedding", F.lit(_NOT_FINITE)))
 
 
+def _as_integers(components: np.ndarray, scale: int) -> np.ndarray:
+    """The floor of each component times ``scale``."""
+    is_large = np.abs(components) >= _NARROW / scale
+    whole = np.floor(np.where(is_large, 0, components) * scale).astype(np.int64)
+    if is_large.any():
+        exact = [math.floor(Fraction(large) * scale) for large in components[is_large].tolist()]
+        whole = whole.astype(object)
+        whole[is_large] = np.array(exact, object)
+    return whole
+
+
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    return integers.astype(np.int64) if np.abs(integers).max(initial=0) < _NARROW else integers
+
+
+def _digits(number: int) -> Iterator[int]:
+    """From the lowest place up. The last one carries the sign."""
+    while abs(number) >= _DIGIT_BASE:
+        number, digit = divmod(number, _DIGIT_BASE)
+        yield digit
+    if number:
+        yield number
+
+
 def _moved_to_means(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
     """One round. Its totals have a cell for each component of each entry, and one for its count."""
     n_parts, n_entries, width = codebooks.entries.shape
     shape, shared = (n_parts, n_entries, width + 1), share(vectors.sparkSession, codebooks)
 
+    def sums_by_entry(search: AnySizeSearch, parts: np.ndarray) -> np.ndarray:
+        entry, sums = search.nearest(parts).entry, np.zeros((width + 1, n_entries), parts.dtype)
+        for own, components in zip(sums, parts.T):
+            np.add.at(own, entry, components)
+        sums[width] = np.bincount(entry, minlength=n_entries)
+        return sums.T
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches, totals = list(map(OrchardSearch, shared.value.entries)), np.zeros(shape, np.int64)
+        searches, totals = list(map(AnySizeSearch, shared.value.entries)), np.zeros(shape, object)
         for batch in batches:
-            for search, parts, own in zip(searches, shared.value.cut(batch[0]), totals):
-                counted = np.pad(parts, [(0, 0), (0, 1)], constant_values=1)
-                np.add.at(own, search.nearest(parts).entry, counted)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
-
-    by_cell = vectors.mapInArrow(add_up, "cell long, total long").groupBy("cell")
+            totals += np.stack(list(map(sums_by_entry, searches, shared.value.cut(batch[0]))))
+        digits = [
+            {"cell": cell, "place": place, "digit": digit}
+            for cell, total in enumerate(totals.flat)
+            for place, digit in enumerate(_digits(total))
+        ]
+        yield pa.RecordBatch.from_pylist(digits, _DIGITS)
+
+    by_place = vectors.mapInArrow(add_up, from_arrow_schema(_DIGITS)).groupBy("cell", "place")
     totals = np.zeros(shape, object)
-    for cell, total in by_cell.agg(F.sum(F.col("total").cast("decimal(28,0)"))).collect():
-        totals.flat[cell] = int(total)
+    for cell, place, total in by_place.agg(F.sum(F.col("digit").cast("decimal(28,0)"))).collect():
+        totals.flat[cell] += int(total) * _DIGIT_BASE**place
     sums, counts = totals[..., :-1], totals[..., -1:]
     means = np.where(counts > 0, sums // np.maximum(counts, 1), codebooks.entries)
-    return replace(codebooks, entries=means.astype(np.int64))
+    return replace(codebooks, entries=_narrowed(means))
