@@ -5,9 +5,11 @@ from random import Random
 import pytest
 
 from tests.messages import A, B, message
+from tests.shapefiles import archive, named, shapefile
 from tests.support import (
     assert_same_rows,
     file_stamps,
+    put_files,
     read_table,
     remove_files,
     run_sql,
@@ -15,7 +17,7 @@ from tests.support import (
     values,
 )
 from zonecover.cli import main
-from zonecover.jobs import upserts
+from zonecover.jobs import imports, upserts
 from zonecover.jobs.compaction import merge_messages
 from zonecover.jobs.folding import fold_stream, fold_upserts
 from zonecover.plans import sql
@@ -102,3 +104,14 @@ def test_zone_validity_goes_on_after_a_fold(spark, awkward_tables, tmp_path):
             fold_upserts(spark, "zone_validity_merge", tmp_path, remove_files)
         validity = upserts.merge_editions(layers, features, tmp_path)
     assert_same_rows(validity, run_sql(awkward_tables, sql.statements()["zone_validity_merge"]))
+
+
+def test_a_fold_does_not_bring_back_the_features_of_a_replaced_archive(spark, tmp_path):
+    inbox, output = tmp_path / "in", tmp_path / "out"
+    sound = archive(named("a", shapefile([(None, "59", "1", "Lille")])))
+    for files in ({"a.zip": sound, "b.zip": b""}, {"a.zip": b"", "b.zip": sound}):
+        imports.ingest_archives(spark, put_files(inbox, files), output)
+    fold_upserts(spark, "ingest-layers", output, remove_files)
+    features, quarantine = imports.ingest_archives(spark, inbox, output)
+    assert (values(features, "source"), values(quarantine, "source")) == (["b.zip"], ["a.zip"])
+    assert folders_with_rows(output) == {"load=3"}

@@ -7,6 +7,7 @@ These are ordinary jobs, to be run as often as suits. Each hands the files that
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecover.operators.series import VEHICLE_DAY
+from zonecover.sources.uploads import BUNDLE_KEY
 from zonecover.storage.batches import Batches, as_appended
 from zonecover.storage.folder import Delete, Location
 from zonecover.storage.history import READING_KEY, Readings, as_history
@@ -30,9 +31,11 @@ STREAMS = {
     "stream_latest_state": telemetry.newest_states,
 }
 
-# The tables of each upsert plan: the key by which a load replaces rows, and the table that lists a
-# load's keys if that is another. A table without a key only gains rows.
+# The tables of each import command and upsert plan: the key by which a load replaces rows, and the
+# table that lists a load's keys if that is another. A table without a key only gains rows.
 UPSERTS = {
+    "import-csv": dict.fromkeys(["inputs", "requests", "quarantine"], (["map_id"], "inputs")),
+    "ingest-layers": dict.fromkeys(["inputs", "features", "quarantine"], (BUNDLE_KEY, "inputs")),
     "listings_upsert": {"sightings": (), "listings": (["listing_id"],)},
     "vehicle_results_upsert": {"applied": (), "revisions": (["day"],), "results": (VEHICLE_DAY,)},
     "zone_validity_merge": {

@@ -1,5 +1,6 @@
 """Loading uploaded shapefiles and CSV files into tables, setting bad ones aside."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +46,7 @@ def ingest_bundles(bundles: DataFrame, output: Location) -> Imported:
 
     A changed bundle replaces its earlier features, and a mended one leaves the quarantine.
     """
-    stored = Output(bundles.sparkSession, output)
-    is_first_load = not stored.loads()
-    if not is_first_load:
-        seen = stored.current("inputs", BUNDLE_KEY)
-        unseen = bundles.join(seen, [*BUNDLE_KEY, "version"], "left_anti")
-        bundles = materialize(spread(unseen, *BUNDLE_KEY))
-    if is_first_load or not bundles.isEmpty():
-        layers, features = scan_shapefile(bundles)
-        _add_load(stored, layers, "features", features)
-    return _current(stored, "features", BUNDLE_KEY)
+    return _import_changed(bundles, BUNDLE_KEY, scan_shapefile, output, "features")
 
 
 def import_requests(
@@ -62,22 +54,31 @@ def import_requests(
 ) -> Imported:
     """Load the code column of every map's CSV under ``inbox`` into the table ``requests``.
 
-    Each file replaces the rows that its map had, even when it is now empty or rejected.
+    A new or changed file replaces the rows that its map had, even when it is now empty or rejected.
+    One with the path, size, modification time and code column of its last import is not opened.
     ``columns`` names the code column: for all maps, or per map as ``(map_id, csv_column)``.
     """
-    files, rows = scan_codes_csv(csv_files_in_folder(spark, inbox, columns))
-    stored = Output(spark, output)
-    _add_load(stored, files, "requests", rows)
-    return _current(stored, "requests", ["map_id"])
-
-
-def _add_load(stored: Output, inputs: DataFrame, name: str, rows: DataFrame) -> None:
-    load = stored.begin()
-    load.write(name, rows)
-    inputs = load.write("inputs", inputs)
-    load.write("quarantine", inputs.where(F.col("problem").isNotNull()))
-    load.commit(full=False)
+    files = csv_files_in_folder(spark, inbox, columns)
+    return _import_changed(files, ["map_id"], scan_codes_csv, output, "requests")
 
 
-def _current(stored: Output, name: str, key: list[str]) -> Imported:
+def _import_changed(
+    inputs: DataFrame,
+    key: list[str],
+    scan: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    output: Location,
+    name: str,
+) -> Imported:
+    """Scan the inputs whose ``version`` is not the stored one, into a load of table ``name``."""
+    stored = Output(inputs.sparkSession, output)
+    is_first_load = not stored.loads()
+    if not is_first_load and "version" in (seen := stored.current("inputs", key)).columns:
+        inputs = materialize(spread(inputs.join(seen, [*key, "version"], "left_anti"), *key))
+    if is_first_load or not inputs.isEmpty():
+        outcomes, rows = scan(inputs)
+        load = stored.begin()
+        load.write(name, rows)
+        outcomes = load.write("inputs", outcomes)
+        load.write("quarantine", outcomes.where(F.col("problem").isNotNull()))
+        load.commit(full=False)
     return Imported(*(stored.current(table, key, "inputs") for table in (name, "quarantine")))

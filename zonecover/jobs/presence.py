@@ -149,7 +149,7 @@ def draw_from_csv(
         csv_files = csv_files_in_folder(maps.sparkSession, csv_files, maps)
     files, rows = scan_codes_csv(csv_files)
     cells = request_cells(rows, "raw_code", "record_no")
-    return _match_and_draw(boundaries, maps, cells, output, settings, files)
+    return _match_and_draw(boundaries, maps, cells, output, settings, files.drop("version"))
 
 
 def draw_from_sessions(

@@ -33,7 +33,7 @@ DEFAULT_CODE_COLUMN = "CP"
 SPLIT_BYTES = 16 << 20
 
 _CHUNK_RECORDS = 10_000
-_REQUEST = f"map_id long, file_name string, csv_column string, file {BLOB_TYPE}"
+_REQUEST = f"map_id long, file_name string, csv_column string, version long, file {BLOB_TYPE}"
 _READING = "struct<n_parts:long,left_open:boolean,widths:array<long>>"
 _OUTLINE = f"{_REQUEST}, outline struct<start:long,begin:long,outside:{_READING},inside:{_READING}>"
 _RANGE = "struct<begin:long,in_quotes:boolean,n_before:long,n_started:long>"
@@ -45,9 +45,9 @@ _CHUNK = "map_id long, code_column string, first_record_no long, cells array<str
 class ReadRequests(NamedTuple):
     """What ``scan_codes_csv`` finds.
 
-    ``files`` has one row per file, with ``n_rows`` or the ``problem`` that rejects it. ``rows`` has
-    every data record of the other files: ``record_no`` from 1, and ``raw_code``, null if missing.
-    They are read anew whenever they are used.
+    ``files`` has one row per file, with its ``version`` if it came with one, and ``n_rows`` or the
+    ``problem`` that rejects it. ``rows`` has every data record of the other files: ``record_no``
+    from 1, and ``raw_code``, null if missing. They are read anew whenever they are used.
     """
 
     files: DataFrame
@@ -60,7 +60,8 @@ def csv_files_in_folder(
     """Each map's newest file in a folder laid out as ``map_id=7/<name>``.
 
     ``columns`` names the code column: for all maps, or per map as ``(map_id, csv_column)``.
-    If that table has a ``file_name`` too, the file may be stored under any other.
+    If that table has a ``file_name`` too, the file may be stored under any other. ``version``
+    changes with the file's path, size and modification time, and with those settings.
     """
     map_id, name = folder_number(F.col("path"), "map_id"), F.substring_index("path", "/", -1)
     listed = list_files(spark, location).withColumn("map_id", map_id)
@@ -69,13 +70,16 @@ def csv_files_in_folder(
         "map_id",
         percent_decoded(name).alias("file_name"),
         stored_blob(Folder.at(spark, location), F.col("path")).alias("file"),
+        F.xxhash64("path", "n_bytes", "modified_ns").alias("version"),
     )
-    if not isinstance(columns, DataFrame):
-        return files.withColumn("csv_column", F.lit(columns).cast("string"))
-    sent_as = F.col("file_name") if "file_name" in columns.columns else F.lit(None)
-    known = columns.select("map_id", "csv_column", sent_as.alias("sent_as"))
-    named = files.join(known, "map_id", "left")
-    return named.withColumn("file_name", F.coalesce("sent_as", "file_name")).drop("sent_as")
+    if isinstance(columns, DataFrame):
+        sent_as = F.col("file_name") if "file_name" in columns.columns else F.lit(None)
+        known = columns.select("map_id", "csv_column", sent_as.alias("sent_as"))
+        named = files.join(known, "map_id", "left")
+        files = named.withColumn("file_name", F.coalesce("sent_as", "file_name")).drop("sent_as")
+    else:
+        files = files.withColumn("csv_column", F.lit(columns).cast("string"))
+    return files.withColumn("version", F.xxhash64("version", "file_name", "csv_column"))
 
 
 def single_csv_file(spark: SparkSession, path: Location, column: str | None = None) -> DataFrame:
@@ -95,7 +99,9 @@ def scan_codes_csv(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> ReadRequ
     applies, if it has invalid UTF-8, lacks the code column, has a record longer than the header or
     leaves a quote open. No result depends on ``split_bytes``.
     """
-    request = ["map_id", "file_name", "csv_column", "file"]
+    request = ["map_id", "file_name", "csv_column", "version", "file"]
+    if "version" not in files.columns:
+        files = files.withColumn("version", F.lit(None).cast("long"))
     files = spread(files, "map_id", "file_name").select(*request)
     verdicts = materialize(for_each_row(files, partial(_judge_if_short, split_bytes), _VERDICT))
 
@@ -122,7 +128,7 @@ def scan_codes_csv(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> ReadRequ
         unless_missing(F.col("cell")).alias("raw_code"),
     )
     return ReadRequests(
-        verdicts.select("map_id", "file_name", "code_column", "n_rows", "problem"), rows
+        verdicts.select("map_id", "file_name", "version", "code_column", "n_rows", "problem"), rows
     )
 
 
