@@ -126,3 +126,14 @@ def test_plans_are_listed_and_run(spark, run, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "result")), "n_files") == [0]
     with pytest.raises(SystemExit, match="takes no --output"):
         run("run input_counts --data ~ --output ~/out")
+
+
+def test_a_plan_is_run_on_some_days_of_the_history(spark, run, tmp_path):
+    readings = [message(day, A, f"{day} 12:00") | {"speed_kmh": day} for day in (14, 15, 16)]
+    write_tables(tmp_path, telemetry_history=readings)
+    run("run vehicle_trips --data ~ --first-day 2025-03-15 --result ~/trips")
+    assert values(spark.read.parquet(str(tmp_path / "trips")), "top_speed_kmh") == [15, 16]
+    with pytest.raises(SystemExit, match="--first-day is after --last-day"):
+        run("run vehicle_trips --data ~ --first-day 2025-03-15 --last-day 2025-03-14")
+    with pytest.raises(SystemExit, match="takes no --first-day or --last-day"):
+        run("run input_counts --data ~ --last-day 2025-03-14")

@@ -1,5 +1,7 @@
 """A history of any number of files is listed and read by tasks."""
 
+from datetime import date, datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,14 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.messages import A, B, message
-from tests.support import assert_same_rows, put_files, read_table, run_sql, table, values
+from tests.support import (
+    assert_same_rows,
+    put_files,
+    read_table,
+    run_sql,
+    table,
+    values,
+    write_tables,
+)
 from zonecover.jobs.compaction import merge_messages
-from zonecover.plans import sql
+from zonecover.plans import catalog, sql
 from zonecover.plans.vehicles import reporting_gaps
 from zonecover.sources import listing
 from zonecover.sources.tables import Tables
 from zonecover.storage import named_files
-from zonecover.storage.history import History, open_history
+from zonecover.storage.history import History, HistoryTable, Period, open_history
+
+
+def spoil_column(file, name: str) -> None:
+    """Overwrite a column's pages, for a test in which nothing may read them."""
+    content, stored = bytearray(file.read_bytes()), pq.read_metadata(file)
+    chunk = stored.row_group(0).column(stored.schema.names.index(name))
+    start = chunk.dictionary_page_offset or chunk.data_page_offset
+    content[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
+    file.write_bytes(content)
+    with pytest.raises(OSError):
+        pq.ParquetFile(file).read([name])
 
 
 def test_a_compacted_folder_reads_like_its_table(spark, awkward_tables, tmp_path):
@@ -60,3 +81,74 @@ def test_a_few_full_folders_are_listed_by_several_tasks(spark, tmp_path, monkeyp
     assert values(listed, "path") == sorted(paths)
     by_task = listed.groupBy(F.spark_partition_id()).count()
     assert max(values(by_task, "count")) < len(paths) / 2
+
+
+def test_a_period_has_its_days_in_a_folder_and_in_a_table(spark, tmp_path):
+    days = [date(999, 5, 5), date(2024, 12, 31)]
+    days += [date(2025, month, day) for month in (1, 3) for day in (1, 30)]
+    ends = [datetime.min.time(), datetime.max.time()]
+    times = [datetime.combine(day, end) for day in days for end in ends]
+    rows = [{"event_id": n, "vin": A, "ts": ts} for n, ts in enumerate(times)]
+    readings, folder = table(spark, "telemetry_history", rows), History(spark, tmp_path)
+    folder.merge(readings)
+    for first, last in [(1, 2), (3, 4), (5, 5), (None, 1), (3, None), (4, 3)]:
+        period = Period(*(None if end is None else days[end] for end in (first, last)))
+        expected = [n for n in range(len(times)) if (first or 0) <= n // 2 <= (last or 5)]
+        for history in (folder, HistoryTable(readings)):
+            assert values(history.scan("event_id", period=period), "event_id") == expected
+
+
+def test_days_columns_and_files_that_are_not_needed_are_not_read(spark, tmp_path):
+    def reading(event_id: int, vin: str, ts: str, **signals) -> dict:
+        return message(event_id, vin, ts) | {"lat": 45.0, "lon": 5.0, "charging": True} | signals
+
+    rows = [
+        reading(1, A, "10 12:00"),
+        reading(2, A, "11 12:00"),
+        reading(3, A, "11 12:01", charging=False),
+        reading(4, A, "11 12:02", charging=None),
+        reading(5, A, "11 12:03", lat=None),
+        reading(6, B, "11 12:00", charging=False),
+        reading(7, B, "12 12:00", lon=None),
+        reading(8, A, "12 12:00", lon=0.0),
+    ]
+    readings, location = table(spark, "telemetry_history", rows), "telemetry_history.parquet"
+    History(spark, tmp_path / location).merge(readings)
+    month = tmp_path / location / "year=2025/month=03"
+    (month / f"day=10/{A}.parquet").write_bytes(b"made unreadable for this test")
+    for day, vin, column in [(11, A, "soc"), (11, B, "lat"), (12, B, "lat")]:
+        spoil_column(month / f"day={day}/{vin}.parquet", column)
+
+    period, signals = Period(date(2025, 3, 11)), ["charging", "lat", "lon"]
+    for history in (open_history(spark, tmp_path), HistoryTable(readings)):
+        scanned = history.scan("event_id", *signals, period=period, having=signals)
+        assert values(scanned, "event_id") == [2, 8]
+    sites = catalog()["charging_sites"](spark, str(tmp_path), period)
+    assert values(sites, "lon", "n_rows") == [(0, 1), (5, 1)]
+
+
+@pytest.fixture(scope="module")
+def busiest_days(spark, awkward_tables, tmp_path_factory):
+    """A data folder with a compacted history, a period, and a plain folder of just those days."""
+    others = {name: read_table(awkward_tables, name) for name in ("vehicles", "zone_features")}
+    readings = read_table(awkward_tables, "telemetry_history")
+    days = sorted(row["ts"].date() for row in readings)
+    period = Period(days[len(days) // 2], days[len(days) * 3 // 4])
+    within = [row for row in readings if period.first <= row["ts"].date() <= period.last]
+    assert len(within) < len(readings)
+    plain = write_tables(tmp_path_factory.mktemp("plain"), telemetry_history=within, **others)
+
+    compacted = tmp_path_factory.mktemp("compacted")
+    for name in others:
+        (compacted / f"{name}.parquet").symlink_to(plain / f"{name}.parquet")
+    history = History(spark, compacted / "telemetry_history.parquet")
+    history.merge(Tables(spark, awkward_tables)["telemetry_history"])
+    return compacted, period, plain
+
+
+@pytest.mark.parametrize("name", ["vehicle_trips", "charging_sessions", "vehicle_zone_presence"])
+def test_a_plan_takes_a_period_for_the_whole_history(spark, busiest_days, name):
+    compacted, period, plain = busiest_days
+    expected = run_sql(plain, sql.statements()[name])
+    assert expected
+    assert_same_rows(catalog()[name](spark, str(compacted), period=period), expected)

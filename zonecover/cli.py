@@ -22,11 +22,13 @@ from zonecover.sources import broker, uploads
 from zonecover.sources.request_csv import single_csv_file
 from zonecover.sources.shapefile import read_shapefile
 from zonecover.storage.folder import Delete
-from zonecover.storage.history import History
+from zonecover.storage.history import History, Period
 from zonecover.storage.output import Output
 from zonecover.streaming.telemetry import land_messages
 
 _PREVIEW_ROWS = 40
+# The options of ``run`` that are named otherwise than the parameter that they set.
+_OPTION_OF = {"delete": "released", "period": "first-day or --last-day"}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -50,8 +52,12 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     settings = {name: value for name in ("output", "logo") if (value := getattr(options, name))}
     if options.released:
         settings["delete"] = _release_list(options)
-    if unknown := settings.keys() - signature(plan).parameters:
-        raise ValueError(f"{options.plan} takes no --{min(unknown).replace('delete', 'released')}")
+    if any(period := Period(options.first_day, options.last_day)):
+        if all(period) and period.first > period.last:
+            raise ValueError("--first-day is after --last-day")
+        settings["period"] = period
+    if unknown := min(settings.keys() - signature(plan).parameters, default=None):
+        raise ValueError(f"{options.plan} takes no --{_OPTION_OF.get(unknown, unknown)}")
     result = plan(spark, options.data, **settings)
     if options.result:
         result.write.parquet(options.result)
@@ -228,6 +234,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--output", help="folder for the tables and files that the plan writes")
     run.add_argument("--logo", help="image for the plans that export maps")
     run.add_argument("--result", help="new folder to write the result to, instead of showing it")
+    for end in ("first", "last"):
+        run.add_argument(f"--{end}-day", type=date.fromisoformat, help="of the history to analyse")
 
     draw = command("draw", _draw, "shapefile", "output")
     codes = draw.add_mutually_exclusive_group(required=True)

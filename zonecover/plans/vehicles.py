@@ -1,37 +1,55 @@
-"""Analyses of the compacted vehicle history and of used-vehicle adverts."""
+"""Analyses of the compacted vehicle history and of used-vehicle adverts.
+
+Each reads just the signals that it needs. Given a ``period``, it works as if the history held no
+other days, and its cost follows those days.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecover.functions.signals import SIGNALS
 from zonecover.jobs import fleet_usage, upserts
 from zonecover.models import consumption, health, usage
 from zonecover.operators import activity, listings, places, series
 from zonecover.operators.zones import postal_features
 from zonecover.sources.tables import Tables
 from zonecover.storage.folder import Delete
-from zonecover.storage.history import open_history
+from zonecover.storage.history import ALL_DAYS, Period, open_history
 from zonecover.storage.output import Output
 from zonecover.storage.scratch import materialize, output_or_scratch
 
 _log = logging.getLogger(__name__)
 
+_CHARGE = ["soc", "power_kw", "charging"]
+_POSITION = ["lat", "lon"]
+
 
 def clean_vehicle_series(
-    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delete: Delete | None = None,
+    period: Period = ALL_DAYS,
 ) -> DataFrame:
     """Write one plausible time series per vehicle, as a table by day."""
-    cleaned = series.clean_series(_history(spark, data_dir)).withColumn("day", F.to_date("ts"))
+    history = _history(spark, data_dir, period, *SIGNALS)
+    cleaned = series.clean_series(history).withColumn("day", F.to_date("ts"))
     stored = Output(spark, output_or_scratch(spark, output, "series"), delete)
     return stored.replace("series", cleaned.hint("rebalance", "day"), ["day"]).drop("day")
 
 
 def segment_vehicle_phases(
-    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delete: Delete | None = None,
+    period: Period = ALL_DAYS,
 ) -> DataFrame:
     """Write each vehicle's charging, driving and parked phases."""
-    phases = activity.vehicle_phases(_history(spark, data_dir))
+    history = _history(spark, data_dir, period, "soc", "speed_kmh", "charging")
+    phases = activity.vehicle_phases(history)
     stored = Output(spark, output_or_scratch(spark, output, "phases"), delete)
     return stored.replace("phases", phases)
 
@@ -59,34 +77,39 @@ def fleet_usage_from_feeds(
     return fleet_usage.publish_fleet_usage(*feeds, tables["vehicles"], output, delete)
 
 
-def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_trips(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each vehicle's trips, bridging short stops, with distance and top speed."""
-    return activity.vehicle_trips(_history(spark, data_dir))
+    return activity.vehicle_trips(_history(spark, data_dir, period, "odometer_km", "speed_kmh"))
 
 
-def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_sessions(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each vehicle's charging sessions and the energy they delivered."""
-    return activity.charging_sessions(_history(spark, data_dir))
+    return activity.charging_sessions(_history(spark, data_dir, period, *_CHARGE))
 
 
-def battery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def battery_health(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each vehicle's remaining battery capacity, estimated from its charging."""
-    return activity.battery_health(_history(spark, data_dir), Tables(spark, data_dir)["vehicles"])
+    history = _history(spark, data_dir, period, *_CHARGE)
+    return activity.battery_health(history, Tables(spark, data_dir)["vehicles"])
 
 
 def vehicle_battery_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, delete: Delete | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delete: Delete | None = None,
+    period: Period = ALL_DAYS,
 ) -> DataFrame:
     """Write each vehicle's measured battery health beside that of adverts for its like.
 
     The reports are stored in order of fleet, so a filter on ``fleet_id`` skips the other files.
     """
     tables = Tables(spark, data_dir)
-    history, vehicles = _history(spark, data_dir), tables["vehicles"]
+    history, vehicles = _history(spark, data_dir, period, *_CHARGE), tables["vehicles"]
     measured = (
         vehicles.select("vin", "fleet_id", "make", "model_name")
         .join(activity.battery_health(history, vehicles).select("vin", "soh_pct"), "vin")
-        .join(series.mileages(history), "vin", "left")
+        .join(series.mileages(_history(spark, data_dir, period, "odometer_km")), "vin", "left")
     )
     reports = listings.with_market_figures(measured, tables["battery_listings"]).select(
         "vin", "fleet_id", "odometer_km", "soh_pct", "n_adverts", "market_soh", "market_price"
@@ -95,37 +118,43 @@ def vehicle_battery_reports(
     return stored.replace("reports", materialize(reports).orderBy("fleet_id", "vin"))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """The periods in which a vehicle sent nothing for more than twelve hours."""
-    return series.reporting_gaps(_history(spark, data_dir))
+    return series.reporting_gaps(open_history(spark, data_dir).scan("vin", "ts", period=period))
 
 
-def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_hourly(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each vehicle's readings on an hourly grid, with recent values carried forward."""
-    return series.resample_hourly(_history(spark, data_dir))
+    history = _history(spark, data_dir, period, "soc", "odometer_km", "charging")
+    return series.resample_hourly(history)
 
 
-def vehicle_zone_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_zone_presence(
+    spark: SparkSession, data_dir: str, period: Period = ALL_DAYS
+) -> DataFrame:
     """The postal zones in which each fleet's vehicles have reported positions."""
-    tables = Tables(spark, data_dir)
+    tables, history = Tables(spark, data_dir), open_history(spark, data_dir)
     keyed = postal_features(tables["zone_features"])
-    return places.vehicle_zone_presence(_history(spark, data_dir), tables["vehicles"], keyed)
+    positions = history.scan("vin", "ts", *_POSITION, period=period, having=_POSITION)
+    return places.vehicle_zone_presence(positions, tables["vehicles"], keyed)
 
 
-def charging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_sites(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Charging sites, found by joining adjacent places where vehicles charged."""
-    return places.charging_sites(_history(spark, data_dir))
+    history, signals = open_history(spark, data_dir), ["charging", *_POSITION]
+    return places.charging_sites(history.scan("vin", *signals, period=period, having=signals))
 
 
-def consumption_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_model(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """How each vehicle model's energy use depends on speed and outside temperature."""
-    tables = Tables(spark, data_dir)
-    return consumption.consumption_model(_history(spark, data_dir), tables["vehicles"])
+    history = _history(spark, data_dir, period, "speed_kmh", "power_kw", "temp_c")
+    return consumption.consumption_model(history, Tables(spark, data_dir)["vehicles"])
 
 
-def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_segments(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Vehicle-days in four usage profiles, by driving, charging and charge level."""
-    return usage.usage_segments(usage.usage_figures(_history(spark, data_dir)))
+    history = _history(spark, data_dir, period, "soc", "speed_kmh", "charging")
+    return usage.usage_segments(usage.usage_figures(history))
 
 
 def listings_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -155,5 +184,5 @@ def battery_health_model(
     return predictions
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_history(spark, data_dir).scan()
+def _history(spark: SparkSession, data_dir: str, period: Period, *signals: str) -> DataFrame:
+    return open_history(spark, data_dir).scan("event_id", "vin", "ts", *signals, period=period)

@@ -7,14 +7,17 @@ so looking for a message opens only files that can hold it, however unevenly the
 advance. It is kept in ORC, so that ``*.parquet`` matches readings only, and is rebuilt if absent.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonecover.functions.signals import SIGNALS
+from zonecover.functions.signals import SIGNAL_TYPES, SIGNALS
 from zonecover.operators import id_sets
 from zonecover.operators.joins import around, broadcast_if_small, lookup, restrict
 from zonecover.operators.messages import VIN_PATTERN
@@ -37,6 +40,16 @@ _INDEX = "_event_ids"
 _INDEX_SCHEMA = f"day_number int, {id_sets.BLOCKS}"
 
 
+class Period(NamedTuple):
+    """The UTC days from ``first`` to ``last``, both included. An end that is None is open."""
+
+    first: date | None = None
+    last: date | None = None
+
+
+ALL_DAYS = Period()
+
+
 class History:
     """Reads and extends a history folder. Only one job at a time may use it while it is written."""
 
@@ -57,14 +70,20 @@ class History:
             {"day": F.to_date("ts"), "file": F.col("_metadata.file_path")}
         )
 
-    def scan(self, *columns: str) -> DataFrame:
-        """Some columns of all readings; by default all but ``payload`` and ``file``.
+    def scan(
+        self, *columns: str, period: Period = ALL_DAYS, having: Sequence[str] = ()
+    ) -> DataFrame:
+        """Some columns of a ``period``'s readings; by default all but ``payload`` and ``file``.
 
         Tasks list the days and open the files, so there may be any number of both. The large file
-        of a busy vehicle is shared by several tasks.
+        of a busy vehicle is shared by several tasks, and no folder outside the period is listed.
+
+        ``having`` names signals among the columns that must be neither null nor false. Of a
+        vehicle-day that lacks one of them throughout, only the file's footer is read.
         """
-        files = list_files(self.spark, self._folder.uri, lambda path: path.startswith("year="))
-        return self._open(files.where(F.col("path").rlike(_DATA_FILE)), columns or _READING)
+        listed = list_files(self.spark, self._folder.uri, partial(_overlaps, *period))
+        files = listed.where(F.col("path").rlike(_DATA_FILE))
+        return self._open(files, columns or _READING, having)
 
     def read_vehicle_days(self, wanted: DataFrame, *columns: str) -> DataFrame:
         """Some columns of the readings of each ``vin`` and ``day``. No folder is listed."""
@@ -115,9 +134,12 @@ class History:
         write_parquet_files(files, self._folder.uri, ["ts", "event_id"])
         return added
 
-    def _open(self, files: DataFrame, columns: Iterable[str]) -> DataFrame:
+    def _open(
+        self, files: DataFrame, columns: Iterable[str], having: Sequence[str] = ()
+    ) -> DataFrame:
         known = StructType.fromDDL(f"{_SCHEMA}, file string")
-        return read_parquet_files(files, self._folder.uri, StructType([known[c] for c in columns]))
+        schema = StructType([known[name] for name in columns])
+        return read_parquet_files(files, self._folder.uri, schema, having)
 
     def _index(self) -> DataFrame:
         if not self._folder.exists(f"{_INDEX}/_SUCCESS"):
@@ -143,8 +165,18 @@ class HistoryTable:
     def read(self) -> DataFrame:
         return self._readings.withColumn("day", F.to_date("ts"))
 
-    def scan(self, *columns: str) -> DataFrame:
-        return self._readings.select(*(columns or _READING))
+    def scan(
+        self, *columns: str, period: Period = ALL_DAYS, having: Sequence[str] = ()
+    ) -> DataFrame:
+        readings, day = self._readings, F.to_date("ts")
+        if period.first:
+            readings = readings.where(day >= period.first)
+        if period.last:
+            readings = readings.where(day <= period.last)
+        for name in having:
+            is_flag = SIGNAL_TYPES[name] == "boolean"
+            readings = readings.where(F.col(name) if is_flag else F.col(name).isNotNull())
+        return readings.select(*(columns or _READING))
 
     def read_vehicle_days(self, wanted: DataFrame, *columns: str) -> DataFrame:
         return restrict(self.read(), wanted, VEHICLE_DAY, bulky=True).select(*columns)
@@ -181,6 +213,13 @@ def _folder_of(day: date) -> str:
     return f"year={day.year:04}/month={day:%m}/day={day:%d}"
 
 
+def _overlaps(first: date | None, last: date | None, folder: str) -> bool:
+    """Whether the folder of a year, a month or a day can hold a day from ``first`` to ``last``."""
+    own = tuple(map(int, re.findall(r"(?:year|month|day)=([-+]?[0-9]+)", folder)))
+    lowest, highest = (end.timetuple()[: len(own)] if end else own for end in (first, last))
+    return folder.startswith("year=") and lowest <= own <= highest
+
+
 def _day_folder(time: str) -> Column:
     day = F.to_date(time).cast("string")
     return F.regexp_replace(day, r"(.+)-(\d\d)-(\d\d)", "year=$1/month=$2/day=$3")

@@ -6,6 +6,7 @@ name again instead of adding a copy. Rows stream through in batches; no file is
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -58,24 +59,32 @@ def publish_table(rows: DataFrame, folder: Folder, name: str, **options: object)
         raise OSError(f"Could not rename {draft} to {name}")
 
 
-def read_parquet_files(files: DataFrame, location: Location, columns: StructType) -> DataFrame:
+def read_parquet_files(
+    files: DataFrame, location: Location, columns: StructType, having: Sequence[str] = ()
+) -> DataFrame:
     """Some columns of the files that column ``path`` names, each file once, if it exists.
 
     Tasks open the files by name, so no folder is listed. Among the ``columns``, ``file`` is a row's
     path, and any other that a file lacks is null. If ``n_bytes`` gives the sizes, as in a listing,
     the row groups of a large file are dealt out to several tasks.
+
+    Only rows ``having`` some of the columns, all neither null nor false, are passed on. A row group
+    whose statistics rule out such a row is not read.
     """
     folder, schema = Folder.at(files.sparkSession, location), to_arrow_schema(columns)
 
     def rows_of(path: str, split: int, n_splits: int) -> Iterator[pa.RecordBatch]:
         with folder.open(path) as file:
             stored = pq.ParquetFile(file)
-            groups = range(split, stored.num_row_groups, n_splits)
+            dealt = range(split, stored.num_row_groups, n_splits)
+            groups = [n for n in dealt if _may_have(stored.metadata.row_group(n), having)]
+            if not groups:
+                return
             for rows in stored.iter_batches(_BATCH_ROWS, groups, schema.names, use_threads=False):
                 present = dict(zip(rows.column_names, rows.columns))
                 present["file"] = pa.repeat(path, len(rows))
                 filled = [present.get(name, pa.nulls(len(rows))) for name in schema.names]
-                yield pa.record_batch(filled, schema.names).cast(schema)
+                yield reduce(_having, having, pa.record_batch(filled, schema.names).cast(schema))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
@@ -88,6 +97,19 @@ def read_parquet_files(files: DataFrame, location: Location, columns: StructType
     return spread(splits, "path", "split").distinct().mapInArrow(read, columns)
 
 
+def _may_have(group: pq.RowGroupMetaData, columns: Sequence[str]) -> bool:
+    def is_void(known: pq.Statistics | None) -> bool:
+        return known is not None and (known.null_count == group.num_rows or known.max is False)
+
+    chunks = map(group.column, range(group.num_columns))
+    return not any(is_void(chunk.statistics) for chunk in chunks if chunk.path_in_schema in columns)
+
+
+def _having(rows: pa.RecordBatch, column: str) -> pa.RecordBatch:
+    values = rows[column]
+    return rows.filter(values if pa.types.is_boolean(values.type) else values.is_valid())
+
+
 def _write(rows: DataFrame, location: Location, encode: _Encoder) -> int:
     folder = Folder.at(rows.sparkSession, location)
     folder.ensure()
