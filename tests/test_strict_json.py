@@ -93,8 +93,7 @@ def test_no_size_of_an_unknown_field_spoils_the_others(spark):
     rows = spark.createDataFrame([(text,) for text in texts + broken], "a string")
     read = values(read_members(rows, "a", MEMBERS, valid="ok"), "ok", "number", "word")
     assert read == [(False, None, None)] * len(broken) + [(True, 5, ":")] * len(texts)
-    shallow = spark.createDataFrame([(text,) for text in texts[:2] + texts[6:]], "a string")
-    assert explode_members(shallow, "a").where("field_name = 'n'").count() == shallow.count()
+    assert explode_members(rows, "a").where("field_name = 'n'").count() == len(texts)
 
 
 def test_arrays_give_the_json_of_their_elements(spark):
@@ -115,3 +114,19 @@ def test_names_of_any_length_come_out_whole_and_never_merge(spark):
     assert values(found, "field_name", "json_type") == sorted(
         (name, JSON_TYPES[type(value)]) for name, value in json.loads(text).items()
     )
+
+
+def test_fields_are_listed_beside_a_value_of_any_depth(spark, texts):
+    deep = '[{"]":' * 550 + '"[{"' + "}]" * 550
+    cases = [f'{{"deep":{deep},{text[1:]}' for text in texts[::10] if text]
+    cases += [f' {{"o":{text},"deep":{deep},"n":1}}\n' for text in texts[5::10]]
+    cases += [f'{{"a":{"[" * n}{"]" * n}}}' for n in (*range(497, 502), *range(995, 1003))]
+    cases += [f'{{"n":1,"a":{"[" * 1100}1,{"]" * 1100}}}', f'{{"s":"{"{" * 600}"}}', deep]
+    cases += [json.dumps({str(n): [{}] for n in range(20_000)})]
+    expected = [
+        {"n": n, "field_name": name, "json_type": JSON_TYPES[type(value)]}
+        for n, text in enumerate(cases)
+        for name, value in (parse(text) or {}).items()
+    ]
+    rows = spark.createDataFrame(list(enumerate(cases)), "n long, a string")
+    assert_same_rows(explode_members(rows, "a").drop("a"), expected)

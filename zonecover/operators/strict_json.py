@@ -31,6 +31,9 @@ _LONG_NAME_OR_ANY_STRING = (
 )
 _LONG_NAME = rf'\A"{_CHARACTER}{{{_LONGEST_NAME},}}+"[ \t\n\r]*+:\z'
 _NAME_OR_OTHER_PIECE = r'"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'
+_BRACKET_OR_OTHER_PIECE = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
+# Spark cannot read a value as text if it is nested about 1,000 deep, which takes more than these.
+_MANY_BRACKETS = r"\A(?:[^\[{]*+[\[{]){500}+"
 _ESCAPED_QUOTE = r"(?<!\\)(?:\\\\)*+\\u0022"
 
 # JSON types by the first character of a value; any other character starts a number.
@@ -100,12 +103,11 @@ def read_members(
 def explode_members(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level field of each valid object, with ``field_name`` and ``json_type``.
 
-    Names of any length come out whole. Spark cannot read a value as text if it is nested about
-    1,000 deep; such an object gives no row.
+    Names of any length come out whole, and values may be nested to any depth.
     """
     # A name that is too long for the parser is replaced by its number, and looked up afterwards.
-    is_long = F.octet_length(text) > _LONGEST_NAME
-    pieces = F.when(is_long, F.regexp_extract_all(text, F.lit(_NAME_OR_OTHER_PIECE), 0))
+    is_long = F.octet_length("_shallow") > _LONGEST_NAME
+    pieces = F.when(is_long, F.regexp_extract_all("_shallow", F.lit(_NAME_OR_OTHER_PIECE), 0))
 
     def numbered(piece: Column, number: Column) -> Column:
         name = F.format_string(f'"%0{_LONGEST_NAME}d":', number)
@@ -125,9 +127,10 @@ def explode_members(rows: DataFrame, text: str) -> DataFrame:
     json_type = F.when(F.col("_first").isNull(), "null")
     for character, name in _TYPES.items():
         json_type = json_type.when(F.col("_first") == character, name)
-    parseable = F.coalesce(F.array_join(F.transform("_pieces", numbered), ""), text)
+    parseable = F.coalesce(F.array_join(F.transform("_pieces", numbered), ""), "_shallow")
     return (
-        rows.withColumn("_pieces", pieces)
+        _with_shallow_text(rows, "_shallow", F.col(text))
+        .withColumn("_pieces", pieces)
         .withColumn("_parseable", parseable)
         .transform(_with_any_object, "_object", F.col("_parseable"), "map<string,string>")
         .withColumn("_fields", F.sort_array(F.transform(F.map_entries("_object"), described)))
@@ -136,6 +139,41 @@ def explode_members(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _with_shallow_text(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a text with the same top-level fields and types, whose values can all be read as text.
+
+    If it may be deep, it is checked whole, and then its arrays and objects are emptied. A bracket's
+    depth follows from its rank among the opening or the closing ones, so that takes linear time.
+    """
+
+    def places_of(*brackets: str) -> Column:
+        places = F.transform("_tokens", lambda token, n: F.when(token.isin(*brackets), n + 1))
+        return F.array_compact(places)
+
+    def opens_value(place: Column, rank: Column) -> Column:
+        return (rank == 1) | (F.get("_closing", rank - 2) < place)
+
+    def closes_value(place: Column, rank: Column) -> Column:
+        return (rank + 2 == F.size("_opening")) | (place < F.get("_opening", rank + 2))
+
+    def between(first: Column, last: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole array each time.
+        taken = F.transform(F.sequence(first, last), lambda place: F.element_at("_tokens", place))
+        return F.array_join(taken, "")
+
+    firsts = F.array_prepend(F.filter("_closing", closes_value), 1)
+    lasts = F.array_append(F.filter("_opening", opens_value), F.size("_tokens"))
+    emptied = F.array_join(F.zip_with(firsts, lasts, between), "")
+    tokens = F.regexp_extract_all("_deep", F.lit(_BRACKET_OR_OTHER_PIECE), 0)
+    return (
+        rows.withColumn("_deep", F.when(text.rlike(_MANY_BRACKETS), text))
+        .transform(_with_any_object, "_checked", F.col("_deep"), "struct<marker:string>")
+        .withColumn("_tokens", F.when(F.col("_checked").isNotNull(), tokens))
+        .withColumns({"_opening": places_of("[", "{"), "_closing": places_of("]", "}")})
+        .select(*rows.columns, F.when(F.col("_deep").isNull(), text).otherwise(emptied).alias(name))
+    )
+
+
 def _with_ordinary_object(rows: DataFrame, name: str, text: Column, struct_type: str) -> DataFrame:
     """Add the text as parsed, if it is one valid object that fits the type and is not deep."""
     token = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
