@@ -110,3 +110,13 @@ def test_short_conversations_move_once_and_no_text_goes_to_python(spark):
 
 def test_an_empty_table(spark):
     assert summarize_repairs(repair_conversations(spark.createDataFrame([], TURNS))).isEmpty()
+
+
+@pytest.mark.parametrize("kind, bits, block_rows", [("int", 31, 256), ("long", 63, 2)])
+def test_gaps_between_distant_turns_are_exact_or_null(spark, kind, bits, block_rows):
+    low, high = -(2**bits), 2**bits - 1
+    numbers = [(low, high), (low, 0), (low, 1), (low, -1, high), (low, 9, high), (None, low, low)]
+    rows = [(n, turn, "user", "Hi.") for n, turns in enumerate(numbers) for turn in turns]
+    turns = spark.createDataFrame(rows, TURNS.replace("turn long", f"turn {kind}"))
+    expected = [row | {"gaps": None} if row["gaps"] >= 2**63 else row for row in summaries(rows)]
+    assert_same_rows(summarize_repairs(repair_conversations(turns, Costs(), block_rows)), expected)

@@ -53,8 +53,8 @@ def repair_conversations(
 
     A row's ``fault`` is the first that applies of ``blank``, ``duplicate`` (role and text came
     earlier) and ``truncated`` (it does not end in ``.``, ``!`` or ``?``); the first two force its
-    deletion. ``gap`` counts the turns missing before it, and ``illegal`` tells that its role may
-    not follow the one before.
+    deletion. ``gap`` counts the turns missing before it, or is null if that exceeds 64 bits.
+    ``illegal`` tells that its role may not follow the one before.
 
     Rows are taken by turn, nulls first, and equal turns by role and text, so a repeated row is a
     duplicate. A null role or text is an empty one, and rows without a ``conv_id`` are one
@@ -93,10 +93,12 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
     ``audit`` has the letters of its edits, and ``repaired_sha256`` is the digest of the repaired
     messages as lines of ``role:text``. That digest cannot be made from parts, so a conversation
     streams through one task, in batches that ``workers.limit_batches`` sets for the session.
+    ``gaps`` is null if it exceeds 64 bits.
     """
     limit_batches(edits.sparkSession)
     counts = {
-        "gaps": F.col("gap"),
+        # Fewer than 2^64 turns can be missing, so a total that is too large comes out negative.
+        "gaps": F.coalesce("gap", F.lit(-(2**63))),
         **{fault: F.col("fault").eqNullSafe(fault) for fault in FAULTS},
         "illegal": F.col("illegal"),
         "cost": F.col("cost"),
@@ -130,7 +132,8 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
         *(count.cast("long").alias(name) for name, count in counts.items()),
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    return in_order.mapInArrow(summarize, schema)
+    gaps = F.when(F.col("gaps") >= 0, F.col("gaps"))
+    return in_order.mapInArrow(summarize, schema).withColumn("gaps", gaps)
 
 
 def _by_conversation(batch: pa.RecordBatch, counts: list[str]) -> Iterator[tuple]:
@@ -194,13 +197,15 @@ def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
         .otherwise(grammar.UNUSABLE)
     )
     may_follow = F.concat(previous_initial, initial).isin("su", "ua", "au")
+    turn, previous_turn = (F.col(name).cast("long") for name in ("turn", "previous.turn"))
+    gap = F.when(turn > previous_turn, F.try_subtract(turn - 1, previous_turn)).otherwise(0)
     judged = F.struct(
         "position",
         "turn",
         "role",
         "text",
         "fault",
-        F.greatest(F.try_subtract("turn", "previous.turn") - 1, F.lit(0)).cast("long").alias("gap"),
+        gap.alias("gap"),
         (F.col("previous").isNotNull() & ~may_follow).alias("illegal"),
         F.concat(sign, F.when(F.col("is_last"), grammar.END).otherwise("")).alias("signs"),
     )
@@ -295,7 +300,7 @@ def _edits(blocks: DataFrame, costs: Costs, block_rows: int) -> DataFrame:
             "row.role",
             F.coalesce("row.text", F.lit("")).alias("text"),
             "row.fault",
-            F.coalesce("row.gap", F.lit(0)).alias("gap"),
+            F.when(F.col("edit") == grammar.INSERT, 0).otherwise(F.col("row.gap")).alias("gap"),
             F.coalesce("row.illegal", F.lit(False)).alias("illegal"),
             "edit",
             "cost",
