@@ -64,7 +64,8 @@ def read_members(
     Of a repeated field the last counts. Column ``valid``, if named, tells whether it is an object.
 
     Texts are parsed with the declared types. The few that do not fit them are parsed again with
-    every member as text, so that one odd value spoils no other.
+    every member as text, so that one odd value spoils no other. The exception is a member, or an
+    object on its path, that is nested about 1,000 deep: such a text counts as invalid.
     """
     paths = {name: tuple(f" {key}" for key in m.path.split(".")) for name, m in members.items()}
     kinds = dict.fromkeys(paths.values(), "string")
