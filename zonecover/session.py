@@ -23,6 +23,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A Python worker holds a batch several times over, and by default one has 10,000 rows of any size.
+_BLOB_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
 _STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -62,6 +65,11 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     _set_unless_chosen(spark, _STATE_DEFAULTS)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Let rows reach Python a few megabytes at a time, unless the session has chosen otherwise."""
+    _set_unless_chosen(spark, _BLOB_DEFAULTS)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition over the whole cluster, however few bytes there are.
 

@@ -21,6 +21,7 @@ BLOB_TYPE = "struct<folder:string,path:string,content:binary>"
 
 # A file up to this size is fetched with one request.
 _SMALL_FILE_BYTES = 4 << 20
+_ROWS_AT_ONCE = 32
 
 
 def inline_blob(content: Column) -> Column:
@@ -49,6 +50,13 @@ class BlobOpener:
             return io.BytesIO(file.read()), file.size()
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches. Only a few at a time are copied out, as each may hold whole files."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
 def for_each_row(
     rows: DataFrame,
     read: Callable[[dict, BlobOpener], Iterable[dict]],
@@ -59,7 +67,7 @@ def for_each_row(
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opener, given = BlobOpener(), (row for batch in batches for row in batch.to_pylist())
+        opener, given = BlobOpener(), rows_of(batches)
         return in_batches((made for row in given for made in read(row, opener)), schema, n_bytes)
 
     return rows.mapInArrow(run, columns)

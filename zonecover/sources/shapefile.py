@@ -25,7 +25,7 @@ from zonecover.functions.attributes import declared_type, typed_values
 from zonecover.functions.geometry import GEOMETRY_TYPE
 from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.session import spread
-from zonecover.sources.blobs import BLOB_TYPE, BlobOpener, for_each_row, stored_blob
+from zonecover.sources.blobs import BLOB_TYPE, BlobOpener, for_each_row, rows_of, stored_blob
 from zonecover.sources.shapefile_format import (
     SLICE_BYTES,
     Part,
@@ -57,6 +57,8 @@ _FEATURE = f"""origin {_ORIGIN}, record_no long, attributes map<string,string>,
 
 # A .prj text is copied into the features as they are decoded. A longer one is joined to them.
 _COPIED_PRJ_CHARACTERS = 2048
+# A small slice takes far more memory than its values, so only so many wait to be passed on.
+_WAITING_SLICES = 64
 
 
 class LoadedBundles(NamedTuple):
@@ -178,11 +180,10 @@ def _decoded(splits: DataFrame, keep_shapes: bool) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opener, waiting, n_bytes = BlobOpener(), [], 0
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for piece in (piece for row in rows for piece in features(row, opener)):
+        for piece in (piece for row in rows_of(batches) for piece in features(row, opener)):
             waiting.append(piece)
             n_bytes += piece.get_total_buffer_size()
-            if n_bytes >= SLICE_BYTES:
+            if n_bytes >= SLICE_BYTES or len(waiting) == _WAITING_SLICES:
                 yield pa.concat_batches(waiting)
                 waiting, n_bytes = [], 0
         if waiting:

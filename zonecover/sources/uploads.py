@@ -21,7 +21,7 @@ from zonecover.functions.labels import join_names
 from zonecover.functions.paths import file_extension, file_stem, folder_number, percent_decoded
 from zonecover.operators.joins import broadcast_if_small
 from zonecover.operators.ordering import first_rows
-from zonecover.session import spread
+from zonecover.session import keep_batches_small, spread
 from zonecover.sources.blobs import BLOB_TYPE, BlobOpener, inline_blob, stored_blob
 from zonecover.sources.listing import list_files
 from zonecover.storage.folder import Folder, Location
@@ -82,6 +82,7 @@ def files_in_folder(
 
 def files_in_table(table: DataFrame) -> DataFrame:
     """The files of a table that holds their bytes in ``file_bytes``."""
+    keep_batches_small(table.sparkSession)
     return table.withColumn("file", inline_blob(F.col("file_bytes"))).drop("file_bytes")
 
 
