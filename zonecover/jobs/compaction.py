@@ -14,6 +14,7 @@ from zonecover.functions.times import midnight
 from zonecover.operators.joins import broadcast_if_small, lookup
 from zonecover.operators.messages import distinct_messages, with_signals
 from zonecover.operators.ordering import first_rows
+from zonecover.session import spread
 from zonecover.storage.folder import Delete, Folder, Location
 from zonecover.storage.history import READING_KEY, History, as_history
 from zonecover.storage.landing import Landing
@@ -95,8 +96,8 @@ def run_nights(
 
 def merge_messages(deliveries: DataFrame, history: Location) -> DataFrame:
     """Merge new, late and replayed messages of any day into the history. Returns those added."""
-    messages = with_signals(distinct_messages(deliveries, "vin", "ts", "payload"))
-    return History(deliveries.sparkSession, history).merge(messages)
+    messages = distinct_messages(spread(deliveries, "event_id"), "vin", "ts", "payload")
+    return History(deliveries.sparkSession, history).merge(with_signals(messages, in_bulk=True))
 
 
 def resume_compaction(

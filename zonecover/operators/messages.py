@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecover.functions.signals import SIGNAL_TYPES
+from zonecover.operators.plain_json import PlainObjects
 from zonecover.operators.strict_json import Member, read_members
 
 VIN_PATTERN = r"\A[A-Z0-9]{17}\z"
@@ -71,10 +72,15 @@ def has_redelivery_horizon(deliveries: DataFrame) -> bool:
     return _ARRIVAL in deliveries.columns
 
 
-def with_signals(messages: DataFrame) -> DataFrame:
-    """Add ``payload_ok`` and one typed column per signal. Values are not checked or corrected."""
+def with_signals(messages: DataFrame, *, in_bulk: bool = False) -> DataFrame:
+    """Add ``payload_ok`` and one typed column per signal. Values are not checked or corrected.
+
+    ``in_bulk`` gives the same values. It takes Python workers, and repays that on many messages.
+    """
     members = {name: Member(SIGNAL_PATHS[name], kind) for name, kind in SIGNAL_TYPES.items()}
-    return read_members(messages, "payload", members, valid="payload_ok")
+    if in_bulk:
+        messages = messages.withColumn("_plain", PlainObjects(members).of("payload"))
+    return read_members(messages, "payload", members, "payload_ok", "_plain" if in_bulk else None)
 
 
 def rejected_messages(deliveries: DataFrame) -> DataFrame:

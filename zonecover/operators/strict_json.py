@@ -56,7 +56,11 @@ class Member(NamedTuple):
 
 
 def read_members(
-    rows: DataFrame, text: str, members: Mapping[str, Member], valid: str | None = None
+    rows: DataFrame,
+    text: str,
+    members: Mapping[str, Member],
+    valid: str | None = None,
+    known: str | None = None,
 ) -> DataFrame:
     """Add one column per member of the JSON object in column ``text``.
 
@@ -66,7 +70,18 @@ def read_members(
     Texts are parsed with the declared types. The few that do not fit them are parsed again with
     every member as text, so that one odd value spoils no other. The exception is a member, or an
     object on its path, that is nested about 1,000 deep: such a text counts as invalid.
+
+    Column ``known``, if named, is a struct of the members for valid texts that were read already.
+    Only the other texts are parsed, and the column is dropped.
     """
+    if known:
+        own = F.col(known)
+        rows = rows.withColumn("_unread", F.when(own.isNull(), F.col(text)))
+        either = {name: F.coalesce(own[name], name) for name in members}
+        either |= {valid: own.isNotNull() | F.col(valid)} if valid else {}
+        rows = read_members(rows, "_unread", members, valid)
+        return rows.withColumns(either).drop(known, "_unread")
+
     paths = {name: tuple(f" {key}" for key in m.path.split(".")) for name, m in members.items()}
     kinds = dict.fromkeys(paths.values(), "string")
     kinds |= {paths[name]: m.kind for name, m in members.items() if m.kind not in _READ_AS_TEXT}

@@ -27,7 +27,7 @@ from zonecover.sources.listing import list_below, list_files
 from zonecover.sources.tables import SCHEMAS, Tables
 from zonecover.storage.folder import Folder, Location, in_hadoop
 from zonecover.storage.named_files import read_parquet_files, write_parquet_files
-from zonecover.storage.scratch import materialize
+from zonecover.storage.scratch import materialize, store
 
 READING_KEY = ["vin", "event_id"]
 
@@ -119,7 +119,8 @@ class History:
         """
         if "payload" not in readings.columns:
             readings = readings.withColumn("payload", F.lit(None).cast("string"))
-        rows = added = materialize(readings.select(*_COLUMNS))
+        # Most steps below need only the keys and times, which Parquet gives without the payloads.
+        rows = added = store(readings.select(*_COLUMNS))
         if self._years():
             # What comes from stored files is cut from its lineage, as they will be replaced.
             known = self.stored_keys(added)

@@ -27,6 +27,9 @@ ROW_GROUP_BYTES = 64 << 20
 SPLIT_BYTES = 128 << 20
 
 _BATCH_ROWS = 4096
+_BUFFER_BYTES = 1 << 20
+# In a file of fewer rows, dictionaries take more time and space than they save.
+_DICTIONARY_ROWS = 1000
 
 _Encoder = Callable[[Iterator[pa.RecordBatch], pa.NativeFile], None]
 
@@ -45,7 +48,7 @@ def write_files(
 
 def write_parquet_files(rows: DataFrame, folder: Location, order: Sequence[str] = ()) -> int:
     """Write the rows of each ``path`` as one Parquet file. Returns the number of files."""
-    arranged = rows.repartition("path").sortWithinPartitions("path", *order)
+    arranged = spread(rows, "path").sortWithinPartitions("path", *order)
     return _write(arranged, folder, _encode_parquet)
 
 
@@ -76,20 +79,23 @@ def read_parquet_files(
     def rows_of(path: str, split: int, n_splits: int) -> Iterator[pa.RecordBatch]:
         with folder.open(path) as file:
             stored = pq.ParquetFile(file)
-            dealt = range(split, stored.num_row_groups, n_splits)
-            groups = [n for n in dealt if _may_have(stored.metadata.row_group(n), having)]
+            groups = list(range(split, stored.num_row_groups, n_splits))
+            if having:
+                groups = [n for n in groups if _may_have(stored.metadata.row_group(n), having)]
             if not groups:
                 return
             for rows in stored.iter_batches(_BATCH_ROWS, groups, schema.names, use_threads=False):
-                present = dict(zip(rows.column_names, rows.columns))
-                present["file"] = pa.repeat(path, len(rows))
-                filled = [present.get(name, pa.nulls(len(rows))) for name in schema.names]
-                yield reduce(_having, having, pa.record_batch(filled, schema.names).cast(schema))
+                if rows.schema != schema:
+                    present = dict(zip(rows.column_names, rows.columns))
+                    present["file"] = pa.repeat(path, len(rows))
+                    filled = [present.get(name, pa.nulls(len(rows))) for name in schema.names]
+                    rows = pa.record_batch(filled, schema=schema)
+                yield reduce(_having, having, rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (split for batch in batches for split in batch.to_pylist()):
-            if folder.exists(split["path"]):
-                yield from rows_of(**split)
+        splits = (split for batch in batches for split in batch.to_pylist())
+        found = (rows_of(**split) for split in splits if folder.exists(split["path"]))
+        return map(pa.concat_batches, _gathered(chain.from_iterable(found), _BUFFER_BYTES))
 
     n_bytes = F.col("n_bytes") if "n_bytes" in files.columns else F.lit(0)
     sized = files.select("path", (F.floor(n_bytes / SPLIT_BYTES) + 1).alias("n_splits"))
@@ -139,13 +145,26 @@ def _concatenate(batches: Iterator[pa.RecordBatch], file: pa.NativeFile) -> None
 
 
 def _encode_parquet(batches: Iterator[pa.RecordBatch], file: pa.NativeFile) -> None:
-    first = next(batches)
-    with pq.ParquetWriter(file, first.schema, compression="zstd", store_schema=False) as writer:
-        row_group, n_bytes = [], 0
-        for batch in chain([first], batches):
-            if n_bytes >= ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(row_group))
-                row_group, n_bytes = [], 0
-            row_group.append(batch)
-            n_bytes += batch.nbytes
-        writer.write_table(pa.Table.from_batches(row_group))
+    row_groups = map(pa.Table.from_batches, _gathered(batches, ROW_GROUP_BYTES))
+    rows = next(row_groups)
+    options = dict(compression="zstd", use_dictionary=len(rows) >= _DICTIONARY_ROWS)
+    # Unbuffered, every page and every header of every column would be a write of its own.
+    buffered = pa.BufferedOutputStream(file, _BUFFER_BYTES)
+    with buffered, pq.ParquetWriter(buffered, rows.schema, store_schema=False, **options) as writer:
+        while rows is not None:
+            writer.write_table(rows)
+            rows = next(row_groups, None)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, as many at a time as it takes to reach a size."""
+    waiting, total = [], 0
+    for batch in batches:
+        if waiting:
+            total += waiting[-1].nbytes
+        if total >= n_bytes or len(waiting) == _BATCH_ROWS:
+            yield waiting
+            waiting, total = [], 0
+        waiting.append(batch)
+    if waiting:
+        yield waiting
