@@ -19,7 +19,7 @@ from zonecover.storage.folder import Delete, Folder, Location
 from zonecover.storage.history import READING_KEY, History, as_history
 from zonecover.storage.landing import Landing
 from zonecover.storage.output import Output
-from zonecover.storage.scratch import materialize
+from zonecover.storage.scratch import materialize, store
 
 _ONE_DAY = timedelta(days=1)
 _FINISHED_NIGHTS = "_nights"
@@ -45,7 +45,7 @@ def compact_daily(
     received after that day stay landed. Returns the released files.
     """
     area = Landing(spark, landing)
-    lines = materialize(area.lines(run_date - _ONE_DAY).drop("line"))
+    lines = store(area.lines(run_date - _ONE_DAY).drop("line"))
     is_due = F.col("sound") & previous_utc_day(run_date)
     if as_at_midnight:
         is_due &= F.coalesce("received_at", "ts") < midnight(run_date)
@@ -161,4 +161,5 @@ def compacted_landing_files(
 
 def _readings(lines: DataFrame) -> DataFrame:
     """The first line of each message, with its signals."""
-    return with_signals(first_rows(lines.drop("line"), READING_KEY, ["file_path", "place"], 1))
+    lines = spread(lines.drop("line"), *READING_KEY)
+    return with_signals(first_rows(lines, READING_KEY, ["file_path", "place"], 1), in_bulk=True)

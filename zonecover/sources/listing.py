@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonecover.arrays import in_batches
+from zonecover.operators.plain_json import PlainObjects
 from zonecover.session import spread
 from zonecover.storage.folder import UNFINISHED, Entry, Folder, Location, in_hadoop
 from zonecover.storage.scratch import Scratch, materialize
@@ -80,10 +81,12 @@ def list_below(
         starts = spread(unvisited, "path")
 
 
-def read_lines(files: DataFrame, location: Location) -> DataFrame:
+def read_lines(
+    files: DataFrame, location: Location, objects: PlainObjects | None = None
+) -> DataFrame:
     """The non-empty lines of listed files: ``path``, ``line`` and a ``place`` that gives the order.
 
-    Lines end at LF or at the end of their file.
+    Lines end at LF or at the end of their file. What ``objects`` reads in each is ``plain``.
     """
     folder, split_bytes = Folder.at(files.sparkSession, location), SPLIT_BYTES
 
@@ -98,11 +101,17 @@ def read_lines(files: DataFrame, location: Location) -> DataFrame:
             owners = batch.drop_columns("text").take(pc.list_parent_indices(lines))
             first = lines.offsets.take(pc.list_parent_indices(lines)).to_numpy()
             place = owners["start"].to_numpy() + np.arange(len(owners)) - first
-            yield pa.record_batch({"path": owners["path"], "place": place, "line": lines.flatten()})
+            found = {"path": owners["path"], "place": place, "line": lines.flatten()}
+            if objects:
+                found["plain"] = objects.read(found["line"])
+            yield pa.record_batch(found)
 
     starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes)))
     splits = files.where(F.col("n_bytes") > 0).select("path", starts.alias("start"))
-    lines = spread(splits, "path", "start").mapInArrow(read, "path string, place long, line binary")
+    columns = "path string, place long, line binary"
+    if objects:
+        columns += f", plain {objects.data_type}"
+    lines = spread(splits, "path", "start").mapInArrow(read, columns)
     return lines.withColumn("line", F.col("line").cast("string")).where(F.col("line") != "")
 
 

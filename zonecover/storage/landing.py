@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from zonecover.operators.intake import BUFFER_SIZE
 from zonecover.operators.joins import broadcast_if_small, lookup, restrict
 from zonecover.operators.messages import filing_fault
+from zonecover.operators.plain_json import PlainObjects
 from zonecover.operators.strict_json import Member, read_members
 from zonecover.session import spread
 from zonecover.sources.listing import list_below, list_files, read_lines
@@ -95,14 +96,16 @@ class Landing:
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The ``lines`` of some of the ``files``."""
-        text = read_lines(files.withColumnRenamed("file_path", "path"), self._folder.uri)
         members = {name: Member(name, kind) for name, kind in _LINE_SCHEMA.items()}
+        text = read_lines(
+            files.withColumnRenamed("file_path", "path"), self._folder.uri, PlainObjects(members)
+        ).withColumnRenamed("path", "file_path")
         times = {
             name: F.when(F.col(name).rlike(_TIME_PATTERN), F.col(name).try_cast("timestamp_ntz"))
             for name in ("ts", "received_at")
         }
         sound = F.col("event_id").isNotNull() & F.col("vin").isNotNull() & F.col("ts").isNotNull()
-        parsed = read_members(text.withColumnRenamed("path", "file_path"), "line", members)
+        parsed = read_members(text, "line", members, known="plain")
         return parsed.withColumns(times).withColumn("sound", sound)
 
     def files(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
